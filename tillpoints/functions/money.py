@@ -21,7 +21,7 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def total(value: Column | str, data_type: str) -> Column:
+def total(value: Column | str, data_type: str = "bigint") -> Column:
     """Aggregate: a sum in which nulls count as 0, even if there is nothing else."""
     return or_zero(F.sum(value)).cast(data_type)
 

@@ -62,6 +62,12 @@ def flag_matches(rows: DataFrame, matches: DataFrame, keys: Sequence[str], name:
     return lookup(rows, marks, keys).select(*rows.columns, or_zero(name).alias(name))
 
 
+def flag_listed(rows: DataFrame, master: DataFrame, key: str, name: str) -> DataFrame:
+    """`flag_matches` against a master or dimension, joined as in `lookup_dimension`."""
+    marks = master.select(key).distinct().withColumn(name, F.lit(1))
+    return lookup_dimension(rows, marks, key).select(*rows.columns, or_zero(name).alias(name))
+
+
 def on_calendar(rows: DataFrame, calendar: DataFrame, day_column: str = "day") -> DataFrame:
     """The rows on calendar days. A calendar has at most 366 rows a year, so it is broadcast."""
     days = F.broadcast(calendar.select(F.col("day").cast("int").alias("_calendar_day")))

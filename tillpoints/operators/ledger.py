@@ -82,7 +82,7 @@ def audit_totals(
         ),
     )
     counts = {
-        "line_count": total("line_count", "bigint"),
+        "line_count": total("line_count"),
         "zero_basis_days": F.count_if("zero_basis"),
         "no_control_days": F.count_if("no_control"),
     }

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoints.functions.money import or_zero
+from tillpoints.operators.joins import lookup
 from tillpoints.session import literal_rows, materialize
 
 
@@ -47,3 +48,27 @@ def with_running_totals(
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, which numbers the rows from 1 without gaps."""
     return with_running_totals(rows, order, {"position": F.lit(1)})
+
+
+def with_count_below(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Add, per name in ``measures``, the number of rows on which that measure is smaller.
+
+    Only distinct values are ranked, so a value that most rows share costs no more than any
+    other. Measures must not be null, and ``rows``, which is read twice, should be materialized.
+    """
+    histogram = (
+        rows.select(F.posexplode(F.array(*measures.values())).alias("_measure", "_value"))
+        .groupBy("_measure", "_value")
+        .count()
+    )
+    # All measures are ranked in one pass, each with a total that only its own values add to.
+    own_counts = {
+        name: F.when(F.col("_measure") == index, F.col("count"))
+        for index, name in enumerate(measures)
+    }
+    ranked = with_running_totals(histogram, ["_measure", "_value"], own_counts)
+    value_type, result = histogram.schema["_value"].dataType, rows
+    for name, measure in measures.items():
+        below = ranked.select("_value", (F.col(name) - own_counts[name]).alias(name)).dropna()
+        result = lookup(result.withColumn("_value", measure.cast(value_type)), below, ["_value"])
+    return result.select(*rows.columns, *measures)

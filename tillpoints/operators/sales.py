@@ -67,6 +67,12 @@ def summed_points() -> Column:
     return sum_of_ratios(F.col("ticket_points") * F.col("gross"), F.col("ticket_total"))
 
 
+def points_due(programme: Programme) -> Column:
+    """Aggregate over a ticket's sales rows: what its largest total earns, if a member bought."""
+    points = rules.whole_points(F.max("ticket_total"), programme)
+    return or_zero(F.when(F.bool_or(rules.is_member(programme)), points))
+
+
 def accrual(lines: DataFrame, programme: Programme) -> DataFrame:
     """Book the points of ticket lines, anonymous ones included (with 0 points).
 

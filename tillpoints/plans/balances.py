@@ -61,7 +61,7 @@ class BalanceBook:
             F.col("day").alias("first_day"),
             F.col("day").alias("last_day"),
         )
-        accrued, redeemed = total("points_accrued", MILLI), total("points_redeemed", "bigint")
+        accrued, redeemed = total("points_accrued", MILLI), total("points_redeemed")
         merged = stack(self.read(), movements).groupBy("customer_id").agg(
             accrued.alias("points_accrued"),
             redeemed.alias("points_redeemed"),

@@ -66,7 +66,7 @@ def reload_late_days(
         stack(every_day, before, after)
         .groupBy(CHAIN_DAY)
         .agg(
-            *(total(name, "bigint").alias(name) for name in ("rows_before", "rows_after")),
+            *(total(name).alias(name) for name in ("rows_before", "rows_after")),
             *(total(name, kind).alias(f"{name}_change") for name, kind in _MEASURES.items()),
         )
     )
