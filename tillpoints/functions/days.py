@@ -59,6 +59,17 @@ def clock_minute(time: Column | str) -> Column:
     return F.when(time.rlike(f"^{_HOUR}:{_MINUTE}"), minute)
 
 
+def scan_moment() -> Column:
+    """The shop time, to the minute, of a till row's ``day`` and ``time``."""
+    return F.timestamp_add("MINUTE", clock_minute("time"), date_of("day").cast("timestamp_ntz"))
+
+
+def event_time(shop_time: Column) -> Column:
+    """A shop time read as UTC. Watermarks need an instant, and no clock change may shift it."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, shop_time))
+
+
 def ticket_minute(ticket_id: Column | str) -> Column:
     """The minute of the day of a ticket id that ends in a valid HHmm, else null."""
     ending = F.substring(ticket_id, -4, 4)

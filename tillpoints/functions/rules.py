@@ -28,6 +28,11 @@ def is_campaign(programme: Programme) -> Column:
     return promoted & F.col("product_code").isin(list(programme.campaign_products))
 
 
+def is_promoted(programme: Programme) -> Column:
+    """True under either of the promotions that a close reconciles."""
+    return is_loyalty_promo(programme) | is_campaign(programme)
+
+
 def shows_redemption(programme: Programme) -> Column:
     """True on a till scan that is evidence of a redemption: spent points or the promotion."""
     return (F.col("points_spent") > 0) | is_loyalty_promo(programme)

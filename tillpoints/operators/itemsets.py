@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillpoints.functions.money import or_zero
 from tillpoints.operators.joins import lookup, stack
-from tillpoints.session import materialize
+from tillpoints.session import materialize, shuffle_partitions
 
 BLOCK_SIZE = 512
 
@@ -34,11 +34,13 @@ def _count_in_blocks(contents: DataFrame, is_split: bool) -> DataFrame:
     if is_split:
         earlier = blocks.select("basket", "block", F.col("items").alias("others"))
         earlier_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
+        # Two blocks are a small row but much work, so tasks must not be merged by input size.
+        tasks = shuffle_partitions(contents.sparkSession)
         across = (
             blocks.where(F.col("block") > 0)
             .select("basket", "items", earlier_block)
             .join(earlier, ["basket", "block"])
-            .repartition(_task_count(contents), "basket", "block", F.col("items")[0])
+            .repartition(tasks, "basket", "block", F.col("items")[0])
             .select(F.explode("items").alias("item"), "others")
             .select("item", F.explode("others").alias("other"))
         )
@@ -46,11 +48,6 @@ def _count_in_blocks(contents: DataFrame, is_split: bool) -> DataFrame:
     return together.groupBy(_PAIR).agg(F.count("*").alias("baskets"))
 
 
-def _task_count(rows: DataFrame) -> int:
-    # Two blocks are a small row but much work, so Spark must not merge tasks by their input size.
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def frequent_pairs(
     contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

@@ -43,7 +43,7 @@ def line_facts(sales: DataFrame, scans: DataFrame, programme: Programme) -> Data
     without evidence, and so is ``campaign_discount`` without a campaign line. Both feeds are
     reduced in a single aggregation, and the other line keys, nine in ten, go no further.
     """
-    promoted = sales.where(rules.is_loyalty_promo(programme) | rules.is_campaign(programme))
+    promoted = sales.where(rules.is_promoted(programme))
     facts = (
         stack(_promotion_marks(promoted, programme), _till_marks(scans, programme))
         .where(F.col("ticket_id").isNotNull())

@@ -38,15 +38,15 @@ def with_ticket_ids(pos: DataFrame, stores: DataFrame, programme: Programme) ->
 
 
 def product_scans(pos: DataFrame, stores: DataFrame, programme: Programme) -> DataFrame:
-    """The scans of products (not tenders) in the snapshot's columns, repeats included.
+    """The scans of products (not tenders): the snapshot's columns and the load time.
 
-    Here ``has_evidence`` tells only what the row itself shows.
+    Repeats are still there, and ``has_evidence`` tells only what the row itself shows.
     """
     evidence = rules.shows_redemption(programme) & F.col("ticket_id").isNotNull()
     return (
         with_ticket_ids(pos.where(is_filled("product_code")), stores, programme)
         .withColumn("has_evidence", flag(evidence))
-        .select(schemas.SNAPSHOT.names)
+        .select(*schemas.SNAPSHOT.names, "loaded_at")
     )
 
 
@@ -60,5 +60,5 @@ def snapshot(scans: DataFrame) -> DataFrame:
 
     A snapshot is itself a set of scans, so new scans merge into one by applying this to both.
     """
-    distinct = scans.drop("has_evidence").distinct()
+    distinct = scans.drop("has_evidence", "loaded_at").distinct()
     return flag_matches(distinct, evidence_keys(scans), LINE_KEY, "has_evidence")

@@ -37,7 +37,7 @@ class BalanceBook:
     def applied_months(self) -> list[int]:
         """The months merged so far, in order."""
         months = sorted(map(int, files.partition_values(self.spark, self.path, "month")))
-        return [m for m in months if files.exists(self.spark, f"{self._as_of(m).path}/_SUCCESS")]
+        return [month for month in months if files.is_complete(self.spark, self._as_of(month).path)]
 
     def read(self) -> DataFrame:
         """The current balances, one row per member."""

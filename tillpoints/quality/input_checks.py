@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillpoints.functions import rules
 from tillpoints.functions.days import arrival_lag
 from tillpoints.functions.money import MONEY, or_zero, total
-from tillpoints.operators.joins import lookup_dimension, on_calendar, stack
-from tillpoints.operators.keys import TICKET
+from tillpoints.operators.joins import flag_listed, lookup_dimension, on_calendar, stack
+from tillpoints.operators.keys import CHAIN_DAY, TICKET
 from tillpoints.operators.till import redeeming_stores
 from tillpoints.programme import Programme
 
@@ -63,6 +63,22 @@ def unsound_tickets(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_coverage(sales: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per chain and calendar day, how many sales lines have a listed, empty or null product."""
+    lines = on_calendar(sales, calendar).select(*CHAIN_DAY, "product_code", "gross")
+    return (
+        flag_listed(lines, products, "product_code", "is_listed")
+        .groupBy(CHAIN_DAY)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("is_listed").alias("listed_lines"),
+            F.count_if(F.col("product_code") == "").alias("empty_product_lines"),
+            F.count_if(F.col("product_code").isNull()).alias("null_product_lines"),
+            F.sum("gross").cast(MONEY).alias("gross"),
+        )
+    )
+
+
 def store_mapping_coverage(pos: DataFrame, stores: DataFrame, programme: Programme) -> DataFrame:
     """Where each store code sent by the tills ends up, with its rows and spent points.
 

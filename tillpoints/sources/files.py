@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder has run to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly under a path, which may be absent."""
     file_system, location = _locate(spark, path)

@@ -23,7 +23,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now."""
-        return self._read([self.path] if files.exists(self.spark, self.path) else [])
+        return self.read_folders([self.path] if files.exists(self.spark, self.path) else [])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -33,7 +33,8 @@ class Table:
         """Add ``rows``, leaving the stored ones as they are."""
         self._writer(rows).save(mode="append")
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not folders:
             return literal_rows(self.spark, [], self.schema.simpleString())
         # Without the declared schema the folder chain_code=01 would read back as the number 1.
@@ -49,13 +50,17 @@ class Table:
 
 @dataclass(frozen=True)
 class DailyTable(Table):
-    """A table with one folder per chain and day, in which days are replaced one by one."""
+    """A table with one folder per chain and day, in which days are replaced one by one.
+
+    ``subfolders`` names further partition columns, within a day.
+    """
 
     day_column: str = "day"
+    subfolders: tuple[str, ...] = ()
 
     def read_days(self, scope: Scope) -> DataFrame:
         """The stored rows in scope. The files of other days are not even listed."""
-        return self._read([self._folder(*chain_day) for chain_day in self._stored_days(scope)])
+        return self.read_folders([self._folder(*chain_day) for chain_day in self._stored_days(scope)])
 
     def days_of(self, rows: DataFrame) -> Scope:
         """The chain-days that ``rows`` belong to: one pair per folder, however many rows."""
@@ -74,11 +79,11 @@ class DailyTable(Table):
         day = F.when(scope.row_filter(self.day_column), F.col(self.day_column)).otherwise(stray)
         self.overwrite_days(self._checked(rows).withColumn(self.day_column, day))
         for chain_day in sorted(emptied):
-            nothing = self._read([]).drop("chain_code", self.day_column)
+            nothing = self.read_folders([]).drop("chain_code", self.day_column)
             nothing.write.parquet(self._folder(*chain_day), mode="overwrite")
 
     def overwrite_days(self, rows: DataFrame) -> None:
-        """Replace the chain-days that occur in ``rows``; a day without new rows keeps its own."""
+        """Replace the folders that ``rows`` fall into; a day without new rows keeps its own."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
     def _folder(self, chain_code: str, day: int) -> str:
@@ -94,7 +99,7 @@ class DailyTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        folders = ["chain_code", self.day_column]
+        folders = ["chain_code", self.day_column, *self.subfolders]
         balanced = self._checked(rows).hint("rebalance", *folders)
         return balanced.write.format("parquet").option("path", self.path).partitionBy(folders)
 
