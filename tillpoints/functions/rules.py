@@ -73,7 +73,9 @@ def remapped_store(programme: Programme) -> Column:
 
 def whole_points(ticket_total: Column, programme: Programme) -> Column:
     """The points that a member's ticket earns; a return takes back as many."""
-    return whole_quotient(ticket_total, programme.amount_per_point)
+    cents, points = (programme.amount_per_point * 100).as_integer_ratio()
+    # Dividing whole cents is as exact as dividing decimals, and many times cheaper.
+    return whole_quotient((ticket_total * (100 * points)).cast("bigint"), cents)
 
 
 def identified_net(net: Column, programme: Programme) -> Column:

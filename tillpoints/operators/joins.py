@@ -8,10 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoints.functions.money import or_zero
+from tillpoints.functions.money import or_zero, total
+from tillpoints.session import materialize
 
 DIMENSION_SALTS = 16
 
+# The most that `measured` lets be broadcast, in bytes of uncompressed rows.
+BROADCAST_LIMIT = 64 * 1024 * 1024
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a part's missing columns are null.
@@ -35,10 +39,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, ["_hash", *keys], how).drop("_hash")
 
 
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_threshold(table)
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Materialize a lookup table, and mark it for broadcast only if its real size allows.
+
+    Spark takes a table drawn from a large feed to be large, and would shuffle the feed to join
+    it, although it may hold a day's few exceptions. One that is large is still joined that way.
+    """
+    table = materialize(table)
+    texts = (or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    size = table.agg(total(sum(texts, F.lit(8 + 8 * len(table.columns))))).first()[0]
+    is_small = size <= BROADCAST_LIMIT and _broadcast_threshold(table) >= 0
+    return F.broadcast(table) if is_small else table
+
+
+def for_lookup(table: DataFrame) -> DataFrame:
+    """The table `measured`, unless Spark can tell from its inputs that it is small."""
+    return table if fits_broadcast(table) else measured(table)
 
 
 def lookup_dimension(
@@ -58,7 +84,7 @@ def lookup_dimension(
 
 def flag_matches(rows: DataFrame, matches: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a 0/1 column that tells whether a row's key is in ``matches``, however often."""
-    marks = matches.select(*keys).distinct().withColumn(name, F.lit(1))
+    marks = for_lookup(matches.select(*keys).distinct()).withColumn(name, F.lit(1))
     return lookup(rows, marks, keys).select(*rows.columns, or_zero(name).alias(name))
 
 

@@ -36,21 +36,31 @@ def _any_of(*flags: str) -> list[Column]:
     return [or_zero(F.max(name)).alias(name) for name in flags]
 
 
-def line_facts(sales: DataFrame, scans: DataFrame, programme: Programme) -> DataFrame:
-    """One row per line key that has a promotion in the sales feed or evidence at the till.
+def _summed_promotions() -> list[Column]:
+    campaign_discount = F.sum("campaign_discount").cast(MONEY).alias("campaign_discount")
+    return [*_any_of("is_loyalty_promo", "is_campaign"), campaign_discount]
+
+
+def promoted_keys(sales: DataFrame, programme: Programme) -> DataFrame:
+    """The line keys sold under the loyalty promotion or the campaign, and under which."""
+    promoted = sales.where(rules.is_promoted(programme) & F.col("ticket_id").isNotNull())
+    return _promotion_marks(promoted, programme).groupBy(LINE_KEY).agg(*_summed_promotions())
+
+
+def line_facts(promoted: DataFrame, scans: DataFrame, programme: Programme) -> DataFrame:
+    """One row per line key that is among the `promoted_keys` or has evidence at the till.
 
     ``is_valid`` marks a loyalty promotion that the till confirms. The till's figures are 0
     without evidence, and so is ``campaign_discount`` without a campaign line. Both feeds are
     reduced in a single aggregation, and the other line keys, nine in ten, go no further.
     """
-    promoted = sales.where(rules.is_promoted(programme))
+    # Picking the largest figures makes Spark sort, and a leading hash is far quicker to sort by.
     facts = (
-        stack(_promotion_marks(promoted, programme), _till_marks(scans, programme))
-        .where(F.col("ticket_id").isNotNull())
+        stack(promoted, _till_marks(scans, programme))
         .groupBy(F.xxhash64(*LINE_KEY), *LINE_KEY)
         .agg(
-            *_any_of("is_loyalty_promo", "is_campaign", "in_pos", "has_evidence"),
-            F.sum("campaign_discount").cast(MONEY).alias("campaign_discount"),
+            *_summed_promotions(),
+            *_any_of("in_pos", "has_evidence"),
             F.max("figures").alias("figures"),
         )
         .where(is_set("is_loyalty_promo") | is_set("is_campaign") | is_set("has_evidence"))
@@ -77,7 +87,7 @@ def enrich(lines: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def key_flags(
-    sales: DataFrame, scans: DataFrame, active: DataFrame, programme: Programme
+    sales: DataFrame, scans: DataFrame, inactive: DataFrame, programme: Programme
 ) -> DataFrame:
     """For every line key of either feed, which feeds and promotions know it.
 
@@ -87,16 +97,16 @@ def key_flags(
     sold = _promotion_marks(sales, programme).withColumn("is_sold", F.lit(1))
     keys = (
         stack(sold, _till_marks(scans, programme).withColumn("is_scanned", F.lit(1)))
-        .where(F.col("ticket_id").isNotNull())
+        .where(F.col("ticket_id").isNotNull() & F.col("product_code").isNotNull())
         .groupBy(LINE_KEY)
         .agg(
             *_any_of("is_sold", "is_loyalty_promo", "is_campaign"),
             *_any_of("is_scanned", "in_pos", "has_evidence"),
         )
     )
-    in_sales = is_set("is_sold") & is_set("is_active")
+    in_sales = is_set("is_sold") & ~is_set("is_inactive")
     promoted = is_set("is_loyalty_promo") | is_set("is_campaign")
-    return flag_matches(keys, active, PRODUCT_DAY, "is_active").select(
+    return flag_matches(keys, inactive, PRODUCT_DAY, "is_inactive").select(
         *LINE_KEY,
         "is_campaign",
         flag(in_sales & is_set("is_loyalty_promo")).alias("is_loyalty_promo"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.functions import rules
-from tillpoints.functions.codes import flag
+from tillpoints.functions.codes import flag, is_set
 from tillpoints.functions.days import month_of
 from tillpoints.functions.money import MILLI, MONEY, or_zero, share, sum_of_ratios
 from tillpoints.operators.joins import lookup
@@ -15,14 +15,25 @@ from tillpoints.programme import ACCRUAL_ENTRY, Programme
 from tillpoints.sources import schemas
 
 
-def active_products(sales: DataFrame, products: DataFrame, programme: Programme) -> DataFrame:
-    """The mastered products that a member bought, per chain and day. Only these earn or redeem."""
-    bought = sales.where(rules.is_member(programme)).select(PRODUCT_DAY).distinct()
-    mastered = products.select("product_code").distinct()
-    return bought.join(mastered, "product_code", "left_semi").select(PRODUCT_DAY)
+def sold_products(sales: DataFrame, products: DataFrame, programme: Programme) -> DataFrame:
+    """The products sold in each chain and day, and whether each ``is_active`` there.
+
+    An active product is in the master and was bought by a member. No other earns or redeems.
+    """
+    has_member = F.max(flag(rules.is_member(programme)))
+    sold = sales.groupBy(PRODUCT_DAY).agg(has_member.alias("has_member"))
+    mastered = products.select("product_code").distinct().withColumn("is_mastered", F.lit(1))
+    is_active = flag(is_set("has_member") & is_set("is_mastered")).alias("is_active")
+    return sold.join(mastered, "product_code", "left").select(*PRODUCT_DAY, is_active)
+
+
+def only_active(rows: DataFrame, inactive: DataFrame) -> DataFrame:
+    """The rows of active products, found by leaving out the far fewer ``inactive`` ones."""
+    with_product = rows.where(F.col("product_code").isNotNull())
+    return lookup(with_product, inactive, PRODUCT_DAY, "left_anti").select(rows.columns)
 
 
-def ticket_lines(sales: DataFrame, active: DataFrame, programme: Programme) -> DataFrame:
+def ticket_lines(sales: DataFrame, inactive: DataFrame, programme: Programme) -> DataFrame:
     """Sum the sales of active products per ticket and product, and prorate the ticket's points.
 
     ``ticket_points`` is what the whole ticket earns, and ``points_earned`` this line's unrounded
@@ -37,7 +48,7 @@ def ticket_lines(sales: DataFrame, active: DataFrame, programme: Programme) -> D
     )
     points = flag(rules.is_member(programme)) * rules.whole_points(F.col("ticket_total"), programme)
     gross_share = share(F.col("gross"), F.col("ticket_total"))
-    return lookup(summed, active, PRODUCT_DAY, "left_semi").select(
+    return only_active(summed, inactive).select(
         *TICKET_LINE,
         month_of("day").alias("month"),
         "gross",

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoints.functions.codes import is_set
 from tillpoints.operators import ledger, reconcile, redemption, sales, till
-from tillpoints.operators.joins import lookup, on_calendar
+from tillpoints.operators.joins import for_lookup, lookup, measured, on_calendar
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
@@ -17,6 +19,19 @@ from tillpoints.session import materialize
 from tillpoints.sources.inputs import Inputs
 
 
+def _table(build: Callable[[ClosePlan], DataFrame]) -> property:
+    """A property that is built once, even if the threads of a close ask for it together."""
+
+    @wraps(build)
+    def get(plan: ClosePlan) -> DataFrame:
+        with plan._locks.setdefault(build.__name__, Lock()):
+            if build.__name__ not in plan._tables:
+                plan._tables[build.__name__] = build(plan)
+            return plan._tables[build.__name__]
+
+    return property(get)
+
+
 class ClosePlan:
     """Every table of a close as a DataFrame, built when first asked for. It publishes nothing.
 
@@ -30,98 +45,117 @@ class ClosePlan:
         self.inputs = inputs
         self.scope = scope or programme.scope()
         self.programme = programme
+        self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> ClosePlan:
         """The close of all chains over the whole calendar, from one folder of Parquet inputs."""
         return cls(Inputs.from_folder(spark, folder))
 
-    @cached_property
+    @_table
     def days(self) -> DataFrame:
         """The calendar days in scope. A day that the calendar lacks is never closed."""
         in_scope = self.inputs.raw("calendar").where(self.scope.day_filter())
         return in_scope.select(F.col("day").cast("int"))
 
-    @cached_property
+    @_table
     def sales(self) -> DataFrame:
         """The sales feed's rows in scope."""
         feed = self.inputs.clean("sales_lines")
         return on_calendar(feed.where(self.scope.row_filter()), self.days)
 
-    @cached_property
+    @_table
     def pos(self) -> DataFrame:
         """The till feed's rows on the days in scope; the feed does not name its chains."""
         return on_calendar(self.inputs.clean("pos_lines").where(self.scope.day_filter()), self.days)
 
-    @cached_property
+    @_table
     def stores(self) -> DataFrame:
         """The redeeming stores of the chains in scope."""
         stores = till.redeeming_stores(self.inputs.clean("stores"), self.programme)
         return stores.where(F.col("chain_code").isin(list(self.scope.chain_codes)))
 
-    @cached_property
+    @_table
     def scans(self) -> DataFrame:
         """The till's product scans in those stores, with rebuilt ticket ids."""
         return till.product_scans(self.pos, self.stores, self.programme)
 
-    @cached_property
+    @_table
     def snapshot(self) -> DataFrame:
         """The distinct scans, marked with the evidence of their line key."""
         return till.snapshot(self.scans)
 
-    @cached_property
+    @_table
+    def sold_products(self) -> DataFrame:
+        """The products sold in each chain and day, active or not."""
+        return sales.sold_products(self.sales, self.inputs.clean("products"), self.programme)
+
+    @_table
     def active_products(self) -> DataFrame:
         """The mastered products that a member bought, per chain and day."""
-        return sales.active_products(self.sales, self.inputs.clean("products"), self.programme)
+        return self.sold_products.where(is_set("is_active")).select(PRODUCT_DAY)
+
+    @_table
+    def inactive_products(self) -> DataFrame:
+        """The other products sold, whose lines the close leaves out."""
+        return for_lookup(self.sold_products.where(~is_set("is_active")).select(PRODUCT_DAY))
 
-    @cached_property
+    @_table
     def active_sales(self) -> DataFrame:
         """The sales rows that go into ticket lines."""
-        return lookup(self.sales, self.active_products, PRODUCT_DAY, "left_semi")
+        return sales.only_active(self.sales, self.inactive_products)
 
-    @cached_property
+    @_table
     def ticket_lines(self) -> DataFrame:
         """Sales and prorated points per ticket and active product."""
-        return sales.ticket_lines(self.sales, self.active_products, self.programme)
+        return sales.ticket_lines(self.sales, self.inactive_products, self.programme)
 
-    @cached_property
+    @_table
     def campaign_discounts(self) -> DataFrame:
         """The campaign discount per line key."""
         return sales.campaign_discounts(self.sales, self.programme)
 
-    @cached_property
+    @_table
     def accrual(self) -> DataFrame:
         """The entries that award points."""
         return sales.accrual(self.ticket_lines, self.programme)
 
-    @cached_property
+    @_table
     def key_flags(self) -> DataFrame:
         """Which feeds and promotions know each line key."""
-        return reconcile.key_flags(self.sales, self.scans, self.active_products, self.programme)
+        return reconcile.key_flags(self.sales, self.scans, self.inactive_products, self.programme)
 
-    @cached_property
+    @_table
+    def promoted_keys(self) -> DataFrame:
+        """The line keys sold under the loyalty promotion or the campaign."""
+        return reconcile.promoted_keys(self.sales, self.programme)
+
+    @_table
     def line_facts(self) -> DataFrame:
         """Promotions and till figures of the line keys that have any."""
-        return reconcile.line_facts(self.sales, self.scans, self.programme)
+        return reconcile.line_facts(self.promoted_keys, self.scans, self.programme)
 
-    @cached_property
+    @_table
     def enriched_lines(self) -> DataFrame:
         """Every ticket line with its promotions and till figures."""
         return reconcile.enrich(self.ticket_lines, self.line_facts)
 
-    @cached_property
+    @_table
     def valid_lines(self) -> DataFrame:
         """The enriched lines with a confirmed loyalty promotion, computed now and only once.
 
-        They are a few percent of the feed and are picked out before anything is summed. Both
-        the basis and the allocation read them.
+        Both feeds are first cut down to the loyalty promotion's line keys, a few percent of
+        them. The basis and the allocation then read the result.
         """
-        facts = materialize(self.line_facts.where(is_set("is_valid")))
-        confirmed = lookup(self.sales, facts, LINE_KEY, "left_semi")
-        lines = sales.ticket_lines(confirmed, self.active_products, self.programme)
-        return materialize(reconcile.enrich(lines, facts))
-
-    @cached_property
+        keys = measured(self.promoted_keys.where(is_set("is_loyalty_promo")))
+        sold = lookup(self.sales, keys, LINE_KEY, "left_semi")
+        scanned = lookup(self.scans, keys, LINE_KEY, "left_semi")
+        lines = sales.ticket_lines(sold, self.inactive_products, self.programme)
+        facts = reconcile.line_facts(keys, scanned, self.programme)
+        return materialize(reconcile.enrich(lines, facts).where(is_set("is_valid")))
+
+    @_table
     def control_amounts(self) -> DataFrame:
         """The warehouse's loyalty amounts in scope, with chain and store."""
         amounts = redemption.control_amounts(
@@ -133,32 +167,32 @@ class ClosePlan:
         )
         return amounts.where(self.scope.row_filter())
 
-    @cached_property
+    @_table
     def control_totals(self) -> DataFrame:
         """The warehouse's net loyalty discount per chain and day."""
         return redemption.control_totals(self.control_amounts)
 
-    @cached_property
+    @_table
     def day_totals(self) -> DataFrame:
         """Valid lines, basis and control total per chain and day."""
         return redemption.day_totals(self.valid_lines, self.control_totals, self.programme)
 
-    @cached_property
+    @_table
     def allocated_lines(self) -> DataFrame:
         """The valid lines with their part of the control total."""
         return redemption.allocate(self.valid_lines, self.day_totals, self.programme)
 
-    @cached_property
+    @_table
     def redemption(self) -> DataFrame:
         """The entries that spend points."""
         return redemption.redemption(self.allocated_lines, self.programme)
 
-    @cached_property
+    @_table
     def ledger(self) -> DataFrame:
         """Both kinds of entry in the ledger's columns."""
         return ledger.ledger_entries(self.accrual, self.redemption)
 
-    @cached_property
+    @_table
     def audit(self) -> DataFrame:
         """The totals per chain that a run of this plan would report."""
         return ledger.audit_totals(

@@ -62,8 +62,7 @@ def evidence_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows of active products; all others reach neither kind of entry."""
-    plan = ClosePlan.from_folder(spark, data_dir)
-    return plan.active_sales.select(plan.sales.columns)
+    return ClosePlan.from_folder(spark, data_dir).active_sales
 
 
 def promoted_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One close generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,6 +42,8 @@ def local_session(cores: int = 8, **settings: str) -> SparkSession:
         "spark.sql.shuffle.partitions": str(cores),
         # Listing a local folder takes less time than starting a job to list it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Small tasks would otherwise spend much of their time zeroing 64 MB pages.
+        "spark.buffer.pageSize": "4m",
     }
     return build_session(**(sizing | settings))
 
