@@ -64,10 +64,14 @@ def scan_moment() -> Column:
     return F.timestamp_add("MINUTE", clock_minute("time"), date_of("day").cast("timestamp_ntz"))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """From one shop time to another. ``timestampdiff`` would apply the session's clock changes."""
+    return (_column(end) - _column(start)).cast("decimal(18,6)")
+
+
 def event_time(shop_time: Column) -> Column:
-    """A shop time read as UTC. Watermarks need an instant, and no clock change may shift it."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, shop_time))
+    """A shop time read as UTC, because watermarks need an instant."""
+    return F.timestamp_seconds(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), shop_time))
 
 
 def ticket_minute(ticket_id: Column | str) -> Column:

@@ -1,101 +1,125 @@
 """Each member's future sales, less the cost of the points they will redeem.
 
-Members never say that they have left. In each period a member who is still there shops with some
-chance, and leaves for good with another (the discrete model of Fader, Hardie and Shang, 2010).
-The mix of those chances among members is learned from how often and how lately each has shopped.
-Spark reduces the ledger to a count of members per such pattern, of which there is a fixed most.
+Members never say that they have left. Each is taken to visit at a steady rate of their own until,
+at another rate, they leave for good (Schmittlein, Morrison and Colombo, 1987). The mix of those
+rates is learned from how often and how lately members came. Spark reduces the ledger to a count
+of members per such *pattern*; the number of patterns does not grow with members or entries.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, log1p
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.analytics.history import member_entries
 from tillpoints.functions import rules
 from tillpoints.functions.days import day_number
-from tillpoints.functions.money import or_zero, share
+from tillpoints.functions.money import or_zero, share, total
 from tillpoints.programme import Programme
 from tillpoints.session import literal_rows, materialize
 
-# A period is a week, or several if the ledger is longer than this many. That leaves fewer than
-# 25,000 patterns, whatever the number of members.
-MAX_PERIODS = 53
+# Patterns measure time in this many steps over the ledger's span, and visits to within 5%.
+# Even ten years of daily visits then give fewer than 70,000 of them.
+TIME_STEPS = 32
 
-_PATTERN = ["repeats", "last_repeat", "age"]
-_SHOP, _LEAVE = (
-    chances.ravel()
-    for chances in np.meshgrid(np.geomspace(0.01, 0.98, 20), np.geomspace(0.002, 0.5, 10))
+_PATTERN = ["repeat_visits", "days_active", "days_silent"]
+
+# The daily rates on offer: from a visit in two years to one a day, for two weeks to ten years.
+_VISIT_RATE, _LEAVE_RATE = (
+    rates.ravel()
+    for rates in np.meshgrid(np.geomspace(1 / 730, 1, 24), np.geomspace(1 / 3650, 1 / 14, 10))
 )
 
 
-def _member_patterns(ledger: DataFrame, last_date: int, period_days: int) -> DataFrame:
-    """Per member, counted from their first period: later active ones, the last, and all."""
-    periods_ago = F.floor((last_date - day_number("day")) / period_days)
+def _summarise_members(ledger: DataFrame) -> DataFrame:
+    """Each member's pattern, and their visits, spend and redeemed points."""
+    span = (or_zero(day_number(bound("day"))) for bound in (F.min, F.max))
+    first_date, last_date = ledger.agg(*span).first()
+    step = ceil((last_date - first_date + 1) / TIME_STEPS)
+    days_ago = (F.floor((last_date - day_number("day")) / step) + 0.5) * step
+    visits = F.count("*")
     return (
         member_entries(ledger)
-        .withColumn("periods_ago", periods_ago)
+        .groupBy("customer_id", "day")
+        .agg(
+            total(F.when(rules.is_accrual(), F.col("net")), "double").alias("net"),
+            total("points_redeemed").alias("redeemed"),
+        )
         .groupBy("customer_id")
         .agg(
-            (F.size(F.collect_set("periods_ago")) - 1).cast("bigint").alias("repeats"),
-            (F.max("periods_ago") - F.min("periods_ago")).alias("last_repeat"),
-            F.max("periods_ago").alias("age"),
-            F.greatest(F.sum(F.when(rules.is_accrual(), F.col("net"))), F.lit(0.0)).alias("net"),
-            F.greatest(F.sum("points_redeemed"), F.lit(0.0)).alias("redeemed"),
+            (F.round(F.exp(F.round(F.log(visits) * 20) / 20)) - 1).alias("repeat_visits"),
+            (F.max(days_ago) - F.min(days_ago)).alias("days_active"),
+            F.min(days_ago).alias("days_silent"),
+            visits.alias("visits"),
+            F.greatest(F.sum("net"), F.lit(0)).alias("net"),
+            (F.var_pop("net") * visits).alias("net_scatter"),
+            F.greatest(F.sum("redeemed"), F.lit(0)).alias("redeemed"),
         )
     )
 
 
 def _chances_of_staying(patterns: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Per pattern and pair of chances, the probability of having them and still being there.
+    """Per pattern and pair of rates, the probability of having those rates and not having left.
 
-    The mix of chances is fitted by expectation-maximisation.
+    The mix of rates is fitted by expectation-maximisation.
     """
-    repeats, last_repeat, age = (column[:, None] for column in patterns.T)
-    quiet = (1 - _SHOP) * (1 - _LEAVE)
-    shopped = (_SHOP / (1 - _SHOP)) ** repeats
-    stayed = shopped * quiet**age
-    likelihood = stayed + shopped * _LEAVE * (quiet**last_repeat - quiet**age) / (1 - quiet)
-    mix = np.full(len(_SHOP), 1 / len(_SHOP))
+    repeat_visits, days_active, days_silent = (column[:, None] for column in patterns.T)
+    any_event = _VISIT_RATE + _LEAVE_RATE
+    log_fit = repeat_visits * np.log(_VISIT_RATE) - any_event * days_active
+    until_last_visit = np.exp(log_fit - log_fit.max(axis=1, keepdims=True))
+    silence = np.exp(-any_event * days_silent)
+    stayed = until_last_visit * silence
+    likelihood = stayed + until_last_visit * (1 - silence) * _LEAVE_RATE / any_event
+    mix = np.full(len(any_event), 1 / len(any_event))
     for _ in range(200):
         mix *= (members / members.sum() / (likelihood @ mix)) @ likelihood
     return stayed * mix / (likelihood @ mix)[:, None]
 
 
-def lifetime_value(
-    ledger: DataFrame, programme: Programme, years: float = 3, yearly_discount_rate: float = 0.1
-) -> DataFrame:
-    """Per member, the present value of ``years`` of net sales and of the points they will spend.
+def _expected_per_visit(members: DataFrame) -> tuple[Column, Column]:
+    """A member's net sales and redeemed points per future visit.
 
-    A member's spend per active period and points redeemed per unit of spend are their own, drawn
-    toward those of all members as if they had one more, average, period.
+    Their own averages are drawn toward everyone's, the more so the more visits vary within
+    members rather than between them (Buhlmann-Straub credibility).
     """
-    first_date, last_date = ledger.agg(
-        or_zero(day_number(F.min("day"))), or_zero(day_number(F.max("day")))
+    visits, net, count = F.col("visits").cast("double"), F.col("net"), F.count("*")
+    within = share(F.sum("net_scatter"), F.sum(visits) - count)
+    spread = F.sum(net**2 / visits) - share(F.sum(net) ** 2, F.sum(visits))
+    freedom = F.sum(visits) - share(F.sum(visits**2), F.sum(visits))
+    between = share(spread - within * (count - 1), freedom)
+    prior_visits, *averages = members.agg(
+        F.coalesce(share(within, F.greatest(between, within / 100)), F.lit(1.0)),
+        *(or_zero(share(F.sum(name), F.sum(visits))) for name in ("net", "redeemed")),
     ).first()
-    period_days = 7 * ceil((last_date - first_date + 1) / (7 * MAX_PERIODS))
-    members = materialize(_member_patterns(ledger, last_date, period_days))
+    spend, points = (
+        (F.col(name) + prior_visits * average) / (visits + prior_visits)
+        for name, average in zip(("net", "redeemed"), averages)
+    )
+    return spend, points
+
 
-    counted = np.array(sorted(members.groupBy(_PATTERN).count().collect()), int).reshape(-1, 4)
-    staying = _chances_of_staying(counted[:, :3], counted[:, 3])
-    carried = (1 - _LEAVE) / (1 + yearly_discount_rate) ** (period_days / 365)
-    periods_ahead = _SHOP * carried * (1 - carried ** (years * 365 / period_days)) / (1 - carried)
+def lifetime_value(
+    ledger: DataFrame, programme: Programme, years: float = 3, yearly_discount_rate: float = 0.1
+) -> DataFrame:
+    """Per member, the present value of ``years`` of net sales and of the points they will spend."""
+    members = materialize(_summarise_members(ledger))
+    counted = np.array(sorted(members.groupBy(_PATTERN).count().collect()), float).reshape(-1, 4)
+    patterns = counted[:, :3]
+    staying = _chances_of_staying(patterns, members=counted[:, 3])
+    fading = _LEAVE_RATE + log1p(yearly_discount_rate) / 365
+    visits_ahead = _VISIT_RATE * -np.expm1(-fading * years * 365) / fading
     outlooks = literal_rows(
         ledger.sparkSession,
-        zip(*counted[:, :3].T, staying.sum(axis=1).clip(0, 1), staying @ periods_ahead),
-        "repeats bigint, last_repeat bigint, age bigint, active_probability double, ahead double",
+        zip(*patterns.T, staying.sum(axis=1).clip(0, 1), staying @ visits_ahead),
+        ", ".join(f"{name} double" for name in [*_PATTERN, "active_probability", "visits_ahead"]),
     )
 
-    net, redeemed, periods = F.col("net"), F.col("redeemed"), F.col("repeats") + 1
-    usual_spend, usual_rate = members.agg(
-        or_zero(F.avg(net / periods)), or_zero(share(F.sum(redeemed), F.sum(net)))
-    ).first()
-    sales = F.col("ahead") * (net + usual_spend) / (periods + 1)
-    points = sales * or_zero(share(redeemed + usual_rate * usual_spend, net + usual_spend))
-    cost = rules.money_value(points, programme)
+    spend, points = _expected_per_visit(members)
+    sales = F.col("visits_ahead") * spend
+    cost = rules.money_value(F.col("visits_ahead") * points, programme)
     return members.join(F.broadcast(outlooks), _PATTERN).select(
         "customer_id",
         "active_probability",

@@ -31,8 +31,8 @@ def with_running_totals(
     )
     # One row per shuffle partition, which bounds what is fetched and broadcast here.
     range_sums = sorted(sums.collect())
-    before = [accumulate((row[name] for row in range_sums), initial=0) for name in sums.columns[1:]]
-    starts = zip((row["_range"] for row in range_sums), *before)
+    ranges, *columns = ([row[name] for row in range_sums] for name in sums.columns)
+    starts = zip(ranges, *(accumulate(column, initial=0) for column in columns))
     offsets = literal_rows(rows.sparkSession, starts, sums.schema.simpleString())
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -2,6 +2,8 @@
 -- margin of 1000 such units, so that thirds and sixths still make a tie.
 -- uses: ticket_lines
 SELECT *,
-       ticket_points * (gross * 100)::HUGEINT * 1_000_000_000_000_000_000_000::HUGEINT
-           // nullif(ticket_total * 100, 0)::HUGEINT AS fine_points
+       1_000_000_000_000_000_000_000::HUGEINT AS units,
+       ticket_points * (gross * 100)::HUGEINT AS dividend,
+       nullif(ticket_total * 100, 0)::HUGEINT AS divisor,
+       dividend // divisor * units + dividend % divisor * units // divisor AS fine_points
 FROM ticket_lines

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from decimal import Decimal
 from typing import Any
 
@@ -66,6 +66,9 @@ class Programme:
     def from_settings(cls, settings: Mapping[str, Any]) -> Programme:
         """Build a programme from parsed JSON; what it leaves out keeps its default."""
         values = dict(settings)
+        unknown = sorted(values.keys() - {known.name for known in fields(cls)})
+        if unknown:
+            raise ValueError(f"a programme has no setting {', '.join(unknown)}")
         for name in values.keys() & {"amount_per_point", "tax_factor", "point_value"}:
             values[name] = Decimal(str(values[name]))
         for name in values.keys() & {"campaign_promos", "campaign_products", "excluded_stores"}:

@@ -79,7 +79,20 @@ class Source:
             return self._load_csv(spark, schema)
         if self.format == "json":
             return self._load_json(spark, schema, name)
-        return spark.read.format(self.format).options(**self._options).load(self.location)
+        return self._load_typed(spark, schema)
+
+    def _load_typed(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        reader = spark.read.format(self.format).options(**self._options)
+        rows = reader.load(self.location)
+        found = {column.name: column.dataType for column in rows.schema}
+        differing = [c for c in schema if found.get(c.name, c.dataType) != c.dataType]
+        if not differing or self.format not in ("parquet", "orc"):
+            return rows
+        # Spark guesses the type of a partition column, and takes chain_code=01 for the number 1.
+        (path,) = rows.select("_metadata.file_path").first() or ("",)
+        found |= {c.name: c.dataType for c in differing if f"/{c.name}=" in path}
+        retyped = StructType([StructField(name, kind) for name, kind in found.items()])
+        return reader.schema(retyped).load(self.location)
 
     def _load_csv(self, spark: SparkSession, schema: StructType) -> DataFrame:
         # An unquoted empty field is null under any null marker. A marker that no text equals

@@ -8,7 +8,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillpoints.functions import rules
-from tillpoints.functions.days import arrival_lag, clock_minute, event_time, scan_moment
+from tillpoints.functions.days import (
+    arrival_lag,
+    clock_minute,
+    event_time,
+    scan_moment,
+    seconds_between,
+)
 from tillpoints.functions.money import total
 from tillpoints.operators import till
 from tillpoints.plans.close_plan import ClosePlan
@@ -139,8 +145,8 @@ class CashierSessionsStream(StreamJob):
         return self.log.read()
 
     def _joined(self, parts: DataFrame) -> DataFrame:
-        length = F.timestamp_diff("MINUTE", "first_scan", "last_scan").cast("int")
-        reach = F.make_interval(mins=length + self.PAUSE_MINUTES, secs=F.lit(1))
+        length = seconds_between("first_scan", "last_scan")
+        reach = F.make_interval(mins=F.lit(self.PAUSE_MINUTES), secs=length + 1)
         return (
             parts.groupBy("cashier", F.session_window("first_scan", reach))
             .agg(
