@@ -12,7 +12,7 @@ from random import Random
 CENT = Decimal("0.01")
 PRODUCTS = [f"{number:018d}" for number in (500, 501, 502, 508, 509, 7, 8, 9)] + ["500", "é\n'x"]
 PROMOS = ["0"] * 6 + ["1", "1", "01", "000001", "900", "907", "908", "1A", "11", "99999999999"]
-FEED_DATES = [date(2024, 2, 28), date(2024, 2, 29)] + [date(2024, 3, day) for day in (1, 10, 24, 26)]
+FEED_DATES = [date(2024, *day) for day in [(2, 28), (2, 29), (3, 1), (3, 10), (3, 24), (3, 26)]]
 
 # Store code, chain name, legacy code in the master, legacy code that its tills send, chain code.
 STORES = [
@@ -90,9 +90,10 @@ def _ticket(random: Random, number: int) -> tuple[list[dict], list[dict]]:
         if random.random() < 0.15:
             sales.append(sales[0] | changed)
 
+    clock_texts = [f"{till_time:%H:%M:%S}", f"{till_time:%H:%M}"]
     scan = {
         "legacy_store_code": legacy_code,
-        "time": random.choice([f"{till_time:%H:%M:%S}", f"{till_time:%H:%M}"] * 9 + ["9:05", "24:00"]),
+        "time": random.choice(clock_texts * 9 + ["9:05", "24:00"]),
         "register": "001",
         "ticket_number": f"{number % 40:04d}",
         "points_ticket": random.randrange(-2, 12),
@@ -135,7 +136,8 @@ def _ledger(random: Random) -> list[dict]:
     promised = ("day", "month", "chain_code", "product_code", "entry_type")
     entries = _spoiled(random, entries, (*promised, "discount_net", "points_accrued"))
     loads = {_day(dates[3]): 2, _day(dates[45]): 3}
-    return [row for row in entries if row["month"] != 202310 for _ in range(loads.get(row["day"], 1))]
+    entries = [row for row in entries if row["month"] != 202310]
+    return [row for row in entries for _ in range(loads.get(row["day"], 1))]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:

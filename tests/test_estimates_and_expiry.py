@@ -44,7 +44,8 @@ def test_expiry_equals_a_replay_of_the_lots(spark, odd_folder, lifetime):
     ledger = Inputs.from_folder(spark, odd_folder).raw("ledger_history")
     changes, entries = defaultdict(Counter), set(ledger.collect())
     for row in entries:
-        changes[row.customer_id][ordinal(row.day)] += row.points_accrued - (row.points_redeemed or 0)
+        change = row.points_accrued - (row.points_redeemed or 0)
+        changes[row.customer_id][ordinal(row.day)] += change
     del changes[None]
     last_date = max(ordinal(row.day) for row in entries)
     expected = {member: replay_lots(days, last_date, lifetime) for member, days in changes.items()}
@@ -53,7 +54,8 @@ def test_expiry_equals_a_replay_of_the_lots(spark, odd_folder, lifetime):
 
 def test_a_lot_expires_on_its_ninetieth_day(spark):
     entries = [entry(20240101, member, points_accrued=10) for member in ("early", "late")]
-    entries += [entry(20240330, "early", points_redeemed=4), entry(20240331, "late", points_redeemed=4)]
+    entries += [entry(20240330, "early", points_redeemed=4)]
+    entries += [entry(20240331, "late", points_redeemed=4)]
     assert tuples(points.points_expiry(frame(spark, "ledger_history", entries))) == [
         ("early", "10.000", "4.000", "6.000", "0.000", "0.000"),
         ("late", "10.000", "0.000", "10.000", "4.000", "0.000"),

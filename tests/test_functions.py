@@ -82,8 +82,9 @@ def test_legacy_store_codes_are_remapped(spark):
 
 
 def test_impossible_days_have_no_date(spark):
-    expected = {19700102: 1, 20240229: 19782, 20240230: None, 20241301: None, 0: None, -5: None}
-    assert_maps(spark, "day int", days.day_number("day"), expected | {2024021: None, 202402011: None})
+    impossible = dict.fromkeys([20240230, 20241301, 0, -5, 2024021, 202402011])
+    expected = {19700102: 1, 20240229: 19782} | impossible
+    assert_maps(spark, "day int", days.day_number("day"), expected)
 
 
 def test_month_numbers_cross_years(spark):

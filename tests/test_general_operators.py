@@ -59,8 +59,8 @@ def test_a_large_dimension_is_salted(skewed, configure):
 def test_only_a_table_measured_to_be_small_is_broadcast(skewed, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
     monkeypatch.setattr(joins, "BROADCAST_LIMIT", 10_000)
-    for text_length, is_broadcast in (1, True), (500, False):
-        table = skewed.sparkSession.range(100).selectExpr("id AS key", f"repeat('x', {text_length})")
+    for length, is_broadcast in (1, True), (500, False):
+        table = skewed.sparkSession.range(100).selectExpr("id AS key", f"repeat('x', {length})")
         joined = joins.lookup(skewed, joins.measured(table), ["key"])
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 

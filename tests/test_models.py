@@ -145,7 +145,8 @@ def two_months_of_value(spark, folder) -> pd.DataFrame:
     predicted = lifetime_value(ledger, Programme(), years=62 / 365, yearly_discount_rate=0)
     entries = history(folder)
     entries["net"] = entries.net.where(entries.entry_type == "1")
-    before, after = (entries.query(f"month {op} 202312").groupby("customer_id") for op in ("<", ">="))
+    before = entries[entries.month < 202312].groupby("customer_id")
+    after = entries[entries.month >= 202312].groupby("customer_id")
     members = predicted.toPandas().set_index("customer_id")
     return members.assign(
         past_sales=before.net.sum(), sales=after.net.sum(), redeemed=after.points_redeemed.sum()

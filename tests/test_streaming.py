@@ -55,21 +55,21 @@ def forget_last_commit(job):
         (till_jobs.CashierSessionsStream, "stream_cashier_sessions"),
         (sales_jobs.TicketPointsStream, "stream_ticket_points"),
         (sales_jobs.AccrualStream, "points_accrual"),
+        (sales_jobs.RedemptionMatchStream, "stream_redemption_match"),
         (ledger_jobs.BalancesStream, "stream_balances"),
         (ledger_jobs.FactStream, "fact_load"),
     ],
 )
 def test_each_batch_counts_once_in_any_order(new_job, deliver, tmp_path, job_type, sql):
-    (feed,) = job_type.feeds
-    shuffled = ODD_TABLES[feed]
-    first, rest = shuffled[:300], shuffled[300:]
+    first = {feed: ODD_TABLES[feed][:500] for feed in job_type.feeds}
+    rest = {feed: ODD_TABLES[feed][500:] for feed in job_type.feeds}
 
-    deliver(new_job(job_type), **{feed: first})
-    seen = write_inputs(tmp_path / "seen", **ODD_TABLES | {feed: first})
+    deliver(new_job(job_type), **first)
+    seen = write_inputs(tmp_path / "seen", **ODD_TABLES | first)
     assert_matches_sql(new_job(job_type).result(), statement(sql), seen)
 
     forget_last_commit(new_job(job_type))
-    deliver(new_job(job_type), **{feed: rest})
+    deliver(new_job(job_type), **rest)
     everything = write_inputs(tmp_path / "everything", **ODD_TABLES)
     assert_matches_sql(new_job(job_type).result(), statement(sql), everything)
 
@@ -93,9 +93,10 @@ def test_a_delayed_scan_bridges_two_sessions_across_midnight(new_job, deliver):
 
 def test_a_till_set_to_a_future_day_costs_no_other_rows(new_job, deliver):
     job = new_job(till_jobs.HourlyRedemptionsStream)
-    ahead = [scan(20240301, "00:10", "2024-03-01 00:11"), scan(20240331, "09:00", "2024-03-01 09:00")]
-    deliver(job, pos_lines=ahead)
-    deliver(job, pos_lines=[scan(20240301, "00:20", time) for time in ("2024-03-03 23:59", "2024-03-04")])
+    ahead = scan(20240331, "09:00", "2024-03-01 09:00")
+    deliver(job, pos_lines=[scan(20240301, "00:10", "2024-03-01 00:11"), ahead])
+    in_time, too_late = "2024-03-03 23:59", "2024-03-04 00:00"
+    deliver(job, pos_lines=[scan(20240301, "00:20", time) for time in (in_time, too_late)])
     assert tuples(job.result()) == [("TH2", 20240301, 0, 2, 2, 10), ("TH2", 20240331, 9, 1, 1, 5)]
 
 
@@ -132,7 +133,7 @@ def test_very_late_lines_are_set_aside(new_job, deliver):
     job = new_job(sales_jobs.TicketPointsStream)
     deliver(job, sales_lines=lines)
     assert tuples(job.result(), "ticket_id", "ticket_points") == [("prompt", 2)]
-    assert tuples(job.set_aside.read(), "ticket_id") == [("late",), ("untimed",)]
+    assert tuples(job.set_aside.table.read(), "ticket_id") == [("late",), ("untimed",)]
 
 
 def test_a_folded_log_counts_each_batch_once(spark, tmp_path):

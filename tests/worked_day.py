@@ -5,7 +5,9 @@ from __future__ import annotations
 from tillpoints import Programme
 
 DAY = 20200401
-PROGRAMME = Programme(campaign_promos=("900",), campaign_products=("PM",), excluded_stores=("S004",))
+PROGRAMME = Programme(
+    campaign_promos=("900",), campaign_products=("PM",), excluded_stores=("S004",)
+)
 
 # Number: store, register, time, customer, ticket total.
 TICKETS = {

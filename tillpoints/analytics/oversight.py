@@ -108,11 +108,12 @@ def audit_sample(ledger: DataFrame, per_stratum: int = 5, seed: int = 0) -> Data
     entries = ledger.where(rules.is_redemption()).dropna(subset=["store_code", "ticket_id"])
     sizes = entries.groupBy(stratum).agg(F.count_distinct("ticket_id").alias("stratum_tickets"))
     lot = F.xxhash64(F.lit(seed), *stratum, "ticket_id")
+    by_lot = Window.partitionBy(stratum).orderBy(lot, "ticket_id")
     drawn = (
         entries.distinct()
         .groupBy(*stratum, "ticket_id")
         .agg(total("points_redeemed").alias("points_redeemed"))
-        .withColumn("draw", F.row_number().over(Window.partitionBy(stratum).orderBy(lot, "ticket_id")))
+        .withColumn("draw", F.row_number().over(by_lot))
         .where(F.col("draw") <= per_stratum)
         .drop("draw")
     )

@@ -6,23 +6,19 @@ from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import BinaryType
 
 from tillpoints.functions import rules
 from tillpoints.functions.codes import is_filled
 from tillpoints.functions.days import day_number, month_of
 from tillpoints.operators.ranking import with_position
 from tillpoints.programme import Programme
+from tillpoints.sources.schemas import INT, TEXT, schema_of
 
 # Distinct-count sketches have 2**14 slots, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
-MEMBER_SKETCHES = (
-    T.StructType()
-    .add("chain_code", T.StringType())
-    .add("day", T.IntegerType())
-    .add("members", T.BinaryType())
-)
+MEMBER_SKETCHES = schema_of(chain_code=TEXT, day=INT, members=BinaryType())
 
 
 def daily_member_sketches(ledger: DataFrame) -> DataFrame:
@@ -65,7 +61,7 @@ def ticket_quantiles(sales: DataFrame, programme: Programme, accuracy: int = 200
 def heavy_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The products that hold ``min_share`` of a chain's sales lines, with estimated counts.
 
-    A frequent-items sketch errs by at most 3.5 lines per slot-full, here under 7% of
+    A frequent-items sketch errs by at most 3.5 times the lines over its slots, here 7% of
     ``min_share``. Reporting from 90% of ``min_share`` therefore misses no product that reaches
     it, and admits none below 80% of it.
     """
@@ -75,9 +71,8 @@ def heavy_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
         sales.where(is_filled("product_code"))
         .groupBy("chain_code")
         .agg(leaders.alias("leaders"), F.count("*").alias("chain_lines"))
-        .select(
-            "chain_code", F.inline("leaders").alias("product_code", "estimated_lines"), "chain_lines"
-        )
+        .select("chain_code", F.inline("leaders"), "chain_lines")
+        .withColumnsRenamed({"item": "product_code", "count": "estimated_lines"})
         .where(F.col("estimated_lines") >= F.col("chain_lines") * (0.9 * min_share))
     )
 
@@ -89,8 +84,8 @@ def store_overlap(ledger: DataFrame) -> DataFrame:
     of two sketches per row of the result, and does not grow with members or entries.
     """
     members = F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("members")
-    sketches = ledger.dropna(subset=["store_code", "customer_id"]).groupBy("store_code").agg(members)
-    stores = with_position(sketches, ["store_code"])
+    visits = ledger.dropna(subset=["store_code", "customer_id"])
+    stores = with_position(visits.groupBy("store_code").agg(members), ["store_code"])
     earlier = stores.toDF("store_a", "members_a", "position")
     later = (
         stores.toDF("store_b", "members_b", "position")

@@ -19,16 +19,20 @@ from tillpoints.operators.ranking import with_running_totals
 from tillpoints.programme import Programme
 
 
+def _labelled(entries: DataFrame, master: DataFrame, code: str, label: str) -> DataFrame:
+    """Add a master's label; a code that is listed several times takes the smallest."""
+    labels = unpadded(master).groupBy(code).agg(F.min(label).alias(label))
+    return lookup_dimension(entries, labels, code)
+
+
 def loyalty_cube(ledger: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, discounts and points by month, region and category, with every subtotal.
 
     ``rolled_up`` adds 4, 2 and 1 for the month, region and category being left out. The finest
     cells are summed first, so that the cube multiplies those and not the entries.
     """
-    entries = unpadded(ledger.distinct())
-    for master, code, label in (stores, "store_code", "region"), (products, "product_code", "category"):
-        labels = unpadded(master).groupBy(code).agg(F.min(label).alias(label))
-        entries = lookup_dimension(entries, labels, code)
+    entries = _labelled(unpadded(ledger.distinct()), stores, "store_code", "region")
+    entries = _labelled(entries, products, "product_code", "category")
     sums = [
         total("entry_count").alias("entry_count"),
         total("net_sales", MONEY).alias("net_sales"),
@@ -70,19 +74,17 @@ def top_redeemed_products(ledger: DataFrame, places: int = 10) -> DataFrame:
 def product_abc(ledger: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class products by how much of the points issued the products ahead of them hold."""
     points = F.col("points_accrued")
-    issued = ledger.distinct().groupBy("product_code").agg(total(points, MILLI).alias("points_accrued"))
+    issued = ledger.distinct().groupBy("product_code").agg(*point_sums()).where(points > 0)
     ranked = with_running_totals(
-        issued.where(points > 0),
-        [points.desc(), "product_code"],
-        {"position": F.lit(1), "so_far": points},
-    ).transform(lambda rows: rows.withColumn("everything", overall(rows, F.sum(points))))
+        issued, [points.desc(), "product_code"], {"position": F.lit(1), "so_far": points}
+    )
     ahead, everything = F.col("so_far") - points, F.col("everything")
     abc_class = (
         F.when(ahead * 100 < everything * a_percent, "A")
         .when(ahead * 100 < everything * b_percent, "B")
         .otherwise("C")
     )
-    return ranked.select(
+    return ranked.withColumn("everything", overall(ranked, F.sum(points))).select(
         "product_code",
         "points_accrued",
         "position",

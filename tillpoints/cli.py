@@ -163,7 +163,7 @@ def _parser() -> ArgumentParser:
     streaming = command("stream", _stream, reading)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--landing", required=True, help="folder with a subfolder per feed")
-    streaming.add_argument("--folder", required=True, help="folder of the job's tables and progress")
+    streaming.add_argument("--folder", required=True, help="folder for its tables and progress")
     streaming.add_argument("--max-files", type=int, help="most files of a feed in one batch")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +31,11 @@ def is_set(flag_column: str) -> Column:
 
 def till_ticket_id() -> Column:
     """The sales feed's ``store-yyyyMMdd-register-number-HHmm``; null if any part is."""
-    dash = F.lit("-")
-    return F.concat(
-        "store_code",
-        dash,
-        F.col("day").cast("string"),
-        dash,
-        "register",
-        dash,
-        "ticket_number",
-        dash,
-        F.substring("time", 1, 2),
-        F.substring("time", 4, 2),
-    )
+    parts = ["store_code", "day", "register", "ticket_number"]
+    clock = F.concat(F.substring("time", 1, 2), F.substring("time", 4, 2))
+    # With the test spelled out, a filter on null ids does not have to build each id first.
+    is_whole = reduce(and_, map(F.isnotnull, [*parts, "time"]))
+    return F.when(is_whole, F.concat_ws("-", *parts, clock))
 
 
 def line_key_text() -> Column:

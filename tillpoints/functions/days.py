@@ -71,7 +71,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def event_time(shop_time: Column) -> Column:
     """A shop time read as UTC, because watermarks need an instant."""
-    return F.timestamp_seconds(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), shop_time))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(seconds_between(epoch, shop_time))
 
 
 def ticket_minute(ticket_id: Column | str) -> Column:

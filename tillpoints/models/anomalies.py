@@ -33,7 +33,7 @@ SIGNALS = {
     "cashier_redemption_percent": "percentage of the cashier's tickets that spend points",
 }
 
-_PARTIES = ["store_code", "customer_id", "card_number", "cashier"]
+_PARTIES = ["store_code", "customer_id", "card_number"]
 
 
 def _tickets(
@@ -44,7 +44,7 @@ def _tickets(
         flag_listed(sales.where(is_filled("ticket_id")), products, "product_code", "is_mastered")
         .groupBy(TICKET)
         .agg(
-            *(F.min(F.nullif(name, F.lit(""))).alias(name) for name in _PARTIES if name != "cashier"),
+            *(F.min(F.nullif(name, F.lit(""))).alias(name) for name in _PARTIES),
             points_due(programme).alias("rule_points"),
             total(F.when(gross > 0, gross), "double").alias("paid"),
             total(discount, "double").alias("discount"),
@@ -86,7 +86,7 @@ def ticket_signals(
         }
     )
     signals = (F.greatest(name, F.lit(0)).cast("double").alias(name) for name in SIGNALS)
-    return described.select(*TICKET, *_PARTIES, *signals)
+    return described.select(*TICKET, *_PARTIES, "cashier", *signals)
 
 
 def _level(signal: str) -> Column:
@@ -106,8 +106,9 @@ def rank_anomalies(signals: DataFrame) -> DataFrame:
     by_level = np.log(reaching[:, :1] / reaching)
 
     surprises = {name: F.lit(table)[_level(name)] for name, table in zip(SIGNALS, by_level)}
-    named = (F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items())
-    strongest = F.greatest(*named)
+    strongest = F.greatest(
+        *(F.struct(surprises[name].alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
+    )
     scored = signals.withColumns(
         {
             "anomaly_score": sum(surprises.values()),

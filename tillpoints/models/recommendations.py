@@ -61,8 +61,9 @@ def recommend(
     return (
         lookup(candidates, products, ["rank"], "inner")
         .withColumn("score", F.coalesce("score", popularity))
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_code", "score")
+        .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= offers)
+        .select("customer_id", "position", "product_code", "score")
     )
 
 

@@ -102,7 +102,8 @@ def offer_uplift(members: DataFrame, tail: float = 0.005) -> DataFrame:
     """
     members = materialize(members)
     low, high = members.approxQuantile("later_net", [tail, 1 - tail], tail / 100) or (0.0, 0.0)
-    members = members.withColumn("later_net", F.least(F.greatest("later_net", F.lit(low)), F.lit(high)))
+    winsorised = F.least(F.greatest("later_net", F.lit(low)), F.lit(high))
+    members = members.withColumn("later_net", winsorised)
     comparisons = (partial(_compare, members, offer) for offer in OFFERS)
     margin = 1.96 * F.col("standard_error")
     return stack(*run_together(members.sparkSession, *comparisons)).withColumns(

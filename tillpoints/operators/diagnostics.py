@@ -24,11 +24,10 @@ def net_discounts(lines: DataFrame, campaign: DataFrame, programme: Programme) -
     (0.153 at a rate of 18%). The *statutory* ones divide by the programme's tax factor.
     """
     marked = campaign.withColumn("is_campaign", F.lit(True))
+    campaign_discount = F.when(F.col("is_campaign"), F.col("campaign_discount")).otherwise(0)
+    tax_share = rounded_ratio(F.col("gross") - F.col("net"), F.col("gross"))
     taxed = lookup(lines, marked, LINE_KEY).withColumns(
-        {
-            "campaign_discount": F.when(F.col("is_campaign"), F.col("campaign_discount")).otherwise(0),
-            "tax_share": rounded_ratio(F.col("gross") - F.col("net"), F.col("gross")),
-        }
+        {"campaign_discount": campaign_discount, "tax_share": tax_share}
     )
 
     def effective(discount: str) -> Column:

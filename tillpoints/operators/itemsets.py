@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoints.functions.money import or_zero
-from tillpoints.operators.joins import lookup, stack
+from tillpoints.operators.joins import lookup, measured, stack
 from tillpoints.session import materialize, shuffle_partitions
 
 BLOCK_SIZE = 512
@@ -18,75 +17,20 @@ BLOCK_SIZE = 512
 _PAIR = ["item_a", "item_b"]
 
 
-def _with_later_items(rows: DataFrame) -> DataFrame:
-    """One row per ``item`` of the sorted array ``items``, which then holds only the later ones."""
-    later = F.slice("items", F.col("_index") + 2, F.size("items"))
-    exploded = rows.select("*", F.posexplode("items").alias("_index", "item"))
-    return exploded.withColumn("items", later).drop("_index")
-
-
-def _count_in_blocks(contents: DataFrame, is_split: bool) -> DataFrame:
-    """Count co-occurrences, with each basket cut into its number of ``blocks``."""
-    blocks = contents.groupBy(
-        "basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block")
-    ).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    together = _with_later_items(blocks).select("item", F.explode("items")).toDF(*_PAIR)
-    if is_split:
-        earlier = blocks.select("basket", "block", F.col("items").alias("others"))
-        earlier_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
-        # Two blocks are a small row but much work, so tasks must not be merged by input size.
-        tasks = shuffle_partitions(contents.sparkSession)
-        across = (
-            blocks.where(F.col("block") > 0)
-            .select("basket", "items", earlier_block)
-            .join(earlier, ["basket", "block"])
-            .repartition(tasks, "basket", "block", F.col("items")[0])
-            .select(F.explode("items").alias("item"), "others")
-            .select("item", F.explode("others").alias("other"))
-        )
-        together = together.union(across.select(F.least(*across), F.greatest(*across)))
-    return together.groupBy(_PAIR).agg(F.count("*").alias("baskets"))
-
-
 def frequent_pairs(
     contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each ``item_a`` < ``item_b`` that at least ``min_baskets`` hold, with its ``baskets``.
 
-    Pairs are counted within blocks of about ``block_size`` items and summed before the shuffle.
-    Larger baskets are mostly not expanded at all. A frequent pair must also show in some basket
-    other than the ``min_baskets - 1`` largest of either item, so those baskets propose no pairs
-    and are only probed for the pairs proposed elsewhere (prefix filtering, Chaudhuri et al. 2006).
+    Pairs are counted within blocks of about ``block_size`` items, and summed before the shuffle.
+    An ordinary basket is a single block; larger ones take the way of `_count_with_large`.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size))
+    large = measured(sizes.where(F.col("size") > block_size))
     if large.isEmpty():
-        counted = _count_in_blocks(contents.withColumn("blocks", F.lit(1)), is_split=False)
-        return counted.where(F.col("baskets") >= min_baskets)
-
-    sized = lookup(contents, large, ["basket"])
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    probed = materialize(
-        sized.where(F.col("size").isNotNull())
-        .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_baskets)
-        .select("basket", "item")
-    )
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    proposing = lookup(sized, probed, ["basket", "item"], "left_anti").withColumn("blocks", blocks)
-    proposed = materialize(_count_in_blocks(proposing, is_split=True))
-
-    def found_by_probing(item: str, partner: str) -> DataFrame:
-        probes = lookup(proposed, probed.withColumnRenamed("item", item), [item], "inner")
-        held = contents.withColumnRenamed("item", partner)
-        return lookup(probes, held, ["basket", partner], "left_semi").select(*_PAIR, "basket")
-
-    further = (
-        stack(found_by_probing("item_a", "item_b"), found_by_probing("item_b", "item_a"))
-        .groupBy(_PAIR)
-        .agg(F.count_distinct("basket").alias("baskets"))
-    )
-    counted = stack(proposed, further).groupBy(_PAIR).agg(or_zero(F.sum("baskets")).alias("baskets"))
+        counted = _counted(_within_blocks(_blocks(contents.withColumn("blocks", F.lit(1)))))
+    else:
+        counted = _count_with_large(contents, large, min_baskets, block_size)
     return counted.where(F.col("baskets") >= min_baskets)
 
 
@@ -101,27 +45,97 @@ def frequent_sets(
     be a fixed share of all baskets, which bounds the number of frequent items and so each array.
     """
     pairs = frequent_pairs(contents, min_baskets, block_size)
-    levels = [pairs.select(F.array(*_PAIR).alias("itemset"), "baskets")]
-    open_sets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    open_sets = open_sets.select(F.slice("items", 1, 0).alias("itemset"), "items")
-    open_sets = _extended(open_sets)
+    level = pairs.select(F.array(*_PAIR).alias("itemset"), "baskets")
+    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    open_sets = _extended(baskets.select(F.slice("items", 1, 0).alias("itemset"), "items"))
 
+    smaller_levels = []
     for size in range(2, max_size):
-        levels[-1] = materialize(levels[-1])
-        endings = levels[-1].groupBy(F.slice("itemset", 1, size - 1).alias("start")).agg(
-            F.sort_array(F.collect_list(F.col("itemset")[size - 1])).alias("endings")
+        level = materialize(level)
+        smaller_levels.append(level)
+        endings = level.groupBy(F.slice("itemset", 1, size - 1).alias("itemset")).agg(
+            F.sort_array(F.collect_list(F.element_at("itemset", size))).alias("endings")
         )
-        viable = lookup(open_sets, endings.withColumnRenamed("start", "itemset"), ["itemset"], "inner")
-        open_sets = _extended(
-            viable.select("itemset", F.array_intersect("endings", "items").alias("items"))
-        )
-        levels.append(
+        viable = F.array_intersect("endings", "items").alias("items")
+        matched = lookup(open_sets, endings, ["itemset"], "inner")
+        open_sets = _extended(matched.select("itemset", viable))
+        level = (
             open_sets.select("itemset", F.explode("items").alias("item"))
             .groupBy(F.array_append("itemset", F.col("item")).alias("itemset"))
             .agg(F.count("*").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
-    return stack(*levels)
+    return stack(*smaller_levels, level)
+
+
+def _count_with_large(
+    contents: DataFrame, large: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
+    """Counts that are exact for every frequent pair, without expanding the largest baskets.
+
+    A frequent pair must also show in a basket other than the ``min_baskets - 1`` largest of
+    either item (prefix filtering, Chaudhuri et al. 2006). Those therefore propose no pairs, and
+    are only probed for the pairs proposed elsewhere. Other large baskets are split over tasks.
+    """
+    sized = lookup(contents, large, ["basket"])
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    probed = materialize(
+        sized.where(F.col("size").isNotNull())
+        .withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") < min_baskets)
+        .select("basket", "item")
+    )
+    proposing = lookup(sized, probed, ["basket", "item"], "left_anti")
+    block_count = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+    blocks = _blocks(proposing.withColumn("blocks", block_count))
+    proposed = materialize(_counted(stack(_within_blocks(blocks), _between_blocks(blocks))))
+
+    def found_by_probing(item: str, partner: str) -> DataFrame:
+        probes = lookup(proposed, probed.withColumnRenamed("item", item), [item], "inner")
+        held = contents.withColumnRenamed("item", partner)
+        return lookup(probes, held, ["basket", partner], "left_semi").select(*_PAIR, "basket")
+
+    found = stack(found_by_probing("item_a", "item_b"), found_by_probing("item_b", "item_a"))
+    both = stack(proposed, found.distinct().withColumn("baskets", F.lit(1)))
+    return both.groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(_PAIR).agg(F.count("*").alias("baskets"))
+
+
+def _blocks(contents: DataFrame) -> DataFrame:
+    """Each basket's sorted ``items``, dealt by hash into its number of ``blocks``."""
+    block = F.pmod(F.xxhash64("item"), "blocks").alias("block")
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return contents.groupBy("basket", block).agg(items)
+
+
+def _within_blocks(blocks: DataFrame) -> DataFrame:
+    return _with_later_items(blocks).select("item", F.explode("items")).toDF(*_PAIR)
+
+
+def _between_blocks(blocks: DataFrame) -> DataFrame:
+    earlier_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
+    # Two blocks are a small row but much work, so tasks must not be merged by input size.
+    tasks = shuffle_partitions(blocks.sparkSession)
+    return (
+        blocks.where(F.col("block") > 0)
+        .withColumn("block", earlier_block)
+        .join(blocks.withColumnRenamed("items", "others"), ["basket", "block"])
+        .repartition(tasks, "basket", "block", F.col("items")[0])
+        .select(F.explode("items").alias("item"), "others")
+        .select("item", F.explode("others").alias("other"))
+        .select(F.least("item", "other"), F.greatest("item", "other"))
+        .toDF(*_PAIR)
+    )
+
+
+def _with_later_items(rows: DataFrame) -> DataFrame:
+    """One row per ``item`` of the sorted array ``items``, which then holds only the later ones."""
+    later = F.slice("items", F.col("_index") + 2, F.size("items"))
+    exploded = rows.select("*", F.posexplode("items").alias("_index", "item"))
+    return exploded.withColumn("items", later).drop("_index")
 
 
 def _extended(open_sets: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def with_running_totals(
     ``order`` must tell all rows apart; aggregate equal rows first.
     """
     # Range bounds come from a sample, so they are fixed before two plans rely on them.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     sums = ranged.groupBy("_range").agg(
         *(or_zero(F.sum(value)).alias(f"_before_{name}") for name, value in totals.items())
     )

@@ -4,25 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import types as T
-
 from tillpoints.plans.close import check_fact_counts, load_fact, post_ledger
 from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
 from tillpoints.session import literal_rows
 from tillpoints.sources.inputs import Inputs
+from tillpoints.sources.schemas import INT, TEXT, schema_of
 from tillpoints.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-PROGRESS = (
-    T.StructType()
-    .add("chain_code", T.StringType())
-    .add("first_day", T.IntegerType())
-    .add("last_day", T.IntegerType())
-    .add("target", T.StringType())
-)
+PROGRESS = schema_of(chain_code=TEXT, first_day=INT, last_day=INT, target=TEXT)
 
 # A chain code, a first and a last day, and the table that the step writes.
 Step = tuple[str, int, int, str]

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillpoints.functions.money import MILLI, total
 from tillpoints.operators.joins import stack
 from tillpoints.sources import files
+from tillpoints.sources.schemas import INT, LONG, TEXT, THOUSANDTHS, schema_of
 from tillpoints.sources.tables import Table
 
-BALANCES = (
-    T.StructType()
-    .add("customer_id", T.StringType())
-    .add("points_accrued", T.DecimalType(18, 3))
-    .add("points_redeemed", T.LongType())
-    .add("balance", T.DecimalType(18, 3))
-    .add("first_day", T.IntegerType())
-    .add("last_day", T.IntegerType())
+BALANCES = schema_of(
+    customer_id=TEXT,
+    points_accrued=THOUSANDTHS,
+    points_redeemed=LONG,
+    balance=THOUSANDTHS,
+    first_day=INT,
+    last_day=INT,
 )
 
 

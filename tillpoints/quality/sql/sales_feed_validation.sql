@@ -2,7 +2,8 @@
 SELECT day,
        CASE WHEN (day IN (SELECT day FROM calendar)) IS NOT TRUE THEN 'bad_day'
             WHEN (chain_code IN ('01', '02')) IS NOT TRUE THEN 'bad_chain'
-            WHEN starts_with(ticket_id, store_code || '-' || day || '-') IS NOT TRUE THEN 'bad_ticket'
+            WHEN starts_with(ticket_id, store_code || '-' || day || '-') IS NOT TRUE
+                THEN 'bad_ticket'
             WHEN (product_code IN (FROM mastered_products)) IS NOT TRUE THEN 'unknown_product'
             WHEN gross IS NULL OR net IS NULL OR ticket_total IS NULL THEN 'missing_amount'
             WHEN customer_type = 1 AND coalesce(customer_id, '') = '' THEN 'no_customer'

@@ -7,156 +7,157 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-_INT, _LONG, _TEXT = T.IntegerType(), T.LongType(), T.StringType()
-_MONEY, _MILLI = T.DecimalType(18, 2), T.DecimalType(18, 3)
-_SHOP_TIME = T.TimestampNTZType()
+INT, LONG, TEXT = T.IntegerType(), T.LongType(), T.StringType()
+AMOUNT, THOUSANDTHS = T.DecimalType(18, 2), T.DecimalType(18, 3)
+SHOP_TIME = T.TimestampNTZType()
 
-_INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, _INT: 10, _LONG: 19}
+_INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, INT: 10, LONG: 19}
 
 
 class SchemaError(ValueError):
     """Rows do not have the columns or types declared for them."""
 
 
-def _schema(**columns: T.DataType) -> T.StructType:
+def schema_of(**columns: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-SALES_LINES = _schema(
-    day=_INT,
-    chain_code=_TEXT,
-    store_code=_TEXT,
-    ticket_id=_TEXT,
-    customer_id=_TEXT,
-    customer_type=_INT,
-    card_number=_TEXT,
-    product_code=_TEXT,
-    promo_code=_TEXT,
-    gross=_MONEY,
-    net=_MONEY,
-    margin=_MONEY,
-    quantity=_MILLI,
-    discount=_MONEY,
-    ticket_total=_MONEY,
-    loaded_at=_SHOP_TIME,
+SALES_LINES = schema_of(
+    day=INT,
+    chain_code=TEXT,
+    store_code=TEXT,
+    ticket_id=TEXT,
+    customer_id=TEXT,
+    customer_type=INT,
+    card_number=TEXT,
+    product_code=TEXT,
+    promo_code=TEXT,
+    gross=AMOUNT,
+    net=AMOUNT,
+    margin=AMOUNT,
+    quantity=THOUSANDTHS,
+    discount=AMOUNT,
+    ticket_total=AMOUNT,
+    loaded_at=SHOP_TIME,
 )
 
-POS_LINES = _schema(
-    day=_INT,
-    legacy_store_code=_TEXT,
-    time=_TEXT,
-    register=_TEXT,
-    ticket_number=_TEXT,
-    product_code=_TEXT,
-    promo_code=_TEXT,
-    points_ticket=_INT,
-    points_spent=_INT,
-    promo_units=_MILLI,
-    cashier=_TEXT,
-    raw_ticket_id=_TEXT,
-    gross=_MONEY,
-    discount=_MONEY,
-    quantity=_MILLI,
-    loaded_at=_SHOP_TIME,
+POS_LINES = schema_of(
+    day=INT,
+    legacy_store_code=TEXT,
+    time=TEXT,
+    register=TEXT,
+    ticket_number=TEXT,
+    product_code=TEXT,
+    promo_code=TEXT,
+    points_ticket=INT,
+    points_spent=INT,
+    promo_units=THOUSANDTHS,
+    cashier=TEXT,
+    raw_ticket_id=TEXT,
+    gross=AMOUNT,
+    discount=AMOUNT,
+    quantity=THOUSANDTHS,
+    loaded_at=SHOP_TIME,
 )
 
-SNAPSHOT = _schema(
-    day=_INT,
-    month=_INT,
-    chain_code=_TEXT,
-    legacy_store_code=_TEXT,
-    store_code=_TEXT,
-    register=_TEXT,
-    ticket_number=_TEXT,
-    time=_TEXT,
-    ticket_id=_TEXT,
-    product_code=_TEXT,
-    points_ticket=_INT,
-    points_spent=_INT,
-    promo_units=_MILLI,
-    has_evidence=_INT,
+SNAPSHOT = schema_of(
+    day=INT,
+    month=INT,
+    chain_code=TEXT,
+    legacy_store_code=TEXT,
+    store_code=TEXT,
+    register=TEXT,
+    ticket_number=TEXT,
+    time=TEXT,
+    ticket_id=TEXT,
+    product_code=TEXT,
+    points_ticket=INT,
+    points_spent=INT,
+    promo_units=THOUSANDTHS,
+    has_evidence=INT,
 )
 
 _ENTRY = {
-    "day": _INT,
-    "month": _INT,
-    "chain_code": _TEXT,
-    "store_code": _TEXT,
-    "product_code": _TEXT,
-    "ticket_id": _TEXT,
-    "customer_id": _TEXT,
+    "day": INT,
+    "month": INT,
+    "chain_code": TEXT,
+    "store_code": TEXT,
+    "product_code": TEXT,
+    "ticket_id": TEXT,
+    "customer_id": TEXT,
 }
 
 _MEASURES = {
-    "discount_gross": _MONEY,
-    "discount_net": _MILLI,
-    "net_identified": _MONEY,
-    "net": _MONEY,
-    "points_redeemed": _LONG,
-    "points_accrued": _MILLI,
+    "discount_gross": AMOUNT,
+    "discount_net": THOUSANDTHS,
+    "net_identified": AMOUNT,
+    "net": AMOUNT,
+    "points_redeemed": LONG,
+    "points_accrued": THOUSANDTHS,
 }
 
-ACCRUAL = _schema(
+ACCRUAL = schema_of(
     **_ENTRY,
-    customer_type=_INT,
-    entry_type=_TEXT,
-    net=_MONEY,
-    net_identified=_MONEY,
-    points_accrued=_MILLI,
-    line_count=_LONG,
+    customer_type=INT,
+    entry_type=TEXT,
+    net=AMOUNT,
+    net_identified=AMOUNT,
+    points_accrued=THOUSANDTHS,
+    line_count=LONG,
 )
 
-REDEMPTION = _schema(
+REDEMPTION = schema_of(
     **_ENTRY,
-    customer_type=_INT,
-    entry_type=_TEXT,
-    discount_gross=_MONEY,
-    discount_net=_MILLI,
-    points_redeemed=_LONG,
-    net=_MONEY,
-    net_identified=_MONEY,
+    customer_type=INT,
+    entry_type=TEXT,
+    discount_gross=AMOUNT,
+    discount_net=THOUSANDTHS,
+    points_redeemed=LONG,
+    net=AMOUNT,
+    net_identified=AMOUNT,
 )
 
-LEDGER = _schema(**_ENTRY, **_MEASURES, entry_type=_TEXT)
+LEDGER = schema_of(**_ENTRY, **_MEASURES, entry_type=TEXT)
 
-FACT = _schema(
-    day_key=_INT,
-    month_key=_INT,
-    store_key=_LONG,
-    product_key=_LONG,
+FACT = schema_of(
+    day_key=INT,
+    month_key=INT,
+    store_key=LONG,
+    product_key=LONG,
     **_MEASURES,
-    entry_type=_TEXT,
-    chain_code=_TEXT,
+    entry_type=TEXT,
+    chain_code=TEXT,
 )
 
-AUDIT = _schema(
-    chain_code=_TEXT,
-    snapshot_points=_LONG,
-    line_count=_LONG,
-    points_redeemed=_LONG,
-    discount_gross=_MONEY,
-    discount_net=_MILLI,
-    net_identified=_MONEY,
-    net=_MONEY,
-    points_accrued=_MILLI,
-    zero_basis_days=_LONG,
-    no_control_days=_LONG,
+AUDIT = schema_of(
+    chain_code=TEXT,
+    snapshot_points=LONG,
+    line_count=LONG,
+    points_redeemed=LONG,
+    discount_gross=AMOUNT,
+    discount_net=THOUSANDTHS,
+    net_identified=AMOUNT,
+    net=AMOUNT,
+    points_accrued=THOUSANDTHS,
+    zero_basis_days=LONG,
+    no_control_days=LONG,
 )
 
-DIM_PRODUCT = _schema(product_key=_LONG, product_code=_TEXT)
+DIM_PRODUCT = schema_of(product_key=LONG, product_code=TEXT)
 
 INPUTS = {
     "sales_lines": SALES_LINES,
     "pos_lines": POS_LINES,
     "ledger_history": LEDGER,
-    "control_sales": _schema(day_key=_LONG, store_key=_LONG, loyalty_amount=_MONEY),
-    "products": _schema(product_code=_TEXT, product_name=_TEXT, category=_TEXT),
-    "stores": _schema(
-        store_code=_TEXT, store_name=_TEXT, chain_name=_TEXT, legacy_store_code=_TEXT, region=_TEXT
+    "control_sales": schema_of(day_key=LONG, store_key=LONG, loyalty_amount=AMOUNT),
+    "products": schema_of(product_code=TEXT, product_name=TEXT, category=TEXT),
+    "stores": schema_of(
+        store_code=TEXT, store_name=TEXT, chain_name=TEXT, legacy_store_code=TEXT, region=TEXT
     ),
-    "calendar": _schema(day=_LONG),
-    "dim_day": _schema(day_key=_LONG),
-    "dim_store": _schema(store_key=_LONG, store_code=_TEXT, chain_key=_INT),
+    "calendar": schema_of(day=LONG),
+    "dim_day": schema_of(day_key=LONG),
+    "dim_store": schema_of(store_key=LONG, store_code=TEXT, chain_key=INT),
     "dim_product": DIM_PRODUCT,
 }
 
@@ -170,7 +171,7 @@ def _widens(found: T.DataType, declared: T.DataType) -> bool:
     if isinstance(found, T.DecimalType) and isinstance(declared, T.DecimalType):
         whole_digits_fit = found.precision - found.scale <= declared.precision - declared.scale
         return whole_digits_fit and found.scale <= declared.scale
-    return found == declared or (found, declared) == (T.TimestampType(), _SHOP_TIME)
+    return found == declared or (found, declared) == (T.TimestampType(), SHOP_TIME)
 
 
 def require_columns(found: Iterable[str], schema: T.StructType, name: str) -> None:

@@ -1,7 +1,8 @@
 -- The till feed without trailing spaces, with each row's remapped store and its own evidence.
 SELECT *,
        CASE WHEN legacy_store_code IS NULL THEN '0'
-            ELSE regexp_replace(regexp_replace(legacy_store_code, '(?s)^W.*', 'TH2'), '^I01$', 'I02')
+            ELSE regexp_replace(regexp_replace(legacy_store_code, '(?s)^W.*', 'TH2'),
+                                '^I01$', 'I02')
        END AS mapped_code,
        (points_spent > 0 OR regexp_full_match(promo_code, '\s*\+?0*1')) IS TRUE AS redeems,
        regexp_matches("time", '^([01][0-9]|2[0-3]):[0-5][0-9]') IS TRUE AS timed

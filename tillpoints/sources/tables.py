@@ -60,7 +60,7 @@ class DailyTable(Table):
 
     def read_days(self, scope: Scope) -> DataFrame:
         """The stored rows in scope. The files of other days are not even listed."""
-        return self.read_folders([self._folder(*chain_day) for chain_day in self._stored_days(scope)])
+        return self.read_folders([self._folder(*stored) for stored in self._stored_days(scope)])
 
     def days_of(self, rows: DataFrame) -> Scope:
         """The chain-days that ``rows`` belong to: one pair per folder, however many rows."""

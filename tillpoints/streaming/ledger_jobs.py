@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillpoints.functions.money import MILLI, total
 from tillpoints.operators.joins import on_calendar
 from tillpoints.operators.ledger import fact_rows
 from tillpoints.plans.close_plan import ClosePlan
-from tillpoints.sources import schemas
+from tillpoints.sources.schemas import FACT
 from tillpoints.sources.tables import Table
 from tillpoints.streaming.job import StreamJob
+from tillpoints.streaming.schemas import POSTED_BALANCES
 from tillpoints.streaming.sinks import BatchLog
 
 
@@ -26,16 +26,10 @@ class BalancesStream(StreamJob):
 
     feeds = ("ledger_history",)
 
-    BALANCES = (
-        "customer_id string, entry_count bigint, points_accrued decimal(18,3),"
-        " points_redeemed bigint, balance decimal(18,3), last_day int"
-    )
-
     @property
     def log(self) -> BatchLog:
         """The stored balances, of which the latest per member holds."""
-        table = Table(self.spark, f"{self.folder}/balances", T.StructType.fromDDL(self.BALANCES))
-        return BatchLog(table, self._latest)
+        return BatchLog(Table(self.spark, f"{self.folder}/balances", POSTED_BALANCES), self._latest)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
         accrued, redeemed = total("points_accrued", MILLI), total("points_redeemed")
@@ -75,12 +69,13 @@ class FactStream(StreamJob):
     @property
     def table(self) -> Table:
         """The stored fact."""
-        return Table(self.spark, f"{self.folder}/fact", schemas.FACT)
+        return Table(self.spark, f"{self.folder}/fact", FACT)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
         entries = on_calendar(plan.inputs.raw("ledger_history"), plan.days)
         rows = fact_rows(entries, plan.inputs.raw("dim_store"), plan.inputs.raw("dim_product"))
-        return rows.writeStream.format("parquet").option("path", self.table.path)
+        writer = rows.writeStream.format("parquet").partitionBy("chain_code", "month_key")
+        return writer.option("path", self.table.path)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillpoints.functions import rules
-from tillpoints.functions.days import arrival_lag, event_time
+from tillpoints.functions.codes import flag
+from tillpoints.functions.days import arrival_lag, event_time, seconds_between
 from tillpoints.operators.joins import stack
 from tillpoints.operators.keys import LINE_KEY, TICKET
 from tillpoints.plans.close_plan import ClosePlan
-from tillpoints.sources import schemas
-from tillpoints.sources.tables import DailyTable, Table
+from tillpoints.scope import Scope
+from tillpoints.sources.schemas import ACCRUAL, SALES_LINES
+from tillpoints.sources.tables import DailyTable
 from tillpoints.streaming.job import StreamJob
-from tillpoints.streaming.sinks import DailyUpsert
-
-_JOURNAL = T.StructType([*schemas.SALES_LINES, T.StructField("batch", T.IntegerType())])
-
-
-def _journal(job: StreamJob, name: str) -> DailyTable:
-    """Sales rows by chain, day and batch, so that a repeated batch overwrites its own."""
-    return DailyTable(job.spark, f"{job.folder}/{name}", _JOURNAL, subfolders=("batch",))
+from tillpoints.streaming.schemas import MATCHES, SIGHTINGS, TICKET_CREDITS
+from tillpoints.streaming.sinks import DailyUpsert, Journal, Restatement
 
 
 class TicketPointsStream(StreamJob):
@@ -34,28 +29,23 @@ class TicketPointsStream(StreamJob):
     feeds = ("sales_lines",)
 
     MAX_LAG_DAYS = 7
-    CREDITS = (
-        "chain_code string, day int, ticket_id string, customer_id string,"
-        " ticket_total decimal(18,2), ticket_points bigint"
-    )
 
     @property
     def table(self) -> DailyTable:
         """The credited tickets."""
-        return DailyTable(self.spark, f"{self.folder}/tickets", T.StructType.fromDDL(self.CREDITS))
+        return DailyTable(self.spark, f"{self.folder}/tickets", TICKET_CREDITS)
 
     @property
-    def set_aside(self) -> DailyTable:
+    def set_aside(self) -> Journal:
         """The lines that came too late to be credited."""
-        return _journal(self, "set_aside")
+        return Journal(self.spark, f"{self.folder}/set_aside", SALES_LINES)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
         upsert = DailyUpsert(self.table, f"{self.folder}/staging", self._credits)
         is_prompt = F.coalesce(arrival_lag() <= self.MAX_LAG_DAYS, F.lit(False))
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            late = batch.where(~is_prompt).withColumn("batch", F.lit(batch_id))
-            self.set_aside.overwrite_days(late)
+            self.set_aside(batch.where(~is_prompt), batch_id)
             upsert(self._credits(batch.where(is_prompt)), batch_id)
 
         lines = plan.sales.where(rules.is_member(self.programme))
@@ -84,64 +74,75 @@ class AccrualStream(StreamJob):
     @property
     def table(self) -> DailyTable:
         """The stored accrual."""
-        return DailyTable(self.spark, f"{self.folder}/accrual", schemas.ACCRUAL)
+        return DailyTable(self.spark, f"{self.folder}/accrual", ACCRUAL)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
-        journal = _journal(self, "journal")
-
-        def restate(batch: DataFrame, batch_id: int) -> None:
-            journal.overwrite_days(batch.withColumn("batch", F.lit(batch_id)))
-            touched = journal.days_of(batch)
-            seen = plan.inputs.replacing(sales_lines=journal.read_days(touched))
-            self.table.overwrite_days(ClosePlan(seen, touched, self.programme).accrual)
-
-        return plan.sales.writeStream.foreachBatch(restate)
+        journal = Journal(self.spark, f"{self.folder}/journal", SALES_LINES)
+        return plan.sales.writeStream.foreachBatch(Restatement(journal, self.table, self._accrue))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("line_count")
 
+    def _accrue(self, lines: DataFrame, scope: Scope) -> DataFrame:
+        return ClosePlan(self.inputs.replacing(sales_lines=lines), scope, self.programme).accrual
+
 
 class RedemptionMatchStream(StreamJob):
     """Confirms loyalty-promotion sales by a till scan loaded within 48 hours of them.
 
-    A sale is stored as unconfirmed at once, and again as confirmed when the streams' join finds
-    its scan. An outer join would instead hold back the newest sales until the watermark passed.
+    Both streams are reduced to *sightings*: the first and last load time of a line key within
+    each fixed slot of 48 hours. Rows of one slot always match, and between slots only the nearest
+    ends matter, so nothing is lost. A join of the two streams would instead pair every repeat
+    with every other, and hold back unconfirmed sales until its watermark had passed.
     """
 
     feeds = ("sales_lines", "pos_lines")
 
-    WINDOW = "48 hours"
-    # How far a feed's files may overtake each other, by load time.
-    PATIENCE = "24 hours"
-    EVENTS = (
-        "chain_code string, day int, ticket_id string, product_code string,"
-        " is_confirmed int, points_spent int"
-    )
+    REACH_SECONDS = 48 * 3600
 
     @property
-    def table(self) -> Table:
-        """The stored sightings and confirmations."""
-        return Table(self.spark, f"{self.folder}/matches", T.StructType.fromDDL(self.EVENTS))
+    def table(self) -> DailyTable:
+        """Each promoted line key, confirmed or not."""
+        return DailyTable(self.spark, f"{self.folder}/matches", MATCHES)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
-        is_usable = F.isnotnull("ticket_id") & F.isnotnull("product_code") & F.isnotnull("loaded_at")
-        promoted = plan.sales.where(rules.is_loyalty_promo(self.programme) & is_usable)
-        sold = self._timed(promoted, "sold_at")
-        scanned = self._timed(plan.scans.where(is_usable), "scanned_at", "points_spent")
-        window = F.expr(f"INTERVAL {self.WINDOW}")
-        is_near = F.col("scanned_at").between(F.col("sold_at") - window, F.col("sold_at") + window)
-        confirmed = sold.join(scanned, LINE_KEY).where(is_near)
-        events = stack(
-            confirmed.select(*LINE_KEY, F.lit(1).alias("is_confirmed"), "points_spent"),
-            promoted.select(*LINE_KEY, F.lit(0).alias("is_confirmed")),
+        journal = Journal(self.spark, f"{self.folder}/sightings", SIGHTINGS)
+        restate = Restatement(journal, self.table, self._match)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            restate(self._sightings(batch), batch_id)
+
+        promoted = plan.sales.where(rules.is_loyalty_promo(self.programme))
+        rows = stack(
+            promoted.select(*LINE_KEY, "loaded_at", F.lit(True).alias("is_sale")),
+            plan.scans.select(*LINE_KEY, "loaded_at", F.lit(False).alias("is_sale"), "points_spent"),
         )
-        return events.writeStream.format("parquet").option("path", self.table.path)
+        return rows.dropna(subset=[*LINE_KEY, "loaded_at"]).writeStream.foreachBatch(store)
 
     def result(self) -> DataFrame:
-        largest = (F.max(name).alias(name) for name in ("is_confirmed", "points_spent"))
-        return self.table.read().groupBy(LINE_KEY).agg(*largest)
+        return self.table.read()
+
+    def _sightings(self, rows: DataFrame) -> DataFrame:
+        slot = F.floor(F.unix_seconds(event_time(F.col("loaded_at"))) / self.REACH_SECONDS)
+        return (
+            rows.groupBy(*LINE_KEY, "is_sale", "points_spent", slot)
+            .agg(F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"))
+            .select(SIGHTINGS.names)
+        )
 
-    def _timed(self, rows: DataFrame, time: str, *kept: str) -> DataFrame:
-        """One side of the join, without the repeats that would multiply with the other's."""
-        timed = rows.select(*LINE_KEY, *kept, event_time(F.col("loaded_at")).alias(time))
-        return timed.withWatermark(time, self.PATIENCE).dropDuplicates()
+    def _match(self, sightings: DataFrame, _: Scope) -> DataFrame:
+        sold = sightings.where("is_sale").select(
+            *LINE_KEY, F.col("first_at").alias("first_sold"), F.col("last_at").alias("last_sold")
+        )
+        gap = F.greatest(
+            seconds_between("last_sold", "first_at"), seconds_between("last_at", "first_sold")
+        )
+        is_near = gap <= self.REACH_SECONDS
+        return (
+            sold.join(sightings.where(~F.col("is_sale")), LINE_KEY, "left")
+            .groupBy(LINE_KEY)
+            .agg(
+                F.max(flag(is_near)).alias("is_confirmed"),
+                F.max(F.when(is_near, F.col("points_spent"))).alias("points_spent"),
+            )
+        )

@@ -1,12 +1,15 @@
-"""Sinks that take each micro-batch exactly once, although Spark may offer one again after a stop."""
+"""Sinks that take each micro-batch exactly once, though Spark may offer one again after a stop."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillpoints.scope import Scope
 from tillpoints.sources import files
 from tillpoints.sources.tables import DailyTable, Table
 
@@ -14,6 +17,34 @@ from tillpoints.sources.tables import DailyTable, Table
 Merge = Callable[[DataFrame], DataFrame]
 
 
+class Journal:
+    """Keeps every batch's rows by chain, day and batch, so that a repeat overwrites its own."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        with_batch = StructType([*schema, StructField("batch", IntegerType())])
+        self.table = DailyTable(spark, path, with_batch, subfolders=("batch",))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.overwrite_days(batch.withColumn("batch", F.lit(batch_id)))
+
+
+@dataclass(frozen=True)
+class Restatement:
+    """Journals each batch, and derives the chain-days it touches anew from all their rows.
+
+    This suits results that one late row can change anywhere in its day.
+    """
+
+    journal: Journal
+    table: DailyTable
+    derive: Callable[[DataFrame, Scope], DataFrame]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.journal(batch, batch_id)
+        touched = self.table.days_of(batch)
+        self.table.overwrite_days(self.derive(self.journal.table.read_days(touched), touched))
+
+
 @dataclass(frozen=True)
 class DailyUpsert:
     """Merges each batch into a daily table, rewriting only the chain-days that it touches.
@@ -31,7 +62,7 @@ class DailyUpsert:
         staged = Table(spark, f"{self.staging_path}/batch={batch_id}", self.table.schema)
         if not (files.is_complete(spark, self.staging_path) and files.exists(spark, staged.path)):
             stored = self.table.read_days(self.table.days_of(batch))
-            merged = self.merge(stored.unionByName(batch)).selectExpr("*", f"{batch_id} AS batch")
+            merged = self.merge(stored.unionByName(batch)).withColumn("batch", F.lit(batch_id))
             writer = merged.write.partitionBy("batch").option("partitionOverwriteMode", "static")
             writer.parquet(self.staging_path, mode="overwrite")
         self.table.overwrite_days(staged.read())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillpoints.functions import rules
@@ -18,9 +17,10 @@ from tillpoints.functions.days import (
 from tillpoints.functions.money import total
 from tillpoints.operators import till
 from tillpoints.plans.close_plan import ClosePlan
-from tillpoints.sources import schemas
+from tillpoints.sources.schemas import SNAPSHOT
 from tillpoints.sources.tables import DailyTable, Table
 from tillpoints.streaming.job import StreamJob
+from tillpoints.streaming.schemas import HOURLY_COUNTS, SESSIONS
 from tillpoints.streaming.sinks import BatchLog, DailyUpsert
 
 # The monitors leave out rows loaded more than this many days after their day.
@@ -44,7 +44,7 @@ class SnapshotStream(StreamJob):
     @property
     def table(self) -> DailyTable:
         """The stored snapshot."""
-        return DailyTable(self.spark, f"{self.folder}/pos_snapshot", schemas.SNAPSHOT)
+        return DailyTable(self.spark, f"{self.folder}/pos_snapshot", SNAPSHOT)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
         upsert = DailyUpsert(self.table, f"{self.folder}/staging", till.snapshot)
@@ -64,16 +64,11 @@ class HourlyRedemptionsStream(StreamJob):
 
     HOUR = ["legacy_store_code", "day", "sale_hour"]
     COUNTS = ["line_count", "redemption_lines", "points_spent"]
-    UPDATES = (
-        "legacy_store_code string, day int, sale_hour int, counted_from timestamp,"
-        " line_count bigint, redemption_lines bigint, points_spent bigint"
-    )
 
     @property
     def log(self) -> BatchLog:
         """The stored counts, of which the latest per hour holds."""
-        table = Table(self.spark, f"{self.folder}/hours", T.StructType.fromDDL(self.UPDATES))
-        return BatchLog(table, self._latest)
+        return BatchLog(Table(self.spark, f"{self.folder}/hours", HOURLY_COUNTS), self._latest)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
         # A till whose date is set ahead must not pull the watermark past everyone else's rows.
@@ -120,16 +115,11 @@ class CashierSessionsStream(StreamJob):
     feeds = ("pos_lines",)
 
     PAUSE_MINUTES = 30
-    SESSIONS = (
-        "cashier string, first_scan timestamp_ntz, last_scan timestamp_ntz,"
-        " line_count bigint, points_spent bigint"
-    )
 
     @property
     def log(self) -> BatchLog:
         """The stored parts of sessions."""
-        table = Table(self.spark, f"{self.folder}/sessions", T.StructType.fromDDL(self.SESSIONS))
-        return BatchLog(table, self._joined)
+        return BatchLog(Table(self.spark, f"{self.folder}/sessions", SESSIONS), self._joined)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
         def store(batch: DataFrame, batch_id: int) -> None:
