@@ -86,8 +86,7 @@ def test_equal_values_have_equally_many_below(spark, configure):
     )
 
 
-def test_the_copies_of_one_row_are_made_by_many_tasks(spark, configure):
-    configure(NO_COALESCING)
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     counts = {"hot": 10_001, "full": 100, None: 1, "gone": 0, "owed": -2}
     copies = expand_copies(literal_rows(spark, counts.items(), "x string, copies bigint"), 100)
     assert Counter(row.x for row in copies.collect()) == +Counter(counts)

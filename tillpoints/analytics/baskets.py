@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillpoints.functions.codes import is_filled
 from tillpoints.functions.money import share
 from tillpoints.operators.itemsets import frequent_pairs, frequent_sets
-from tillpoints.operators.joins import lookup
+from tillpoints.operators.joins import lookup, measured
 from tillpoints.session import materialize
 
 
@@ -66,6 +66,6 @@ class Baskets:
         """
         counts = self._products.groupBy("product_code").agg(F.count("*").alias("baskets"))
         frequent = counts.where(F.col("baskets") >= min_baskets)
-        items = materialize(frequent.withColumn("item", F.monotonically_increasing_id()))
+        items = measured(frequent.withColumn("item", F.monotonically_increasing_id()))
         contents = lookup(self._products, items, ["product_code"], "inner")
         return items, materialize(contents.select("basket", "item"))

@@ -13,8 +13,9 @@ from tillpoints.analytics.history import (
     points_change,
 )
 from tillpoints.functions import rules
+from tillpoints.functions.codes import flag
 from tillpoints.functions.days import day_number, month_from_number, month_number
-from tillpoints.functions.money import MILLI, MONEY, or_zero
+from tillpoints.functions.money import MILLI, MONEY, or_zero, rounded_ratio
 from tillpoints.operators.joins import on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
 from tillpoints.programme import Programme
@@ -69,6 +70,41 @@ def points_liability(ledger: DataFrame, calendar: DataFrame, programme: Programm
     return on_calendar(days, calendar).withColumn("liability", liability)
 
 
+def chain_settlement(ledger: DataFrame, programme: Programme) -> DataFrame:
+    """Per month, the points that each chain honoured, by the chain that had issued them.
+
+    A member's redemptions of a month are split by what each chain has awarded them up to its
+    end, rounded per member. Those of a member without such awards have no ``issuing_chain``.
+    """
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    awards = {
+        code: F.sum(F.when(F.col("chain_code") == code, F.col("points_accrued"))).over(by_month)
+        for code in programme.scope().chain_codes
+    }
+    stakes = {code: F.greatest(awarded, F.lit(0)).cast(MILLI) for code, awarded in awards.items()}
+    stakes[None] = flag(sum(stakes.values()) == 0).cast(MILLI)
+    issuers = (
+        F.struct(F.lit(code).alias("issuing_chain"), stake.alias("stake"))
+        for code, stake in stakes.items()
+    )
+    points = F.sum(rounded_ratio(F.col("points_redeemed") * F.col("stake"), F.col("all_stakes")))
+    return (
+        member_entries(ledger)
+        .groupBy("customer_id", "month", "chain_code")
+        .agg(*point_sums())
+        .withColumns({"issuers": F.array(*issuers), "all_stakes": sum(stakes.values())})
+        .where(F.col("points_redeemed") != 0)
+        .select("*", F.inline("issuers"))
+        .where(F.col("stake") > 0)
+        .groupBy("month", "issuing_chain", F.col("chain_code").alias("redeeming_chain"))
+        .agg(
+            F.count("*").alias("member_count"),
+            points.cast(MILLI).alias("points"),
+            rules.money_value(points, programme).cast(MONEY).alias("amount"),
+        )
+    )
+
+
 def points_aging(ledger: DataFrame) -> DataFrame:
     """What is left of the points that each member earned on each day, if the oldest go first.
 

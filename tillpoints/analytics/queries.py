@@ -44,6 +44,11 @@ def points_liability(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.points_liability(ledger, calendar, DEFAULT_PROGRAMME)
 
 
+def chain_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the chains owe each other per month for points earned in one and spent in another."""
+    return points.chain_settlement(_ledger(spark, data_dir), DEFAULT_PROGRAMME)
+
+
 def points_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of each member's unspent points, when the oldest are spent first."""
     return points.points_aging(_ledger(spark, data_dir))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoints.session import shuffle_partitions
+
 COPIES_PER_CHUNK = 50_000
 
 
@@ -21,7 +23,7 @@ def expand_copies(counted: DataFrame, chunk_size: int = COPIES_PER_CHUNK) -> Dat
     )
     in_chunk = F.least(copies - F.col("_done"), F.lit(chunk_size))
     return (
-        chunks.repartition(*chunks.columns)
+        chunks.repartition(shuffle_partitions(counted.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
         .drop("copies", "_done", "_copy")
     )

@@ -61,7 +61,10 @@ def run_close(plan: ClosePlan, warehouse: Warehouse, *, append: bool = False) ->
     """Publish a plan to the ledger and the fact, and return its audit totals."""
     post_ledger(plan, warehouse, append=append)
     load_fact(plan.inputs, warehouse, plan.scope)
-    return warehouse.audit.read()
+    audit = warehouse.audit.read()
+    for chain_totals in audit.collect():
+        log.info("audit totals: %s", chain_totals.asDict())
+    return audit
 
 
 def post_ledger(plan: ClosePlan, warehouse: Warehouse, *, append: bool = False) -> None:

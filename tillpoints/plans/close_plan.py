@@ -141,19 +141,26 @@ class ClosePlan:
         """Every ticket line with its promotions and till figures."""
         return reconcile.enrich(self.ticket_lines, self.line_facts)
 
+    @_table
+    def loyalty_keys(self) -> DataFrame:
+        """The loyalty promotion's line keys: the few percent of both feeds that can redeem."""
+        return measured(self.promoted_keys.where(is_set("is_loyalty_promo")))
+
+    @_table
+    def loyalty_facts(self) -> DataFrame:
+        """The line facts of those keys alone, from only their scans."""
+        scanned = lookup(self.scans, self.loyalty_keys, LINE_KEY, "left_semi")
+        return reconcile.line_facts(self.loyalty_keys, scanned, self.programme)
+
     @_table
     def valid_lines(self) -> DataFrame:
-        """The enriched lines with a confirmed loyalty promotion, computed now and only once.
+        """The enriched lines with a confirmed loyalty promotion.
 
-        Both feeds are first cut down to the loyalty promotion's line keys, a few percent of
-        them. The basis and the allocation then read the result.
+        They are materialized, because both the basis and the allocation read them.
         """
-        keys = measured(self.promoted_keys.where(is_set("is_loyalty_promo")))
-        sold = lookup(self.sales, keys, LINE_KEY, "left_semi")
-        scanned = lookup(self.scans, keys, LINE_KEY, "left_semi")
+        sold = lookup(self.sales, self.loyalty_keys, LINE_KEY, "left_semi")
         lines = sales.ticket_lines(sold, self.inactive_products, self.programme)
-        facts = reconcile.line_facts(keys, scanned, self.programme)
-        return materialize(reconcile.enrich(lines, facts).where(is_set("is_valid")))
+        return materialize(reconcile.enrich(lines, self.loyalty_facts).where(is_set("is_valid")))
 
     @_table
     def control_amounts(self) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.plans.dimensions import add_missing_products
 from tillpoints.plans.repair import repair_double_loads
 from tillpoints.programme import DEFAULT_PROGRAMME
-from tillpoints.session import literal_rows, materialize, new_folder
+from tillpoints.scope import Scope
+from tillpoints.session import literal_rows, materialize, new_folder, run_together
 from tillpoints.sources import schemas
 from tillpoints.sources.inputs import Inputs
 from tillpoints.sources.tables import Table, Warehouse
@@ -73,8 +75,14 @@ def ledger_append(
     """
     inputs, ledger = Inputs.from_folder(spark, data_dir), _new_warehouse(spark).ledger
     ledger.append(inputs.raw("ledger_history"))
-    for run in [*zip(_CHAIN_NAMES), rerun]:
-        ledger.append(ClosePlan(inputs, DEFAULT_PROGRAMME.scope(*run)).ledger)
+
+    def entries_of(scope: Scope) -> DataFrame:
+        return materialize(ClosePlan(inputs, scope).ledger)
+
+    scopes = [*map(DEFAULT_PROGRAMME.scope, _CHAIN_NAMES), DEFAULT_PROGRAMME.scope(*rerun)]
+    # The runs are worked out side by side, but a table takes one writer at a time.
+    for entries in run_together(spark, *(partial(entries_of, scope) for scope in scopes)):
+        ledger.append(entries)
     return (
         ledger.read()
         .groupBy(*CHAIN_DAY, "entry_type")
@@ -243,7 +251,7 @@ def points_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def redeemed_product_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket line, marked if anyone redeemed its product in that chain and day."""
     plan = ClosePlan.from_folder(spark, data_dir)
-    return diagnostics.redeemed_product_flag(plan.ticket_lines, plan.line_facts)
+    return diagnostics.redeemed_product_flag(plan.ticket_lines, plan.loyalty_facts)
 
 
 def key_day_filter(spark: SparkSession, data_dir: str) -> DataFrame:

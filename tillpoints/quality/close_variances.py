@@ -11,8 +11,9 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import is_set
 from tillpoints.functions.days import month_of
 from tillpoints.functions.money import MILLI, MONEY, total
-from tillpoints.operators.joins import stack
-from tillpoints.operators.keys import CHAIN_DAY, TICKET
+from tillpoints.operators.joins import flag_matches, lookup, stack
+from tillpoints.operators.keys import CHAIN_DAY, LINE_KEY, PRODUCT_DAY, TICKET
+from tillpoints.operators.redemption import is_redeemed
 from tillpoints.operators.sales import points_due
 from tillpoints.programme import Programme
 
@@ -51,6 +52,53 @@ def control_total_bridge(
     )
 
 
+def discount_outcomes(
+    sales: DataFrame,
+    facts: DataFrame,
+    inactive: DataFrame,
+    stores: DataFrame,
+    programme: Programme,
+) -> DataFrame:
+    """What became of the loyalty discounts in the sales feed, per chain and day.
+
+    Each loyalty-promotion row is ``published`` as a redemption, or has the first reason why not.
+    ``stores`` are the redeeming ones, and ``facts`` the close's line facts.
+    """
+    promoted = sales.where(rules.is_loyalty_promo(programme))
+    rows = lookup(promoted.select(*LINE_KEY, "store_code", "discount"), facts, LINE_KEY)
+    rows = flag_matches(rows, inactive, PRODUCT_DAY, "is_inactive")
+    rows = flag_matches(rows, stores, ["chain_code", "store_code"], "can_redeem")
+    outcome = (
+        F.when(F.col("ticket_id").isNull(), "no_ticket")
+        .when(is_set("is_inactive") | F.col("product_code").isNull(), "inactive_product")
+        .when(is_redeemed(), "published")
+        .when(is_set("is_valid"), "campaign")
+        .when(is_set("can_redeem"), "not_scanned")
+        .otherwise("store_cannot_redeem")
+    )
+    return rows.groupBy(*CHAIN_DAY, outcome.alias("outcome")).agg(
+        F.count("*").alias("line_count"), total("discount", MONEY).alias("discount")
+    )
+
+
+def fact_key_gaps(ledger: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The store and product codes for which the fact gets a null key, and what rides on each."""
+    sums = [
+        total("entry_count").alias("entry_count"),
+        total("points_accrued", MILLI).alias("points_accrued"),
+        total("points_redeemed").alias("points_redeemed"),
+        F.max("last_day").alias("last_day"),
+    ]
+    entries = ledger.withColumns({"entry_count": F.lit(1), "last_day": F.col("day")})
+    gaps = []
+    for code, dimension in ("store_code", dim_store), ("product_code", dim_product):
+        used = entries.groupBy(F.rtrim(code).alias("code")).agg(*sums)
+        keyed = dimension.select(F.rtrim(code).alias("code")).distinct()
+        missing = used.join(keyed, "code", "left_anti")
+        gaps.append(missing.select(F.lit(code).alias("column_name"), "*"))
+    return stack(*gaps)
+
+
 def store_control_variance(control_amounts: DataFrame, redemption: DataFrame) -> DataFrame:
     """Per store and month, the cost that the chain-wide allocation moved onto or off it."""
     store_day = [*CHAIN_DAY, "store_code"]

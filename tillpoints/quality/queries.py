@@ -88,6 +88,21 @@ def control_total_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def discount_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's loyalty discount was published, and why the rest was not."""
+    plan = ClosePlan.from_folder(spark, data_dir)
+    return close_variances.discount_outcomes(
+        plan.sales, plan.loyalty_facts, plan.inactive_products, plan.stores, plan.programme
+    )
+
+
+def fact_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's store and product codes that the dimensions lack, with their entries."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    tables = map(inputs.raw, ("ledger_history", "dim_store", "dim_product"))
+    return close_variances.fact_key_gaps(*tables)
+
+
 def store_control_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's published redemption cost against its own warehouse amounts, per month."""
     plan = ClosePlan.from_folder(spark, data_dir)

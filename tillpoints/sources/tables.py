@@ -45,7 +45,8 @@ class Table:
         return schemas.require_exactly(rows, self.schema, self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._checked(rows).write.format("parquet").option("path", self.path)
+        writer = self._checked(rows).write.format("parquet")
+        return writer.options(path=self.path, **files.MARK_COMPLETION)
 
 
 @dataclass(frozen=True)
@@ -100,8 +101,7 @@ class DailyTable(Table):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         folders = ["chain_code", self.day_column, *self.subfolders]
-        balanced = self._checked(rows).hint("rebalance", *folders)
-        return balanced.write.format("parquet").option("path", self.path).partitionBy(folders)
+        return super()._writer(self._checked(rows).hint("rebalance", *folders)).partitionBy(folders)
 
 
 class Warehouse:

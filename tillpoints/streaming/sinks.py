@@ -63,8 +63,8 @@ class DailyUpsert:
         if not (files.is_complete(spark, self.staging_path) and files.exists(spark, staged.path)):
             stored = self.table.read_days(self.table.days_of(batch))
             merged = self.merge(stored.unionByName(batch)).withColumn("batch", F.lit(batch_id))
-            writer = merged.write.partitionBy("batch").option("partitionOverwriteMode", "static")
-            writer.parquet(self.staging_path, mode="overwrite")
+            writer = merged.write.options(partitionOverwriteMode="static", **files.MARK_COMPLETION)
+            writer.parquet(self.staging_path, mode="overwrite", partitionBy="batch")
         self.table.overwrite_days(staged.read())
 
 
