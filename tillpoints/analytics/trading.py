@@ -13,16 +13,15 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import unpadded
 from tillpoints.functions.days import day_number, month_of
 from tillpoints.functions.money import MILLI, MONEY, share, total, whole_quotient
-from tillpoints.operators.joins import lookup_dimension
+from tillpoints.operators.joins import lookup_dimension, lookup_stores
 from tillpoints.operators.keys import TICKET
 from tillpoints.operators.ranking import with_running_totals
 from tillpoints.programme import Programme
 
 
-def _labelled(entries: DataFrame, master: DataFrame, code: str, label: str) -> DataFrame:
-    """Add a master's label; a code that is listed several times takes the smallest."""
-    labels = unpadded(master).groupBy(code).agg(F.min(label).alias(label))
-    return lookup_dimension(entries, labels, code)
+def _labels(master: DataFrame, code: str, label: str) -> DataFrame:
+    """One label per code of a master; a code that is listed several times takes the smallest."""
+    return unpadded(master).groupBy(code).agg(F.min(label).alias(label))
 
 
 def loyalty_cube(ledger: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,8 +30,10 @@ def loyalty_cube(ledger: DataFrame, stores: DataFrame, products: DataFrame) -> D
     ``rolled_up`` adds 4, 2 and 1 for the month, region and category being left out. The finest
     cells are summed first, so that the cube multiplies those and not the entries.
     """
-    entries = _labelled(unpadded(ledger.distinct()), stores, "store_code", "region")
-    entries = _labelled(entries, products, "product_code", "category")
+    regions = _labels(stores, "store_code", "region")
+    categories = _labels(products, "product_code", "category")
+    entries = lookup_dimension(unpadded(ledger.distinct()), categories, "product_code")
+    entries = lookup_stores(entries, regions, "store_code")
     sums = [
         total("entry_count").alias("entry_count"),
         total("net_sales", MONEY).alias("net_sales"),

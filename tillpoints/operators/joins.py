@@ -1,4 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Which one to use depends on how the other side grows: `on_calendar` and `lookup_stores` for tables
+that do not, `lookup_dimension` for masters that grow slowly, and `lookup` for tables drawn from
+the feeds themselves.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +21,9 @@ DIMENSION_SALTS = 16
 # The most that `measured` lets be broadcast, in bytes of uncompressed rows.
 BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# The most that `lookup_stores` expects of a list of stores, in bytes as Spark estimates them.
+STORE_LIST_LIMIT = 1024 * 1024
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a part's missing columns are null.
@@ -26,17 +34,8 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table of any size that has one row per key. Null keys match nothing.
-
-    Spark broadcasts the table if its size allows, and otherwise shuffles both sides and splits
-    the partitions of hot keys. It declines to split when the join shares its partitioning with
-    an aggregation just before or after it, as nearly every join here would. Joining on the keys'
-    hash as well gives the join shuffles of its own, and a cheap first column to sort by.
-    """
-    key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_table = (side.withColumn("_hash", key_hash) for side in (rows, table))
-    return hashed_rows.join(hashed_table, ["_hash", *keys], how).drop("_hash")
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _broadcast_threshold(table: DataFrame) -> int:
@@ -45,8 +44,7 @@ def _broadcast_threshold(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_threshold(table)
+    return _estimated_bytes(table) <= _broadcast_threshold(table)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -67,21 +65,41 @@ def for_lookup(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else measured(table)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a table of any size that has no hot key itself. Null keys match nothing.
+
+    Spark broadcasts the table if its size allows, and otherwise shuffles both sides and splits
+    the partitions of hot keys. It declines to split when the join shares its partitioning with
+    an aggregation just before or after it, as nearly every join here would. Joining on the keys'
+    hash as well gives the join shuffles of its own, and a cheap first column to sort by.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashed_rows, hashed_table = (side.withColumn("_hash", key_hash) for side in (rows, table))
+    return hashed_rows.join(hashed_table, ["_hash", *keys], how).drop("_hash")
+
+
 def lookup_dimension(
     rows: DataFrame, dimension: DataFrame, key: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a much smaller master or dimension in which a few codes are very hot.
+    """Join ``rows`` to a much smaller master or dimension, of whose codes a few are very hot.
 
-    A dimension that is small enough is broadcast. A larger one is repeated once per salt, and
-    each row picks its salt from its own content, so a retried task makes the same choice.
+    A dimension that is small enough is broadcast; a larger one is repeated once per salt. A row's
+    salt is that of its input partition, which parts even identical rows and survives a retry.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(DIMENSION_SALTS)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % DIMENSION_SALTS)
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(DIMENSION_SALTS - 1)))
     return salted.join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
 
 
+def lookup_stores(rows: DataFrame, stores: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup_dimension` for a list of stores: a short one is broadcast under any settings."""
+    if _estimated_bytes(stores) <= STORE_LIST_LIMIT:
+        return rows.join(F.broadcast(stores), key, how)
+    return lookup_dimension(rows, stores, key, how)
+
+
 def flag_matches(rows: DataFrame, matches: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a 0/1 column that tells whether a row's key is in ``matches``, however often."""
     marks = for_lookup(matches.select(*keys).distinct()).withColumn(name, F.lit(1))
@@ -94,7 +112,12 @@ def flag_listed(rows: DataFrame, master: DataFrame, key: str, name: str) -> Data
     return lookup_dimension(rows, marks, key).select(*rows.columns, or_zero(name).alias(name))
 
 
-def on_calendar(rows: DataFrame, calendar: DataFrame, day_column: str = "day") -> DataFrame:
-    """The rows on calendar days. A calendar has at most 366 rows a year, so it is broadcast."""
-    days = F.broadcast(calendar.select(F.col("day").cast("int").alias("_calendar_day")))
-    return rows.join(days, F.col(day_column) == F.col("_calendar_day"), "left_semi")
+def on_calendar(
+    rows: DataFrame, calendar: DataFrame, day_column: str = "day", how: str = "left_semi"
+) -> DataFrame:
+    """The rows on calendar days. A calendar has at most 366 rows a year, so it is broadcast.
+
+    With ``how="left"`` all rows stay, and ``calendar_day`` is null on the other days.
+    """
+    days = F.broadcast(calendar.select(F.col("day").cast("int").alias("calendar_day")))
+    return rows.join(days, F.col(day_column) == F.col("calendar_day"), how)

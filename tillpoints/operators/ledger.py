@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.functions.money import total
-from tillpoints.operators.joins import lookup_dimension, stack
+from tillpoints.operators.joins import lookup_dimension, lookup_stores, stack
 from tillpoints.session import literal_rows
 from tillpoints.sources import schemas
 
@@ -36,13 +36,10 @@ def with_surrogate_keys(rows: DataFrame, dim_store: DataFrame, dim_product: Data
 
     An unknown code gives a null key, and a code with several keys takes the largest.
     """
-    for code, key, dimension in (
-        ("store_code", "store_key", dim_store),
-        ("product_code", "product_key", dim_product),
-    ):
-        unpadded_rows = rows.withColumn(code, F.rtrim(code))
-        rows = lookup_dimension(unpadded_rows, _surrogate_keys(dimension, code, key), code)
-    return rows
+    stores = _surrogate_keys(dim_store, "store_code", "store_key")
+    products = _surrogate_keys(dim_product, "product_code", "product_key")
+    rows = rows.withColumns({code: F.rtrim(code) for code in ("store_code", "product_code")})
+    return lookup_stores(lookup_dimension(rows, products, "product_code"), stores, "store_code")
 
 
 def fact_rows(entries: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import is_set
 from tillpoints.functions.days import month_of
 from tillpoints.functions.money import MILLI, MONEY, or_zero, rounded_ratio, total
-from tillpoints.operators.joins import lookup_dimension, on_calendar, stack
+from tillpoints.operators.joins import lookup_stores, on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY, ENTRY
 from tillpoints.programme import REDEMPTION_ENTRY, Programme
 from tillpoints.sources import schemas
@@ -27,7 +27,7 @@ def control_amounts(
     chain_code = rules.chain_code_by_key(programme).alias("chain_code")
     stores = dim_store.select("store_key", "store_code", chain_code).dropna(subset="chain_code")
     amounts = on_calendar(control_sales, known_days, "day_key")
-    return lookup_dimension(amounts, stores, "store_key", "inner").select(
+    return lookup_stores(amounts, stores, "store_key", "inner").select(
         "chain_code", F.col("day_key").try_cast("int").alias("day"), "store_code", "loyalty_amount"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillpoints.functions import rules
 from tillpoints.functions.codes import flag, is_filled, is_set, till_ticket_id
 from tillpoints.functions.days import month_of
-from tillpoints.operators.joins import flag_matches, lookup_dimension
+from tillpoints.operators.joins import flag_matches, lookup_stores
 from tillpoints.operators.keys import LINE_KEY
 from tillpoints.programme import Programme
 from tillpoints.sources import schemas
@@ -32,7 +32,7 @@ def with_ticket_ids(pos: DataFrame, stores: DataFrame, programme: Programme) ->
     has the code, because only the sales feed can tell which of them made the sale.
     """
     remapped = pos.withColumn("legacy_store_code", rules.remapped_store(programme))
-    return lookup_dimension(remapped, stores, "legacy_store_code", "inner").withColumns(
+    return lookup_stores(remapped, stores, "legacy_store_code", "inner").withColumns(
         {"month": month_of("day"), "ticket_id": till_ticket_id()}
     )
 

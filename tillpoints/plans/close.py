@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.operators import ledger
-from tillpoints.operators.joins import on_calendar, stack
+from tillpoints.operators.joins import fits_broadcast, on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
 from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
@@ -117,11 +118,13 @@ def load_fact(
     The rows come from the warehouse's own ledger, unless ``entries`` is one kept elsewhere.
     """
     log.info("loading the fact for %s", scope)
+    fact, dimensions = warehouse.fact, (inputs.raw("dim_store"), inputs.raw("dim_product"))
     if entries is None:
         entries = warehouse.ledger.read_days(scope)
+        # With broadcast dimensions the rows keep the ledger's layout, and need no shuffle at all.
+        fact = replace(fact, rebalance=not all(map(fits_broadcast, dimensions)))
     due = on_calendar(entries.where(scope.row_filter()), inputs.raw("calendar"))
-    rows = ledger.fact_rows(due, inputs.raw("dim_store"), inputs.raw("dim_product"))
-    warehouse.fact.replace_days(rows, scope)
+    fact.replace_days(ledger.fact_rows(due, *dimensions), scope)
 
 
 def check_fact_counts(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> None:

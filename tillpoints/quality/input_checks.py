@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillpoints.functions import rules
 from tillpoints.functions.days import arrival_lag
 from tillpoints.functions.money import MONEY, or_zero, total
-from tillpoints.operators.joins import flag_listed, lookup_dimension, on_calendar, stack
+from tillpoints.operators.joins import flag_listed, lookup_stores, on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY, TICKET
 from tillpoints.operators.till import redeeming_stores
 from tillpoints.programme import Programme
@@ -97,7 +97,7 @@ def store_mapping_coverage(pos: DataFrame, stores: DataFrame, programme: Program
     )
     count = F.col("store_count")
     status = F.when(count == 0, "excluded").when(count == 1, "mapped").when(count > 1, "shared")
-    return lookup_dimension(sent, reach, "mapped_code").select(
+    return lookup_stores(sent, reach, "mapped_code").select(
         "legacy_store_code",
         "mapped_code",
         or_zero(count).alias("store_count"),

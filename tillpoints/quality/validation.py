@@ -10,7 +10,7 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import is_filled, is_set, unpadded
 from tillpoints.functions.days import clock_minute
 from tillpoints.operators.copies import subtract_rows
-from tillpoints.operators.joins import flag_listed
+from tillpoints.operators.joins import flag_listed, lookup_stores, on_calendar
 from tillpoints.programme import Programme
 from tillpoints.sources.tables import Table
 
@@ -39,9 +39,9 @@ class FeedTables:
 
 
 def _prepared(feed: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The unpadded feed, with each row as ``received`` and whether its day is a known one."""
+    """The unpadded feed, with each row as ``received`` and its ``calendar_day``, if any."""
     rows = unpadded(feed.withColumn("received", F.struct("*")))
-    return flag_listed(rows, calendar, "day", "known_day")
+    return on_calendar(rows, calendar, how="left")
 
 
 def validate_sales(
@@ -57,7 +57,7 @@ def validate_sales(
     dash = F.lit("-")
     ticket_start = F.concat("store_code", dash, F.col("day").cast("string"), dash)
     status = _first_failure(
-        bad_day=is_set("known_day"),
+        bad_day=F.isnotnull("calendar_day"),
         bad_chain=F.col("chain_code").isin(list(programme.scope().chain_codes)),
         bad_ticket=F.col("ticket_id").startswith(ticket_start),
         unknown_product=is_set("known_product"),
@@ -81,15 +81,17 @@ def validate_pos(
     never gathered in one task, as it would be under a ranking window.
     """
     rows = _prepared(pos_lines, calendar).withColumn("mapped_code", rules.remapped_store(programme))
-    legacy_codes = stores.select(F.rtrim("legacy_store_code").alias("mapped_code"))
+    legacy_codes = stores.groupBy(F.rtrim("legacy_store_code").alias("mapped_code")).agg(
+        F.count("*").alias("stores")
+    )
     status = _first_failure(
-        bad_day=is_set("known_day"),
+        bad_day=F.isnotnull("calendar_day"),
         blank_product=is_filled("product_code"),
         no_ticket=is_filled("register") & is_filled("ticket_number"),
         bad_time=clock_minute("time").isNotNull(),
-        unknown_store=is_set("known_store"),
+        unknown_store=F.col("stores") > 0,
     )
-    judged = flag_listed(rows, legacy_codes, "mapped_code", "known_store").select("*", status)
+    judged = lookup_stores(rows, legacy_codes, "mapped_code").select("*", status)
 
     is_sound = F.col("status") == ACCEPTED
     arrival = F.struct(F.isnull("loaded_at"), "loaded_at", "received")

@@ -53,11 +53,15 @@ class Table:
 class DailyTable(Table):
     """A table with one folder per chain and day, in which days are replaced one by one.
 
-    ``subfolders`` names further partition columns, within a day.
+    Attributes:
+        subfolders: Further partition columns, within a day.
+        rebalance: Shuffle rows before writing, so that a small day gets one file and a large day
+            many tasks. Rows that come straight from another daily table can do without.
     """
 
     day_column: str = "day"
     subfolders: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def read_days(self, scope: Scope) -> DataFrame:
         """The stored rows in scope. The files of other days are not even listed."""
@@ -99,9 +103,10 @@ class DailyTable(Table):
         return stored
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
         folders = ["chain_code", self.day_column, *self.subfolders]
-        return super()._writer(self._checked(rows).hint("rebalance", *folders)).partitionBy(folders)
+        if self.rebalance:
+            rows = self._checked(rows).hint("rebalance", *folders)
+        return super()._writer(rows).partitionBy(folders)
 
 
 class Warehouse:
