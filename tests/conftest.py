@@ -16,6 +16,7 @@ from tillpoints import local_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

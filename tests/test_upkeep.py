@@ -74,7 +74,7 @@ def test_a_month_is_applied_once_and_in_order(spark, tmp_path):
 )
 def test_validation_stores_every_row_unchanged(spark, tmp_path, odd_folder, feed, master, validate):
     inputs = Inputs.from_folder(spark, odd_folder)
-    target = FeedTables(spark, str(tmp_path), schemas.INPUTS[feed])
+    target = FeedTables(spark, str(tmp_path), feed)
     for _ in range(2):
         validate(inputs.raw(feed), inputs.raw(master), inputs.raw("calendar"), target, Programme())
     accepted, quarantine = target.accepted.read(), target.quarantine.read()
@@ -90,7 +90,7 @@ def test_the_first_scan_to_arrive_is_the_accepted_one(spark, tmp_path):
     scans = [scan | {"product_code": code, "loaded_at": time} for code, time in arrivals]
     stores = frame(spark, "stores", [{"legacy_store_code": "0"}])
     calendar = frame(spark, "calendar", [{"day": 20240301}])
-    target = FeedTables(spark, str(tmp_path), schemas.POS_LINES)
+    target = FeedTables(spark, str(tmp_path), "pos_lines")
     validate_pos(frame(spark, "pos_lines", scans), stores, calendar, target, Programme())
     assert tuples(target.accepted.read(), "product_code", "loaded_at") == [("P ", early)]
     assert tuples(target.quarantine.read(), "status") == [("repeat",)] * 3

@@ -94,7 +94,7 @@ def _validate(args: Namespace) -> DataFrame:
     """Split a feed into accepted and quarantined rows."""
     inputs = _inputs(args)
     feed, calendar = inputs.raw(args.feed), inputs.raw("calendar")
-    target = FeedTables(args.spark, args.folder, feed.schema)
+    target = FeedTables(args.spark, args.folder, args.feed)
     if args.feed == "sales_lines":
         validate_sales(feed, inputs.raw("products"), calendar, target, args.programme)
     else:

@@ -7,14 +7,14 @@ Each step is a minimum per node and a join, so a node with millions of neighbour
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.operators.joins import lookup
 from tillpoints.session import materialize
 
 
-def _link(node: str, other: str):
+def _link(node: str, other: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
 
 

@@ -45,7 +45,8 @@ class BalanceBook:
     def merge_month(self, ledger: DataFrame, month: int) -> bool:
         """Add one month of the ledger; return False, changing nothing, if it was added before.
 
-        Identical entries count once. Months must come in ascending order.
+        Identical entries count once. Months must come in ascending order, and fully closed:
+        entries posted to a month after it was applied are not picked up.
         """
         applied = self.applied_months()
         if month in applied:

@@ -33,7 +33,9 @@ def _table(build: Callable[[ClosePlan], DataFrame]) -> property:
 
 
 class ClosePlan:
-    """Every table of a close as a DataFrame, built when first asked for. It publishes nothing.
+    """Every table of a close as a DataFrame, built when first asked for.
+
+    A plan publishes nothing, but building a table may materialize the small ones it joins to.
 
     All grouping and matching includes the chain and the day, so a plan over many chain-days
     reads the feeds once and gives the union of their single closes.

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tillpoints.functions import rules
 from tillpoints.functions.codes import flag, is_set, line_key_text
-from tillpoints.functions.money import MONEY
+from tillpoints.functions.money import MILLI, MONEY, total
 from tillpoints.operators import ledger, reconcile, till
-from tillpoints.operators.joins import stack
-from tillpoints.operators.keys import LINE_KEY, TICKET, TICKET_LINE
+from tillpoints.operators.joins import flag_matches, stack
+from tillpoints.operators.keys import CHAIN_DAY, LINE_KEY, TICKET, TICKET_LINE
 from tillpoints.operators.sales import summed_points
 from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.queries import net_discounts
 
 
 def rows_per_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,24 @@ def till_rows_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return ClosePlan.from_folder(spark, data_dir).pos
 
 
+def remapped_store_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the store codes that tills sent and the close replaces, with their rows."""
+    plan = ClosePlan.from_folder(spark, data_dir)
+    mapped_code = rules.remapped_store(plan.programme).alias("mapped_code")
+    return (
+        plan.pos.groupBy("day", "legacy_store_code", mapped_code)
+        .agg(F.count("*").alias("line_count"))
+        .where(~F.col("legacy_store_code").eqNullSafe(F.col("mapped_code")))
+    )
+
+
+def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chain's stores in the sales feed, with their rows and whether they can redeem."""
+    plan, store = ClosePlan.from_folder(spark, data_dir), ["chain_code", "store_code"]
+    counted = plan.sales.groupBy(store).agg(F.count("*").alias("line_count"))
+    return flag_matches(counted, plan.stores, store, "can_redeem")
+
+
 def till_rows_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those till rows with the chain, store and ticket id of each store that their code fits."""
     plan = ClosePlan.from_folder(spark, data_dir)
@@ -60,6 +79,16 @@ def evidence_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return till.evidence_keys(ClosePlan.from_folder(spark, data_dir).scans)
 
 
+def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the distinct scans that a close would store as its snapshot."""
+    return ClosePlan.from_folder(spark, data_dir).snapshot
+
+
+def sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products sold in each chain and day, and whether they are active there."""
+    return ClosePlan.from_folder(spark, data_dir).sold_products
+
+
 def active_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows of active products; all others reach neither kind of entry."""
     return ClosePlan.from_folder(spark, data_dir).active_sales
@@ -92,6 +121,16 @@ def loyalty_promo_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return promoted.select(LINE_KEY).dropna().distinct()
 
 
+def promoted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line keys sold under the loyalty promotion, the campaign or both."""
+    return ClosePlan.from_folder(spark, data_dir).promoted_keys
+
+
+def line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till figures and promotions that ticket lines are updated from, one row per line key."""
+    return ClosePlan.from_folder(spark, data_dir).line_facts
+
+
 def source_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line key of the ticket lines or the snapshot, and the sets that hold it."""
     flags = ClosePlan.from_folder(spark, data_dir).key_flags
@@ -120,6 +159,27 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(*TICKET_LINE, "loyalty_discount", "points_spent", "is_campaign")
 
 
+def tax_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket lines counted by tax share; any but the statutory share and 0 is rounding or error."""
+    lines = net_discounts(spark, data_dir)
+    return lines.groupBy(*CHAIN_DAY, "tax_share").agg(F.count("*").alias("line_count"))
+
+
+def _daily_net_discounts(lines: DataFrame, method: str) -> DataFrame:
+    kinds = ("loyalty_net", "campaign_net")
+    return lines.groupBy(CHAIN_DAY).agg(*(total(f"{k}_{method}", MILLI).alias(k) for k in kinds))
+
+
+def effective_net_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's loyalty and campaign discounts, less the tax share of their own lines."""
+    return _daily_net_discounts(net_discounts(spark, data_dir), "effective")
+
+
+def statutory_net_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's loyalty and campaign discounts, less tax at the statutory rate."""
+    return _daily_net_discounts(net_discounts(spark, data_dir), "statutory")
+
+
 def control_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse amounts that make up the control totals, with their chain and store."""
     return ClosePlan.from_folder(spark, data_dir).control_amounts
@@ -130,6 +190,17 @@ def day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ClosePlan.from_folder(spark, data_dir).day_totals
 
 
+def allocated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines, each with its day's basis and control total and its resulting share."""
+    figures = ["statutory_net", "basis", "control_total", "allocated_discount"]
+    return ClosePlan.from_folder(spark, data_dir).allocated_lines.select(*TICKET_LINE, *figures)
+
+
+def redemption_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the redemption entries that a close would store."""
+    return ClosePlan.from_folder(spark, data_dir).redemption
+
+
 def accrual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accrual entries, each with the number of ticket lines merged into it."""
     return ClosePlan.from_folder(spark, data_dir).accrual

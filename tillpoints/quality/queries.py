@@ -17,7 +17,7 @@ def sales_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales feed's accepted and quarantined rows; count them per day and status."""
     inputs = Inputs.from_folder(spark, data_dir)
     feed = inputs.raw("sales_lines")
-    target = FeedTables(spark, new_folder(spark, "validated_sales"), feed.schema)
+    target = FeedTables(spark, new_folder(spark, "validation"), "sales_lines")
     validate_sales(feed, inputs.raw("products"), inputs.raw("calendar"), target, DEFAULT_PROGRAMME)
     return target.summary(total("gross", MONEY).alias("gross"))
 
@@ -26,7 +26,7 @@ def pos_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the till feed's accepted and quarantined rows; count them per day and status."""
     inputs = Inputs.from_folder(spark, data_dir)
     feed = inputs.raw("pos_lines")
-    target = FeedTables(spark, new_folder(spark, "validated_pos"), feed.schema)
+    target = FeedTables(spark, new_folder(spark, "validation"), "pos_lines")
     validate_pos(feed, inputs.raw("stores"), inputs.raw("calendar"), target, DEFAULT_PROGRAMME)
     return target.summary(total("points_spent").alias("points_spent"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
 from tillpoints.functions import rules
 from tillpoints.functions.codes import is_filled, is_set, unpadded
@@ -12,6 +12,7 @@ from tillpoints.functions.days import clock_minute
 from tillpoints.operators.copies import subtract_rows
 from tillpoints.operators.joins import flag_listed, lookup_stores, on_calendar
 from tillpoints.programme import Programme
+from tillpoints.sources.schemas import INPUTS, TEXT
 from tillpoints.sources.tables import Table
 
 ACCEPTED = "ok"
@@ -20,17 +21,17 @@ ACCEPTED = "ok"
 class FeedTables:
     """Where a validated feed goes. Rows keep their values as received, and gain a ``status``."""
 
-    def __init__(self, spark: SparkSession, folder: str, feed_schema: T.StructType) -> None:
-        schema = T.StructType([*feed_schema, T.StructField("status", T.StringType())])
-        self.folder = folder
-        self.accepted = Table(spark, f"{folder}/verdict=accepted", schema)
-        self.quarantine = Table(spark, f"{folder}/verdict=quarantine", schema)
+    def __init__(self, spark: SparkSession, folder: str, feed: str) -> None:
+        schema = StructType([*INPUTS[feed], StructField("status", TEXT)])
+        self.path = f"{folder}/validated_{feed}"
+        self.accepted = Table(spark, f"{self.path}/outcome=accepted", schema)
+        self.quarantine = Table(spark, f"{self.path}/outcome=quarantine", schema)
 
-    def replace(self, judged: DataFrame) -> None:
-        """Fill both tables in one pass over the judged rows."""
-        verdict = F.when(F.col("status") == ACCEPTED, "accepted").otherwise("quarantine")
-        writer = judged.withColumn("verdict", verdict).write.partitionBy("verdict")
-        writer.option("partitionOverwriteMode", "static").parquet(self.folder, mode="overwrite")
+    def replace(self, rows: DataFrame) -> None:
+        """Fill both tables in one pass over rows that have their status."""
+        outcome = F.when(F.col("status") == ACCEPTED, "accepted").otherwise("quarantine")
+        writer = rows.withColumn("outcome", outcome).write.partitionBy("outcome")
+        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def summary(self, *measures: Column) -> DataFrame:
         """The stored rows of both tables, counted per day and status."""
@@ -91,17 +92,18 @@ def validate_pos(
         bad_time=clock_minute("time").isNotNull(),
         unknown_store=F.col("stores") > 0,
     )
-    judged = lookup_stores(rows, legacy_codes, "mapped_code").select("*", status)
+    checked = lookup_stores(rows, legacy_codes, "mapped_code").select("*", status)
 
     is_sound = F.col("status") == ACCEPTED
+    content = pos_lines.drop("loaded_at").columns
     arrival = F.struct(F.isnull("loaded_at"), "loaded_at", "received")
     target.accepted.replace(
-        judged.where(is_sound)
-        .groupBy(*pos_lines.drop("loaded_at").columns, "status")
+        checked.where(is_sound)
+        .groupBy(F.xxhash64(*content), *content, "status")
         .agg(F.min(arrival).alias("first"))
         .select("first.received.*", "status")
     )
-    others = subtract_rows(judged.select("received.*", "status"), target.accepted.read())
+    others = subtract_rows(checked.select("received.*", "status"), target.accepted.read())
     reason = F.when(is_sound, "repeat").otherwise(F.col("status"))
     target.quarantine.replace(others.withColumn("status", reason))
 
