@@ -33,10 +33,20 @@ def test_a_close_shows_its_audit_totals(close_command, capsys):
     assert "|23.750" in capsys.readouterr().out
 
 
-def test_a_misspelt_chain_ends_with_a_plain_message(close_command, capsys):
-    with pytest.raises(SystemExit, match="2"):
-        main([*close_command, "--chain", "ALFA"])
-    assert "unknown chain 'ALFA'" in capsys.readouterr().err
+def test_mistakes_end_with_a_plain_message(close_command, tmp_path, capsys):
+    (tmp_path / "typo.json").write_text('{"tax_factr": 1}')
+    stream = ["stream", "balances", "--landing", str(tmp_path), "--folder", f"{tmp_path}/live"]
+    mistakes = {
+        "unknown chain 'ALFA'": [*close_command, "--chain", "ALFA"],
+        "no setting tax_factr": [*close_command, "--programme", f"{tmp_path}/typo.json"],
+        "No such file": [*close_command, "--sources", f"{tmp_path}/absent.json"],
+        "there is no ledger": ["repair", "--warehouse", f"{tmp_path}/mistyped"],
+        "has no folder ledger_history": stream,
+    }
+    for message, arguments in mistakes.items():
+        with pytest.raises(SystemExit, match="2"):
+            main(arguments)
+        assert message in capsys.readouterr().err
 
 
 def test_a_query_is_written_to_a_folder(spark, odd_folder, tmp_path):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.quality.validation import FeedTables, validate_pos, validate_sales
 from tillpoints.scope import Scope
 from tillpoints.session import build_session
+from tillpoints.sources import files
 from tillpoints.sources.inputs import Inputs, MissingSourceError, Source
 from tillpoints.sources.tables import Warehouse
 from tillpoints.streaming import ledger_jobs, sales_jobs, till_jobs
@@ -34,13 +36,19 @@ STREAMS = {
 }
 
 
+def _from_json_file(path: str, build: Callable[[Any], Any]) -> Any:
+    try:
+        return build(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(f"{path}: {error}") from error
+
+
 def _programme_file(path: str) -> Programme:
-    return Programme.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
+    return _from_json_file(path, Programme.from_settings)
 
 
 def _sources_file(path: str) -> dict[str, Source]:
-    places = json.loads(Path(path).read_text(encoding="utf-8"))
-    return {name: Source(**place) for name, place in places.items()}
+    return _from_json_file(path, lambda places: {name: Source(**places[name]) for name in places})
 
 
 def _inputs(args: Namespace) -> Inputs:
@@ -53,6 +61,14 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(args.spark, args.warehouse)
 
 
+def _existing_warehouse(args: Namespace) -> Warehouse:
+    """The warehouse, for commands to which a mistyped path would look like an empty ledger."""
+    warehouse = _warehouse(args)
+    if not files.exists(args.spark, warehouse.ledger.path):
+        raise MissingSourceError(f"there is no ledger in {args.warehouse}")
+    return warehouse
+
+
 def _scope(args: Namespace) -> Scope:
     return args.programme.scope(args.chain, args.first_day, args.last_day)
 
@@ -75,19 +91,20 @@ def _backfill(args: Namespace) -> DataFrame:
 
 def _reload_late(args: Namespace) -> DataFrame:
     """Close again the days touched by feed rows loaded since a given time."""
-    return late_rows.reload_late_days(_inputs(args), _warehouse(args), args.since, args.programme)
+    warehouse = _existing_warehouse(args)
+    return late_rows.reload_late_days(_inputs(args), warehouse, args.since, args.programme)
 
 
 def _load_fact(args: Namespace) -> None:
     """Load days of the fact again from the stored ledger, as after a change of dimensions."""
-    run = (_inputs(args), _warehouse(args), _scope(args))
+    run = (_inputs(args), _existing_warehouse(args), _scope(args))
     close.load_fact(*run)
     close.check_fact_counts(*run)
 
 
 def _repair(args: Namespace) -> DataFrame:
-    """Cut days that were appended to the ledger more than once back to one load."""
-    return repair.repair_double_loads(_warehouse(args).ledger).where("load_count > 1")
+    """Cut ledger days that were appended repeatedly back to one load; then run load-fact."""
+    return repair.repair_double_loads(_existing_warehouse(args).ledger).where("load_count > 1")
 
 
 def _validate(args: Namespace) -> DataFrame:
@@ -99,7 +116,7 @@ def _validate(args: Namespace) -> DataFrame:
         validate_sales(feed, inputs.raw("products"), calendar, target, args.programme)
     else:
         validate_pos(feed, inputs.raw("stores"), calendar, target, args.programme)
-    return target.summary()
+    return target.summary().orderBy("day", "status")
 
 
 def _stream(args: Namespace) -> DataFrame:

@@ -49,13 +49,14 @@ def price_elasticity(
 
     fitted = (
         sales.where(is_filled("product_code") & (gross > 0) & (quantity > 0))
+        .withColumn("priced_line", priced_line)
         .groupBy("product_code")
         .agg(
             F.count("*").alias("line_count"),
             without_noise(F.regr_slope(log_quantity, log_price)).alias("elasticity"),
             without_noise(F.regr_intercept(log_quantity, log_price)).alias("intercept"),
-            F.max(priced_line).alias("dearest"),
-            F.min(priced_line).alias("cheapest"),
+            F.max("priced_line").alias("dearest"),
+            F.min("priced_line").alias("cheapest"),
         )
     )
     # Prices are fractions, so they are compared by multiplying across.

@@ -50,7 +50,7 @@ def reload_late_days(
     """Close every chain again on the days touched since ``cutoff``, and on no others.
 
     Whole days are redone because one late row can activate a product or change the basis, and
-    with it the entries of other tickets.
+    with it the entries of other tickets. A touched day that was never closed is closed now.
 
     Returns:
         Per chain and touched day, the ledger's rows before and after and its change in points

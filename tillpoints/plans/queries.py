@@ -77,10 +77,10 @@ def ledger_append(
     ledger.append(inputs.raw("ledger_history"))
 
     def entries_of(scope: Scope) -> DataFrame:
-        return materialize(ClosePlan(inputs, scope).ledger)
+        return ClosePlan(inputs, scope).ledger
 
     scopes = [*map(DEFAULT_PROGRAMME.scope, _CHAIN_NAMES), DEFAULT_PROGRAMME.scope(*rerun)]
-    # The runs are worked out side by side, but a table takes one writer at a time.
+    # The runs are prepared side by side, but a table takes one writer at a time.
     for entries in run_together(spark, *(partial(entries_of, scope) for scope in scopes)):
         ledger.append(entries)
     return (

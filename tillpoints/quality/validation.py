@@ -10,8 +10,16 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import is_filled, is_set, unpadded
 from tillpoints.functions.days import clock_minute
 from tillpoints.operators.copies import subtract_rows
-from tillpoints.operators.joins import flag_listed, lookup_stores, on_calendar
+from tillpoints.operators.joins import (
+    flag_listed,
+    lookup,
+    lookup_stores,
+    measured,
+    on_calendar,
+    stack,
+)
 from tillpoints.programme import Programme
+from tillpoints.session import materialize
 from tillpoints.sources.schemas import INPUTS, TEXT
 from tillpoints.sources.tables import Table
 
@@ -77,9 +85,8 @@ def validate_pos(
 ) -> None:
     """Quarantine the till rows that cannot give a sound ticket id, and all repeats.
 
-    Of the rows that differ only in load time and padding, the first to arrive is accepted. It is
-    found by aggregation and the repeats by subtraction, so that a row resent without end is
-    never gathered in one task, as it would be under a ranking window.
+    Of the rows that differ only in load time and padding, the first to arrive is accepted. A
+    count per content hash finds the few rows that may have such twins; only those are compared.
     """
     rows = _prepared(pos_lines, calendar).withColumn("mapped_code", rules.remapped_store(programme))
     legacy_codes = stores.groupBy(F.rtrim("legacy_store_code").alias("mapped_code")).agg(
@@ -92,20 +99,35 @@ def validate_pos(
         bad_time=clock_minute("time").isNotNull(),
         unknown_store=F.col("stores") > 0,
     )
-    checked = lookup_stores(rows, legacy_codes, "mapped_code").select("*", status)
+    content = pos_lines.drop("loaded_at").columns
+    checked = lookup_stores(rows, legacy_codes, "mapped_code").select(
+        "received", status, F.xxhash64(*content).alias("content_hash")
+    )
 
     is_sound = F.col("status") == ACCEPTED
-    content = pos_lines.drop("loaded_at").columns
-    arrival = F.struct(F.isnull("loaded_at"), "loaded_at", "received")
-    target.accepted.replace(
-        checked.where(is_sound)
-        .groupBy(F.xxhash64(*content), *content, "status")
-        .agg(F.min(arrival).alias("first"))
-        .select("first.received.*", "status")
+    hash_counts = checked.where(is_sound).groupBy("content_hash").count()
+    marked = lookup(checked, measured(hash_counts.where(F.col("count") > 1)), ["content_hash"])
+    may_repeat = is_sound & F.col("count").isNotNull()
+    suspects = materialize(marked.where(may_repeat).select("received.*"))
+    others = marked.where(~may_repeat).select("received.*", "status")
+    target.replace(stack(others, _accept_first_arrivals(suspects)))
+
+
+def _accept_first_arrivals(rows: DataFrame) -> DataFrame:
+    """Give each sound till row its status: accepted, or a repeat of one that is.
+
+    First arrivals are found by aggregation and repeats by subtraction, so that a row resent
+    without end is never gathered in one task, as it would be under a ranking window.
+    """
+    arrival = F.struct(F.isnull("loaded_at"), "loaded_at", F.struct("*").alias("received"))
+    first = (
+        unpadded(rows.withColumn("arrival", arrival))
+        .groupBy(rows.drop("loaded_at").columns)
+        .agg(F.min("arrival").alias("arrival"))
+        .select("arrival.received.*")
     )
-    others = subtract_rows(checked.select("received.*", "status"), target.accepted.read())
-    reason = F.when(is_sound, "repeat").otherwise(F.col("status"))
-    target.quarantine.replace(others.withColumn("status", reason))
+    repeats = subtract_rows(rows, first).withColumn("status", F.lit("repeat"))
+    return stack(first.withColumn("status", F.lit(ACCEPTED)), repeats)
 
 
 def _first_failure(**requirements: Column) -> Column:

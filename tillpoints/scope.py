@@ -35,6 +35,11 @@ class Scope:
         if bounds != sorted(bounds):
             raise ValueError(f"first day {self.first_day} is after last day {self.last_day}")
 
+    def __str__(self) -> str:
+        days = f"{self.first_day or 'the first day'} to {self.last_day or 'the last day'}"
+        listed = "" if self.chain_days is None else f" ({len(self.chain_days)} chain-days)"
+        return f"chain {', '.join(self.chain_codes)} from {days}{listed}"
+
     @classmethod
     def of(cls, chain_days: Iterable[ChainDay]) -> Scope:
         """Exactly these pairs of chain code and day."""

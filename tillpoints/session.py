@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,14 +39,17 @@ SETTINGS = {
 
 def build_session(app_name: str = "tillpoints", **settings: str) -> SparkSession:
     """A session with the library's settings; master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=SETTINGS | settings).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS_SETTING):
+        spark.conf.set(_PARTITIONS_SETTING, context.defaultParallelism)
+    return spark
 
 
 def local_session(cores: int = 8, **settings: str) -> SparkSession:
     """A session on this machine, with as many shuffle partitions as cores."""
     sizing = {
         "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
         # Listing a local folder takes less time than starting a job to list it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Small tasks would otherwise spend much of their time zeroing 64 MB pages.
@@ -56,7 +60,7 @@ def local_session(cores: int = 8, **settings: str) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for shuffles that must not be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,8 +14,8 @@ from tillpoints.operators.joins import stack
 from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.session import new_folder
-from tillpoints.sources import schemas
-from tillpoints.sources.inputs import Inputs
+from tillpoints.sources import files, schemas
+from tillpoints.sources.inputs import Inputs, MissingSourceError
 
 
 class StreamJob(ABC):
@@ -43,6 +43,9 @@ class StreamJob(ABC):
 
     def start(self, landing: str, max_files: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start following the feeds, with at most ``max_files`` of each in a batch."""
+        for name in self.feeds:
+            if not files.exists(self.spark, f"{landing}/{name}"):
+                raise MissingSourceError(f"{landing} has no folder {name}")
         options = {"maxFilesPerTrigger": max_files} if max_files else {}
         streams = {
             name: self.spark.readStream.load(
