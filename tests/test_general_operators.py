@@ -48,6 +48,11 @@ def test_a_lookup_between_aggregations_still_splits_its_hot_key(skewed, configur
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
 
 
+def test_a_lookup_refuses_keys_of_different_types(skewed):
+    with pytest.raises(TypeError, match="bigint against int"):
+        joins.lookup(skewed, skewed.select(F.col("key").cast("int")), ["key"])
+
+
 def test_a_large_dimension_is_salted(skewed, configure):
     configure(NO_BROADCAST | NO_COALESCING)
     dimension = skewed.sparkSession.range(900).selectExpr("id AS key", "-id AS label")

@@ -1,7 +1,7 @@
 """Every ready-made query against its DuckDB statement, on supplied, odd and empty inputs.
 
 The odd inputs run as large ones would: with nothing broadcast by estimate and several tasks in
-every stage. Their session also has clock changes, and wraps instead of failing on overflow.
+every stage. Their session's time zone also has clock changes.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ ODD_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/New_York",
-    "spark.sql.ansi.enabled": "false",
 }
 
 

@@ -47,9 +47,8 @@ def recommend(
     core_buyers = np.array([row.buyers for row in core], dtype=float)
 
     ranks = materialize(lookup(bought, products, ["product_code"]).select("customer_id", "rank"))
-    members = ranks.groupBy("customer_id").agg(
-        F.collect_list(F.when(in_core, F.col("rank"))).alias("core")
-    )
+    owned_core = F.collect_list(F.when(in_core, F.col("rank"))).alias("core")
+    members = materialize(ranks.groupBy("customer_id").agg(owned_core))
     short_of_offers = members.where(F.size("core") > core_size - offers).select("customer_id")
     candidates = stack(
         _best_in_core(members, core_buyers, offers, tastes),

@@ -73,6 +73,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     an aggregation just before or after it, as nearly every join here would. Joining on the keys'
     hash as well gives the join shuffles of its own, and a cheap first column to sort by.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    for key in keys:
+        # Equal values of different types hash differently, and would silently fail to match.
+        if row_types[key] != table_types[key]:
+            raise TypeError(f"cannot look up {key}: {row_types[key]} against {table_types[key]}")
     key_hash = F.xxhash64(*keys)
     hashed_rows, hashed_table = (side.withColumn("_hash", key_hash) for side in (rows, table))
     return hashed_rows.join(hashed_table, ["_hash", *keys], how).drop("_hash")

@@ -65,7 +65,7 @@ def validate_sales(
     rows = flag_listed(rows, unpadded(products), "product_code", "known_product")
     dash = F.lit("-")
     ticket_start = F.concat("store_code", dash, F.col("day").cast("string"), dash)
-    status = _first_failure(
+    status = _status_unless(
         bad_day=F.isnotnull("calendar_day"),
         bad_chain=F.col("chain_code").isin(list(programme.scope().chain_codes)),
         bad_ticket=F.col("ticket_id").startswith(ticket_start),
@@ -92,7 +92,7 @@ def validate_pos(
     legacy_codes = stores.groupBy(F.rtrim("legacy_store_code").alias("mapped_code")).agg(
         F.count("*").alias("stores")
     )
-    status = _first_failure(
+    status = _status_unless(
         bad_day=F.isnotnull("calendar_day"),
         blank_product=is_filled("product_code"),
         no_ticket=is_filled("register") & is_filled("ticket_number"),
@@ -130,7 +130,7 @@ def _accept_first_arrivals(rows: DataFrame) -> DataFrame:
     return stack(first.withColumn("status", F.lit(ACCEPTED)), repeats)
 
 
-def _first_failure(**requirements: Column) -> Column:
-    """The name of the first requirement that is false or unknown, as the column ``status``."""
+def _status_unless(**requirements: Column) -> Column:
+    """A ``status`` column: each name applies unless its condition is true, and the first wins."""
     failures = (F.when(met, None).otherwise(name) for name, met in requirements.items())
     return F.coalesce(*failures, F.lit(ACCEPTED)).alias("status")

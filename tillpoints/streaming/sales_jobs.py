@@ -113,11 +113,12 @@ class RedemptionMatchStream(StreamJob):
             restate(self._sightings(batch), batch_id)
 
         promoted = plan.sales.where(rules.is_loyalty_promo(self.programme))
+        timed_key = [*LINE_KEY, "loaded_at"]
         rows = stack(
-            promoted.select(*LINE_KEY, "loaded_at", F.lit(True).alias("is_sale")),
-            plan.scans.select(*LINE_KEY, "loaded_at", F.lit(False).alias("is_sale"), "points_spent"),
+            promoted.select(*timed_key, F.lit(True).alias("is_sale")),
+            plan.scans.select(*timed_key, F.lit(False).alias("is_sale"), "points_spent"),
         )
-        return rows.dropna(subset=[*LINE_KEY, "loaded_at"]).writeStream.foreachBatch(store)
+        return rows.dropna(subset=timed_key).writeStream.foreachBatch(store)
 
     def result(self) -> DataFrame:
         return self.table.read()
