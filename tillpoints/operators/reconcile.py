@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillpoints.functions import rules
 from tillpoints.functions.codes import flag, is_set
 from tillpoints.functions.money import MONEY, or_zero
-from tillpoints.operators.joins import flag_matches, lookup, stack
-from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY
+from tillpoints.operators.joins import lookup, stack
+from tillpoints.operators.keys import LINE_KEY
+from tillpoints.operators.sales import mark_active
 from tillpoints.programme import Programme
 
 # When the scans of a line key disagree, the largest by these columns, in this order, counts.
@@ -104,9 +105,9 @@ def key_flags(
             *_any_of("is_scanned", "in_pos", "has_evidence"),
         )
     )
-    in_sales = is_set("is_sold") & ~is_set("is_inactive")
+    in_sales = is_set("is_sold") & is_set("is_active")
     promoted = is_set("is_loyalty_promo") | is_set("is_campaign")
-    return flag_matches(keys, inactive, PRODUCT_DAY, "is_inactive").select(
+    return mark_active(keys, inactive).select(
         *LINE_KEY,
         "is_campaign",
         flag(in_sales & is_set("is_loyalty_promo")).alias("is_loyalty_promo"),

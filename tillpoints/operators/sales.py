@@ -33,6 +33,13 @@ def only_active(rows: DataFrame, inactive: DataFrame) -> DataFrame:
     return lookup(with_product, inactive, PRODUCT_DAY, "left_anti").select(rows.columns)
 
 
+def mark_active(rows: DataFrame, inactive: DataFrame) -> DataFrame:
+    """Add the 0/1 column ``is_active`` to sold rows, by the same test as `only_active`."""
+    marked = lookup(rows, inactive.withColumn("_inactive", F.lit(True)), PRODUCT_DAY)
+    is_active = flag(F.col("product_code").isNotNull() & F.col("_inactive").isNull())
+    return marked.select(*rows.columns, is_active.alias("is_active"))
+
+
 def ticket_lines(sales: DataFrame, inactive: DataFrame, programme: Programme) -> DataFrame:
     """Sum the sales of active products per ticket and product, and prorate the ticket's points.
 

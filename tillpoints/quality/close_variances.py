@@ -12,9 +12,9 @@ from tillpoints.functions.codes import is_set
 from tillpoints.functions.days import month_of
 from tillpoints.functions.money import MILLI, MONEY, total
 from tillpoints.operators.joins import flag_matches, lookup, stack
-from tillpoints.operators.keys import CHAIN_DAY, LINE_KEY, PRODUCT_DAY, TICKET
+from tillpoints.operators.keys import CHAIN_DAY, LINE_KEY, TICKET
 from tillpoints.operators.redemption import is_redeemed
-from tillpoints.operators.sales import points_due
+from tillpoints.operators.sales import mark_active, points_due
 from tillpoints.programme import Programme
 
 
@@ -66,11 +66,11 @@ def discount_outcomes(
     """
     promoted = sales.where(rules.is_loyalty_promo(programme))
     rows = lookup(promoted.select(*LINE_KEY, "store_code", "discount"), facts, LINE_KEY)
-    rows = flag_matches(rows, inactive, PRODUCT_DAY, "is_inactive")
+    rows = mark_active(rows, inactive)
     rows = flag_matches(rows, stores, ["chain_code", "store_code"], "can_redeem")
     outcome = (
         F.when(F.col("ticket_id").isNull(), "no_ticket")
-        .when(is_set("is_inactive") | F.col("product_code").isNull(), "inactive_product")
+        .when(~is_set("is_active"), "inactive_product")
         .when(is_redeemed(), "published")
         .when(is_set("is_valid"), "campaign")
         .when(is_set("can_redeem"), "not_scanned")
