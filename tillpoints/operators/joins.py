@@ -34,7 +34,8 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a plain scan is the size of its files."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -44,7 +45,7 @@ def _broadcast_threshold(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(table) <= _broadcast_threshold(table)
+    return estimated_bytes(table) <= _broadcast_threshold(table)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -54,7 +55,9 @@ def measured(table: DataFrame) -> DataFrame:
     it, although it may hold a day's few exceptions. One that is large is still joined that way.
     """
     table = materialize(table)
-    texts = (or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    texts = (
+        or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")
+    )
     size = table.agg(total(sum(texts, F.lit(8 + 8 * len(table.columns))))).first()[0]
     is_small = size <= BROADCAST_LIMIT and _broadcast_threshold(table) >= 0
     return F.broadcast(table) if is_small else table
@@ -100,7 +103,7 @@ def lookup_dimension(
 
 def lookup_stores(rows: DataFrame, stores: DataFrame, key: str, how: str = "left") -> DataFrame:
     """`lookup_dimension` for a list of stores: a short one is broadcast under any settings."""
-    if _estimated_bytes(stores) <= STORE_LIST_LIMIT:
+    if estimated_bytes(stores) <= STORE_LIST_LIMIT:
         return rows.join(F.broadcast(stores), key, how)
     return lookup_dimension(rows, stores, key, how)
 
