@@ -120,14 +120,21 @@ def _article_blocks(main: _Part) -> Iterator[int]:
     while pending:
         part = pending.pop()
         node = part.node
-        if node.label not in (TEXT, "h1", "p"):
-            enough = _TEMPLATE_PAGES if node.label in _PROSE else 2
-            is_fixed = not part.slot_weight and node.pages >= max(enough, main.node.pages / 2)
-            is_link_list = part.link_share > _MAX_LINK_SHARE and node.tag not in HEADINGS
-            if is_link_list or (is_fixed and pages_differ):
-                continue
-        yield from node.blocks
-        pending += part.parts
+        enough = _TEMPLATE_PAGES if node.label in _PROSE else 2
+        is_fixed = not part.slot_weight and node.pages >= max(enough, main.node.pages / 2)
+        may_be_a_link = node.label in _RUNNING_TEXT or node.tag in HEADINGS
+        is_link_list = part.link_share > _MAX_LINK_SHARE and not may_be_a_link
+        if node.tag == "h1":
+            yield from _all_blocks(part)
+        elif not (is_link_list or (is_fixed and pages_differ)):
+            yield from node.blocks
+            pending += part.parts
+
+
+def _all_blocks(part: _Part) -> Iterator[int]:
+    yield from part.node.blocks
+    for own in part.parts:
+        yield from _all_blocks(own)
 
 
 def main_text(page: str, wrapper: Node | None) -> str:
@@ -142,6 +149,6 @@ def main_text(page: str, wrapper: Node | None) -> str:
     positions = list(_article_blocks(main))
     if "h1" not in main.tags and main.node.tag != "article":
         varying = (headline for headline in _headlines(content) if headline.slot_weight)
-        positions += [position for headline in varying for position in _article_blocks(headline)]
+        positions += [position for headline in varying for position in _all_blocks(headline)]
     texts = [token.text for token in stream if isinstance(token, Text)]
     return " ".join(texts[position] for position in sorted(set(positions)))
