@@ -50,8 +50,8 @@ class Bootstrap:
     """How much evidence it takes to trust a pattern.
 
     A pattern needs ``min_support`` known instances of a kind, and an identifier beside at least
-    ``min_specificity`` of its cue's occurrences. Its confidence is the weight of those instances
-    over one more than all its instances, of which an unknown one counts ``unknown_weight``.
+    ``min_specificity`` of its cue's occurrences. Its confidence is that of those instances, added
+    up, over one more than all its instances. As far as one is unknown, it counts ``unknown_weight``.
 
     ``cue_filter_bits`` sizes the broadcast bitmap that spares counting other cues. One that is too
     small costs shuffled rows, but changes no result.
@@ -146,7 +146,8 @@ def _pattern_graph(docs: DataFrame, found: DataFrame, rules: Bootstrap) -> DataF
 
 def _vouched(graph: DataFrame, rules: Bootstrap) -> DataFrame:
     """One turn: each unknown ``instance`` of a trusted pattern, with its ``best`` such pattern."""
-    trials = F.count("kind") + rules.unknown_weight * F.count_if(F.isnull("kind")) + 1
+    known = F.sum("confidence")
+    trials = known + rules.unknown_weight * (F.count("*") - known) + 1
 
     def claim(kind: int) -> Column:
         own = F.when(F.col("kind") == kind, F.col("confidence"))
