@@ -112,7 +112,7 @@ def write_archives(
 def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    store, location = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    store, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
     return io.BufferedReader(store.open_input_file(location), _BUFFER_BYTES)
 
 
