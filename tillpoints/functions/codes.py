@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def unpadded(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.rtrim(name) for name, kind in rows.dtypes if kind == "string"})
 
 
+def may_be_any(column: str, codes: Iterable[str]) -> Column:
+    """True where a padded column may hold one of the codes. Parquet can skip rows by this."""
+    return reduce(or_, map(F.col(column).startswith, codes), F.lit(False))
+
+
 def is_filled(column: str) -> Column:
     """True for text that is neither null nor empty."""
     return F.col(column).isNotNull() & (F.col(column) != "")

@@ -70,7 +70,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def event_time(shop_time: Column) -> Column:
-    """A shop time read as UTC, because watermarks need an instant."""
+    """A shop time read as UTC, so that no clock change bends it."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_seconds(seconds_between(epoch, shop_time))
 
@@ -82,6 +82,11 @@ def ticket_minute(ticket_id: Column | str) -> Column:
     return F.when(ending.rlike(f"^{_HOUR}{_MINUTE}"), minute)
 
 
+def ticket_shift(ticket_id: Column | str, hours: int) -> Column:
+    """Which stretch of so many hours a ticket id's time falls in, from 0; -1 if it has none."""
+    return F.coalesce(whole_quotient(ticket_minute(ticket_id), 60 * hours), F.lit(-1)).cast("int")
+
+
 def ticket_day(ticket_id: Column | str) -> Column:
     """The eight digits that follow a four-character store code in a ticket id, else null."""
     digits = F.substring(ticket_id, 6, 8)

@@ -11,7 +11,6 @@ from tillpoints.functions.days import month_of, ticket_day
 from tillpoints.functions.money import MILLI, MONEY, or_zero, rounded_ratio
 from tillpoints.operators.joins import flag_matches, lookup, on_calendar
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET, TICKET_LINE
-from tillpoints.operators.ranking import with_position
 from tillpoints.operators.redemption import is_redeemed
 from tillpoints.operators.sales import summed_points
 from tillpoints.programme import Programme
@@ -117,6 +116,6 @@ def keys_by_ticket_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def period_index(days: DataFrame) -> DataFrame:
     """The months that the days fall in, in order and numbered from 1."""
-    months = days.select(month_of("day").alias("month")).distinct()
-    numbered = with_position(months, ["month"])
-    return numbered.select("month", F.col("position").cast("int").alias("rn")).orderBy("month")
+    months = days.agg(F.sort_array(F.collect_set(month_of("day"))).alias("months"))
+    numbered = months.select(F.posexplode("months").alias("before", "month"))
+    return numbered.select("month", (F.col("before") + 1).alias("rn"))

@@ -18,8 +18,9 @@ from tillpoints.session import materialize
 
 DIMENSION_SALTS = 16
 
-# The most that `measured` lets be broadcast, in bytes of uncompressed rows.
+# The most that `measured` lets be broadcast, in bytes of the hash table that executors hold.
 BROADCAST_LIMIT = 64 * 1024 * 1024
+_HASH_ENTRY_BYTES = 64
 
 # The most that `lookup_stores` expects of a list of stores, in bytes as Spark estimates them.
 STORE_LIST_LIMIT = 1024 * 1024
@@ -58,7 +59,8 @@ def measured(table: DataFrame) -> DataFrame:
     texts = (
         or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")
     )
-    size = table.agg(total(sum(texts, F.lit(8 + 8 * len(table.columns))))).first()[0]
+    fixed_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns))
+    size = table.agg(total(sum(texts, fixed_bytes))).first()[0]
     is_small = size <= BROADCAST_LIMIT and _broadcast_threshold(table) >= 0
     return F.broadcast(table) if is_small else table
 

@@ -48,8 +48,23 @@ def with_running_totals(
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, which numbers the rows from 1 without gaps."""
-    return with_running_totals(rows, order, {"position": F.lit(1)})
+    """Add ``position``, which numbers the rows from 1 without gaps, in one shuffle.
+
+    Rows that ``order`` does not tell apart get neighbouring numbers, in no set order.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Serial numbers run without gaps within a partition, and far apart between partitions.
+    ranged = materialize(
+        in_order.withColumns(
+            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        )
+    )
+    ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
+    first_positions = accumulate((size for _, _, size in ranges), initial=1)
+    shifts = [(at, first - serial) for (at, serial, _), first in zip(ranges, first_positions)]
+    offsets = literal_rows(rows.sparkSession, shifts, "_range int, _shift bigint")
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, position)
 
 
 def with_count_below(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
