@@ -99,6 +99,12 @@ def test_store_overlap_is_within_five_percent(visits):
         assert shared == pytest.approx(len(members[one] & members[other]), abs=0.05 * exact)
 
 
+def test_pairs_of_stores_are_compared_by_all_tasks(spark):
+    ledger = frame(spark, "ledger_history", [entry(20240101, store_code=str(n)) for n in range(20)])
+    pairs = sketches.store_overlap(ledger).selectExpr("spark_partition_id() AS task", "*").collect()
+    assert len(pairs) == 190 and len({row.task for row in pairs}) == 8
+
+
 def test_ticket_quantiles_are_values_of_nearly_the_right_rank(spark):
     totals = Random(0).sample(range(-10**4, 10**9), 30_000)
     line = {"day": 20240301, "store_code": "S001", "customer_type": 1}

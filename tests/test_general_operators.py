@@ -14,7 +14,7 @@ from tillpoints.operators import joins
 from tillpoints.operators.components import component_roots
 from tillpoints.operators.copies import expand_copies, subtract_rows
 from tillpoints.operators.itemsets import frequent_pairs, frequent_sets
-from tillpoints.operators.ranking import with_count_below, with_running_totals
+from tillpoints.operators.ranking import with_count_below, with_position, with_running_totals
 from tillpoints.session import literal_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -78,6 +78,7 @@ def test_running_totals_continue_across_tasks(spark, configure):
     ordered = sorted(values, reverse=True)
     assert tuples(ranked) == sorted(zip(ordered, range(1, 2001), accumulate(ordered)))
     assert largest_task_share(ranked) < 0.5
+    assert tuples(with_position(rows, [F.desc("value")])) == tuples(ranked.drop("sum"))
 
 
 def test_equal_values_have_equally_many_below(spark, configure):
@@ -129,7 +130,7 @@ def test_item_sets_are_exact_however_baskets_are_split(spark, min_baskets, block
     sizes = [random.randint(1, 6) for _ in range(80)] + [9, 12, 12, 15, 22]
     baskets = [sorted(random.sample(range(24), size)) for size in sizes]
     counts = Counter(s for basket in baskets for k in (2, 3, 4) for s in combinations(basket, k))
-    found = frequent_sets(as_contents(spark, baskets), min_baskets, 4, block_size)
+    found = frequent_sets(as_contents(spark, baskets), min_baskets, 4, block_size, block_size)
     assert tuples(found) == sorted((list(s), n) for s, n in counts.items() if n >= min_baskets)
 
 
@@ -137,3 +138,9 @@ def test_giant_baskets_count_without_being_expanded(spark):
     # Expanding these two baskets would give ten billion pairs.
     baskets = [range(100_000), range(100_000), [5, 70_000], [5, 100_001]]
     assert tuples(frequent_pairs(as_contents(spark, baskets), 3)) == [(5, 70_000, 3)]
+
+
+def test_the_sets_of_a_giant_basket_are_grown_by_all_tasks(spark):
+    found = frequent_sets(as_contents(spark, [range(40)]), 1, 3)
+    assert "RoundRobinPartitioning(8), REPARTITION_BY_NUM" in final_plan(found)
+    assert found.count() == 40 * 39 // 2 + 40 * 39 * 38 // 6

@@ -11,8 +11,10 @@ from pyspark.sql.types import BinaryType
 from tillpoints.functions import rules
 from tillpoints.functions.codes import is_filled
 from tillpoints.functions.days import day_number, month_of
+from tillpoints.operators.joins import lookup, measured
 from tillpoints.operators.ranking import with_position
 from tillpoints.programme import Programme
+from tillpoints.session import shuffle_partitions
 from tillpoints.sources.schemas import INT, TEXT, schema_of
 
 # Distinct-count sketches have 2**14 slots, for a standard error of 0.8%.
@@ -85,16 +87,20 @@ def store_overlap(ledger: DataFrame) -> DataFrame:
     """
     members = F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("members")
     visits = ledger.dropna(subset=["store_code", "customer_id"])
-    stores = with_position(visits.groupBy("store_code").agg(members), ["store_code"])
-    earlier = stores.toDF("store_a", "members_a", "position")
-    later = (
-        stores.toDF("store_b", "members_b", "position")
-        .where(F.col("position") > 1)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("position") - 1)))
+    stores = measured(with_position(visits.groupBy("store_code").agg(members), ["store_code"]))
+    # Pairs are dealt out as bare numbers, and get their sketches in the task that compares them.
+    pairs = (
+        stores.select(F.col("position").alias("position_b"))
+        .where(F.col("position_b") > 1)
+        .withColumn("position_a", F.explode(F.sequence(F.lit(1), F.col("position_b") - 1)))
+        .repartition(shuffle_partitions(ledger.sparkSession), "position_a", "position_b")
     )
+    for side in "ab":
+        sketches = stores.toDF(f"store_{side}", f"members_{side}", f"position_{side}")
+        pairs = lookup(pairs, sketches, [f"position_{side}"])
     either = F.theta_sketch_estimate(F.theta_union("members_a", "members_b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("members_a", "members_b"))
-    return earlier.join(later, "position").select(
+    return pairs.select(
         "store_a",
         "store_b",
         either.alias("either_members"),

@@ -14,6 +14,9 @@ from tillpoints.session import materialize, shuffle_partitions
 
 BLOCK_SIZE = 512
 
+# A basket with more frequent items than this can hold over 35,000 sets of four.
+GIANT_BASKET = 32
+
 _PAIR = ["item_a", "item_b"]
 
 
@@ -35,7 +38,11 @@ def frequent_pairs(
 
 
 def frequent_sets(
-    contents: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE
+    contents: DataFrame,
+    min_baskets: int,
+    max_size: int,
+    block_size: int = BLOCK_SIZE,
+    giant: int = GIANT_BASKET,
 ) -> DataFrame:
     """Each sorted ``itemset`` of 2 to ``max_size`` items in at least ``min_baskets`` baskets.
 
@@ -43,11 +50,16 @@ def frequent_sets(
     set in it, only the later items that extend that set to another frequent one, so its work
     follows the number of frequent sets and not the number of its subsets. ``min_baskets`` should
     be a fixed share of all baskets, which bounds the number of frequent items and so each array.
+
+    The sets of a basket with over ``giant`` items are dealt out to all tasks before each step.
     """
     pairs = frequent_pairs(contents, min_baskets, block_size)
     level = pairs.select(F.array(*_PAIR).alias("itemset"), "baskets")
     baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    open_sets = _extended(baskets.select(F.slice("items", 1, 0).alias("itemset"), "items"))
+    unopened = baskets.select(F.slice("items", 1, 0).alias("itemset"), "items")
+    is_giant = F.size("items") > giant
+    ordinary = _extended(unopened.where(~is_giant))
+    giants = _dealt_out(_extended(unopened.where(is_giant)))
 
     smaller_levels = []
     for size in range(2, max_size):
@@ -56,11 +68,10 @@ def frequent_sets(
         endings = level.groupBy(F.slice("itemset", 1, size - 1).alias("itemset")).agg(
             F.sort_array(F.collect_list(F.element_at("itemset", size))).alias("endings")
         )
-        viable = F.array_intersect("endings", "items").alias("items")
-        matched = lookup(open_sets, endings, ["itemset"], "inner")
-        open_sets = _extended(matched.select("itemset", viable))
+        ordinary, giants = _grown(ordinary, endings), _dealt_out(_grown(giants, endings))
         level = (
-            open_sets.select("itemset", F.explode("items").alias("item"))
+            stack(ordinary, giants)
+            .select("itemset", F.explode("items").alias("item"))
             .groupBy(F.array_append("itemset", F.col("item")).alias("itemset"))
             .agg(F.count("*").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
@@ -68,6 +79,18 @@ def frequent_sets(
     return stack(*smaller_levels, level)
 
 
+def _dealt_out(open_sets: DataFrame) -> DataFrame:
+    """Sets are small rows but much work, so their tasks must not be merged by input size."""
+    return open_sets.repartition(shuffle_partitions(open_sets.sparkSession))
+
+
+def _grown(open_sets: DataFrame, endings: DataFrame) -> DataFrame:
+    """Each set extended by each of its later items that keeps it frequent."""
+    viable = F.array_intersect("endings", "items").alias("items")
+    matched = lookup(open_sets, endings, ["itemset"], "inner")
+    return _extended(matched.select("itemset", viable))
+
+
 def _count_with_large(
     contents: DataFrame, large: DataFrame, min_baskets: int, block_size: int
 ) -> DataFrame:
