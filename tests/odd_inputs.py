@@ -140,8 +140,35 @@ def _ledger(random: Random) -> list[dict]:
     return [row for row in entries for _ in range(loads.get(row["day"], 1))]
 
 
+def _side_tables(random: Random, sales: list[dict]) -> dict[str, list[dict]]:
+    """Opening balances, auditors' reviews, and a trial of two offers."""
+    members = [f"C{number}" for number in range(60)] + ["C1", "C2 "]
+    rows = {
+        "opening_balances": [
+            {"customer_id": name, "chain_code": chain, "points": random.randrange(-50, 900) * CENT}
+            for name in members
+            for chain in [random.choice(["01", "01 ", "02", "03"])]
+        ],
+        "ticket_reviews": [
+            {"review_id": number, "ticket_id": line["ticket_id"], "verdict": verdict}
+            for number, line in enumerate(random.sample(sales, 80))
+            for verdict in [random.choice(["fraud", "cleared", "cleared ", "open"])]
+        ],
+        "offer_members": [
+            {"customer_id": name, "offer_code": random.choice(["POINTS", "LETTER"]), "arm": arm}
+            for name in members
+            for arm in [random.choice(["offered", "offered ", "held_out", "held_out"])]
+        ],
+        "offer_sales": [
+            {"sale_id": number, "customer_id": random.choice(members), "net": number % 40 - 5}
+            for number in range(150)
+        ],
+    }
+    return {name: _spoiled(random, table) for name, table in rows.items()}
+
+
 def tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all ten inputs."""
+    """The rows of all inputs."""
     random = Random(seed)
     tickets = [_ticket(random, number) for number in range(320)]
     days = [_day(date(2023, 8, 1) + timedelta(offset)) for offset in range(250)]
@@ -179,4 +206,5 @@ def tables(seed: int) -> dict[str, list[dict]]:
             {"product_key": 10 * key, "product_code": code}
             for key, code in enumerate(keyed_products)
         ],
+        **_side_tables(random, [row for sales, _ in tickets for row in sales]),
     }

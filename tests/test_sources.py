@@ -15,7 +15,7 @@ from tillpoints.sources.schemas import SchemaError
 
 # Made-up texts that delimited files tend to damage.
 AWKWARD = [None, "", " ", " 01 ", '"', '""', 'a"b,c', "\\", '\\"', "\\N", "null", "#x", "é中😀"]
-AWKWARD += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "\t", "'", "x" * 5000]
+AWKWARD += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "\t", "'", "x" * 5000, "␛", "␛n", "␛e\n"]
 
 
 @pytest.mark.parametrize("format_name", ["csv", "json", "orc", "parquet", "table"])
@@ -32,6 +32,24 @@ def test_every_value_survives_a_format(spark, tmp_path, format_name):
     assert_same_rows(Inputs(spark, {"sales_lines": source}).raw("sales_lines"), rows)
 
 
+def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    rows = frame(spark, "products", [{"product_name": text} for text in AWKWARD] * 40)
+    source = Source(str(tmp_path / "products"), "csv")
+    source.create(rows.coalesce(1))
+    configure({"spark.sql.files.maxPartitionBytes": "20k"})
+    read = Inputs(spark, {"products": source}).raw("products")
+    assert read.select(F.spark_partition_id()).distinct().count() > 5
+    assert_same_rows(read, rows)
+
+
+def test_csv_from_elsewhere_may_have_line_breaks_in_quotes(spark, tmp_path):
+    (tmp_path / "d.csv").write_text('product_code,product_key\n"a\nb\\n",1\n')
+    source = Source(str(tmp_path), "csv", {"multiLine": "true"})
+    assert tuples(Inputs(spark, {"dim_product": source}).raw("dim_product")) == [(1, "a\nb\\n")]
+    with pytest.raises(Exception, match="MALFORMED"):
+        Inputs(spark, {"dim_product": Source(str(tmp_path), "csv")}).raw("dim_product").collect()
+
+
 @pytest.mark.parametrize("format_name", ["csv", "json", "parquet"])
 def test_columns_are_found_by_name_and_a_missing_one_is_named(spark, tmp_path, format_name):
     rows = frame(spark, "dim_store", [{"store_key": 7, "store_code": "007", "chain_key": 1}])

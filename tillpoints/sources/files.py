@@ -1,7 +1,9 @@
-"""Read-only questions to whichever Hadoop file system holds a path."""
+"""Markers and listings on whichever Hadoop file system holds a path. Nothing here deletes."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 # A writer option. `is_complete` needs the marker even where a cluster has turned it off.
@@ -31,3 +33,32 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at the path."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
+def _data_files(file_system, folder, prefix: str = "") -> Iterator[str]:
+    for status in file_system.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from _data_files(file_system, status.getPath(), f"{prefix}{name}/")
+        elif not name.startswith(("_", ".")):
+            yield prefix + name
+
+
+def publish(spark: SparkSession, staged: str, table: str) -> None:
+    """Move the data files of a finished write into the same subfolders of a table.
+
+    A file is in one place or the other at any time, so this can be repeated after a stop.
+    """
+    file_system, location = _locate(spark, staged)
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    for name in _data_files(file_system, location):
+        target = path_of(f"{table}/{name}")
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(path_of(f"{staged}/{name}"), target):
+            raise OSError(f"cannot move {name} from {staged} to {table}")

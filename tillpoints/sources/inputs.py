@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillpoints.functions.codes import unpadded
+from tillpoints.functions.codes import may_be_any, unpadded
+from tillpoints.scope import Scope
 from tillpoints.sources import schemas
 
-# With these options text formats keep spaces, quotes, line breaks and null apart from ''.
+# With these options text formats keep spaces, quotes and null apart from ''.
 _LOSSLESS_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "enforceSchema": "false",
@@ -28,6 +27,9 @@ _LOSSLESS_OPTIONS = {
     },
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
 }
+# In CSV a line break is written as an escape, so that a file can be split at any line end. The
+# escape character is U+241B, the printable symbol for it, which real codes and names never hold.
+_CSV_ESCAPES = {"␛": "␛e", "\n": "␛n", "\r": "␛r"}
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -36,6 +38,13 @@ class MissingSourceError(LookupError):
     """An input is not listed, or nothing is stored where it should be."""
 
 
+def _replaced(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: rows[f"`{name}`"] for name, kind in rows.dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
+
+
 @dataclass(frozen=True)
 class Source:
     """One place that holds a table.
@@ -44,7 +53,8 @@ class Source:
         location: A path, or a catalog name if the format is ``table``. Formats that are
             addressed by options alone, such as ``jdbc``, need none.
         format: ``table`` or any format that Spark reads.
-        options: Reader and writer options, which override the library's own.
+        options: Reader and writer options, which override the library's own. CSV from elsewhere
+            that has line breaks inside quotes needs ``multiLine``, and gets one task per file.
     """
 
     location: str | None = None
@@ -62,6 +72,8 @@ class Source:
 
     def create(self, rows: DataFrame) -> None:
         """Store rows in a place that is still empty, so that `read` returns them unchanged."""
+        if self.format == "csv":
+            rows = _replaced(rows, _CSV_ESCAPES.items())
         writer = rows.write.option("timestampNTZFormat", _MICROSECONDS).options(**self._options)
         if self.format == "table":
             writer.saveAsTable(self.location)
@@ -102,7 +114,8 @@ class Source:
             schema[column] if column in schema.names else StructField(column, StringType())
             for column in reader.csv(self.location).columns
         ]
-        return reader.schema(StructType(fields)).csv(self.location)
+        rows = reader.schema(StructType(fields)).csv(self.location)
+        return _replaced(rows, [(escape, text) for text, escape in reversed(_CSV_ESCAPES.items())])
 
     def _load_json(self, spark: SparkSession, schema: StructType, name: str) -> DataFrame:
         # JSON has no header. One record usually shows every column; if not, all are searched.
@@ -116,9 +129,15 @@ class Source:
 class Inputs:
     """The named inputs of the jobs. Each is opened and checked once, when first asked for."""
 
-    def __init__(self, spark: SparkSession, places: Mapping[str, Source | DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        places: Mapping[str, Source | DataFrame],
+        filters: Mapping[str, Column] | None = None,
+    ) -> None:
         self.spark = spark
         self._places = dict(places)
+        self._filters = dict(filters or {})
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -128,7 +147,19 @@ class Inputs:
 
     def replacing(self, **places: Source | DataFrame) -> Inputs:
         """The same inputs, with some of them taken from elsewhere."""
-        return Inputs(self.spark, self._places | self._opened | places)
+        return Inputs(self.spark, self._places | self._opened | places, self._filters)
+
+    def within(self, scope: Scope, any_chain: bool = False) -> Inputs:
+        """The same inputs, with both feeds and the ledger cut down to a scope's days and chains.
+
+        With ``any_chain`` only the days count, so rows of unknown chains stay too.
+        """
+        days, codes = scope.day_filter(), list(scope.chain_codes)
+        chains = may_be_any("chain_code", codes) & F.rtrim("chain_code").isin(codes)
+        rows = days if any_chain else days & chains
+        filters = {"pos_lines": days, "sales_lines": rows, "ledger_history": rows}
+        both = {name: kept & self._filters.get(name, True) for name, kept in filters.items()}
+        return Inputs(self.spark, self._places, self._filters | both)
 
     def raw(self, name: str) -> DataFrame:
         """An input with its declared schema and its values as stored."""
@@ -137,9 +168,10 @@ class Inputs:
                 raise MissingSourceError(f"no source is listed for {name}")
             place, schema = self._places[name], schemas.INPUTS[name]
             if isinstance(place, Source):
-                self._opened[name] = place.read(self.spark, schema, name)
+                rows = place.read(self.spark, schema, name)
             else:
-                self._opened[name] = schemas.conform(place, schema, name)
+                rows = schemas.conform(place, schema, name)
+            self._opened[name] = rows.where(self._filters[name]) if name in self._filters else rows
         return self._opened[name]
 
     def clean(self, name: str) -> DataFrame:

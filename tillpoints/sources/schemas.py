@@ -159,6 +159,12 @@ INPUTS = {
     "dim_day": schema_of(day_key=LONG),
     "dim_store": schema_of(store_key=LONG, store_code=TEXT, chain_key=INT),
     "dim_product": DIM_PRODUCT,
+    "opening_balances": schema_of(customer_id=TEXT, chain_code=TEXT, points=THOUSANDTHS),
+    "ticket_reviews": schema_of(
+        review_id=LONG, ticket_id=TEXT, verdict=TEXT, reviewed_at=SHOP_TIME
+    ),
+    "offer_members": schema_of(customer_id=TEXT, offer_code=TEXT, arm=TEXT),
+    "offer_sales": schema_of(sale_id=LONG, day=INT, customer_id=TEXT, offer_code=TEXT, net=AMOUNT),
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillpoints.scope import ChainDay, Scope
 from tillpoints.session import literal_rows
 from tillpoints.sources import files, schemas
+from tillpoints.sources.inputs import Source
 
 
 @dataclass(frozen=True)
@@ -28,10 +30,12 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._written()
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, leaving the stored ones as they are."""
         self._writer(rows).save(mode="append")
+        self._written()
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -48,6 +52,9 @@ class Table:
         writer = self._checked(rows).write.format("parquet")
         return writer.options(path=self.path, **files.MARK_COMPLETION)
 
+    def _written(self) -> None:
+        """Tell whoever must know that the files have changed; for a plain folder, nobody."""
+
 
 @dataclass(frozen=True)
 class DailyTable(Table):
@@ -67,17 +74,33 @@ class DailyTable(Table):
         """The stored rows in scope. The files of other days are not even listed."""
         return self.read_folders([self._folder(*stored) for stored in self._stored_days(scope)])
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a chain-day with ``rows``, and any subfolder they name."""
+        named = [column for column in self.subfolders if column in rows.columns]
+        folder = F.concat_ws("/", "chain_code", self.day_column, *named)
+        touched = rows.select("chain_code", self.day_column, folder).distinct().collect()
+        folders = F.split(F.lit(",".join(name for _, _, name in touched)), ",")
+        days = self.read_days(Scope.of(place[:2] for place in touched))
+        return days.where(F.array_contains(folders, folder))
+
     def days_of(self, rows: DataFrame) -> Scope:
         """The chain-days that ``rows`` belong to: one pair per folder, however many rows."""
         return Scope.of(rows.select("chain_code", self.day_column).distinct().collect())
 
-    def replace_days(self, rows: DataFrame, scope: Scope) -> None:
+    def replace_days(
+        self, rows: DataFrame, scope: Scope, calendar: DataFrame | None = None
+    ) -> None:
         """Make ``rows`` the content of the chain-days in scope, and write to no others.
 
+        A stored day without new rows is cleared, unless a ``calendar`` is given and lacks it.
+
         A row outside the scope fails the write before anything is replaced. Where the scope
         already holds rows, ``rows`` is read twice, so pass rows that are stored or materialized.
         """
         emptied = set(self._stored_days(scope))
+        if emptied and calendar is not None:
+            listed = {row.day for row in calendar.where(scope.day_filter()).collect()}
+            emptied = {(chain_code, day) for chain_code, day in emptied if day in listed}
         if emptied:
             emptied -= self.days_of(self._checked(rows)).chain_days
         stray = F.raise_error(f"a row for {self.path} lies outside the days being replaced")
@@ -86,10 +109,13 @@ class DailyTable(Table):
         for chain_day in sorted(emptied):
             nothing = self.read_folders([]).drop("chain_code", self.day_column)
             nothing.write.parquet(self._folder(*chain_day), mode="overwrite")
+        if emptied:
+            self._written()
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into; a day without new rows keeps its own."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self._written()
 
     def _folder(self, chain_code: str, day: int) -> str:
         return f"{self.path}/chain_code={chain_code}/{self.day_column}={day}"
@@ -109,13 +135,44 @@ class DailyTable(Table):
         return super()._writer(rows).partitionBy(folders)
 
 
+@dataclass(frozen=True, kw_only=True)
+class CatalogTable(DailyTable):
+    """A daily table that is read by its ``name`` in the catalog, which each write keeps current."""
+
+    name: str
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, place: Source, schema: StructType, day_column: str
+    ) -> CatalogTable:
+        """The named table, created if need be. One with other columns or folders is refused."""
+        name, folders = place.location, ["chain_code", day_column]
+        if not spark.catalog.tableExists(name):
+            nothing = literal_rows(spark, [], schema.simpleString())
+            nothing.write.saveAsTable(name, "parquet", partitionBy=folders, **place.options)
+        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?) AS JSON", [name])
+        details = json.loads(described.first()[0])
+        layout = details.get("provider", "").lower(), details.get("partition_columns")
+        if layout != ("parquet", folders):
+            raise schemas.SchemaError(f"{name} must be a Parquet table partitioned by {folders}")
+        schemas.require_exactly(spark.read.table(name), schema, name)
+        return cls(spark, details["location"], schema, day_column, name=name)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.table(self.name).select(self.schema.names)
+
+    def _written(self) -> None:
+        self.spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [self.name])
+
+
 class Warehouse:
     """The tables that closes write, under one folder.
 
     The ledger and the fact keep every closed day. The other tables describe the latest run.
+    ``fact`` puts the fact elsewhere: in another Parquet folder, or in a table of the catalog.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fact: Source | None = None) -> None:
         self.spark = spark
         self.folder = folder
         self.snapshot = Table(spark, f"{folder}/pos_snapshot", schemas.SNAPSHOT)
@@ -123,4 +180,10 @@ class Warehouse:
         self.redemption = Table(spark, f"{folder}/redemption", schemas.REDEMPTION)
         self.audit = Table(spark, f"{folder}/audit", schemas.AUDIT)
         self.ledger = DailyTable(spark, f"{folder}/ledger", schemas.LEDGER)
-        self.fact = DailyTable(spark, f"{folder}/fact", schemas.FACT, day_column="day_key")
+        fact = fact or Source(f"{folder}/fact")
+        if fact.format == "parquet":
+            self.fact = DailyTable(spark, fact.location, schemas.FACT, "day_key")
+        elif fact.format == "table":
+            self.fact = CatalogTable.open(spark, fact, schemas.FACT, "day_key")
+        else:
+            raise ValueError(f"a fact is kept as parquet or as a table, not as {fact.format}")
