@@ -8,16 +8,28 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import data_files, entry, frame
-from tests.comparing import assert_matches_sql
-from tillpoints import Backfill, Inputs, Programme, Warehouse, close_days
+from tests.building import data_files, entry, frame, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tillpoints import (
+    Backfill,
+    ClosePlan,
+    Inputs,
+    Programme,
+    Source,
+    Warehouse,
+    close_days,
+    trace_tickets,
+)
 from tillpoints.check_sql import statement
+from tillpoints.operators.keys import LINE_KEY
 from tillpoints.operators.ledger import require_value
-from tillpoints.plans import backfill, close, late_rows
-from tillpoints.plans.repair import repair_double_loads
+from tillpoints.plans import backfill, close, late_rows, step_queries
+from tillpoints.plans.month_end import close_month_end
+from tillpoints.plans.repair import repair_double_loads, repair_fact
 from tillpoints.sources.schemas import SchemaError
 
 CHAINS = ["ALPHA", "BETA"]
+ALL_DAYS = (20230101, 20241231)
 
 
 @pytest.fixture
@@ -36,7 +48,7 @@ def assert_equals_one_whole_close(warehouse, folder):
 
 
 def test_overlapping_closes_add_up_to_one(inputs, warehouse, odd_folder):
-    close_days(inputs, warehouse, "BETA")
+    close_days(inputs, warehouse, "BETA", *ALL_DAYS)
     close_days(inputs, warehouse, "ALPHA", 20240228, 20240228)
     close_days(inputs, warehouse, CHAINS, 20240229, 20240331)
     assert_equals_one_whole_close(warehouse, odd_folder)
@@ -44,7 +56,7 @@ def test_overlapping_closes_add_up_to_one(inputs, warehouse, odd_folder):
 
 def test_a_close_needs_no_broadcast_of_what_grows(inputs, warehouse, odd_folder, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"})
-    close_days(inputs, warehouse, CHAINS)
+    close_days(inputs, warehouse, CHAINS, *ALL_DAYS)
     assert_equals_one_whole_close(warehouse, odd_folder)
 
 
@@ -58,10 +70,12 @@ def test_a_day_whose_sales_are_withdrawn_is_cleared(inputs, warehouse):
 
 def test_faults_are_found_before_any_write(inputs, warehouse, tmp_path):
     with pytest.raises(ValueError, match="unknown chain 'GAMMA'"):
-        close_days(inputs, warehouse, "GAMMA")
+        close_days(inputs, warehouse, "GAMMA", *ALL_DAYS)
+    with pytest.raises(ValueError, match="a first and a last day"):
+        close_days(inputs, warehouse, "ALPHA", None, 20240301)
     keyless = inputs.replacing(dim_product=inputs.raw("dim_product").drop("product_key"))
     with pytest.raises(SchemaError, match="dim_product"):
-        close_days(keyless, warehouse, "ALPHA")
+        close_days(keyless, warehouse, "ALPHA", *ALL_DAYS)
     assert not list(tmp_path.iterdir())
 
 
@@ -73,7 +87,7 @@ def test_null_points_are_not_stored(spark, warehouse):
 
 def test_an_appended_rerun_doubles_its_days_until_repaired(inputs, warehouse, odd_folder):
     scope = Programme().scope()
-    close_days(inputs, warehouse, CHAINS, append=True)
+    close_days(inputs, warehouse, CHAINS, *ALL_DAYS, append=True)
     close_days(inputs, warehouse, "BETA", 20240229, 20240229, append=True)
     close.check_fact_counts(inputs, warehouse, scope)
 
@@ -104,6 +118,11 @@ def test_a_backfill_resumes_after_a_crash(inputs, warehouse, odd_folder, monkeyp
     assert finished and finished <= data_files(warehouse.folder)
     assert_equals_one_whole_close(warehouse, odd_folder)
 
+    totals = start().sign_off()
+    assert totals.where("first_day IS NOT NULL").count() == 2 * len(start().pieces())
+    whole = totals.where("first_day IS NULL").drop("first_day")
+    assert_matches_sql(whole, statement("audit_totals"), odd_folder)
+
 
 def totals_by_day(warehouse):
     totals = Counter()
@@ -115,7 +134,7 @@ def totals_by_day(warehouse):
 
 def test_late_rows_redo_only_their_days(inputs, warehouse, odd_folder):
     cutoff = datetime(2024, 3, 30, 12)
-    close_days(late_rows.as_of(inputs, cutoff), warehouse, CHAINS)
+    close_days(late_rows.as_of(inputs, cutoff), warehouse, CHAINS, *ALL_DAYS)
     before = totals_by_day(warehouse)
     untouched = data_files(f"{warehouse.ledger.path}/chain_code=01/day=20240228")
 
@@ -132,3 +151,89 @@ def test_late_rows_redo_only_their_days(inputs, warehouse, odd_folder):
     assert before != after
     assert untouched and untouched <= data_files(warehouse.ledger.path)
     assert_equals_one_whole_close(warehouse, odd_folder)
+
+
+def test_a_stored_day_that_the_calendar_lacks_survives_a_close(spark, inputs, warehouse):
+    warehouse.ledger.append(frame(spark, "ledger_history", [entry(20240310), entry(20240311)]))
+    earlier_calendar = frame(spark, "calendar", [{"day": 20240310}, {"day": 20240311}])
+    close.load_fact(inputs.replacing(calendar=earlier_calendar), warehouse, Programme().scope())
+
+    close_days(inputs, warehouse, "ALPHA", 20240309, 20240311)
+    assert tuples(warehouse.ledger.read(), "day") == [(20240310,)]
+    assert tuples(warehouse.fact.read(), "day_key") == [(20240310,)]
+
+
+def test_a_close_reads_each_feed_at_most_twice(spark, inputs, warehouse):
+    def counting(name, reads):
+        def count(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        return inputs.raw(name).mapInArrow(count, inputs.raw(name).schema)
+
+    reads = {name: spark.sparkContext.accumulator(0) for name in late_rows.FEEDS}
+    watched = inputs.replacing(**{name: counting(name, read) for name, read in reads.items()})
+    close_days(watched, warehouse, CHAINS, *ALL_DAYS)
+    for name, read in reads.items():
+        assert 0 < read.value <= 2 * inputs.raw(name).count(), name
+
+
+def test_the_steps_agree_with_the_close_on_inactive_products(spark, inputs):
+    plan = ClosePlan(inputs)
+
+    def keys(query, condition="true"):
+        return set(tuples(query(spark, plan).where(condition), *LINE_KEY))
+
+    assert plan.loyalty_keys.join(plan.inactive_products, plan.inactive_products.columns).count()
+    assert keys(step_queries.line_facts, "is_valid = 1") == keys(step_queries.valid_lines)
+    promoted = keys(step_queries.redemption_candidates, "is_promoted = 1")
+    assert keys(step_queries.promoted_keys) == promoted
+
+
+def test_a_narrower_trace_gives_the_matching_rows(inputs):
+    whole = trace_tickets(inputs, CHAINS, *ALL_DAYS)
+    matching = whole.where("chain_code = '02' AND day = 20240229")
+    assert_same_rows(trace_tickets(inputs, "BETA", 20240229, 20240229), matching)
+    with pytest.raises(ValueError, match="unknown chain"):
+        trace_tickets(inputs, "GAMMA", *ALL_DAYS)
+
+
+def test_the_fact_can_be_a_catalog_table_and_is_repaired_there(spark, inputs, odd_folder, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), fact=Source("points_fact", "table"))
+    close_days(inputs, warehouse, CHAINS, *ALL_DAYS)
+    assert not (tmp_path / "fact").exists()
+    assert spark.table("points_fact").count() == warehouse.ledger.read().count()
+
+    sound = data_files(warehouse.fact.path.removeprefix("file:") + "/chain_code=02")
+    strays = "VALUES ('01', 20240228), ('01', 20240101)"
+    spark.sql(f"INSERT INTO points_fact (chain_code, day_key) {strays}")
+    for surplus in [(20240101, 1), (20240228, 1)], []:
+        drift = repair_fact(inputs, warehouse).where("missing_rows + surplus_rows > 0")
+        assert tuples(drift, "day_key", "surplus_rows") == surplus
+    assert sound and all(path.exists() for path in sound)
+    assert_equals_one_whole_close(warehouse, odd_folder)
+
+
+def test_a_catalog_table_of_another_layout_is_refused(spark, tmp_path):
+    spark.range(1).write.saveAsTable("someone_elses")
+    with pytest.raises(SchemaError, match="partitioned by"):
+        Warehouse(spark, str(tmp_path), fact=Source("someone_elses", "table"))
+
+
+def test_a_second_month_end_changes_nothing(spark, inputs, warehouse):
+    history = [entry(20231130, points_accrued=10)] * 2 + [entry(20240131, points_redeemed=3)]
+    warehouse.ledger.append(frame(spark, "ledger_history", history))
+    opening = frame(spark, "opening_balances", [{"chain_code": "01", "points": 90}] * 2)
+    plan = ClosePlan(inputs.replacing(opening_balances=opening))
+
+    accounts = tuples(close_month_end(plan, warehouse))
+    assert [row[1:3] + row[5:] for row in accounts[:3]] == [
+        (202311, 1, "90.000", "10.000", 0, "100.000", "2.63"),
+        (202312, 0, "100.000", "0.000", 0, "100.000", "2.63"),
+        (202401, 1, "100.000", "0.000", 3, "97.000", "2.55"),
+    ]
+    written = data_files(warehouse.ledger.path)
+    assert tuples(close_month_end(plan, warehouse)) == accounts
+    assert data_files(warehouse.ledger.path) == written
+    close.check_fact_counts(inputs, warehouse, plan.scope)

@@ -33,6 +33,14 @@ def test_the_day_range_and_the_columns_reach_the_scans(inputs):
         assert not re.search("margin|quantity|cashier|loaded_at", scan)
 
 
+def test_the_chain_and_the_campaign_reach_the_scans(inputs):
+    plan = ClosePlan(inputs, Programme().scope("ALPHA"))
+    for scan in scans_of(plan.accrual, "sales_lines"):
+        assert "StringStartsWith(chain_code,01)" in scan.partition("PushedFilters")[2]
+    (scan,) = scans_of(plan.campaign_discounts, "sales_lines")
+    assert "StringStartsWith(promo_code,900)" in scan.partition("PushedFilters")[2]
+
+
 def test_a_partitioned_feed_is_pruned_by_chain_and_day(inputs, tmp_path):
     feed = inputs.raw("sales_lines").where("day IN (20240301, 20240302)")
     feed.write.partitionBy("chain_code", "day").parquet(f"{tmp_path}/sales_lines")

@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows
 from tillpoints import Inputs, Programme, Warehouse
 from tillpoints.plans.balances import BalanceBook
 from tillpoints.plans.dimensions import add_missing_products
+from tillpoints.plans.erasure import erase_absent_members
 from tillpoints.plans.repair import repair_double_loads
 from tillpoints.quality.validation import FeedTables, validate_pos, validate_sales
 from tillpoints.sources import schemas
@@ -94,3 +95,40 @@ def test_the_first_scan_to_arrive_is_the_accepted_one(spark, tmp_path):
     validate_pos(frame(spark, "pos_lines", scans), stores, calendar, target, Programme())
     assert tuples(target.accepted.read(), "product_code", "loaded_at") == [("P ", early)]
     assert tuples(target.quarantine.read(), "status") == [("repeat",)] * 3
+
+
+def test_balances_stay_whole_across_an_open_month_and_a_correction(spark, tmp_path):
+    def ledger(points_by_day):
+        entries = [entry(day, points_accrued=points) for day, points in points_by_day.items()]
+        return frame(spark, "ledger_history", entries)
+
+    book, mid_month = BalanceBook(spark, str(tmp_path)), {20231205: 1, 20240114: 10}
+    assert book.catch_up(ledger(mid_month)) == [202312, 202401]
+    month_end = mid_month | {20240131: 100}
+    assert book.catch_up(ledger(month_end)) == [202401]
+    assert tuples(book.read(), "balance", "last_day") == [("111.000", 20240131)]
+
+    written = data_files(tmp_path)
+    assert book.catch_up(ledger(month_end)) == []
+    assert not book.merge_month(ledger(month_end), 202401)
+    with pytest.raises(ValueError, match="lacks 202401"):
+        book.merge_month(ledger({20231205: 2}), 202312)
+    assert data_files(tmp_path) == written
+
+    assert book.catch_up(ledger(month_end | {20231205: 2})) == [202312, 202401]
+    assert tuples(book.read(), "balance") == [("112.000",)]
+
+
+def test_ninety_days_away_erase_a_member_and_eighty_nine_do_not(spark, tmp_path):
+    visits = [(20231001, "due"), (20231102, "due"), (20231102, "due"), (20231102, "stays")]
+    visits += [(20231103, "stays"), (20240131, None)]
+    ledger = Warehouse(spark, str(tmp_path)).ledger
+    ledger.append(frame(spark, "ledger_history", [entry(*visit, net=5) for visit in visits]))
+    spared = data_files(f"{ledger.path}/chain_code=01/day=20231103")
+
+    assert erase_absent_members(ledger).chain_days == {("01", 20231001), ("01", 20231102)}
+    expected = [entry(day, None if name == "due" else name, net=5) for day, name in visits]
+    assert_same_rows(ledger.read(), frame(spark, "ledger_history", expected))
+    written = data_files(tmp_path)
+    assert spared <= written and not any(b"due" in path.read_bytes() for path in written)
+    assert not erase_absent_members(ledger).chain_days and data_files(tmp_path) == written

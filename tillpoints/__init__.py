@@ -1,8 +1,9 @@
 """Loyalty-points accounting for retail chains, on Spark."""
 
-from tillpoints.plans.backfill import Backfill
+from tillpoints.plans.backfill import Backfill, MonthlyBackfill
 from tillpoints.plans.close import close_days
 from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.trace import trace_tickets
 from tillpoints.programme import Chain, Programme
 from tillpoints.scope import Scope
 from tillpoints.session import build_session, local_session
@@ -14,6 +15,7 @@ __all__ = [
     "Chain",
     "ClosePlan",
     "Inputs",
+    "MonthlyBackfill",
     "Programme",
     "Scope",
     "Source",
@@ -21,4 +23,5 @@ __all__ = [
     "build_session",
     "close_days",
     "local_session",
+    "trace_tickets",
 ]

@@ -1,4 +1,4 @@
-"""The reports, each run on one folder of Parquet inputs under the default programme."""
+"""The reports, each run on a folder of Parquet inputs or on those of a plan."""
 
 from __future__ import annotations
 
@@ -10,157 +10,162 @@ from tillpoints.analytics import members, oversight, points, sketches, trading
 from tillpoints.analytics.baskets import Baskets
 from tillpoints.functions import rules
 from tillpoints.operators.joins import on_calendar
-from tillpoints.plans.close_plan import ClosePlan
-from tillpoints.programme import DEFAULT_PROGRAMME
+from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.session import new_folder
-from tillpoints.sources.inputs import Inputs
 from tillpoints.sources.tables import Table
 
 COMPARED_RATES = (Decimal("5"), Decimal("7.5"), Decimal("10"), Decimal("15"))
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs.from_folder(spark, data_dir).raw("ledger_history")
+def _ledger(spark: SparkSession, data: Data) -> DataFrame:
+    return ClosePlan.of(spark, data).inputs.raw("ledger_history")
 
 
-def _all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs.from_folder(spark, data_dir).clean("sales_lines")
+def _all_sales(spark: SparkSession, data: Data) -> DataFrame:
+    return ClosePlan.of(spark, data).inputs.clean("sales_lines")
 
 
-def _on_calendar(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    inputs = Inputs.from_folder(spark, data_dir)
+def _on_calendar(spark: SparkSession, data: Data, feed: str) -> DataFrame:
+    inputs = ClosePlan.of(spark, data).inputs
     return on_calendar(inputs.clean(feed), inputs.raw("calendar"))
 
 
-def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_statements(spark: SparkSession, data: Data) -> DataFrame:
     """Every member's monthly points statement, with opening and closing balance."""
-    return points.monthly_statements(_ledger(spark, data_dir))
+    return points.monthly_statements(_ledger(spark, data))
 
 
-def points_liability(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_liability(spark: SparkSession, data: Data) -> DataFrame:
     """Each chain's outstanding points day by day, valued for the books."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
+    inputs = plan.inputs
     ledger, calendar = inputs.raw("ledger_history"), inputs.raw("calendar")
-    return points.points_liability(ledger, calendar, DEFAULT_PROGRAMME)
+    return points.points_liability(ledger, calendar, plan.programme)
 
 
-def chain_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_settlement(spark: SparkSession, data: Data) -> DataFrame:
     """What the chains owe each other per month for points earned in one and spent in another."""
-    return points.chain_settlement(_ledger(spark, data_dir), DEFAULT_PROGRAMME)
+    plan = ClosePlan.of(spark, data)
+    return points.chain_settlement(_ledger(spark, plan), plan.programme)
 
 
-def points_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_aging(spark: SparkSession, data: Data) -> DataFrame:
     """The age of each member's unspent points, when the oldest are spent first."""
-    return points.points_aging(_ledger(spark, data_dir))
+    return points.points_aging(_ledger(spark, data))
 
 
-def overdrawn_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdrawn_spells(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a member had spent more points than the ledger shows them earning."""
-    return points.overdrawn_spells(_ledger(spark, data_dir))
+    return points.overdrawn_spells(_ledger(spark, data))
 
 
-def points_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_expiry(spark: SparkSession, data: Data) -> DataFrame:
     """The points that each member would lose under a 90-day expiry rule."""
-    return points.points_expiry(_ledger(spark, data_dir))
+    return points.points_expiry(_ledger(spark, data))
 
 
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, data: Data) -> DataFrame:
     """Every member's scores from 1 to 5 on recency, frequency and spend."""
-    return members.rfm_scores(_ledger(spark, data_dir))
+    return members.rfm_scores(_ledger(spark, data))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """How many of each month's new members still shop, and redeem, in later months."""
-    return members.cohort_retention(_ledger(spark, data_dir))
+    return members.cohort_retention(_ledger(spark, data))
 
 
-def card_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_households(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer with the household to which shared loyalty cards link them."""
-    return members.card_households(_all_sales(spark, data_dir))
+    return members.card_households(_all_sales(spark, data))
 
 
-def loyalty_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_cube(spark: SparkSession, data: Data) -> DataFrame:
     """Sales, discounts and points by month, region and category, with all subtotals."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = ClosePlan.of(spark, data).inputs
     return trading.loyalty_cube(*map(inputs.raw, ("ledger_history", "stores", "products")))
 
 
-def top_redeemed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_redeemed_products(spark: SparkSession, data: Data) -> DataFrame:
     """The ten products on which most points were spent in each chain and month."""
-    return trading.top_redeemed_products(_ledger(spark, data_dir))
+    return trading.top_redeemed_products(_ledger(spark, data))
 
 
-def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc(spark: SparkSession, data: Data) -> DataFrame:
     """Products classed by their cumulative share of the points issued."""
-    return trading.product_abc(_ledger(spark, data_dir))
+    return trading.product_abc(_ledger(spark, data))
 
 
-def identified_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def identified_share_trend(spark: SparkSession, data: Data) -> DataFrame:
     """The members' share of each store's net sales, daily and over the last 28 days."""
-    return trading.identified_share_trend(_ledger(spark, data_dir))
+    return trading.identified_share_trend(_ledger(spark, data))
 
 
-def earn_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def earn_rate_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """The points issued, and their cost, under other amounts per point."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return trading.earn_rate_comparison(plan.sales, COMPARED_RATES, plan.programme)
 
 
-def promotion_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_margins(spark: SparkSession, data: Data) -> DataFrame:
     """Sales, discount and margin per kind of promotion."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return trading.promotion_margins(plan.sales, plan.programme)
 
 
-def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """The products that share three or more baskets, with their lift."""
-    return Baskets(_all_sales(spark, data_dir)).pairs()
+    return Baskets(_all_sales(spark, data)).pairs()
 
 
-def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_baskets(spark: SparkSession, data: Data) -> DataFrame:
     """The sets of two to four products that members often buy together."""
-    return Baskets(_all_sales(spark, data_dir).where(rules.is_member(DEFAULT_PROGRAMME))).bundles()
+    plan = ClosePlan.of(spark, data)
+    return Baskets(_all_sales(spark, plan).where(rules.is_member(plan.programme))).bundles()
 
 
-def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_matching(spark: SparkSession, data: Data) -> DataFrame:
     """Each member's return with their latest earlier purchase of the product."""
-    return oversight.match_returns(_on_calendar(spark, data_dir, "sales_lines"), DEFAULT_PROGRAMME)
+    plan = ClosePlan.of(spark, data)
+    return oversight.match_returns(_on_calendar(spark, plan, "sales_lines"), plan.programme)
 
 
-def card_overuse(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_overuse(spark: SparkSession, data: Data) -> DataFrame:
     """The loyalty cards shown on five or more tickets within an hour."""
-    return oversight.overused_cards(_on_calendar(spark, data_dir, "sales_lines"))
+    return oversight.overused_cards(_on_calendar(spark, data, "sales_lines"))
 
 
-def cashier_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cashier_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """Each cashier's rate of redemption tickets against that of their colleagues."""
-    return oversight.cashier_outliers(_on_calendar(spark, data_dir, "pos_lines"), DEFAULT_PROGRAMME)
+    plan = ClosePlan.of(spark, data)
+    return oversight.cashier_outliers(_on_calendar(spark, plan, "pos_lines"), plan.programme)
 
 
-def redemption_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def redemption_audit_sample(spark: SparkSession, data: Data) -> DataFrame:
     """Five redemption tickets per store and month, drawn at random for auditors."""
-    return oversight.audit_sample(_ledger(spark, data_dir))
+    return oversight.audit_sample(_ledger(spark, data))
 
 
-def approx_member_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_member_reach(spark: SparkSession, data: Data) -> DataFrame:
     """Store a sketch per chain and day, and estimate daily and 28-day members from them."""
     stored = Table(spark, new_folder(spark, "member_sketches"), sketches.MEMBER_SKETCHES)
-    stored.replace(sketches.daily_member_sketches(_ledger(spark, data_dir)))
+    stored.replace(sketches.daily_member_sketches(_ledger(spark, data)))
     return sketches.member_reach(stored.read())
 
 
-def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticket_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated spread of members' ticket totals per store and month."""
-    sales = _on_calendar(spark, data_dir, "sales_lines")
-    return sketches.ticket_quantiles(sales, DEFAULT_PROGRAMME)
+    plan = ClosePlan.of(spark, data)
+    sales = _on_calendar(spark, plan, "sales_lines")
+    return sketches.ticket_quantiles(sales, plan.programme)
 
 
-def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_products(spark: SparkSession, data: Data) -> DataFrame:
     """The products that dominate each chain's sales lines, with estimated counts."""
-    in_programme = DEFAULT_PROGRAMME.scope().row_filter()
-    return sketches.heavy_products(_all_sales(spark, data_dir).where(in_programme))
+    plan = ClosePlan.of(spark, data)
+    in_programme = plan.scope.row_filter()
+    return sketches.heavy_products(_all_sales(spark, plan).where(in_programme))
 
 
-def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_store_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated number of members that each two stores share."""
-    return sketches.store_overlap(_ledger(spark, data_dir))
+    return sketches.store_overlap(_ledger(spark, data))

@@ -1,4 +1,4 @@
-"""The ready-made queries, by name. Each takes a session and a folder of Parquet inputs."""
+"""The ready-made queries, by name. Each takes a session, and a folder of inputs or a plan."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from tillpoints.analytics import queries as analytics
 from tillpoints.models import queries as models
 from tillpoints.plans import queries as close
 from tillpoints.plans import step_queries as steps
+from tillpoints.plans.close_plan import Data
 from tillpoints.quality import queries as quality
 from tillpoints.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES: dict[str, Callable[[SparkSession, Data], DataFrame]] = {
     name: function
     for module in (close, steps, quality, analytics, models, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)

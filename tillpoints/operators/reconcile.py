@@ -21,6 +21,7 @@ def _promotion_marks(sales: DataFrame, programme: Programme) -> DataFrame:
     campaign = rules.is_campaign(programme)
     return sales.select(
         *LINE_KEY,
+        "customer_type",
         flag(rules.is_loyalty_promo(programme)).alias("is_loyalty_promo"),
         flag(campaign).alias("is_campaign"),
         F.when(campaign, F.col("discount")).alias("campaign_discount"),
@@ -48,12 +49,31 @@ def promoted_keys(sales: DataFrame, programme: Programme) -> DataFrame:
     return _promotion_marks(promoted, programme).groupBy(LINE_KEY).agg(*_summed_promotions())
 
 
+def sales_digest(sales: DataFrame, programme: Programme) -> DataFrame:
+    """What a close must know before it can book any line, from one pass over the sales feed.
+
+    The rows with a ticket id are the `promoted_keys`. All other sales shrink to one row per product
+    and day. ``customer_type`` is that of members if one of them bought, and null otherwise.
+    """
+    promoted_ticket = F.when(is_set("is_loyalty_promo") | is_set("is_campaign"), F.col("ticket_id"))
+    member_type = F.max(F.when(rules.is_member(programme), F.col("customer_type")))
+    marks = _promotion_marks(sales, programme).withColumn("ticket_id", promoted_ticket)
+    return marks.groupBy(LINE_KEY).agg(*_summed_promotions(), member_type.alias("customer_type"))
+
+
+def reconciled_keys(promoted: DataFrame, inactive: DataFrame) -> DataFrame:
+    """The `promoted_keys` as a close counts them: the loyalty promotion needs an active product."""
+    counts = flag(is_set("is_loyalty_promo") & is_set("is_active"))
+    marked = mark_active(promoted, inactive).withColumn("is_loyalty_promo", counts)
+    return marked.where(is_set("is_loyalty_promo") | is_set("is_campaign")).drop("is_active")
+
+
 def line_facts(promoted: DataFrame, scans: DataFrame, programme: Programme) -> DataFrame:
     """One row per line key that is among the `promoted_keys` or has evidence at the till.
 
     ``is_valid`` marks a loyalty promotion that the till confirms. The till's figures are 0
-    without evidence, and so is ``campaign_discount`` without a campaign line. Both feeds are
-    reduced in a single aggregation, and the other line keys, nine in ten, go no further.
+    without evidence, and so is ``campaign_discount`` without a campaign line. The ``scans`` get
+    sorted, so those of other line keys, nine in ten, are best left out beforehand.
     """
     # Picking the largest figures makes Spark sort, and a leading hash is far quicker to sort by.
     facts = (

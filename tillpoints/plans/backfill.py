@@ -3,19 +3,31 @@
 from __future__ import annotations
 
 import logging
+from itertools import groupby
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillpoints.functions.days import month_of
+from tillpoints.functions.money import total
+from tillpoints.operators.joins import on_calendar, stack
 from tillpoints.plans.close import check_fact_counts, load_fact, post_ledger
 from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.late_rows import FEEDS
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
 from tillpoints.session import literal_rows
 from tillpoints.sources.inputs import Inputs
-from tillpoints.sources.schemas import INT, TEXT, schema_of
-from tillpoints.sources.tables import Table, Warehouse
+from tillpoints.sources.schemas import AUDIT, INT, TEXT, schema_of
+from tillpoints.sources.tables import DailyTable, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 PROGRESS = schema_of(chain_code=TEXT, first_day=INT, last_day=INT, target=TEXT)
+TOTALS = schema_of(first_day=INT, **{field.name: field.dataType for field in AUDIT})
+TARGETS = ("ledger", "fact")
+
+_COUNTS = ("line_count", "zero_basis_days", "no_control_days")
 
 # A chain code, a first and a last day, and the table that the step writes.
 Step = tuple[str, int, int, str]
@@ -26,7 +38,8 @@ class Backfill:
 
     Each piece is two steps, its ledger write and its fact write. A step is recorded after it
     ends, and replaces its own days when repeated, so a stop at any point neither loses nor
-    doubles rows. Progress is kept under ``name``; a new name closes the same days afresh.
+    doubles rows. Progress and each piece's audit totals are kept under ``name``; a new name closes
+    the same days afresh.
     """
 
     def __init__(
@@ -47,19 +60,22 @@ class Backfill:
         self.scope = scope
         self.days_per_piece = days_per_piece
         self.programme = programme
-        self.progress = Table(warehouse.spark, f"{warehouse.folder}/backfills/{name}", PROGRESS)
+        spark, folder = warehouse.spark, warehouse.folder
+        self.progress = Table(spark, f"{folder}/backfills/{name}", PROGRESS)
+        self.totals = DailyTable(spark, f"{folder}/backfill_totals/{name}", TOTALS, "first_day")
+
+    def pieces(self) -> list[tuple[int, int]]:
+        """The first and last calendar day of each piece, in order."""
+        days, size = self._calendar_days(), self.days_per_piece
+        return [(days[at], days[at : at + size][-1]) for at in range(0, len(days), size)]
 
     def pending(self) -> list[Step]:
         """The steps that the stored progress does not show as done, in running order."""
-        calendar = ClosePlan(self.inputs, self.scope, self.programme).days
-        days = sorted(row.day for row in calendar.collect())
-        size = self.days_per_piece
-        pieces = [days[start : start + size] for start in range(0, len(days), size)]
         steps = [
-            (chain_code, piece[0], piece[-1], target)
-            for piece in pieces
+            (chain_code, *piece, target)
+            for piece in self.pieces()
             for chain_code in self.scope.chain_codes
-            for target in ("ledger", "fact")
+            for target in TARGETS
         ]
         done = {tuple(row) for row in self.progress.read().collect()}
         return [step for step in steps if step not in done]
@@ -68,13 +84,52 @@ class Backfill:
         """Run the pending steps, or only the first few to fit a time slot; return those run."""
         steps = self.pending()[:max_steps]
         for step in steps:
-            chain_code, first_day, last_day, target = step
-            piece = Scope((chain_code,), first_day, last_day)
-            if target == "ledger":
-                post_ledger(ClosePlan(self.inputs, piece, self.programme), self.warehouse)
-            else:
-                load_fact(self.inputs, self.warehouse, piece)
-                check_fact_counts(self.inputs, self.warehouse, piece)
+            self._take(*step)
             self.progress.append(literal_rows(self.inputs.spark, [step], PROGRESS.simpleString()))
             log.info("backfill step %s is done", step)
         return steps
+
+    def redo(self, chain_code: str, day: int) -> None:
+        """Close again the chain's piece that holds a day, replacing its rows and its totals."""
+        holding = [piece for piece in self.pieces() if piece[0] <= day <= piece[1]]
+        if not holding or chain_code not in self.scope.chain_codes:
+            raise ValueError(f"{chain_code}/{day} is in no piece of this backfill")
+        for target in TARGETS:
+            self._take(chain_code, *holding[0], target)
+
+    def sign_off(self) -> DataFrame:
+        """The audit totals of each piece so far, and each chain's sums with no ``first_day``."""
+        pieces = self.totals.read()
+        sums = [
+            (total(name) if name in _COUNTS else F.sum(name).cast(kind)).alias(name)
+            for name, kind in pieces.drop("chain_code", "first_day").dtypes
+        ]
+        chains = literal_rows(self.inputs.spark, zip(self.scope.chain_codes), "chain_code string")
+        rows = stack(pieces, pieces.drop("first_day"), chains)
+        return rows.groupBy("chain_code", "first_day").agg(*sums)
+
+    def _calendar_days(self) -> list[int]:
+        calendar = ClosePlan(self.inputs, self.scope, self.programme).days
+        return sorted(row.day for row in calendar.collect())
+
+    def _take(self, chain_code: str, first_day: int, last_day: int, target: str) -> None:
+        piece = Scope((chain_code,), first_day, last_day)
+        if target == "ledger":
+            post_ledger(ClosePlan(self.inputs, piece, self.programme), self.warehouse)
+            audit = self.warehouse.audit.read()
+            self.totals.overwrite_days(audit.withColumn("first_day", F.lit(first_day)))
+        else:
+            load_fact(self.inputs, self.warehouse, piece)
+            check_fact_counts(self.inputs, self.warehouse, piece)
+
+
+class MonthlyBackfill(Backfill):
+    """A backfill whose pieces are the months in which either feed has a row on a calendar day."""
+
+    def pieces(self) -> list[tuple[int, int]]:
+        plan = ClosePlan(self.inputs, self.scope, self.programme)
+        feeds = stack(*(self.inputs.raw(feed).select("day") for feed in FEEDS))
+        traded = on_calendar(feeds.where(self.scope.day_filter()), plan.days)
+        months = {month for (month,) in traded.select(month_of("day")).distinct().collect()}
+        by_month = (list(days) for _, days in groupby(self._calendar_days(), lambda d: d // 100))
+        return [(days[0], days[-1]) for days in by_month if days[0] // 100 in months]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +24,43 @@ BALANCES = schema_of(
 )
 
 
+def _member_entries(ledger: DataFrame) -> DataFrame:
+    return ledger.where(F.col("customer_id").isNotNull())
+
+
+def _contents(ledger: DataFrame) -> dict[int, str]:
+    """Per month, a count and a checksum of its members' entries, whatever their order."""
+    nulls = (F.isnull(name) for name in ledger.columns)
+    row_hash = F.xxhash64(*ledger.columns, *nulls).cast("decimal(20,0)")
+    checksum = F.sum(F.when(F.col("customer_id").isNotNull(), row_hash))
+    months = ledger.groupBy("month").agg(F.count("customer_id"), checksum).collect()
+    return {month: f"{count} {added}" for month, count, added in months}
+
+
+def _brought_forward(balances: DataFrame, entries: DataFrame) -> DataFrame:
+    movements = entries.distinct().select(
+        "customer_id",
+        "points_accrued",
+        "points_redeemed",
+        F.col("day").alias("first_day"),
+        F.col("day").alias("last_day"),
+    )
+    accrued, redeemed = total("points_accrued", MILLI), total("points_redeemed")
+    return stack(balances, movements).groupBy("customer_id").agg(
+        accrued.alias("points_accrued"),
+        redeemed.alias("points_redeemed"),
+        (accrued - redeemed).cast(MILLI).alias("balance"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+
+
 class BalanceBook:
     """Members' balances over both chains, as of the end of each applied month.
 
-    Merging a month writes the folder ``month=<yyyyMM>`` from the one before it. The write's own
-    success marker is the record that the month was applied, so balances and record cannot
-    disagree after a crash.
+    Merging a month writes the folder ``month=<yyyyMM>`` from the one before it, and then seals it
+    with a hash of all entries up to that month's end. A month whose seal is missing or no longer
+    fits is merged again, so a crash, an open month or a corrected day costs no points.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -43,39 +77,45 @@ class BalanceBook:
         return self._as_of(max(self.applied_months(), default=0)).read()
 
     def merge_month(self, ledger: DataFrame, month: int) -> bool:
-        """Add one month of the ledger; return False, changing nothing, if it was added before.
+        """Add one month of the ledger; return False, changing nothing, if it is as it was added.
 
-        Identical entries count once. Months must come in ascending order, and fully closed:
-        entries posted to a month after it was applied are not picked up.
+        Identical entries count once, and new months must come in ascending order. A month that has
+        changed is added anew to the one before it, and so are the applied months after it, which
+        ``ledger`` must then hold too.
         """
         applied = self.applied_months()
-        if month in applied:
-            return False
-        if applied and month < applied[-1]:
+        later = [other for other in applied if other > month]
+        if later and month not in applied:
             raise ValueError(f"month {month} comes before {applied[-1]}, which is already applied")
-        entries = ledger.where((F.col("month") == month) & F.col("customer_id").isNotNull())
-        movements = entries.distinct().select(
-            "customer_id",
-            "points_accrued",
-            "points_redeemed",
-            F.col("day").alias("first_day"),
-            F.col("day").alias("last_day"),
-        )
-        accrued, redeemed = total("points_accrued", MILLI), total("points_redeemed")
-        merged = stack(self.read(), movements).groupBy("customer_id").agg(
-            accrued.alias("points_accrued"),
-            redeemed.alias("points_redeemed"),
-            (accrued - redeemed).cast(MILLI).alias("balance"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-        self._as_of(month).replace(merged)
-        return True
+        contents = {month: ""} | _contents(ledger.where(F.col("month").isin(month, *later)))
+        return month in self._merge_changed(ledger, contents)
 
     def catch_up(self, ledger: DataFrame) -> list[int]:
-        """Merge every month of the ledger that is not applied yet, and return those months."""
-        months = sorted(row.month for row in ledger.select("month").distinct().collect())
-        return [month for month in months if self.merge_month(ledger, month)]
+        """Merge the ledger from its first new or changed month on, and return the months merged."""
+        return self._merge_changed(ledger, _contents(ledger))
+
+    def _merge_changed(self, ledger: DataFrame, contents: dict[int, str]) -> list[int]:
+        months = sorted({*contents, *self.applied_months()})
+        seal, due = "", {}
+        for before, month in pairwise([0, *months]):
+            stored_seal = self._seal(month)
+            if month in contents:
+                seal = hashlib.sha256(f"{seal} {contents[month]}".encode()).hexdigest()[:32]
+            elif due:
+                raise ValueError(f"month {min(due)} has changed, but the ledger lacks {month}")
+            else:
+                seal = stored_seal
+            if seal != stored_seal:
+                due[month] = before, seal
+        for month, (before, seal) in due.items():
+            entries = _member_entries(ledger).where(F.col("month") == month)
+            self._as_of(month).replace(_brought_forward(self._as_of(before).read(), entries))
+            files.mark(self.spark, f"{self._as_of(month).path}/_applied/seal={seal}")
+        return list(due)
+
+    def _seal(self, month: int) -> str:
+        marks = f"{self._as_of(month).path}/_applied"
+        return "".join(files.partition_values(self.spark, marks, "seal"))
 
     def _as_of(self, month: int) -> Table:
         return Table(self.spark, f"{self.path}/month={month}", BALANCES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillpoints.operators import ledger
 from tillpoints.operators.joins import fits_broadcast, on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
-from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.close_plan import ClosePlan, PublishingPlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
 from tillpoints.session import run_together
@@ -39,21 +40,25 @@ def close_days(
     inputs: Inputs,
     warehouse: Warehouse,
     chain: str | Iterable[str],
-    first_day: int | None = None,
-    last_day: int | None = None,
+    first_day: int,
+    last_day: int,
     *,
     programme: Programme = DEFAULT_PROGRAMME,
     append: bool = False,
 ) -> DataFrame:
     """Close a chain, or several in one pass, over an inclusive range of calendar days.
 
-    The run replaces its own chain-days in the ledger and the fact, so repeating it changes
-    nothing. With ``append`` it adds its entries to those already in the ledger instead. An
-    unknown chain, an impossible day or a faulty input fails before anything is written.
+    The run replaces those chain-days in the ledger and the fact, so repeating it changes nothing.
+    A calendar day that the feeds no longer hold is cleared, which is why both ends of the range
+    must be given; a day that the calendar lacks is left as it is. With ``append`` the run adds its
+    entries to those already in the ledger instead. An unknown chain, an impossible day or a faulty
+    input fails before anything is written.
 
     Returns:
         The run's audit totals, one row per chain.
     """
+    if first_day is None or last_day is None:
+        raise ValueError("a close needs a first and a last day")
     scope = programme.scope(chain, first_day, last_day)
     return run_close(ClosePlan(inputs, scope, programme), warehouse, append=append)
 
@@ -74,19 +79,22 @@ def post_ledger(plan: ClosePlan, warehouse: Warehouse, *, append: bool = False)
     run_together(spark, *(partial(plan.inputs.raw, name) for name in CLOSE_INPUTS))
 
     log.info("storing the snapshot, accrual and redemption of %s", plan.scope)
-    snapshot, accrual, redemption = run_together(
-        spark,
-        partial(store_snapshot, plan, warehouse),
-        partial(store_accrual, plan, warehouse),
-        partial(store_redemption, plan, warehouse),
-    )
+    with ExitStack() as caches:
+        plan = PublishingPlan(plan, warehouse.snapshot, caches)
+        snapshot, accrual, redemption, _ = run_together(
+            spark,
+            lambda: plan.snapshot,
+            partial(store_accrual, plan, warehouse),
+            partial(store_redemption, plan, warehouse),
+            lambda: (plan.loyalty_keys, plan.control_totals),
+        )
 
     log.info("posting %s to the ledger", plan.scope)
     entries = ledger.ledger_entries(accrual, redemption)
     if append:
         post = partial(warehouse.ledger.append, entries)
     else:
-        post = partial(warehouse.ledger.replace_days, entries, plan.scope)
+        post = partial(warehouse.ledger.replace_days, entries, plan.scope, plan.days)
     chain_codes = plan.scope.chain_codes
     audit = ledger.audit_totals(chain_codes, snapshot, accrual, redemption, plan.day_totals)
     run_together(spark, post, partial(warehouse.audit.replace, audit))
@@ -124,7 +132,7 @@ def load_fact(
         # With broadcast dimensions the rows keep the ledger's layout, and need no shuffle at all.
         fact = replace(fact, rebalance=not all(map(fits_broadcast, dimensions)))
     due = on_calendar(entries.where(scope.row_filter()), inputs.raw("calendar"))
-    fact.replace_days(ledger.fact_rows(due, *dimensions), scope)
+    fact.replace_days(ledger.fact_rows(due, *dimensions), scope, inputs.raw("calendar"))
 
 
 def check_fact_counts(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> None:

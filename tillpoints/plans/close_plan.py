@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import wraps
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoints.functions.codes import is_set
+from tillpoints.functions.codes import is_set, may_be_any, unpadded
 from tillpoints.operators import ledger, reconcile, redemption, sales, till
-from tillpoints.operators.joins import for_lookup, lookup, measured, on_calendar
-from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY
+from tillpoints.operators.joins import for_lookup, lookup, measured, on_calendar, stack
+from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET_LINE
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
-from tillpoints.session import materialize
+from tillpoints.session import cached, materialize
 from tillpoints.sources.inputs import Inputs
+from tillpoints.sources.tables import Table
 
 
 def _table(build: Callable[[ClosePlan], DataFrame]) -> property:
@@ -55,6 +57,18 @@ class ClosePlan:
         """The close of all chains over the whole calendar, from one folder of Parquet inputs."""
         return cls(Inputs.from_folder(spark, folder))
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> ClosePlan:
+        """The plan that a ready-made query was given, or that of the folder it was given."""
+        return data if isinstance(data, ClosePlan) else cls.from_folder(spark, data)
+
+    def chains_and_days(self) -> tuple[list[str], int, int]:
+        """The scope's chain names, and its first and last calendar day; any day if it has none."""
+        names = [each.name for each in self.programme.chains if each.code in self.scope.chain_codes]
+        first_day, last_day = self.days.agg(F.min("day"), F.max("day")).first()
+        idle_day = self.scope.first_day or self.scope.last_day or 19700101
+        return names, first_day or idle_day, last_day or idle_day
+
     @_table
     def days(self) -> DataFrame:
         """The calendar days in scope. A day that the calendar lacks is never closed."""
@@ -64,7 +78,12 @@ class ClosePlan:
     @_table
     def sales(self) -> DataFrame:
         """The sales feed's rows in scope."""
-        feed = self.inputs.clean("sales_lines")
+        return self._sales_where(F.lit(True))
+
+    def _sales_where(self, as_stored: Column) -> DataFrame:
+        """Tests of the stored values reach the files, where tests of trimmed ones do not."""
+        in_chains = may_be_any("chain_code", self.scope.chain_codes)
+        feed = unpadded(self.inputs.raw("sales_lines").where(in_chains & as_stored))
         return on_calendar(feed.where(self.scope.row_filter()), self.days)
 
     @_table
@@ -116,7 +135,9 @@ class ClosePlan:
     @_table
     def campaign_discounts(self) -> DataFrame:
         """The campaign discount per line key."""
-        return sales.campaign_discounts(self.sales, self.programme)
+        promoted = may_be_any("promo_code", self.programme.campaign_promos)
+        listed = may_be_any("product_code", self.programme.campaign_products)
+        return sales.campaign_discounts(self._sales_where(promoted & listed), self.programme)
 
     @_table
     def accrual(self) -> DataFrame:
@@ -136,7 +157,9 @@ class ClosePlan:
     @_table
     def line_facts(self) -> DataFrame:
         """Promotions and till figures of the line keys that have any."""
-        return reconcile.line_facts(self.promoted_keys, self.scans, self.programme)
+        keys = measured(stack(self.promoted_keys, till.evidence_keys(self.scans)))
+        scanned = lookup(self.scans, keys, LINE_KEY, "left_semi")
+        return reconcile.line_facts(keys, scanned, self.programme)
 
     @_table
     def enriched_lines(self) -> DataFrame:
@@ -154,15 +177,20 @@ class ClosePlan:
         scanned = lookup(self.scans, self.loyalty_keys, LINE_KEY, "left_semi")
         return reconcile.line_facts(self.loyalty_keys, scanned, self.programme)
 
+    @_table
+    def loyalty_lines(self) -> DataFrame:
+        """The ticket lines of those keys alone, from only their sales."""
+        sold = lookup(self.sales, self.loyalty_keys, LINE_KEY, "left_semi")
+        return sales.ticket_lines(sold, self.inactive_products, self.programme)
+
     @_table
     def valid_lines(self) -> DataFrame:
         """The enriched lines with a confirmed loyalty promotion.
 
         They are materialized, because both the basis and the allocation read them.
         """
-        sold = lookup(self.sales, self.loyalty_keys, LINE_KEY, "left_semi")
-        lines = sales.ticket_lines(sold, self.inactive_products, self.programme)
-        return materialize(reconcile.enrich(lines, self.loyalty_facts).where(is_set("is_valid")))
+        enriched = reconcile.enrich(self.loyalty_lines, self.loyalty_facts)
+        return materialize(enriched.where(is_set("is_valid")))
 
     @_table
     def control_amounts(self) -> DataFrame:
@@ -207,3 +235,54 @@ class ClosePlan:
         return ledger.audit_totals(
             self.scope.chain_codes, self.snapshot, self.accrual, self.redemption, self.day_totals
         )
+
+
+# What a ready-made query runs on: a folder of Parquet inputs, taken whole and under the default
+# programme, or a plan that names the inputs, chains, days and programme.
+Data = str | ClosePlan
+
+
+class PublishingPlan(ClosePlan):
+    """The same tables for a run that needs them all, and so reads each feed only twice.
+
+    The sales feed gives its digest and its ticket lines, which stay cached until ``caches`` is
+    closed. The till feed gives the snapshot, which is stored and then stands in for it.
+    """
+
+    def __init__(self, plan: ClosePlan, stored_snapshot: Table, caches: ExitStack) -> None:
+        super().__init__(plan.inputs, plan.scope, plan.programme)
+        self._stored_snapshot = stored_snapshot
+        self._caches = caches
+
+    @_table
+    def sales_digest(self) -> DataFrame:
+        """The promoted line keys, and the products sold in each chain and day."""
+        return materialize(reconcile.sales_digest(self.sales, self.programme))
+
+    @_table
+    def sold_products(self) -> DataFrame:
+        return sales.sold_products(self.sales_digest, self.inputs.clean("products"), self.programme)
+
+    @_table
+    def promoted_keys(self) -> DataFrame:
+        return self.sales_digest.where(F.col("ticket_id").isNotNull()).drop("customer_type")
+
+    @_table
+    def ticket_lines(self) -> DataFrame:
+        lines = sales.ticket_lines(self.sales, self.inactive_products, self.programme)
+        booked = lines.select(*TICKET_LINE, "gross", "net", "loyalty_discount", "ticket_points")
+        return self._caches.enter_context(cached(booked))
+
+    @_table
+    def loyalty_lines(self) -> DataFrame:
+        return lookup(self.ticket_lines, self.loyalty_keys, LINE_KEY, "left_semi")
+
+    @_table
+    def snapshot(self) -> DataFrame:
+        self._stored_snapshot.replace(till.snapshot(self.scans))
+        return self._stored_snapshot.read()
+
+    @_table
+    def loyalty_facts(self) -> DataFrame:
+        scanned = lookup(self.snapshot, self.loyalty_keys, LINE_KEY, "left_semi")
+        return reconcile.line_facts(self.loyalty_keys, scanned, self.programme)

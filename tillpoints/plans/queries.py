@@ -1,7 +1,7 @@
-"""The close, its tables and its upkeep, each run on one folder of Parquet inputs.
+"""The close, its tables and its upkeep, each run on a folder of Parquet inputs or on a plan.
 
-Every function covers all chains over the whole calendar. Those that store tables do so in a new
-folder under ``spark.checkpoint.dir`` and return what they read back.
+A folder is taken with all its chains over the whole calendar. Functions that store tables do so in
+a new folder under ``spark.checkpoint.dir`` and return what they read back.
 """
 
 from __future__ import annotations
@@ -13,73 +13,76 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoints.functions.days import month_of
 from tillpoints.functions.money import MILLI, MONEY
 from tillpoints.operators import diagnostics, reconcile, redemption
 from tillpoints.operators.joins import stack
 from tillpoints.operators.keys import CHAIN_DAY, TICKET_LINE
 from tillpoints.plans import close, late_rows
-from tillpoints.plans.backfill import Backfill
+from tillpoints.plans.backfill import Backfill, MonthlyBackfill
 from tillpoints.plans.balances import BalanceBook
-from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.plans.dimensions import add_missing_products
+from tillpoints.plans.erasure import erase_absent_members
+from tillpoints.plans.month_end import close_month_end
 from tillpoints.plans.repair import repair_double_loads
-from tillpoints.programme import DEFAULT_PROGRAMME
+from tillpoints.plans.trace import trace_tickets
 from tillpoints.scope import Scope
-from tillpoints.session import literal_rows, materialize, new_folder, run_together
+from tillpoints.session import literal_rows, new_folder, run_together
 from tillpoints.sources import schemas
-from tillpoints.sources.inputs import Inputs
 from tillpoints.sources.tables import Table, Warehouse
 
-_CHAIN_NAMES = [chain.name for chain in DEFAULT_PROGRAMME.chains]
-
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
-def loyalty_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_day_close(spark: SparkSession, data: Data) -> DataFrame:
     """Run the whole close into an empty warehouse and return the stored ledger."""
-    warehouse = _new_warehouse(spark)
-    close.close_days(Inputs.from_folder(spark, data_dir), warehouse, _CHAIN_NAMES)
+    plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
+    close.close_days(plan.inputs, warehouse, *plan.chains_and_days(), programme=plan.programme)
     return warehouse.ledger.read()
 
 
-def pos_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """Store the cleaned till feed, with rebuilt ticket ids and evidence of redemption."""
-    return close.store_snapshot(ClosePlan.from_folder(spark, data_dir), _new_warehouse(spark))
+    return close.store_snapshot(ClosePlan.of(spark, data), _new_warehouse(spark))
 
 
-def points_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_accrual(spark: SparkSession, data: Data) -> DataFrame:
     """Store the points that each product of each ticket earned."""
-    stored = close.store_accrual(ClosePlan.from_folder(spark, data_dir), _new_warehouse(spark))
+    stored = close.store_accrual(ClosePlan.of(spark, data), _new_warehouse(spark))
     return stored.drop("line_count")
 
 
-def points_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_redemption(spark: SparkSession, data: Data) -> DataFrame:
     """Store the confirmed redemptions, with discounts scaled to the control totals."""
-    return close.store_redemption(ClosePlan.from_folder(spark, data_dir), _new_warehouse(spark))
+    return close.store_redemption(ClosePlan.of(spark, data), _new_warehouse(spark))
 
 
-def strict_evidence_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_evidence_redemption(spark: SparkSession, data: Data) -> DataFrame:
     """The redemptions that remain if the till must show the promotion or spent points."""
-    strict = replace(DEFAULT_PROGRAMME, require_till_evidence=True)
-    return ClosePlan(Inputs.from_folder(spark, data_dir), programme=strict).redemption
+    plan = ClosePlan.of(spark, data)
+    strict = replace(plan.programme, require_till_evidence=True)
+    return ClosePlan(plan.inputs, plan.scope, strict).redemption
 
 
 def ledger_append(
-    spark: SparkSession, data_dir: str, rerun: tuple[str, int, int] = ("BETA", 20240228, 20240312)
+    spark: SparkSession, data: Data, rerun: tuple[str, int, int] = ("BETA", 20240228, 20240312)
 ) -> DataFrame:
     """Append each chain's close and then a rerun to the history; total the ledger per day.
 
     Appending never touches stored rows, so the days of the rerun end up stored twice.
     """
-    inputs, ledger = Inputs.from_folder(spark, data_dir), _new_warehouse(spark).ledger
+    plan = ClosePlan.of(spark, data)
+    inputs, ledger = plan.inputs, _new_warehouse(spark).ledger
     ledger.append(inputs.raw("ledger_history"))
 
     def entries_of(scope: Scope) -> DataFrame:
-        return ClosePlan(inputs, scope).ledger
+        return ClosePlan(inputs, scope, plan.programme).ledger
 
-    scopes = [*map(DEFAULT_PROGRAMME.scope, _CHAIN_NAMES), DEFAULT_PROGRAMME.scope(*rerun)]
+    scopes = [replace(plan.scope, chain_codes=(code,)) for code in plan.scope.chain_codes]
+    scopes.append(plan.programme.scope(*rerun))
     # The runs are prepared side by side, but a table takes one writer at a time.
     for entries in run_together(spark, *(partial(entries_of, scope) for scope in scopes)):
         ledger.append(entries)
@@ -96,53 +99,91 @@ def ledger_append(
     )
 
 
-def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_load(spark: SparkSession, data: Data) -> DataFrame:
     """Load the warehouse fact from the ledger history and return the stored fact."""
-    inputs, warehouse = Inputs.from_folder(spark, data_dir), _new_warehouse(spark)
-    close.load_fact(inputs, warehouse, DEFAULT_PROGRAMME.scope(), inputs.raw("ledger_history"))
+    plan = ClosePlan.of(spark, data)
+    warehouse = _new_warehouse(spark)
+    close.load_fact(plan.inputs, warehouse, plan.scope, plan.inputs.raw("ledger_history"))
     return warehouse.fact.read()
 
 
 def late_rows_reload(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 25)
+    spark: SparkSession, data: Data, cutoff: datetime = datetime(2024, 3, 25)
 ) -> DataFrame:
     """Close as of a cut-off, redo the days that later rows touch, and report what changed."""
-    inputs, warehouse = Inputs.from_folder(spark, data_dir), _new_warehouse(spark)
-    close.close_days(late_rows.as_of(inputs, cutoff), warehouse, _CHAIN_NAMES)
-    return late_rows.reload_late_days(inputs, warehouse, cutoff)
+    plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
+    on_time = ClosePlan(late_rows.as_of(plan.inputs, cutoff), plan.scope, plan.programme)
+    close.run_close(on_time, warehouse)
+    return late_rows.reload_late_days(plan.inputs, warehouse, cutoff, plan.programme)
 
 
-def close_restart(spark: SparkSession, data_dir: str, days_per_piece: int = 731) -> DataFrame:
+def close_restart(spark: SparkSession, data: Data, days_per_piece: int = 731) -> DataFrame:
     """Backfill in two sittings and return the stored fact.
 
     The first sitting ends between the second piece's ledger write and its fact write. The second
     knows only what was stored, and finishes the work.
     """
-    folder, scope = new_folder(spark, "warehouse"), DEFAULT_PROGRAMME.scope()
+    plan = ClosePlan.of(spark, data)
+    folder = new_folder(spark, "warehouse")
     for max_steps in (3, None):
-        inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse(spark, folder)
-        Backfill("calendar", inputs, warehouse, scope, days_per_piece).run(max_steps)
+        warehouse = Warehouse(spark, folder)
+        backfill = Backfill(
+            "all", plan.inputs, warehouse, plan.scope, days_per_piece, plan.programme
+        )
+        backfill.run(max_steps)
     return warehouse.fact.read()
 
 
-def double_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_signoff(spark: SparkSession, data: Data) -> DataFrame:
+    """Backfill month by month, close the first piece again, and return the stored totals."""
+    plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
+    backfill = MonthlyBackfill("all", plan.inputs, warehouse, plan.scope, programme=plan.programme)
+    if steps := backfill.run():
+        chain_code, first_day, _, _ = steps[0]
+        backfill.redo(chain_code, first_day)
+    by_month = backfill.sign_off().withColumn("first_day", month_of("first_day"))
+    return by_month.withColumnRenamed("first_day", "month")
+
+
+def month_end_close(spark: SparkSession, data: Data) -> DataFrame:
+    """Store and repair the history, close the days after it, and report each chain's account."""
+    plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
+    warehouse.ledger.append(plan.inputs.raw("ledger_history"))
+    return close_month_end(plan, warehouse)
+
+
+def member_erasure(spark: SparkSession, data: Data) -> DataFrame:
+    """Store the ledger history, erase its long-absent members, and return the stored ledger."""
+    ledger = _new_warehouse(spark).ledger
+    ledger.append(ClosePlan.of(spark, data).inputs.raw("ledger_history"))
+    erase_absent_members(ledger)
+    return ledger.read()
+
+
+def ticket_trace(spark: SparkSession, data: Data) -> DataFrame:
+    """Every ticket with its rows at each step of the close, and the points booked for it."""
+    plan = ClosePlan.of(spark, data)
+    return trace_tickets(plan.inputs, *plan.chains_and_days(), plan.programme)
+
+
+def double_load_repair(spark: SparkSession, data: Data) -> DataFrame:
     """Store the ledger history, cut its repeated loads back to one, and report each day."""
     ledger = _new_warehouse(spark).ledger
-    ledger.append(Inputs.from_folder(spark, data_dir).raw("ledger_history"))
+    ledger.append(ClosePlan.of(spark, data).inputs.raw("ledger_history"))
     return repair_double_loads(ledger)
 
 
-def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_dimension_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Store the product dimension and add the codes of the master and ledger that it lacks."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = ClosePlan.of(spark, data).inputs
     dimension = Table(spark, new_folder(spark, "dim_product"), schemas.DIM_PRODUCT)
     dimension.append(inputs.clean("dim_product"))
     return add_missing_products(dimension, inputs.raw("products"), inputs.raw("ledger_history"))
 
 
-def customer_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_balance_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the ledger history into stored balances by month; the last is offered twice."""
-    history = Inputs.from_folder(spark, data_dir).raw("ledger_history")
+    history = ClosePlan.of(spark, data).inputs.raw("ledger_history")
     book = BalanceBook(spark, new_folder(spark, "balances"))
     merged = book.catch_up(history)
     if merged:
@@ -150,19 +191,19 @@ def customer_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.read()
 
 
-def audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The totals per chain that a person reads to sign off a close."""
-    return ClosePlan.from_folder(spark, data_dir).audit
+    return ClosePlan.of(spark, data).audit
 
 
-def active_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_products(spark: SparkSession, data: Data) -> DataFrame:
     """The mastered products that a member bought in each chain and day."""
-    return ClosePlan.from_folder(spark, data_dir).active_products
+    return ClosePlan.of(spark, data).active_products
 
 
-def product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The number of products in the master, and of those ever active in each chain."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     codes = stack(
         literal_rows(spark, zip(["master", *plan.scope.chain_codes]), "scope string"),
         plan.inputs.clean("products").select(F.lit("master").alias("scope"), "product_code"),
@@ -171,19 +212,19 @@ def product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.groupBy("scope").agg(F.count_distinct("product_code").alias("product_count"))
 
 
-def ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Sales per ticket and product, with the ticket's points prorated by gross share."""
-    return ClosePlan.from_folder(spark, data_dir).ticket_lines
+    return ClosePlan.of(spark, data).ticket_lines
 
 
-def campaign_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_discounts(spark: SparkSession, data: Data) -> DataFrame:
     """The campaign discount per ticket and product."""
-    return ClosePlan.from_folder(spark, data_dir).campaign_discounts
+    return ClosePlan.of(spark, data).campaign_discounts
 
 
-def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticket line with the till's figures and its promotions."""
-    return ClosePlan.from_folder(spark, data_dir).enriched_lines.select(
+    return ClosePlan.of(spark, data).enriched_lines.select(
         *TICKET_LINE,
         "gross",
         "net",
@@ -197,69 +238,68 @@ def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconciliation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_flags(spark: SparkSession, data: Data) -> DataFrame:
     """For every candidate redemption, the feeds and promotions that know it."""
-    return reconcile.redemption_candidates(ClosePlan.from_folder(spark, data_dir).key_flags)
+    return reconcile.redemption_candidates(ClosePlan.of(spark, data).key_flags)
 
 
-def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The net loyalty discount that each chain's redemptions must add up to each day."""
-    return ClosePlan.from_folder(spark, data_dir).control_totals
+    return ClosePlan.of(spark, data).control_totals
 
 
-def discount_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_allocation(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticket line, valid or not, with the figures behind its allocated discount."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     copied = [*TICKET_LINE, "net", "loyalty_discount", "points_spent", "is_campaign", "is_valid"]
-    lines = materialize(plan.enriched_lines.select(*copied, "gross"))
-    totals = redemption.day_totals(lines, plan.control_totals, plan.programme)
+    lines, totals = run_together(spark, lambda: plan.enriched_lines, lambda: plan.day_totals)
     return redemption.allocate(lines, totals, plan.programme).select(
         *copied, "statutory_net", "basis", "control_total", "allocated_discount"
     )
 
 
-def net_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_discounts(spark: SparkSession, data: Data) -> DataFrame:
     """Each line's discounts without tax, by its own tax share and by the statutory rate."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return diagnostics.net_discounts(plan.ticket_lines, plan.campaign_discounts, plan.programme)
 
 
-def pos_ticket_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_ticket_points(spark: SparkSession, data: Data) -> DataFrame:
     """The points that the till printed on each ticket that also reached the ticket lines."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return diagnostics.printed_ticket_points(plan.snapshot, plan.active_sales)
 
 
-def ticket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Ticket lines rolled up with computed and printed points, unequal nets kept apart."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return diagnostics.ticket_rollup(plan.enriched_lines, plan.programme)
 
 
-def ticket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_summary(spark: SparkSession, data: Data) -> DataFrame:
     """One row of sales, margin and points per ticket."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return diagnostics.ticket_summary(plan.enriched_lines, plan.programme)
 
 
-def points_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_value(spark: SparkSession, data: Data) -> DataFrame:
     """The money value of the points spent on each ticket line."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return diagnostics.points_value(plan.enriched_lines, plan.programme)
 
 
-def redeemed_product_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def redeemed_product_flag(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticket line, marked if anyone redeemed its product in that chain and day."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return diagnostics.redeemed_product_flag(plan.ticket_lines, plan.loyalty_facts)
 
 
-def key_day_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_day_filter(spark: SparkSession, data: Data) -> DataFrame:
     """The sold ticket products of any chain whose ticket id names a calendar day."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = ClosePlan.of(spark, data).inputs
     return diagnostics.keys_by_ticket_day(inputs.clean("sales_lines"), inputs.raw("calendar"))
 
 
-def period_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_index(spark: SparkSession, data: Data) -> DataFrame:
     """The calendar's months, numbered from 1."""
-    return diagnostics.period_index(ClosePlan.from_folder(spark, data_dir).days)
+    return diagnostics.period_index(ClosePlan.of(spark, data).days)

@@ -1,15 +1,21 @@
-"""Cutting chain-days that were appended to the ledger several times back to one load."""
+"""Repairing stored days: ledger days that were loaded repeatedly, and fact days that drifted."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoints.functions.money import MILLI, whole_quotient
+from tillpoints.functions.money import MILLI, or_zero, total, whole_quotient
 from tillpoints.operators.copies import count_copies, expand_copies
+from tillpoints.operators.joins import on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
+from tillpoints.operators.ledger import fact_rows
+from tillpoints.plans.close import load_fact
 from tillpoints.session import materialize
-from tillpoints.sources.tables import DailyTable
+from tillpoints.sources.inputs import Inputs
+from tillpoints.sources.tables import DailyTable, Warehouse
+
+_FACT_DAY = ["chain_code", "day_key"]
 
 # Euclid's algorithm needs at most this many steps on 64-bit numbers.
 _EUCLID_STEPS = 92
@@ -64,3 +70,41 @@ def repair_double_loads(ledger: DailyTable) -> DataFrame:
     return before.join(after, CHAIN_DAY).select(
         *CHAIN_DAY, "load_count", "rows_before", "rows_after", removed.alias("points_removed")
     )
+
+
+def fact_drift(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per chain and day, the rows of two facts, and how many of them only one side has.
+
+    Whole rows are compared, and repeats count.
+    """
+    sides = {"expected_rows": expected, "rows_before": stored}
+    lacking = F.col("expected_rows") - F.col("rows_before")
+    return (
+        stack(*(rows.withColumn(name, F.lit(1)) for name, rows in sides.items()))
+        .groupBy(expected.columns)
+        .agg(*(F.count(name).alias(name) for name in sides))
+        .groupBy(_FACT_DAY)
+        .agg(
+            *(total(name).alias(name) for name in sides),
+            total(F.greatest(lacking, F.lit(0))).alias("missing_rows"),
+            total(F.greatest(-lacking, F.lit(0))).alias("surplus_rows"),
+        )
+    )
+
+
+def repair_fact(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Reload the calendar days on which the fact is not what the ledger gives, and no others.
+
+    Returns:
+        The `fact_drift` that was found, with each day's ``rows_after`` the repair.
+    """
+    calendar, fact = inputs.raw("calendar"), warehouse.fact
+    entries = on_calendar(warehouse.ledger.read(), calendar)
+    expected = fact_rows(entries, inputs.raw("dim_store"), inputs.raw("dim_product"))
+    drift = materialize(fact_drift(expected, fact.read()))
+    differing = drift.where((F.col("missing_rows") > 0) | (F.col("surplus_rows") > 0))
+    scope = fact.days_of(on_calendar(differing, calendar, "day_key"))
+    if scope.chain_days:
+        load_fact(inputs, warehouse, scope)
+    after = fact.read().groupBy(_FACT_DAY).agg(F.count("*").alias("rows_after"))
+    return drift.join(after, _FACT_DAY, "left").withColumn("rows_after", or_zero("rows_after"))

@@ -1,7 +1,7 @@
 """Single steps of the close, for tracing a published figure back to the rows behind it.
 
-They are in the order in which the close takes them. Each covers all chains over the whole
-calendar of one folder of Parquet inputs, and publishes nothing.
+They are in the order in which the close takes them. Each covers the chains and days of the plan
+that it is given, or all those of a folder of Parquet inputs, and publishes nothing.
 """
 
 from __future__ import annotations
@@ -13,34 +13,34 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import flag, is_set, line_key_text
 from tillpoints.functions.money import MILLI, MONEY, total
 from tillpoints.operators import ledger, reconcile, till
-from tillpoints.operators.joins import flag_matches, stack
+from tillpoints.operators.joins import flag_matches, lookup, stack
 from tillpoints.operators.keys import CHAIN_DAY, LINE_KEY, TICKET, TICKET_LINE
 from tillpoints.operators.sales import summed_points
-from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.plans.queries import net_discounts
 
 
-def rows_per_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_per_calendar_day(spark: SparkSession, data: Data) -> DataFrame:
     """Each day that may be closed, with the number of rows that either feed has for it."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     feeds = {"sales_rows": plan.sales, "till_rows": plan.pos}
     marks = (feed.select("day", F.lit(1).alias(name)) for name, feed in feeds.items())
     return stack(plan.days, *marks).groupBy("day").agg(*(F.count(n).alias(n) for n in feeds))
 
 
-def sales_rows_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rows_read(spark: SparkSession, data: Data) -> DataFrame:
     """The sales rows that a close reads: unpadded, of its chains and on calendar days."""
-    return ClosePlan.from_folder(spark, data_dir).sales
+    return ClosePlan.of(spark, data).sales
 
 
-def till_rows_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def till_rows_read(spark: SparkSession, data: Data) -> DataFrame:
     """The till rows that a close reads: unpadded and on calendar days."""
-    return ClosePlan.from_folder(spark, data_dir).pos
+    return ClosePlan.of(spark, data).pos
 
 
-def remapped_store_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def remapped_store_codes(spark: SparkSession, data: Data) -> DataFrame:
     """Per day, the store codes that tills sent and the close replaces, with their rows."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     mapped_code = rules.remapped_store(plan.programme).alias("mapped_code")
     return (
         plan.pos.groupBy("day", "legacy_store_code", mapped_code)
@@ -49,119 +49,122 @@ def remapped_store_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_store(spark: SparkSession, data: Data) -> DataFrame:
     """Each chain's stores in the sales feed, with their rows and whether they can redeem."""
-    plan, store = ClosePlan.from_folder(spark, data_dir), ["chain_code", "store_code"]
+    plan, store = ClosePlan.of(spark, data), ["chain_code", "store_code"]
     counted = plan.sales.groupBy(store).agg(F.count("*").alias("line_count"))
     return flag_matches(counted, plan.stores, store, "can_redeem")
 
 
-def till_rows_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def till_rows_with_stores(spark: SparkSession, data: Data) -> DataFrame:
     """Those till rows with the chain, store and ticket id of each store that their code fits."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     paired = till.with_ticket_ids(plan.pos, plan.stores, plan.programme)
     return paired.select(*plan.pos.columns, "chain_code", "store_code", "month", "ticket_id")
 
 
-def till_ticket_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def till_ticket_ids(spark: SparkSession, data: Data) -> DataFrame:
     """Each ticket id rebuilt from the till feed, beside its parts; null if a part is missing."""
     parts = ["store_code", "day", "register", "ticket_number", "time"]
-    return till_rows_with_stores(spark, data_dir).select(*parts, "ticket_id").distinct()
+    return till_rows_with_stores(spark, data).select(*parts, "ticket_id").distinct()
 
 
-def product_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_scans(spark: SparkSession, data: Data) -> DataFrame:
     """The till's scans of products, before repeats are dropped and evidence is spread."""
-    return ClosePlan.from_folder(spark, data_dir).scans
+    return ClosePlan.of(spark, data).scans
 
 
-def evidence_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The line keys for which the till shows the loyalty promotion or spent points."""
-    return till.evidence_keys(ClosePlan.from_folder(spark, data_dir).scans)
+    return till.evidence_keys(ClosePlan.of(spark, data).scans)
 
 
-def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_rows(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run: the distinct scans that a close would store as its snapshot."""
-    return ClosePlan.from_folder(spark, data_dir).snapshot
+    return ClosePlan.of(spark, data).snapshot
 
 
-def sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def sold_products(spark: SparkSession, data: Data) -> DataFrame:
     """The products sold in each chain and day, and whether they are active there."""
-    return ClosePlan.from_folder(spark, data_dir).sold_products
+    return ClosePlan.of(spark, data).sold_products
 
 
-def active_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_sales_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The sales rows of active products; all others reach neither kind of entry."""
-    return ClosePlan.from_folder(spark, data_dir).active_sales
+    return ClosePlan.of(spark, data).active_sales
 
 
-def promoted_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def promoted_sales_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The sales rows under the loyalty promotion or the campaign."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return plan.sales.where(rules.is_promoted(plan.programme))
 
 
-def ticket_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_points(spark: SparkSession, data: Data) -> DataFrame:
     """The whole points of each ticket in the close, per customer type and total on it."""
-    lines = ClosePlan.from_folder(spark, data_dir).ticket_lines
+    lines = ClosePlan.of(spark, data).ticket_lines
     return lines.select(*TICKET, "customer_type", "ticket_total", "ticket_points").distinct()
 
 
-def points_proration(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_proration(spark: SparkSession, data: Data) -> DataFrame:
     """How much of each ticket's total, and so of its points, its active products carry."""
-    lines = ClosePlan.from_folder(spark, data_dir).ticket_lines
+    lines = ClosePlan.of(spark, data).ticket_lines
     return lines.groupBy(*TICKET, "ticket_total", "ticket_points").agg(
         F.sum("gross").cast(MONEY).alias("gross"), summed_points().alias("points_earned")
     )
 
 
-def loyalty_promo_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_promo_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The line keys of active products that were sold under the loyalty promotion."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     promoted = plan.active_sales.where(rules.is_loyalty_promo(plan.programme))
     return promoted.select(LINE_KEY).dropna().distinct()
 
 
-def promoted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line keys sold under the loyalty promotion, the campaign or both."""
-    return ClosePlan.from_folder(spark, data_dir).promoted_keys
+def promoted_keys(spark: SparkSession, data: Data) -> DataFrame:
+    """The campaign's line keys, together with the loyalty promotion's keys of active products."""
+    plan = ClosePlan.of(spark, data)
+    return reconcile.reconciled_keys(plan.promoted_keys, plan.inactive_products)
 
 
-def line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_facts(spark: SparkSession, data: Data) -> DataFrame:
     """The till figures and promotions that ticket lines are updated from, one row per line key."""
-    return ClosePlan.from_folder(spark, data_dir).line_facts
+    plan = ClosePlan.of(spark, data)
+    updated = plan.active_sales.select(LINE_KEY).distinct()
+    return lookup(plan.line_facts, updated, LINE_KEY, "left_semi")
 
 
-def source_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_key_sets(spark: SparkSession, data: Data) -> DataFrame:
     """Every line key of the ticket lines or the snapshot, and the sets that hold it."""
-    flags = ClosePlan.from_folder(spark, data_dir).key_flags
+    flags = ClosePlan.of(spark, data).key_flags
     held = flags.where(is_set("in_sales") | is_set("in_pos"))
     return held.select(*LINE_KEY, "in_sales", "in_pos", "pos_no_evidence")
 
 
-def redemption_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def redemption_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """The line keys that are reconciled, with their display text and whether they are promoted."""
-    candidates = reconcile.redemption_candidates(ClosePlan.from_folder(spark, data_dir).key_flags)
+    candidates = reconcile.redemption_candidates(ClosePlan.of(spark, data).key_flags)
     is_promoted = flag(is_set("is_loyalty_promo") | is_set("is_campaign"))
     return candidates.select(
         *LINE_KEY, line_key_text().alias("line_key"), is_promoted.alias("is_promoted")
     )
 
 
-def unpromoted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpromoted_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The line keys of ticket lines under neither the loyalty promotion nor the campaign."""
-    flags = ClosePlan.from_folder(spark, data_dir).key_flags
+    flags = ClosePlan.of(spark, data).key_flags
     return flags.where(is_set("other_concept")).select(LINE_KEY)
 
 
-def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_lines(spark: SparkSession, data: Data) -> DataFrame:
     """The ticket lines whose loyalty promotion the till confirms."""
-    lines = ClosePlan.from_folder(spark, data_dir).valid_lines
+    lines = ClosePlan.of(spark, data).valid_lines
     return lines.select(*TICKET_LINE, "loyalty_discount", "points_spent", "is_campaign")
 
 
-def tax_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_shares(spark: SparkSession, data: Data) -> DataFrame:
     """Ticket lines counted by tax share; any but the statutory share and 0 is rounding or error."""
-    lines = net_discounts(spark, data_dir)
+    lines = net_discounts(spark, data)
     return lines.groupBy(*CHAIN_DAY, "tax_share").agg(F.count("*").alias("line_count"))
 
 
@@ -170,56 +173,56 @@ def _daily_net_discounts(lines: DataFrame, method: str) -> DataFrame:
     return lines.groupBy(CHAIN_DAY).agg(*(total(f"{k}_{method}", MILLI).alias(k) for k in kinds))
 
 
-def effective_net_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_net_discounts(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's loyalty and campaign discounts, less the tax share of their own lines."""
-    return _daily_net_discounts(net_discounts(spark, data_dir), "effective")
+    return _daily_net_discounts(net_discounts(spark, data), "effective")
 
 
-def statutory_net_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def statutory_net_discounts(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's loyalty and campaign discounts, less tax at the statutory rate."""
-    return _daily_net_discounts(net_discounts(spark, data_dir), "statutory")
+    return _daily_net_discounts(net_discounts(spark, data), "statutory")
 
 
-def control_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_amounts(spark: SparkSession, data: Data) -> DataFrame:
     """The warehouse amounts that make up the control totals, with their chain and store."""
-    return ClosePlan.from_folder(spark, data_dir).control_amounts
+    return ClosePlan.of(spark, data).control_amounts
 
 
-def day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Per chain and day, the basis of the allocation and the control total it is scaled to."""
-    return ClosePlan.from_folder(spark, data_dir).day_totals
+    return ClosePlan.of(spark, data).day_totals
 
 
-def allocated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocated_lines(spark: SparkSession, data: Data) -> DataFrame:
     """The valid lines, each with its day's basis and control total and its resulting share."""
     figures = ["statutory_net", "basis", "control_total", "allocated_discount"]
-    return ClosePlan.from_folder(spark, data_dir).allocated_lines.select(*TICKET_LINE, *figures)
+    return ClosePlan.of(spark, data).allocated_lines.select(*TICKET_LINE, *figures)
 
 
-def redemption_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def redemption_entries(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run: the redemption entries that a close would store."""
-    return ClosePlan.from_folder(spark, data_dir).redemption
+    return ClosePlan.of(spark, data).redemption
 
 
-def accrual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def accrual_entries(spark: SparkSession, data: Data) -> DataFrame:
     """The accrual entries, each with the number of ticket lines merged into it."""
-    return ClosePlan.from_folder(spark, data_dir).accrual
+    return ClosePlan.of(spark, data).accrual
 
 
-def ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_entries(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run: the rows that a close would post to the ledger."""
-    return ClosePlan.from_folder(spark, data_dir).ledger
+    return ClosePlan.of(spark, data).ledger
 
 
-def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_rows(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run: the rows that a close would load into the fact."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return ledger.fact_rows(plan.ledger, *map(plan.inputs.raw, ("dim_store", "dim_product")))
 
 
-def surrogate_keys_used(spark: SparkSession, data_dir: str) -> DataFrame:
+def surrogate_keys_used(spark: SparkSession, data: Data) -> DataFrame:
     """Each store and product sold together, with the keys that the fact gets for them."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     sold = plan.sales.select("store_code", "product_code").distinct()
     keyed = ledger.with_surrogate_keys(sold, *map(plan.inputs.raw, ("dim_store", "dim_product")))
     return keyed.select(*sold.columns, "store_key", "product_key")

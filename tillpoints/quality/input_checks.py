@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoints.functions import rules
+from tillpoints.functions.codes import flag
 from tillpoints.functions.days import arrival_lag
 from tillpoints.functions.money import MONEY, or_zero, total
 from tillpoints.operators.joins import flag_listed, lookup_stores, on_calendar, stack
@@ -133,3 +134,40 @@ def arrival_report(feeds: Mapping[str, DataFrame], calendar: DataFrame) -> DataF
             F.max(lag).alias("max_lag"),
         )
     )
+
+
+def store_chains(
+    stores: DataFrame, sales: DataFrame, dim_store: DataFrame, programme: Programme
+) -> DataFrame:
+    """Each store under each of its chain names, and what other tables book to another chain.
+
+    A name that the programme lacks falls to its last chain and is marked ``is_catch_all``, to show
+    what a lenient mapping would do with it. A close refuses such names.
+    """
+    last_chain, code = programme.chains[-1], rules.chain_code_by_name(programme)
+    keys = (F.when(F.col("chain_name") == chain.name, chain.key) for chain in programme.chains)
+    mapped = {
+        "chain_code": F.coalesce(code, F.lit(last_chain.code)),
+        "chain_key": F.coalesce(*keys, F.lit(last_chain.key)),
+        "is_catch_all": flag(code.isNull()),
+    }
+    named = stores.select("store_code", "chain_name").dropna(subset="store_code").distinct()
+    sold = sales.groupBy("store_code", F.col("chain_code").alias("booked_code")).agg(
+        F.count("*").alias("lines"), F.sum("gross").alias("gross")
+    )
+    keyed = dim_store.groupBy("store_code", F.col("chain_key").alias("booked_key")).agg(
+        F.count("*").alias("keys")
+    )
+    other_code = ~F.col("booked_code").eqNullSafe(F.col("chain_code"))
+    other_key = ~F.col("booked_key").eqNullSafe(F.col("chain_key"))
+    return (
+        named.withColumns(mapped)
+        .join(stack(sold, keyed), "store_code", "left")
+        .groupBy(*named.columns, *mapped)
+        .agg(
+            total("lines").alias("line_count"),
+            total(F.when(other_code, F.col("lines"))).alias("other_chain_lines"),
+            total(F.when(other_code, F.col("gross")), MONEY).alias("other_chain_gross"),
+            total(F.when(other_key, F.col("keys"))).alias("other_chain_keys"),
+        )
+    )

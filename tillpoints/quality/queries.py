@@ -1,115 +1,123 @@
-"""The quality checks, each run on one folder of Parquet inputs under the default programme."""
+"""The quality checks, each run on a folder of Parquet inputs or on those of a plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillpoints.functions.money import MONEY, total
-from tillpoints.plans.close_plan import ClosePlan
-from tillpoints.programme import DEFAULT_PROGRAMME
+from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.quality import close_variances, feed_agreement, input_checks
 from tillpoints.quality.validation import FeedTables, validate_pos, validate_sales
 from tillpoints.session import new_folder
-from tillpoints.sources.inputs import Inputs
 
 
-def sales_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_feed_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Store the sales feed's accepted and quarantined rows; count them per day and status."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
+    inputs = plan.inputs
     feed = inputs.raw("sales_lines")
     target = FeedTables(spark, new_folder(spark, "validation"), "sales_lines")
-    validate_sales(feed, inputs.raw("products"), inputs.raw("calendar"), target, DEFAULT_PROGRAMME)
+    validate_sales(feed, inputs.raw("products"), inputs.raw("calendar"), target, plan.programme)
     return target.summary(total("gross", MONEY).alias("gross"))
 
 
-def pos_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_feed_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Store the till feed's accepted and quarantined rows; count them per day and status."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
+    inputs = plan.inputs
     feed = inputs.raw("pos_lines")
     target = FeedTables(spark, new_folder(spark, "validation"), "pos_lines")
-    validate_pos(feed, inputs.raw("stores"), inputs.raw("calendar"), target, DEFAULT_PROGRAMME)
+    validate_pos(feed, inputs.raw("stores"), inputs.raw("calendar"), target, plan.programme)
     return target.summary(total("points_spent").alias("points_spent"))
 
 
-def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_key_check(spark: SparkSession, data: Data) -> DataFrame:
     """The repeated and null codes of the masters and dimensions."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = ClosePlan.of(spark, data).inputs
     tables = {name: inputs.clean(name) for name in input_checks.LOOKUP_CODES}
     return input_checks.unsound_codes(tables)
 
 
-def ticket_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_total_check(spark: SparkSession, data: Data) -> DataFrame:
     """The tickets whose lines do not add up to one ticket total."""
-    return input_checks.unsound_tickets(Inputs.from_folder(spark, data_dir).clean("sales_lines"))
+    return input_checks.unsound_tickets(ClosePlan.of(spark, data).inputs.clean("sales_lines"))
 
 
-def store_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_mapping_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each store code of the till feed is mapped, shared, excluded or unknown."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
+    inputs = plan.inputs
     pos, stores = inputs.clean("pos_lines"), inputs.clean("stores")
-    return input_checks.store_mapping_coverage(pos, stores, DEFAULT_PROGRAMME)
+    return input_checks.store_mapping_coverage(pos, stores, plan.programme)
 
 
-def feed_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_chain_check(spark: SparkSession, data: Data) -> DataFrame:
+    """Each store's chain by its name, and the sales and warehouse keys booked to another."""
+    plan = ClosePlan.of(spark, data)
+    tables = map(plan.inputs.clean, ("stores", "sales_lines", "dim_store"))
+    return input_checks.store_chains(*tables, plan.programme)
+
+
+def feed_arrival_report(spark: SparkSession, data: Data) -> DataFrame:
     """How late each feed's rows arrive, to decide when a day can be closed."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = ClosePlan.of(spark, data).inputs
     feeds = {"sales": inputs.raw("sales_lines"), "pos": inputs.raw("pos_lines")}
     return input_checks.arrival_report(feeds, inputs.raw("calendar"))
 
 
-def till_points_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def till_points_variance(spark: SparkSession, data: Data) -> DataFrame:
     """The points that each till printed against those of the earning rule, per ticket."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return feed_agreement.till_points_variance(plan.sales, plan.scans, plan.programme)
 
 
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The ticket products found in only one feed, counted per store and day."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return feed_agreement.feed_gaps(plan.sales, plan.scans)
 
 
-def pos_point_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_point_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The redeemed ticket products on which the till's rows disagree."""
-    return feed_agreement.point_conflicts(ClosePlan.from_folder(spark, data_dir).scans)
+    return feed_agreement.point_conflicts(ClosePlan.of(spark, data).scans)
 
 
-def clock_drift_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_drift_matches(spark: SparkSession, data: Data) -> DataFrame:
     """The tickets that fail to reconcile only because the till's clock is a few minutes off."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return feed_agreement.clock_drift_matches(plan.sales, plan.scans)
 
 
-def control_total_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_total_bridge(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's gap between the control total and the published net discount, explained."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return close_variances.control_total_bridge(
         plan.allocated_lines, plan.day_totals, trading_days=plan.active_products
     )
 
 
-def discount_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """How much of each day's loyalty discount was published, and why the rest was not."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return close_variances.discount_outcomes(
         plan.sales, plan.loyalty_facts, plan.inactive_products, plan.stores, plan.programme
     )
 
 
-def fact_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_key_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger's store and product codes that the dimensions lack, with their entries."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = ClosePlan.of(spark, data).inputs
     tables = map(inputs.raw, ("ledger_history", "dim_store", "dim_product"))
     return close_variances.fact_key_gaps(*tables)
 
 
-def store_control_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_control_variance(spark: SparkSession, data: Data) -> DataFrame:
     """Each store's published redemption cost against its own warehouse amounts, per month."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return close_variances.store_control_variance(plan.control_amounts, plan.redemption)
 
 
-def points_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_leakage(spark: SparkSession, data: Data) -> DataFrame:
     """The points that the accrual loses or adds against what members' tickets deserve."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return close_variances.points_leakage(plan.sales, plan.accrual, plan.programme)
