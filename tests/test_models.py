@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.building import entry, frame, tuples
 from tests.comparing import assert_same_rows
 from tillpoints import Inputs, Programme
-from tillpoints.models import anomalies, forecast, next_month, queries, uplift
+from tillpoints.models import anomalies, forecast, next_month, queries, trials, uplift
 from tillpoints.models.lifetime_value import lifetime_value
 from tillpoints.models.recommendations import recommend
 from tillpoints.session import literal_rows
@@ -101,12 +101,22 @@ def test_recommendations_beat_the_best_sellers(spark, folder):
     assert len(offered & later) >= plain_hits
 
 
-@pytest.mark.parametrize("core_size", [2, 6, 512])
-def test_members_who_own_the_core_get_products_beyond_it(spark, core_size):
+def test_a_taste_for_unpopular_products_is_learned(spark):
+    random, rare = Random(0), [f"rare{number}" for number in range(10)]
+    rows = [(f"C{n}", f"P{item}") for n in range(400) for item in random.sample(range(700), 60)]
+    rows += [(f"fan{n}", code) for n in range(10) for code in rare if code != rare[n]]
+    bought = literal_rows(spark, rows, "customer_id string, product_code string")
+    assert bought.groupBy("product_code").count().where("count > 9").count() == 700
+    first_offers = recommend(bought).where("customer_id LIKE 'fan%' AND position = 1")
+    assert [code for _, code in tuples(first_offers, "customer_id", "product_code")] == rare
+
+
+@pytest.mark.parametrize("tastes", [2, 6, 512])
+def test_members_who_own_all_that_their_taste_buys_get_products_beyond_it(spark, tastes):
     owned = {f"C{count}": set(range(count)) - {4} for count in range(1, 15)} | {"odd": {4, 20}}
     rows = [(member, f"P{item:02d}") for member, items in owned.items() for item in items]
     bought = literal_rows(spark, rows, "customer_id string, product_code string")
-    offers = tuples(recommend(bought, core_size=core_size))
+    offers = tuples(recommend(bought, tastes=tastes))
     for member, items in owned.items():
         own = [row for row in offers if row[0] == member]
         assert [row[1] for row in own] == list(range(1, 1 + min(5, 15 - len(items))))
@@ -138,6 +148,17 @@ def test_a_weekly_rhythm_is_forecast_through_a_holiday_and_a_double_load(spark):
     np.testing.assert_allclose(tested.forecast_points, tested.actual_points.astype(float))
 
 
+def test_a_store_is_forecast_from_a_history_of_any_age(spark):
+    def trading(store, first_date, points):
+        days = (int(f"{first_date + timedelta(offset):%Y%m%d}") for offset in range(400))
+        return [entry(day, store_code=store, points_accrued=points) for day in days]
+
+    entries = trading("open", date(2023, 1, 1), 100) + trading("long shut", date(2021, 1, 1), 20)
+    tested = forecast.backtest(frame(spark, "ledger_history", entries)).toPandas()
+    levels = tested.groupby("store_code").forecast_points.mean().to_dict()
+    assert levels == pytest.approx({"open": 100, "long shut": 20}, rel=0.15)
+
+
 @cache
 def two_months_of_value(spark, folder) -> pd.DataFrame:
     """Predictions made at the end of November, beside each member's sales before and after."""
@@ -171,6 +192,12 @@ def test_lifetime_value_ranks_members_by_their_later_sales(spark, data_root, siz
     assert members.expected_sales.rank().corr(members.sales.rank()) > 0.5
 
 
+def test_an_ancient_anonymous_entry_changes_no_value(spark, odd_folder):
+    ledger = Inputs.from_folder(spark, odd_folder).raw("ledger_history")
+    longer = ledger.union(frame(spark, "ledger_history", [entry(20000101, None)]))
+    assert_same_rows(lifetime_value(longer, Programme()), lifetime_value(ledger, Programme()))
+
+
 def test_a_regular_who_fell_silent_is_worth_little(spark):
     weeks = [int(f"{date(2021, 1, 4) + timedelta(weeks=week):%Y%m%d}") for week in range(150)]
     visits = {f"stays{n}": weeks for n in range(5)} | {"left": weeks[:100], None: weeks[:3]}
@@ -180,7 +207,8 @@ def test_a_regular_who_fell_silent_is_worth_little(spark):
     assert worth["left"] < 10 and 5000 < worth["stays0"] < 3 * 52 * 50
 
 
-def test_uplift_finds_a_planted_effect_and_not_a_spurious_one(spark):
+def offers_studied(spark, campaign_effect, mistyped=None):
+    """The estimates for members whose appetite drives both their offers and their spend."""
     random, lines = Random(0), []
     for number in range(3000):
         appetite = random.uniform(20, 200)
@@ -189,17 +217,75 @@ def test_uplift_finds_a_planted_effect_and_not_a_spurious_one(spark):
         lines += [line | {"net": appetite}]
         lines += [line | {"promo_code": "900", "product_code": f"{501:018d}"}] * took_campaign
         lines += [line | {"promo_code": "1"}] * took_points
-        lines += [line | {"day": 20240301, "net": random.gauss(appetite, 10) + 25 * took_campaign}]
-    lines[-1]["net"] = 10**7
+        later_net = random.gauss(appetite, 10) + campaign_effect(number) * took_campaign
+        lines += [line | {"day": 20240301, "net": later_net}]
+    lines[-1]["net"] = mistyped or lines[-1]["net"]
     sales = frame(spark, "sales_lines", [row | {"net": round(row.get("net", 0))} for row in lines])
     members = uplift.study_members(sales, frame(spark, "ledger_history", []), 20240301, Programme())
-    offers = {row.offer: row for row in uplift.offer_uplift(members).collect()}
+    return members.toPandas(), {row.offer: row for row in uplift.offer_uplift(members).collect()}
+
+
+def test_uplift_finds_a_planted_effect_and_not_a_spurious_one(spark):
+    _, offers = offers_studied(spark, lambda _: 25)
     for offer, effect in ("campaign", 25), ("points", 0):
         assert offers[offer].raw_difference > effect + 40
         assert offers[offer].uplift_low < effect < offers[offer].uplift_high
         assert offers[offer].standard_error < 3
 
 
+def test_a_mistyped_amount_is_capped_only_in_the_winsorised_figures(spark):
+    members, offers = offers_studied(spark, lambda _: 25, mistyped=10**7)
+    for offer, effect in ("campaign", 25), ("points", 0):
+        found, means = offers[offer], members.groupby(offer).later_net.mean()
+        assert found.raw_difference == pytest.approx(means[1] - means[0])
+        assert found.winsorised_raw_difference > effect + 40
+        assert found.winsorised_uplift_low < effect < found.winsorised_uplift_high
+        assert found.winsorised_standard_error < 3
+
+
+def test_an_effect_on_a_few_top_spenders_is_found(spark):
+    _, offers = offers_studied(spark, lambda number: 20_000 * (number % 125 == 0))
+    assert 0 < offers["campaign"].uplift_low < 20_000 / 125 < offers["campaign"].uplift_high
+
+
+def test_a_trial_with_uneven_odds_gives_the_planted_effects(spark):
+    random, effects = Random(0), {"POINTS": 20, "LETTER": 0}
+    arms, before, during = ("held_out", "offered"), [], []
+    listed = [{"customer_id": "both", "offer_code": "LETTER", "arm": arm} for arm in arms]
+    for number in range(4000):
+        member, appetite = {"customer_id": f"C{number}"}, random.randrange(20, 200)
+        offer, is_offered = random.choice(list(effects)), random.random() < appetite / 220
+        listed.append(member | {"offer_code": offer, "arm": arms[is_offered]})
+        before.append(member | {"net": appetite})
+        spent = round(random.gauss(appetite, 10)) + effects[offer] * is_offered
+        during += [member | {"sale_id": number, "net": spent}] * (1 + is_offered)
+    tables = {"offer_members": listed, "sales_lines": before, "offer_sales": during}
+    members = trials.trial_members(*(frame(spark, name, rows) for name, rows in tables.items()))
+    found = trials.trial_effects(members).collect()
+    assert sum(row.offered_members + row.held_out_members for row in found) == 4000
+    for row in found:
+        assert row.raw_difference > effects[row.offer_code] + 40
+        assert row.uplift == pytest.approx(effects[row.offer_code], abs=2)
+
+
+def test_a_slightly_larger_signal_scores_higher(spark):
+    rows = [("01", 20240301, f"T{n}", 1000 + n / 100) for n in range(50)]
+    tickets = literal_rows(spark, rows, "chain_code string, day int, ticket_id string, x double")
+    signals = dict.fromkeys(anomalies.SIGNALS, F.lit(0.0)) | {"returned": F.col("x")}
+    ranked = tuples(anomalies.rank_anomalies(tickets.withColumns(signals)), "x", "anomaly_score")
+    np.testing.assert_allclose([score for _, score in ranked], np.log(50 / np.arange(50, 0, -1)))
+
+
+def test_the_latest_decided_review_counts(spark):
+    rows = [(n + 1, f"T{n}", 4.0 - n) for n in range(4)]
+    queue = literal_rows(spark, rows, "position bigint, ticket_id string, anomaly_score double")
+    verdicts = [("T0", "cleared"), ("T0", "fraud"), ("T0", "open")]
+    verdicts += [("T1", "cleared"), ("lost", "fraud")]
+    reviews = [{"review_id": n, "ticket_id": t, "verdict": v} for n, (t, v) in enumerate(verdicts)]
+    found = anomalies.review_yield(queue, frame(spark, "ticket_reviews", reviews), bands=2)
+    assert tuples(found) == [(1, 2, 3.0, 2, 1, 0.5), (2, 2, 1.0, 0, 0, None)]
+
+
 def test_planted_frauds_head_the_queue(spark):
     random, sales, scans = Random(0), [], []
     for number in range(400):

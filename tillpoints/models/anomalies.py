@@ -7,16 +7,15 @@ Li et al. 2022). That needs no labels, weights or common scale, and names its ow
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.functions import rules
 from tillpoints.functions.codes import flag, is_filled, is_set
-from tillpoints.functions.money import share, total
+from tillpoints.functions.money import share, total, whole_quotient
 from tillpoints.operators.joins import flag_listed, lookup
 from tillpoints.operators.keys import TICKET
-from tillpoints.operators.ranking import with_position
+from tillpoints.operators.ranking import with_count_below, with_position
 from tillpoints.operators.sales import points_due
 from tillpoints.programme import Programme
 from tillpoints.session import materialize
@@ -89,32 +88,40 @@ def ticket_signals(
     return described.select(*TICKET, *_PARTIES, "cashier", *signals)
 
 
-def _level(signal: str) -> Column:
-    """The signal in steps of about 19%, of which any amount needs fewer than 300."""
-    return F.ceil(4 * F.log2(1 + F.col(signal))).cast("int")
-
-
 def rank_anomalies(signals: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, ``main_reason`` and the queue ``position`` to `ticket_signals`."""
     signals = materialize(signals)
-    levels = signals.select(F.posexplode(F.array(*map(_level, SIGNALS))).alias("signal", "level"))
-    histogram = levels.groupBy("signal", "level").count().collect()
-    counts = np.zeros((len(SIGNALS), 1 + max((row.level for row in histogram), default=0)))
-    for signal, level, count in histogram:
-        counts[signal, level] = count
-    reaching = np.maximum(counts[:, ::-1].cumsum(axis=1)[:, ::-1], 1)
-    by_level = np.log(reaching[:, :1] / reaching)
-
-    surprises = {name: F.lit(table)[_level(name)] for name, table in zip(SIGNALS, by_level)}
+    tickets = signals.count()
+    ranked = with_count_below(signals, {f"below_{name}": F.col(name) for name in SIGNALS})
+
+    surprises = {name: F.log(tickets / (tickets - F.col(f"below_{name}"))) for name in SIGNALS}
     strongest = F.greatest(
         *(F.struct(surprises[name].alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
     )
-    scored = signals.withColumns(
-        {
-            "anomaly_score": sum(surprises.values()),
-            "main_reason": F.when(strongest["size"] > 0, strongest["name"]),
-        }
+    scored = ranked.select(
+        sum(surprises.values()).alias("anomaly_score"),
+        F.when(strongest["size"] > 0, strongest["name"]).alias("main_reason"),
+        *signals.columns,
     )
-    return with_position(scored, [F.desc("anomaly_score"), *TICKET]).select(
-        "position", "anomaly_score", "main_reason", *signals.columns
+    queue = with_position(scored, [F.desc("anomaly_score"), *TICKET])
+    return queue.select("position", *scored.columns)
+
+
+def review_yield(queue: DataFrame, reviews: DataFrame, bands: int = 10) -> DataFrame:
+    """For equal bands of the queue, from the top, how many reviewed tickets were called fraud.
+
+    A ticket's latest decided review counts, by time and then by id. Tickets without one are left
+    out of ``fraud_rate``, since nobody knows what they are.
+    """
+    decided = reviews.where(F.col("verdict").isin("fraud", "cleared"))
+    latest = F.max(F.struct("reviewed_at", "review_id", "verdict"))["verdict"].alias("verdict")
+    judged = lookup(queue, decided.groupBy("ticket_id").agg(latest), ["ticket_id"])
+    band = whole_quotient((F.col("position") - 1) * bands, queue.count()).cast("int") + 1
+    reviewed, frauds = F.count("verdict"), F.count_if(F.col("verdict") == "fraud")
+    return judged.groupBy(band.alias("band")).agg(
+        F.count("*").alias("ticket_count"),
+        F.min("anomaly_score").alias("lowest_score"),
+        reviewed.alias("reviewed_tickets"),
+        frauds.alias("fraud_tickets"),
+        share(frauds, reviewed).alias("fraud_rate"),
     )

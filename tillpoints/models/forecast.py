@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillpoints.functions.days import date_of, day_of
@@ -13,6 +13,9 @@ from tillpoints.session import materialize
 
 _STORE = ["chain_code", "store_code"]
 
+# So many days without an entry count as days without points; after them a store counts as shut.
+_QUIET_DAYS = 56
+
 
 def store_days(ledger: DataFrame) -> DataFrame:
     """The ``points`` that each store issued on each ``date``; identical entries count once."""
@@ -26,39 +29,49 @@ def store_days(ledger: DataFrame) -> DataFrame:
 
 
 def forecast_points(
-    history: DataFrame, first_date: date, days: int = 28, weeks_back: int = 26
+    history: DataFrame, first_date: date, days: int = 28, half_life_days: int = 182
 ) -> DataFrame:
-    """Forecast ``days`` dates from ``first_date`` on, from the `store_days` before it.
+    """Forecast ``days`` dates from ``first_date`` on, from all `store_days` before it.
 
-    A store's own days are noisy, so it gets its share of its chain's typical day. That is the
-    median of the same weekday over ``weeks_back`` weeks, which holidays and lost loads do not
-    move. The share is measured from the store's first day in those weeks.
+    A store's points are taken to be its own level times its chain's *index* for the day. A store's
+    own days are noisy, so the forecast uses the chain's median index of the same weekday, which
+    holidays and lost loads do not move. A day's weight halves with every ``half_life_days`` of age.
     """
-    is_recent = F.col("date") >= first_date - timedelta(weeks=weeks_back)
     past = history.where(F.col("date") < first_date)
-    from_then_on = Window.partitionBy("chain_code").orderBy(F.desc("date"))
+    by_date = Window.partitionBy(_STORE).orderBy("date")
+    next_entry = F.coalesce(F.lead("date").over(by_date), F.lit(first_date))
+    open_until = F.least(F.date_sub(next_entry, 1), F.date_add("date", _QUIET_DAYS))
+    open_days = (
+        past.withColumn("until", open_until)
+        .select(*_STORE, "points", F.posexplode(F.sequence("date", "until")).alias("quiet", "date"))
+        .withColumn("points", F.when(F.col("quiet") == 0, F.col("points")).otherwise(0.0))
+    )
+    store = Window.partitionBy(_STORE)
     chain_days = (
-        past.where(is_recent)
+        open_days.withColumn("usual", F.abs(F.avg("points").over(store)))
         .groupBy("chain_code", "date")
-        .agg(F.sum("points").alias("points"))
-        .withColumn("chain_points", F.sum("points").over(from_then_on))
+        .agg(share(F.sum("points"), F.sum("usual")).alias("index"))
     )
-    typical_days = chain_days.groupBy("chain_code", F.weekday("date").alias("weekday")).agg(
-        F.median("points").alias("typical")
+
+    def weight(within: WindowSpec) -> Column:
+        return 0.5 ** (F.datediff(F.max("date").over(within), "date") / half_life_days)
+
+    typical_days = (
+        chain_days.withColumn("votes", F.ceil(1000 * weight(Window.partitionBy("chain_code"))))
+        .groupBy("chain_code", F.weekday("date").alias("weekday"))
+        .agg(F.percentile("index", 0.5, F.col("votes")).alias("typical"))
     )
-    shares = (
-        past.groupBy(_STORE)
-        .agg(
-            F.min(F.when(is_recent, F.col("date"))).alias("date"),
-            F.sum(F.when(is_recent, F.col("points"))).alias("store_points"),
-        )
-        .join(chain_days, ["chain_code", "date"], "left")
-        .select(*_STORE, share(F.col("store_points"), F.col("chain_points")).alias("share"))
+    level = share(*(F.sum(F.col("weight") * F.col(name)) for name in ("points", "index")))
+    levels = (
+        open_days.withColumn("weight", weight(store))
+        .join(chain_days, ["chain_code", "date"])
+        .groupBy(_STORE)
+        .agg(level.alias("level"))
     )
     dates = F.sequence(F.lit(first_date), F.lit(first_date + timedelta(days - 1)))
-    expected = F.greatest(F.col("share") * F.col("typical"), F.lit(0.0))
+    expected = F.greatest(F.col("level") * F.col("typical"), F.lit(0.0))
     return (
-        shares.withColumn("date", F.explode(dates))
+        levels.withColumn("date", F.explode(dates))
         .withColumn("weekday", F.weekday("date"))
         .join(typical_days, ["chain_code", "weekday"], "left")
         .select(*_STORE, "date", expected.alias("forecast_points"))

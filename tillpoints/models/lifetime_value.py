@@ -2,28 +2,34 @@
 
 Members never say that they have left. Each is taken to visit at a steady rate of their own until,
 at another rate, they leave for good (Schmittlein, Morrison and Colombo, 1987). The mix of those
-rates is learned from how often and how lately members came. Spark reduces the ledger to a count
-of members per such *pattern*; the number of patterns does not grow with members or entries.
+rates is learned from how often and how lately members came, their *pattern*, in exact visits and
+days. Only the mix itself, one weight per pair of rates, ever leaves the executors.
 """
 
 from __future__ import annotations
 
-from math import ceil, log1p
+from collections.abc import Iterator
+from functools import partial
+from math import log1p
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillpoints.analytics.history import member_entries
 from tillpoints.functions import rules
 from tillpoints.functions.days import day_number
 from tillpoints.functions.money import or_zero, share, total
 from tillpoints.programme import Programme
-from tillpoints.session import literal_rows, materialize
+from tillpoints.session import materialize
 
-# Patterns measure time in this many steps over the ledger's span, and visits to within 5%.
-# Even ten years of daily visits then give fewer than 70,000 of them.
-TIME_STEPS = 32
+# Further steps raise the likelihood by less than 0.01 per member.
+FITTING_STEPS = 12
+
+# No pair of rates is ever ruled out entirely.
+_LEAST_MEMBERS = 1e-12
 
 _PATTERN = ["repeat_visits", "days_active", "days_silent"]
 
@@ -36,11 +42,8 @@ _VISIT_RATE, _LEAVE_RATE = (
 
 def _summarise_members(ledger: DataFrame) -> DataFrame:
     """Each member's pattern, and their visits, spend and redeemed points."""
-    span = (or_zero(day_number(bound("day"))) for bound in (F.min, F.max))
-    first_date, last_date = ledger.agg(*span).first()
-    step = ceil((last_date - first_date + 1) / TIME_STEPS)
-    days_ago = (F.floor((last_date - day_number("day")) / step) + 0.5) * step
-    visits = F.count("*")
+    (last_date,) = ledger.agg(or_zero(day_number(F.max("day")))).first()
+    days_ago, visits = last_date - day_number("day"), F.count("*")
     return (
         member_entries(ledger)
         .groupBy("customer_id", "day")
@@ -50,9 +53,10 @@ def _summarise_members(ledger: DataFrame) -> DataFrame:
         )
         .groupBy("customer_id")
         .agg(
-            (F.round(F.exp(F.round(F.log(visits) * 20) / 20)) - 1).alias("repeat_visits"),
+            (visits - 1).alias("repeat_visits"),
             (F.max(days_ago) - F.min(days_ago)).alias("days_active"),
-            F.min(days_ago).alias("days_silent"),
+            # A visit is placed in the middle of its day, and the ledger ends with its last day.
+            (F.min(days_ago) + 0.5).alias("days_silent"),
             visits.alias("visits"),
             F.greatest(F.sum("net"), F.lit(0)).alias("net"),
             (F.var_pop("net") * visits).alias("net_scatter"),
@@ -61,22 +65,45 @@ def _summarise_members(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _chances_of_staying(patterns: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Per pattern and pair of rates, the probability of having those rates and not having left.
+def _with_outlooks(members: DataFrame, visits_ahead: np.ndarray) -> DataFrame:
+    """Add ``active_probability``, and the ``visits_ahead`` that each member's likely rates give.
 
-    The mix of rates is fitted by expectation-maximisation.
+    The mix of rates is fitted by expectation-maximisation, with one aggregation per step. The
+    functions that run in tasks are nested so that they travel with the job.
     """
-    repeat_visits, days_active, days_silent = (column[:, None] for column in patterns.T)
-    any_event = _VISIT_RATE + _LEAVE_RATE
-    log_fit = repeat_visits * np.log(_VISIT_RATE) - any_event * days_active
-    until_last_visit = np.exp(log_fit - log_fit.max(axis=1, keepdims=True))
-    silence = np.exp(-any_event * days_silent)
-    stayed = until_last_visit * silence
-    likelihood = stayed + until_last_visit * (1 - silence) * _LEAVE_RATE / any_event
-    mix = np.full(len(any_event), 1 / len(any_event))
-    for _ in range(200):
-        mix *= (members / members.sum() / (likelihood @ mix)) @ likelihood
-    return stayed * mix / (likelihood @ mix)[:, None]
+    visit_rate, leave_rate, any_event = _VISIT_RATE, _LEAVE_RATE, _VISIT_RATE + _LEAVE_RATE
+
+    def chances(batch: pd.DataFrame, mix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per row and pair of rates: the chance of having them, and of that and not having left."""
+        repeat_visits, days_active, days_silent = (batch[[name]].to_numpy() for name in _PATTERN)
+        log_fit = np.log(mix) + repeat_visits * np.log(visit_rate) - any_event * days_active
+        until_last_visit = np.exp(log_fit - log_fit.max(axis=1, keepdims=True))
+        silence = np.exp(-any_event * days_silent)
+        stayed = until_last_visit * silence
+        either = stayed + until_last_visit * (1 - silence) * leave_rate / any_event
+        likelihood = either.sum(axis=1, keepdims=True)
+        return either / likelihood, stayed / likelihood
+
+    def tally(mix: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            expected = batch["count"].to_numpy() @ chances(batch, mix)[0]
+            yield pd.DataFrame({"rates": np.arange(len(mix)), "members": expected})
+
+    def look_ahead(mix: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            _, staying = chances(batch, mix)
+            active = staying.sum(axis=1).clip(0, 1)
+            yield batch.assign(active_probability=active, visits_ahead=staying @ visits_ahead)
+
+    patterns = materialize(members.groupBy(_PATTERN).count())
+    mix = np.ones(len(any_event))
+    for _ in range(FITTING_STEPS):
+        tallies = patterns.mapInPandas(partial(tally, mix), "rates bigint, members double")
+        mix = np.full(len(mix), _LEAST_MEMBERS)
+        for rates, expected in tallies.groupBy("rates").sum("members").collect():
+            mix[rates] += expected
+    outlooks = StructType.fromDDL("active_probability double, visits_ahead double")
+    return members.mapInPandas(partial(look_ahead, mix), StructType([*members.schema, *outlooks]))
 
 
 def _expected_per_visit(members: DataFrame) -> tuple[Column, Column]:
@@ -106,21 +133,13 @@ def lifetime_value(
 ) -> DataFrame:
     """Per member, the present value of ``years`` of net sales and of the points they will spend."""
     members = materialize(_summarise_members(ledger))
-    counted = np.array(sorted(members.groupBy(_PATTERN).count().collect()), float).reshape(-1, 4)
-    patterns = counted[:, :3]
-    staying = _chances_of_staying(patterns, members=counted[:, 3])
     fading = _LEAVE_RATE + log1p(yearly_discount_rate) / 365
     visits_ahead = _VISIT_RATE * -np.expm1(-fading * years * 365) / fading
-    outlooks = literal_rows(
-        ledger.sparkSession,
-        zip(*patterns.T, staying.sum(axis=1).clip(0, 1), staying @ visits_ahead),
-        ", ".join(f"{name} double" for name in [*_PATTERN, "active_probability", "visits_ahead"]),
-    )
 
     spend, points = _expected_per_visit(members)
     sales = F.col("visits_ahead") * spend
     cost = rules.money_value(F.col("visits_ahead") * points, programme)
-    return members.join(F.broadcast(outlooks), _PATTERN).select(
+    return _with_outlooks(members, visits_ahead).select(
         "customer_id",
         "active_probability",
         sales.alias("expected_sales"),

@@ -1,4 +1,4 @@
-"""The models, each learned and applied on one folder of Parquet inputs."""
+"""The models, each learned and applied on a folder of Parquet inputs or on those of a plan."""
 
 from __future__ import annotations
 
@@ -6,76 +6,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoints.analytics.history import overall
-from tillpoints.models import anomalies, forecast, next_month, regressions, segments, uplift
+from tillpoints.models import anomalies, forecast, next_month, regressions, segments, trials, uplift
 from tillpoints.models.lifetime_value import lifetime_value
 from tillpoints.models.recommendations import purchases, recommend
 from tillpoints.operators.till import with_ticket_ids
-from tillpoints.plans.close_plan import ClosePlan
-from tillpoints.programme import DEFAULT_PROGRAMME
+from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.session import new_folder
-from tillpoints.sources.inputs import Inputs
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs.from_folder(spark, data_dir).raw("ledger_history")
+def _ledger(spark: SparkSession, data: Data) -> DataFrame:
+    return ClosePlan.of(spark, data).inputs.raw("ledger_history")
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Members in four segments by how often they shop, what they spend and how they redeem."""
-    return segments.segment_members(segments.member_profiles(_ledger(spark, data_dir)))
+    return segments.segment_members(segments.member_profiles(_ledger(spark, data)))
 
 
-def lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_model(spark: SparkSession, data: Data) -> DataFrame:
     """Each member's chance of staying away in the ledger's last month, and whether they did."""
-    tested = next_month.backtest(_ledger(spark, data_dir), "lapsed", new_folder(spark, "model"))
+    tested = next_month.backtest(_ledger(spark, data), "lapsed", new_folder(spark, "model"))
     return tested.withColumnRenamed("probability", "lapse_probability")
 
 
-def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def redemption_propensity(spark: SparkSession, data: Data) -> DataFrame:
     """Each member's chance of spending points in the ledger's last month, and whether they did."""
-    tested = next_month.backtest(_ledger(spark, data_dir), "redeemed", new_folder(spark, "model"))
+    tested = next_month.backtest(_ledger(spark, data), "redeemed", new_folder(spark, "model"))
     return tested.withColumnRenamed("probability", "propensity")
 
 
-def reward_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def reward_recommendations(spark: SparkSession, data: Data) -> DataFrame:
     """Five unbought products for each member, learned without the ledger's last month."""
-    ledger = _ledger(spark, data_dir)
+    ledger = _ledger(spark, data)
     return recommend(purchases(ledger.where(F.col("month") < overall(ledger, F.max("month")))))
 
 
-def points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Each store's forecast and actual points for the ledger's last 28 days."""
-    return forecast.backtest(_ledger(spark, data_dir))
+    return forecast.backtest(_ledger(spark, data))
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, data: Data) -> DataFrame:
     """Each member's expected sales over three years, less the cost of their redemptions."""
-    return lifetime_value(_ledger(spark, data_dir), DEFAULT_PROGRAMME)
+    plan = ClosePlan.of(spark, data)
+    return lifetime_value(_ledger(spark, plan), plan.programme)
 
 
-def control_total_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_total_estimate(spark: SparkSession, data: Data) -> DataFrame:
     """A proposed control total for every day, also those on which the warehouse has none."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     return regressions.estimate_control_totals(plan.sales, plan.control_totals, plan.programme)
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, data: Data) -> DataFrame:
     """How the quantity bought of each product responds to the price paid."""
-    return regressions.price_elasticity(Inputs.from_folder(spark, data_dir).clean("sales_lines"))
+    return regressions.price_elasticity(ClosePlan.of(spark, data).inputs.clean("sales_lines"))
 
 
-def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_uplift(spark: SparkSession, data: Data) -> DataFrame:
     """What taking an offer in the feed's first half adds to a member's spend in its second."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     ledger, outcome_from = plan.inputs.raw("ledger_history"), uplift.middle_day(plan.sales)
     members = uplift.study_members(plan.sales, ledger, outcome_from, plan.programme)
     return uplift.offer_uplift(members)
 
 
-def ticket_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_trial_effects(spark: SparkSession, data: Data) -> DataFrame:
+    """What each offer of a randomised trial added to the spend of the members who were sent it."""
+    inputs = ClosePlan.of(spark, data).inputs
+    tables = map(inputs.clean, ("offer_members", "sales_lines", "offer_sales"))
+    return trials.trial_effects(trials.trial_members(*tables))
+
+
+def ticket_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticket, ranked by how unusual its points, discounts, returns, card and cashier are."""
-    plan = ClosePlan.from_folder(spark, data_dir)
+    plan = ClosePlan.of(spark, data)
     till_rows = with_ticket_ids(plan.pos, plan.stores, plan.programme)
     products = plan.inputs.clean("products")
     signals = anomalies.ticket_signals(plan.sales, till_rows, products, plan.programme)
     return anomalies.rank_anomalies(signals)
+
+
+def review_queue_yield(spark: SparkSession, data: Data) -> DataFrame:
+    """How often auditors found fraud in each tenth of that ranking, to set the review depth."""
+    plan = ClosePlan.of(spark, data)
+    reviews = plan.inputs.clean("ticket_reviews")
+    return anomalies.review_yield(ticket_anomaly_scores(spark, plan), reviews)

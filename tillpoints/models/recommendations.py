@@ -1,20 +1,18 @@
 """Products to offer each member, from what members with similar purchases have bought.
 
-The most widely bought products form the *core*. Their co-purchases give a few directions of
-taste (a truncated SVD of the normalised member-by-product matrix), and a member's purchases,
-projected on those directions, score every core product. All products also get a small score for
-popularity, which is the only one outside the core. The best unbought products under this score
-are found exactly, without pairing every member with every product.
+All purchases are factorised by alternating least squares (Hu, Koren and Volinsky, 2008), and
+members whose factors point the same way form a *taste*. A product scores its number of buyers in
+the member's taste, plus a fraction for its buyers overall, which also ranks the products that no
+one of that taste has bought. The best unbought products under this score are found exactly, from
+one ranking per taste, without pairing every member with every product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +21,11 @@ from tillpoints.operators.joins import lookup, stack
 from tillpoints.operators.ranking import with_position
 from tillpoints.session import materialize
 
-# What being the most widely bought product adds to a score; others get their part of it.
-POPULARITY_WEIGHT = 0.001
+TASTES = 16
+
+# The ranking that every member shares, beside that of their own taste.
+_EVERYONE = -1
+_SHOPPER = ["customer_id", "taste"]
 
 
 def purchases(ledger: DataFrame) -> DataFrame:
@@ -33,93 +34,83 @@ def purchases(ledger: DataFrame) -> DataFrame:
     return ledger.where(is_purchase).select("customer_id", "product_code").distinct()
 
 
-def recommend(
-    bought: DataFrame, offers: int = 5, core_size: int = 512, tastes: int = 12
-) -> DataFrame:
-    """For each member in `purchases`, the ``offers`` best products that only others bought."""
-    bought = materialize(bought)
-    buyers = bought.groupBy("product_code").agg(F.count("*").alias("buyers"))
-    products = with_position(buyers, [F.desc("buyers"), "product_code"]).select(
-        "product_code", "buyers", (F.col("position") - 1).alias("rank")
-    )
-    in_core = F.col("rank") < core_size
-    core = sorted(products.where(in_core).select("rank", "buyers").collect())
-    core_buyers = np.array([row.buyers for row in core], dtype=float)
-
-    ranks = materialize(lookup(bought, products, ["product_code"]).select("customer_id", "rank"))
-    owned_core = F.collect_list(F.when(in_core, F.col("rank"))).alias("core")
-    members = materialize(ranks.groupBy("customer_id").agg(owned_core))
-    short_of_offers = members.where(F.size("core") > core_size - offers).select("customer_id")
-    candidates = stack(
-        _best_in_core(members, core_buyers, offers, tastes),
-        _best_outside_core(short_of_offers, ranks, core_size, offers),
+def _numbered(bought: DataFrame, code: str, number: str, count: str) -> DataFrame:
+    counted = bought.groupBy(code).agg(F.count("*").alias(count))
+    return with_position(counted, [code]).withColumnRenamed("position", number)
+
+
+def _tastes(matrix: DataFrame, members: DataFrame, tastes: int) -> DataFrame:
+    """Each numbered ``member`` with their ``taste``."""
+    member_count = members.count()
+    if member_count <= tastes:
+        return members.select("member", F.lit(0).alias("taste"))
+    blocks = matrix.sparkSession.sparkContext.defaultParallelism
+    # A product that few buy says more about its buyers than one that everybody buys.
+    rarity = F.log1p(member_count / F.col("buyers")).alias("rating")
+    factorisation = ALS(
+        rank=tastes,
+        maxIter=8,
+        implicitPrefs=True,
+        userCol="member",
+        itemCol="product",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=0,
+    ).fit(matrix.select("member", "product", rarity))
+    factors = factorisation.userFactors.select(
+        F.col("id").cast("bigint").alias("member"), array_to_vector("features").alias("factors")
     )
+    to_unit_length = Normalizer(inputCol="factors", outputCol="features")
+    directions = materialize(to_unit_length.transform(factors))
+    clusters = KMeans(k=tastes, predictionCol="taste", maxIter=10, seed=0).fit(directions)
+    return clusters.transform(directions).select("member", "taste")
+
 
-    popularity = POPULARITY_WEIGHT * F.col("buyers") / core_buyers.max(initial=1)
+def _rankings(matrix: DataFrame, products: DataFrame) -> DataFrame:
+    """Per ``taste``, and for everyone, the products with their ``score`` and ``rank`` from 1."""
+    by_taste = matrix.groupBy("taste", "product_code", "buyers").agg(F.count("*").alias("alike"))
+    overall = products.withColumns({"taste": F.lit(_EVERYONE), "alike": F.lit(0)})
+    score = F.col("alike") + F.col("buyers") / (F.col("buyers") + 1)
+    scored = stack(by_taste, overall).select("taste", "product_code", score.alias("score"))
+    placed = with_position(scored, ["taste", F.desc("score"), "product_code"])
+    starts = placed.groupBy("taste").agg(F.min("position").alias("start"))
+    rank = F.col("position") - F.col("start") + 1
+    return placed.join(F.broadcast(starts), "taste").select(*scored.columns, rank.alias("rank"))
+
+
+def _unbought_ranks(owned: DataFrame, offers: int) -> DataFrame:
+    """Unbought ranks that include each member's best ``offers`` in each of their two rankings.
+
+    Those lie at most ``offers`` places after the top or after a bought product, and only a product
+    that ranks within the member's number of purchases plus ``offers`` can stand before them.
+    """
+    key = [*_SHOPPER, "rank"]
+    in_the_way = owned.where(F.col("rank") < F.col("products") + offers).select(key)
+    tops = owned.select(*_SHOPPER, F.lit(0).alias("rank")).distinct()
+    nearby = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + offers))
+    ranks = stack(in_the_way, tops).withColumn("rank", nearby).distinct()
+    return lookup(ranks, owned, key, "left_anti")
+
+
+def recommend(bought: DataFrame, offers: int = 5, tastes: int = TASTES) -> DataFrame:
+    """For each member in `purchases`, the ``offers`` best products that only others bought."""
+    bought = materialize(bought)
+    members = _numbered(bought, "customer_id", "member", "products")
+    products = _numbered(bought, "product_code", "product", "buyers")
+    by_member = lookup(bought, members, ["customer_id"])
+    matrix = materialize(lookup(by_member, products, ["product_code"]))
+    matrix = materialize(lookup(matrix, _tastes(matrix, members, tastes), ["member"]))
+
+    rankings = materialize(_rankings(matrix, products))
+    in_both = matrix.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    ranked = lookup(in_both, rankings, ["taste", "product_code"])
+    owned = materialize(ranked.select(*_SHOPPER, "rank", "products"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_code")
     return (
-        lookup(candidates, products, ["rank"], "inner")
-        .withColumn("score", F.coalesce("score", popularity))
+        lookup(_unbought_ranks(owned, offers), rankings, ["taste", "rank"], "inner")
+        .groupBy("customer_id", "product_code")
+        .agg(F.max("score").alias("score"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= offers)
         .select("customer_id", "position", "product_code", "score")
     )
-
-
-def _best_in_core(members: DataFrame, buyers: np.ndarray, offers: int, tastes: int) -> DataFrame:
-    """Each member's best unbought core products, as ``rank`` and ``score``.
-
-    The functions that run in tasks are nested so that they travel with the job, and executors
-    need no copy of this package.
-    """
-    size, scale = len(buyers), np.sqrt(buyers)
-    popularity = POPULARITY_WEIGHT * buyers / buyers.max(initial=1)
-
-    def as_matrix(batch: pd.DataFrame) -> np.ndarray:
-        matrix = np.zeros((len(batch), size))
-        rows = np.repeat(np.arange(len(batch)), batch["core"].map(len))
-        matrix[rows, np.concatenate(batch["core"].to_numpy())] = 1
-        return matrix
-
-    def co_purchases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((size, size))
-        for batch in batches:
-            matrix = as_matrix(batch)
-            sums += matrix.T @ (matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1))
-        yield pd.DataFrame({"rank": np.arange(size), "sums": pd.Series(list(sums), dtype=object)})
-
-    partial_sums = members.mapInPandas(co_purchases, "rank bigint, sums array<double>")
-    rows = partial_sums.groupBy("rank").agg(Summarizer.sum(array_to_vector("sums"))).collect()
-    together = np.array([sums.toArray() for _, sums in sorted(rows)]).reshape(size, size)
-    directions = np.linalg.eigh(together / np.outer(scale, scale)).eigenvectors[:, -tastes:]
-
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            matrix = as_matrix(batch)
-            liking = np.maximum((matrix / scale) @ directions @ directions.T * scale, 0).round(9)
-            scores = np.where(matrix == 0, liking + popularity, -np.inf)
-            chosen = np.argsort(-scores, axis=1, kind="stable")[:, :offers]
-            found = pd.DataFrame(
-                {
-                    "customer_id": batch["customer_id"].to_numpy().repeat(chosen.shape[1]),
-                    "rank": chosen.ravel(),
-                    "score": np.take_along_axis(scores, chosen, axis=1).ravel(),
-                }
-            )
-            yield found[np.isfinite(found["score"])]
-
-    return members.mapInPandas(best, "customer_id string, rank bigint, score double")
-
-
-def _best_outside_core(
-    members: DataFrame, ranks: DataFrame, core_size: int, offers: int
-) -> DataFrame:
-    """Unbought ranks past the core that include each member's ``offers`` most popular ones.
-
-    Those lie at most ``offers`` places after the core or after a product the member bought.
-    """
-    key = ["customer_id", "rank"]
-    owned = lookup(ranks.where(F.col("rank") >= core_size), members, ["customer_id"], "left_semi")
-    starts = stack(owned, members.withColumn("rank", F.lit(core_size - 1)))
-    nearby = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + offers))
-    return lookup(starts.withColumn("rank", nearby).distinct(), owned, key, "left_anti")

@@ -47,18 +47,20 @@ def price_elasticity(
     def without_noise(estimate: Column) -> Column:
         return F.when(F.abs(estimate) < 1e-6, 0.0).otherwise(estimate)
 
-    fitted = (
-        sales.where(is_filled("product_code") & (gross > 0) & (quantity > 0))
-        .withColumn("priced_line", priced_line)
+    priced = sales.where(is_filled("product_code") & (gross > 0) & (quantity > 0))
+    lines = priced.groupBy("product_code").agg(
+        F.count("*").alias("line_count"),
+        without_noise(F.regr_slope(log_quantity, log_price)).alias("elasticity"),
+        without_noise(F.regr_intercept(log_quantity, log_price)).alias("intercept"),
+    )
+    # Picking whole lines makes Spark sort, so it is given only the distinct ones.
+    ranges = (
+        priced.select("product_code", gross, quantity)
+        .distinct()
         .groupBy("product_code")
-        .agg(
-            F.count("*").alias("line_count"),
-            without_noise(F.regr_slope(log_quantity, log_price)).alias("elasticity"),
-            without_noise(F.regr_intercept(log_quantity, log_price)).alias("intercept"),
-            F.max("priced_line").alias("dearest"),
-            F.min("priced_line").alias("cheapest"),
-        )
+        .agg(F.max(priced_line).alias("dearest"), F.min(priced_line).alias("cheapest"))
     )
+    fitted = lines.join(ranges, "product_code")
     # Prices are fractions, so they are compared by multiplying across.
     highest = F.col("dearest.gross") * F.col("cheapest.quantity")
     lowest = F.col("cheapest.gross") * F.col("dearest.quantity")

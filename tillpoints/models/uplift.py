@@ -66,46 +66,63 @@ def study_members(
     return lookup(shoppers, pasts, ["customer_id"]).withColumns(logarithms)
 
 
-def _compare(members: DataFrame, offer: str) -> DataFrame:
-    scored = fit_logistic(members, _TRAITS, offer).transform(members)
-    spend, weight = F.col("later_net"), F.abs(F.col(offer) - F.col("probability"))
+def weighted_difference(rows: DataFrame, spend: Column, *keys: str) -> DataFrame:
+    """Per group of ``keys``, the ``spend`` of rows with ``treated`` 1 against those with 0.
+
+    ``raw_difference`` compares plain means, and ``uplift`` those under the column ``weight``.
+    """
+    weight = F.col("weight")
     mean = share(F.sum(weight * spend), F.sum(weight))
     squares = F.sum((weight * spend) ** 2) - 2 * mean * F.sum(weight**2 * spend)
     variance = share(squares + mean**2 * F.sum(weight**2), F.sum(weight) ** 2)
-    groups = scored.groupBy(F.col(offer).alias("took")).agg(
+    arms = rows.groupBy(*keys, "treated").agg(
         F.count("*").alias("members"),
         F.avg(spend).alias("plain_mean"),
         mean.alias("mean"),
         F.greatest(variance, F.lit(0.0)).alias("variance"),
     )
 
-    def of(took: int, column: str) -> Column:
-        return F.max(F.when(F.col("took") == took, F.col(column)))
+    def of(treated: int, column: str) -> Column:
+        return F.max(F.when(F.col("treated") == treated, F.col(column)))
 
-    return groups.agg(
-        F.lit(offer).alias("offer"),
+    uplift, error = of(1, "mean") - of(0, "mean"), F.sqrt(of(1, "variance") + of(0, "variance"))
+    return arms.groupBy(*keys).agg(
         or_zero(of(1, "members")).alias("takers"),
         or_zero(of(0, "members")).alias("others"),
         (of(1, "plain_mean") - of(0, "plain_mean")).alias("raw_difference"),
         of(1, "mean").alias("taker_spend"),
         of(0, "mean").alias("comparable_spend"),
-        (of(1, "mean") - of(0, "mean")).alias("uplift"),
-        F.sqrt(of(1, "variance") + of(0, "variance")).alias("standard_error"),
+        uplift.alias("uplift"),
+        error.alias("standard_error"),
+        (uplift - 1.96 * error).alias("uplift_low"),
+        (uplift + 1.96 * error).alias("uplift_high"),
+    )
+
+
+def _weighted(members: DataFrame, offer: str) -> DataFrame:
+    return fit_logistic(members, _TRAITS, offer).transform(members).select(
+        F.lit(offer).alias("offer"),
+        F.col(offer).alias("treated"),
+        F.abs(F.col(offer) - F.col("probability")).alias("weight"),
+        "later_net",
     )
 
 
 def offer_uplift(members: DataFrame, tail: float = 0.005) -> DataFrame:
     """Per offer, the later net spend per member that taking it adds, with a 95% interval.
 
-    Spend is winsorised at the ``tail`` share of members on either side. Otherwise one mistyped
-    amount, or a house account, would decide the result alone.
+    These figures use spend as booked. The ``winsorised_`` ones beside them cap it at the ``tail``
+    share of members on either side. Where the two differ much, a few members decide the result:
+    the offer works on the biggest spenders, or an amount was mistyped.
     """
     members = materialize(members)
     low, high = members.approxQuantile("later_net", [tail, 1 - tail], tail / 100) or (0.0, 0.0)
-    winsorised = F.least(F.greatest("later_net", F.lit(low)), F.lit(high))
-    members = members.withColumn("later_net", winsorised)
-    comparisons = (partial(_compare, members, offer) for offer in OFFERS)
-    margin = 1.96 * F.col("standard_error")
-    return stack(*run_together(members.sparkSession, *comparisons)).withColumns(
-        {"uplift_low": F.col("uplift") - margin, "uplift_high": F.col("uplift") + margin}
+    fits = (partial(_weighted, members, offer) for offer in OFFERS)
+    weighted, spend = stack(*run_together(members.sparkSession, *fits)), F.col("later_net")
+
+    capped = F.least(F.greatest(spend, F.lit(low)), F.lit(high))
+    estimates = ("raw_difference", "uplift", "standard_error", "uplift_low", "uplift_high")
+    robust = weighted_difference(weighted, capped, "offer").select(
+        "offer", *(F.col(name).alias(f"winsorised_{name}") for name in estimates)
     )
+    return weighted_difference(weighted, spend, "offer").join(robust, "offer")
