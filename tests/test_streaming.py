@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tests import odd_inputs
 from tests.building import arrow_table, data_files, entry, frame, tuples, write_inputs
 from tests.comparing import assert_matches_sql
-from tillpoints import Inputs, Warehouse
+from tillpoints import Inputs, Programme, Warehouse
 from tillpoints.check_sql import statement
+from tillpoints.plans.close import check_fact_counts
+from tillpoints.sources import files
 from tillpoints.sources.tables import DailyTable, Table
 from tillpoints.streaming import ledger_jobs, sales_jobs, till_jobs
-from tillpoints.streaming.sinks import BatchLog, DailyUpsert
+from tillpoints.streaming.sinks import BatchLog, DailyAppend, DailyUpsert
 
 ODD_TABLES = odd_inputs.tables(seed=1)
 
@@ -52,6 +54,7 @@ def forget_last_commit(job):
     "job_type, sql",
     [
         (till_jobs.SnapshotStream, "pos_snapshot"),
+        (till_jobs.HourlyRedemptionsStream, "stream_hourly_redemptions"),
         (till_jobs.CashierSessionsStream, "stream_cashier_sessions"),
         (sales_jobs.TicketPointsStream, "stream_ticket_points"),
         (sales_jobs.AccrualStream, "points_accrual"),
@@ -100,11 +103,49 @@ def test_a_till_set_to_a_future_day_costs_no_other_rows(new_job, deliver):
     assert tuples(job.result()) == [("TH2", 20240301, 0, 2, 2, 10), ("TH2", 20240331, 9, 1, 1, 5)]
 
 
-def test_rows_that_a_watermark_drops_are_reported(new_job, deliver):
+def test_a_row_dated_and_loaded_far_ahead_costs_no_other_rows(new_job, deliver):
     job = new_job(till_jobs.HourlyRedemptionsStream)
     deliver(job, pos_lines=[scan(20240331, "09:00", "2024-03-31 09:00")])
-    with pytest.raises(RuntimeError, match="out of load order"):
-        deliver(job, pos_lines=[scan(20240301, "09:00", "2024-03-01 09:00")])
+    deliver(job, pos_lines=[scan(20240301, "09:00", "2024-03-01 09:00")])
+    assert tuples(job.result()) == [("TH2", 20240301, 9, 1, 1, 5), ("TH2", 20240331, 9, 1, 1, 5)]
+
+
+@pytest.mark.parametrize("job_type", [till_jobs.SnapshotStream, sales_jobs.RedemptionMatchStream])
+def test_one_late_scan_leaves_the_other_files_of_its_day_unwritten(new_job, deliver, job_type):
+    def feeds(*times):
+        ticket = {"register": "1", "ticket_number": "1", "product_code": "P1"}
+        scans = [scan(20240301, time, "2024-03-02", **ticket) for time in times]
+        return {"sales_lines": [], "pos_lines": scans}
+
+    def morning_files():
+        return {path for path in data_files(job.folder) if "shift=1" in path.parts}
+
+    job = new_job(job_type)
+    deliver(job, **feeds("09:00", "20:00"))
+    written = morning_files()
+    deliver(job, **feeds("20:01"))
+    assert written and morning_files() == written
+
+
+def test_the_streamed_fact_is_that_of_a_warehouse(spark, new_job, deliver):
+    job = new_job(ledger_jobs.FactStream)
+    deliver(job, ledger_history=ODD_TABLES["ledger_history"])
+    warehouse = Warehouse(spark, job.folder)
+    warehouse.ledger.append(job.inputs.raw("ledger_history"))
+    check_fact_counts(job.inputs, warehouse, Programme().scope())
+
+
+def test_an_append_survives_a_stop_before_or_after_publishing(spark, tmp_path, monkeypatch):
+    ledger = Warehouse(spark, str(tmp_path)).ledger
+    append = DailyAppend(ledger, str(tmp_path / "staging"))
+    batch = frame(spark, "ledger_history", [entry(20240101), entry(20240102)])
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "publish", lambda *_: None)
+        append(batch, 0)
+    assert ledger.read().count() == 0
+    for batch_id in (0, 0, 1):
+        append(batch, batch_id)
+    assert tuples(ledger.read(), "day") == [(20240101,)] * 2 + [(20240102,)] * 2
 
 
 def test_a_scan_confirms_a_sale_for_exactly_48_hours(new_job, deliver):

@@ -27,6 +27,10 @@ class StreamJob(ABC):
 
     feeds: ClassVar[tuple[str, ...]]
 
+    # Jobs that look back at stored tickets keep them in shifts of this many hours, and a batch
+    # visits only its own. Shorter shifts mean less work and more files. It is fixed once a job ran.
+    shift_hours: ClassVar[int] = 6
+
     def __init__(self, inputs: Inputs, folder: str, programme: Programme = DEFAULT_PROGRAMME):
         self.spark = inputs.spark
         self.inputs = inputs
@@ -59,12 +63,8 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, landing: str, max_files: int | None = None) -> None:
-        """Process what has arrived and stop. Fails if a watermark turned any row away."""
-        query = self.start(landing, max_files, availableNow=True)
-        query.awaitTermination()
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in operators):
-            raise RuntimeError(f"rows in {landing} came too far out of load order to be counted")
+        """Process what has arrived and stop."""
+        self.start(landing, max_files, availableNow=True).awaitTermination()
 
 
 def _arrival(feed: DataFrame) -> Column:

@@ -10,11 +10,10 @@ from tillpoints.functions.money import MILLI, total
 from tillpoints.operators.joins import on_calendar
 from tillpoints.operators.ledger import fact_rows
 from tillpoints.plans.close_plan import ClosePlan
-from tillpoints.sources.schemas import FACT
-from tillpoints.sources.tables import Table
+from tillpoints.sources.tables import DailyTable, Table, Warehouse
 from tillpoints.streaming.job import StreamJob
 from tillpoints.streaming.schemas import POSTED_BALANCES
-from tillpoints.streaming.sinks import BatchLog
+from tillpoints.streaming.sinks import BatchLog, DailyAppend
 
 
 class BalancesStream(StreamJob):
@@ -58,24 +57,19 @@ class BalancesStream(StreamJob):
 
 
 class FactStream(StreamJob):
-    """Appends each new ledger entry to the fact.
-
-    The file sink logs the files of each finished batch and readers see only those, so a batch
-    that is repeated after a stop adds nothing.
-    """
+    """Appends each new ledger entry, exactly once, to the fact of the warehouse in its folder."""
 
     feeds = ("ledger_history",)
 
     @property
-    def table(self) -> Table:
+    def table(self) -> DailyTable:
         """The stored fact."""
-        return Table(self.spark, f"{self.folder}/fact", FACT)
+        return Warehouse(self.spark, self.folder).fact
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
         entries = on_calendar(plan.inputs.raw("ledger_history"), plan.days)
         rows = fact_rows(entries, plan.inputs.raw("dim_store"), plan.inputs.raw("dim_product"))
-        writer = rows.writeStream.format("parquet").partitionBy("chain_code", "month_key")
-        return writer.option("path", self.table.path)
+        return rows.writeStream.foreachBatch(DailyAppend(self.table, f"{self.folder}/staging"))
 
     def result(self) -> DataFrame:
         return self.table.read()

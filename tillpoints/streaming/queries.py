@@ -1,4 +1,4 @@
-"""The streaming jobs, each replayed over one folder of Parquet inputs.
+"""The streaming jobs, each replayed over a folder of Parquet inputs or those of a plan.
 
 The feed arrives in three parts, and the job stops and resumes between them. Its tables and
 progress go to a new folder under ``spark.checkpoint.dir``.
@@ -8,51 +8,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.session import new_folder
-from tillpoints.sources.inputs import Inputs
 from tillpoints.streaming import ledger_jobs, sales_jobs, till_jobs
 from tillpoints.streaming.job import StreamJob, replay
 
 
-def _replayed(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(job_type(Inputs.from_folder(spark, data_dir), new_folder(spark, "stream")))
+def _replayed(job_type: type[StreamJob], spark: SparkSession, data: Data) -> DataFrame:
+    plan = ClosePlan.of(spark, data)
+    return replay(job_type(plan.inputs, new_folder(spark, "stream"), plan.programme))
 
 
-def stream_pos_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pos_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """The till snapshot, merged batch by batch from the stream of scans."""
-    return _replayed(till_jobs.SnapshotStream, spark, data_dir)
+    return _replayed(till_jobs.SnapshotStream, spark, data)
 
 
-def stream_hourly_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_redemptions(spark: SparkSession, data: Data) -> DataFrame:
     """Scans and points spent per store and hour of sale."""
-    return _replayed(till_jobs.HourlyRedemptionsStream, spark, data_dir)
+    return _replayed(till_jobs.HourlyRedemptionsStream, spark, data)
 
 
-def stream_cashier_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cashier_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Each cashier's working sessions, with the points spent in them."""
-    return _replayed(till_jobs.CashierSessionsStream, spark, data_dir)
+    return _replayed(till_jobs.CashierSessionsStream, spark, data)
 
 
-def stream_ticket_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticket_points(spark: SparkSession, data: Data) -> DataFrame:
     """The points credited to members' tickets, without the lines set aside as too late."""
-    return _replayed(sales_jobs.TicketPointsStream, spark, data_dir)
+    return _replayed(sales_jobs.TicketPointsStream, spark, data)
 
 
-def stream_accrual_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accrual_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """The accrual, restated for each chain and day that new sales lines touch."""
-    return _replayed(sales_jobs.AccrualStream, spark, data_dir)
+    return _replayed(sales_jobs.AccrualStream, spark, data)
 
 
-def stream_redemption_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_redemption_match(spark: SparkSession, data: Data) -> DataFrame:
     """Each loyalty-promotion sale, and whether a till scan confirmed it within 48 hours."""
-    return _replayed(sales_jobs.RedemptionMatchStream, spark, data_dir)
+    return _replayed(sales_jobs.RedemptionMatchStream, spark, data)
 
 
-def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_balances(spark: SparkSession, data: Data) -> DataFrame:
     """Each member's posted points balance, from the stream of ledger entries."""
-    return _replayed(ledger_jobs.BalancesStream, spark, data_dir)
+    return _replayed(ledger_jobs.BalancesStream, spark, data)
 
 
-def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_load(spark: SparkSession, data: Data) -> DataFrame:
     """The warehouse fact, fed with each streamed ledger entry exactly once."""
-    return _replayed(ledger_jobs.FactStream, spark, data_dir)
+    return _replayed(ledger_jobs.FactStream, spark, data)

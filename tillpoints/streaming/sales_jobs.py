@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillpoints.functions import rules
-from tillpoints.functions.codes import flag
-from tillpoints.functions.days import arrival_lag, event_time, seconds_between
-from tillpoints.operators.joins import stack
+from tillpoints.functions.days import arrival_lag, event_time, seconds_between, ticket_shift
+from tillpoints.operators.joins import lookup, stack
 from tillpoints.operators.keys import LINE_KEY, TICKET
 from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.scope import Scope
+from tillpoints.session import cached
 from tillpoints.sources.schemas import ACCRUAL, SALES_LINES
-from tillpoints.sources.tables import DailyTable
+from tillpoints.sources.tables import DailyTable, Table
 from tillpoints.streaming.job import StreamJob
 from tillpoints.streaming.schemas import MATCHES, SIGHTINGS, TICKET_CREDITS
-from tillpoints.streaming.sinks import DailyUpsert, Journal, Restatement
+from tillpoints.streaming.sinks import BatchLog, DailyUpsert, Journal, Restatement
 
 
 class TicketPointsStream(StreamJob):
@@ -94,6 +94,8 @@ class RedemptionMatchStream(StreamJob):
     each fixed slot of 48 hours. Rows of one slot always match, and between slots only the nearest
     ends matter, so nothing is lost. A join of the two streams would instead pair every repeat
     with every other, and hold back unconfirmed sales until its watermark had passed.
+
+    A batch matches only the line keys that it holds, against their earlier sightings.
     """
 
     feeds = ("sales_lines", "pos_lines")
@@ -101,16 +103,23 @@ class RedemptionMatchStream(StreamJob):
     REACH_SECONDS = 48 * 3600
 
     @property
-    def table(self) -> DailyTable:
-        """Each promoted line key, confirmed or not."""
-        return DailyTable(self.spark, f"{self.folder}/matches", MATCHES)
+    def journal(self) -> Journal:
+        """The sightings of both feeds."""
+        return Journal(self.spark, f"{self.folder}/sightings", SIGHTINGS, "shift")
 
-    def writer(self, plan: ClosePlan) -> DataStreamWriter:
-        journal = Journal(self.spark, f"{self.folder}/sightings", SIGHTINGS)
-        restate = Restatement(journal, self.table, self._match)
+    @property
+    def log(self) -> BatchLog:
+        """What each batch found for its promoted line keys. A match, once made, stands."""
+        return BatchLog(Table(self.spark, f"{self.folder}/matches", MATCHES), self._best)
 
+    def writer(self, plan: ClosePlan) -> DataStreamWriter:
         def store(batch: DataFrame, batch_id: int) -> None:
-            restate(self._sightings(batch), batch_id)
+            with cached(self._sightings(batch)) as fresh:
+                earlier = self.journal.table.read_beside(fresh).where(F.col("batch") < batch_id)
+                touched = lookup(earlier, fresh.select(LINE_KEY).distinct(), LINE_KEY, "left_semi")
+                with cached(stack(fresh, touched)) as sightings:
+                    self.log(self._match(sightings), batch_id)
+                self.journal(fresh, batch_id)
 
         promoted = plan.sales.where(rules.is_loyalty_promo(self.programme))
         timed_key = [*LINE_KEY, "loaded_at"]
@@ -121,29 +130,40 @@ class RedemptionMatchStream(StreamJob):
         return rows.dropna(subset=timed_key).writeStream.foreachBatch(store)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.log.read()
+
+    def _slot(self, moment: str) -> Column:
+        return F.floor(F.unix_seconds(event_time(F.col(moment))) / self.REACH_SECONDS)
 
     def _sightings(self, rows: DataFrame) -> DataFrame:
-        slot = F.floor(F.unix_seconds(event_time(F.col("loaded_at"))) / self.REACH_SECONDS)
         return (
-            rows.groupBy(*LINE_KEY, "is_sale", "points_spent", slot)
+            rows.groupBy(*LINE_KEY, "is_sale", "points_spent", self._slot("loaded_at"))
             .agg(F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"))
+            .withColumn("shift", ticket_shift("ticket_id", self.shift_hours))
             .select(SIGHTINGS.names)
         )
 
-    def _match(self, sightings: DataFrame, _: Scope) -> DataFrame:
-        sold = sightings.where("is_sale").select(
-            *LINE_KEY, F.col("first_at").alias("first_sold"), F.col("last_at").alias("last_sold")
-        )
-        gap = F.greatest(
-            seconds_between("last_sold", "first_at"), seconds_between("last_at", "first_sold")
-        )
-        is_near = gap <= self.REACH_SECONDS
-        return (
-            sold.join(sightings.where(~F.col("is_sale")), LINE_KEY, "left")
+    def _match(self, sightings: DataFrame) -> DataFrame:
+        """Each key's sales become one row, with a span per slot, which its scans then look up."""
+        spans = F.collect_list(F.struct("first_at", "last_at")).alias("spans")
+        sold = (
+            sightings.where("is_sale")
+            .groupBy(*LINE_KEY, self._slot("first_at"))
+            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
             .groupBy(LINE_KEY)
-            .agg(
-                F.max(flag(is_near)).alias("is_confirmed"),
-                F.max(F.when(is_near, F.col("points_spent"))).alias("points_spent"),
-            )
+            .agg(spans)
         )
+
+        def is_near(sale: Column) -> Column:
+            after = seconds_between(sale.last_at, "first_at")
+            before = seconds_between("last_at", sale.first_at)
+            return F.greatest(after, before) <= self.REACH_SECONDS
+
+        scans = lookup(sightings.where(~F.col("is_sale")), sold, LINE_KEY, "inner")
+        confirming = scans.where(F.exists("spans", is_near)).withColumn("is_confirmed", F.lit(1))
+        return self._best(stack(sold.withColumn("is_confirmed", F.lit(0)), confirming))
+
+    @staticmethod
+    def _best(matches: DataFrame) -> DataFrame:
+        figures = ("is_confirmed", "points_spent")
+        return matches.groupBy(LINE_KEY).agg(*(F.max(name).alias(name) for name in figures))

@@ -1,9 +1,12 @@
 """Schemas of the tables that only the streaming jobs store."""
 
-from pyspark.sql.types import BooleanType, TimestampType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from tillpoints.sources import schemas
 from tillpoints.sources.schemas import AMOUNT, INT, LONG, SHOP_TIME, TEXT, THOUSANDTHS, schema_of
 
+SNAPSHOT_BY_SHIFT = StructType([*schemas.SNAPSHOT, StructField("shift", INT)])
+
 TICKET_CREDITS = schema_of(
     chain_code=TEXT,
     day=INT,
@@ -16,7 +19,12 @@ TICKET_CREDITS = schema_of(
 _LINE_KEY = {"chain_code": TEXT, "day": INT, "ticket_id": TEXT, "product_code": TEXT}
 
 SIGHTINGS = schema_of(
-    **_LINE_KEY, is_sale=BooleanType(), points_spent=INT, first_at=SHOP_TIME, last_at=SHOP_TIME
+    **_LINE_KEY,
+    shift=INT,
+    is_sale=BooleanType(),
+    points_spent=INT,
+    first_at=SHOP_TIME,
+    last_at=SHOP_TIME,
 )
 
 MATCHES = schema_of(**_LINE_KEY, is_confirmed=INT, points_spent=INT)
@@ -25,7 +33,6 @@ HOURLY_COUNTS = schema_of(
     legacy_store_code=TEXT,
     day=INT,
     sale_hour=INT,
-    counted_from=TimestampType(),
     line_count=LONG,
     redemption_lines=LONG,
     points_spent=LONG,

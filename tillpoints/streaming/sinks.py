@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillpoints.scope import Scope
+from tillpoints.session import cached
 from tillpoints.sources import files
 from tillpoints.sources.tables import DailyTable, Table
 
@@ -20,9 +21,9 @@ Merge = Callable[[DataFrame], DataFrame]
 class Journal:
     """Keeps every batch's rows by chain, day and batch, so that a repeat overwrites its own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, *within_day: str):
         with_batch = StructType([*schema, StructField("batch", IntegerType())])
-        self.table = DailyTable(spark, path, with_batch, subfolders=("batch",))
+        self.table = DailyTable(spark, path, with_batch, subfolders=(*within_day, "batch"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.table.overwrite_days(batch.withColumn("batch", F.lit(batch_id)))
@@ -40,16 +41,17 @@ class Restatement:
     derive: Callable[[DataFrame, Scope], DataFrame]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal(batch, batch_id)
-        touched = self.table.days_of(batch)
+        with cached(batch):
+            self.journal(batch, batch_id)
+            touched = self.table.days_of(batch)
         self.table.overwrite_days(self.derive(self.journal.table.read_days(touched), touched))
 
 
 @dataclass(frozen=True)
 class DailyUpsert:
-    """Merges each batch into a daily table, rewriting only the chain-days that it touches.
+    """Merges each batch into a daily table, rewriting only the folders that it touches.
 
-    The merged days are staged before they are published. A batch that comes again finds them
+    The merged rows are staged before they are published. A batch that comes again finds them
     there and only publishes, so a stop in the middle of that cannot lose or double stored rows.
     """
 
@@ -61,12 +63,33 @@ class DailyUpsert:
         spark = self.table.spark
         staged = Table(spark, f"{self.staging_path}/batch={batch_id}", self.table.schema)
         if not (files.is_complete(spark, self.staging_path) and files.exists(spark, staged.path)):
-            stored = self.table.read_days(self.table.days_of(batch))
-            merged = self.merge(stored.unionByName(batch)).withColumn("batch", F.lit(batch_id))
-            writer = merged.write.options(partitionOverwriteMode="static", **files.MARK_COMPLETION)
-            writer.parquet(self.staging_path, mode="overwrite", partitionBy="batch")
+            with cached(batch):
+                self._stage(self.table.read_beside(batch).unionByName(batch), batch_id)
         self.table.overwrite_days(staged.read())
 
+    def _stage(self, rows: DataFrame, batch_id: int) -> None:
+        merged = self.merge(rows).withColumn("batch", F.lit(batch_id))
+        writer = merged.write.options(partitionOverwriteMode="static", **files.MARK_COMPLETION)
+        writer.parquet(self.staging_path, mode="overwrite", partitionBy="batch")
+
+
+@dataclass(frozen=True)
+class DailyAppend:
+    """Adds each batch to a daily table, in the table's own layout, and reads nothing stored.
+
+    A batch is written once, beside the table, and its files are then moved in. One that comes
+    again finds that write complete, and moves only the files that are left.
+    """
+
+    table: DailyTable
+    staging_path: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        staged = replace(self.table, path=f"{self.staging_path}/batch={batch_id}")
+        if not files.is_complete(staged.spark, staged.path):
+            staged.replace(batch)
+        files.publish(staged.spark, staged.path, self.table.path)
+
 
 @dataclass(frozen=True)
 class BatchLog:

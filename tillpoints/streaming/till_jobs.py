@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillpoints.functions import rules
+from tillpoints.functions.codes import flag
 from tillpoints.functions.days import (
     arrival_lag,
     clock_minute,
-    event_time,
     scan_moment,
     seconds_between,
+    ticket_shift,
 )
 from tillpoints.functions.money import total
 from tillpoints.operators import till
 from tillpoints.plans.close_plan import ClosePlan
-from tillpoints.sources.schemas import SNAPSHOT
 from tillpoints.sources.tables import DailyTable, Table
 from tillpoints.streaming.job import StreamJob
-from tillpoints.streaming.schemas import HOURLY_COUNTS, SESSIONS
+from tillpoints.streaming.schemas import HOURLY_COUNTS, SESSIONS, SNAPSHOT_BY_SHIFT
 from tillpoints.streaming.sinks import BatchLog, DailyUpsert
 
 # The monitors leave out rows loaded more than this many days after their day.
@@ -36,7 +36,8 @@ def _monitored_rows(plan: ClosePlan) -> DataFrame:
 class SnapshotStream(StreamJob):
     """Keeps the till snapshot current: repeats add nothing, and late evidence marks earlier rows.
 
-    The stored snapshot is the only state, so no row is ever too late.
+    The stored snapshot is the only state, so no row is ever too late. All scans of a ticket lie in
+    one shift of its day, and a batch rewrites only the shifts that it has scans for.
     """
 
     feeds = ("pos_lines",)
@@ -44,20 +45,23 @@ class SnapshotStream(StreamJob):
     @property
     def table(self) -> DailyTable:
         """The stored snapshot."""
-        return DailyTable(self.spark, f"{self.folder}/pos_snapshot", SNAPSHOT)
+        path = f"{self.folder}/pos_snapshot"
+        return DailyTable(self.spark, path, SNAPSHOT_BY_SHIFT, subfolders=("shift",))
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
         upsert = DailyUpsert(self.table, f"{self.folder}/staging", till.snapshot)
-        return plan.scans.drop("loaded_at").writeStream.foreachBatch(upsert)
+        scans = plan.scans.withColumn("shift", ticket_shift("ticket_id", self.shift_hours))
+        return scans.drop("loaded_at").writeStream.foreachBatch(upsert)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("shift")
 
 
 class HourlyRedemptionsStream(StreamJob):
     """Counts scans and spent points per store and hour of sale, updating hours as rows come in.
 
-    An hour's state is dropped once no row that is prompt enough can still arrive for it.
+    Each batch stores its own counts, which add up in any order. There is no watermark, so a row
+    that is dated far ahead turns no other row away.
     """
 
     feeds = ("pos_lines",)
@@ -67,41 +71,28 @@ class HourlyRedemptionsStream(StreamJob):
 
     @property
     def log(self) -> BatchLog:
-        """The stored counts, of which the latest per hour holds."""
-        return BatchLog(Table(self.spark, f"{self.folder}/hours", HOURLY_COUNTS), self._latest)
+        """The stored counts of each batch."""
+        return BatchLog(Table(self.spark, f"{self.folder}/hours", HOURLY_COUNTS), self._added)
 
     def writer(self, plan: ClosePlan) -> DataStreamWriter:
-        # A till whose date is set ahead must not pull the watermark past everyone else's rows.
-        seen_at = event_time(F.least("moment", "loaded_at"))
-        # Beyond the lag: the rest of its last day, and one day for files that overtake others.
-        patience = f"{MONITORED_LAG_DAYS + 2} days"
-        counts = (
-            _monitored_rows(plan)
-            .withColumns(
-                {
-                    "legacy_store_code": rules.remapped_store(self.programme),
-                    "sale_hour": F.hour("moment"),
-                    "seen_at": seen_at,
-                }
-            )
-            .withWatermark("seen_at", patience)
-            .groupBy(*self.HOUR, F.window("seen_at", "1 hour"))
-            .agg(
-                F.count("*").alias("line_count"),
-                F.count_if(rules.shows_redemption(self.programme)).alias("redemption_lines"),
-                total("points_spent").alias("points_spent"),
-            )
-            .select(*self.HOUR, F.col("window.start").alias("counted_from"), *self.COUNTS)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self.log(self._added(batch), batch_id)
+
+        scans = _monitored_rows(plan).select(
+            rules.remapped_store(self.programme).alias("legacy_store_code"),
+            "day",
+            F.hour("moment").alias("sale_hour"),
+            F.lit(1).alias("line_count"),
+            flag(rules.shows_redemption(self.programme)).alias("redemption_lines"),
+            "points_spent",
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.log)
+        return scans.writeStream.foreachBatch(store)
 
     def result(self) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self.COUNTS)
-        return self.log.read().groupBy(self.HOUR).agg(*sums)
+        return self.log.read()
 
-    def _latest(self, updates: DataFrame) -> DataFrame:
-        latest = (F.max_by(name, "line_count").alias(name) for name in self.COUNTS)
-        return updates.groupBy(*self.HOUR, "counted_from").agg(*latest)
+    def _added(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(self.HOUR).agg(*(total(name).alias(name) for name in self.COUNTS))
 
 
 class CashierSessionsStream(StreamJob):
