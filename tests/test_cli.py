@@ -53,3 +53,22 @@ def test_a_query_is_written_to_a_folder(spark, odd_folder, tmp_path):
     main(["query", "product_counts", "--inputs", odd_folder, "--out", f"{tmp_path}/counts"])
     scopes = tuples(spark.read.parquet(f"{tmp_path}/counts"), "scope")
     assert scopes == [("01",), ("02",), ("master",)]
+
+
+def test_a_report_reads_the_ledger_that_a_close_has_just_written(spark, close_command, tmp_path):
+    main([*close_command, "--chain", "ALPHA", "--fact-folder", f"{tmp_path}/facts"])
+    assert spark.read.parquet(f"{tmp_path}/facts").count() == 11
+    main(f"query monthly_statements --warehouse {tmp_path}/warehouse --out {tmp_path}/out".split())
+    balances = tuples(spark.read.parquet(f"{tmp_path}/out"), "customer_id", "closing_balance")
+    assert balances == [("C1", "-586.000"), ("C2", "5.000")]
+
+
+@pytest.mark.parametrize("name", ["ticket_points", "ticket_total_check"])
+def test_a_query_takes_a_chain_days_and_rules(spark, odd_folder, tmp_path, name):
+    (tmp_path / "rules.json").write_text('{"chains": [{"name": "ONLY", "code": "02", "key": 2}]}')
+    main(
+        f"query {name} --inputs {odd_folder} --programme {tmp_path}/rules.json --chain ONLY"
+        f" --from 20240229 --to 20240229 --out {tmp_path}/out".split()
+    )
+    days = tuples(spark.read.parquet(f"{tmp_path}/out"), "chain_code", "day")
+    assert set(days) == {("02", 20240229)}

@@ -7,14 +7,16 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tillpoints.catalog import QUERIES
-from tillpoints.plans import close, late_rows, repair
-from tillpoints.plans.backfill import Backfill
+from tillpoints.plans import close, erasure, late_rows, month_end, repair
+from tillpoints.plans.backfill import Backfill, MonthlyBackfill
+from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.quality.validation import FeedTables, validate_pos, validate_sales
 from tillpoints.scope import Scope
@@ -24,6 +26,8 @@ from tillpoints.sources.inputs import Inputs, MissingSourceError, Source
 from tillpoints.sources.tables import Warehouse
 from tillpoints.streaming import ledger_jobs, sales_jobs, till_jobs
 
+log = logging.getLogger(__name__)
+
 STREAMS = {
     "snapshot": till_jobs.SnapshotStream,
     "hourly-redemptions": till_jobs.HourlyRedemptionsStream,
@@ -58,7 +62,7 @@ def _inputs(args: Namespace) -> Inputs:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(args.spark, args.warehouse)
+    return Warehouse(args.spark, args.warehouse, args.fact)
 
 
 def _existing_warehouse(args: Namespace) -> Warehouse:
@@ -81,12 +85,12 @@ def _close(args: Namespace) -> DataFrame:
 
 
 def _backfill(args: Namespace) -> DataFrame:
-    """Close a long range in pieces; run it again under the same name to resume."""
-    backfill = Backfill(
+    """Close a long range in pieces and show their totals; run it again to resume."""
+    backfill = (MonthlyBackfill if args.monthly else Backfill)(
         args.name, _inputs(args), _warehouse(args), _scope(args), args.piece_days, args.programme
     )
     backfill.run(args.max_steps)
-    return backfill.progress.read()
+    return backfill.sign_off().orderBy("chain_code", "first_day")
 
 
 def _reload_late(args: Namespace) -> DataFrame:
@@ -107,6 +111,24 @@ def _repair(args: Namespace) -> DataFrame:
     return repair.repair_double_loads(_existing_warehouse(args).ledger).where("load_count > 1")
 
 
+def _repair_fact(args: Namespace) -> DataFrame:
+    """Reload the days on which the fact differs from the ledger, and show them."""
+    drift = repair.repair_fact(_inputs(args), _existing_warehouse(args))
+    return drift.where("missing_rows > 0 OR surplus_rows > 0")
+
+
+def _month_end(args: Namespace) -> DataFrame:
+    """Repair the ledger, close the days after its last one, and show each chain's account."""
+    plan = ClosePlan(_inputs(args), args.programme.scope(last_day=args.last_day), args.programme)
+    return month_end.close_month_end(plan, _existing_warehouse(args)).orderBy("chain_code", "month")
+
+
+def _erase(args: Namespace) -> None:
+    """Erase for good the ids of members who have been away for the retention period."""
+    rewritten = erasure.erase_absent_members(_existing_warehouse(args).ledger, args.retention_days)
+    log.info("rewrote %d chain-days", len(rewritten.chain_days))
+
+
 def _validate(args: Namespace) -> DataFrame:
     """Split a feed into accepted and quarantined rows."""
     inputs = _inputs(args)
@@ -130,8 +152,21 @@ def _stream(args: Namespace) -> DataFrame:
 
 
 def _query(args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet inputs."""
-    return QUERIES[args.name](args.spark, args.inputs)
+    """Run a ready-made query, on all chains and days or on some."""
+    inputs, scope = _inputs(args), _scope(args)
+    if args.warehouse:
+        inputs = inputs.replacing(ledger_history=_existing_warehouse(args).ledger.read_days(scope))
+    if args.chain or args.first_day or args.last_day:
+        inputs = inputs.within(scope, any_chain=not args.chain)
+    return QUERIES[args.name](args.spark, ClosePlan(inputs, scope, args.programme))
+
+
+def _days_parser(required: bool) -> ArgumentParser:
+    days = ArgumentParser(add_help=False)
+    days.add_argument("--chain", action="append", required=required, help="chain name; may repeat")
+    days.add_argument("--from", dest="first_day", type=int, required=required, metavar="YYYYMMDD")
+    days.add_argument("--to", dest="last_day", type=int, required=required, metavar="YYYYMMDD")
+    return days
 
 
 def _parser() -> ArgumentParser:
@@ -145,10 +180,12 @@ def _parser() -> ArgumentParser:
     )
     writing = ArgumentParser(add_help=False)
     writing.add_argument("--warehouse", required=True, help="folder of the ledger and the fact")
-    days = ArgumentParser(add_help=False)
-    days.add_argument("--chain", action="append", required=True, help="chain name; may repeat")
-    days.add_argument("--from", dest="first_day", type=int, required=True, metavar="YYYYMMDD")
-    days.add_argument("--to", dest="last_day", type=int, required=True, metavar="YYYYMMDD")
+    elsewhere = writing.add_mutually_exclusive_group()
+    elsewhere.add_argument("--fact-folder", dest="fact", type=Source, help="keep the fact here")
+    elsewhere.add_argument(
+        "--fact-table", dest="fact", type=partial(Source, format="table"), help="or in this table"
+    )
+    days = _days_parser(required=True)
 
     parser = ArgumentParser(prog="tillpoints", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -165,6 +202,7 @@ def _parser() -> ArgumentParser:
     backfill = command("backfill", _backfill, reading, writing, days)
     backfill.add_argument("--name", required=True, help="name under which progress is stored")
     backfill.add_argument("--piece-days", type=int, default=31, help="calendar days per piece")
+    backfill.add_argument("--monthly", action="store_true", help="one piece per month with rows")
     backfill.add_argument("--max-steps", type=int, help="stop after this many writes")
 
     reloading = command("reload-late", _reload_late, reading, writing)
@@ -172,6 +210,13 @@ def _parser() -> ArgumentParser:
 
     command("load-fact", _load_fact, reading, writing, days)
     command("repair", _repair, writing)
+    command("repair-fact", _repair_fact, reading, writing)
+
+    ending = command("month-end", _month_end, reading, writing)
+    ending.add_argument("--to", dest="last_day", type=int, required=True, metavar="YYYYMMDD")
+
+    erasing = command("erase", _erase, writing)
+    erasing.add_argument("--retention-days", type=int, required=True, help="days without an entry")
 
     validating = command("validate", _validate, reading)
     validating.add_argument("feed", choices=late_rows.FEEDS)
@@ -184,9 +229,10 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--max-files", type=int, help="most files of a feed in one batch")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    querying = command("query", _query)
+    querying = command("query", _query, reading, _days_parser(required=False))
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
-    querying.add_argument("--inputs", required=True, help="folder that holds <name>.parquet")
+    querying.add_argument("--warehouse", help="report on this ledger instead of ledger_history")
+    querying.set_defaults(fact=None)
     return parser
 
 
