@@ -31,7 +31,8 @@ CLASHING = """
 def prose(seed: int, words: int = 60, language: str = "en") -> str:
     """Invented words of one language, of which the short ones recur."""
     random, syllables = Random(seed), SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 ODD_ROWS = [

@@ -17,9 +17,9 @@ from tillpoints.llm.exact_dedup import FingerprintExchange, copy_groups, drop_co
 ALMOST_EQUAL = list(enumerate(["a", "a ", "A", "é", "é", "a", "a\x00"], start=20))
 
 
-@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 9)))
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 9)).map(sorted))
 def test_codes_give_their_integers_back(values):
-    assert golomb.decode(golomb.encode(np.array(sorted(values), np.int64))).tolist() == sorted(values)
+    assert golomb.decode(golomb.encode(np.array(values, np.int64))).tolist() == values
 
 
 def test_a_code_is_close_to_the_entropy_of_its_gaps():
@@ -39,7 +39,8 @@ def test_a_huge_group_sends_two_fingerprints_and_few_others_are_suspected(spark)
 @pytest.mark.parametrize("spare_bits", [exact_dedup.SPARE_BITS, -6], ids=["usual", "colliding"])
 def test_bytes_decide_whatever_the_fingerprints_say(spark, tmp_path, configure, spare_bits):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    docs = documents(spark, [*ODD_ROWS, *ALMOST_EQUAL, *((n, f"t{n % 70}") for n in range(30, 130))])
+    some_twice = [(n, f"t{n % 70}") for n in range(30, 130)]
+    docs = documents(spark, ODD_ROWS + ALMOST_EQUAL + some_twice)
     groups = copy_groups(with_clashes(docs), spare_bits)
     assert_matches_sql(groups, statement("exact_copies"), write_tables(tmp_path, documents=docs))
     winners = groups.where("kept").select("doc_id", "text_sha256").distinct()

@@ -44,7 +44,8 @@ def element(children: st.SearchStrategy[str]) -> st.SearchStrategy[str]:
 
 
 TREES = st.recursive(
-    element(st.just("x")), lambda inner: st.lists(element(inner), min_size=1, max_size=6).map("".join)
+    element(st.just("x")),
+    lambda inner: st.lists(element(inner), min_size=1, max_size=6).map("".join),
 )
 
 
@@ -80,7 +81,8 @@ def test_a_wrapper_matches_every_page_that_it_was_made_from(site):
 LAYOUTS = {
     "marked": """<!DOCTYPE html><head><title>{title}</title><style>p {{}}</style>
         <script>let end = "</p>"</script><body class="has-sidebar"><header><h1>Site</h1></header>
-        <nav>{menu}</nav><div id="cookieBanner">{notice}</div><main><article><header><h1>{title}</h1>
+        <nav>{menu}</nav><div id="cookieBanner">{notice}</div><main>
+        <article><header><h1>{title}</h1>
         <p>By {noise}</header>{body}<div class="ad">{noise}</div><form><p>{noise}</form></article>
         <section class="comments"><article><p>{long_noise}</article></section></main>
         <aside><p>{long_noise}</aside><!-- <p>{noise}</p> --><footer>{notice}</footer>""",
@@ -100,7 +102,8 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
     blocks = [("p", prose(100 * number, 25))]
     for at in range(1, random.randint(1, 9)):
         blocks.append((random.choice(["p", "p", "h2", "blockquote"]), prose(100 * number + at, 25)))
-    links = (f'<li><a href="/{at}">{prose(number - at, 2)}</a>' for at in range(random.randint(3, 6)))
+    places = range(random.randint(3, 6))
+    links = (f'<li><a href="/{at}">{prose(number - at, 2)}</a>' for at in places)
     page = LAYOUTS[layout].format(
         title=title,
         body="\n".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks),
@@ -114,7 +117,7 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
 
 def test_articles_are_found_whatever_the_layout_or_partitioning(spark):
     made = [(host, *site_page(layout, n)) for host, layout in enumerate(LAYOUTS) for n in range(12)]
-    rows = [(at, f"https://site{host}.example/{at}", page) for at, (host, page, _) in enumerate(made)]
+    rows = [(at, f"https://{host}.example/{at}", page) for at, (host, page, _) in enumerate(made)]
     found = tuples(extract_text(pages(spark, rows)), "page_id", "text")
     assert found == [(at, article) for at, (_, _, article) in enumerate(made)]
     one, other = (tuples(infer_wrappers(pages(spark, rows, count))) for count in (1, 5))
@@ -162,7 +165,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page, wrapper_of(page)) == text
 
 
-@pytest.mark.parametrize("unit", ["<div>x ", "<p>x ", "<h2>x</h2><div>x</div>", "x <a <a ", "x <b>"])
+@pytest.mark.parametrize("unit", ["<div>x ", "<p>x ", "<h2>x</h2><dl>x</dl>", "x <a <a ", "x <b>"])
 def test_deep_and_long_pages_are_taken_whole(unit):
     page, began = f"<article>{unit * 10_000}", time.process_time()
     expected = 1 if "<a" in unit else page.count("x")

@@ -47,7 +47,8 @@ def test_ceilings_pass_their_excess_on_and_reruns_agree(spark, configure):
 
 def test_offsets_give_each_document_its_expectation_on_average(spark):
     docs = documents(spark, [(n, "word", "en", f"s{n}") for n in range(1000)])
-    draws = [tuples(plan_mix(docs, Recipe([1], 0.3, seed=seed)), "doc_id", "copies") for seed in (0, 1)]
+    recipes = (Recipe([1], share=0.3, seed=seed) for seed in (0, 1))
+    draws = [tuples(plan_mix(docs, recipe), "doc_id", "copies") for recipe in recipes]
     assert all(250 < sum(copies for _, copies in draw) < 350 for draw in draws)
     assert draws[0] != draws[1]
 

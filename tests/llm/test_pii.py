@@ -25,7 +25,7 @@ def test_seeds_are_what_the_plain_rules_match(text):
     assert identifiers.seeds(text) == brute_force.seed_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1", "1 ", "a-", "(", "a:", "1-x", " (at) "])
+@pytest.mark.parametrize("unit", [*"a1(", "1.", "a@", "+1", "1 ", "a-", "a:", "1-x", " (at) "])
 def test_an_endless_run_takes_linear_time(unit):
     began = time.process_time()
     list(identifiers.mentions(unit * 100_000 + " @ 1"))
@@ -58,7 +58,8 @@ def discoveries(spark, texts, rules=Bootstrap()) -> set[tuple[str, str]]:
     }
 
 
-FIRST_TURN = {("email", "bob [at] example [dot] org"), *(("phone", f"555-020{n}") for n in range(8))}
+FIRST_TURN = {("phone", f"555-020{number}") for number in range(8)}
+FIRST_TURN.add(("email", "bob [at] example [dot] org"))
 
 
 @pytest.mark.parametrize("rules", [Bootstrap(), Bootstrap(cue_filter_bits=64)])
@@ -85,7 +86,8 @@ def test_odd_rows(spark):
 
 def test_redaction_replaces_overlapping_spans(spark):
     docs = documents(spark, enumerate(["😀 192.0.2.1@example.com or 192.0.2.7.", "clean", None]))
-    clean = docs.join(find_personal_data(docs), "doc_id").select(redact(F.col("text"), F.col("spans")))
+    marked = docs.join(find_personal_data(docs), "doc_id")
+    clean = marked.select(redact(F.col("text"), F.col("spans")))
     assert tuples(clean) == [("clean",), ("😀 <EMAIL><IP> or <IP>.",), (None,)]
 
 

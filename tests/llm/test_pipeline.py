@@ -24,7 +24,8 @@ def labels(spark, doc_ids):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    exact_copy, near_copy = (200, *CLEAN[0][1:]), (201, CLEAN[1][1].replace(" ", "\n", 3), "en", "b")
+    exact_copy = (200, *CLEAN[0][1:])
+    near_copy = (201, CLEAN[1][1].replace(" ", "\n", 3), "en", "b")
     docs = documents(spark, [*CLEAN, *JUNK, exact_copy, near_copy])
     folder = write_tables(tmp_path, documents=docs, labels=labels(spark, range(14)))
     kept = {}
@@ -39,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["near_dedup"] == [*range(1, 28), 200]
     assert set(kept["mix"]) < set(kept["near_dedup"])
     assert Counter(tuples(docs, "source")) == {("a",): 20, ("b",): 8}
-    assert tuples(pieces.decode(corpus_pipeline.run(spark, folder))) == tuples(docs, "doc_id", "text")
+    decoded = pieces.decode(corpus_pipeline.run(spark, folder))
+    assert tuples(decoded) == tuples(docs, "doc_id", "text")
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])

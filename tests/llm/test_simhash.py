@@ -44,7 +44,8 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark):
     )
     assert 3 * max(map(len, split)) < max(map(len, whole))
     together = {pair for members in split for pair in combinations(sorted(members), 2)}
-    assert {(a, b) for a, b in combinations(sorted(cloud), 2) if (a ^ b).bit_count() <= 4} <= together
+    close = {(a, b) for a, b in combinations(sorted(cloud), 2) if (a ^ b).bit_count() <= 4}
+    assert close and close <= together
 
 
 def drifting_texts() -> list[str]:
@@ -72,7 +73,8 @@ def test_components_are_those_of_all_pairs(spark, configure, crowded):
     texts = dict(enumerate(drifting_texts() + short))
     expected = expected_groups(texts)
     assert 10 < len({row[2] for row in expected}) < 80
-    assert tuples(simhash.near_copy_groups(documents(spark, texts.items()), crowded=crowded)) == expected
+    groups = simhash.near_copy_groups(documents(spark, texts.items()), crowded=crowded)
+    assert tuples(groups) == expected
 
 
 def test_odd_rows(spark):

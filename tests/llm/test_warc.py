@@ -73,7 +73,7 @@ def test_a_start_is_found_across_the_edge_of_a_chunk(noise):
 
 @settings(max_examples=300, deadline=None)
 @given(st.booleans(), st.integers(0, 1500), st.integers(0, 500), st.binary(max_size=40))
-def test_any_damage_spares_the_other_records_and_every_byte_is_accounted_for(zipped, at, lost, noise):
+def test_any_damage_spares_the_other_records_and_skips_no_byte(zipped, at, lost, noise):
     parts = [gzip.compress(record(n), mtime=0) if zipped else record(n) for n in range(8)]
     whole = b"".join(parts)
     archive = whole[:at] + noise + whole[at + lost :]
@@ -99,7 +99,8 @@ def test_a_damaged_archive_gives_its_other_pages_and_a_gap(spark, tmp_path, whol
     content[lost.start + 60] ^= 0xFF
     (tmp_path / "a copy.warc.gz").write_bytes(content)
     entries = warc.read_archives(spark, str(tmp_path / "a copy.warc.gz"), whole_file_limit)
-    assert tuples(entries.where("gap_reason IS NOT NULL"), "start", "end") == [(lost.start, lost.end)]
+    gaps = entries.where("gap_reason IS NOT NULL")
+    assert tuples(gaps, "start", "end") == [(lost.start, lost.end)]
     sound = tuples(entries.where("gap_reason IS NULL"), "page_id", "url", "payload")
     assert sound == [(n, url, html.encode()) for n, url, html in rows if n != 9]
 

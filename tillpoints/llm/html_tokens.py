@@ -41,8 +41,8 @@ _IMPLIED_ENDS = {
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 
 _MARKUP = re.compile(
@@ -80,7 +80,8 @@ class Text(NamedTuple):
 
 def _label(tag: str, attribute_text: str) -> str | None:
     """The label of an element that makes a block; None for inline markup."""
-    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+    pairs = _ATTRIBUTE.findall(attribute_text)
+    attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     if tag not in _BLOCK_TAGS:
         return tag + FURNITURE_MARK if is_hidden and tag not in ("html", "body") else None

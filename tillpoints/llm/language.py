@@ -171,4 +171,5 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) ->
         return lambda text: _identify(text, ngrams, known, penalty)
 
     results = "lang_pred string, score double, mixture array<struct<lang string, share double>>"
-    return map_texts(docs.select("doc_id", or_empty("text").alias("text")), ["text"], start, results)
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    return map_texts(texts, ["text"], start, results)

@@ -50,8 +50,8 @@ class Bootstrap:
     """How much evidence it takes to trust a pattern.
 
     A pattern needs ``min_support`` known instances of a kind, and an identifier beside at least
-    ``min_specificity`` of its cue's occurrences. Its confidence is that of those instances, added
-    up, over one more than all its instances. As far as one is unknown, it counts ``unknown_weight``.
+    ``min_specificity`` of its cue's occurrences. Its confidence is the summed confidence of those
+    instances over one more than all its instances, where the unknown counts ``unknown_weight``.
 
     ``cue_filter_bits`` sizes the broadcast bitmap that spares counting other cues. One that is too
     small costs shuffled rows, but changes no result.
@@ -135,9 +135,8 @@ def _pattern_graph(docs: DataFrame, found: DataFrame, rules: Bootstrap) -> DataF
         )
         .where((F.col("instances") > rules.min_support) & (F.col("seeds") < F.col("instances")))
     )
-    specific = lookup(promising, _cue_counts(docs, promising, rules.cue_filter_bits), ["cue"]).where(
-        F.col("mentions") >= rules.min_specificity * F.col("occurrences")
-    )
+    counted = lookup(promising, _cue_counts(docs, promising, rules.cue_filter_bits), ["cue"])
+    specific = counted.where(F.col("mentions") >= rules.min_specificity * F.col("occurrences"))
     confidence = F.when(F.col("kind").isNotNull(), 1).cast(_CONFIDENCE).alias("confidence")
     return lookup(edges, specific, ["pattern"], "semi").select(
         "pattern", "instance", "kind", confidence
@@ -153,7 +152,8 @@ def _vouched(graph: DataFrame, rules: Bootstrap) -> DataFrame:
         own = F.when(F.col("kind") == kind, F.col("confidence"))
         confidence = (F.sum(own) / trials).cast(_CONFIDENCE)
         is_trusted = (F.count(own) >= rules.min_support) & (confidence >= rules.min_confidence)
-        return F.when(is_trusted, F.struct(confidence.alias("confidence"), F.lit(kind).alias("kind")))
+        claimed = F.struct(confidence.alias("confidence"), F.lit(kind).alias("kind"))
+        return F.when(is_trusted, claimed)
 
     claims = (claim(kind) for kind in range(len(KINDS)))
     trusted = graph.groupBy("pattern").agg(F.greatest(*claims).alias("claim")).dropna()

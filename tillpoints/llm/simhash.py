@@ -13,7 +13,6 @@ Buckets emit spanning trees, never their pairs, and Spark joins the trees into c
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import cycle, islice, repeat
 
 import numpy as np
@@ -131,7 +130,7 @@ def _with_components(docs: DataFrame, shingle_words: int, radius: int, crowded:
         return (fingerprint(text, shingle_words),)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(partial(_spanning_links, radius=radius), (batch["members"] for batch in batches))
+        return (_spanning_links(batch["members"], radius) for batch in batches)
 
     texts = docs.select("doc_id", *row_key("text"), or_empty("text").cast("binary").alias("text"))
     rows = materialize(map_texts(texts, ["text"], lambda: of_text, "fingerprint long"))
@@ -139,11 +138,15 @@ def _with_components(docs: DataFrame, shingle_words: int, radius: int, crowded:
     links = buckets(distinct, radius, crowded).mapInArrow(link, "node long, other long")
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = lookup(rows, roots, ["fingerprint"])
-    return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    added = {"root": F.coalesce("root", "fingerprint"), "serial": F.monotonically_increasing_id()}
+    return materialize(rooted.withColumns(added))
 
 
 def near_copy_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, crowded: int = CROWDED
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+    crowded: int = CROWDED,
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hex) and ``component_id`` for each row of ``docs``.
 
@@ -168,7 +171,7 @@ def drop_near_copies(
     """
     rows = _with_components(docs, shingle_words, radius, CROWDED)
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content_hash", "serial")
-    ranked = rows.withColumn("serial", F.monotonically_increasing_id()).withColumn("rank", rank)
+    ranked = rows.withColumn("rank", rank)
     firsts = ranked.groupBy("root").agg(F.min("rank").alias("first"))
     copies = (F.col("rank") == F.col("first")).cast("int")
     verdicts = lookup(ranked, firsts, ["root"]).withColumn("copies", copies)

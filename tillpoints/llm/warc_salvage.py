@@ -85,7 +85,8 @@ def _matches_digest(block: bytes, labelled_digest: str) -> bool:
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (in_base32.rstrip("="), digest.hex())
 
 
 def _read_record(stream: BinaryIO, start: int, size: int) -> Record:

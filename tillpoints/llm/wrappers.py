@@ -140,7 +140,7 @@ def _bounded(siblings: Sequence[Node]) -> tuple[Node, ...]:
 
 def _group(run: Sequence[Node]) -> Node:
     """One repeated group that matches a whole run, with a member for each label in it."""
-    nodes = [member for node in run for member in (node.children if node.label == GROUP else [node])]
+    nodes = [each for node in run for each in (node.children if node.label == GROUP else [node])]
     by_label: dict[str, list[Node]] = {}
     for node in nodes:
         by_label.setdefault(node.label, []).append(node)
