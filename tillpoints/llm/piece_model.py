@@ -67,8 +67,6 @@ class PieceModel:
                 self._add_piece(dict(_fields(value)))
         if len(self._byte_ids) != 256:
             raise ValueError("models without byte fallback are not supported")
-        if any(" " in piece.lstrip(" ") for piece in self.scores):
-            raise ValueError("models whose pieces span several words are not supported")
 
     def _add_piece(self, entry: dict) -> None:
         piece = entry[_PIECE_TEXT].decode().replace(SPACE_MARK, " ")

@@ -13,17 +13,24 @@ minus infinity otherwise, and the one path that survives is the BPE encoding.
 from __future__ import annotations
 
 import math
-import re
+import sys
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
 
 from tillpoints.llm.piece_model import PieceModel
 
 # What a character outside a unigram model scores below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 
-# No piece reaches from one word into the spaces before the next, so all paths meet there.
-_WORD_WITH_SPACES = re.compile(" *[^ ]+| +")
+# An encoder remembers about this much before it starts afresh: some 150 MB in all.
+_MAX_STRETCH_BYTES = 6_000_000
+_MAX_MOVES_AND_STEPS = 600_000
+
+_NOT_IN_UTF8 = b"\xff"
 
 
 class _Memo(dict):
@@ -60,31 +67,55 @@ def _path(backpointers: list[str], boundary: int) -> list[str]:
     return pieces[::-1]
 
 
+def _sure_cuts(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether characters meet between them that no piece holds together."""
+    is_cut = np.ones((256, 256), bool)
+    is_cut[:, 0x80:0xC0] = False
+    for left, right in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        is_cut[left, right] = False
+    return is_cut
+
+
 class Encoder:
-    """Turns texts into the ids of one model. It remembers recent words, in bounded memory."""
+    """Turns texts into the ids of one model, remembering its recent work in bounded memory."""
 
     def __init__(self, model: PieceModel):
         self.model = model
         self._longest = max(map(len, model.scores))
         self._prefixes = {piece[:end] for piece in model.scores for end in range(len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self._matches = _Memo(self._match, 500_000)
-        self._steps = _Memo(self._bpe_step if model.is_bpe else self._unigram_step, 600_000)
-        self._words = _Memo(self._packed_ids, 4_000_000)
-
-    def _match(self, tail: str) -> tuple[str, list[tuple[str, int]]]:
-        """The longest end of ``tail`` that begins a piece, and the pieces that end with it."""
-        ends = [tail[start:] for start in range(len(tail) + 1)]
-        pieces = [(end, -len(end)) for end in ends if end in self.model.scores or len(end) == 1]
-        return next(end for end in ends if end in self._prefixes), pieces
-
-    def _unigram_step(self, pair: tuple[str, str]) -> float:
-        return self.model.scores.get(pair[1], self._unknown_score)
+        self._is_cut = _sure_cuts(model.scores)
+        self._stretch_ids = _Memo(self._search, _MAX_STRETCH_BYTES)
+        self._piece_ids = _Memo(lambda piece: array("i", model.ids_of(piece)), 32 * len(model))
+        # By open piece and next character, and by piece and the piece before it.
+        self._moves: dict[str, dict[str, tuple]] = defaultdict(dict)
+        self._steps: dict[str, dict[str, float]] = defaultdict(dict)
+        self._remembered = 0
+
+    def _remember(self, table: dict, key: str, value):
+        self._remembered += 1
+        if self._remembered % _MAX_MOVES_AND_STEPS == 0:
+            for full in [*self._moves.values(), *self._steps.values()]:
+                full.clear()
+        table[key] = value
+        return value
 
-    def _bpe_step(self, pair: tuple[str, str]) -> float:
+    def _move(self, open_piece: str, character: str) -> tuple:
+        """What is still open after a character, its moves, and the pieces that end here."""
+        tail = open_piece + character
+        ends = [sys.intern(tail[start:]) for start in range(len(tail) + 1)]
+        still_open = next(end for end in ends if end in self._prefixes)
+        pieces = (end for end in ends if end in self.model.scores or len(end) == 1)
+        candidates = tuple((piece, -len(piece), self._steps[piece]) for piece in pieces)
+        move = still_open, self._moves[still_open], candidates
+        return self._remember(self._moves[open_piece], character, move)
+
+    def _step_score(self, previous: str, piece: str) -> float:
+        if not self.model.is_bpe:
+            return self.model.scores.get(piece, self._unknown_score)
         rank, never = self.model.scores.get, -math.inf
-        symbols = list("".join(pair))
-        ranks = [rank(left + right, never) for left, right in zip(symbols, symbols[1:])]
+        symbols = list(previous + piece)
+        ranks = [rank(left + right, never) for left, right in pairwise(symbols)]
         while ranks and (best := max(ranks)) > never:
             at = ranks.index(best)
             symbols[at] += symbols.pop(at + 1)
@@ -93,38 +124,45 @@ class Encoder:
                 ranks[at - 1] = rank(symbols[at - 1] + symbols[at], never)
             if at < len(ranks):
                 ranks[at] = rank(symbols[at] + symbols[at + 1], never)
-        return 0.0 if symbols == [piece for piece in pair if piece] else never
+        return 0.0 if symbols == ([previous, piece] if previous else [piece]) else never
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a prepared text of any length, each given out soon after it is certain."""
-        matches, steps, has_one_path = self._matches, self._steps, self.model.is_bpe
         backpointers, scores = [""], [0.0]
-        open_piece, next_check, never = "", self._longest, -math.inf
+        open_piece, moves, until_check = "", self._moves[""], self._longest
+        has_one_path, never = self.model.is_bpe, -math.inf
         for character in characters:
-            open_piece, candidates = matches[open_piece + character]
+            move = moves.get(character) or self._move(open_piece, character)
+            open_piece, moves, candidates = move
             best_piece, best_score = character, never
-            for piece, start in candidates:
-                score = scores[start] + steps[backpointers[start], piece]
-                if score > best_score:
+            for piece, start, steps in candidates:
+                previous = backpointers[start]
+                if (step := steps.get(previous)) is None:
+                    step = self._remember(steps, previous, self._step_score(previous, piece))
+                if (score := scores[start] + step) > best_score:
                     best_piece, best_score = piece, score
                     if has_one_path:
                         break
             backpointers.append(best_piece)
             scores.append(best_score)
-            if len(backpointers) > next_check:
+            if not (until_check := until_check - 1):
                 settled = _meeting_point(backpointers, len(open_piece) + 1)
                 yield from _path(backpointers, settled)
                 del backpointers[:settled], scores[: -self._longest]
-                next_check = max(self._longest, 2 * len(backpointers))
+                # Paths that stay apart are traced less often, which keeps the search linear.
+                until_check = max(self._longest, len(backpointers) // 8)
         yield from _path(backpointers, len(backpointers) - 1)
 
-    def _packed_ids(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self.segment(word):
-            ids.fromlist(self.model.ids_of(piece))
-        return ids.tobytes()
+    def _search(self, stretch: bytes) -> bytes:
+        return b"".join(map(self._piece_ids.__getitem__, self.segment(stretch.decode())))
 
     def encode(self, text: str) -> array:
-        """The ids of a text."""
-        words = _WORD_WITH_SPACES.findall(self.model.prepare(text))
-        return array("i", b"".join(map(self._words.__getitem__, words)))
+        """The ids of a text.
+
+        All paths meet between two characters that no piece holds together. The stretches between
+        such places, mostly words, are searched only the first time that they are seen.
+        """
+        data = np.frombuffer(self.model.prepare(text).encode(), np.uint8)
+        cuts = np.flatnonzero(self._is_cut.take(data[:-1] * np.uint16(256) + data[1:])) + 1
+        stretches = np.insert(data, cuts, ord(_NOT_IN_UTF8)).tobytes().split(_NOT_IN_UTF8)
+        return array("i", b"".join(map(self._stretch_ids.__getitem__, stretches)))
