@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
     parser.add_argument("inputs", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("out", help="new folder for the token ids")
     arguments = parser.parse_args()
