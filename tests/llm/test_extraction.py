@@ -29,7 +29,7 @@ def wrapper_of(*site: str) -> wrappers.Node:
     [
         (["<h1>a</h1><h2>b</h2>", "<h1>a</h1><h2>c</h2>"], "<h1>#fixed</h1><h2>#slot</h2>"),
         (["<h1>a</h1>", "<h1>b</h1><h2>c</h2>"], "<h1>#slot</h1>(<h2>#fixed</h2>)?"),
-        (["<div>a</div>", "<div>b</div><div>c</div>"], "(<div>#slot</div>)+"),
+        (["<div>a</div>" * 2, "<div>b</div>" * 3], "(<div>#slot</div>)+"),
         (["<dt>a<dd>b", "<dt>c<dd>d<dt>e<dd>f", "<dt>g<dd>h"], "(<dt>#slot</dt><dd>#slot</dd>)+"),
     ],
     ids=["slot", "option", "repetition", "repeated group"],
@@ -91,6 +91,10 @@ LAYOUTS = {
         <div class="xf">{menu}</div></div></div><div class="xg">{noise}</div>""",
     "no classes": """<div>{menu}</div><div><h1>{title}</h1>{body}</div>
         <div><p>{notice}<p>{notice}</div><p>{notice}""",
+    "unmarked sidebar": """<div class="xa"><div class="xb"><h1>{title}</h1>{body}</div>
+        <div class="xc"><h3>More</h3><p>{aside}</div></div>""",
+    "unmarked comments": """<div class="xa">{menu}</div><h1>{title}</h1><div class="xb">{body}</div>
+        <div class="xc"><h3>Readers say</h3>{comments}</div>""",
     "table in a form": """<form><table><tr><td>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>{notice}</table></form>""",
 }
@@ -108,6 +112,8 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
         title=title,
         body="\n".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks),
         menu=f"<ul>{''.join(links)}</ul>",
+        comments="".join(f"<div><h5>{at}</h5><p>{prose(number + at, 40)}</div>" for at in places),
+        aside=prose(number + 7000, 90),
         notice=prose(-1, 70),
         noise=prose(number + 5000, 6),
         long_noise=prose(number + 6000, 300),

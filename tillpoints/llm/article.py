@@ -1,8 +1,9 @@
 """Choosing which slots of a site's wrapper hold the article of a page.
 
 A slot weighs the text that it has on an average page, outside links. Fixed text counts once for
-the whole site, so a template weighs next to nothing. The article is the innermost element that
-holds most of the weight, less the furniture, link lists and fixed parts inside it.
+the whole site, so a template weighs next to nothing, and lists of records count little. The article
+is the innermost element that holds most of the weight, less the furniture, link lists and fixed
+parts inside it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,13 @@ _MAX_LINK_SHARE = 2 / 3
 # Fixed prose on fewer pages than this is more likely a copied article than a template.
 _TEMPLATE_PAGES = 4
 
+# A repeated element with several fields is a record, such as a comment or a teaser.
+_RECORD_TAGS = frozenset(["article", "div", "li"])
+_RECORD_FACTOR = 1 / 8
+
+# Listed among a part's tags if it has a run of paragraphs.
+_STORY = "p+"
+
 _LANDMARKS = frozenset(["article", "main"])
 _RUNNING_TEXT = frozenset([TEXT, "p"])
 _PROSE = HEADINGS.union(_RUNNING_TEXT, "blockquote dd dl dt li ol pre ul".split())
@@ -37,12 +45,17 @@ class _Part(NamedTuple):
     tags: frozenset[str]
 
 
+def _is_slot(text: Node) -> bool:
+    """Whether a text varies, or has been seen on too few pages to be known as fixed."""
+    return text.checksum is None or text.pages < 2
+
+
 def _filled(node: Node) -> list[_Part]:
     """The page's part of a node, if it has one. A group stands for its members."""
     if node.label == TEXT:
         if not node.blocks:
             return []
-        pages, is_slot = max(node.pages, 1), node.checksum is None or node.pages < 2
+        pages, is_slot = max(node.pages, 1), _is_slot(node)
         weight = (node.chars - node.link_chars) / (pages if is_slot else pages**2)
         link_share = node.link_chars / node.chars
         return [_Part(node, [], weight, weight * is_slot, link_share, node.chars, frozenset())]
@@ -52,18 +65,32 @@ def _filled(node: Node) -> list[_Part]:
     return [_assembled(node, parts)]
 
 
+def _unfilled_prose(node: Node) -> int:
+    """The characters that other pages have in an element's paragraphs where this one has none."""
+    if node.label == TEXT:
+        return node.chars - node.link_chars if _is_slot(node) and not node.blocks else 0
+    prose = (child for child in node.children if child.label in _PROSE or child.label == GROUP)
+    return sum(map(_unfilled_prose, prose))
+
+
 def _assembled(node: Node, parts: list[_Part]) -> _Part:
-    if len(parts) == 1:
-        return _Part(node, parts, *parts[0][2:-1], parts[0].tags | {node.tag})
+    tag = node.tag
+    own_tags = {tag, _STORY} if tag == "p" and node.repeated else {tag}
+    if len(parts) == len(node.children) == 1:
+        return _Part(node, parts, *parts[0][2:-1], parts[0].tags | own_tags)
     chars = sum(part.chars for part in parts)
+    tags = frozenset(own_tags).union(*(part.tags for part in parts))
+    has_fields = len(parts) > 1 and tags.isdisjoint(["h1", "h2"])
+    factor = _RECORD_FACTOR if has_fields and node.repeated and tag in _RECORD_TAGS else 1
+    elsewhere = _unfilled_prose(node) / max(node.pages, 1)
     return _Part(
         node,
         parts,
-        sum(part.weight for part in parts),
-        sum(part.slot_weight for part in parts),
+        factor * (elsewhere + sum(part.weight for part in parts)),
+        factor * (elsewhere + sum(part.slot_weight for part in parts)),
         sum(part.link_share * part.chars for part in parts) / chars,
         chars,
-        frozenset([node.tag]).union(*(part.tags for part in parts)),
+        tags,
     )
 
 
@@ -96,18 +123,23 @@ def _headlines(part: _Part) -> Iterator[_Part]:
             yield from _headlines(own)
 
 
+def _is_landmark(part: _Part, whole_weight: float) -> bool:
+    """Whether a part holds what the markup calls the article, or a headline with a long text."""
+    is_marked, has_headline = bool(part.tags & _LANDMARKS), "h1" in part.tags
+    is_weighty = part.weight >= _LANDMARK_SHARE * whole_weight
+    return is_marked + has_headline + (is_weighty and (is_marked or _STORY in part.tags)) >= 2
+
+
 def _main_part(part: _Part) -> _Part:
     """Step into the heaviest element for as long as its siblings look like no part of its text."""
     while part.node.tag != "article":
-        floor = _LANDMARK_SHARE * part.weight
-        marked = [own for own in part.parts if own.tags & _LANDMARKS]
-        landmarks = [own for own in marked if own.weight >= floor or "h1" in own.tags]
+        landmarks = [own for own in part.parts if _is_landmark(own, part.weight)]
         best = max(landmarks or part.parts, key=lambda own: own.weight)
         others = [own.node for own in part.parts if own is not best and own.slot_weight]
         if best.node.tag in _PROSE or any(node.outline == best.node.outline for node in others):
             break
-        has_company = best.node.repeated or any(node.label in _RUNNING_TEXT for node in others)
-        if not landmarks and (has_company or best.weight < _MAIN_SHARE * part.weight):
+        runs_on = any(node.label in _RUNNING_TEXT or node.repeated for node in [best.node, *others])
+        if not landmarks and (runs_on or best.weight < _MAIN_SHARE * part.weight):
             break
         part = best
     return part

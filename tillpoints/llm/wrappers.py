@@ -197,7 +197,7 @@ def _align_children(first: Node, second: Node, same_pages: bool) -> tuple[Node,
         (align(one, other, same_pages), True) if one and other else (one or other, False)
         for one, other in _pairs(_grouped_like(ours, theirs), _grouped_like(theirs, ours))
     ]
-    return _bounded(_resolve(steps))
+    return _bounded(_widened(_resolve(steps)))
 
 
 def _grouped_like(siblings: Sequence[Node], others: Sequence[Node]) -> list[Node]:
@@ -257,6 +257,15 @@ def _resolve(steps: list[tuple[Node, bool]]) -> list[Node]:
     return done
 
 
+def _widened(siblings: Sequence[Node]) -> list[Node]:
+    """Let each repetition take in the look-alikes beside it, which had matched one for one."""
+    widened: list[Node] = []
+    for _, alike in groupby(siblings, lambda node: node.outline):
+        run = list(alike)
+        widened += [_repetition(run)] if any(node.repeated for node in run) else run
+    return widened
+
+
 def _turn_width(done: Sequence[Node], ahead: Sequence[tuple[Node, bool]]) -> int:
     """How many unmatched nodes ahead repeat as many just behind; 0 if none do."""
     outlines = []
