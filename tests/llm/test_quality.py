@@ -40,8 +40,10 @@ def test_counts_match_plain_counting(spark):
 def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
     raw = documents(spark, [(n, prose(n, language="en" if n % 2 else "de")) for n in range(20)])
     weights = quality.fit_weights(raw, raw.where("doc_id % 2 = 1"), buckets=512, pseudo_count=2)
-    ngrams = dict(raw.select("doc_id", quality.ngram_buckets(F.col("text"), 512)).collect())
-    assert {len(found) for found in ngrams.values()} == {60 + 59}
+    pairs = quality.token_pairs(quality.tokens_of(F.col("text")))
+    buckets = F.transform(pairs, lambda pair: F.array(*quality.pair_buckets(pair, 512)))
+    ngrams = dict(raw.select("doc_id", F.flatten(buckets)).collect())
+    assert {len(found) for found in ngrams.values()} == {2 * 60}
 
     in_raw = Counter(bucket for found in ngrams.values() for bucket in found)
     in_trusted = Counter(bucket for n, found in ngrams.items() if n % 2 for bucket in found)

@@ -41,19 +41,21 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token of a text, followed by that of each pair of adjacent tokens."""
+def tokens_of(text: Column) -> Column:
+    """A text's runs of letters and digits, and its runs of punctuation."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    def bucket(*hashes: Column) -> Column:
-        return F.pmod(F.hash(*hashes), F.lit(buckets))
 
-    def of_hashes(hashes: Column) -> Column:
-        later = F.slice(hashes, 2, F.size(hashes))
-        unigrams = F.transform(hashes, lambda token: F.pmod(token, F.lit(buckets)))
-        return F.concat(unigrams, F.transform(later, lambda token, at: bucket(hashes[at], token)))
+def token_pairs(tokens: Column) -> Column:
+    """Each ``token`` with the ``next`` one, which is empty at the end."""
+    following = F.slice(F.concat(tokens, F.array(F.lit(""))), 2, F.size(tokens))
+    return F.arrays_zip(tokens.alias("token"), following.alias("next"))
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return _let(F.transform(tokens, lambda token: F.hash(token)), of_hashes)
+
+def pair_buckets(pair: Column, buckets: int) -> list[Column]:
+    """The buckets of the unigram and of the bigram that start at one of the `token_pairs`."""
+    hashes = F.hash(pair.token), F.hash(pair.token, pair.next)
+    return [F.pmod(hashed, F.lit(buckets)) for hashed in hashes]
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -75,11 +77,13 @@ def fit_weights(
     texts = raw.select("text", F.lit(False).alias("is_trusted")).union(
         trusted.select("text", F.lit(True))
     )
-    each_ngram = F.explode(ngram_buckets(or_empty("text"), buckets)).alias("bucket")
+    is_trusted, each_bucket = F.col("is_trusted"), F.array(*pair_buckets(F.col("pair"), buckets))
     counts = materialize(
-        texts.select("is_trusted", each_ngram)
+        texts.select(is_trusted, tokens_of(F.col("text")).alias("tokens"))
+        .select(is_trusted, F.explode(token_pairs(F.col("tokens"))).alias("pair"))
+        .select(is_trusted, F.explode(each_bucket).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+        .agg(F.count_if(is_trusted).alias("trusted"), F.count_if(~is_trusted).alias("raw"))
     )
     weights = [0] * buckets
     all_trusted, all_raw = counts.agg(F.sum("trusted"), F.sum("raw")).first()
@@ -97,11 +101,15 @@ def likelihood_ratio(text: Column, weights: Sequence[int]) -> Column:
     # Spark folds this into one array constant, where a list would become an expression per weight.
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<int>")
 
-    def mean_weight(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, at: so_far + table[at])
-        return total / F.greatest(F.size(buckets), F.lit(1)) / _UNITS_PER_NAT
+    def add_weights(so_far: Column, pair: Column) -> Column:
+        unigram, bigram = pair_buckets(pair, len(weights))
+        return so_far + (table[unigram] + table[bigram])
+
+    def mean_weight(tokens: Column) -> Column:
+        total = F.aggregate(token_pairs(tokens), F.lit(0).cast("long"), add_weights)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1)) / _UNITS_PER_NAT
 
-    return _let(ngram_buckets(text, len(weights)), mean_weight)
+    return _let(tokens_of(text), mean_weight)
 
 
 def _surplus(items: Column) -> Column:
@@ -117,27 +125,41 @@ def _repeated_window_starts(windows: Column) -> Column:
 
         return F.sort_array(F.filter(ranked, is_repeated).start)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("start")))
     return _let(F.sort_array(placed), with_equal_neighbour)
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash for each window, from those of its halves. The last few are of shorter windows."""
+    hashes, width = words, 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+
+        def widened(halves: Column, step: int = step) -> Column:
+            later = F.slice(halves, step + 1, F.size(halves))
+            return F.zip_with(halves, later, lambda first, second: F.hash(first, second))
+
+        hashes, width = _let(hashes, widened), width + step
+    return hashes
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text holds twice or more."""
+    """How many words lie in a window that the text holds twice or more.
+
+    Windows are spelled out and compared only in a text where two of their hashes are equal.
+    """
 
     def covered(starts: Column) -> Column:
         full = F.lit(REPEAT_WINDOW)
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), full))
         return F.aggregate(added, F.lit(0), lambda so_far, count: so_far + count)
 
-    def in_repeats(windows: Column) -> Column:
-        count = _let(_repeated_window_starts(windows), covered)
-        return F.when(_surplus(windows) > 0, count).otherwise(0)
-
-    last_words = F.slice(words, REPEAT_WINDOW, F.size(words))
-    return _let(
-        F.transform(last_words, lambda _, at: F.array_join(F.slice(words, at + 1, REPEAT_WINDOW), " ")),
-        in_repeats,
+    windows = F.transform(
+        F.slice(words, REPEAT_WINDOW, F.size(words)),
+        lambda _, at: F.array_join(F.slice(words, at + 1, REPEAT_WINDOW), " "),
     )
+    count = _let(_repeated_window_starts(windows), covered)
+    return F.when(_let(_window_hashes(words), _surplus) > 0, count).otherwise(0)
 
 
 def _measures(text: Column, weights: Sequence[int]) -> Column:
