@@ -1,8 +1,9 @@
-"""Markers and listings on whichever Hadoop file system holds a path. Nothing here deletes."""
+"""Listings, markers and renames on whichever Hadoop file system holds a path."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from posixpath import splitext
 
 from pyspark.sql import SparkSession
 
@@ -50,15 +51,24 @@ def _data_files(file_system, folder, prefix: str = "") -> Iterator[str]:
             yield prefix + name
 
 
+def _move_data_files(spark: SparkSession, folder: str, new_path: Callable[[str], str]) -> None:
+    file_system, location = _locate(spark, folder)
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    for name in _data_files(file_system, location):
+        target = path_of(new_path(name))
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(path_of(f"{folder}/{name}"), target):
+            raise OSError(f"cannot move {folder}/{name} to {new_path(name)}")
+
+
 def publish(spark: SparkSession, staged: str, table: str) -> None:
     """Move the data files of a finished write into the same subfolders of a table.
 
     A file is in one place or the other at any time, so this can be repeated after a stop.
     """
-    file_system, location = _locate(spark, staged)
-    path_of = spark._jvm.org.apache.hadoop.fs.Path
-    for name in _data_files(file_system, location):
-        target = path_of(f"{table}/{name}")
-        file_system.mkdirs(target.getParent())
-        if not file_system.rename(path_of(f"{staged}/{name}"), target):
-            raise OSError(f"cannot move {name} from {staged} to {table}")
+    _move_data_files(spark, staged, lambda name: f"{table}/{name}")
+
+
+def change_suffix(spark: SparkSession, written: str, suffix: str) -> None:
+    """Give the data files of a finished write another ending than Spark's writer chose."""
+    _move_data_files(spark, written, lambda name: f"{written}/{splitext(name)[0]}{suffix}")
