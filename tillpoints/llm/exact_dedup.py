@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.llm import golomb
-from tillpoints.llm.rows import or_empty
+from tillpoints.llm.rows import map_batches, or_empty
 from tillpoints.operators.joins import lookup, measured
 from tillpoints.session import materialize, shuffle_partitions
 
@@ -99,7 +99,7 @@ class FingerprintExchange:
         rows = docs.select("doc_id", _sha256(or_empty("text")), self.fingerprint())
         fields = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         outbox = f"sender long, owner long, code binary, rows array<struct<{fields}, bit int>>"
-        self.outbox = materialize(rows.mapInArrow(send, outbox))
+        self.outbox = materialize(map_batches(rows, send, outbox))
         inboxes = self.outbox.drop("rows").groupBy("owner")
         self._bitmaps = measured(
             inboxes.applyInArrow(_answers, "sender long, owner long, bitmap binary")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillpoints.llm.article import main_text
 from tillpoints.llm.html_tokens import tokens
-from tillpoints.llm.rows import map_texts, or_empty, slices, to_batch
+from tillpoints.llm.rows import map_batches, map_texts, or_empty, to_batch
 from tillpoints.llm.wrappers import (
     Node,
     align,
@@ -60,7 +60,7 @@ def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One wrapper for each host and sequence of tags in a task's pages."""
     shapes: dict[tuple[str, int], Node] = {}
     held = 0
-    for batch in slices(batches, "html"):
+    for batch in batches:
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             wrapper = page_wrapper(tokens(page))
             tags = expression(wrapper)
@@ -88,18 +88,18 @@ def _fold(shapes: DataFrame, salts: int) -> DataFrame:
     """Align each host's shapes down to one per salt. The salt then stands for the shape."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in slices(batches, "wrapper") for row in batch.to_pylist())
+        rows = (row for batch in batches for row in batch.to_pylist())
         groups = groupby(rows, itemgetter("host", "salt"))
         return _batches((key, _generalised(group)) for key, group in groups)
 
     salted = shapes.withColumn("salt", F.col("shape") % salts).repartition("host", "salt")
-    return salted.sortWithinPartitions("host", "salt", "shape").mapInArrow(fold, _SHAPES)
+    return map_batches(salted.sortWithinPartitions("host", "salt", "shape"), fold, _SHAPES)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` (JSON) for each host of ``pages`` (``url``, ``html``)."""
     hosted = pages.select(host_of(F.col("url")).alias("host"), or_empty("html").alias("html"))
-    return _fold(_fold(hosted.mapInArrow(_page_shapes, _SHAPES), SALTS), 1).drop("shape")
+    return _fold(_fold(map_batches(hosted, _page_shapes, _SHAPES), SALTS), 1).drop("shape")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoints.llm.rows import map_texts, or_empty, slices
+from tillpoints.llm.rows import map_batches, map_texts, or_empty
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
@@ -76,7 +76,7 @@ class _Ngrams:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ngrams, counts = _Ngrams(), defaultdict(lambda: np.zeros(2**BUCKET_BITS, np.int64))
-    for batch in slices(batches, "text"):
+    for batch in batches:
         for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             for block in ngrams.blocks(text):
                 np.add.at(counts[language], block.ravel(), 1)
@@ -95,7 +95,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     if labelled.agg(F.count_distinct("lang")).first()[0] > MAX_LANGUAGES:
         raise ValueError(f"lang holds more than {MAX_LANGUAGES} different labels")
     counts = (
-        examples.mapInArrow(_count_ngrams, "lang string, bucket long, count long")
+        map_batches(examples, _count_ngrams, "lang string, bucket long, count long")
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
         .toArrow()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillpoints.llm.piece_model import PieceModel
-from tillpoints.llm.rows import map_texts, or_empty
+from tillpoints.llm.rows import map_batches, map_texts, or_empty
 from tillpoints.llm.viterbi import Encoder
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -75,4 +75,4 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     lists = encoded.select("doc_id", "ids")
     schema = StructType([lists.schema["doc_id"], StructField("text", StringType())])
-    return lists.mapInArrow(decode_batches, schema)
+    return map_batches(lists, decode_batches, schema)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.llm.identifiers import KINDS, mentions
-from tillpoints.llm.rows import map_texts, or_empty, slices
+from tillpoints.llm.rows import map_batches, map_texts, or_empty
 from tillpoints.operators.joins import lookup
 from tillpoints.session import materialize
 
@@ -108,14 +108,14 @@ def _cue_counts(docs: DataFrame, wanted: DataFrame, filter_bits: int) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(is_wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in batches:
             cues = np.concatenate([_cues(_cue_words(text)) for text in batch["text"].to_pylist()])
             passes = shared.value[(cues >> 6) % len(shared.value)] >> (cues & 63) & 1
             seen, occurrences = np.unique(cues[passes == 1], return_counts=True)
             yield pa.record_batch({"cue": seen, "occurrences": occurrences})
 
     texts = docs.select(or_empty("text").cast("binary").alias("text"))
-    counts = texts.mapInArrow(count, "cue long, occurrences long")
+    counts = map_batches(texts, count, "cue long, occurrences long")
     return counts.groupBy("cue").agg(F.sum("occurrences").alias("occurrences"))
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,8 +14,9 @@ from tillpoints.operators.joins import estimated_bytes, lookup, measured
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# How much text a task turns into Python objects at a time. One longer text is still taken whole.
-SLICE_BYTES = 2 * 1024 * 1024
+# How much a task hands to Python at a time. One longer text is still taken whole.
+BATCH_BYTES = 2 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SMALL_TABLE_BYTES_PER_CORE = 16 * 1024 * 1024
 ROW_KEY = ["id_hash", "content_hash"]
@@ -39,16 +39,15 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about `SLICE_BYTES` in the named text columns."""
-    for batch in batches:
-        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns)
-        start = held = 0
-        for end, size in enumerate(sizes.tolist(), start=1):
-            held += size
-            if held >= SLICE_BYTES or end == batch.num_rows:
-                yield batch.slice(start, end - start)
-                start, held = end, 0
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of about `BATCH_BYTES`, unless the session sets a size of its own.
+
+    With Spark's default of 64 MB, each task holds several times that outside the executor's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -73,13 +72,13 @@ def map_texts(
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
-        for batch in slices(batches, *inputs):
+        for batch in batches:
             values = (batch[name].to_pylist() for name in inputs)
             found = to_batch(list(map(function, *values)), results)
             columns = batch.select(carried.names).columns + found.columns
             yield pa.record_batch(columns, names=carried.names + results.names)
 
-    return rows.mapInArrow(compute, StructType(carried.fields + StructType.fromDDL(ddl).fields))
+    return map_batches(rows, compute, StructType(carried.fields + StructType.fromDDL(ddl).fields))
 
 
 def row_key(*content: str) -> list[Column]:

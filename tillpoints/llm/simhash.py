@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoints.llm.rows import emit_copies, map_texts, or_empty, row_key
+from tillpoints.llm.rows import emit_copies, map_batches, map_texts, or_empty, row_key
 from tillpoints.operators.components import component_roots
 from tillpoints.operators.joins import lookup, measured
 from tillpoints.session import literal_rows, materialize
@@ -135,7 +135,7 @@ def _with_components(docs: DataFrame, shingle_words: int, radius: int, crowded:
     texts = docs.select("doc_id", *row_key("text"), or_empty("text").cast("binary").alias("text"))
     rows = materialize(map_texts(texts, ["text"], lambda: of_text, "fingerprint long"))
     distinct = materialize(rows.select("fingerprint").distinct())
-    links = buckets(distinct, radius, crowded).mapInArrow(link, "node long, other long")
+    links = map_batches(buckets(distinct, radius, crowded), link, "node long, other long")
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = lookup(rows, roots, ["fingerprint"])
     added = {"root": F.coalesce("root", "fingerprint"), "serial": F.monotonically_increasing_id()}

@@ -21,7 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoints.llm.rows import SLICE_BYTES, arrow_schema, or_empty, slices
+from tillpoints.llm.rows import BATCH_BYTES, arrow_schema, map_batches, or_empty
 from tillpoints.llm.warc_salvage import BLANK_LINE, Gap, Record, record_bytes, salvage, sha1_base32
 from tillpoints.operators.joins import lookup, measured
 from tillpoints.session import materialize
@@ -101,11 +101,12 @@ def write_archives(
     )
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "payload"):
+        for batch in batches:
             lines = [_as_line(_page_record(page, date)) for page in batch.to_pylist()]
             yield pa.record_batch({"line": pa.array(lines, pa.binary())})
 
-    members = lookup(keyed, measured(repeated), ["content_key"]).mapInArrow(compress, "line binary")
+    with_originals = lookup(keyed, measured(repeated), ["content_key"])
+    members = map_batches(with_originals, compress, "line binary")
     members.select(F.col("line").cast("string")).write.text(folder, "none", lineSep="\0")
 
 
@@ -166,7 +167,7 @@ def read_archives(
                 for entry in _entries(name.as_py(), content.as_py()):
                     held.append(entry)
                     held_bytes += _ENTRY_BYTES + len(entry.get("payload") or b"")
-                    if held_bytes >= SLICE_BYTES:
+                    if held_bytes >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(held, schema)
                         held, held_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
@@ -174,7 +175,7 @@ def read_archives(
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     whole = files.where(F.col("length") <= whole_file_limit).select("path", "content")
     streamed = files.where(F.col("length") > whole_file_limit).select("path", F.lit(None))
-    entries = whole.union(streamed).mapInArrow(read, _ENTRIES)
+    entries = map_batches(whole.union(streamed), read, _ENTRIES)
     return entries.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
