@@ -58,7 +58,7 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
 
 def test_a_score_on_the_threshold_is_kept(spark):
     docs = documents(spark, [(1, prose(1))])
-    assert [quality.judge(docs, [weight]).first().kept for weight in (-300, -301)] == [True, False]
+    assert [quality.judge(docs, [weight]).first().kept for weight in (-500, -501)] == [True, False]
 
 
 def test_held_out_labels_are_reproduced(spark, sample):

@@ -25,8 +25,9 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
 # In nats per n-gram. Text that both corpora hold alike scores about 0, and so does text that
-# neither knows; a document goes only if it is made of what the trusted corpus avoids.
-THRESHOLD = -0.3
+# neither knows; a document goes only if it is made of what the trusted corpus avoids. The margin
+# is for small trusted corpora, which lack the rarer n-grams of good text too.
+THRESHOLD = -0.5
 
 # Runs of punctuation are tokens of their own, since they say more than the words they stick to.
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
