@@ -94,7 +94,7 @@ def test_a_damaged_archive_gives_its_other_pages_and_a_gap(spark, tmp_path, whol
     warc.write_archives(pages(spark, rows, partitions=1), str(folder))
     lost = warc.read_archives(spark, str(folder)).where("page_id = 9").first()
 
-    (archive,) = folder.glob("part-*")
+    (archive,) = folder.glob("*.warc.gz")
     content = bytearray(archive.read_bytes())
     content[lost.start + 60] ^= 0xFF
     (tmp_path / "a copy.warc.gz").write_bytes(content)
@@ -108,7 +108,7 @@ def test_a_damaged_archive_gives_its_other_pages_and_a_gap(spark, tmp_path, whol
 def test_any_gzip_reader_can_read_the_archives_even_with_a_huge_page(spark, tmp_path):
     rows = [*ODD_PAGES, (9, "https://a.example/9", "long " * 3_500_000)]
     warc.write_archives(with_clashes(pages(spark, rows)), str(tmp_path / "out"))
-    plain = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/part-*"))
+    plain = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz"))
     kinds = sorted(item.headers["warc-type"] for item in salvage(io.BytesIO(plain)))
     assert kinds == ["response"] * 6 + ["revisit"] * 3
 

@@ -25,6 +25,7 @@ from tillpoints.llm.rows import BATCH_BYTES, arrow_schema, map_batches, or_empty
 from tillpoints.llm.warc_salvage import BLANK_LINE, Gap, Record, record_bytes, salvage, sha1_base32
 from tillpoints.operators.joins import lookup, measured
 from tillpoints.session import materialize
+from tillpoints.sources.files import change_suffix
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
@@ -108,6 +109,7 @@ def write_archives(
     with_originals = lookup(keyed, measured(repeated), ["content_key"])
     members = map_batches(with_originals, compress, "line binary")
     members.select(F.col("line").cast("string")).write.text(folder, "none", lineSep="\0")
+    change_suffix(pages.sparkSession, folder, ".warc.gz")
 
 
 def _open(path: str, content: bytes | None) -> BinaryIO:
