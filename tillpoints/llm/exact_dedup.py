@@ -32,7 +32,7 @@ from tillpoints.session import materialize, shuffle_partitions
 SPARE_BITS = 10
 
 # These bound the memory of a sender and of an owner.
-ROWS_PER_SENDER = 500_000
+ROWS_PER_SENDER = 200_000
 ROWS_PER_OWNER = 2_000_000
 
 _MESSAGE = ["sender", "owner"]

@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ UNDETERMINED = "und"
 MAX_ORDER = 4
 BUCKET_BITS = 17
 
-# With the number of buckets, this bounds the model that is collected and broadcast: 128 MB.
+# With the number of buckets, this bounds the counts that are collected, and the model at 128 MB.
 MAX_LANGUAGES = 256
 
 STRETCH_CHARACTERS = 24
@@ -96,16 +95,18 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         raise ValueError(f"lang holds more than {MAX_LANGUAGES} different labels")
     counts = (
         map_batches(examples, _count_ngrams, "lang string, bucket long, count long")
-        .groupBy("lang", "bucket")
-        .agg(F.sum("count").alias("count"))
+        .groupBy("lang", F.col("bucket").cast("int").alias("bucket"))
+        .agg(F.sum("count").cast("float").alias("count"))
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("bucket", "count")).alias("seen"))
         .toArrow()
+        .sort_by("lang")
     )
-    languages = sorted(counts["lang"].unique().to_pylist())
-    column = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
-    table = np.zeros((2**BUCKET_BITS, len(languages)))
-    table[counts["bucket"].to_numpy(), column] = counts["count"].to_numpy()
-    smoothed = (1 - _UNIFORM_SHARE) * table / table.sum(axis=0) + _UNIFORM_SHARE / len(table)
-    return LanguageModel(languages, np.log(smoothed).astype(np.float32))
+    table = np.full((2**BUCKET_BITS, counts.num_rows), _UNIFORM_SHARE / 2**BUCKET_BITS, np.float32)
+    for column, seen in enumerate(counts["seen"]):
+        buckets, times = (field.to_numpy() for field in seen.values.flatten())
+        table[buckets, column] += (1 - _UNIFORM_SHARE) * times / math.fsum(times)
+    return LanguageModel(counts["lang"].to_pylist(), np.log(table, out=table))
 
 
 def estimate_proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
