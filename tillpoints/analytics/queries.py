@@ -38,8 +38,7 @@ def monthly_statements(spark: SparkSession, data: Data) -> DataFrame:
 def points_liability(spark: SparkSession, data: Data) -> DataFrame:
     """Each chain's outstanding points day by day, valued for the books."""
     plan = ClosePlan.of(spark, data)
-    inputs = plan.inputs
-    ledger, calendar = inputs.raw("ledger_history"), inputs.raw("calendar")
+    ledger, calendar = map(plan.inputs.raw, ("ledger_history", "calendar"))
     return points.points_liability(ledger, calendar, plan.programme)
 
 

@@ -177,10 +177,9 @@ class ClosePlan:
         scanned = lookup(self.scans, self.loyalty_keys, LINE_KEY, "left_semi")
         return reconcile.line_facts(self.loyalty_keys, scanned, self.programme)
 
-    @_table
-    def loyalty_lines(self) -> DataFrame:
-        """The ticket lines of those keys alone, from only their sales."""
-        sold = lookup(self.sales, self.loyalty_keys, LINE_KEY, "left_semi")
+    def lines_of(self, keys: DataFrame) -> DataFrame:
+        """The ticket lines of some line keys alone, from only their sales."""
+        sold = lookup(self.sales, keys, LINE_KEY, "left_semi")
         return sales.ticket_lines(sold, self.inactive_products, self.programme)
 
     @_table
@@ -189,7 +188,7 @@ class ClosePlan:
 
         They are materialized, because both the basis and the allocation read them.
         """
-        enriched = reconcile.enrich(self.loyalty_lines, self.loyalty_facts)
+        enriched = reconcile.enrich(self.lines_of(self.loyalty_keys), self.loyalty_facts)
         return materialize(enriched.where(is_set("is_valid")))
 
     @_table
@@ -273,9 +272,8 @@ class PublishingPlan(ClosePlan):
         booked = lines.select(*TICKET_LINE, "gross", "net", "loyalty_discount", "ticket_points")
         return self._caches.enter_context(cached(booked))
 
-    @_table
-    def loyalty_lines(self) -> DataFrame:
-        return lookup(self.ticket_lines, self.loyalty_keys, LINE_KEY, "left_semi")
+    def lines_of(self, keys: DataFrame) -> DataFrame:
+        return lookup(self.ticket_lines, keys, LINE_KEY, "left_semi")
 
     @_table
     def snapshot(self) -> DataFrame:

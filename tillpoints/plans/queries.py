@@ -13,10 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoints.functions.codes import is_set
 from tillpoints.functions.days import month_of
 from tillpoints.functions.money import MILLI, MONEY
 from tillpoints.operators import diagnostics, reconcile, redemption
-from tillpoints.operators.joins import stack
+from tillpoints.operators.joins import measured, stack
 from tillpoints.operators.keys import CHAIN_DAY, TICKET_LINE
 from tillpoints.plans import close, late_rows
 from tillpoints.plans.backfill import Backfill, MonthlyBackfill
@@ -101,8 +102,7 @@ def ledger_append(
 
 def fact_load(spark: SparkSession, data: Data) -> DataFrame:
     """Load the warehouse fact from the ledger history and return the stored fact."""
-    plan = ClosePlan.of(spark, data)
-    warehouse = _new_warehouse(spark)
+    plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
     close.load_fact(plan.inputs, warehouse, plan.scope, plan.inputs.raw("ledger_history"))
     return warehouse.fact.read()
 
@@ -252,7 +252,10 @@ def discount_allocation(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticket line, valid or not, with the figures behind its allocated discount."""
     plan = ClosePlan.of(spark, data)
     copied = [*TICKET_LINE, "net", "loyalty_discount", "points_spent", "is_campaign", "is_valid"]
-    lines, totals = run_together(spark, lambda: plan.enriched_lines, lambda: plan.day_totals)
+    facts = measured(plan.line_facts)
+    valid_lines = reconcile.enrich(plan.lines_of(facts.where(is_set("is_valid"))), facts)
+    totals = redemption.day_totals(valid_lines, plan.control_totals, plan.programme)
+    lines = reconcile.enrich(plan.ticket_lines, facts)
     return redemption.allocate(lines, totals, plan.programme).select(
         *copied, "statutory_net", "basis", "control_total", "allocated_discount"
     )

@@ -14,20 +14,18 @@ from tillpoints.session import new_folder
 def sales_feed_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Store the sales feed's accepted and quarantined rows; count them per day and status."""
     plan = ClosePlan.of(spark, data)
-    inputs = plan.inputs
-    feed = inputs.raw("sales_lines")
+    tables = map(plan.inputs.raw, ("sales_lines", "products", "calendar"))
     target = FeedTables(spark, new_folder(spark, "validation"), "sales_lines")
-    validate_sales(feed, inputs.raw("products"), inputs.raw("calendar"), target, plan.programme)
+    validate_sales(*tables, target, plan.programme)
     return target.summary(total("gross", MONEY).alias("gross"))
 
 
 def pos_feed_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Store the till feed's accepted and quarantined rows; count them per day and status."""
     plan = ClosePlan.of(spark, data)
-    inputs = plan.inputs
-    feed = inputs.raw("pos_lines")
+    tables = map(plan.inputs.raw, ("pos_lines", "stores", "calendar"))
     target = FeedTables(spark, new_folder(spark, "validation"), "pos_lines")
-    validate_pos(feed, inputs.raw("stores"), inputs.raw("calendar"), target, plan.programme)
+    validate_pos(*tables, target, plan.programme)
     return target.summary(total("points_spent").alias("points_spent"))
 
 
@@ -46,8 +44,7 @@ def ticket_total_check(spark: SparkSession, data: Data) -> DataFrame:
 def store_mapping_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each store code of the till feed is mapped, shared, excluded or unknown."""
     plan = ClosePlan.of(spark, data)
-    inputs = plan.inputs
-    pos, stores = inputs.clean("pos_lines"), inputs.clean("stores")
+    pos, stores = map(plan.inputs.clean, ("pos_lines", "stores"))
     return input_checks.store_mapping_coverage(pos, stores, plan.programme)
 
 
