@@ -24,7 +24,8 @@ SYLLABLES = {
 # Names that the operators use for their own working and result columns.
 CLASHING = """
     row rows copies count bucket mask root rank serial fingerprint size position target weight
-    kept keep_id n_words spans ids score shard slot host wrapper payload _hash _range id_hash col
+    kept keep_id n_words spans ids score shard slot host wrapper payload _hash _range key home col
+    left right is_suspect
     """.split()
 
 

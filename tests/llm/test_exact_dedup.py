@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.building import tuples
 from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes, write_tables
 from tillpoints.check_sql import statement
 from tillpoints.llm import exact_dedup, golomb, queries
-from tillpoints.llm.exact_dedup import FingerprintExchange, copy_groups, drop_copies
+from tillpoints.llm.anchoring import Anchored
+from tillpoints.llm.exact_dedup import copy_groups, drop_copies
 
 ALMOST_EQUAL = list(enumerate(["a", "a ", "A", "é", "é", "a", "a\x00"], start=20))
 
@@ -28,12 +30,12 @@ def test_a_code_is_close_to_the_entropy_of_its_gaps():
 
 
 def test_a_huge_group_sends_two_fingerprints_and_few_others_are_suspected(spark):
-    rows = [(n, "copy" if n % 3 == 0 else f"text {n}") for n in range(6000)]
-    exchange = FingerprintExchange(documents(spark, rows, partitions=4))
-    sent = sum(len(golomb.decode(row.code)) for row in exchange.outbox.select("code").collect())
-    assert sent == 4000 + 2 * 4
-    suspects = {row.doc_id for row in exchange.marked_rows().where("is_suspect").collect()}
-    assert set(range(0, 6000, 3)) <= suspects and len(suspects) < 2020
+    docs = documents(spark, [(n, "copy" if n % 3 == 0 else f"text {n}") for n in range(6000)], 4)
+    senders = Anchored(docs, F.shiftrightunsigned(F.xxhash64("text"), 4))
+    codes = exact_dedup.outboxes(senders, range_size=2**57).select("code").collect()
+    assert sum(len(golomb.decode(code)) for (code,) in codes) == 4000 + 2 * 4
+    suspects = set(tuples(exact_dedup.mark_suspects(docs).where("is_suspect"), "row.doc_id"))
+    assert set(zip(range(0, 6000, 3))) <= suspects and len(suspects) < 2020
 
 
 @pytest.mark.parametrize("spare_bits", [exact_dedup.SPARE_BITS, -6], ids=["usual", "colliding"])
@@ -49,7 +51,6 @@ def test_bytes_decide_whatever_the_fingerprints_say(spark, tmp_path, configure,
 
 def test_long_partitions_send_in_blocks_to_more_owners(spark, tmp_path, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    monkeypatch.setattr(exact_dedup, "ROWS_PER_SENDER", 20)
     monkeypatch.setattr(exact_dedup, "ROWS_PER_OWNER", 10)
     docs = documents(spark, [(n, f"t{n % 150}") for n in range(200)], partitions=2)
     folder = write_tables(tmp_path, documents=docs)

@@ -115,3 +115,9 @@ def test_the_sample_corpus_gets_the_ids_of_the_library(spark, sample, bpe):
         assert row.ids == bpe[1].encode(docs.pop(row.doc_id)["text"])
         assert row.round_trip and row.n_tokens == len(row.ids)
     assert not docs
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # A deliberately broken text.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'C328') AS text")
+    assert tuples(pieces.decode(pieces.encode(broken))) == [(1, "\ufffd(")]

@@ -3,14 +3,14 @@
 The method is that of Sanders, Schlag and Mueller, "Communication Efficient Algorithms for
 Fundamental Big Data Problems" (2013):
 
-1. Each partition sorts short fingerprints of its texts and sends every owner its share, compressed.
+1. Each partition sorts short fingerprints of its texts and sends every owner its range, compressed.
 2. An owner answers each message with a bitmap of the fingerprints that it has seen more than once.
-3. Rows whose bit is clear are unique. The others are *suspects*, and only their texts are shuffled
-   and compared byte by byte.
+3. The bitmaps return to their partitions. Rows whose bit is clear are unique. The others are
+   *suspects*, and only their texts are shuffled and compared byte by byte.
 
-A message holds a fingerprint at most twice, and suspects are aggregated before their shuffle, so a
-huge group of copies weighs on no single task. Suspects are picked from the corpus by a broadcast of
-their fingerprints while its measured size allows, and by a shuffled join beyond that.
+A unique text thus costs a few bytes of traffic, however large the corpus. A message holds a
+fingerprint at most twice, and suspects are aggregated before their shuffle, so a huge group of
+copies weighs on no single task.
 """
 
 from __future__ import annotations
@@ -19,114 +19,80 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.llm import golomb
-from tillpoints.llm.rows import map_batches, or_empty
-from tillpoints.operators.joins import lookup, measured
+from tillpoints.llm.anchoring import Anchored, side_by_side
+from tillpoints.llm.rows import arrow_schema, map_batches, or_empty, to_batch
+from tillpoints.operators.joins import lookup
 from tillpoints.session import materialize, shuffle_partitions
 
 # Bits of a fingerprint beyond those that count the rows: one unique text in 2**10 is suspected.
 SPARE_BITS = 10
 
-# These bound the memory of a sender and of an owner.
-ROWS_PER_SENDER = 200_000
+# This bounds the memory of an owner.
 ROWS_PER_OWNER = 2_000_000
 
-_MESSAGE = ["sender", "owner"]
+_ADDRESS = ["home", "message"]
+_OUTBOX = "home int, message int, owner long, code binary, keys array<long>, bits array<int>"
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= ROWS_PER_SENDER:
-            yield pa.concat_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.concat_batches(held)
-
-
-def _messages(block: pa.RecordBatch, sender: int, owners: int) -> pa.RecordBatch:
-    """Per owner: the code to send, the rows behind it, and each row's bit in the answer."""
-    values, owner_of = np.divmod(block["fingerprint"].to_numpy(), owners)
-    order = np.lexsort((values, owner_of))
-    addressed, starts = np.unique(owner_of[order], return_index=True)
-    codes, bits = [], []
-    for share in np.split(values[order], starts[1:]):
+def _messages(keys: np.ndarray, range_size: int) -> Iterator[tuple]:
+    """Per owner of some sorted fingerprints: the code, its rows' keys, and each row's bit in it."""
+    owners, starts = np.unique(keys // range_size, return_index=True)
+    for owner, share in zip(owners.tolist(), np.split(keys, starts[1:])):
         distinct, counts = np.unique(share, return_counts=True)
         sent = np.repeat(distinct, np.minimum(counts, 2))
-        codes.append(golomb.encode(sent))
-        bits.append(np.searchsorted(sent, share))
-    rows = block.take(order).append_column("bit", pa.array(np.concatenate(bits), pa.int32()))
-    offsets = pa.array(np.append(starts, len(order)), pa.int32())
-    return pa.record_batch(
-        {
-            "sender": np.full(len(codes), sender),
-            "owner": addressed,
-            "code": pa.array(codes, pa.binary()),
-            "rows": pa.ListArray.from_arrays(offsets, rows.to_struct_array()),
-        }
-    )
+        bits = np.searchsorted(sent, share).astype(np.int32)
+        yield owner, golomb.encode(sent % range_size), share, bits
 
 
 def _answers(inbox: pa.Table) -> pa.Table:
-    """An owner's bitmaps, for those of its messages that hold a repeated fingerprint."""
+    """An owner's bitmap for each of its messages."""
     shares = [golomb.decode(code) for code in inbox["code"].to_pylist()]
     _, which, counts = np.unique(np.concatenate(shares), return_inverse=True, return_counts=True)
     marks = np.split(counts[which] > 1, np.cumsum([len(share) for share in shares])[:-1])
     bitmaps = [np.packbits(mark, bitorder="little").tobytes() for mark in marks]
-    answers = inbox.select(_MESSAGE).append_column("bitmap", pa.array(bitmaps, pa.binary()))
-    return answers.filter(pa.array([bool(mark.any()) for mark in marks]))
-
-
-class FingerprintExchange:
-    """Steps 1 and 2 over ``docs``. What each sender holds is stored, and outlives its executor."""
-
-    def __init__(self, docs: DataFrame, spare_bits: int = SPARE_BITS):
-        count = docs.count()
-        self._bits = min(max(count.bit_length() + spare_bits, 1), 63)
-        owners = max(shuffle_partitions(docs.sparkSession), -(-count // ROWS_PER_OWNER))
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first_sender = TaskContext.get().partitionId() << 32
-            for sender, block in enumerate(_blocks(batches), start=first_sender):
-                yield _messages(block, sender, owners)
-
-        rows = docs.select("doc_id", _sha256(or_empty("text")), self.fingerprint())
-        fields = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        outbox = f"sender long, owner long, code binary, rows array<struct<{fields}, bit int>>"
-        self.outbox = materialize(map_batches(rows, send, outbox))
-        inboxes = self.outbox.drop("rows").groupBy("owner")
-        self._bitmaps = measured(
-            inboxes.applyInArrow(_answers, "sender long, owner long, bitmap binary")
-        )
+    return inbox.select(_ADDRESS).append_column("bitmap", pa.array(bitmaps, pa.binary()))
+
+
+def outboxes(senders: Anchored, range_size: int) -> DataFrame:
+    """Each partition's numbered messages, left in that partition and in the order of its rows."""
+    schema = arrow_schema(_OUTBOX)
 
-    def fingerprint(self) -> Column:
-        """The fingerprint of the column ``text``."""
-        full = F.xxhash64(or_empty("text"))
-        return F.shiftrightunsigned(full, 64 - self._bits).alias("fingerprint")
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = 0
+        for batch in batches:
+            home = batch["home"][0].as_py()
+            messages = _messages(batch["key"].to_numpy(), range_size)
+            rows = [(home, number, *message) for number, message in enumerate(messages, sent)]
+            sent += len(rows)
+            yield to_batch(rows, schema)
 
-    def marked_rows(self) -> DataFrame:
-        """``doc_id``, ``text_sha256``, ``fingerprint`` and ``is_suspect`` of every row."""
-        byte = "int(conv(hex(substring(bitmap, int(row.bit DIV 8) + 1, 1)), 16, 10))"
-        marked = f"""
-            transform(rows, row -> struct(
-                row.doc_id AS doc_id, row.text_sha256 AS text_sha256,
-                row.fingerprint AS fingerprint, getbit({byte}, row.bit % 8) <=> 1 AS is_suspect
-            ))"""
-        return lookup(self.outbox, self._bitmaps, _MESSAGE).select(F.inline(F.expr(marked)))
+    return materialize(map_batches(senders.rows.select("home", "key"), send, _OUTBOX))
 
-    def suspect_fingerprints(self) -> DataFrame:
-        """The fingerprints that more than one row has, ready to be looked up."""
-        return measured(self.marked_rows().where("is_suspect").select("fingerprint").distinct())
 
+def mark_suspects(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
+    """Each whole ``row`` of ``docs``, its fingerprint as ``key``, and whether it ``is_suspect``."""
+    count = docs.count()
+    bits = min(max(count.bit_length() + spare_bits, 1), 62)
+    fingerprint = F.shiftrightunsigned(F.xxhash64(or_empty("text")), 64 - bits)
+    if not count:
+        unmarked = docs.select(F.struct("*"), fingerprint, F.lit(False))
+        return unmarked.toDF("row", "key", "is_suspect")
+    owners = max(shuffle_partitions(docs.sparkSession), -(-count // ROWS_PER_OWNER))
 
-def _sha256(text: Column) -> Column:
-    return F.sha2(text, 256).alias("text_sha256")
+    senders = Anchored(docs, fingerprint)
+    outbox = outboxes(senders, range_size=-(-(2**bits) // owners))
+    inboxes = outbox.select(*_ADDRESS, "owner", "code").groupBy("owner")
+    answers = inboxes.applyInArrow(_answers, "home int, message int, bitmap binary")
+    answered = side_by_side(outbox, senders.sent_home(answers, "message"))
+
+    byte = "int(conv(hex(substring(right.bitmap, int(bit DIV 8) + 1, 1)), 16, 10))"
+    is_suspect = F.expr(f"transform(left.bits, bit -> getbit({byte}, bit % 8) = 1)")
+    marks = F.inline(F.arrays_zip("left.keys", is_suspect)).alias("key", "is_suspect")
+    return senders.beside(answered.select(marks), "is_suspect")
 
 
 def copy_groups(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
@@ -136,20 +102,26 @@ def copy_groups(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
     ``text_sha256``. A null text equals the empty one, and a null id ranks below all others.
     Repeated rows each count and get the same answer. Other columns are ignored.
     """
-    exchange = FingerprintExchange(docs, spare_bits)
-    unique = exchange.marked_rows().where(~F.col("is_suspect"))
-    alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-
-    texts = docs.select("doc_id", or_empty("text").alias("text"), exchange.fingerprint())
-    suspects = materialize(lookup(texts, exchange.suspect_fingerprints(), ["fingerprint"], "semi"))
-    groups = suspects.groupBy("text").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), _sha256(F.col("text"))
+    marked = mark_suspects(docs.select("doc_id", or_empty("text").alias("text")), spare_bits)
+    digested = materialize(
+        marked.select(
+            "row.doc_id",
+            F.sha2("row.text", 256).alias("text_sha256"),
+            F.when(F.col("is_suspect"), F.col("row.text")).alias("suspect_text"),
+        )
+    )
+    suspects = digested.where("suspect_text IS NOT NULL")
+    groups = suspects.groupBy("suspect_text").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+    verified = lookup(suspects, groups, ["suspect_text"])
+    unique = digested.where("suspect_text IS NULL").withColumns(
+        {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )
-    verified = lookup(suspects, groups, ["text"])
-
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    columns = ["doc_id", "keep_id", "group_size", kept, "text_sha256"]
-    return alone.select(columns).union(verified.select(columns))
+    return unique.unionByName(verified).select(
+        "doc_id", "keep_id", "group_size", kept, "text_sha256"
+    )
 
 
 def drop_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
@@ -157,13 +129,10 @@ def drop_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
 
     If several rows hold the group's largest id, one of them stays.
     """
-    exchange = FingerprintExchange(docs, spare_bits)
-    suspected = exchange.suspect_fingerprints()
-    rows = docs.select(F.struct("*").alias("row"), exchange.fingerprint())
-    unique = lookup(rows, suspected, ["fingerprint"], "anti")
+    marked = mark_suspects(docs, spare_bits)
     winners = (
-        lookup(rows, suspected, ["fingerprint"], "semi")
-        .groupBy("fingerprint", or_empty("row.text"))
+        marked.where("is_suspect")
+        .groupBy("key", or_empty("row.text"))
         .agg(F.max_by("row", F.struct("row.doc_id")).alias("row"))
     )
-    return unique.select("row.*").union(winners.select("row.*"))
+    return marked.where("NOT is_suspect").select("row.*").union(winners.select("row.*"))

@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoints.llm.rows import ROW_KEY, WORD, emit_copies, or_empty, row_key
+from tillpoints.llm.anchoring import content_key, emit_copies
+from tillpoints.llm.rows import WORD, or_empty
 from tillpoints.operators.joins import lookup, measured
 from tillpoints.operators.ranking import with_position, with_running_totals
 from tillpoints.session import materialize
@@ -27,6 +28,8 @@ from tillpoints.session import materialize
 _DIGITS = 12
 _FIXED_POINT = f"decimal({_DIGITS + 6}, {_DIGITS})"
 
+_IDENTITY = ["doc_id", "source"]
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -94,10 +97,10 @@ def _source_plans(sized: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
-    sized = materialize(docs.select("doc_id", "source", size, *row_key("source", "text")))
-    lined_up = with_position(sized, [F.asc_nulls_last("source"), "size", *ROW_KEY])
+def _draw(keyed: DataFrame, recipe: Recipe) -> DataFrame:
+    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
+    sized = materialize(keyed.withColumn("size", size).drop("text"))
+    lined_up = with_position(sized, [F.asc_nulls_last("source"), "size", "key"])
 
     # Inside a struct, the null source equals itself in a join.
     boxed = {"boxed_source": F.struct("source")}
@@ -120,11 +123,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     hold a place of their own. Other columns are ignored.
     """
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return _draw(docs, recipe).select(
+    keyed = docs.select(*_IDENTITY, "text", content_key(*_IDENTITY))
+    return _draw(keyed, recipe).select(
         "doc_id", "size", "source_size", "target", taken, "copies", "source"
     )
 
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mixed corpus: each row, with all its columns, as often as `plan_mix` takes it."""
-    return emit_copies(docs, _draw(docs, recipe), row_key("source", "text"))
+    return emit_copies(docs, _IDENTITY, lambda keyed: _draw(keyed, recipe))

@@ -1,4 +1,4 @@
-"""Reading corpus tables, running Python over their texts, and applying verdicts to their rows."""
+"""Reading corpus tables, and running Python over their texts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillpoints.operators.joins import estimated_bytes, lookup, measured
+from tillpoints.operators.joins import estimated_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,7 +19,6 @@ BATCH_BYTES = 2 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SMALL_TABLE_BYTES_PER_CORE = 16 * 1024 * 1024
-ROW_KEY = ["id_hash", "content_hash"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,11 +42,13 @@ def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -
     """``mapInArrow`` in batches of about `BATCH_BYTES`, unless the session sets a size of its own.
 
     With Spark's default of 64 MB, each task holds several times that outside the executor's heap.
+    Bytes of a text that are not UTF-8 reach Python as U+FFFD.
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    texts = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(texts).mapInArrow(function, schema)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -79,26 +80,3 @@ def map_texts(
             yield pa.record_batch(columns, names=carried.names + results.names)
 
     return map_batches(rows, compute, StructType(carried.fields + StructType.fromDDL(ddl).fields))
-
-
-def row_key(*content: str) -> list[Column]:
-    """The `ROW_KEY` columns, which find a document again even if its id is null or not unique."""
-    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(*content).alias("content_hash")]
-
-
-def emit_copies(docs: DataFrame, verdicts: DataFrame, key: Sequence[Column]) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as its verdict's ``copies`` says.
-
-    ``verdicts`` has one row for each row of ``docs``, under the same `row_key`. Rows that share a
-    key are repeats: one of them is emitted, as often as their verdicts say together. Only the
-    exceptions to "once" are looked up, so no text is shuffled while these fit a broadcast.
-    """
-    totals = verdicts.groupBy(ROW_KEY).agg(
-        F.count("*").alias("rows"), F.sum("copies").cast("int").alias("copies")
-    )
-    exceptions = measured(totals.where("rows > 1 OR copies != 1"))
-    keyed = docs.select(F.struct("*").alias("row"), *key)
-    single = lookup(keyed, exceptions, ROW_KEY).where("rows IS NULL OR rows = 1")
-    repeated = lookup(keyed, exceptions.where("rows > 1"), ROW_KEY, "inner").dropDuplicates(ROW_KEY)
-    each_copy = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
-    return single.unionByName(repeated).select("row", each_copy).select("row.*")

@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoints.llm.rows import emit_copies, map_batches, map_texts, or_empty, row_key
+from tillpoints.llm.anchoring import emit_copies
+from tillpoints.llm.rows import map_batches, map_texts, or_empty
 from tillpoints.operators.components import component_roots
 from tillpoints.operators.joins import lookup, measured
 from tillpoints.session import literal_rows, materialize
@@ -132,7 +133,7 @@ def _with_components(docs: DataFrame, shingle_words: int, radius: int, crowded:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(batch["members"], radius) for batch in batches)
 
-    texts = docs.select("doc_id", *row_key("text"), or_empty("text").cast("binary").alias("text"))
+    texts = docs.withColumn("text", or_empty("text").cast("binary"))
     rows = materialize(map_texts(texts, ["text"], lambda: of_text, "fingerprint long"))
     distinct = materialize(rows.select("fingerprint").distinct())
     links = map_batches(buckets(distinct, radius, crowded), link, "node long, other long")
@@ -156,7 +157,7 @@ def near_copy_groups(
     named by its smallest id, or null if it has only null ids. Repeated rows each get their answer.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    rows = _with_components(docs, shingle_words, radius, crowded)
+    rows = _with_components(docs.select("doc_id", "text"), shingle_words, radius, crowded)
     names = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return lookup(rows, names, ["root"]).select("doc_id", in_hex, "component_id")
@@ -169,10 +170,12 @@ def drop_near_copies(
 
     That with the smallest id stays. Null ids come last, and a hash of the text settles ties.
     """
-    rows = _with_components(docs, shingle_words, radius, CROWDED)
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content_hash", "serial")
-    ranked = rows.withColumn("rank", rank)
-    firsts = ranked.groupBy("root").agg(F.min("rank").alias("first"))
-    copies = (F.col("rank") == F.col("first")).cast("int")
-    verdicts = lookup(ranked, firsts, ["root"]).withColumn("copies", copies)
-    return emit_copies(docs, verdicts, row_key("text"))
+
+    def judge(keyed: DataFrame) -> DataFrame:
+        rows = _with_components(keyed, shingle_words, radius, CROWDED)
+        rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "serial")
+        firsts = rows.groupBy("root").agg(F.min(rank).alias("first"))
+        copies = (rank == F.col("first")).cast("int")
+        return lookup(rows, firsts, ["root"]).withColumn("copies", copies)
+
+    return emit_copies(docs, ["doc_id"], judge)
