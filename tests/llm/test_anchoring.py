@@ -25,11 +25,11 @@ def test_rows_are_emitted_in_the_partition_that_they_came_from(spark, partitions
 def test_files_keep_their_splits_when_the_cluster_changes(spark, tmp_path, configure):
     documents(spark, [(n, prose(n)) for n in range(90)], 9).write.parquet(str(tmp_path / "docs"))
 
-    def judge(keyed):
+    def decide(keyed):
         configure({"spark.sql.files.minPartitionNum": "1"})
         return by_remainder(keyed)
 
-    assert emit_copies(spark.read.parquet(str(tmp_path / "docs")), ["doc_id"], judge).count() == 90
+    assert emit_copies(spark.read.parquet(str(tmp_path / "docs")), ["doc_id"], decide).count() == 90
 
 
 def test_columns_of_any_type_come_through_unchanged(spark):
@@ -47,8 +47,8 @@ def test_columns_of_any_type_come_through_unchanged(spark):
 
 
 def test_a_verdict_for_another_row_is_an_error(spark):
-    def judge(keyed):
+    def decide(keyed):
         return by_remainder(keyed).withColumn("key", F.lit(0).cast("long"))
 
     with pytest.raises(Exception, match="differed between two readings"):
-        emit_copies(documents(spark, [(1, "x")]), ["doc_id"], judge).collect()
+        emit_copies(documents(spark, [(1, "x")]), ["doc_id"], decide).collect()

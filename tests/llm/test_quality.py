@@ -31,7 +31,7 @@ def test_counts_match_plain_counting(spark):
     # Eighteen repeated words are exactly 30% of sixty.
     texts += [f"{window} {numbered_words(others, 'o')} {window}" for others in (41, 42)]
     texts += ["".join(random.choices(["a ", "b ", "a\n"], k=60)) for _ in range(60)]
-    for row in quality.judge(documents(spark, enumerate(texts)), NO_OPINION).collect():
+    for row in quality.assess(documents(spark, enumerate(texts)), NO_OPINION).collect():
         expected = brute_force.quality_counts(texts[row.doc_id])
         assert {name: row[name] for name in expected} == expected
         assert row.kept == (not row.base_failed)
@@ -47,7 +47,7 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
 
     in_raw = Counter(bucket for found in ngrams.values() for bucket in found)
     in_trusted = Counter(bucket for n, found in ngrams.items() if n % 2 for bucket in found)
-    for row in quality.judge(raw, weights).collect():
+    for row in quality.assess(raw, weights).collect():
         logs = [
             math.log((in_trusted[bucket] + 2) / (in_trusted.total() + 2 * 512))
             - math.log((in_raw[bucket] + 4) / (in_raw.total() + 4 * 512))
@@ -58,19 +58,19 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
 
 def test_a_score_on_the_threshold_is_kept(spark):
     docs = documents(spark, [(1, prose(1))])
-    assert [quality.judge(docs, [weight]).first().kept for weight in (-500, -501)] == [True, False]
+    assert [quality.assess(docs, [weight]).first().kept for weight in (-500, -501)] == [True, False]
 
 
 def test_held_out_labels_are_reproduced(spark, sample):
     docs, labels = read_table(spark, sample, "documents"), read_table(spark, sample, "labels")
     weights = quality.fit_weights(docs, quality.labelled_good(docs, labels.where("doc_id % 2 = 0")))
-    tested = quality.judge(docs, weights).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    tested = quality.assess(docs, weights).join(labels.where("doc_id % 2 = 1"), "doc_id")
     outcomes = Counter(tuples(tested.where(~F.col("base_failed")), "quality", "kept"))
     assert outcomes[1, True] > 100 and outcomes[1, False] == 0
     assert outcomes[0, False] >= 9 * outcomes[0, True] and outcomes[0, False] > 10
 
 
-def test_the_query_judges_every_document_without_python(spark, sample):
+def test_the_query_assesses_every_document_without_python(spark, sample):
     verdicts, docs = queries.quality_verdicts(spark, sample), supplied(sample, "documents")
     assert not re.search("Python|Pandas|Arrow", verdicts._jdf.queryExecution().toString())
     for row in verdicts.collect():
@@ -91,4 +91,4 @@ def test_odd_rows_and_labels(spark):
 def test_without_trusted_text_only_the_plain_rules_decide(spark):
     nothing = documents(spark, [])
     assert not any(quality.fit_weights(documents(spark, [(1, prose(1))]), nothing))
-    assert quality.judge(nothing, quality.fit_weights(nothing, nothing)).count() == 0
+    assert quality.assess(nothing, quality.fit_weights(nothing, nothing)).count() == 0

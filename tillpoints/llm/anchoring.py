@@ -88,17 +88,17 @@ def content_key(*columns: str) -> Column:
 
 
 def emit_copies(
-    docs: DataFrame, columns: list[str], judge: Callable[[DataFrame], DataFrame]
+    docs: DataFrame, columns: list[str], decide: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as ``judge`` says.
+    """Each row of ``docs``, with all its columns, as often as ``decide`` says.
 
-    ``judge`` gets ``columns``, ``text``, their `content_key` and ``home``. For each such row it
+    ``decide`` gets ``columns``, ``text``, their `content_key` and ``home``. For each such row it
     returns one with the same ``key`` and ``home``, and the number of ``copies``.
     """
     if docs.isEmpty():
         return docs
     anchored = Anchored(docs, content_key(*columns))
     shown = anchored.rows.select(*(f"row.{name}" for name in [*columns, "text"]), "key", "home")
-    verdicts = anchored.sent_home(judge(shown).select("home", "key", "copies"), "key")
+    verdicts = anchored.sent_home(decide(shown).select("home", "key", "copies"), "key")
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     return anchored.beside(verdicts, "copies").select("row", each_copy).select("row.*")

@@ -8,9 +8,9 @@ Fundamental Big Data Problems" (2013):
 3. The bitmaps return to their partitions. Rows whose bit is clear are unique. The others are
    *suspects*, and only their texts are shuffled and compared byte by byte.
 
-A unique text thus costs a few bytes of traffic, however large the corpus. A message holds a
-fingerprint at most twice, and suspects are aggregated before their shuffle, so a huge group of
-copies weighs on no single task.
+A text that is not suspected never moves, however large the corpus. A message holds a fingerprint at
+most twice, and suspects are aggregated before their shuffle, so a huge group of copies weighs on no
+single task.
 """
 
 from __future__ import annotations

@@ -35,7 +35,7 @@ from tillpoints.operators.joins import lookup, measured
 SALTS = 64
 
 # A larger wrapper forgets its rarest parts. Pages that have them lose no text by that: a part
-# which the wrapper lacks is judged by what the page itself has in it.
+# which the wrapper lacks is weighed by what the page itself has in it.
 MAX_WRAPPER_NODES = 4000
 
 _SHAPES = "host string, shape long, wrapper string"
@@ -109,7 +109,7 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     references are decoded, and the article's blocks are joined in page order with single spaces.
 
     Null or empty html, or a page of furniture alone, gives the empty text. Pages without a host
-    count as one site. A page that is its host's only one, or whose host has no wrapper, is judged
+    count as one site. A page that is its host's only one, or whose host has no wrapper, is read
     by its own markup. Of elements of equal weight, none is preferred. Null ids and repeated rows
     pass through, and other columns are ignored.
     """

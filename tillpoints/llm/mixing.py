@@ -36,7 +36,7 @@ class Recipe:
     """What a mix should hold.
 
     ``weights`` maps sources to weights, with 0 for those it lacks. Or it is a sequence that is
-    dealt round and round to the sources in code point order, with the null source last. The mix
+    dealt out, repeating, to the sources in code point order, with the null source last. The mix
     has ``share`` times the corpus's words, and repeats no document over ``max_epochs`` times.
     """
 

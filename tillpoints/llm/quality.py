@@ -181,7 +181,7 @@ def _measures(text: Column, weights: Sequence[int]) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
 
 
-def _judged(docs: DataFrame, weights: Sequence[int], threshold: float) -> DataFrame:
+def _assessed(docs: DataFrame, weights: Sequence[int], threshold: float) -> DataFrame:
     # A generator keeps a later filter from computing the measures once for each that it names.
     measures = F.inline_outer(F.array(_measures(or_empty("text"), weights)))
     too_short = F.col("n_words") < MIN_WORDS
@@ -193,21 +193,21 @@ def _judged(docs: DataFrame, weights: Sequence[int], threshold: float) -> DataFr
     )
 
 
-def judge(docs: DataFrame, weights: Sequence[int], threshold: float = THRESHOLD) -> DataFrame:
+def assess(docs: DataFrame, weights: Sequence[int], threshold: float = THRESHOLD) -> DataFrame:
     """One verdict per row of ``docs`` (``doc_id``, ``text``), under weights from `fit_weights`.
 
     Beside ``doc_id`` come ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
     word that equal an earlier line), ``n_repeat_words``, ``log_ratio``, ``base_failed`` (too short
     or too repetitive) and ``kept``. A ratio equal to the threshold is kept.
 
-    A null or empty text counts 0 throughout and fails as too short. Rows are judged one by one,
+    A null or empty text counts 0 throughout and fails as too short. Rows are assessed one by one,
     so null ids and repeated rows pass through. Other columns are ignored.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = _judged(docs, weights, threshold)
-    return judged.select("row.doc_id", *counts, "base_failed", "kept", "log_ratio")
+    assessed = _assessed(docs, weights, threshold)
+    return assessed.select("row.doc_id", *counts, "base_failed", "kept", "log_ratio")
 
 
 def keep_good(docs: DataFrame, weights: Sequence[int], threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that `judge` keeps, with all their columns as they were."""
-    return _judged(docs, weights, threshold).where("kept").select("row.*")
+    """The rows that `assess` keeps, with all their columns as they were."""
+    return _assessed(docs, weights, threshold).where("kept").select("row.*")

@@ -171,11 +171,11 @@ def drop_near_copies(
     That with the smallest id stays. Null ids come last, and a hash of the text settles ties.
     """
 
-    def judge(keyed: DataFrame) -> DataFrame:
+    def decide(keyed: DataFrame) -> DataFrame:
         rows = _with_components(keyed, shingle_words, radius, CROWDED)
         rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "serial")
         firsts = rows.groupBy("root").agg(F.min(rank).alias("first"))
         copies = (rank == F.col("first")).cast("int")
         return lookup(rows, firsts, ["root"]).withColumn("copies", copies)
 
-    return emit_copies(docs, ["doc_id"], judge)
+    return emit_copies(docs, ["doc_id"], decide)
