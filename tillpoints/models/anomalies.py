@@ -115,10 +115,10 @@ def review_yield(queue: DataFrame, reviews: DataFrame, bands: int = 10) -> DataF
     """
     decided = reviews.where(F.col("verdict").isin("fraud", "cleared"))
     latest = F.max(F.struct("reviewed_at", "review_id", "verdict"))["verdict"].alias("verdict")
-    judged = lookup(queue, decided.groupBy("ticket_id").agg(latest), ["ticket_id"])
+    with_verdicts = lookup(queue, decided.groupBy("ticket_id").agg(latest), ["ticket_id"])
     band = whole_quotient((F.col("position") - 1) * bands, queue.count()).cast("int") + 1
     reviewed, frauds = F.count("verdict"), F.count_if(F.col("verdict") == "fraud")
-    return judged.groupBy(band.alias("band")).agg(
+    return with_verdicts.groupBy(band.alias("band")).agg(
         F.count("*").alias("ticket_count"),
         F.min("anomaly_score").alias("lowest_score"),
         reviewed.alias("reviewed_tickets"),
