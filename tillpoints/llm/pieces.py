@@ -27,7 +27,14 @@ def _broadcast_model(spark: SparkSession, model_path: str | None) -> Broadcast:
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is too large to be a SentencePiece model")
-    return spark.sparkContext.broadcast(path.read_bytes())
+    return spark.sparkContext.broadcast({"model_file": path.read_bytes()})
+
+
+def _encoder_of(shared: Broadcast) -> Encoder:
+    """A Python worker keeps a broadcast between tasks, and with it all that the encoder learned."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(PieceModel(shared.value["model_file"]))
+    return shared.value["encoder"]
 
 
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -40,10 +47,10 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     A null or empty text has no ids. No start or end id is added, and ``<s>`` in a text is ordinary
     text. Null ids and repeated rows pass through; columns other than ``text`` are ignored.
     """
-    model_file = _broadcast_model(docs.sparkSession, model_path)
+    shared = _broadcast_model(docs.sparkSession, model_path)
 
     def start() -> Callable[[str], tuple]:
-        encoder = Encoder(PieceModel(model_file.value))
+        encoder = _encoder_of(shared)
 
         def encode_text(text: str) -> tuple:
             ids = encoder.encode(text)
@@ -61,10 +68,10 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     The text is null if the list is null or holds a null or an id that the model lacks. Repeated
     rows pass through, and other columns are ignored.
     """
-    model_file = _broadcast_model(encoded.sparkSession, model_path)
+    shared = _broadcast_model(encoded.sparkSession, model_path)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file.value)
+        model = PieceModel(shared.value["model_file"])
         known = frozenset(range(len(model)))
         for batch in batches:
             texts = [
