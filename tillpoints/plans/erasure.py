@@ -16,7 +16,8 @@ def erase_absent_members(ledger: DailyTable, retention_days: int = RETENTION_DAY
     """Null the id of each member last seen ``retention_days`` or more before the ledger's end.
 
     Only the chain-days that name such a member are rewritten, and their old files go. Every row
-    and amount stays. A run that was stopped is finished by running it again.
+    and amount stays. A run that was stopped is finished by running it again. Other tables that
+    name members, such as balances or the latest close's accrual, are not touched.
 
     Returns:
         The chain-days that were rewritten.
