@@ -91,6 +91,12 @@ def test_redaction_replaces_overlapping_spans(spark):
     assert tuples(clean) == [("clean",), ("😀 <EMAIL><IP> or <IP>.",), (None,)]
 
 
+def test_a_long_list_of_addresses_is_redacted_whole(spark):
+    docs = documents(spark, [(1, "é a@example.com " * 40_000)])
+    marked = docs.join(find_personal_data(docs), "doc_id")
+    assert marked.select(redact(F.col("text"), F.col("spans"))).first()[0] == "é <EMAIL> " * 40_000
+
+
 def test_the_sample_corpus_gets_its_seeds_and_nothing_else(spark, sample):
     docs, found = supplied(sample, "documents"), queries.personal_data(spark, sample).collect()
     assert sorted(row.doc_id for row in found) == sorted(docs)

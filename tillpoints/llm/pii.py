@@ -227,18 +227,20 @@ def find_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataF
     return lookup(scanned, discovered, ["serial"]).select("doc_id", spans.alias("spans"))
 
 
+def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None or spans is None:
+        return None
+    parts, covered = [], 0
+    for span in spans:
+        parts += [text[covered : span["start"]], f"<{span['kind'].upper()}>"]
+        covered = max(covered, span["end"])
+    return "".join([*parts, text[covered:]])
+
+
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each of its spans replaced by its kind, as in ``<EMAIL>``."""
-
-    def replace(done: Column, span: Column) -> Column:
-        plain = F.substring(text, done.end + 1, span.start - done.end)
-        label = F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))
-        return F.struct(
-            F.concat(done.text, plain, label).alias("text"),
-            F.greatest(done.end, span.end).alias("end"),
-        )
+    """The text with each span replaced by its kind, as in ``<EMAIL>``; null if either is null."""
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        spans, nothing, replace, lambda done: F.concat(done.text, F.substr(text, done.end + 1))
-    )
+    def redact_batch(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+        return pa.array(map(_redacted, texts.to_pylist(), span_lists.to_pylist()), pa.string())
+
+    return F.arrow_udf(redact_batch, "string")(text, spans)
