@@ -97,6 +97,20 @@ LAYOUTS = {
         <div class="xc"><h3>Readers say</h3>{comments}</div>""",
     "table in a form": """<form><table><tr><td>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>{notice}</table></form>""",
+    "minor headline in a form": "<form>{menu}<div><h2>{title}</h2>{body}</div></form>",
+    "layout and topic classes": """<div class="page has-sidebar"><article class="post tag-cookies">
+        <h2>{title}</h2>{body}</article><div id="comments">{comments}</div></div>
+        <aside>{long_noise}</aside>""",
+    "headline in a header": """<header><h1>Site</h1></header><div class="post">
+        <div class="post-header"><h1>{title}</h1>By {noise}</div><div>{body}</div></div>""",
+    "header deep in the article": """<article><div><header><h2>{title}</h2><p>{noise}</header>
+        <div>{body}</div></div></article>""",
+    "minor headline outside": '{menu}<div><h2>{title}</h2><div class="xa">{body}</div></div>',
+    "comments in the article": """<article><h1>{title}</h1>{body}
+        <section><h3>Readers say</h3>{comments}</section></article>""",
+    "adverts of any tag": """<site-header>{noise}</site-header><article><h1>{title}</h1>{body}
+        <span class="ad">{noise}</span><cookie-banner>{noise}</cookie-banner>
+        <div aria-label="Advertisement">{noise}</div></article>""",
 }
 
 
@@ -142,6 +156,16 @@ def test_only_the_wrapper_tells_an_unmarked_notice_from_the_article():
     assert prose(-1, 70) in main_text(page, None) and prose(-1, 70) not in article
 
 
+def test_records_amid_the_paragraphs_belong_to_the_article():
+    def recipe(number: int) -> str:
+        steps = (f"<div><h5>{number}</h5><p>{prose(number + at, 3)}</div>" for at in range(number))
+        listed = f"<section><h3>Steps</h3>{''.join(steps)}</section>"
+        return f"<article><p>{prose(number)}</p>{listed}<p>{prose(-number)}</p></article>"
+
+    text = main_text(recipe(3), wrapper_of(*map(recipe, range(2, 8))))
+    assert all(prose(3 + at, 3) in text for at in range(1, 3))
+
+
 def test_a_lone_page_and_its_copies_keep_their_article():
     page, article = site_page("marked", 3)
     assert {main_text(page, wrapper_of(*[page] * copies)) for copies in (1, 2, 9)} == {article}
@@ -164,8 +188,11 @@ def test_a_trimmed_wrapper_loses_no_text():
         ("<p>&#" + "9" * 5000 + ";<svg/>x<a href", "�x"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<article><p><a href=x>all link</a><table><tr><td>1<td>2</table>", "all link 1 2"),
+        ('<h1 class="page-header">a</h1><h2 id="related-work">b</h2><p>c', "a b c"),
+        ('<article><table><tr class="header"><th>a<tr><td>b</table>', "a b"),
+        ('<body class="ads"><pre>a <span class="comment"># b</span></pre>', "a # b"),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page, wrapper_of(page)) == text

@@ -32,6 +32,14 @@ def test_an_endless_run_takes_linear_time(unit):
     assert time.process_time() - began < 5
 
 
+@pytest.mark.parametrize("unit", ["+", "+---", "+ "])
+def test_an_endless_ruler_takes_linear_time(unit):
+    ruler, began = unit * 200_000 + "|", time.process_time()
+    found = identifiers.seeds(ruler + "+1 555 010 0199")
+    assert found == [(len(ruler), len(ruler) + 15, "phone")]
+    assert time.process_time() - began < 5
+
+
 def announced_texts() -> list[str]:
     sentences = [f"call me on +1 555 010 {number:04d} please" for number in range(12)]
     sentences += [f"write to ann{number}@example.com" for number in range(6)]

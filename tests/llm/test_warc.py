@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import pytest
@@ -14,7 +15,7 @@ from tests.building import tuples
 from tests.comparing import assert_matches_sql
 from tests.llm.corpus import pages, prose, with_clashes, write_tables
 from tillpoints.check_sql import statement
-from tillpoints.llm import queries, warc
+from tillpoints.llm import gzip_member, queries, warc
 from tillpoints.llm.warc_salvage import Gap, Record, record_bytes, salvage
 
 ODD_PAGES = [
@@ -66,6 +67,34 @@ def test_unusual_but_sound_archives():
     assert read(record(0) + gzip.compress(record(1))[:40]) == [0, "truncated gzip member"]
 
 
+@pytest.mark.parametrize("page_bytes", [100, 4096, gzip_member.PAGE_BYTES])
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_member_gives_its_earlier_records_once(monkeypatch, page_bytes, level):
+    monkeypatch.setattr(gzip_member, "PAGE_BYTES", page_bytes)
+    whole = gzip.compress(b"".join(map(record, range(300))), level)
+    assert read(whole + record(300)) == list(range(301))
+    *rescued, reason = read(whole[: len(whole) * 9 // 10])
+    assert reason == "truncated gzip member"
+    assert rescued == list(range(len(rescued))) and len(rescued) > 260
+
+
+def test_only_a_digest_rescues_a_record_from_a_damaged_member():
+    unsigned = record(1).replace(b"WARC-Block-Digest", b"Other")
+    altered = record(2)[:-5] + b"#\r\n\r\n"
+    member = gzip.compress(record(0) + unsigned + altered + record(3) + record(4))
+    assert read(member[:-8]) == [0, 3, "truncated gzip member"]
+
+
+def test_a_huge_member_is_not_held_in_memory(monkeypatch):
+    monkeypatch.setattr(gzip_member, "PAGE_BYTES", 2**18)
+    archive = io.BytesIO(gzip.compress(record(0, block=bytes(50_000)) * 1000, 1))
+    tracemalloc.start()
+    records = sum(isinstance(item, Record) for item in salvage(archive))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert records == 1000 and peak < 15_000_000
+
+
 @pytest.mark.parametrize("noise", range(16_375, 16_388))
 def test_a_start_is_found_across_the_edge_of_a_chunk(noise):
     assert read(bytes(noise) + record(1)) == ["no version line", 1]

@@ -3,7 +3,7 @@
 A slot weighs the text that it has on an average page, outside links. Fixed text counts once for
 the whole site, so a template weighs next to nothing, and lists of records count little. The article
 is the innermost element that holds most of the weight, less the furniture, link lists and fixed
-parts inside it.
+parts inside it, and the comments or teasers that the template appends to it.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ _RECORD_FACTOR = 1 / 8
 # Listed among a part's tags if it has a run of paragraphs.
 _STORY = "p+"
 
+_HEADLINES = ("h1", "h2")
 _LANDMARKS = frozenset(["article", "main"])
 _RUNNING_TEXT = frozenset([TEXT, "p"])
 _PROSE = HEADINGS.union(_RUNNING_TEXT, "blockquote dd dl dt li ol pre ul".split())
@@ -73,6 +74,12 @@ def _unfilled_prose(node: Node) -> int:
     return sum(map(_unfilled_prose, prose))
 
 
+def _is_record(node: Node, parts: list[_Part]) -> bool:
+    if not (node.repeated and len(parts) > 1 and node.tag in _RECORD_TAGS):
+        return False
+    return all(part.tags.isdisjoint(_HEADLINES) for part in parts)
+
+
 def _assembled(node: Node, parts: list[_Part]) -> _Part:
     tag = node.tag
     own_tags = {tag, _STORY} if tag == "p" and node.repeated else {tag}
@@ -80,8 +87,7 @@ def _assembled(node: Node, parts: list[_Part]) -> _Part:
         return _Part(node, parts, *parts[0][2:-1], parts[0].tags | own_tags)
     chars = sum(part.chars for part in parts)
     tags = frozenset(own_tags).union(*(part.tags for part in parts))
-    has_fields = len(parts) > 1 and tags.isdisjoint(["h1", "h2"])
-    factor = _RECORD_FACTOR if has_fields and node.repeated and tag in _RECORD_TAGS else 1
+    factor = _RECORD_FACTOR if _is_record(node, parts) else 1
     elsewhere = _unfilled_prose(node) / max(node.pages, 1)
     return _Part(
         node,
@@ -94,33 +100,39 @@ def _assembled(node: Node, parts: list[_Part]) -> _Part:
     )
 
 
-def _unfurnished(part: _Part, page_weight: float) -> _Part | None:
-    """Without what the markup calls furniture, unless that plainly wraps the article itself."""
-    if part.node.label.endswith(FURNITURE_MARK):
-        has_story = {"h1", "p"} <= part.tags and part.weight > _MAIN_SHARE * page_weight
-        if not (has_story or "main" in part.tags):
-            return None
+def _wraps_article(part: _Part, page_weight: float) -> bool:
+    """Whether a part that is marked as furniture plainly holds the article itself."""
+    has_headline = "h1" in part.tags or (part.node.tag == "form" and "h2" in part.tags)
+    has_story = has_headline and "p" in part.tags and part.weight > _MAIN_SHARE * page_weight
+    return has_story or "main" in part.tags
+
+
+def _unfurnished(part: _Part, page_weight: float, in_landmark: bool = False) -> list[_Part]:
+    """What is left of a part without furniture. A header leaves the page's own headline."""
+    node = part.node
+    if node.label.endswith(FURNITURE_MARK) and not _wraps_article(part, page_weight):
+        if "header" not in node.label:
+            return []
+        headlines = _headlines(part, "h1" if "h1" in part.tags else "h2")
+        return [headline for headline in headlines if in_landmark or _varies(headline)]
     if not part.parts:
-        return part
-    inner = part.parts
-    if part.node.tag == "article":
-        inner = [piece for own in inner for piece in _opened_header(own)]
-    kept = [piece for own in inner if (piece := _unfurnished(own, page_weight))]
-    return _assembled(part.node, kept) if kept else None
+        return [part]
+    in_landmark = in_landmark or node.tag in _LANDMARKS
+    kept = [piece for own in part.parts for piece in _unfurnished(own, page_weight, in_landmark)]
+    return [_assembled(node, kept)] if kept else []
 
 
-def _opened_header(part: _Part) -> list[_Part]:
-    """An article's own header is furniture too, but for its headline."""
-    is_header = "header" in part.node.label and part.node.label.endswith(FURNITURE_MARK)
-    return list(_headlines(part)) if is_header else [part]
+def _varies(part: _Part) -> bool:
+    """Whether two pages have been seen to differ in a part."""
+    return part.node.checksum is None or any(map(_varies, part.parts))
 
 
-def _headlines(part: _Part) -> Iterator[_Part]:
-    if part.node.tag == "h1":
+def _headlines(part: _Part, tag: str) -> Iterator[_Part]:
+    if part.node.tag == tag:
         yield part
-    elif "h1" in part.tags:
+    elif tag in part.tags:
         for own in part.parts:
-            yield from _headlines(own)
+            yield from _headlines(own, tag)
 
 
 def _is_landmark(part: _Part, whole_weight: float) -> bool:
@@ -145,10 +157,32 @@ def _main_part(part: _Part) -> _Part:
     return part
 
 
+def _varies_only_in_records(part: _Part) -> bool:
+    if _is_record(part.node, part.parts):
+        return True
+    varying = [own for own in part.parts if own.slot_weight]
+    return bool(varying) and all(map(_varies_only_in_records, varying))
+
+
+def _is_thread(part: _Part) -> bool:
+    """Whether a part lists records under a heading of the template, or as articles of their own."""
+    if not _varies_only_in_records(part):
+        return False
+    first = part.parts[0]
+    return "article" in part.tags or (first.node.tag in HEADINGS and not first.slot_weight)
+
+
+def _without_threads(parts: list[_Part]) -> list[_Part]:
+    """An article's parts, less the threads that come after its last paragraph."""
+    has_prose = [own.slot_weight and "p" in own.tags and not _is_thread(own) for own in parts]
+    last = max((at for at, found in enumerate(has_prose) if found), default=len(parts))
+    return [own for at, own in enumerate(parts) if at <= last or not _is_thread(own)]
+
+
 def _article_blocks(main: _Part) -> Iterator[int]:
     # Where nearly all is fixed, the site's pages are copies, and being fixed says nothing.
     pages_differ = main.slot_weight > main.weight / 2
-    pending = list(main.parts)
+    pending = _without_threads(main.parts)
     while pending:
         part = pending.pop()
         node = part.node
@@ -169,18 +203,27 @@ def _all_blocks(part: _Part) -> Iterator[int]:
         yield from _all_blocks(own)
 
 
+def _outer_headline(content: _Part, first_block: int) -> list[int]:
+    """The blocks of a headline outside the article: a slot in h1, or else in an h2 just before."""
+    major, minor = (
+        [list(_all_blocks(found)) for found in _headlines(content, tag) if found.slot_weight]
+        for tag in _HEADLINES
+    )
+    chosen = major or [blocks for blocks in minor if first_block - 1 in blocks]
+    return [position for blocks in chosen for position in blocks]
+
+
 def main_text(page: str, wrapper: Node | None) -> str:
     """The article of a page, by its site's wrapper; without one, by the page's own texts."""
     stream = list(tokens(page))
     probe = page_wrapper(stream, probe=True)
     filled = _filled(align(wrapper, probe) if wrapper else probe)
-    content = _unfurnished(filled[0], filled[0].weight) if filled else None
-    if content is None:
+    content = _unfurnished(filled[0], filled[0].weight) if filled else []
+    if not content:
         return ""
-    main = _main_part(content)
+    main = _main_part(content[0])
     positions = list(_article_blocks(main))
     if "h1" not in main.tags and main.node.tag != "article":
-        varying = (headline for headline in _headlines(content) if headline.slot_weight)
-        positions += [position for headline in varying for position in _all_blocks(headline)]
+        positions += _outer_headline(content[0], min(positions, default=0))
     texts = [token.text for token in stream if isinstance(token, Text)]
     return " ".join(texts[position] for position in sorted(set(positions)))

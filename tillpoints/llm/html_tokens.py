@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 # Deeper elements still part their texts, but open no level of their own.
@@ -37,13 +38,18 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Words that sites commonly use in the class, id or role of what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+# Words that sites commonly use to name adverts, and whatever else surrounds an article.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
+# After one of these, a name tells of layout or topic: has-sidebar, tag-cookies.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
+# Elements that are called headers because they head a passage or a table.
+_HEADER_TAGS = HEADINGS.union(["caption", "th", "thead", "tr"])
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -78,17 +84,39 @@ class Text(NamedTuple):
     link_chars: int
 
 
+def _name_words(names: str) -> Iterator[str]:
+    for name in names.split():
+        words = map(str.lower, _NAME_WORD.findall(name))
+        yield from takewhile(lambda word: word not in _QUALIFIERS, words)
+
+
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden, or its tag or names say that it is no part of an article."""
+    if tag in ("html", "body"):
+        return False
+    is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
+    is_advert = attributes.get("aria-label", "").lower() in _ADVERT_WORDS
+    if is_hidden or is_advert or tag in _FURNITURE_TAGS:
+        return True
+    # A heading's id is made from its text, and a custom element is named by its tag.
+    naming, is_custom = ("class",) if tag in HEADINGS else ("class", "id", "role"), "-" in tag
+    names = [attributes[name] for name in naming if name in attributes] + [tag] * is_custom
+    words = set(_name_words(" ".join(names)))
+    if tag in _HEADER_TAGS:
+        words.discard("header")
+    # Inside a line the other words mean other things, such as a comment in quoted code.
+    telling = _FURNITURE_WORDS if tag in _BLOCK_TAGS or is_custom else _ADVERT_WORDS
+    return not words.isdisjoint(telling)
+
+
 def _label(tag: str, attribute_text: str) -> str | None:
     """The label of an element that makes a block; None for inline markup."""
     pairs = _ATTRIBUTE.findall(attribute_text)
     attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
-    is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
+    mark = FURNITURE_MARK if _is_furniture(tag, attributes) else ""
     if tag not in _BLOCK_TAGS:
-        return tag + FURNITURE_MARK if is_hidden and tag not in ("html", "body") else None
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    is_named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
-    label = ".".join([tag, *_PLAIN_CLASS.findall(attributes.get("class", ""))[:1]])
-    return label + FURNITURE_MARK if is_hidden or is_named or tag in _FURNITURE_TAGS else label
+        return tag + mark if mark else None
+    return ".".join([tag, *_PLAIN_CLASS.findall(attributes.get("class", ""))[:1]]) + mark
 
 
 def _decode(raw: str) -> str:

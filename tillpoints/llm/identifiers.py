@@ -14,7 +14,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMERIC_STRETCH = re.compile(r"[+0-9][ ()+.0-9-]{5,}[0-9]")
+# A plus starts a stretch only before a digit, or a ruler of +---+ would be read from every plus.
+_NUMERIC_STRETCH = re.compile(r"\+?[0-9][ ()+.0-9-]{5,}[0-9]")
 
 _CANDIDATE = re.compile(
     r"""

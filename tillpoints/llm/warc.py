@@ -157,6 +157,8 @@ def read_archives(
     ``gap_reason`` besides. A record has ``record_type``, ``record_id``, ``refers_to_record``,
     ``page_id``, ``url``, ``date``, ``payload_digest`` and, unless it is a revisit, ``payload``.
 
+    Records that start inside a quarantined range were rescued from a damaged gzip member.
+
     Empty files and folders give no rows. Files over ``whole_file_limit`` bytes are streamed through
     PyArrow, which must then be able to reach their store.
     """

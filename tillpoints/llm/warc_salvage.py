@@ -4,6 +4,9 @@ A record is accepted only if its gzip member inflates with the right checksum, i
 mandatory headers are there, it ends where its length says, and its block matches its digest. After
 a failed check the reader searches on for the next gzip member or version line at which a record is
 accepted, and reports the bytes in between as one gap.
+
+One member may hold many records, or the whole archive. If it is damaged, the records before its
+last are still rescued where their block digests vouch for them.
 """
 
 from __future__ import annotations
@@ -12,10 +15,12 @@ import base64
 import hashlib
 import io
 import re
-import zlib
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
+from tillpoints.llm.gzip_member import GzipMember
+
 BLANK_LINE = b"\r\n\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -109,17 +114,17 @@ def _read_record(stream: BinaryIO, start: int, size: int) -> Record:
     return Record(start, end, headers, block)
 
 
-def _read_member(stream: BinaryIO, start: int) -> tuple[list[Record | Gap], int]:
-    inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), io.BytesIO()
-    while not inflater.eof:
-        if not (chunk := stream.read(_CHUNK_BYTES)):
-            raise _Damaged("truncated gzip member")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-    end = stream.tell() - len(inflater.unused_data)
-    return [item._replace(start=start, end=end) for item in salvage(content, inflate=False)], end
+def _has_digest(item: Record | Gap) -> bool:
+    stated = item.headers.get("warc-block-digest", "") if isinstance(item, Record) else ""
+    return stated.lower().partition(":")[0] in _DIGESTS
+
+
+def _read_member(member: GzipMember) -> Iterator[Record | Gap]:
+    """What a sound member holds, or the records that can be rescued from a damaged one."""
+    items = salvage(io.BufferedReader(member), inflate=False)
+    if member.damage:
+        items = (item for item, _ in pairwise(items) if _has_digest(item))
+    return (item._replace(start=member.start, end=member.end) for item in items)
 
 
 def _next_start(stream: BinaryIO, position: int, size: int) -> int:
@@ -133,24 +138,36 @@ def _next_start(stream: BinaryIO, position: int, size: int) -> int:
 def salvage(stream: BinaryIO, inflate: bool = True) -> Iterator[Record | Gap]:
     """Every sound record of a seekable archive, plain or gzipped, and the gaps between them.
 
-    One gzip member is held in memory at a time. Whatever a member holds is given its range.
+    One record is held in memory at a time. Whatever a member holds is given its range. Records
+    that were rescued from a damaged member start within its gap; no checksum covers their headers.
     """
-    size, position, gap = stream.seek(0, io.SEEK_END), 0, None
+    size, position, gap, rescued = stream.seek(0, io.SEEK_END), 0, None, set()
     while position < size:
         stream.seek(position)
         is_member = inflate and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         stream.seek(position)
         try:
             if is_member:
-                items, end = _read_member(stream, position)
+                member = GzipMember(stream)
+                items, end = _read_member(member), member.end
+                if member.damage:
+                    for record in items:
+                        rescued.add(record.headers["warc-record-id"])
+                        yield record
+                    raise _Damaged(member.damage)
             else:
                 record = _read_record(stream, position, size)
                 items, end = [record], record.end
+                # Where gzip has stored bytes as they were, the search meets them a second time.
+                if record.headers["warc-record-id"] in rescued:
+                    raise _Damaged("record already rescued")
         except _Damaged as damage:
             end = _next_start(stream, position + 1, size)
             gap = gap._replace(end=end) if gap else Gap(position, end, str(damage))
         else:
-            yield from [gap, *items] if gap else items
+            if gap:
+                yield gap
+            yield from items
             gap = None
         position = end
     if gap:
