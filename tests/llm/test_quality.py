@@ -70,6 +70,25 @@ def test_held_out_labels_are_reproduced(spark, sample):
     assert outcomes[0, False] >= 9 * outcomes[0, True] and outcomes[0, False] > 10
 
 
+def test_a_clean_text_is_kept_however_many_unlabelled_copies_it_has(spark, sample):
+    docs, labels = read_table(spark, sample, "documents"), read_table(spark, sample, "labels")
+    good = quality.labelled_good(docs, labels).where("length(text) BETWEEN 1500 AND 2500")
+    (_, copied), *_, (_, edited) = tuples(good)
+    others = docs.where(~F.col("text").isin(copied, edited))
+
+    def near_copy(number: int) -> str:
+        random, words = Random(number), edited.split(" ")
+        for at in random.sample(range(len(words)), 3):
+            words[at] = random.choice(words)
+        return " ".join(words)
+
+    texts = [copied] * 1000 + [near_copy(number) for number in range(1000)]
+    planted = documents(spark, enumerate(texts))
+    raw = others.select("text").union(planted.select("text"))
+    weights = quality.fit_weights(raw, quality.labelled_good(others, labels))
+    assert quality.keep_good(planted, weights).count() == len(texts)
+
+
 def test_the_query_assesses_every_document_without_python(spark, sample):
     verdicts, docs = queries.quality_verdicts(spark, sample), supplied(sample, "documents")
     assert not re.search("Python|Pandas|Arrow", verdicts._jdf.queryExecution().toString())

@@ -5,11 +5,15 @@ from the raw corpus. A document's score is its log-likelihood ratio per n-gram (
 weight of Xie et al., "Data Selection for Language Models via Importance Resampling", 2023, divided
 by its length). A fixed threshold decides, after two plain rules on length and repetition.
 
-Counting shuffles at most one row per bucket and task. Scoring is a projection, with no shuffle.
+A text with very many copies would make its own n-grams look typical of the raw corpus, and be
+rejected for being popular. So the members of a large *family* of copies share a limited weight.
+
+Counting shuffles two hashes per document, and a row per bucket and task. Scoring is a projection.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +33,14 @@ MAX_REPEAT_PERCENT = 30
 # is for small trusted corpora, which lack the rarer n-grams of good text too.
 THRESHOLD = -0.5
 
+# A family weighs at most one in this many documents. Each document is in two families, so fewer
+# than twice this number are scaled down, which bounds their broadcast.
+FAMILY_SHARE = 2048
+_WHOLE_DOCUMENT = 4 * FAMILY_SHARE
+
+# Two words that are this long together seldom meet in unrelated texts.
+_TELLING_PAIR_BYTES = 16
+
 # Runs of punctuation are tokens of their own, since they say more than the words they stick to.
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -66,34 +78,73 @@ def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(docs.select("doc_id", "text"), good, ["doc_id"], "semi")
 
 
-def fit_weights(
-    raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, pseudo_count: float = 2.0
-) -> list[int]:
-    """Per bucket, log(trusted probability / raw probability) in thousandths of a nat.
+def _families(text: Column) -> Column:
+    """The largest and smallest hash of a text's long word pairs. Few edits change them both."""
+    hash_bits = 2**32 - 1
 
-    Every ``text`` of both tables is counted. The trusted counts gain ``pseudo_count`` per bucket
-    and the raw ones gain in proportion, so a bucket that neither has seen weighs 0. If either
-    table has no token at all there is nothing to compare, and every weight is 0.
-    """
+    def rank(pair: Column) -> Column:
+        length = F.octet_length(pair.token) + F.octet_length(pair.next)
+        telling = F.least(length, F.lit(_TELLING_PAIR_BYTES)).cast("long")
+        return F.shiftleft(telling, 32) + F.hash(pair.token, pair.next).bitwiseAND(hash_bits)
+
+    def extremes(ranks: Column) -> Column:
+        reversed_hashes = F.transform(ranks, lambda one: one.bitwiseXOR(hash_bits))
+        return F.array(F.array_max(ranks), F.array_max(reversed_hashes))
+
+    return _let(F.transform(_let(F.split(text, " "), token_pairs), rank), extremes)
+
+
+def _with_parts(texts: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the ``part`` that each text counts, which is less than whole in a large raw family."""
+    allowed, families = math.ceil(raw.count() / FAMILY_SHARE), _families(F.col("text"))
+    sizes = raw.select(F.explode_outer(families).alias("family")).groupBy("family").count()
+    large = F.broadcast(materialize(sizes.where(F.col("count") > allowed)))
+    sized = texts.withColumns({"families": families, "members": F.lit(max(allowed, 1))})
+    for which in range(2):
+        sized = (
+            sized.withColumn("family", F.col("families")[which])
+            .join(large, "family", "left")
+            .withColumn("members", F.greatest("members", "count"))
+            .drop("count")
+        )
+    return sized.withColumn("part", F.ceil(_WHOLE_DOCUMENT * allowed / F.col("members")))
+
+
+def _bucket_counts(raw: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """Per ``bucket``, the n-grams of the trusted and the raw texts, in parts of a document."""
     texts = raw.select("text", F.lit(False).alias("is_trusted")).union(
         trusted.select("text", F.lit(True))
     )
-    is_trusted, each_bucket = F.col("is_trusted"), F.array(*pair_buckets(F.col("pair"), buckets))
-    counts = materialize(
-        texts.select(is_trusted, tokens_of(F.col("text")).alias("tokens"))
-        .select(is_trusted, F.explode(token_pairs(F.col("tokens"))).alias("pair"))
-        .select(is_trusted, F.explode(each_bucket).alias("bucket"))
+    is_trusted, part = F.col("is_trusted"), F.col("part")
+    each_bucket = F.explode(F.array(*pair_buckets(F.col("pair"), buckets)))
+    return (
+        _with_parts(texts, raw)
+        .select(is_trusted, part, tokens_of(F.col("text")).alias("tokens"))
+        .select(is_trusted, part, F.explode(token_pairs(F.col("tokens"))).alias("pair"))
+        .select(is_trusted, part, each_bucket.alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count_if(is_trusted).alias("trusted"), F.count_if(~is_trusted).alias("raw"))
+        .agg(*(F.sum(F.when(side, part).otherwise(0)) for side in (is_trusted, ~is_trusted)))
     )
-    weights = [0] * buckets
-    all_trusted, all_raw = counts.agg(F.sum("trusted"), F.sum("raw")).first()
+
+
+def fit_weights(
+    raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, pseudo_count: float = 2.0
+) -> list[int]:
+    """Per bucket, log(trusted probability / raw probability) in thousandths of a nat.
+
+    Every ``text`` of both tables is counted; one of a large family counts the same fraction in
+    either. The trusted counts gain ``pseudo_count`` per bucket and the raw ones gain in proportion,
+    so a bucket that neither has seen weighs 0. If either table has no token at all there is nothing
+    to compare, and every weight is 0.
+    """
+    counts, weights = _bucket_counts(raw, trusted, buckets).collect(), [0] * buckets
+    all_trusted = sum(in_trusted for _, in_trusted, _ in counts)
+    all_raw = sum(in_raw for _, _, in_raw in counts)
     if all_trusted and all_raw:
-        expected = F.col("raw") * (all_trusted / all_raw)
-        ratio = (F.col("trusted") + pseudo_count) / (expected + pseudo_count)
-        units = F.round(F.ln(ratio) * _UNITS_PER_NAT).cast("int")
-        for bucket, weight in counts.select("bucket", units).collect():
-            weights[bucket] = weight
+        prior = pseudo_count * _WHOLE_DOCUMENT
+        for bucket, in_trusted, in_raw in counts:
+            ratio = (in_trusted + prior) / (in_raw * all_trusted / all_raw + prior)
+            weights[bucket] = round(math.log(ratio) * _UNITS_PER_NAT)
     return weights
 
 
