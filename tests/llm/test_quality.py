@@ -40,9 +40,8 @@ def test_counts_match_plain_counting(spark):
 def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
     raw = documents(spark, [(n, prose(n, language="en" if n % 2 else "de")) for n in range(20)])
     weights = quality.fit_weights(raw, raw.where("doc_id % 2 = 1"), buckets=512, pseudo_count=2)
-    pairs = quality.token_pairs(quality.tokens_of(F.col("text")))
-    buckets = F.transform(pairs, lambda pair: F.array(*quality.pair_buckets(pair, 512)))
-    ngrams = dict(raw.select("doc_id", F.flatten(buckets)).collect())
+    hashed = raw.select("doc_id", quality.ngram_hashes(F.col("text"))).collect()
+    ngrams = {doc_id: [one % 512 for one in hashes] for doc_id, hashes in hashed}
     assert {len(found) for found in ngrams.values()} == {2 * 60}
 
     in_raw = Counter(bucket for found in ngrams.values() for bucket in found)
@@ -101,9 +100,12 @@ def test_the_query_assesses_every_document_without_python(spark, sample):
 def test_odd_rows_and_labels(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     rows = [(7, 1), (7, 1), (7, 0), (None, 1), (4, None), (99, 1)]
-    trusted = quality.labelled_good(docs, literal_rows(spark, rows, "doc_id int, quality int"))
+    labels = literal_rows(spark, rows, "doc_id int, quality int")
+    trusted = quality.labelled_good(docs, labels)
     assert tuples(trusted, "doc_id") == [(7,)] * 3
-    kept = quality.keep_good(docs, quality.fit_weights(docs, trusted))
+    weights = quality.fit_to_labels(docs, labels)
+    assert weights == quality.fit_weights(docs, trusted) and any(weights)
+    kept = quality.keep_good(docs, weights)
     assert tuples(kept) == tuples(docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 1 AND 5"))
 
 

@@ -8,22 +8,24 @@ by its length). A fixed threshold decides, after two plain rules on length and r
 A text with very many copies would make its own n-grams look typical of the raw corpus, and be
 rejected for being popular. So the members of a large *family* of copies share a limited weight.
 
-Counting shuffles two hashes per document, and a row per bucket and task. Scoring is a projection.
+Counting shuffles four hashes per document, and a row per bucket and task. Scoring is a projection.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.llm.rows import WORD, or_empty
-from tillpoints.operators.joins import lookup, measured
+from tillpoints.operators.joins import lookup, measured, stack
 from tillpoints.session import materialize
 
 BUCKETS = 2**16
+PSEUDO_COUNT = 2.0
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
@@ -33,16 +35,17 @@ MAX_REPEAT_PERCENT = 30
 # is for small trusted corpora, which lack the rarer n-grams of good text too.
 THRESHOLD = -0.5
 
-# A family weighs at most one in this many documents. Each document is in two families, so fewer
-# than twice this number are scaled down, which bounds their broadcast.
+# A family weighs at most one in this many documents. That bounds the broadcast of the larger ones
+# at FAMILY_SHARE * _FAMILIES_PER_TEXT rows.
 FAMILY_SHARE = 2048
-_WHOLE_DOCUMENT = 4 * FAMILY_SHARE
+_FAMILIES_PER_TEXT = 4
+_WHOLE_DOCUMENT = 8192
 
-# Two words that are this long together seldom meet in unrelated texts.
-_TELLING_PAIR_BYTES = 16
+# Unrelated texts seldom share a sentence of this length.
+_TELLING_SENTENCE_BYTES = 32
 
 # Runs of punctuation are tokens of their own, since they say more than the words they stick to.
-_TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
+_TOKEN = r"\p{javaLetterOrDigit}+|[^\s\p{javaLetterOrDigit}]+"
 _SYMBOL = r"[#*$%&|<>]"
 
 # Weights are whole thousandths of a nat, so that their sums are exact.
@@ -54,44 +57,44 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def tokens_of(text: Column) -> Column:
-    """A text's runs of letters and digits, and its runs of punctuation."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def _paired(items: Column, step: int = 1) -> Column:
+    """A hash of each item with the one ``step`` places later, or of it alone near the end."""
+    later = F.slice(items, step + 1, F.size(items))
+    return F.zip_with(items, later, lambda first, second: F.hash(first, second))
 
 
-def token_pairs(tokens: Column) -> Column:
-    """Each ``token`` with the ``next`` one, which is empty at the end."""
-    following = F.slice(F.concat(tokens, F.array(F.lit(""))), 2, F.size(tokens))
-    return F.arrays_zip(tokens.alias("token"), following.alias("next"))
+def ngram_hashes(text: Column) -> Column:
+    """A hash for each token of a text, and for each token with the next one or with the end."""
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    hashed = F.transform(tokens, lambda token: F.hash(token))
+    return _let(hashed, lambda unigrams: F.concat(unigrams, _paired(unigrams)))
 
 
-def pair_buckets(pair: Column, buckets: int) -> list[Column]:
-    """The buckets of the unigram and of the bigram that start at one of the `token_pairs`."""
-    hashes = F.hash(pair.token), F.hash(pair.token, pair.next)
-    return [F.pmod(hashed, F.lit(buckets)) for hashed in hashes]
+def _bucket(hashed: Column, buckets: int) -> Column:
+    if buckets.bit_count() != 1:
+        raise ValueError("the number of buckets must be a power of two")
+    return hashed.bitwiseAND(buckets - 1)
 
 
-def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose id has a row with ``quality`` 1 in ``labels``, each once."""
+def _with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
-    good = measured(labels.where("quality = 1").select(doc_id).distinct())
-    return lookup(docs.select("doc_id", "text"), good, ["doc_id"], "semi")
+    good = measured(labels.where("quality = 1").select(doc_id, "quality").distinct())
+    labelled = lookup(docs.select("doc_id", "text"), good, ["doc_id"])
+    return labelled.select("doc_id", "text", F.isnotnull("quality").alias("is_trusted"))
 
 
-def _families(text: Column) -> Column:
-    """The largest and smallest hash of a text's long word pairs. Few edits change them both."""
-    hash_bits = 2**32 - 1
-
-    def rank(pair: Column) -> Column:
-        length = F.octet_length(pair.token) + F.octet_length(pair.next)
-        telling = F.least(length, F.lit(_TELLING_PAIR_BYTES)).cast("long")
-        return F.shiftleft(telling, 32) + F.hash(pair.token, pair.next).bitwiseAND(hash_bits)
+def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose id has a row with ``quality`` 1 in ``labels``, each once."""
+    return _with_trust(docs, labels).where("is_trusted").drop("is_trusted")
 
-    def extremes(ranks: Column) -> Column:
-        reversed_hashes = F.transform(ranks, lambda one: one.bitwiseXOR(hash_bits))
-        return F.array(F.array_max(ranks), F.array_max(reversed_hashes))
 
-    return _let(F.transform(_let(F.split(text, " "), token_pairs), rank), extremes)
+def _families(text: Column) -> Column:
+    """The smallest hashes of a text and of its long sentences. Few edits change them all."""
+    sentences = F.filter(
+        F.split(text, r"[.\n]"), lambda one: F.octet_length(one) >= _TELLING_SENTENCE_BYTES
+    )
+    hashes = F.transform(F.array_append(sentences, text), lambda one: F.xxhash64(one))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _FAMILIES_PER_TEXT)
 
 
 def _with_parts(texts: DataFrame, raw: DataFrame) -> DataFrame:
@@ -100,9 +103,9 @@ def _with_parts(texts: DataFrame, raw: DataFrame) -> DataFrame:
     sizes = raw.select(F.explode_outer(families).alias("family")).groupBy("family").count()
     large = F.broadcast(materialize(sizes.where(F.col("count") > allowed)))
     sized = texts.withColumns({"families": families, "members": F.lit(max(allowed, 1))})
-    for which in range(2):
+    for which in range(_FAMILIES_PER_TEXT):
         sized = (
-            sized.withColumn("family", F.col("families")[which])
+            sized.withColumn("family", F.get("families", which))
             .join(large, "family", "left")
             .withColumn("members", F.greatest("members", "count"))
             .drop("count")
@@ -110,25 +113,33 @@ def _with_parts(texts: DataFrame, raw: DataFrame) -> DataFrame:
     return sized.withColumn("part", F.ceil(_WHOLE_DOCUMENT * allowed / F.col("members")))
 
 
-def _bucket_counts(raw: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
-    """Per ``bucket``, the n-grams of the trusted and the raw texts, in parts of a document."""
-    texts = raw.select("text", F.lit(False).alias("is_trusted")).union(
-        trusted.select("text", F.lit(True))
-    )
-    is_trusted, part = F.col("is_trusted"), F.col("part")
-    each_bucket = F.explode(F.array(*pair_buckets(F.col("pair"), buckets)))
+def _bucket_counts(texts: DataFrame, buckets: int) -> DataFrame:
+    """Per ``bucket``, the parts of the n-grams whose text ``is_trusted``, and ``is_raw``."""
+    sides = ["is_trusted", "is_raw"]
     return (
-        _with_parts(texts, raw)
-        .select(is_trusted, part, tokens_of(F.col("text")).alias("tokens"))
-        .select(is_trusted, part, F.explode(token_pairs(F.col("tokens"))).alias("pair"))
-        .select(is_trusted, part, each_bucket.alias("bucket"))
-        .groupBy("bucket")
-        .agg(*(F.sum(F.when(side, part).otherwise(0)) for side in (is_trusted, ~is_trusted)))
+        texts.select(*sides, "part", ngram_hashes(F.col("text")).alias("hashes"))
+        # A plain explode would compute the hashes twice more, to test them for null and empty.
+        .select(*sides, "part", F.explode_outer("hashes").alias("hashed"))
+        .dropna(subset="hashed")
+        .groupBy(_bucket(F.col("hashed"), buckets).alias("bucket"))
+        .agg(*(F.sum(F.when(F.col(side), F.col("part")).otherwise(0)) for side in sides))
     )
 
 
+def _log_ratios(texts: DataFrame, buckets: int, pseudo_count: float) -> list[int]:
+    counts, weights = _bucket_counts(texts, buckets).collect(), [0] * buckets
+    all_trusted = sum(in_trusted for _, in_trusted, _ in counts)
+    all_raw = sum(in_raw for _, _, in_raw in counts)
+    if all_trusted and all_raw:
+        prior = pseudo_count * _WHOLE_DOCUMENT
+        for bucket, in_trusted, in_raw in counts:
+            ratio = (in_trusted + prior) / (in_raw * all_trusted / all_raw + prior)
+            weights[bucket] = round(math.log(ratio) * _UNITS_PER_NAT)
+    return weights
+
+
 def fit_weights(
-    raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, pseudo_count: float = 2.0
+    raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, pseudo_count: float = PSEUDO_COUNT
 ) -> list[int]:
     """Per bucket, log(trusted probability / raw probability) in thousandths of a nat.
 
@@ -137,31 +148,34 @@ def fit_weights(
     so a bucket that neither has seen weighs 0. If either table has no token at all there is nothing
     to compare, and every weight is 0.
     """
-    counts, weights = _bucket_counts(raw, trusted, buckets).collect(), [0] * buckets
-    all_trusted = sum(in_trusted for _, in_trusted, _ in counts)
-    all_raw = sum(in_raw for _, _, in_raw in counts)
-    if all_trusted and all_raw:
-        prior = pseudo_count * _WHOLE_DOCUMENT
-        for bucket, in_trusted, in_raw in counts:
-            ratio = (in_trusted + prior) / (in_raw * all_trusted / all_raw + prior)
-            weights[bucket] = round(math.log(ratio) * _UNITS_PER_NAT)
-    return weights
+    texts = stack(
+        raw.select("text", F.lit(True).alias("is_raw")),
+        trusted.select("text", F.lit(True).alias("is_trusted")),
+    )
+    return _log_ratios(_with_parts(texts, raw), buckets, pseudo_count)
+
+
+def fit_to_labels(
+    docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, pseudo_count: float = PSEUDO_COUNT
+) -> list[int]:
+    """`fit_weights` against the `labelled_good` among ``docs``, without reading those twice."""
+    texts = _with_trust(docs, labels).withColumn("is_raw", F.lit(True))
+    return _log_ratios(_with_parts(texts, docs), buckets, pseudo_count)
 
 
 def likelihood_ratio(text: Column, weights: Sequence[int]) -> Column:
     """A text's mean weight per n-gram, in nats; 0 if it has no token."""
     # Spark folds this into one array constant, where a list would become an expression per weight.
-    table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<int>")
+    table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<long>")
 
-    def add_weights(so_far: Column, pair: Column) -> Column:
-        unigram, bigram = pair_buckets(pair, len(weights))
-        return so_far + (table[unigram] + table[bigram])
+    def add_weight(so_far: Column, hashed: Column) -> Column:
+        return so_far + table[_bucket(hashed, len(weights))]
 
-    def mean_weight(tokens: Column) -> Column:
-        total = F.aggregate(token_pairs(tokens), F.lit(0).cast("long"), add_weights)
-        return total / F.greatest(2 * F.size(tokens), F.lit(1)) / _UNITS_PER_NAT
+    def mean_weight(hashes: Column) -> Column:
+        total = F.aggregate(hashes, F.lit(0).cast("long"), add_weight)
+        return total / F.greatest(F.size(hashes), F.lit(1)) / _UNITS_PER_NAT
 
-    return _let(tokens_of(text), mean_weight)
+    return _let(ngram_hashes(text), mean_weight)
 
 
 def _surplus(items: Column) -> Column:
@@ -186,12 +200,7 @@ def _window_hashes(words: Column) -> Column:
     hashes, width = words, 1
     while width < REPEAT_WINDOW:
         step = min(width, REPEAT_WINDOW - width)
-
-        def widened(halves: Column, step: int = step) -> Column:
-            later = F.slice(halves, step + 1, F.size(halves))
-            return F.zip_with(halves, later, lambda first, second: F.hash(first, second))
-
-        hashes, width = _let(hashes, widened), width + step
+        hashes, width = _let(hashes, partial(_paired, step=step)), width + step
     return hashes
 
 
@@ -215,11 +224,11 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _measures(text: Column, weights: Sequence[int]) -> Column:
-    def of_words(words: Column) -> Column:
+    def of_words(blanks: Column, words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": F.length(text) - blanks,
             "n_symbols": F.size(F.regexp_extract_all(text, F.lit(_SYMBOL), 0)),
             "n_dup_lines": _let(lines, _surplus),
             "n_repeat_words": _repeated_words(words),
@@ -229,7 +238,11 @@ def _measures(text: Column, weights: Sequence[int]) -> Column:
             likelihood_ratio(text, weights).alias("log_ratio"),
         )
 
-    return _let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
+    def of_pieces(pieces: Column) -> Column:
+        return _let(F.array_remove(pieces, ""), partial(of_words, F.size(pieces) - 1))
+
+    # Java's \s is just the six ASCII blanks that part words.
+    return _let(F.split(text, r"\s"), of_pieces)
 
 
 def _assessed(docs: DataFrame, weights: Sequence[int], threshold: float) -> DataFrame:

@@ -62,8 +62,7 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, against those that are labelled as good."""
     docs = read_table(spark, sf_dir, "documents")
-    trusted = quality.labelled_good(docs, read_table(spark, sf_dir, "labels"))
-    return quality.assess(docs, quality.fit_weights(docs, trusted))
+    return quality.assess(docs, quality.fit_to_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
