@@ -20,8 +20,8 @@ from tillpoints.session import build_session, new_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive, or unlike the documents that ``labels`` calls good."""
-    trusted = quality.labelled_good(docs, read_table(spark, sf_dir, "labels"))
-    return quality.keep_good(docs, quality.fit_weights(docs, trusted))
+    weights = quality.fit_to_labels(docs, read_table(spark, sf_dir, "labels"))
+    return quality.keep_good(docs, weights)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
