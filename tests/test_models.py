@@ -183,7 +183,7 @@ def test_lifetime_value_predicts_the_held_out_months(spark, folder):
     assert error < ((members.past_sales * 62 / 122 - members.sales) ** 2).sum()
 
 
-FEW_MEMBERS = pytest.mark.xfail(reason="the rank correlation is 0.47 on these 416", strict=True)
+FEW_MEMBERS = pytest.mark.xfail(reason="the rank correlation is 0.48 on these 416", strict=True)
 
 
 @pytest.mark.parametrize("size", [pytest.param("sf0.01", marks=FEW_MEMBERS), "sf0.1"])

@@ -31,6 +31,9 @@ FITTING_STEPS = 12
 # No pair of rates is ever ruled out entirely.
 _LEAST_MEMBERS = 1e-12
 
+# Everyone's average always counts a little, so that a member without lines gets it.
+_LEAST_PRIOR = 1e-6
+
 _PATTERN = ["repeat_visits", "days_active", "days_silent"]
 
 # The daily rates on offer: from a visit in two years to one a day, for two weeks to ten years.
@@ -40,14 +43,20 @@ _VISIT_RATE, _LEAVE_RATE = (
 )
 
 
+def _scatter(amount: Column, units: Column) -> Column:
+    """Aggregate: the squared deviations of the amounts per unit, each weighted by its units."""
+    return F.sum(share(amount**2, units)) - share(F.sum(amount) ** 2, F.sum(units))
+
+
 def _summarise_members(ledger: DataFrame) -> DataFrame:
-    """Each member's pattern, and their visits, spend and redeemed points."""
+    """Each member's pattern, and their visits, lines, spend and redeemed points."""
     (last_date,) = ledger.agg(or_zero(day_number(F.max("day")))).first()
     days_ago, visits = last_date - day_number("day"), F.count("*")
     return (
         member_entries(ledger)
         .groupBy("customer_id", "day")
         .agg(
+            F.count_if(rules.is_accrual()).alias("lines"),
             total(F.when(rules.is_accrual(), F.col("net")), "double").alias("net"),
             total("points_redeemed").alias("redeemed"),
         )
@@ -58,8 +67,10 @@ def _summarise_members(ledger: DataFrame) -> DataFrame:
             # A visit is placed in the middle of its day, and the ledger ends with its last day.
             (F.min(days_ago) + 0.5).alias("days_silent"),
             visits.alias("visits"),
+            F.sum("lines").alias("lines"),
+            _scatter(F.col("lines"), F.lit(1)).alias("lines_scatter"),
             F.greatest(F.sum("net"), F.lit(0)).alias("net"),
-            (F.var_pop("net") * visits).alias("net_scatter"),
+            _scatter(F.col("net"), F.col("lines")).alias("net_scatter"),
             F.greatest(F.sum("redeemed"), F.lit(0)).alias("redeemed"),
         )
     )
@@ -106,25 +117,34 @@ def _with_outlooks(members: DataFrame, visits_ahead: np.ndarray) -> DataFrame:
     return members.mapInPandas(partial(look_ahead, mix), StructType([*members.schema, *outlooks]))
 
 
+def _prior_units(amount_name: str, unit_name: str) -> Column:
+    """Aggregate: for how many of a member's own units everyone's average counts.
+
+    It is the more, the more visits vary within members rather than between them (Buhlmann-Straub
+    credibility).
+    """
+    amount, units, count = F.col(amount_name), F.col(unit_name).cast("double"), F.count("*")
+    within = share(F.sum(f"{amount_name}_scatter"), F.sum("visits") - count)
+    freedom = F.sum(units) - share(F.sum(units**2), F.sum(units))
+    between = share(_scatter(amount, units) - within * (count - 1), freedom)
+    return F.greatest(share(within, F.greatest(between, within / 100)), F.lit(_LEAST_PRIOR))
+
+
 def _expected_per_visit(members: DataFrame) -> tuple[Column, Column]:
-    """A member's net sales and redeemed points per future visit.
+    """A member's net sales and redeemed points per future visit, drawn toward everyone's.
 
-    Their own averages are drawn toward everyone's, the more so the more visits vary within
-    members rather than between them (Buhlmann-Straub credibility).
+    Lines per visit and net per line are estimated apart, because the size of a basket is a habit
+    while the price of a line is mostly chance.
     """
-    visits, net, count = F.col("visits").cast("double"), F.col("net"), F.count("*")
-    within = share(F.sum("net_scatter"), F.sum(visits) - count)
-    spread = F.sum(net**2 / visits) - share(F.sum(net) ** 2, F.sum(visits))
-    freedom = F.sum(visits) - share(F.sum(visits**2), F.sum(visits))
-    between = share(spread - within * (count - 1), freedom)
-    prior_visits, *averages = members.agg(
-        F.coalesce(share(within, F.greatest(between, within / 100)), F.lit(1.0)),
-        *(or_zero(share(F.sum(name), F.sum(visits))) for name in ("net", "redeemed")),
-    ).first()
-    spend, points = (
-        (F.col(name) + prior_visits * average) / (visits + prior_visits)
-        for name, average in zip(("net", "redeemed"), averages)
-    )
+
+    def credible(amount: str, units: str, prior_units: Column) -> Column:
+        overall = or_zero(share(F.sum(amount), F.sum(units)))
+        prior, average = members.agg(prior_units, overall).first()
+        return (F.col(amount) + prior * average) / (F.col(units) + prior)
+
+    prior_visits, prior_lines = _prior_units("lines", "visits"), _prior_units("net", "lines")
+    lines = credible("lines", "visits", prior_visits)
+    spend, points = (lines * credible(name, "lines", prior_lines) for name in ("net", "redeemed"))
     return spend, points
 
 
