@@ -88,6 +88,34 @@ def test_a_clean_text_is_kept_however_many_unlabelled_copies_it_has(spark, sampl
     assert quality.keep_good(planted, weights).count() == len(texts)
 
 
+def kept_among(spark, sample, texts: list[str]) -> set[int]:
+    """The positions of the texts that are kept when they join the sample corpus unlabelled."""
+    docs, labels = read_table(spark, sample, "documents"), read_table(spark, sample, "labels")
+    planted = documents(spark, enumerate(texts))
+    raw = docs.select("text").union(planted.select("text"))
+    weights = quality.fit_weights(raw, quality.labelled_good(docs, labels))
+    return {row.doc_id for row in quality.keep_good(planted, weights).collect()}
+
+
+@pytest.fixture(scope="module")
+def clean_words(spark, sample) -> list[str]:
+    docs, labels = read_table(spark, sample, "documents"), read_table(spark, sample, "labels")
+    good = quality.keep_good(quality.labelled_good(docs, labels), NO_OPINION)
+    texts = (re.findall(r"\w+", text) for _, text in tuples(good))
+    return next(words for words in texts if len(words) >= 400)
+
+
+@pytest.mark.parametrize("length", [24, 400])
+def test_near_copies_without_stops_are_kept(spark, sample, clean_words, length):
+    # Made-up variants, each with one word replaced.
+    def near_copy(number: int) -> str:
+        words = clean_words[:length]
+        words[number % length] = Random(number).choice(clean_words)
+        return " ".join(words)
+
+    assert len(kept_among(spark, sample, [near_copy(number) for number in range(1000)])) == 1000
+
+
 def test_the_query_assesses_every_document_without_python(spark, sample):
     verdicts, docs = queries.quality_verdicts(spark, sample), supplied(sample, "documents")
     assert not re.search("Python|Pandas|Arrow", verdicts._jdf.queryExecution().toString())

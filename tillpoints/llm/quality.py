@@ -8,7 +8,7 @@ by its length). A fixed threshold decides, after two plain rules on length and r
 A text with very many copies would make its own n-grams look typical of the raw corpus, and be
 rejected for being popular. So the members of a large *family* of copies share a limited weight.
 
-Counting shuffles four hashes per document, and a row per bucket and task. Scoring is a projection.
+Counting shuffles a few hashes per document, and a row per bucket and task. Scoring is a projection.
 """
 
 from __future__ import annotations
@@ -38,11 +38,11 @@ THRESHOLD = -0.5
 # A family weighs at most one in this many documents. That bounds the broadcast of the larger ones
 # at FAMILY_SHARE * _FAMILIES_PER_TEXT rows.
 FAMILY_SHARE = 2048
-_FAMILIES_PER_TEXT = 4
+_FAMILIES_PER_TEXT = 12
 _WHOLE_DOCUMENT = 8192
 
-# Unrelated texts seldom share a sentence of this length.
-_TELLING_SENTENCE_BYTES = 32
+# A text's sketch is this many of the smallest hashes of its word pairs.
+_SKETCH_SIZE = 32
 
 # Runs of punctuation are tokens of their own, since they say more than the words they stick to.
 _TOKEN = r"\p{javaLetterOrDigit}+|[^\s\p{javaLetterOrDigit}]+"
@@ -63,11 +63,13 @@ def _paired(items: Column, step: int = 1) -> Column:
     return F.zip_with(items, later, lambda first, second: F.hash(first, second))
 
 
+def _token_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token))
+
+
 def ngram_hashes(text: Column) -> Column:
     """A hash for each token of a text, and for each token with the next one or with the end."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    hashed = F.transform(tokens, lambda token: F.hash(token))
-    return _let(hashed, lambda unigrams: F.concat(unigrams, _paired(unigrams)))
+    return _let(_token_hashes(text), lambda unigrams: F.concat(unigrams, _paired(unigrams)))
 
 
 def _bucket(hashed: Column, buckets: int) -> Column:
@@ -88,18 +90,21 @@ def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return _with_trust(docs, labels).where("is_trusted").drop("is_trusted")
 
 
-def _families(text: Column) -> Column:
-    """The smallest hashes of a text and of its long sentences. Few edits change them all."""
-    sentences = F.filter(
-        F.split(text, r"[.\n]"), lambda one: F.octet_length(one) >= _TELLING_SENTENCE_BYTES
-    )
-    hashes = F.transform(F.array_append(sentences, text), lambda one: F.xxhash64(one))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _FAMILIES_PER_TEXT)
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of all a text's word pairs. A changed word removes at most two."""
+    pairs = _let(_token_hashes(text), _paired)
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, _SKETCH_SIZE)
+
+
+def _families(sketch: Column) -> Column:
+    """Hashes of neighbours in a sketch, since a single word pair is common in unrelated texts."""
+    return F.slice(_paired(sketch), 1, _FAMILIES_PER_TEXT).cast("array<long>")
 
 
 def _with_parts(texts: DataFrame, raw: DataFrame) -> DataFrame:
     """Add the ``part`` that each text counts, which is less than whole in a large raw family."""
-    allowed, families = math.ceil(raw.count() / FAMILY_SHARE), _families(F.col("text"))
+    allowed = math.ceil(raw.count() / FAMILY_SHARE)
+    families = _let(_sketch(F.col("text")), _families)
     sizes = raw.select(F.explode_outer(families).alias("family")).groupBy("family").count()
     large = F.broadcast(materialize(sizes.where(F.col("count") > allowed)))
     sized = texts.withColumns({"families": families, "members": F.lit(max(allowed, 1))})
