@@ -116,6 +116,14 @@ def test_near_copies_without_stops_are_kept(spark, sample, clean_words, length):
     assert len(kept_among(spark, sample, [near_copy(number) for number in range(1000)])) == 1000
 
 
+@pytest.mark.parametrize("own, shared", [(200, 10), (80, 120)])
+def test_junk_is_rejected_whatever_ending_it_shares(spark, sample, clean_words, own, shared):
+    # Made-up spam: different texts from one small vocabulary, with the same clean last line.
+    vocabulary, ending = numbered_words(100, "spam").split(), " ".join(clean_words[:shared])
+    bodies = (" ".join(Random(number).choices(vocabulary, k=own)) for number in range(500))
+    assert not kept_among(spark, sample, [f"{body}\n{ending}" for body in bodies])
+
+
 def test_the_query_assesses_every_document_without_python(spark, sample):
     verdicts, docs = queries.quality_verdicts(spark, sample), supplied(sample, "documents")
     assert not re.search("Python|Pandas|Arrow", verdicts._jdf.queryExecution().toString())

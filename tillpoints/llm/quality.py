@@ -6,9 +6,12 @@ weight of Xie et al., "Data Selection for Language Models via Importance Resampl
 by its length). A fixed threshold decides, after two plain rules on length and repetition.
 
 A text with very many copies would make its own n-grams look typical of the raw corpus, and be
-rejected for being popular. So the members of a large *family* of copies share a limited weight.
+rejected for being popular. So what a large *family* of copies repeats has a limited weight. Texts
+are a family only if they agree on most of a sketch of their word pairs, and all that they do not
+repeat counts in full.
 
-Counting shuffles a few hashes per document, and a row per bucket and task. Scoring is a projection.
+Counting shuffles a sketch per document, a row per bucket and task, and the distinct word pairs of
+large families. Scoring is a projection.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ MAX_REPEAT_PERCENT = 30
 # is for small trusted corpora, which lack the rarer n-grams of good text too.
 THRESHOLD = -0.5
 
-# A family weighs at most one in this many documents. That bounds the broadcast of the larger ones
-# at FAMILY_SHARE * _FAMILIES_PER_TEXT rows.
+# What a family repeats weighs at most one in this many documents. That bounds the broadcast of the
+# larger families at FAMILY_SHARE * (_FAMILIES_PER_TEXT + 1) rows.
 FAMILY_SHARE = 2048
 _FAMILIES_PER_TEXT = 12
 _WHOLE_DOCUMENT = 8192
@@ -101,38 +104,123 @@ def _families(sketch: Column) -> Column:
     return F.slice(_paired(sketch), 1, _FAMILIES_PER_TEXT).cast("array<long>")
 
 
-def _with_parts(texts: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add the ``part`` that each text counts, which is less than whole in a large raw family."""
-    allowed = math.ceil(raw.count() / FAMILY_SHARE)
-    families = _let(_sketch(F.col("text")), _families)
-    sizes = raw.select(F.explode_outer(families).alias("family")).groupBy("family").count()
-    large = F.broadcast(materialize(sizes.where(F.col("count") > allowed)))
-    sized = texts.withColumns({"families": families, "members": F.lit(max(allowed, 1))})
-    for which in range(_FAMILIES_PER_TEXT):
-        sized = (
-            sized.withColumn("family", F.get("families", which))
-            .join(large, "family", "left")
-            .withColumn("members", F.greatest("members", "count"))
-            .drop("count")
-        )
-    return sized.withColumn("part", F.ceil(_WHOLE_DOCUMENT * allowed / F.col("members")))
+def _agreeing(sketches: DataFrame, allowed: int) -> DataFrame:
+    """Each sketch with every much-named ``family`` whose core holds most of it.
+
+    A family's core is the hashes that most of the raw texts which name it have.
+    """
+    names = F.array_distinct(F.array_append(_families(F.col("sketch")), F.col("fingerprint")))
+    named = sketches.withColumn("family", F.explode_outer(names))
+    sizes = named.groupBy("family").agg(F.sum("copies").alias("size"))
+    candidates = named.join(F.broadcast(materialize(sizes.where(sizes.size > allowed))), "family")
+    cores = (
+        candidates.withColumn("pair", F.explode("sketch"))
+        .groupBy("family", "size", "pair")
+        .agg(F.sum("copies").alias("holders"))
+        .where("2 * holders > size")
+        .groupBy("family")
+        .agg(F.collect_list("pair").alias("core"))
+    )
+    agrees = 2 * F.size(F.array_intersect("sketch", "core")) > F.size("sketch")
+    compared = candidates.join(F.broadcast(materialize(cores)), "family")
+    return compared.where(agrees).select("fingerprint", "copies", "family")
 
 
-def _bucket_counts(texts: DataFrame, buckets: int) -> DataFrame:
-    """Per ``bucket``, the parts of the n-grams whose text ``is_trusted``, and ``is_raw``."""
-    sides = ["is_trusted", "is_raw"]
+def _family_members(texts: DataFrame, allowed: int) -> DataFrame:
+    """The largest ``family`` of each text that is in one of more than ``allowed`` raw texts.
+
+    Texts go by their ``fingerprint``. Families overlap, so each has an ``allowance`` of documents
+    in proportion to those of its members that have no larger one.
+    """
+    sketches = materialize(
+        texts.dropna(subset="text")
+        .withColumns({"fingerprint": F.xxhash64("text"), "sketch": _sketch(F.col("text"))})
+        .groupBy("fingerprint", "sketch")
+        .agg(F.count_if("is_raw").alias("copies"))
+    )
+    agreeing = materialize(_agreeing(sketches, allowed))
+    sizes = agreeing.groupBy("family").agg(F.sum("copies").alias("size"))
+    members = materialize(
+        agreeing.join(F.broadcast(materialize(sizes.where(sizes.size > allowed))), "family")
+        .groupBy("fingerprint")
+        .agg(F.max("copies").alias("copies"), F.max(F.struct("size", "family")).alias("largest"))
+        .select("fingerprint", "copies", "largest.*")
+    )
+    shares = members.groupBy("family").agg(
+        F.sum("copies").alias("members"),
+        (allowed * (F.sum("copies") / F.max("size"))).alias("allowance"),
+    )
+    return members.select("fingerprint", "family").join(F.broadcast(shares), "family")
+
+
+def _whole_ngrams(texts: DataFrame) -> DataFrame:
+    """Each ``hashed`` n-gram, counted once on the sides that its text is on."""
     return (
-        texts.select(*sides, "part", ngram_hashes(F.col("text")).alias("hashes"))
+        texts.select("in_trusted", "in_raw", ngram_hashes(F.col("text")).alias("hashes"))
         # A plain explode would compute the hashes twice more, to test them for null and empty.
-        .select(*sides, "part", F.explode_outer("hashes").alias("hashed"))
+        .select("in_trusted", "in_raw", F.explode_outer("hashes").alias("hashed"))
         .dropna(subset="hashed")
-        .groupBy(_bucket(F.col("hashed"), buckets).alias("bucket"))
-        .agg(*(F.sum(F.when(F.col(side), F.col("part")).otherwise(0)) for side in sides))
     )
 
 
-def _log_ratios(texts: DataFrame, buckets: int, pseudo_count: float) -> list[int]:
-    counts, weights = _bucket_counts(texts, buckets).collect(), [0] * buckets
+def _family_ngrams(texts: DataFrame, allowed: int) -> DataFrame:
+    """Each family's ``hashed`` n-grams and their counts, scaled down where it repeats them.
+
+    A word goes with the pair that it starts. But one of the family's common text is repeated even
+    where an edit has given it a new neighbour.
+    """
+
+    def packed(word: Column, pair: Column) -> Column:
+        return F.shiftleft(word.cast("long"), 32) + pair.bitwiseAND(2**32 - 1)
+
+    steps = _let(_token_hashes(F.col("text")), lambda own: F.zip_with(own, _paired(own), packed))
+    all_and_distinct = _let(steps, lambda own: F.array(own, F.array_distinct(own)))
+    once, holders, sides = F.col("once"), F.col("holders"), ["in_trusted", "in_raw"]
+    counted = (
+        texts.select("*", F.posexplode_outer(all_and_distinct).alias("once", "steps"))
+        .withColumn("step", F.explode("steps"))
+        .groupBy("family", "members", "allowance", "step")
+        .agg(
+            *(F.sum((1 - once) * F.col(side)).alias(side) for side in sides),
+            F.sum(once * F.col("in_raw")).alias("holders"),
+        )
+    )
+    is_common = 2 * holders > F.col("members")
+    reduced = F.least(F.col("allowance") / F.greatest(holders, F.lit(1)), F.lit(1))
+    share = F.when(is_common | (holders > allowed), reduced).otherwise(1)
+
+    def scaled(side: str) -> Column:
+        as_common = F.sum(side) * F.min(F.when(is_common, reduced))
+        return F.coalesce(as_common, F.sum(F.col(side) * share)).alias(side)
+
+    ngrams = counted.withColumn("hashed", F.explode(F.array(F.shiftright("step", 32), "step")))
+    return ngrams.groupBy("family", "hashed").agg(*map(scaled, sides))
+
+
+def _bucket_counts(texts: DataFrame, known: DataFrame, buckets: int) -> DataFrame:
+    """Per ``bucket``, the parts of the n-grams whose text ``is_trusted``, and ``is_raw``.
+
+    Families are sought in ``known``, which has the same texts but need not say which are trusted.
+    """
+    sides = {"in_trusted": "is_trusted", "in_raw": "is_raw"}
+    allowed = math.ceil(known.where("is_raw").count() / FAMILY_SHARE)
+    flags = {side: F.when(F.col(flag), 1).otherwise(0) for side, flag in sides.items()}
+    marked = texts.withColumns({"fingerprint": F.xxhash64("text"), **flags})
+    placed = lookup(marked, measured(_family_members(known, allowed)), ["fingerprint"])
+
+    def per_bucket(ngrams: DataFrame) -> DataFrame:
+        parts = (F.sum((F.col(side) * _WHOLE_DOCUMENT).cast("long")).alias(side) for side in sides)
+        return ngrams.groupBy(_bucket(F.col("hashed"), buckets).alias("bucket")).agg(*parts)
+
+    counts = stack(
+        per_bucket(_whole_ngrams(placed.where("family IS NULL"))),
+        per_bucket(_family_ngrams(placed.where("family IS NOT NULL"), allowed)),
+    )
+    return counts.groupBy("bucket").sum(*sides)
+
+
+def _log_ratios(texts: DataFrame, known: DataFrame, buckets: int, pseudo_count: float) -> list[int]:
+    counts, weights = _bucket_counts(texts, known, buckets).collect(), [0] * buckets
     all_trusted = sum(in_trusted for _, in_trusted, _ in counts)
     all_raw = sum(in_raw for _, _, in_raw in counts)
     if all_trusted and all_raw:
@@ -148,16 +236,16 @@ def fit_weights(
 ) -> list[int]:
     """Per bucket, log(trusted probability / raw probability) in thousandths of a nat.
 
-    Every ``text`` of both tables is counted; one of a large family counts the same fraction in
-    either. The trusted counts gain ``pseudo_count`` per bucket and the raw ones gain in proportion,
-    so a bucket that neither has seen weighs 0. If either table has no token at all there is nothing
-    to compare, and every weight is 0.
+    Every ``text`` of both tables is counted; what a large family repeats counts the same fraction
+    in either. The trusted counts gain ``pseudo_count`` per bucket and the raw ones gain in
+    proportion, so a bucket that neither has seen weighs 0. If either table has no token at all
+    there is nothing to compare, and every weight is 0.
     """
     texts = stack(
         raw.select("text", F.lit(True).alias("is_raw")),
         trusted.select("text", F.lit(True).alias("is_trusted")),
     )
-    return _log_ratios(_with_parts(texts, raw), buckets, pseudo_count)
+    return _log_ratios(texts, texts, buckets, pseudo_count)
 
 
 def fit_to_labels(
@@ -165,7 +253,8 @@ def fit_to_labels(
 ) -> list[int]:
     """`fit_weights` against the `labelled_good` among ``docs``, without reading those twice."""
     texts = _with_trust(docs, labels).withColumn("is_raw", F.lit(True))
-    return _log_ratios(_with_parts(texts, docs), buckets, pseudo_count)
+    known = docs.select("text", F.lit(True).alias("is_raw"))
+    return _log_ratios(texts, known, buckets, pseudo_count)
 
 
 def likelihood_ratio(text: Column, weights: Sequence[int]) -> Column:
