@@ -156,6 +156,29 @@ def test_only_the_wrapper_tells_an_unmarked_notice_from_the_article():
     assert prose(-1, 70) in main_text(page, None) and prose(-1, 70) not in article
 
 
+def section_page(section: int, number: int, extra: str = "") -> tuple[str, str]:
+    """A page of a section that has classes and a notice of its own, and its article."""
+    page, article = site_page("meaningless classes", 10 * section + number)
+    name = "".join(chr(ord("a") + int(digit)) for digit in str(section))
+    page = page.replace('class="x', f'class="x{name}x').replace(prose(-1, 70), prose(-2 - section))
+    return page + extra, article
+
+
+def test_unmarked_notices_are_known_on_a_host_too_varied_for_one_wrapper(spark):
+    made = [section_page(section, number) for section in range(300) for number in range(5)]
+    # No other page has this one's layout, so only the rest of its host can tell its notice.
+    made.append(section_page(7, 5, '<div class="once">x</div>'))
+    rows = [(at, f"https://a.example/{at}", page) for at, (page, _) in enumerate(made)]
+    small = [section_page(7, number) for number in range(5)]
+    rows += [(at, "https://b.example/", page) for at, (page, _) in enumerate(small, len(made))]
+    inferred = infer_wrappers(pages(spark, rows))
+    found = tuples(extract_text(pages(spark, rows), inferred), "page_id", "text")
+    articles = [article for _, article in made + small]
+    assert sum(text != article for (_, text), article in zip(found, articles, strict=True)) == 0
+    assert inferred.where("layout IS NOT NULL").count() == 301
+    assert set(inferred.collect()) == set(infer_wrappers(pages(spark, rows, 5)).collect())
+
+
 def test_records_amid_the_paragraphs_belong_to_the_article():
     def recipe(number: int) -> str:
         steps = (f"<div><h5>{number}</h5><p>{prose(number + at, 3)}</div>" for at in range(number))

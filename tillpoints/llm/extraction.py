@@ -4,12 +4,15 @@ Inference is a fold in three steps, so that a host with a third of the crawl is
 other: tasks add up pages of the same shape, salted reducers align the shapes, and one reducer per
 host aligns their few results. Each step streams and holds one wrapper at a time. The order of
 alignment is fixed by the shapes, so wrappers do not depend on how the pages are partitioned.
+
+A host that outgrows one wrapper is folded again, into a whole wrapper for each of its layouts.
+Fixed texts are then counted across the layouts, so that a rare one still knows the site's notices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache, partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -26,19 +29,25 @@ from tillpoints.llm.wrappers import (
     align,
     expression,
     from_json,
+    layout_of,
+    node_count,
     page_wrapper,
+    text_evidence,
     to_json,
     trimmed,
+    with_evidence,
 )
-from tillpoints.operators.joins import lookup, measured
+from tillpoints.operators.joins import lookup, measured, stack
+from tillpoints.session import materialize
 
 SALTS = 64
 
-# A larger wrapper forgets its rarest parts. Pages that have them lose no text by that: a part
-# which the wrapper lacks is weighed by what the page itself has in it.
+# A host with a larger wrapper is split by layout, and each of its pages is read by the whole
+# wrapper of its layout. The host's commonest parts only serve later pages of layouts never seen.
 MAX_WRAPPER_NODES = 4000
 
-_SHAPES = "host string, shape long, wrapper string"
+_SHAPES = "host string, layout long, shape long, wrapper string, is_outgrown boolean"
+_EVIDENCE = "texts array<struct<path long, checksum long, pages long>>"
 _HELD_SHAPE_CHARACTERS = 2_000_000
 _ROWS_PER_BATCH = 128
 
@@ -49,57 +58,119 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def _batches(wrappers: Iterable[tuple[tuple[str, int], Node]]) -> Iterator[pa.RecordBatch]:
-    rows = ((host, shape, to_json(wrapper)) for (host, shape), wrapper in wrappers)
-    schema = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
+def _batches(wrappers: Iterable[tuple[tuple, Node, bool]]) -> Iterator[pa.RecordBatch]:
+    rows = ((*key, to_json(wrapper), is_outgrown) for key, wrapper, is_outgrown in wrappers)
+    keys = {"host": pa.string(), "layout": pa.int64(), "shape": pa.int64()}
+    schema = pa.schema({**keys, "wrapper": pa.string(), "is_outgrown": pa.bool_()})
     while some := list(islice(rows, _ROWS_PER_BATCH)):
         yield to_batch(some, schema)
 
 
-def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _page_shapes(batches: Iterator[pa.RecordBatch], by_layout: bool) -> Iterator[pa.RecordBatch]:
     """One wrapper for each host and sequence of tags in a task's pages."""
-    shapes: dict[tuple[str, int], Node] = {}
+    shapes: dict[tuple[str, int | None, int], Node] = {}
     held = 0
     for batch in batches:
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             wrapper = page_wrapper(tokens(page))
-            tags = expression(wrapper)
-            key = host, xxhash.xxh64_intdigest(tags.encode()) >> 1
+            tags, layout = expression(wrapper), layout_of(wrapper) if by_layout else None
+            key = host, layout, xxhash.xxh64_intdigest(tags.encode()) >> 1
             held += 0 if key in shapes else len(tags) + len(host) + 1
             shapes[key] = align(shapes[key], wrapper) if key in shapes else wrapper
         if held > _HELD_SHAPE_CHARACTERS:
-            yield from _batches(shapes.items())
+            yield from _batches((*shape, False) for shape in shapes.items())
             shapes, held = {}, 0
-    yield from _batches(shapes.items())
+    yield from _batches((*shape, False) for shape in shapes.items())
 
 
-def _generalised(rows: Iterable[dict]) -> Node:
-    by_shape = (
-        reduce(align, (from_json(row["wrapper"]) for row in alike))
-        for _, alike in groupby(rows, itemgetter("shape"))
-    )
-    wrapper = trimmed(next(by_shape), MAX_WRAPPER_NODES)
-    for shape in by_shape:
-        wrapper = trimmed(align(wrapper, shape), MAX_WRAPPER_NODES)
-    return wrapper
+def _generalised(rows: Iterable[dict], by_layout: bool) -> tuple[Node, bool]:
+    """One wrapper for all rows, and whether they are too varied for a host to have just one."""
+    wrapper, is_outgrown = None, False
+    for _, alike in groupby(rows, itemgetter("shape")):
+        shape = None
+        for row in alike:
+            own = from_json(row["wrapper"])
+            shape = align(shape, own) if shape else own
+            is_outgrown |= row["is_outgrown"]
+        wrapper = align(wrapper, shape) if wrapper else shape
+        if not by_layout and node_count(wrapper) > MAX_WRAPPER_NODES:
+            wrapper, is_outgrown = trimmed(wrapper, MAX_WRAPPER_NODES), True
+    return wrapper, is_outgrown
 
 
-def _fold(shapes: DataFrame, salts: int) -> DataFrame:
-    """Align each host's shapes down to one per salt. The salt then stands for the shape."""
+def _fold(shapes: DataFrame, salts: int, by_layout: bool) -> DataFrame:
+    """Align each host's or layout's shapes down to one per salt, which then stands for them."""
+    keys = ["host", "layout", "salt"]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        groups = groupby(rows, itemgetter("host", "salt"))
-        return _batches((key, _generalised(group)) for key, group in groups)
+        groups = groupby(rows, itemgetter(*keys))
+        return _batches((key, *_generalised(group, by_layout)) for key, group in groups)
+
+    salted = shapes.withColumn("salt", F.col("shape") % salts).repartition(*keys)
+    return map_batches(salted.sortWithinPartitions(*keys, "shape"), fold, _SHAPES)
+
+
+def _inferred(hosted: DataFrame, by_layout: bool) -> DataFrame:
+    shapes = map_batches(hosted, partial(_page_shapes, by_layout=by_layout), _SHAPES)
+    return materialize(_fold(_fold(shapes, SALTS, by_layout), 1, by_layout))
+
+
+def _with_host_evidence(layouts: DataFrame) -> DataFrame:
+    """Tell each layout's wrapper of the texts that are the same wherever the host has them."""
+
+    def evidence(wrapper: str) -> tuple[list[tuple]]:
+        return (text_evidence(from_json(wrapper)),)
 
-    salted = shapes.withColumn("salt", F.col("shape") % salts).repartition("host", "salt")
-    return map_batches(salted.sortWithinPartitions("host", "salt", "shape"), fold, _SHAPES)
+    def informed(wrapper: str, texts: list[dict] | None) -> tuple[str]:
+        pages = {(text["path"], text["checksum"]): text["pages"] for text in texts or []}
+        return (to_json(with_evidence(from_json(wrapper), pages)),)
+
+    listed = map_texts(layouts, ["wrapper"], lambda: evidence, _EVIDENCE)
+    texts = materialize(listed.select("host", "layout", F.inline("texts")))
+    totals = texts.groupBy("host", "path", "checksum").agg(F.sum("pages").alias("pages"))
+    places = totals.where("checksum IS NULL")
+    fixed = lookup(totals.dropna(), places, ["host", "path", "pages"], "semi")
+    shared = (
+        lookup(texts.dropna().drop("pages"), fixed, ["host", "path", "checksum"], "inner")
+        .groupBy("host", "layout")
+        .agg(F.collect_list(F.struct("path", "checksum", "pages")).alias("texts"))
+    )
+    joined = lookup(layouts, shared, ["host", "layout"])
+    return map_texts(joined, ["wrapper", "texts"], lambda: informed, "wrapper string")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (JSON) for each host of ``pages`` (``url``, ``html``)."""
+    """``host``, ``layout`` and ``wrapper`` (JSON) for ``pages`` (``url``, ``html``).
+
+    Each host has a row with a null layout. One that outgrows it also has a row for each layout.
+    """
     hosted = pages.select(host_of(F.col("url")).alias("host"), or_empty("html").alias("html"))
-    return _fold(_fold(map_batches(hosted, _page_shapes, _SHAPES), SALTS), 1).drop("shape")
+    hosts, columns = _inferred(hosted, by_layout=False), ["host", "layout", "wrapper"]
+    outgrown = hosts.where("is_outgrown").select("host")
+    if outgrown.isEmpty():
+        return hosts.select(columns)
+    layouts = _inferred(lookup(hosted, measured(outgrown), ["host"], "semi"), by_layout=True)
+    return stack(hosts.select(columns), materialize(_with_host_evidence(layouts.select(columns))))
+
+
+def _with_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add to each page the ``wrapper`` of its layout if there is one, and else that of its host."""
+
+    def laid_out(page: str) -> tuple[str, int]:
+        return page, layout_of(page_wrapper(tokens(page)))
+
+    if "layout" not in wrappers.columns:
+        return lookup(hosted, measured(wrappers), ["host"])
+    by_host = measured(wrappers.where("layout IS NULL").drop("layout"))
+    by_layout = wrappers.where("layout IS NOT NULL").withColumnRenamed("wrapper", "own")
+    if by_layout.isEmpty():
+        return lookup(hosted, by_host, ["host"])
+    outgrown = measured(by_layout.select("host").distinct())
+    varied, plain = (lookup(hosted, outgrown, ["host"], how) for how in ("semi", "anti"))
+    keyed = map_texts(varied, ["html"], lambda: laid_out, "html string, layout long")
+    placed = stack(plain, lookup(keyed, measured(by_layout), ["host", "layout"]))
+    return lookup(placed, by_host, ["host"]).withColumn("wrapper", F.coalesce("own", "wrapper"))
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -121,6 +192,6 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     hosted = pages.select(
         "page_id", "url", or_empty("html").alias("html"), host_of(F.col("url")).alias("host")
     )
-    by_host = measured(infer_wrappers(pages) if wrappers is None else wrappers)
-    with_wrappers = lookup(hosted, by_host, ["host"]).select("page_id", "url", "html", "wrapper")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    with_wrappers = _with_wrappers(hosted, wrappers).select("page_id", "url", "html", "wrapper")
     return map_texts(with_wrappers, ["html", "wrapper"], start, "text string")

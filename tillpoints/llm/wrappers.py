@@ -13,12 +13,14 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from itertools import groupby
 from typing import NamedTuple
 
-from tillpoints.llm.html_tokens import FURNITURE_MARK, Close, Open, Text
+import xxhash
+
+from tillpoints.llm.html_tokens import FURNITURE_MARK, HEADINGS, Close, Open, Text
 
 TEXT, GROUP, PAGE = "#text", "#group", "#page"
 
@@ -29,6 +31,13 @@ _MAX_TURN = 4
 # Neighbours of these kinds are turns of a repetition without waiting for a mismatch.
 _LIST_ITEMS = frozenset([TEXT, "p", "li"])
 
+# Without a class, these come and go with what an author writes, and say nothing of the layout.
+_CONTENT = HEADINGS.union(
+    _LIST_ITEMS,
+    "blockquote caption dd dl dt figcaption figure ol pre ul".split(),
+    "table tbody td tfoot th thead tr".split(),
+)
+
 
 class Node(NamedTuple):
     """An element, a group or a text, with what the pages seen so far have had in it.
@@ -286,6 +295,52 @@ def _walk(node: Node) -> Iterator[Node]:
         yield node
 
 
+def node_count(wrapper: Node) -> int:
+    """How many elements, groups and texts a wrapper has."""
+    return sum(1 for _ in _walk(wrapper))
+
+
+def _path(parent: int, node: Node) -> int:
+    """A hash of the labels from the page down to a node. Groups add nothing to it."""
+    if node.label == GROUP:
+        return parent
+    return xxhash.xxh64_intdigest(node.label.encode(), parent) >> 1
+
+
+def _paths(wrapper: Node) -> Iterator[tuple[int, Node]]:
+    pending = [(_path(0, wrapper), wrapper)]
+    while pending:
+        path, node = pending.pop()
+        pending += ((_path(path, child), child) for child in node.children)
+        yield path, node
+
+
+def layout_of(page: Node) -> int:
+    """A hash of which containers a page has inside which, whatever their number and content."""
+    paths = {at for at, node in _paths(page) if node.label != GROUP and node.label not in _CONTENT}
+    return xxhash.xxh64_intdigest(repr(sorted(paths)).encode()) >> 1
+
+
+def text_evidence(wrapper: Node) -> list[tuple[int, int | None, int]]:
+    """Path, checksum and pages of each fixed text; without a checksum, of any text at the path."""
+    pages: Counter[tuple[int, int | None]] = Counter()
+    for path, node in _paths(wrapper):
+        if node.label == TEXT:
+            for key in (path, None), (path, node.checksum):
+                pages[key] = max(pages[key], node.pages)
+    return [(*key, count) for key, count in pages.items()]
+
+
+def with_evidence(node: Node, fixed: Mapping[tuple[int, int], int], parent: int = 0) -> Node:
+    """The wrapper, told on how many pages in all its fixed texts stand, by path and checksum."""
+    path = _path(parent, node)
+    children = tuple(with_evidence(child, fixed, path) for child in node.children)
+    known = min((child.pages for child in children), default=fixed.get((path, node.checksum), 0))
+    pages = max(node.pages, known)
+    chars, link_chars = (count * pages // node.pages for count in (node.chars, node.link_chars))
+    return node._replace(children=children, pages=pages, chars=chars, link_chars=link_chars)
+
+
 def trimmed(wrapper: Node, max_nodes: int) -> Node:
     """The wrapper within a size limit, without the parts that the fewest pages have."""
     nodes_by_pages = Counter(node.pages for node in _walk(wrapper))
