@@ -229,6 +229,19 @@ def test_deep_and_long_pages_are_taken_whole(unit):
     assert time.process_time() - began < 10
 
 
+@pytest.mark.parametrize("depth", [63, 64, 80, 5000])
+@pytest.mark.parametrize("unclosed", ["<div>", "<article>"])
+def test_furniture_is_left_out_at_any_depth(unclosed, depth):
+    furniture = '<div class="ad"><div>x</div>x</div><nav><ul><li>x<li>x</nav><form><p>x</form>'
+    page = f"{unclosed * depth}<p>a</p>{furniture}<p>b<aside>x</aside>c"
+    assert main_text(page, wrapper_of(page)) == "a b c"
+
+
+def test_a_deep_form_still_gives_the_article_that_it_wraps():
+    page = "<div>" * 200 + f"<form><h1>a</h1><p>{prose(1)}</p><nav>x</nav></form>"
+    assert main_text(page, wrapper_of(page)) == f"a {prose(1)}"
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "no url", ""), (None, "HTTP://u@A.example:80/", "<p>x")] * 2
     found = extract_text(with_clashes(pages(spark, [*rows, (3, "//a.example", "plain")])))

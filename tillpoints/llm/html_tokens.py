@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import takewhile
 from typing import NamedTuple
 
-# Deeper elements still part their texts, but open no level of their own.
+# Deeper elements are still tracked and part their texts, but mere containers open no level.
 MAX_DEPTH = 64
+# Elements that tell where the article is go deeper, and furniture always has a level beyond them.
+_MAX_TELLING_DEPTH = MAX_DEPTH + 16
 
 # Ends the label of an element whose markup says that it is not part of an article.
 FURNITURE_MARK = "!"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TELLING_TAGS = HEADINGS.union(["article", "main", "p"])
 _FURNITURE_TAGS = frozenset(
     "aside audio button dialog footer form header iframe menu nav noscript object select svg "
     "template video".split()
@@ -124,29 +127,58 @@ def _decode(raw: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
 
 
-def _depth_before(tag: str, open_tags: list[str]) -> int:
+class _OpenTags:
+    """The open elements, of which the innermost of any tag is found without a search."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, bool]] = []
+        self.places: dict[str, list[int]] = {}
+        self.levels = 0
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """How many elements lie around the innermost with one of these tags; -1 if none is open."""
+        return max((self.places[tag][-1] for tag in tags if tag in self.places), default=-1)
+
+    def push(self, tag: str, label: str) -> bool:
+        """Open an element, and say whether it has a level of its own."""
+        if label.endswith(FURNITURE_MARK):
+            has_level = self.levels <= _MAX_TELLING_DEPTH
+        else:
+            has_level = self.levels < (_MAX_TELLING_DEPTH if tag in _TELLING_TAGS else MAX_DEPTH)
+        self.places.setdefault(tag, []).append(len(self.stack))
+        self.stack.append((tag, has_level))
+        self.levels += has_level
+        return has_level
+
+    def pop(self) -> bool:
+        """End the innermost element, and say whether it had a level of its own."""
+        tag, had_level = self.stack.pop()
+        self.places[tag].pop()
+        if not self.places[tag]:
+            del self.places[tag]
+        self.levels -= had_level
+        return had_level
+
+
+def _depth_before(tag: str, open_tags: _OpenTags) -> int:
     """How many elements stay open when a block's start tag is met."""
-    depth = len(open_tags)
+    depth = len(open_tags.stack)
     if tag in _IMPLIED_ENDS:
-        ended, shields = _IMPLIED_ENDS[tag]
-        for level in reversed(range(depth)):
-            if open_tags[level] in ended:
-                return level
-            if open_tags[level] in shields:
-                break
+        ended, shield = map(open_tags.innermost, _IMPLIED_ENDS[tag])
+        if ended > shield:
+            return ended
     ends_paragraph = tag in _BLOCK_TAGS and tag not in _PHRASING_TAGS
-    return depth - 1 if ends_paragraph and open_tags[-1:] == ["p"] else depth
+    return depth - 1 if ends_paragraph and depth and open_tags.stack[-1][0] == "p" else depth
 
 
-def _depth_after(tag: str, open_tags: list[str]) -> int:
+def _depth_after(tag: str, open_tags: _OpenTags) -> int:
     """How many elements stay open after an end tag, which may have no start tag."""
-    levels = reversed(range(len(open_tags)))
-    return next((level for level in levels if open_tags[level] == tag), len(open_tags))
+    return open_tags.places[tag][-1] if tag in open_tags.places else len(open_tags.stack)
 
 
 def tokens(page: str) -> Iterator[Open | Close | Text]:
     """The blocks of a page in order. Comments, scripts, styles and inline tags are left out."""
-    open_tags: list[str] = []
+    open_tags = _OpenTags()
     labels: dict[tuple[str, str], str | None] = {}
     pieces, link_chars, in_link = [], 0, False
     # The text before each piece of markup comes with the markup's groups, the last with none.
@@ -166,12 +198,12 @@ def tokens(page: str) -> Iterator[Open | Close | Text]:
         if not slash:
             if (tag, attributes) not in labels:
                 labels[tag, attributes] = _label(tag, attributes)
-            label = labels[tag, attributes] or (tag if tag in open_tags else None)
+            label = labels[tag, attributes] or (tag if tag in open_tags.places else None)
         if label:
             depth = _depth_before(tag, open_tags)
         elif not tag:
             depth = 0
-        elif slash and (tag in _BLOCK_TAGS or tag in open_tags):
+        elif slash and (tag in _BLOCK_TAGS or tag in open_tags.places):
             depth = _depth_after(tag, open_tags)
         else:
             continue
@@ -180,10 +212,9 @@ def tokens(page: str) -> Iterator[Open | Close | Text]:
             if text := " ".join("".join(pieces).split()):
                 yield Text(text, min(link_chars, len(text)))
             pieces, link_chars = [], 0
-        while len(open_tags) > depth:
-            open_tags.pop()
+        while len(open_tags.stack) > depth:
             in_link = False
-            yield Close()
-        if label and depth < MAX_DEPTH:
-            open_tags.append(tag)
+            if open_tags.pop():
+                yield Close()
+        if label and open_tags.push(tag, label):
             yield Open(label)
