@@ -79,6 +79,17 @@ def test_a_pattern_without_seeds_needs_a_second_turn(spark):
     assert discoveries(spark, announced_texts(), Bootstrap(iterations=1)) == FIRST_TURN
 
 
+def test_turns_go_on_until_nothing_new_is_found(spark):
+    # Made-up numbers. Each cue stands before one generation and the next, so each takes a turn.
+    generations = [[f"+1 555 010 {number:04d}" for number in range(128)]]
+    for turn, size in enumerate([64, 32, 16, 8, 1], 1):
+        generations.append([f"555-{turn}{number:03d}" for number in range(size)])
+    cues = zip(["call", "ring", "dial", "fax", "page"], generations, generations[1:])
+    texts = [f"{cue} {number}" for cue, known, new in cues for number in known + new]
+    expected = {("phone", number) for numbers in generations[1:] for number in numbers}
+    assert discoveries(spark, texts) == expected
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     assert not discoveries(spark, ["ring +1 555 010 0001"] * 30 + ["ring 555-0200"])
 

@@ -14,6 +14,7 @@ Texts are read twice and never shuffled, and the graph is never collected.
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from tillpoints.llm.identifiers import KINDS, mentions
 from tillpoints.llm.rows import map_batches, map_texts, or_empty
 from tillpoints.operators.joins import lookup
-from tillpoints.session import materialize
+from tillpoints.session import materialize, new_folder
 
 _MENTIONS = """mentions array<struct<
     start int, end int, kind string, instance long,
@@ -53,11 +54,13 @@ class Bootstrap:
     ``min_specificity`` of its cue's occurrences. Its confidence is the summed confidence of those
     instances over one more than all its instances, where the unknown counts ``unknown_weight``.
 
+    Turns go on until one vouches for nothing new, unless ``iterations`` sets a limit.
+
     ``cue_filter_bits`` sizes the broadcast bitmap that spares counting other cues. One that is too
     small costs shuffled rows, but changes no result.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_support: int = 3
     min_specificity: float = 0.2
     min_confidence: float = 0.7
@@ -163,10 +166,17 @@ def _vouched(graph: DataFrame, rules: Bootstrap) -> DataFrame:
 
 
 def _known_instances(graph: DataFrame, rules: Bootstrap) -> DataFrame:
-    """Each ``instance`` that has a ``kind`` and a ``confidence`` once the graph has settled."""
-    graph = materialize(graph)
-    for _ in range(rules.iterations):
-        vouched = materialize(_vouched(graph, rules))
+    """Each ``instance`` that has a ``kind`` and a ``confidence`` once the graph has settled.
+
+    It must settle, because every turn but the last leaves fewer instances unknown.
+    """
+    spark = graph.sparkSession
+    graph, folder = materialize(graph), new_folder(spark, "vouched")
+    for turn in itertools.islice(itertools.count(), rules.iterations):
+        # A checkpoint would keep Spark's size estimate, whose digits triple with every turn.
+        found = _vouched(graph, rules)
+        found.write.parquet(f"{folder}/{turn}")
+        vouched = spark.read.schema(found.schema).parquet(f"{folder}/{turn}")
         if vouched.isEmpty():
             break
         learned = {name: F.coalesce(name, f"best.{name}") for name in ("kind", "confidence")}
