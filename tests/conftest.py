@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests import odd_inputs
+from tests import event_log, odd_inputs
 from tests.building import write_inputs
 from tillpoints import local_session
 
@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        **event_log.SETTINGS,
     }
     session = local_session(8, **settings)
     session.sparkContext.setLogLevel("ERROR")

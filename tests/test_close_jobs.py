@@ -185,7 +185,8 @@ def test_the_steps_agree_with_the_close_on_inactive_products(spark, inputs):
     def keys(query, condition="true"):
         return set(tuples(query(spark, plan).where(condition), *LINE_KEY))
 
-    assert plan.loyalty_keys.join(plan.inactive_products, plan.inactive_products.columns).count()
+    inactive = plan.inactive_products
+    assert plan.loyalty_keys.table.join(inactive, inactive.columns).count()
     assert keys(step_queries.line_facts, "is_valid = 1") == keys(step_queries.valid_lines)
     promoted = keys(step_queries.redemption_candidates, "is_promoted = 1")
     assert keys(step_queries.promoted_keys) == promoted

@@ -2,7 +2,7 @@
 
 Which one to use depends on how the other side grows: `on_calendar` and `lookup_stores` for tables
 that do not, `lookup_dimension` for masters that grow slowly, and `lookup` for tables drawn from
-the feeds themselves.
+the feeds themselves. To keep only a small part of a feed, use `key_sets.KeySet`.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.functions.money import or_zero, total
@@ -49,6 +49,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _broadcast_threshold(table)
 
 
+def size_up(table: DataFrame) -> tuple[int, bool]:
+    """A table's number of rows, and whether their measured size lets them be broadcast."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary"))]
+    texts = (or_zero(F.octet_length(name)) for name in varying)
+    fixed_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns))
+    row_count, size = table.agg(F.count("*"), total(sum(texts, fixed_bytes))).first()
+    return row_count, size <= BROADCAST_LIMIT and _broadcast_threshold(table) >= 0
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Materialize a lookup table, and mark it for broadcast only if its real size allows.
 
@@ -56,12 +65,7 @@ def measured(table: DataFrame) -> DataFrame:
     it, although it may hold a day's few exceptions. One that is large is still joined that way.
     """
     table = materialize(table)
-    texts = (
-        or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")
-    )
-    fixed_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns))
-    size = table.agg(total(sum(texts, fixed_bytes))).first()[0]
-    is_small = size <= BROADCAST_LIMIT and _broadcast_threshold(table) >= 0
+    _, is_small = size_up(table)
     return F.broadcast(table) if is_small else table
 
 
@@ -70,6 +74,11 @@ def for_lookup(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else measured(table)
 
 
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns of ``rows``, the same for all keys that compare as equal."""
+    return F.xxhash64(*keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table of any size that has no hot key itself. Null keys match nothing.
 
@@ -83,8 +92,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         # Equal values of different types hash differently, and would silently fail to match.
         if row_types[key] != table_types[key]:
             raise TypeError(f"cannot look up {key}: {row_types[key]} against {table_types[key]}")
-    key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_table = (side.withColumn("_hash", key_hash) for side in (rows, table))
+    hashed = key_hash(rows, keys)
+    hashed_rows, hashed_table = (side.withColumn("_hash", hashed) for side in (rows, table))
     return hashed_rows.join(hashed_table, ["_hash", *keys], how).drop("_hash")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillpoints.functions.codes import is_set, may_be_any, unpadded
 from tillpoints.operators import ledger, reconcile, redemption, sales, till
-from tillpoints.operators.joins import for_lookup, lookup, measured, on_calendar, stack
+from tillpoints.operators.joins import for_lookup, on_calendar, stack
+from tillpoints.operators.key_sets import KeySet
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET_LINE
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
@@ -21,11 +22,11 @@ from tillpoints.sources.inputs import Inputs
 from tillpoints.sources.tables import Table
 
 
-def _table(build: Callable[[ClosePlan], DataFrame]) -> property:
+def _table(build: Callable[[ClosePlan], DataFrame | KeySet]) -> property:
     """A property that is built once, even if the threads of a close ask for it together."""
 
     @wraps(build)
-    def get(plan: ClosePlan) -> DataFrame:
+    def get(plan: ClosePlan) -> DataFrame | KeySet:
         with plan._locks.setdefault(build.__name__, Lock()):
             if build.__name__ not in plan._tables:
                 plan._tables[build.__name__] = build(plan)
@@ -157,9 +158,8 @@ class ClosePlan:
     @_table
     def line_facts(self) -> DataFrame:
         """Promotions and till figures of the line keys that have any."""
-        keys = measured(stack(self.promoted_keys, till.evidence_keys(self.scans)))
-        scanned = lookup(self.scans, keys, LINE_KEY, "left_semi")
-        return reconcile.line_facts(keys, scanned, self.programme)
+        keys = KeySet(stack(self.promoted_keys, till.evidence_keys(self.scans)), LINE_KEY)
+        return reconcile.line_facts(keys.table, keys.matching(self.scans), self.programme)
 
     @_table
     def enriched_lines(self) -> DataFrame:
@@ -167,19 +167,24 @@ class ClosePlan:
         return reconcile.enrich(self.ticket_lines, self.line_facts)
 
     @_table
-    def loyalty_keys(self) -> DataFrame:
+    def loyalty_keys(self) -> KeySet:
         """The loyalty promotion's line keys: the few percent of both feeds that can redeem."""
-        return measured(self.promoted_keys.where(is_set("is_loyalty_promo")))
+        return KeySet(self.promoted_keys.where(is_set("is_loyalty_promo")), LINE_KEY)
+
+    @_table
+    def loyalty_scans(self) -> DataFrame:
+        """The scans of those keys."""
+        return self.loyalty_keys.matching(self.scans)
 
     @_table
     def loyalty_facts(self) -> DataFrame:
-        """The line facts of those keys alone, from only their scans."""
-        scanned = lookup(self.scans, self.loyalty_keys, LINE_KEY, "left_semi")
-        return reconcile.line_facts(self.loyalty_keys, scanned, self.programme)
+        """The line facts of those keys alone."""
+        return reconcile.line_facts(self.loyalty_keys.table, self.loyalty_scans, self.programme)
 
-    def lines_of(self, keys: DataFrame) -> DataFrame:
-        """The ticket lines of some line keys alone, from only their sales."""
-        sold = lookup(self.sales, keys, LINE_KEY, "left_semi")
+    @_table
+    def loyalty_lines(self) -> DataFrame:
+        """The ticket lines of those keys, from only their sales."""
+        sold = self.loyalty_keys.matching(self.sales)
         return sales.ticket_lines(sold, self.inactive_products, self.programme)
 
     @_table
@@ -188,7 +193,7 @@ class ClosePlan:
 
         They are materialized, because both the basis and the allocation read them.
         """
-        enriched = reconcile.enrich(self.lines_of(self.loyalty_keys), self.loyalty_facts)
+        enriched = reconcile.enrich(self.loyalty_lines, self.loyalty_facts)
         return materialize(enriched.where(is_set("is_valid")))
 
     @_table
@@ -272,8 +277,9 @@ class PublishingPlan(ClosePlan):
         booked = lines.select(*TICKET_LINE, "gross", "net", "loyalty_discount", "ticket_points")
         return self._caches.enter_context(cached(booked))
 
-    def lines_of(self, keys: DataFrame) -> DataFrame:
-        return lookup(self.ticket_lines, keys, LINE_KEY, "left_semi")
+    @_table
+    def loyalty_lines(self) -> DataFrame:
+        return self.loyalty_keys.matching(self.ticket_lines)
 
     @_table
     def snapshot(self) -> DataFrame:
@@ -281,6 +287,5 @@ class PublishingPlan(ClosePlan):
         return self._stored_snapshot.read()
 
     @_table
-    def loyalty_facts(self) -> DataFrame:
-        scanned = lookup(self.snapshot, self.loyalty_keys, LINE_KEY, "left_semi")
-        return reconcile.line_facts(self.loyalty_keys, scanned, self.programme)
+    def loyalty_scans(self) -> DataFrame:
+        return self.loyalty_keys.matching(self.snapshot)

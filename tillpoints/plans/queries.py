@@ -13,11 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoints.functions.codes import is_set
 from tillpoints.functions.days import month_of
 from tillpoints.functions.money import MILLI, MONEY
 from tillpoints.operators import diagnostics, reconcile, redemption
-from tillpoints.operators.joins import measured, stack
+from tillpoints.operators.joins import stack
 from tillpoints.operators.keys import CHAIN_DAY, TICKET_LINE
 from tillpoints.plans import close, late_rows
 from tillpoints.plans.backfill import Backfill, MonthlyBackfill
@@ -29,7 +28,7 @@ from tillpoints.plans.month_end import close_month_end
 from tillpoints.plans.repair import repair_double_loads
 from tillpoints.plans.trace import trace_tickets
 from tillpoints.scope import Scope
-from tillpoints.session import literal_rows, new_folder, run_together
+from tillpoints.session import literal_rows, materialize, new_folder, run_together
 from tillpoints.sources import schemas
 from tillpoints.sources.tables import Table, Warehouse
 
@@ -252,10 +251,9 @@ def discount_allocation(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticket line, valid or not, with the figures behind its allocated discount."""
     plan = ClosePlan.of(spark, data)
     copied = [*TICKET_LINE, "net", "loyalty_discount", "points_spent", "is_campaign", "is_valid"]
-    facts = measured(plan.line_facts)
-    valid_lines = reconcile.enrich(plan.lines_of(facts.where(is_set("is_valid"))), facts)
-    totals = redemption.day_totals(valid_lines, plan.control_totals, plan.programme)
-    lines = reconcile.enrich(plan.ticket_lines, facts)
+    # The basis needs every line of a day before any can be allocated, so they are stored once.
+    lines = materialize(plan.enriched_lines.select(*copied, "gross"))
+    totals = redemption.day_totals(lines, plan.control_totals, plan.programme)
     return redemption.allocate(lines, totals, plan.programme).select(
         *copied, "statutory_net", "basis", "control_total", "allocated_discount"
     )
