@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 2 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_ROW_BYTES = 64
 _SMALL_TABLE_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
@@ -62,6 +64,30 @@ def to_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=schema)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str
+) -> DataFrame:
+    """Map each task's stream of rows, in their order, to a stream of rows with the columns ``ddl``.
+
+    They cross in Arrow batches, whose size allows for the length of a column ``text``.
+    """
+    schema = arrow_schema(ddl)
+    text_at = schema.get_field_index("text")
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_pylist() for column in batch.columns] for batch in batches)
+        pending, size = [], 0
+        for row in function(chain.from_iterable(starmap(zip, columns))):
+            pending.append(row)
+            size += _ROW_BYTES + (len(row[text_at] or "") if text_at >= 0 else 0)
+            if size >= BATCH_BYTES:
+                yield to_batch(pending, schema)
+                pending, size = [], 0
+        yield to_batch(pending, schema)
+
+    return map_batches(rows, stream, ddl)
+
+
 def map_texts(
     rows: DataFrame, inputs: Sequence[str], start: Callable[[], Callable[..., tuple]], ddl: str
 ) -> DataFrame:
