@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations, cycle
+from os.path import commonprefix
 
 import xxhash
 
@@ -87,3 +89,52 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, Fraction]:
         for name in over:
             targets[name] = 3 * sizes[name]
             del weights[name]
+
+
+def similar_groups(texts: dict[int, str | None], width: int) -> list[tuple]:
+    sets = {}
+    for doc_id, text in texts.items():
+        lowered = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+        starts = range(max(len(lowered) - width + 1, bool(lowered)))
+        sets[doc_id] = {tuple(lowered[at : at + width]) for at in starts}
+    smallest = {doc_id: doc_id for doc_id in sets}
+    for one, other in combinations(sets, 2):
+        if 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]) > 0:
+            low, high = sorted([smallest[one], smallest[other]])
+            smallest = {key: low if name == high else name for key, name in smallest.items()}
+    return sorted((key, len(sets[key]), name, key == name) for key, name in smallest.items())
+
+
+def _one_edit_apart(one: str, other: str) -> bool:
+    if one == other or abs(len(one) - len(other)) > 1:
+        return False
+    alike = len(commonprefix([one, other]))
+    one, other = one[alike:], other[alike:]
+    return one[1:] in (other, other[1:]) or one == other[1:]
+
+
+def spelling_groups(counts: dict[str, int]) -> list[tuple]:
+    near = {word: [other for other in counts if _one_edit_apart(word, other)] for word in counts}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if others and counts[best] >= 2 * counts[word] else None
+
+    def root(word: str) -> str:
+        return word if forms[word] is None else root(forms[word])
+
+    return [
+        (word, forms[word], root(word), counts[word], len(near[word]), counts.get(forms[word]))
+        for word in sorted(counts)
+    ]
+
+
+def infilled(doc_id: int | None, text: str | None) -> tuple:
+    text, digits = text or "", sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    draws = [int(digits[at : at + 8], 16) for at in (0, 8, 16, 24)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return doc_id, len(text), "plain", None, None, text
+    start, end = sorted(draw % (len(text) + 1) for draw in draws[:2])
+    parts = {"p": "<P>" + text[:start], "m": "<M>" + text[start:end], "s": "<S>" + text[end:]}
+    form = "spm" if draws[3] % 100 < 20 else "psm"
+    return doc_id, len(text), form, start, end - start, "".join(parts[letter] for letter in form)

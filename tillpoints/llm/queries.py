@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tillpoints.llm import (
     exact_dedup,
     extraction,
+    infilling,
     language,
+    minhash,
     mixing,
     pieces,
     pii,
@@ -112,3 +114,14 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of identical texts, and whether it is the one that stays."""
     return exact_dedup.copy_groups(read_table(spark, sf_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that share at least 80% of their word pairs."""
+    docs = read_table(spark, sf_dir, "documents")
+    return minhash.similar_groups(docs, minhash.Scheme(shingle_words=2))
+
+
+def infilling_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut to be filled in the middle, with digests of the round trip."""
+    return infilling.digests(read_table(spark, sf_dir, "documents"))
