@@ -1,15 +1,11 @@
-"""The points ledger, the warehouse fact made from it, and the totals that sign off a close."""
+"""The points ledger, and the warehouse fact made from it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoints.functions.money import total
-from tillpoints.operators.joins import lookup_dimension, lookup_stores, stack
-from tillpoints.session import literal_rows
+from tillpoints.operators.joins import lookup_dimension, lookup_stores
 from tillpoints.sources import schemas
 
 
@@ -54,39 +50,3 @@ def fact_rows(entries: DataFrame, dim_store: DataFrame, dim_product: DataFrame)
 def require_value(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, but a job that meets a null in the column fails instead of storing it."""
     return rows.withColumn(column, F.coalesce(column, F.raise_error(f"{column} must not be null")))
-
-
-def audit_totals(
-    chain_codes: Sequence[str],
-    snapshot: DataFrame,
-    accrual: DataFrame,
-    redemption: DataFrame,
-    day_totals: DataFrame,
-) -> DataFrame:
-    """One row of totals per chain, even an idle one.
-
-    The two day counts are days with valid lines to which no discount could be allocated.
-    """
-    parts = stack(
-        literal_rows(accrual.sparkSession, zip(chain_codes), "chain_code string"),
-        snapshot.select("chain_code", F.col("points_ticket").alias("snapshot_points")),
-        accrual.select("chain_code", "line_count", "net_identified", "net", "points_accrued"),
-        redemption.select("chain_code", "points_redeemed", "discount_gross", "discount_net"),
-        day_totals.where(F.col("valid_lines") > 0).select(
-            "chain_code",
-            (F.col("basis") == 0).alias("zero_basis"),
-            F.col("control_total").isNull().alias("no_control"),
-        ),
-    )
-    counts = {
-        "line_count": total("line_count"),
-        "zero_basis_days": F.count_if("zero_basis"),
-        "no_control_days": F.count_if("no_control"),
-    }
-    return parts.groupBy("chain_code").agg(
-        *(
-            counts.get(field.name, F.sum(field.name).cast(field.dataType)).alias(field.name)
-            for field in schemas.AUDIT
-            if field.name != "chain_code"
-        )
-    )

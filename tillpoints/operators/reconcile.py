@@ -43,12 +43,6 @@ def _summed_promotions() -> list[Column]:
     return [*_any_of("is_loyalty_promo", "is_campaign"), campaign_discount]
 
 
-def promoted_keys(sales: DataFrame, programme: Programme) -> DataFrame:
-    """The line keys sold under the loyalty promotion or the campaign, and under which."""
-    promoted = sales.where(rules.is_promoted(programme) & F.col("ticket_id").isNotNull())
-    return _promotion_marks(promoted, programme).groupBy(LINE_KEY).agg(*_summed_promotions())
-
-
 def sales_digest(sales: DataFrame, programme: Programme) -> DataFrame:
     """What a close must know before it can book any line, from one pass over the sales feed.
 
@@ -61,6 +55,11 @@ def sales_digest(sales: DataFrame, programme: Programme) -> DataFrame:
     return marks.groupBy(LINE_KEY).agg(*_summed_promotions(), member_type.alias("customer_type"))
 
 
+def promoted_keys(digest: DataFrame) -> DataFrame:
+    """The line keys sold under the loyalty promotion or the campaign, and under which."""
+    return digest.where(F.col("ticket_id").isNotNull()).drop("customer_type")
+
+
 def reconciled_keys(promoted: DataFrame, inactive: DataFrame) -> DataFrame:
     """The `promoted_keys` as a close counts them: the loyalty promotion needs an active product."""
     counts = flag(is_set("is_loyalty_promo") & is_set("is_active"))

@@ -40,22 +40,31 @@ def mark_active(rows: DataFrame, inactive: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, is_active.alias("is_active"))
 
 
-def ticket_lines(sales: DataFrame, inactive: DataFrame, programme: Programme) -> DataFrame:
-    """Sum the sales of active products per ticket and product, and prorate the ticket's points.
+def line_sums(sales: DataFrame, programme: Programme) -> DataFrame:
+    """The amounts and the number of ``sales_rows`` per ticket and product, active or not.
 
-    ``ticket_points`` is what the whole ticket earns, and ``points_earned`` this line's unrounded
-    part of it by ``gross_share``. ``loyalty_discount`` is the discount paid for with points.
+    ``loyalty_discount`` is the discount paid for with points, and ``ticket_points`` what the whole
+    ticket earns.
     """
     discount = F.col("discount")
     loyalty = F.when(rules.is_loyalty_promo(programme), discount).when(discount.isNotNull(), 0)
-    summed = sales.groupBy(TICKET_LINE).agg(
+    points = flag(rules.is_member(programme)) * rules.whole_points(F.col("ticket_total"), programme)
+    return sales.groupBy(TICKET_LINE).agg(
         *(F.sum(name).cast(MONEY).alias(name) for name in ("gross", "net", "margin", "discount")),
         F.sum("quantity").cast(MILLI).alias("quantity"),
         F.sum(loyalty).cast(MONEY).alias("loyalty_discount"),
+        points.alias("ticket_points"),
+        F.count("*").alias("sales_rows"),
     )
-    points = flag(rules.is_member(programme)) * rules.whole_points(F.col("ticket_total"), programme)
+
+
+def ticket_lines(sales: DataFrame, inactive: DataFrame, programme: Programme) -> DataFrame:
+    """The `line_sums` of active products, with the ticket's points prorated over them.
+
+    ``points_earned`` is this line's unrounded part of ``ticket_points``, by ``gross_share``.
+    """
     gross_share = share(F.col("gross"), F.col("ticket_total"))
-    return only_active(summed, inactive).select(
+    return only_active(line_sums(sales, programme), inactive).select(
         *TICKET_LINE,
         month_of("day").alias("month"),
         "gross",
@@ -65,9 +74,9 @@ def ticket_lines(sales: DataFrame, inactive: DataFrame, programme: Programme) ->
         "discount",
         "loyalty_discount",
         rules.identified_net(F.col("net"), programme).alias("net_identified"),
-        points.alias("ticket_points"),
+        "ticket_points",
         gross_share.alias("gross_share"),
-        (points * gross_share).alias("points_earned"),
+        (F.col("ticket_points") * gross_share).alias("points_earned"),
     )
 
 

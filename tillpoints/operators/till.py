@@ -55,10 +55,14 @@ def evidence_keys(scans: DataFrame) -> DataFrame:
     return scans.where(is_set("has_evidence")).select(LINE_KEY).distinct()
 
 
+def distinct_scans(scans: DataFrame) -> DataFrame:
+    """The rows of the `snapshot` without their evidence, which spares a pass over the scans."""
+    return scans.drop("has_evidence", "loaded_at").distinct()
+
+
 def snapshot(scans: DataFrame) -> DataFrame:
     """Each distinct scan once, with ``has_evidence`` set if any scan of its line key has it.
 
     A snapshot is itself a set of scans, so new scans merge into one by applying this to both.
     """
-    distinct = scans.drop("has_evidence", "loaded_at").distinct()
-    return flag_matches(distinct, evidence_keys(scans), LINE_KEY, "has_evidence")
+    return flag_matches(distinct_scans(scans), evidence_keys(scans), LINE_KEY, "has_evidence")

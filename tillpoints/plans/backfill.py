@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillpoints.functions.days import month_of
 from tillpoints.functions.money import total
+from tillpoints.operators.audit import COUNTS
 from tillpoints.operators.joins import on_calendar, stack
 from tillpoints.plans.close import check_fact_counts, load_fact, post_ledger
 from tillpoints.plans.close_plan import ClosePlan
@@ -27,8 +28,6 @@ PROGRESS = schema_of(chain_code=TEXT, first_day=INT, last_day=INT, target=TEXT)
 TOTALS = schema_of(first_day=INT, **{field.name: field.dataType for field in AUDIT})
 TARGETS = ("ledger", "fact")
 
-_COUNTS = ("line_count", "zero_basis_days", "no_control_days")
-
 # A chain code, a first and a last day, and the table that the step writes.
 Step = tuple[str, int, int, str]
 
@@ -101,7 +100,7 @@ class Backfill:
         """The audit totals of each piece so far, and each chain's sums with no ``first_day``."""
         pieces = self.totals.read()
         sums = [
-            (total(name) if name in _COUNTS else F.sum(name).cast(kind)).alias(name)
+            (total(name) if name in COUNTS else F.sum(name).cast(kind)).alias(name)
             for name, kind in pieces.drop("chain_code", "first_day").dtypes
         ]
         chains = literal_rows(self.inputs.spark, zip(self.scope.chain_codes), "chain_code string")

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoints.operators import ledger
+from tillpoints.operators import ledger, till
+from tillpoints.operators.audit import Audit
 from tillpoints.operators.joins import fits_broadcast, on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
-from tillpoints.plans.close_plan import ClosePlan, PublishingPlan
+from tillpoints.plans.close_plan import ClosePlan, PublishingPlan, SharingPlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
-from tillpoints.session import run_together
+from tillpoints.session import caching, run_together
 from tillpoints.sources.inputs import Inputs
 from tillpoints.sources.tables import Warehouse
 
@@ -79,25 +79,38 @@ def post_ledger(plan: ClosePlan, warehouse: Warehouse, *, append: bool = False)
     run_together(spark, *(partial(plan.inputs.raw, name) for name in CLOSE_INPUTS))
 
     log.info("storing the snapshot, accrual and redemption of %s", plan.scope)
-    with ExitStack() as caches:
-        plan = PublishingPlan(plan, warehouse.snapshot, caches)
-        snapshot, accrual, redemption, _ = run_together(
+    with caching() as keep:
+        plan = PublishingPlan(plan, keep, warehouse)
+        run_together(
             spark,
             lambda: plan.snapshot,
-            partial(store_accrual, plan, warehouse),
-            partial(store_redemption, plan, warehouse),
-            lambda: (plan.loyalty_keys, plan.control_totals),
+            lambda: plan.accrual,
+            lambda: plan.redemption,
+            lambda: (plan.inactive_products, plan.control_totals),
         )
 
-    log.info("posting %s to the ledger", plan.scope)
-    entries = ledger.ledger_entries(accrual, redemption)
+    log.info("stored %s rows; posting %s to the ledger", plan.audit.row_counts(), plan.scope)
     if append:
-        post = partial(warehouse.ledger.append, entries)
+        post = partial(warehouse.ledger.append, plan.ledger)
     else:
-        post = partial(warehouse.ledger.replace_days, entries, plan.scope, plan.days)
-    chain_codes = plan.scope.chain_codes
-    audit = ledger.audit_totals(chain_codes, snapshot, accrual, redemption, plan.day_totals)
-    run_together(spark, post, partial(warehouse.audit.replace, audit))
+        post = partial(warehouse.ledger.replace_days, plan.ledger, plan.scope, plan.days)
+    run_together(spark, post, partial(warehouse.audit.replace, plan.audit.totals()))
+
+
+def rehearse(plan: ClosePlan) -> DataFrame:
+    """Work through a close without publishing anything, and return its audit totals."""
+    spark = plan.inputs.spark
+    audit = Audit(spark, plan.scope.chain_codes)
+    with caching() as keep:
+        plan = SharingPlan(plan, keep)
+        run_together(
+            spark,
+            lambda: audit.tally("snapshot", till.distinct_scans(plan.scans)),
+            lambda: audit.tally("accrual", plan.accrual),
+            lambda: audit.tally("day_totals", plan.day_totals),
+            lambda: audit.tally("redemption", plan.redemption),
+        )
+    return audit.totals()
 
 
 def store_snapshot(plan: ClosePlan, warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from functools import wraps
 from threading import Lock
 
@@ -12,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tillpoints.functions.codes import is_set, may_be_any, unpadded
 from tillpoints.operators import ledger, reconcile, redemption, sales, till
+from tillpoints.operators.audit import Audit
 from tillpoints.operators.joins import for_lookup, on_calendar, stack
 from tillpoints.operators.key_sets import KeySet
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET_LINE
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
-from tillpoints.session import cached, materialize
+from tillpoints.session import materialize
 from tillpoints.sources.inputs import Inputs
-from tillpoints.sources.tables import Table
+from tillpoints.sources.tables import Table, Warehouse
 
 
 def _table(build: Callable[[ClosePlan], DataFrame | KeySet]) -> property:
@@ -27,10 +27,10 @@ def _table(build: Callable[[ClosePlan], DataFrame | KeySet]) -> property:
 
     @wraps(build)
     def get(plan: ClosePlan) -> DataFrame | KeySet:
-        with plan._locks.setdefault(build.__name__, Lock()):
-            if build.__name__ not in plan._tables:
-                plan._tables[build.__name__] = build(plan)
-            return plan._tables[build.__name__]
+        with plan._locks.setdefault(build.__qualname__, Lock()):
+            if build.__qualname__ not in plan._tables:
+                plan._tables[build.__qualname__] = build(plan)
+            return plan._tables[build.__qualname__]
 
     return property(get)
 
@@ -50,7 +50,7 @@ class ClosePlan:
         self.inputs = inputs
         self.scope = scope or programme.scope()
         self.programme = programme
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame | KeySet] = {}
         self._locks: dict[str, Lock] = {}
 
     @classmethod
@@ -101,17 +101,23 @@ class ClosePlan:
     @_table
     def scans(self) -> DataFrame:
         """The till's product scans in those stores, with rebuilt ticket ids."""
-        return till.product_scans(self.pos, self.stores, self.programme)
+        scans = till.product_scans(self.pos, self.stores, self.programme)
+        return scans if self.scope.chain_days is None else scans.where(self.scope.row_filter())
 
     @_table
     def snapshot(self) -> DataFrame:
         """The distinct scans, marked with the evidence of their line key."""
         return till.snapshot(self.scans)
 
+    @_table
+    def sales_digest(self) -> DataFrame:
+        """The products sold and the promoted line keys, from one pass that serves both."""
+        return materialize(reconcile.sales_digest(self.sales, self.programme))
+
     @_table
     def sold_products(self) -> DataFrame:
         """The products sold in each chain and day, active or not."""
-        return sales.sold_products(self.sales, self.inputs.clean("products"), self.programme)
+        return sales.sold_products(self.sales_digest, self.inputs.clean("products"), self.programme)
 
     @_table
     def active_products(self) -> DataFrame:
@@ -153,7 +159,7 @@ class ClosePlan:
     @_table
     def promoted_keys(self) -> DataFrame:
         """The line keys sold under the loyalty promotion or the campaign."""
-        return reconcile.promoted_keys(self.sales, self.programme)
+        return reconcile.promoted_keys(self.sales_digest)
 
     @_table
     def line_facts(self) -> DataFrame:
@@ -233,58 +239,72 @@ class ClosePlan:
         """Both kinds of entry in the ledger's columns."""
         return ledger.ledger_entries(self.accrual, self.redemption)
 
-    @_table
-    def audit(self) -> DataFrame:
-        """The totals per chain that a run of this plan would report."""
-        return ledger.audit_totals(
-            self.scope.chain_codes, self.snapshot, self.accrual, self.redemption, self.day_totals
-        )
-
 
 # What a ready-made query runs on: a folder of Parquet inputs, taken whole and under the default
 # programme, or a plan that names the inputs, chains, days and programme.
 Data = str | ClosePlan
 
 
-class PublishingPlan(ClosePlan):
-    """The same tables for a run that needs them all, and so reads each feed only twice.
+class SharingPlan(ClosePlan):
+    """The same tables for a run that needs both kinds of entry, from two passes over the sales.
 
-    The sales feed gives its digest and its ticket lines, which stay cached until ``caches`` is
-    closed. The till feed gives the snapshot, which is stored and then stands in for it.
+    The second pass sums the lines that both are booked from, and ``keep`` holds on to them.
     """
 
-    def __init__(self, plan: ClosePlan, stored_snapshot: Table, caches: ExitStack) -> None:
+    def __init__(
+        self, plan: ClosePlan, keep: Callable[[DataFrame], DataFrame] = materialize
+    ) -> None:
         super().__init__(plan.inputs, plan.scope, plan.programme)
-        self._stored_snapshot = stored_snapshot
-        self._caches = caches
-
-    @_table
-    def sales_digest(self) -> DataFrame:
-        """The promoted line keys, and the products sold in each chain and day."""
-        return materialize(reconcile.sales_digest(self.sales, self.programme))
-
-    @_table
-    def sold_products(self) -> DataFrame:
-        return sales.sold_products(self.sales_digest, self.inputs.clean("products"), self.programme)
+        self._keep = keep
 
     @_table
-    def promoted_keys(self) -> DataFrame:
-        return self.sales_digest.where(F.col("ticket_id").isNotNull()).drop("customer_type")
+    def line_sums(self) -> DataFrame:
+        """What the entries need of the sales per ticket and product, active or not."""
+        booked = ["gross", "net", "loyalty_discount", "ticket_points", "sales_rows"]
+        return self._keep(sales.line_sums(self.sales, self.programme).select(*TICKET_LINE, *booked))
 
     @_table
     def ticket_lines(self) -> DataFrame:
-        lines = sales.ticket_lines(self.sales, self.inactive_products, self.programme)
-        booked = lines.select(*TICKET_LINE, "gross", "net", "loyalty_discount", "ticket_points")
-        return self._caches.enter_context(cached(booked))
+        return sales.only_active(self.line_sums, self.inactive_products)
 
     @_table
     def loyalty_lines(self) -> DataFrame:
         return self.loyalty_keys.matching(self.ticket_lines)
 
+
+class PublishingPlan(SharingPlan):
+    """A plan whose working tables are stored in a warehouse as they are built, and audited then.
+
+    Each stored table stands in for its sources from there on, so both feeds are read only twice.
+    """
+
+    def __init__(
+        self, plan: ClosePlan, keep: Callable[[DataFrame], DataFrame], warehouse: Warehouse
+    ) -> None:
+        super().__init__(plan, keep)
+        self._warehouse = warehouse
+        self.audit = Audit(warehouse.spark, plan.scope.chain_codes)
+
+    def _stored(self, name: str, table: Table, rows: DataFrame) -> DataFrame:
+        table.replace(self.audit.watch(name, rows))
+        return table.read()
+
     @_table
     def snapshot(self) -> DataFrame:
-        self._stored_snapshot.replace(till.snapshot(self.scans))
-        return self._stored_snapshot.read()
+        return self._stored("snapshot", self._warehouse.snapshot, super().snapshot)
+
+    @_table
+    def accrual(self) -> DataFrame:
+        entries = ledger.require_value(super().accrual, "points_accrued")
+        return self._stored("accrual", self._warehouse.accrual, entries)
+
+    @_table
+    def day_totals(self) -> DataFrame:
+        return self._stored("day_totals", self._warehouse.day_totals, super().day_totals)
+
+    @_table
+    def redemption(self) -> DataFrame:
+        return self._stored("redemption", self._warehouse.redemption, super().redemption)
 
     @_table
     def loyalty_scans(self) -> DataFrame:

@@ -192,7 +192,7 @@ def customer_balance_upsert(spark: SparkSession, data: Data) -> DataFrame:
 
 def audit_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The totals per chain that a person reads to sign off a close."""
-    return ClosePlan.of(spark, data).audit
+    return close.rehearse(ClosePlan.of(spark, data))
 
 
 def active_products(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.functions.money import MILLI, total
+from tillpoints.operators import till
 from tillpoints.operators.joins import stack
 from tillpoints.operators.keys import TICKET
-from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.close_plan import ClosePlan, SharingPlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.sources.inputs import Inputs
 
@@ -29,15 +30,15 @@ def trace_tickets(
     The step at which a count falls is where lines were lost. Null ticket ids share one row per
     chain and day.
     """
-    plan = ClosePlan(inputs, programme.scope(chain, first_day, last_day), programme)
+    plan = SharingPlan(ClosePlan(inputs, programme.scope(chain, first_day, last_day), programme))
 
     def counted(step: str, rows: DataFrame, *amounts: str) -> DataFrame:
         return rows.select(*TICKET, F.lit(1).alias(f"{step}_rows"), *amounts)
 
     accrual = plan.accrual.withColumnRenamed("line_count", "line_rows")
     steps = stack(
-        counted("sales", plan.sales),
-        counted("scan", plan.snapshot),
+        plan.line_sums.select(*TICKET, "sales_rows"),
+        counted("scan", till.distinct_scans(plan.scans)),
         counted("valid", plan.valid_lines),
         counted("accrual", accrual, "line_rows", "points_accrued"),
         counted("redemption", plan.redemption, "points_redeemed", "discount_net"),

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -103,6 +103,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that keeps any number of tables `cached` until the block ends."""
+    with ExitStack() as caches:
+        yield lambda rows: caches.enter_context(cached(rows))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A few rows held in the plan itself, so that reading them starts no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -130,6 +130,10 @@ FACT = schema_of(
     chain_code=TEXT,
 )
 
+DAY_TOTALS = schema_of(
+    chain_code=TEXT, day=INT, valid_lines=LONG, basis=AMOUNT, control_total=AMOUNT
+)
+
 AUDIT = schema_of(
     chain_code=TEXT,
     snapshot_points=LONG,

@@ -178,6 +178,7 @@ class Warehouse:
         self.snapshot = Table(spark, f"{folder}/pos_snapshot", schemas.SNAPSHOT)
         self.accrual = Table(spark, f"{folder}/accrual", schemas.ACCRUAL)
         self.redemption = Table(spark, f"{folder}/redemption", schemas.REDEMPTION)
+        self.day_totals = Table(spark, f"{folder}/day_totals", schemas.DAY_TOTALS)
         self.audit = Table(spark, f"{folder}/audit", schemas.AUDIT)
         self.ledger = DailyTable(spark, f"{folder}/ledger", schemas.LEDGER)
         fact = fact or Source(f"{folder}/fact")
