@@ -34,7 +34,7 @@ def test_every_value_survives_a_format(spark, tmp_path, format_name):
 
 def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path, configure):
     rows = frame(spark, "products", [{"product_name": text} for text in AWKWARD] * 40)
-    source = Source(str(tmp_path / "products"), "csv")
+    source = Source(str(tmp_path / "products"), "csv", escaped=True)
     source.create(rows.coalesce(1))
     configure({"spark.sql.files.maxPartitionBytes": "20k"})
     read = Inputs(spark, {"products": source}).raw("products")
@@ -42,10 +42,17 @@ def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path, configure):
     assert_same_rows(read, rows)
 
 
-def test_csv_from_elsewhere_may_have_line_breaks_in_quotes(spark, tmp_path):
-    (tmp_path / "d.csv").write_text('product_code,product_key\n"a\nb\\n",1\n')
-    source = Source(str(tmp_path), "csv", {"multiLine": "true"})
-    assert tuples(Inputs(spark, {"dim_product": source}).raw("dim_product")) == [(1, "a\nb\\n")]
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_csv_from_elsewhere_keeps_its_quoted_line_breaks_and_escape_signs(spark, tmp_path, ending):
+    lines = ["product_key,product_code", '1,"x\ny,z"', '2,"a\r\nb\\n"', "3,␛n"]
+    (tmp_path / "d.csv").write_bytes(ending.join(lines).encode())
+    rows = Inputs(spark, {"dim_product": Source(str(tmp_path), "csv")}).raw("dim_product")
+    assert tuples(rows) == [(1, "x\ny,z"), (2, "a\r\nb\\n"), (3, "␛n")]
+
+
+def test_an_unreadable_record_stops_a_direct_read(spark, tmp_path):
+    # The bad key is made up for the test.
+    (tmp_path / "d.csv").write_text("product_key,product_code\nn/a,P1\n")
     with pytest.raises(Exception, match="MALFORMED"):
         Inputs(spark, {"dim_product": Source(str(tmp_path), "csv")}).raw("dim_product").collect()
 

@@ -8,6 +8,7 @@ from tillpoints.programme import Chain, Programme
 from tillpoints.scope import Scope
 from tillpoints.session import build_session, local_session
 from tillpoints.sources.inputs import Inputs, Source
+from tillpoints.sources.intake import Intake
 from tillpoints.sources.tables import Warehouse
 
 __all__ = [
@@ -15,6 +16,7 @@ __all__ = [
     "Chain",
     "ClosePlan",
     "Inputs",
+    "Intake",
     "MonthlyBackfill",
     "Programme",
     "Scope",

@@ -21,8 +21,9 @@ from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.quality.validation import FeedTables, validate_pos, validate_sales
 from tillpoints.scope import Scope
 from tillpoints.session import build_session
-from tillpoints.sources import files
+from tillpoints.sources import files, schemas
 from tillpoints.sources.inputs import Inputs, MissingSourceError, Source
+from tillpoints.sources.intake import Intake
 from tillpoints.sources.tables import Warehouse
 from tillpoints.streaming import ledger_jobs, sales_jobs, till_jobs
 
@@ -129,6 +130,15 @@ def _erase(args: Namespace) -> None:
     log.info("rewrote %d chain-days", len(rewritten.chain_days))
 
 
+def _take_in(args: Namespace) -> DataFrame:
+    """Take in an input's CSV or JSON files, and quarantine the records that cannot be read."""
+    records = _inputs(args).place(args.name).records(args.spark, args.name)
+    intake = Intake(args.spark, args.folder, args.name)
+    intake.take_in(records, args.delivery, args.max_bad_share)
+    summary = intake.summary()
+    return summary.where(summary.delivery == args.delivery).orderBy("file", "status")
+
+
 def _validate(args: Namespace) -> DataFrame:
     """Split a feed into accepted and quarantined rows."""
     inputs = _inputs(args)
@@ -218,6 +228,12 @@ def _parser() -> ArgumentParser:
     erasing = command("erase", _erase, writing)
     erasing.add_argument("--retention-days", type=int, required=True, help="days without an entry")
 
+    taking = command("take-in", _take_in, reading)
+    taking.add_argument("name", choices=schemas.INPUTS, metavar="INPUT", help="one of: %(choices)s")
+    taking.add_argument("--folder", required=True, help="folder that keeps the deliveries")
+    taking.add_argument("--delivery", required=True, help="name under which these files count")
+    taking.add_argument("--max-bad-share", type=float, default=1.0, help="refuse them beyond this")
+
     validating = command("validate", _validate, reading)
     validating.add_argument("feed", choices=late_rows.FEEDS)
     validating.add_argument("--folder", required=True, help="folder of the two resulting tables")

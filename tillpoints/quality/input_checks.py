@@ -171,3 +171,20 @@ def store_chains(
             total(F.when(other_key, F.col("keys"))).alias("other_chain_keys"),
         )
     )
+
+
+def intake_totals(pos_records: DataFrame, sales_records: DataFrame) -> DataFrame:
+    """Control figures of both feeds' `Intake.records`, to hold against those of their senders.
+
+    There is a row per feed, status and day. Quarantined records have no day and are only counted.
+    """
+    records = stack(
+        pos_records.withColumns({"feed": F.lit("pos"), "ticket_id": F.col("raw_ticket_id")}),
+        sales_records.withColumn("feed", F.lit("sales")),
+    )
+    return records.groupBy("feed", "status", "day").agg(
+        F.count("*").alias("record_count"),
+        F.count_if(F.isnull("reason") & F.isnull("product_code")).alias("null_products"),
+        total("gross", MONEY).alias("gross"),
+        total(F.length("ticket_id")).alias("id_chars"),
+    )

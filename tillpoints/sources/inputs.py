@@ -2,35 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillpoints.functions.codes import may_be_any, unpadded
 from tillpoints.scope import Scope
-from tillpoints.sources import schemas
-
-# With these options text formats keep spaces, quotes and null apart from ''.
-_LOSSLESS_OPTIONS = {
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "enforceSchema": "false",
-        "mode": "FAILFAST",
-    },
-    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
-}
-# In CSV a line break is written as an escape, so that a file can be split at any line end. The
-# escape character is U+241B, the printable symbol for it, which real codes and names never hold.
-_CSV_ESCAPES = {"␛": "␛e", "\n": "␛n", "\r": "␛r"}
-_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+from tillpoints.sources import files, schemas
+from tillpoints.sources.intake import Intake
+from tillpoints.sources.text_files import CsvFiles, JsonFiles
+
 _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
@@ -38,13 +24,6 @@ class MissingSourceError(LookupError):
     """An input is not listed, or nothing is stored where it should be."""
 
 
-def _replaced(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
-    texts = {name: rows[f"`{name}`"] for name, kind in rows.dtypes if kind == "string"}
-    for old, new in replacements:
-        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
-    return rows.withColumns(texts)
-
-
 @dataclass(frozen=True)
 class Source:
     """One place that holds a table.
@@ -52,49 +31,67 @@ class Source:
     Attributes:
         location: A path, or a catalog name if the format is ``table``. Formats that are
             addressed by options alone, such as ``jdbc``, need none.
-        format: ``table`` or any format that Spark reads.
-        options: Reader and writer options, which override the library's own. CSV from elsewhere
-            that has line breaks inside quotes needs ``multiLine``, and gets one task per file.
+        format: ``table``, ``intake`` for the folder of an `Intake`, or any format that Spark reads.
+        options: Reader and writer options, which override the library's own.
+        escaped: The CSV is in the library's own form, with escapes for line breaks, in which tasks
+            can share a file. Standard CSV gets one task per file.
     """
 
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    escaped: bool = False
 
     def read(self, spark: SparkSession, schema: StructType, name: str) -> DataFrame:
         """The stored rows with the declared schema; a missing place or column fails at once."""
-        try:
+        with self._expecting(name):
             return schemas.conform(self._load(spark, schema, name), schema, name)
-        except AnalysisException as error:
-            if error.getCondition() in _NOT_FOUND:
-                raise MissingSourceError(f"{name} is not at {self.location}") from error
-            raise
+
+    def records(self, spark: SparkSession, name: str) -> DataFrame:
+        """The records of an input's CSV or JSON files, unreadable ones too, for an `Intake`."""
+        if self._text_files is None:
+            raise ValueError(f"records are taken from csv or json, not from {self.format}")
+        with self._expecting(name):
+            return self._text_files.records(spark, schemas.INPUTS[name], name)
 
     def create(self, rows: DataFrame) -> None:
         """Store rows in a place that is still empty, so that `read` returns them unchanged."""
-        if self.format == "csv":
-            rows = _replaced(rows, _CSV_ESCAPES.items())
-        writer = rows.write.option("timestampNTZFormat", _MICROSECONDS).options(**self._options)
-        if self.format == "table":
-            writer.saveAsTable(self.location)
+        if self._text_files is not None:
+            self._text_files.write(rows)
+        elif self.format == "table":
+            rows.write.options(**self.options).saveAsTable(self.location)
         else:
-            writer.format(self.format).save(self.location)
+            rows.write.options(**self.options).format(self.format).save(self.location)
 
     @property
-    def _options(self) -> dict[str, str]:
-        return _LOSSLESS_OPTIONS.get(self.format, {}) | dict(self.options)
+    def _text_files(self) -> CsvFiles | JsonFiles | None:
+        if self.format == "csv":
+            return CsvFiles(self.location, self.options, self.escaped)
+        return JsonFiles(self.location, self.options) if self.format == "json" else None
+
+    @contextmanager
+    def _expecting(self, name: str) -> Iterator[None]:
+        try:
+            yield
+        except AnalysisException as error:
+            if error.getCondition() in _NOT_FOUND:
+                raise MissingSourceError(f"{name} is not at {self.location}") from error
+            raise
 
     def _load(self, spark: SparkSession, schema: StructType, name: str) -> DataFrame:
+        if self._text_files is not None:
+            return self._text_files.read(spark, schema, name)
         if self.format == "table":
             return spark.read.table(self.location)
-        if self.format == "csv":
-            return self._load_csv(spark, schema)
-        if self.format == "json":
-            return self._load_json(spark, schema, name)
+        if self.format == "intake":
+            intake = Intake(spark, self.location, name)
+            if not files.exists(spark, intake.path):
+                raise MissingSourceError(f"no {name} has been taken in at {self.location}")
+            return intake.accepted()
         return self._load_typed(spark, schema)
 
     def _load_typed(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = spark.read.format(self.format).options(**self._options)
+        reader = spark.read.format(self.format).options(**self.options)
         rows = reader.load(self.location)
         found = {column.name: column.dataType for column in rows.schema}
         differing = [c for c in schema if found.get(c.name, c.dataType) != c.dataType]
@@ -106,25 +103,6 @@ class Source:
         retyped = StructType([StructField(name, kind) for name, kind in found.items()])
         return reader.schema(retyped).load(self.location)
 
-    def _load_csv(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        # An unquoted empty field is null under any null marker. A marker that no text equals
-        # keeps a quoted empty field from becoming null too.
-        reader = spark.read.option("nullValue", uuid.uuid4().hex).options(**self._options)
-        fields = [
-            schema[column] if column in schema.names else StructField(column, StringType())
-            for column in reader.csv(self.location).columns
-        ]
-        rows = reader.schema(StructType(fields)).csv(self.location)
-        return _replaced(rows, [(escape, text) for text, escape in reversed(_CSV_ESCAPES.items())])
-
-    def _load_json(self, spark: SparkSession, schema: StructType, name: str) -> DataFrame:
-        # JSON has no header. One record usually shows every column; if not, all are searched.
-        reader = spark.read.options(**self._options)
-        record = spark.read.text(self.location).select(F.json_object_keys("value")).first()
-        if record is not None and not set(schema.names) <= set(record[0] or ()):
-            schemas.require_columns(reader.json(self.location).columns, schema, name)
-        return reader.schema(schema).json(self.location)
-
 
 class Inputs:
     """The named inputs of the jobs. Each is opened and checked once, when first asked for."""
@@ -161,12 +139,16 @@ class Inputs:
         both = {name: kept & self._filters.get(name, True) for name, kept in filters.items()}
         return Inputs(self.spark, self._places, self._filters | both)
 
+    def place(self, name: str) -> Source | DataFrame:
+        """Where an input is kept."""
+        if name not in self._places or name not in schemas.INPUTS:
+            raise MissingSourceError(f"no source is listed for {name}")
+        return self._places[name]
+
     def raw(self, name: str) -> DataFrame:
         """An input with its declared schema and its values as stored."""
         if name not in self._opened:
-            if name not in self._places or name not in schemas.INPUTS:
-                raise MissingSourceError(f"no source is listed for {name}")
-            place, schema = self._places[name], schemas.INPUTS[name]
+            place, schema = self.place(name), schemas.INPUTS[name]
             if isinstance(place, Source):
                 rows = place.read(self.spark, schema, name)
             else:
