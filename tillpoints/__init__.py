@@ -3,6 +3,7 @@
 from tillpoints.plans.backfill import Backfill, MonthlyBackfill
 from tillpoints.plans.close import close_days
 from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.line_store import LineStore
 from tillpoints.plans.trace import trace_tickets
 from tillpoints.programme import Chain, Programme
 from tillpoints.scope import Scope
@@ -17,6 +18,7 @@ __all__ = [
     "ClosePlan",
     "Inputs",
     "Intake",
+    "LineStore",
     "MonthlyBackfill",
     "Programme",
     "Scope",

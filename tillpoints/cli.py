@@ -17,6 +17,7 @@ from tillpoints.catalog import QUERIES
 from tillpoints.plans import close, erasure, late_rows, month_end, repair
 from tillpoints.plans.backfill import Backfill, MonthlyBackfill
 from tillpoints.plans.close_plan import ClosePlan
+from tillpoints.plans.line_store import LineStore
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.quality.validation import FeedTables, validate_pos, validate_sales
 from tillpoints.scope import Scope
@@ -107,6 +108,20 @@ def _load_fact(args: Namespace) -> None:
     close.check_fact_counts(*run)
 
 
+def _store_lines(args: Namespace) -> None:
+    """Store ticket lines and till scans in buckets, in which they are updated without a shuffle."""
+    inputs = late_rows.as_of(_inputs(args), args.as_of) if args.as_of else _inputs(args)
+    LineStore.create(ClosePlan(inputs, _scope(args), args.programme), args.folder, args.buckets)
+
+
+def _add_scans(args: Namespace) -> DataFrame:
+    """Add the scans loaded since a given time to stored lines, and show the lines that change."""
+    store = LineStore.open(args.spark, args.folder, args.programme)
+    scans = ClosePlan(_inputs(args), _scope(args), args.programme).scans
+    store.add_scans(scans.where(late_rows.is_late(args.since)), args.batch)
+    return store.changes(args.batch)
+
+
 def _repair(args: Namespace) -> DataFrame:
     """Cut ledger days that were appended repeatedly back to one load; then run load-fact."""
     return repair.repair_double_loads(_existing_warehouse(args).ledger).where("load_count > 1")
@@ -195,7 +210,7 @@ def _parser() -> ArgumentParser:
     elsewhere.add_argument(
         "--fact-table", dest="fact", type=partial(Source, format="table"), help="or in this table"
     )
-    days = _days_parser(required=True)
+    days, any_days = _days_parser(required=True), _days_parser(required=False)
 
     parser = ArgumentParser(prog="tillpoints", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -218,6 +233,16 @@ def _parser() -> ArgumentParser:
     reloading = command("reload-late", _reload_late, reading, writing)
     reloading.add_argument("--since", type=datetime.fromisoformat, required=True, help="shop time")
 
+    storing = command("store-lines", _store_lines, reading, any_days)
+    storing.add_argument("--folder", required=True, help="new folder for the lines and scans")
+    storing.add_argument("--as-of", type=datetime.fromisoformat, help="leave out rows loaded since")
+    storing.add_argument("--buckets", type=int, help="by default, from the size of the sales feed")
+
+    adding = command("add-scans", _add_scans, reading, any_days)
+    adding.add_argument("--folder", required=True, help="folder of the stored lines")
+    adding.add_argument("--since", type=datetime.fromisoformat, required=True, help="shop time")
+    adding.add_argument("--batch", type=int, required=True, help="number above all earlier ones")
+
     command("load-fact", _load_fact, reading, writing, days)
     command("repair", _repair, writing)
     command("repair-fact", _repair_fact, reading, writing)
@@ -245,7 +270,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--max-files", type=int, help="most files of a feed in one batch")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    querying = command("query", _query, reading, _days_parser(required=False))
+    querying = command("query", _query, reading, any_days)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("--warehouse", help="report on this ledger instead of ledger_history")
     querying.set_defaults(fact=None)

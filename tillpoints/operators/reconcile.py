@@ -85,14 +85,16 @@ def line_facts(promoted: DataFrame, scans: DataFrame, programme: Programme) -> D
         )
         .where(is_set("is_loyalty_promo") | is_set("is_campaign") | is_set("has_evidence"))
     )
-    return facts.select(
-        *LINE_KEY,
+    return facts.select(*LINE_KEY, *_facts())
+
+
+def _facts() -> list[Column]:
+    return [
         *(_zero_unless(is_set("has_evidence"), f"figures.{name}") for name in TILL_FIGURES),
-        "is_loyalty_promo",
-        "is_campaign",
+        *(or_zero(name).alias(name) for name in ("is_loyalty_promo", "is_campaign")),
         _zero_unless(is_set("is_campaign"), "campaign_discount"),
         flag(is_set("is_loyalty_promo") & is_set("in_pos")).alias("is_valid"),
-    )
+    ]
 
 
 def _zero_unless(condition: Column, column: str) -> Column:
@@ -106,6 +108,19 @@ def enrich(lines: DataFrame, facts: DataFrame) -> DataFrame:
     return lookup(lines, facts, LINE_KEY).select(*lines.columns, *added)
 
 
+def enrich_in_place(
+    lines: DataFrame, promoted: DataFrame, scans: DataFrame, programme: Programme
+) -> DataFrame:
+    """What `enrich` gives, for tables that are already partitioned and sorted by line key.
+
+    They are grouped and merged on just that key, so none of them is shuffled or held in memory.
+    """
+    picked = [*_any_of("in_pos", "has_evidence"), F.max("figures").alias("figures")]
+    scanned = _till_marks(scans, programme).groupBy(LINE_KEY).agg(*picked)
+    merged = lines.join(promoted.hint("merge"), LINE_KEY, "left")
+    return merged.join(scanned.hint("merge"), LINE_KEY, "left").select(*lines.columns, *_facts())
+
+
 def key_flags(
     sales: DataFrame, scans: DataFrame, inactive: DataFrame, programme: Programme
 ) -> DataFrame:

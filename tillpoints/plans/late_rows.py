@@ -23,19 +23,20 @@ FEEDS = ("sales_lines", "pos_lines")
 _MEASURES = {"points_accrued": MILLI, "points_redeemed": "bigint", "discount_net": MILLI}
 
 
-def _is_late(cutoff: datetime) -> Column:
+def is_late(cutoff: datetime) -> Column:
+    """True on the feed rows that were loaded at or after a shop time."""
     return F.col("loaded_at") >= F.lit(cutoff.isoformat()).cast("timestamp_ntz")
 
 
 def as_of(inputs: Inputs, cutoff: datetime) -> Inputs:
     """The inputs as they stood at a shop time. Rows without a load time count as on time."""
-    on_time = F.col("loaded_at").isNull() | ~_is_late(cutoff)
+    on_time = F.col("loaded_at").isNull() | ~is_late(cutoff)
     return inputs.replacing(**{feed: inputs.raw(feed).where(on_time) for feed in FEEDS})
 
 
 def touched_days(inputs: Inputs, cutoff: datetime) -> list[int]:
     """The calendar days for which either feed has received rows since the cut-off."""
-    late = stack(*(inputs.raw(feed).where(_is_late(cutoff)).select("day") for feed in FEEDS))
+    late = stack(*(inputs.raw(feed).where(is_late(cutoff)).select("day") for feed in FEEDS))
     return sorted(row.day for row in on_calendar(late, inputs.raw("calendar")).distinct().collect())
 
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoints.functions.days import month_of
+from tillpoints.functions.days import day_of, month_of
 from tillpoints.functions.money import MILLI, MONEY
 from tillpoints.operators import diagnostics, reconcile, redemption
 from tillpoints.operators.joins import stack
@@ -24,6 +24,7 @@ from tillpoints.plans.balances import BalanceBook
 from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.plans.dimensions import add_missing_products
 from tillpoints.plans.erasure import erase_absent_members
+from tillpoints.plans.line_store import LineStore
 from tillpoints.plans.month_end import close_month_end
 from tillpoints.plans.repair import repair_double_loads
 from tillpoints.plans.trace import trace_tickets
@@ -237,6 +238,20 @@ def enriched_lines(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def late_scan_updates(spark: SparkSession, data: Data) -> DataFrame:
+    """Store the lines with the scans loaded on their own day, add the rest, and list the changes.
+
+    It shows which lines a close at midnight would get wrong. No stored line is shuffled again.
+    """
+    plan = ClosePlan.of(spark, data)
+    is_late = F.coalesce(day_of(F.col("loaded_at")) > F.col("day"), F.lit(False))
+    on_time = plan.inputs.replacing(pos_lines=plan.inputs.raw("pos_lines").where(~is_late))
+    early = ClosePlan(on_time, plan.scope, plan.programme)
+    store = LineStore.create(early, new_folder(spark, "lines"))
+    store.add_scans(plan.scans.where(is_late), batch=1)
+    return store.changes(batch=1)
+
+
 def reconciliation_flags(spark: SparkSession, data: Data) -> DataFrame:
     """For every candidate redemption, the feeds and promotions that know it."""
     return reconcile.redemption_candidates(ClosePlan.of(spark, data).key_flags)

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark then skips the sort of a bucket that is one sorted file.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Streaming state grows with the number of members, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -36,6 +36,13 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that there is a folder at the path, and return its full address."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Leave an empty file at the path."""
     file_system, location = _locate(spark, path)

@@ -78,6 +78,39 @@ SNAPSHOT = schema_of(
     has_evidence=INT,
 )
 
+TICKET_LINES = schema_of(
+    day=INT,
+    chain_code=TEXT,
+    store_code=TEXT,
+    ticket_id=TEXT,
+    customer_id=TEXT,
+    customer_type=INT,
+    card_number=TEXT,
+    ticket_total=AMOUNT,
+    product_code=TEXT,
+    month=INT,
+    gross=AMOUNT,
+    net=AMOUNT,
+    margin=AMOUNT,
+    quantity=THOUSANDTHS,
+    discount=AMOUNT,
+    loyalty_discount=AMOUNT,
+    net_identified=AMOUNT,
+    ticket_points=LONG,
+    gross_share=T.DoubleType(),
+    points_earned=T.DoubleType(),
+)
+
+PROMOTED_KEYS = schema_of(
+    chain_code=TEXT,
+    day=INT,
+    ticket_id=TEXT,
+    product_code=TEXT,
+    is_loyalty_promo=INT,
+    is_campaign=INT,
+    campaign_discount=AMOUNT,
+)
+
 _ENTRY = {
     "day": INT,
     "month": INT,
