@@ -10,6 +10,7 @@ from tillpoints.scope import Scope
 from tillpoints.session import build_session, local_session
 from tillpoints.sources.inputs import Inputs, Source
 from tillpoints.sources.intake import Intake
+from tillpoints.sources.store_feed import StoreFeed
 from tillpoints.sources.tables import Warehouse
 
 __all__ = [
@@ -23,6 +24,7 @@ __all__ = [
     "Programme",
     "Scope",
     "Source",
+    "StoreFeed",
     "Warehouse",
     "build_session",
     "close_days",

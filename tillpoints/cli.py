@@ -25,6 +25,7 @@ from tillpoints.session import build_session
 from tillpoints.sources import files, schemas
 from tillpoints.sources.inputs import Inputs, MissingSourceError, Source
 from tillpoints.sources.intake import Intake
+from tillpoints.sources.store_feed import StoreFeed
 from tillpoints.sources.tables import Warehouse
 from tillpoints.streaming import ledger_jobs, sales_jobs, till_jobs
 
@@ -154,6 +155,11 @@ def _take_in(args: Namespace) -> DataFrame:
     return summary.where(summary.delivery == args.delivery).orderBy("file", "status")
 
 
+def _file_by_store(args: Namespace) -> None:
+    """Add the till feed to a folder per store, of which a close reads only its own chains'."""
+    StoreFeed(args.spark, args.folder).append(_inputs(args).raw("pos_lines"), args.daily)
+
+
 def _validate(args: Namespace) -> DataFrame:
     """Split a feed into accepted and quarantined rows."""
     inputs = _inputs(args)
@@ -259,6 +265,10 @@ def _parser() -> ArgumentParser:
     taking.add_argument("--delivery", required=True, help="name under which these files count")
     taking.add_argument("--max-bad-share", type=float, default=1.0, help="refuse them beyond this")
 
+    filing = command("file-by-store", _file_by_store, reading)
+    filing.add_argument("--folder", required=True, help="folder that keeps the till feed")
+    filing.add_argument("--daily", action="store_true", help="give each day folders of its own")
+
     validating = command("validate", _validate, reading)
     validating.add_argument("feed", choices=late_rows.FEEDS)
     validating.add_argument("--folder", required=True, help="folder of the two resulting tables")

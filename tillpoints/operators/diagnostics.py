@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.functions import rules
-from tillpoints.functions.codes import line_key_text
+from tillpoints.functions.codes import is_set, line_key_text
 from tillpoints.functions.days import month_of, ticket_day
-from tillpoints.functions.money import MILLI, MONEY, or_zero, rounded_ratio
+from tillpoints.functions.money import MILLI, MONEY, or_zero, rounded_ratio, total
 from tillpoints.operators.joins import flag_matches, lookup, on_calendar
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET, TICKET_LINE
 from tillpoints.operators.redemption import is_redeemed
@@ -66,6 +66,15 @@ def printed_ticket_points(snapshot: DataFrame, active_sales: DataFrame) -> DataF
     return lookup(printed, sold, TICKET, "left_semi").select(columns)
 
 
+def till_traffic(scans: DataFrame) -> DataFrame:
+    """Per store and day: the scans as sent, those that show a redemption, and the points spent."""
+    return scans.groupBy("chain_code", "store_code", "day").agg(
+        F.count("*").alias("scan_count"),
+        F.count_if(is_set("has_evidence")).alias("redeeming_scans"),
+        total("points_spent").alias("points_spent"),
+    )
+
+
 def _ticket_measures(programme: Programme) -> list[Column]:
     net = F.sum("net").cast(MONEY)
     return [

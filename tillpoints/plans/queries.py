@@ -31,6 +31,7 @@ from tillpoints.plans.trace import trace_tickets
 from tillpoints.scope import Scope
 from tillpoints.session import literal_rows, materialize, new_folder, run_together
 from tillpoints.sources import schemas
+from tillpoints.sources.store_feed import StoreFeed
 from tillpoints.sources.tables import Table, Warehouse
 
 
@@ -50,6 +51,16 @@ def pos_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     return close.store_snapshot(ClosePlan.of(spark, data), _new_warehouse(spark))
 
 
+def chain_till_traffic(spark: SparkSession, data: Data) -> DataFrame:
+    """File the till feed by store, then total each chain's scans from its own folders alone."""
+    plan, feed = ClosePlan.of(spark, data), StoreFeed(spark, new_folder(spark, "tills"))
+    feed.append(plan.inputs.raw("pos_lines"))
+    inputs = plan.inputs.replacing(pos_lines=feed.read())
+    scopes = (replace(plan.scope, chain_codes=(code,)) for code in plan.scope.chain_codes)
+    scans = stack(*(ClosePlan(inputs, scope, plan.programme).scans for scope in scopes))
+    return diagnostics.till_traffic(scans)
+
+
 def points_accrual(spark: SparkSession, data: Data) -> DataFrame:
     """Store the points that each product of each ticket earned."""
     stored = close.store_accrual(ClosePlan.of(spark, data), _new_warehouse(spark))

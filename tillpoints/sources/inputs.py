@@ -15,6 +15,7 @@ from tillpoints.functions.codes import may_be_any, unpadded
 from tillpoints.scope import Scope
 from tillpoints.sources import files, schemas
 from tillpoints.sources.intake import Intake
+from tillpoints.sources.store_feed import StoreFeed
 from tillpoints.sources.text_files import CsvFiles, JsonFiles
 
 _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
@@ -31,7 +32,8 @@ class Source:
     Attributes:
         location: A path, or a catalog name if the format is ``table``. Formats that are
             addressed by options alone, such as ``jdbc``, need none.
-        format: ``table``, ``intake`` for the folder of an `Intake`, or any format that Spark reads.
+        format: ``table``, any format that Spark reads, ``intake`` for the folder of an `Intake`, or
+            ``by_store`` for that of a `StoreFeed`.
         options: Reader and writer options, which override the library's own.
         escaped: The CSV is in the library's own form, with escapes for line breaks, in which tasks
             can share a file. Standard CSV gets one task per file.
@@ -83,6 +85,8 @@ class Source:
             return self._text_files.read(spark, schema, name)
         if self.format == "table":
             return spark.read.table(self.location)
+        if self.format == "by_store":
+            return StoreFeed(spark, self.location).read()
         if self.format == "intake":
             intake = Intake(spark, self.location, name)
             if not files.exists(spark, intake.path):
