@@ -1,7 +1,8 @@
 """DuckDB statements that say independently what the queries return.
 
 Each package keeps them in its ``sql`` folder, one SELECT per file. A file that builds on others
-names them in a line ``-- uses: a, b`` and refers to them like tables.
+names them in a line ``-- uses: a, b`` and refers to them like tables. To run another on inputs of
+its own making, it writes ``{name}`` for that one's whole statement.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_NESTED = re.compile(r"\{([a-z_]+)\}")
 
 
 @cache
@@ -35,4 +37,5 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """The named SELECT with all that it builds on, to be run over views of the input tables."""
     parts = [f"{part} AS (\n{_selects()[part]})" for part in [*_needs(name), name]]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    whole = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return _NESTED.sub(lambda nested: statement(nested[1]), whole)

@@ -60,8 +60,9 @@ def _sources_file(path: str) -> dict[str, Source]:
 
 def _inputs(args: Namespace) -> Inputs:
     if args.inputs is None:
-        return Inputs(args.spark, args.sources)
-    return Inputs.from_folder(args.spark, args.inputs).replacing(**args.sources)
+        return Inputs(args.spark, args.sources, programme=args.programme)
+    in_folder = Inputs.from_folder(args.spark, args.inputs)
+    return in_folder.replacing(**args.sources).under(args.programme)
 
 
 def _warehouse(args: Namespace) -> Warehouse:

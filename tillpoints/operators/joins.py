@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoints.functions.collation import CASELESS_TEXT, folded
 from tillpoints.functions.money import or_zero, total
 from tillpoints.session import materialize
 
@@ -76,7 +77,9 @@ def for_lookup(table: DataFrame) -> DataFrame:
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A 64-bit hash of some columns of ``rows``, the same for all keys that compare as equal."""
-    return F.xxhash64(*keys)
+    # Spark hashes a text's bytes whatever its collation.
+    caseless = {name for name, kind in rows.dtypes if kind == CASELESS_TEXT}
+    return F.xxhash64(*(folded(F.col(key)) if key in caseless else key for key in keys))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

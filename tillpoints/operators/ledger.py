@@ -30,11 +30,13 @@ def _surrogate_keys(dimension: DataFrame, code: str, key: str) -> DataFrame:
 def with_surrogate_keys(rows: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Add ``store_key`` and ``product_key`` without losing or repeating a row.
 
-    An unknown code gives a null key, and a code with several keys takes the largest.
+    An unknown code gives a null key, and a code with several keys takes the largest. Codes are
+    compared under the dimensions' collation.
     """
     stores = _surrogate_keys(dim_store, "store_code", "store_key")
     products = _surrogate_keys(dim_product, "product_code", "product_key")
-    rows = rows.withColumns({code: F.rtrim(code) for code in ("store_code", "product_code")})
+    kinds = dict([stores.dtypes[0], products.dtypes[0]])
+    rows = rows.withColumns({code: F.rtrim(code).cast(kind) for code, kind in kinds.items()})
     return lookup_stores(lookup_dimension(rows, products, "product_code"), stores, "store_code")
 
 

@@ -54,7 +54,7 @@ class Backfill:
             raise ValueError("days_per_piece must be at least 1")
         if scope.chain_days is not None:
             raise ValueError("a backfill takes a range of days, not a list of them")
-        self.inputs = inputs
+        self.inputs = inputs.under(programme)
         self.warehouse = warehouse
         self.scope = scope
         self.days_per_piece = days_per_piece

@@ -137,9 +137,10 @@ def load_fact(
     """The second half of a close: replace the scope's calendar days in the fact.
 
     The rows come from the warehouse's own ledger, unless ``entries`` is one kept elsewhere.
+    Give the inputs `Inputs.under` the programme if that ignores case.
     """
     log.info("loading the fact for %s", scope)
-    fact, dimensions = warehouse.fact, (inputs.raw("dim_store"), inputs.raw("dim_product"))
+    fact, dimensions = warehouse.fact, (inputs.clean("dim_store"), inputs.clean("dim_product"))
     if entries is None:
         entries = warehouse.ledger.read_days(scope)
         # With broadcast dimensions the rows keep the ledger's layout, and need no shuffle at all.

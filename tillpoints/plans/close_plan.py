@@ -9,7 +9,8 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoints.functions.codes import is_set, may_be_any, unpadded
+from tillpoints.functions.codes import is_set
+from tillpoints.functions.collation import may_be_any
 from tillpoints.operators import ledger, reconcile, redemption, sales, till
 from tillpoints.operators.audit import Audit
 from tillpoints.operators.joins import for_lookup, on_calendar, stack
@@ -47,7 +48,7 @@ class ClosePlan:
     def __init__(
         self, inputs: Inputs, scope: Scope | None = None, programme: Programme = DEFAULT_PROGRAMME
     ) -> None:
-        self.inputs = inputs
+        self.inputs = inputs.under(programme)
         self.scope = scope or programme.scope()
         self.programme = programme
         self._tables: dict[str, DataFrame | KeySet] = {}
@@ -83,8 +84,8 @@ class ClosePlan:
 
     def _sales_where(self, as_stored: Column) -> DataFrame:
         """Tests of the stored values reach the files, where tests of trimmed ones do not."""
-        in_chains = may_be_any("chain_code", self.scope.chain_codes)
-        feed = unpadded(self.inputs.raw("sales_lines").where(in_chains & as_stored))
+        in_chains = may_be_any("chain_code", self.scope.chain_codes, self.programme)
+        feed = self.inputs.cleaned(self.inputs.raw("sales_lines").where(in_chains & as_stored))
         return on_calendar(feed.where(self.scope.row_filter()), self.days)
 
     @_table
@@ -142,8 +143,8 @@ class ClosePlan:
     @_table
     def campaign_discounts(self) -> DataFrame:
         """The campaign discount per line key."""
-        promoted = may_be_any("promo_code", self.programme.campaign_promos)
-        listed = may_be_any("product_code", self.programme.campaign_products)
+        promoted = may_be_any("promo_code", self.programme.campaign_promos, self.programme)
+        listed = may_be_any("product_code", self.programme.campaign_products, self.programme)
         return sales.campaign_discounts(self._sales_where(promoted & listed), self.programme)
 
     @_table

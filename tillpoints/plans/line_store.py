@@ -37,6 +37,8 @@ class LineStore:
     def __init__(
         self, spark: SparkSession, folder: str, buckets: int, programme: Programme
     ) -> None:
+        if programme.ignore_case:
+            raise ValueError("buckets go by exact keys, so stored lines cannot ignore case")
         self.path, self.programme = f"{folder}/buckets={buckets}", programme
 
         def table(name: str, schema: StructType) -> BucketedTable:

@@ -21,6 +21,7 @@ from tillpoints.operators.keys import CHAIN_DAY, TICKET_LINE
 from tillpoints.plans import close, late_rows
 from tillpoints.plans.backfill import Backfill, MonthlyBackfill
 from tillpoints.plans.balances import BalanceBook
+from tillpoints.plans.case_impact import compare_collations
 from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.plans.dimensions import add_missing_products
 from tillpoints.plans.erasure import erase_absent_members
@@ -79,6 +80,11 @@ def strict_evidence_redemption(spark: SparkSession, data: Data) -> DataFrame:
     return ClosePlan(plan.inputs, plan.scope, strict).redemption
 
 
+def collation_impact(spark: SparkSession, data: Data) -> DataFrame:
+    """Close with codes compared exactly and regardless of case, and total both ledgers by day."""
+    return compare_collations(ClosePlan.of(spark, data), new_folder(spark, "warehouses"))
+
+
 def ledger_append(
     spark: SparkSession, data: Data, rerun: tuple[str, int, int] = ("BETA", 20240228, 20240312)
 ) -> DataFrame:

@@ -100,7 +100,7 @@ def repair_fact(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """
     calendar, fact = inputs.raw("calendar"), warehouse.fact
     entries = on_calendar(warehouse.ledger.read(), calendar)
-    expected = fact_rows(entries, inputs.raw("dim_store"), inputs.raw("dim_product"))
+    expected = fact_rows(entries, inputs.clean("dim_store"), inputs.clean("dim_product"))
     drift = materialize(fact_drift(expected, fact.read()))
     differing = drift.where((F.col("missing_rows") > 0) | (F.col("surplus_rows") > 0))
     scope = fact.days_of(on_calendar(differing, calendar, "day_key"))

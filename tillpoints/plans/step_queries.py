@@ -217,12 +217,12 @@ def ledger_entries(spark: SparkSession, data: Data) -> DataFrame:
 def fact_rows(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run: the rows that a close would load into the fact."""
     plan = ClosePlan.of(spark, data)
-    return ledger.fact_rows(plan.ledger, *map(plan.inputs.raw, ("dim_store", "dim_product")))
+    return ledger.fact_rows(plan.ledger, *map(plan.inputs.clean, ("dim_store", "dim_product")))
 
 
 def surrogate_keys_used(spark: SparkSession, data: Data) -> DataFrame:
     """Each store and product sold together, with the keys that the fact gets for them."""
     plan = ClosePlan.of(spark, data)
     sold = plan.sales.select("store_code", "product_code").distinct()
-    keyed = ledger.with_surrogate_keys(sold, *map(plan.inputs.raw, ("dim_store", "dim_product")))
+    keyed = ledger.with_surrogate_keys(sold, *map(plan.inputs.clean, ("dim_store", "dim_product")))
     return keyed.select(*sold.columns, "store_key", "product_key")

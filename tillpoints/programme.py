@@ -40,6 +40,8 @@ class Programme:
         missing_store_code: Legacy store code to use when a till sends none.
         require_till_evidence: Accept a redemption only if the till shows the loyalty promotion
             or spent points, rather than any scan of the product on that ticket.
+        ignore_case: Take codes and names that differ only in case for equal, wherever the feeds
+            and masters are compared. Which of their spellings is stored is then open.
     """
 
     chains: tuple[Chain, ...] = (Chain("ALPHA", "01", 1), Chain("BETA", "02", 2))
@@ -55,6 +57,7 @@ class Programme:
     store_code_remap: Mapping[str, str] = field(default_factory=lambda: {"I01": "I02"})
     missing_store_code: str = "0"
     require_till_evidence: bool = False
+    ignore_case: bool = False
 
     def __post_init__(self) -> None:
         if not self.chains:
@@ -79,8 +82,9 @@ class Programme:
 
     def chain(self, name: str) -> Chain:
         """Find a chain by name. A misspelt name must not close some other chain, so it fails."""
+        spelled = str.lower if self.ignore_case else str
         for chain in self.chains:
-            if chain.name == name.rstrip(" "):
+            if spelled(chain.name) == spelled(name.rstrip(" ")):
                 return chain
         known = ", ".join(chain.name for chain in self.chains)
         raise ValueError(f"unknown chain {name!r}; the programme has {known}")

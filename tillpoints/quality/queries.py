@@ -104,7 +104,7 @@ def discount_outcomes(spark: SparkSession, data: Data) -> DataFrame:
 def fact_key_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger's store and product codes that the dimensions lack, with their entries."""
     inputs = ClosePlan.of(spark, data).inputs
-    tables = map(inputs.raw, ("ledger_history", "dim_store", "dim_product"))
+    tables = map(inputs.clean, ("ledger_history", "dim_store", "dim_product"))
     return close_variances.fact_key_gaps(*tables)
 
 

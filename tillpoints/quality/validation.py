@@ -8,10 +8,12 @@ from pyspark.sql.types import StructField, StructType
 
 from tillpoints.functions import rules
 from tillpoints.functions.codes import is_filled, is_set, unpadded
+from tillpoints.functions.collation import collated
 from tillpoints.functions.days import clock_minute
 from tillpoints.operators.copies import subtract_rows
 from tillpoints.operators.joins import (
     flag_listed,
+    key_hash,
     lookup,
     lookup_stores,
     measured,
@@ -47,9 +49,13 @@ class FeedTables:
         return stored.groupBy("day", "status").agg(F.count("*").alias("line_count"), *measures)
 
 
-def _prepared(feed: DataFrame, calendar: DataFrame) -> DataFrame:
+def _cleaned(rows: DataFrame, programme: Programme) -> DataFrame:
+    return collated(unpadded(rows), programme)
+
+
+def _prepared(feed: DataFrame, calendar: DataFrame, programme: Programme) -> DataFrame:
     """The unpadded feed, with each row as ``received`` and its ``calendar_day``, if any."""
-    rows = unpadded(feed.withColumn("received", F.struct("*")))
+    rows = _cleaned(feed.withColumn("received", F.struct("*")), programme)
     return on_calendar(rows, calendar, how="left")
 
 
@@ -61,8 +67,8 @@ def validate_sales(
     programme: Programme,
 ) -> None:
     """Quarantine the sales rows that a close would silently drop or misbook."""
-    rows = _prepared(sales_lines, calendar)
-    rows = flag_listed(rows, unpadded(products), "product_code", "known_product")
+    rows = _prepared(sales_lines, calendar, programme)
+    rows = flag_listed(rows, _cleaned(products, programme), "product_code", "known_product")
     dash = F.lit("-")
     ticket_start = F.concat("store_code", dash, F.col("day").cast("string"), dash)
     status = _status_unless(
@@ -88,10 +94,10 @@ def validate_pos(
     Of the rows that differ only in load time and padding, the first to arrive is accepted. A
     count per content hash finds the few rows that may have such twins; only those are compared.
     """
-    rows = _prepared(pos_lines, calendar).withColumn("mapped_code", rules.remapped_store(programme))
-    legacy_codes = stores.groupBy(F.rtrim("legacy_store_code").alias("mapped_code")).agg(
-        F.count("*").alias("stores")
-    )
+    rows = _prepared(pos_lines, calendar, programme)
+    rows = rows.withColumn("mapped_code", rules.remapped_store(programme))
+    by_code = _cleaned(stores, programme).groupBy(F.col("legacy_store_code").alias("mapped_code"))
+    legacy_codes = by_code.agg(F.count("*").alias("stores"))
     status = _status_unless(
         bad_day=F.isnotnull("calendar_day"),
         blank_product=is_filled("product_code"),
@@ -101,7 +107,7 @@ def validate_pos(
     )
     content = pos_lines.drop("loaded_at").columns
     checked = lookup_stores(rows, legacy_codes, "mapped_code").select(
-        "received", status, F.xxhash64(*content).alias("content_hash")
+        "received", status, key_hash(rows, content).alias("content_hash")
     )
 
     is_sound = F.col("status") == ACCEPTED
@@ -110,10 +116,10 @@ def validate_pos(
     may_repeat = is_sound & F.col("count").isNotNull()
     suspects = materialize(marked.where(may_repeat).select("received.*"))
     others = marked.where(~may_repeat).select("received.*", "status")
-    target.replace(stack(others, _accept_first_arrivals(suspects)))
+    target.replace(stack(others, _accept_first_arrivals(suspects, programme)))
 
 
-def _accept_first_arrivals(rows: DataFrame) -> DataFrame:
+def _accept_first_arrivals(rows: DataFrame, programme: Programme) -> DataFrame:
     """Give each sound till row its status: accepted, or a repeat of one that is.
 
     First arrivals are found by aggregation and repeats by subtraction, so that a row resent
@@ -121,7 +127,7 @@ def _accept_first_arrivals(rows: DataFrame) -> DataFrame:
     """
     arrival = F.struct(F.isnull("loaded_at"), "loaded_at", F.struct("*").alias("received"))
     first = (
-        unpadded(rows.withColumn("arrival", arrival))
+        _cleaned(rows.withColumn("arrival", arrival), programme)
         .groupBy(rows.drop("loaded_at").columns)
         .agg(F.min("arrival").alias("arrival"))
         .select("arrival.received.*")

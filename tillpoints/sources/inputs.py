@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -11,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillpoints.functions.codes import may_be_any, unpadded
+from tillpoints.functions.codes import unpadded
+from tillpoints.functions.collation import collated, compared, may_be_any
+from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
 from tillpoints.sources import files, schemas
 from tillpoints.sources.intake import Intake
@@ -116,8 +119,10 @@ class Inputs:
         spark: SparkSession,
         places: Mapping[str, Source | DataFrame],
         filters: Mapping[str, Column] | None = None,
+        programme: Programme = DEFAULT_PROGRAMME,
     ) -> None:
         self.spark = spark
+        self._programme = programme
         self._places = dict(places)
         self._filters = dict(filters or {})
         self._opened: dict[str, DataFrame] = {}
@@ -129,7 +134,14 @@ class Inputs:
 
     def replacing(self, **places: Source | DataFrame) -> Inputs:
         """The same inputs, with some of them taken from elsewhere."""
-        return Inputs(self.spark, self._places | self._opened | places, self._filters)
+        merged = self._places | self._opened | places
+        return Inputs(self.spark, merged, self._filters, self._programme)
+
+    def under(self, programme: Programme) -> Inputs:
+        """The same inputs, whose `clean` texts compare as a programme says."""
+        same = copy(self)
+        same._programme = programme
+        return same
 
     def within(self, scope: Scope, any_chain: bool = False) -> Inputs:
         """The same inputs, with both feeds and the ledger cut down to a scope's days and chains.
@@ -137,11 +149,12 @@ class Inputs:
         With ``any_chain`` only the days count, so rows of unknown chains stay too.
         """
         days, codes = scope.day_filter(), list(scope.chain_codes)
-        chains = may_be_any("chain_code", codes) & F.rtrim("chain_code").isin(codes)
+        code = compared(F.rtrim("chain_code"), self._programme)
+        chains = may_be_any("chain_code", codes, self._programme) & code.isin(codes)
         rows = days if any_chain else days & chains
         filters = {"pos_lines": days, "sales_lines": rows, "ledger_history": rows}
         both = {name: kept & self._filters.get(name, True) for name, kept in filters.items()}
-        return Inputs(self.spark, self._places, self._filters | both)
+        return Inputs(self.spark, self._places, self._filters | both, self._programme)
 
     def place(self, name: str) -> Source | DataFrame:
         """Where an input is kept."""
@@ -161,5 +174,9 @@ class Inputs:
         return self._opened[name]
 
     def clean(self, name: str) -> DataFrame:
-        """An input whose text has lost its trailing spaces."""
-        return unpadded(self.raw(name))
+        """An input, `cleaned`."""
+        return self.cleaned(self.raw(name))
+
+    def cleaned(self, rows: DataFrame) -> DataFrame:
+        """Rows whose texts have lost their trailing spaces, and compare as the programme says."""
+        return collated(unpadded(rows), self._programme)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillpoints.functions.collation import uncollated
 from tillpoints.scope import ChainDay, Scope
 from tillpoints.session import literal_rows
 from tillpoints.sources import files, schemas
@@ -46,7 +47,7 @@ class Table:
         return reader.parquet(*folders).select(self.schema.names)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        return schemas.require_exactly(rows, self.schema, self.path)
+        return schemas.require_exactly(uncollated(rows), self.schema, self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._checked(rows).write.format("parquet")

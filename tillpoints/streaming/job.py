@@ -32,6 +32,8 @@ class StreamJob(ABC):
     shift_hours: ClassVar[int] = 6
 
     def __init__(self, inputs: Inputs, folder: str, programme: Programme = DEFAULT_PROGRAMME):
+        if programme.ignore_case:
+            raise ValueError("a stream keeps its state by exact keys, so it cannot ignore case")
         self.spark = inputs.spark
         self.inputs = inputs
         self.folder = folder
