@@ -132,3 +132,29 @@ def test_ninety_days_away_erase_a_member_and_eighty_nine_do_not(spark, tmp_path)
     written = data_files(tmp_path)
     assert spared <= written and not any(b"due" in path.read_bytes() for path in written)
     assert not erase_absent_members(ledger).chain_days and data_files(tmp_path) == written
+
+
+@pytest.mark.parametrize(
+    "job, customers",
+    [(erase_absent_members, ["B", "B", None, None]), (repair_double_loads, ["A", "B"])],
+)
+def test_a_stop_after_the_old_files_are_gone_loses_no_row(
+    spark, tmp_path, monkeypatch, job, customers
+):
+    def clear_and_stop(table, rows):
+        nothing = rows.limit(0).drop("chain_code", "day")
+        nothing.write.parquet(f"{table.path}/chain_code=01/day=20230901", mode="overwrite")
+        raise ConnectionError
+
+    ledger = Warehouse(spark, str(tmp_path)).ledger
+    entries = [entry(20230901, customer) for customer in "ABAB"] + [entry(20240131, "B")]
+    ledger.append(frame(spark, "ledger_history", entries))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(type(ledger), "overwrite_days", clear_and_stop)
+        job(ledger)
+    assert ledger.read().count() == 1
+
+    job(ledger)
+    expected = [*((20230901, customer) for customer in customers), (20240131, "B")]
+    assert tuples(ledger.read(), "day", "customer_id") == expected
+    assert spark.read.parquet(f"{ledger.path}_rewrites/*/rows").count() == 0

@@ -77,6 +77,7 @@ def post_ledger(plan: ClosePlan, warehouse: Warehouse, *, append: bool = False)
     """The first half of a close: store its working tables, ledger entries and audit totals."""
     spark = warehouse.spark
     run_together(spark, *(partial(plan.inputs.raw, name) for name in CLOSE_INPUTS))
+    warehouse.ledger.finish_rewrite()
 
     log.info("storing the snapshot, accrual and redemption of %s", plan.scope)
     with caching() as keep:

@@ -24,6 +24,7 @@ def erase_absent_members(ledger: DailyTable, retention_days: int = RETENTION_DAY
     """
     if retention_days < 1:
         raise ValueError("retention_days must be at least 1")
+    ledger.finish_rewrite()
     entries = ledger.read()
     days_away = day_number(entries.agg(F.max("day")).scalar()) - day_number("last_seen")
     members = entries.dropna(subset="customer_id").groupBy("customer_id")
@@ -33,5 +34,5 @@ def erase_absent_members(ledger: DailyTable, retention_days: int = RETENTION_DAY
     if scope.chain_days:
         marked = lookup(ledger.read_days(scope), due, ["customer_id"])
         kept_id = F.when(F.col("last_seen").isNull(), F.col("customer_id"))
-        ledger.overwrite_days(marked.withColumn("customer_id", kept_id).drop("last_seen"))
+        ledger.rewrite_days(marked.withColumn("customer_id", kept_id).drop("last_seen"))
     return scope

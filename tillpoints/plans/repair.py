@@ -49,9 +49,12 @@ def load_counts(entries: DataFrame) -> DataFrame:
 def repair_double_loads(ledger: DailyTable) -> DataFrame:
     """Rewrite the chain-days that were loaded more than once, and leave the others unwritten.
 
+    A run that was stopped is finished by running it again.
+
     Returns:
         Per chain and day, its loads, its stored rows before and after, and the points removed.
     """
+    ledger.finish_rewrite()
     before = materialize(load_counts(ledger.read()))
     repeated = before.where(F.col("load_count") > 1).select(*CHAIN_DAY, "load_count")
     scope = ledger.days_of(repeated)
@@ -62,7 +65,7 @@ def repair_double_loads(ledger: DailyTable) -> DataFrame:
             .withColumn("copies", whole_quotient(F.col("copies"), F.col("load_count")))
             .drop("load_count")
         )
-        ledger.overwrite_days(expand_copies(materialize(one_load)))
+        ledger.rewrite_days(expand_copies(materialize(one_load)))
     after = ledger.read().groupBy(CHAIN_DAY).agg(
         F.count("*").alias("rows_after"), F.sum("points_accrued").alias("points_after")
     )
@@ -98,6 +101,7 @@ def repair_fact(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     Returns:
         The `fact_drift` that was found, with each day's ``rows_after`` the repair.
     """
+    warehouse.ledger.finish_rewrite()
     calendar, fact = inputs.raw("calendar"), warehouse.fact
     entries = on_calendar(warehouse.ledger.read(), calendar)
     expected = fact_rows(entries, inputs.clean("dim_store"), inputs.clean("dim_product"))

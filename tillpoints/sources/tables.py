@@ -118,6 +118,33 @@ class DailyTable(Table):
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         self._written()
 
+    def rewrite_days(self, rows: DataFrame) -> None:
+        """`overwrite_days` with rows that are drawn from those very days, and exist nowhere else.
+
+        They are staged beside the table first. If the job stops while publishing them,
+        `finish_rewrite` completes it, so call that before reading or writing the table again.
+        """
+        staged = self._staged(self._last_rewrite() + 1)
+        staged.replace(rows)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Publish the rewrite that has been staged in full but not published, if there is one."""
+        staged = self._staged(self._last_rewrite())
+        published = staged.path.removesuffix("rows") + "_PUBLISHED"
+        if files.is_complete(self.spark, staged.path) and not files.exists(self.spark, published):
+            self.overwrite_days(staged.read())
+            files.mark(self.spark, published)
+            # The staged copy would otherwise keep ids that a later erasure removes.
+            staged.replace(staged.read_folders([]))
+
+    def _last_rewrite(self) -> int:
+        numbers = files.partition_values(self.spark, f"{self.path}_rewrites", "number")
+        return max(map(int, numbers), default=0)
+
+    def _staged(self, number: int) -> Table:
+        return Table(self.spark, f"{self.path}_rewrites/number={number}/rows", self.schema)
+
     def _folder(self, chain_code: str, day: int) -> str:
         return f"{self.path}/chain_code={chain_code}/{self.day_column}={day}"
 
