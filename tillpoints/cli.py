@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tillpoints.catalog import QUERIES
 from tillpoints.plans import close, erasure, late_rows, month_end, repair
 from tillpoints.plans.backfill import Backfill, MonthlyBackfill
+from tillpoints.plans.catch_up import catch_up
 from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.plans.line_store import LineStore
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
@@ -97,6 +98,12 @@ def _backfill(args: Namespace) -> DataFrame:
     return backfill.sign_off().orderBy("chain_code", "first_day")
 
 
+def _catch_up(args: Namespace) -> DataFrame:
+    """Close each chain's days that the ledger lacks, and show them with those that have no feed."""
+    plan = ClosePlan(_inputs(args), args.programme.scope(last_day=args.last_day), args.programme)
+    return catch_up(plan, _existing_warehouse(args)).orderBy("status", "chain_code", "day")
+
+
 def _reload_late(args: Namespace) -> DataFrame:
     """Close again the days touched by feed rows loaded since a given time."""
     warehouse = _existing_warehouse(args)
@@ -136,7 +143,7 @@ def _repair_fact(args: Namespace) -> DataFrame:
 
 
 def _month_end(args: Namespace) -> DataFrame:
-    """Repair the ledger, close the days after its last one, and show each chain's account."""
+    """Repair the ledger, close the days that it lacks, and show each chain's account."""
     plan = ClosePlan(_inputs(args), args.programme.scope(last_day=args.last_day), args.programme)
     return month_end.close_month_end(plan, _existing_warehouse(args)).orderBy("chain_code", "month")
 
@@ -254,8 +261,9 @@ def _parser() -> ArgumentParser:
     command("repair", _repair, writing)
     command("repair-fact", _repair_fact, reading, writing)
 
-    ending = command("month-end", _month_end, reading, writing)
-    ending.add_argument("--to", dest="last_day", type=int, required=True, metavar="YYYYMMDD")
+    for name, run in ("catch-up", _catch_up), ("month-end", _month_end):
+        ending = command(name, run, reading, writing)
+        ending.add_argument("--to", dest="last_day", type=int, required=True, metavar="YYYYMMDD")
 
     erasing = command("erase", _erase, writing)
     erasing.add_argument("--retention-days", type=int, required=True, help="days without an entry")

@@ -64,6 +64,10 @@ class ClosePlan:
         """The plan that a ready-made query was given, or that of the folder it was given."""
         return data if isinstance(data, ClosePlan) else cls.from_folder(spark, data)
 
+    def over(self, scope: Scope) -> ClosePlan:
+        """The plan of the same inputs and programme for other chains or days."""
+        return ClosePlan(self.inputs, scope, self.programme)
+
     def chains_and_days(self) -> tuple[list[str], int, int]:
         """The scope's chain names, and its first and last calendar day; any day if it has none."""
         names = [each.name for each in self.programme.chains if each.code in self.scope.chain_codes]

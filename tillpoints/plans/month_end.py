@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +10,21 @@ from tillpoints.functions import rules
 from tillpoints.functions.days import month_from_number, month_number
 from tillpoints.functions.money import MILLI, MONEY, or_zero, total
 from tillpoints.operators.joins import stack
+from tillpoints.plans.catch_up import calendar_days, find_gaps
 from tillpoints.plans.close import load_fact, post_ledger
 from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.plans.repair import repair_double_loads
 from tillpoints.programme import Programme
+from tillpoints.scope import Scope
 from tillpoints.sources.tables import Warehouse
 
 
-def close_month_end(plan: ClosePlan, warehouse: Warehouse) -> DataFrame:
-    """Repair the stored ledger, close the plan's days after its last one, and load the fact.
+def close_month_end(plan: ClosePlan, warehouse: Warehouse, close_gaps: bool = True) -> DataFrame:
+    """Repair the stored ledger, close the plan's days that it lacks, and load the fact.
 
-    Stored days that were loaded once are left unwritten, so a second run changes nothing.
+    Those are the days after the ledger's last one and, with ``close_gaps``, the earlier ones on
+    which a lagging chain has sales but no entries. Stored days that were loaded once are left
+    unwritten, so a second run changes nothing.
 
     Returns:
         The `chain_accounts` of the ledger afterwards.
@@ -30,11 +32,12 @@ def close_month_end(plan: ClosePlan, warehouse: Warehouse) -> DataFrame:
     opening_balances = plan.inputs.raw("opening_balances")
     repair_double_loads(warehouse.ledger)
     stored = warehouse.ledger.read().where(F.col("chain_code").isin(*plan.scope.chain_codes))
-    new_days = plan.days.where(F.col("day") > or_zero(stored.agg(F.max("day")).scalar()))
-    (first_day,) = new_days.agg(F.min("day")).first()
-    if first_day is not None:
-        still_open = replace(plan.scope, first_day=first_day)
-        post_ledger(ClosePlan(plan.inputs, still_open, plan.programme), warehouse)
+    (last_stored,) = stored.agg(or_zero(F.max("day"))).first()
+    due = {(chain_code, day) for chain_code, day in calendar_days(plan) if day > last_stored}
+    if close_gaps:
+        due |= {gap for gap, is_fed in find_gaps(plan, warehouse.ledger).items() if is_fed}
+    if due:
+        post_ledger(plan.over(Scope.of(due)), warehouse)
     load_fact(plan.inputs, warehouse, plan.scope)
     return chain_accounts(warehouse.ledger.read(), opening_balances, plan.programme)
 

@@ -22,6 +22,7 @@ from tillpoints.plans import close, late_rows
 from tillpoints.plans.backfill import Backfill, MonthlyBackfill
 from tillpoints.plans.balances import BalanceBook
 from tillpoints.plans.case_impact import compare_collations
+from tillpoints.plans.catch_up import calendar_days, catch_up
 from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.plans.dimensions import add_missing_products
 from tillpoints.plans.erasure import erase_absent_members
@@ -151,6 +152,31 @@ def close_restart(spark: SparkSession, data: Data, days_per_piece: int = 731) ->
     return warehouse.fact.read()
 
 
+def close_catch_up(
+    spark: SparkSession,
+    data: Data,
+    earlier: tuple[tuple[str, int, int], ...] = (
+        ("ALPHA", 20240201, 20240320),
+        ("BETA", 20240201, 20240210),
+        ("BETA", 20240215, 20240229),
+    ),
+    last_day: int = 20240331,
+) -> DataFrame:
+    """Store the history and some uneven closes, then find, close and report what is missing."""
+    plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
+    history = plan.inputs.raw("ledger_history")
+    run_together(
+        spark,
+        partial(warehouse.ledger.append, history),
+        partial(close.load_fact, plan.inputs, warehouse, plan.scope, history),
+    )
+    closes = (calendar_days(plan.over(plan.programme.scope(*days))) for days in earlier)
+    if closed := set().union(*closes):
+        close.run_close(plan.over(Scope.of(closed)), warehouse)
+    until_then = replace(plan.scope, last_day=plan.scope.last_day or last_day)
+    return catch_up(plan.over(until_then), warehouse)
+
+
 def backfill_signoff(spark: SparkSession, data: Data) -> DataFrame:
     """Backfill month by month, close the first piece again, and return the stored totals."""
     plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
