@@ -15,6 +15,7 @@ from tests.building import entry, frame, tuples
 from tests.comparing import assert_same_rows
 from tillpoints import Inputs, Programme
 from tillpoints.analytics import oversight, points, sketches
+from tillpoints.analytics.breakage import breakage_curve
 
 
 def ordinal(day: int) -> int:
@@ -52,6 +53,19 @@ def test_expiry_equals_a_replay_of_the_lots(spark, odd_folder, lifetime):
     assert {row[0]: row[1:] for row in points.points_expiry(ledger, lifetime).collect()} == expected
 
 
+def test_a_worked_breakage_curve(spark):
+    # The first member overspends before earning, and again once both lots are gone. The second's
+    # points are a day old at the end, so they say nothing about later ages.
+    first = {1: -7, 2: 10, 3: 10, 4: -15, 5: -50, 6: 20}
+    entries = [entry(20240100 + day, "A", points_accrued=change) for day, change in first.items()]
+    entries += [entry(20240105, "B", points_accrued=30)] * 2 + [entry(20240101, None)]
+    assert tuples(breakage_curve(frame(spark, "ledger_history", entries))) == [
+        (0, "70.000", "0.000", 1),
+        (1, "50.000", "5.000", 0.9),
+        (2, "15.000", "15.000", 0),
+    ]
+
+
 def test_a_lot_expires_on_its_ninetieth_day(spark):
     entries = [entry(20240101, member, points_accrued=10) for member in ("early", "late")]
     entries += [entry(20240330, "early", points_redeemed=4)]

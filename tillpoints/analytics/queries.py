@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillpoints.analytics import members, oversight, points, sketches, trading
 from tillpoints.analytics.baskets import Baskets
+from tillpoints.analytics.breakage import breakage_curve
 from tillpoints.functions import rules
 from tillpoints.operators.joins import on_calendar
 from tillpoints.plans.close_plan import ClosePlan, Data
@@ -53,6 +54,11 @@ def points_aging(spark: SparkSession, data: Data) -> DataFrame:
     return points.points_aging(_ledger(spark, data))
 
 
+def points_breakage_curve(spark: SparkSession, data: Data) -> DataFrame:
+    """The share of points still unused at each age, allowing for those too young to judge."""
+    return breakage_curve(_ledger(spark, data))
+
+
 def overdrawn_spells(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a member had spent more points than the ledger shows them earning."""
     return points.overdrawn_spells(_ledger(spark, data))
