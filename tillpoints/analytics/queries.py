@@ -117,6 +117,12 @@ def promotion_margins(spark: SparkSession, data: Data) -> DataFrame:
     return trading.promotion_margins(plan.sales, plan.programme)
 
 
+def redemption_baskets(spark: SparkSession, data: Data) -> DataFrame:
+    """What else is sold, and at what margin, on the tickets that have the loyalty promotion."""
+    plan = ClosePlan.of(spark, data)
+    return trading.redemption_baskets(plan.sales, plan.programme)
+
+
 def basket_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """The products that share three or more baskets, with their lift."""
     return Baskets(_all_sales(spark, data)).pairs()

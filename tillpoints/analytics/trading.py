@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoints.analytics.history import overall, point_sums
@@ -14,7 +14,8 @@ from tillpoints.functions.codes import unpadded
 from tillpoints.functions.days import day_number, month_of
 from tillpoints.functions.money import MILLI, MONEY, share, total, whole_quotient
 from tillpoints.operators.joins import lookup_dimension, lookup_stores
-from tillpoints.operators.keys import TICKET
+from tillpoints.operators.key_sets import KeySet
+from tillpoints.operators.keys import CHAIN_DAY, TICKET
 from tillpoints.operators.ranking import with_running_totals
 from tillpoints.programme import Programme
 
@@ -161,3 +162,25 @@ def promotion_margins(sales: DataFrame, programme: Programme) -> DataFrame:
         )
         .withColumn("margin_rate", share(F.col("margin"), F.col("net")))
     )
+
+
+def redemption_baskets(sales: DataFrame, programme: Programme) -> DataFrame:
+    """Per chain and day: the tickets with the loyalty promotion, their promoted and other sales.
+
+    It shows whether the rest of the basket pays for the reward. Such tickets are too many to
+    broadcast, so a Bloom filter keeps the lines of all others from being shuffled.
+    """
+    is_loyalty = rules.is_loyalty_promo(programme)
+    tickets = KeySet(sales.where(is_loyalty).select(TICKET).distinct(), TICKET, may_broadcast=False)
+
+    def sums(kind: str, counts: Column) -> list[Column]:
+        amounts = {f"{kind}_{name}": F.when(counts, F.col(name)) for name in ("net", "margin")}
+        totals = (total(amount, MONEY).alias(name) for name, amount in amounts.items())
+        return [F.count_if(counts).alias(f"{kind}_lines"), *totals]
+
+    by_day = tickets.matching(sales).groupBy(CHAIN_DAY)
+    return by_day.agg(
+        F.count_distinct("ticket_id").alias("tickets"),
+        *sums("loyalty", is_loyalty),
+        *sums("other", ~is_loyalty.eqNullSafe(True)),
+    )
