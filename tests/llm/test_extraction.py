@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from tests.building import tuples
 from tests.llm.corpus import pages, prose, supplied, with_clashes
-from tillpoints.llm import queries, wrappers
+from tillpoints.llm import extraction, queries, wrappers
 from tillpoints.llm.article import main_text
 from tillpoints.llm.extraction import extract_text, infer_wrappers
 from tillpoints.llm.html_tokens import tokens
@@ -189,6 +189,98 @@ def test_records_amid_the_paragraphs_belong_to_the_article():
     assert all(prose(3 + at, 3) in text for at in range(1, 3))
 
 
+def assert_extracted(page_of):
+    """Each page of a site gives all its text, but for what stands between [[ and ]]."""
+    marked = [page_of(lambda at, words=25, n=n: prose(10_000 * n + at, words), n) for n in range(8)]
+    site = [re.sub(r"\[\[|]]", "", page) for page in marked]
+    wrapper = wrappers.from_json(wrappers.to_json(wrapper_of(*site)))
+    for page, expected in zip(site, marked):
+        expected = re.sub(r"\[\[.*?]]|<[^>]*>", " ", expected, flags=re.DOTALL)
+        assert main_text(page, wrapper) == " ".join(expected.split())
+
+
+def records(number: int, record) -> str:
+    return "".join(f"<div>{record(at)}</div>" for at in range(2 + number % 3))
+
+
+ENDINGS = {
+    "related work": lambda say, _: f'<section id="related-work"><h2>Related work</h2><p>{say(3)}',
+    "social impact": lambda say, _: f'<section id="social-impact"><p>{say(3)}<p>{say(4)}</section>',
+    "text widget": lambda say, _: f'<div class="text-widget"><p>{say(3)}<p>{say(4)}</div>',
+    "steps": lambda say, n: "<section><h3>Steps</h3>"
+    + records(n, lambda at: f"<h5>{at + 1}</h5><p>{say(10 + at)}"),
+    "questions": lambda say, n: "<section><h2>FAQ</h2>"
+    + records(n, lambda at: f"<h3>{say(10 + at, 5)}?</h3><p>{say(20 + at)}"),
+    "subheading": lambda say, _: f"<h2>Ingredients</h2><ul><li>{say(3, 3)}<li>{say(4, 3)}</ul>",
+    "header row": lambda say, n: f"<table><tr><th>Name<th>Size<tr><td>{say(3, 2)}<td>{n}</table>",
+    "labelled rows": lambda say, n: f"<table><tr><td>Name<td>{say(3, 2)}<tr><td>Size<td>{n}",
+    "signed comments": lambda say, n: "[[<section><h3>Have your turn</h3>"
+    + records(n, lambda at: f"<div>{say(at, 1)}, {at + 1} May 2024</div><p>{say(10 + at)}")
+    + "]]",
+    "named comments": lambda say, _: f'[[<div class="fb-comments"><p>{say(3)}</div>]]',
+    "teasers": lambda say, n: "[[<section><h3>Read on</h3>"
+    + records(n, lambda at: f"<h4><a href=x>{say(10 + at, 4)}</a></h4><p>{say(20 + at)}")
+    + "]]",
+    "related posts": lambda say, _: f'[[<div class="related-posts"><p>{say(3)}</div>]]',
+    "related links": lambda say, _: f'[[<ul class="related-reading"><li><a href=x>{say(3)}</ul>]]',
+    "widget": lambda _, n: f'[[<div class="weather-widget"><p>Sunny, {n} degrees</div>]]',
+    "headed notice": lambda say, _: f"[[<h3>Support us</h3><div>{prose(0)}</div>]]<p>{say(3)}",
+    "closing notice": lambda *_: "[[<p>Subscribe to our letter.</p>]]",
+    "notice amid the text": lambda say, n: f"[[<p>Subscribe.</p>]]{f'<p>{say(3)}' * (1 + n % 2)}",
+}
+
+
+@pytest.mark.parametrize("ending", ENDINGS)
+def test_an_article_is_kept_whole_and_nothing_else(ending):
+    def page_of(say, number: int) -> str:
+        story = "".join(f"<p>{say(100 + at)}</p>" for at in range(2 + number % 2))
+        return f"<article><h1>{say(0, 4)}</h1>{story}{ENDINGS[ending](say, number)}</article>"
+
+    assert_extracted(page_of)
+
+
+def test_a_hinting_name_keeps_the_body_but_not_what_lies_outside():
+    def page_of(say, _) -> str:
+        body = f'<div class="text-widget"><p>{say(1)}<p>{say(2)}</div>'
+        outside = f'[[<div class="social-feed"><p>{say(3, 400)}</div>]]'
+        return f"<div><h1>{say(0, 4)}</h1>{body}</div>{outside}"
+
+    assert_extracted(page_of)
+
+
+@pytest.mark.parametrize("siblings", [10, 63, 65, 1000])
+@pytest.mark.parametrize("unit", ["<div>{}</div>", "<h2>{0}</h2><div><p>{0}</div>"])
+def test_unmarked_notices_go_among_any_number_of_siblings(siblings, unit):
+    def page_of(say, number: int) -> str:
+        units = [unit.format(say(at, 8)) for at in range(siblings + number % 3)]
+        units.insert(len(units) // 2, "[[<div><p>Please subscribe.</div>]]")
+        return f"[[<div>Our top line</div>]]{''.join(units)}[[<div>Our bottom line</div>]]"
+
+    assert_extracted(page_of)
+
+
+@pytest.mark.parametrize("depth", [10, 30, 32, 61, 62, 63, 64, 1000])
+@pytest.mark.parametrize("unclosed", ["<div>", '<div class="xa"><section>'])
+def test_unmarked_menus_and_footers_go_at_any_depth(depth, unclosed):
+    def page_of(say, number: int) -> str:
+        menu = f"<div><ul><li><a href=x>{say(1, 2)}</a><li><a href=x>{say(2, 2)}</a></ul></div>"
+        story = f"<p>{say(3)}<p>{say(4)}</p>{'<blockquote>' * (number % 2)}<p>{say(5)}"
+        footer = f"<div>{prose(0)}</div>"
+        return f"{unclosed * depth}[[{menu}]]<div><h1>{say(0, 4)}</h1>{story}</div>[[{footer}]]"
+
+    assert_extracted(page_of)
+
+
+def test_wrappers_that_are_not_broadcast_give_the_same_texts(spark, configure, monkeypatch):
+    made = [site_page(layout, n) for layout in ("no classes", "marked") for n in range(12)]
+    rows = [(at, f"https://{at // 12}.example/{at}", page) for at, (page, _) in enumerate(made)]
+    inferred = infer_wrappers(pages(spark, rows[:12]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(extraction, "_PAGES_PER_SALT", 5)
+    found = tuples(extract_text(pages(spark, rows), inferred), "page_id", "text")
+    assert found == [(at, article) for at, (_, article) in enumerate(made)]
+
+
 def test_a_lone_page_and_its_copies_keep_their_article():
     page, article = site_page("marked", 3)
     assert {main_text(page, wrapper_of(*[page] * copies)) for copies in (1, 2, 9)} == {article}

@@ -3,24 +3,31 @@
 A slot weighs the text that it has on an average page, outside links. Fixed text counts once for
 the whole site, so a template weighs next to nothing, and lists of records count little. The article
 is the innermost element that holds most of the weight, less the furniture, link lists and fixed
-parts inside it, and the comments or teasers that the template appends to it.
+parts inside it, and the comments or teasers that the template appends to it. A fixed heading stays
+if the text that it introduces does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from tillpoints.llm.html_tokens import FURNITURE_MARK, HEADINGS, Text, tokens
-from tillpoints.llm.wrappers import GROUP, TEXT, Node, align, page_wrapper
+from tillpoints.llm.html_tokens import FURNITURE_MARK, HEADINGS, HINT_MARK, Text, tokens
+from tillpoints.llm.wrappers import (
+    GROUP,
+    TEMPLATE_PAGES,
+    TEXT,
+    Node,
+    align,
+    constant_pages,
+    page_wrapper,
+)
 
 _MAIN_SHARE = 2 / 3
 _LANDMARK_SHARE = 1 / 4
 _MAX_LINK_SHARE = 2 / 3
 
-# Fixed prose on fewer pages than this is more likely a copied article than a template.
-_TEMPLATE_PAGES = 4
-
 # A repeated element with several fields is a record, such as a comment or a teaser.
 _RECORD_TAGS = frozenset(["article", "div", "li"])
 _RECORD_FACTOR = 1 / 8
@@ -32,6 +39,21 @@ _HEADLINES = ("h1", "h2")
 _LANDMARKS = frozenset(["article", "main"])
 _RUNNING_TEXT = frozenset([TEXT, "p"])
 _PROSE = HEADINGS.union(_RUNNING_TEXT, "blockquote dd dl dt li ol pre ul".split())
+_INTRODUCING = HEADINGS.union("caption dt summary th thead".split())
+
+# A text of up to this many characters is a field or a label, and not prose.
+_FIELD_CHARS = 60
+
+# What a record's short fields, or the heading over them, say if readers wrote the records.
+_SIGNED = re.compile(
+    r"\d+[./-]\d+[./-]\d+|\d\d?\W+\w*\W*(?:19|20)\d\d\b|(?<!\w)@\w|^by\s"
+    r"|\b(?:ago|yesterday|posted|reply|said|says|wrote)\b",
+    re.IGNORECASE,
+)
+_DISCUSSED = re.compile(
+    r"\b(?:comments?|discussion|feedback|reactions|readers?|replies|responses|reviews|thoughts)\b",
+    re.IGNORECASE,
+)
 
 
 class _Part(NamedTuple):
@@ -107,18 +129,36 @@ def _wraps_article(part: _Part, page_weight: float) -> bool:
     return has_story or "main" in part.tags
 
 
-def _unfurnished(part: _Part, page_weight: float, in_landmark: bool = False) -> list[_Part]:
-    """What is left of a part without furniture. A header leaves the page's own headline."""
+def _is_varying_prose(part: _Part) -> bool:
+    """Whether a part holds running text of its page's own, and neither links nor records."""
+    is_prose = part.slot_weight > _FIELD_CHARS and part.link_share < 1 - _MAX_LINK_SHARE
+    return is_prose and not _varies_only_in_records(part)
+
+
+def _unfurnished(
+    part: _Part, page_weight: float, in_landmark: bool = False, under_headline: bool = False
+) -> list[_Part]:
+    """What is left of a part without furniture. A header leaves the page's own headline.
+
+    A name that only hints at furniture is overruled by the wrapper, where that shows varying prose
+    in the article's place.
+    """
     node = part.node
-    if node.label.endswith(FURNITURE_MARK) and not _wraps_article(part, page_weight):
+    is_marked = node.label.endswith(FURNITURE_MARK)
+    if node.label.endswith(HINT_MARK):
+        is_in_place = in_landmark or under_headline or node.tag in _LANDMARKS
+        is_marked = not (is_in_place and (_is_varying_prose(part) or "h1" in part.tags))
+    if is_marked and not _wraps_article(part, page_weight):
         if "header" not in node.label:
             return []
         headlines = _headlines(part, "h1" if "h1" in part.tags else "h2")
         return [headline for headline in headlines if in_landmark or _varies(headline)]
     if not part.parts:
         return [part]
-    in_landmark = in_landmark or node.tag in _LANDMARKS
-    kept = [piece for own in part.parts for piece in _unfurnished(own, page_weight, in_landmark)]
+    in_landmark, kept = in_landmark or node.tag in _LANDMARKS, []
+    for own in part.parts:
+        kept += _unfurnished(own, page_weight, in_landmark, under_headline)
+        under_headline = under_headline or own.node.tag == "h1"
     return [_assembled(node, kept)] if kept else []
 
 
@@ -164,37 +204,73 @@ def _varies_only_in_records(part: _Part) -> bool:
     return bool(varying) and all(map(_varies_only_in_records, varying))
 
 
-def _is_thread(part: _Part) -> bool:
-    """Whether a part lists records under a heading of the template, or as articles of their own."""
+def _has_link_field(part: _Part) -> bool:
+    return part.link_share > _MAX_LINK_SHARE or any(map(_has_link_field, part.parts))
+
+
+def _is_thread(part: _Part, texts: Sequence[str]) -> bool:
+    """Whether a part lists records that show signs of being comments or teasers.
+
+    The signs are articles of their own, a heading that names a discussion, fields that sign or date
+    a record, and fields that are links. Steps, questions and the like have none of these.
+    """
     if not _varies_only_in_records(part):
         return False
     first = part.parts[0]
-    return "article" in part.tags or (first.node.tag in HEADINGS and not first.slot_weight)
+    if "article" in part.tags or first.node.tag not in HEADINGS:
+        return "article" in part.tags
+    heading, *others = (texts[position] for position in sorted(_all_blocks(part)))
+    if not _is_record(part.node, part.parts) and _DISCUSSED.search(heading):
+        return True
+    signed = [text for text in others if len(text) <= _FIELD_CHARS and _SIGNED.search(text)]
+    return not first.slot_weight and (bool(signed) or _has_link_field(part))
 
 
-def _without_threads(parts: list[_Part]) -> list[_Part]:
+def _without_threads(parts: list[_Part], texts: Sequence[str]) -> list[_Part]:
     """An article's parts, less the threads that come after its last paragraph."""
-    has_prose = [own.slot_weight and "p" in own.tags and not _is_thread(own) for own in parts]
-    last = max((at for at, found in enumerate(has_prose) if found), default=len(parts))
-    return [own for at, own in enumerate(parts) if at <= last or not _is_thread(own)]
+    is_thread = [_is_thread(own, texts) for own in parts]
+    with_prose = (at for at, own in enumerate(parts) if own.slot_weight and "p" in own.tags)
+    last = max((at for at in with_prose if not is_thread[at]), default=len(parts))
+    return [own for at, own in enumerate(parts) if at <= last or not is_thread[at]]
+
+
+def _introduces(part: _Part, texts: Sequence[str]) -> bool:
+    """Whether a part holds nothing but headings, header cells and labels in a table."""
+    if part.node.tag == "td":
+        return all(len(texts[position]) <= _FIELD_CHARS for position in _all_blocks(part))
+    if part.node.tag in _INTRODUCING:
+        return True
+    return bool(part.parts) and all(_introduces(own, texts) for own in part.parts)
 
 
-def _article_blocks(main: _Part) -> Iterator[int]:
+def _article_blocks(main: _Part, texts: Sequence[str], constant: Sequence[int]) -> set[int]:
+    """The positions of the article's texts, given the `constant_pages` of each."""
     # Where nearly all is fixed, the site's pages are copies, and being fixed says nothing.
     pages_differ = main.slot_weight > main.weight / 2
-    pending = _without_threads(main.parts)
+    kept, fixed_headings = set(), []
+    pending = [(part, False) for part in _without_threads(main.parts, texts)]
     while pending:
-        part = pending.pop()
+        part, in_heading = pending.pop()
         node = part.node
-        enough = _TEMPLATE_PAGES if node.label in _PROSE else 2
-        is_fixed = not part.slot_weight and node.pages >= max(enough, main.node.pages / 2)
+        enough = max(TEMPLATE_PAGES if node.label in _PROSE else 2, main.node.pages / 2)
         may_be_a_link = node.label in _RUNNING_TEXT or node.tag in HEADINGS
-        is_link_list = part.link_share > _MAX_LINK_SHARE and not may_be_a_link
         if node.tag == "h1":
-            yield from _all_blocks(part)
-        elif not (is_link_list or (is_fixed and pages_differ)):
-            yield from node.blocks
-            pending += part.parts
+            kept.update(_all_blocks(part))
+        elif part.link_share > _MAX_LINK_SHARE and not may_be_a_link:
+            continue
+        elif pages_differ and not part.slot_weight and node.pages >= enough:
+            fixed_headings += _all_blocks(part) if in_heading or _introduces(part, texts) else ()
+        elif node.label == TEXT:
+            fixed = {at for at in node.blocks if pages_differ and constant[at] >= enough}
+            kept.update(set(node.blocks) - fixed)
+            fixed_headings += fixed if in_heading else ()
+        else:
+            in_heading = in_heading or _introduces(part, texts)
+            pending += ((own, in_heading) for own in part.parts)
+    for position in sorted(fixed_headings, reverse=True):
+        if position + 1 in kept:
+            kept.add(position)
+    return kept
 
 
 def _all_blocks(part: _Part) -> Iterator[int]:
@@ -215,15 +291,15 @@ def _outer_headline(content: _Part, first_block: int) -> list[int]:
 
 def main_text(page: str, wrapper: Node | None) -> str:
     """The article of a page, by its site's wrapper; without one, by the page's own texts."""
-    stream = list(tokens(page))
+    stream = tokens(page)
     probe = page_wrapper(stream, probe=True)
     filled = _filled(align(wrapper, probe) if wrapper else probe)
     content = _unfurnished(filled[0], filled[0].weight) if filled else []
     if not content:
         return ""
     main = _main_part(content[0])
-    positions = list(_article_blocks(main))
-    if "h1" not in main.tags and main.node.tag != "article":
-        positions += _outer_headline(content[0], min(positions, default=0))
     texts = [token.text for token in stream if isinstance(token, Text)]
-    return " ".join(texts[position] for position in sorted(set(positions)))
+    positions = _article_blocks(main, texts, list(constant_pages(wrapper or probe, stream)))
+    if "h1" not in main.tags and main.node.tag != "article":
+        positions.update(_outer_headline(content[0], min(positions, default=0)))
+    return " ".join(texts[position] for position in sorted(positions))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillpoints.llm.article import main_text
 from tillpoints.llm.html_tokens import tokens
-from tillpoints.llm.rows import map_batches, map_texts, or_empty, to_batch
+from tillpoints.llm.rows import map_batches, map_rows, map_texts, or_empty, to_batch
 from tillpoints.llm.wrappers import (
     Node,
     align,
@@ -37,7 +37,7 @@ from tillpoints.llm.wrappers import (
     trimmed,
     with_evidence,
 )
-from tillpoints.operators.joins import lookup, measured, stack
+from tillpoints.operators.joins import lookup, measured, size_up, stack
 from tillpoints.session import materialize
 
 SALTS = 64
@@ -50,6 +50,7 @@ _SHAPES = "host string, layout long, shape long, wrapper string, is_outgrown boo
 _EVIDENCE = "texts array<struct<path long, checksum long, pages long>>"
 _HELD_SHAPE_CHARACTERS = 2_000_000
 _ROWS_PER_BATCH = 128
+_PAGES_PER_SALT = 1024
 
 
 def host_of(url: Column) -> Column:
@@ -154,23 +155,59 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return stack(hosts.select(columns), materialize(_with_host_evidence(layouts.select(columns))))
 
 
-def _with_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add to each page the ``wrapper`` of its layout if there is one, and else that of its host."""
+def _with_layouts(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add to each page its ``layout`` if that has a wrapper of its own, and else null."""
 
     def laid_out(page: str) -> tuple[str, int]:
         return page, layout_of(page_wrapper(tokens(page)))
 
-    if "layout" not in wrappers.columns:
-        return lookup(hosted, measured(wrappers), ["host"])
-    by_host = measured(wrappers.where("layout IS NULL").drop("layout"))
-    by_layout = wrappers.where("layout IS NOT NULL").withColumnRenamed("wrapper", "own")
-    if by_layout.isEmpty():
-        return lookup(hosted, by_host, ["host"])
-    outgrown = measured(by_layout.select("host").distinct())
+    known = wrappers.dropna(subset="layout").select("host", "layout")
+    if known.isEmpty():
+        return hosted.withColumn("layout", F.lit(None).cast("long"))
+    outgrown = measured(known.select("host").distinct())
     varied, plain = (lookup(hosted, outgrown, ["host"], how) for how in ("semi", "anti"))
-    keyed = map_texts(varied, ["html"], lambda: laid_out, "html string, layout long")
-    placed = stack(plain, lookup(keyed, measured(by_layout), ["host", "layout"]))
-    return lookup(placed, by_host, ["host"]).withColumn("wrapper", F.coalesce("own", "wrapper"))
+    keyed = map_texts(varied, ["html"], lambda: laid_out, "html string, own long")
+    by_own = measured(known.withColumn("own", F.col("layout")))
+    return stack(plain, lookup(keyed, by_own, ["host", "own"]))
+
+
+def _texts_by_broadcast(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For wrappers whose measured size allows it: each Python worker gets them all, once."""
+    stored = pages.sparkSession.sparkContext.broadcast(dict(wrappers.collect()))
+
+    def start() -> Callable[[str, str], tuple[str]]:
+        @lru_cache(maxsize=64)
+        def restored(key: str) -> Node | None:
+            return from_json(stored.value[key]) if key in stored.value else None
+
+        return lambda page, key: (main_text(page, restored(key)),)
+
+    return map_texts(pages, ["html", "key"], start, "text string")
+
+
+def _texts_by_shuffle(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For any others: a wrapper is sorted in ahead of its pages, once per salt of a hot key."""
+
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, of_one_key in groupby(rows, itemgetter(0)):
+            wrapper = None
+            for _, stored, page_id, url, page in of_one_key:
+                if page is None:
+                    wrapper = from_json(stored)
+                else:
+                    yield page_id, url, main_text(page, wrapper)
+
+    counted = pages.groupBy("key").agg(F.ceil(F.count("*") / _PAGES_PER_SALT).alias("salts"))
+    hot, salts = measured(counted.where("salts > 1")), F.coalesce("salts", F.lit(1))
+    drawn = pages.withColumn("draw", F.xxhash64("page_id", "url", F.spark_partition_id()))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = stack(
+        lookup(drawn, hot, ["key"]).withColumn("salt", F.pmod("draw", salts)),
+        lookup(wrappers, hot, ["key"]).withColumn("salt", every_salt),
+    )
+    in_order = salted.repartition("key", "salt").sortWithinPartitions("key", F.isnotnull("html"))
+    columns = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
+    return map_rows(in_order.select("key", "wrapper", "page_id", "url", "html"), read, columns)
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -182,16 +219,15 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     Null or empty html, or a page of furniture alone, gives the empty text. Pages without a host
     count as one site. A page that is its host's only one, or whose host has no wrapper, is read
     by its own markup. Of elements of equal weight, none is preferred. Null ids and repeated rows
-    pass through, and other columns are ignored.
+    pass through, an empty table gives none, and other columns are ignored. A page is taken whole
+    however long or deep it is, in up to about a hundred times its size if it is all tags.
     """
-
-    def start() -> Callable[[str, str | None], tuple[str]]:
-        restored = lru_cache(maxsize=64)(from_json)
-        return lambda page, wrapper: (main_text(page, restored(wrapper) if wrapper else None),)
-
     hosted = pages.select(
         "page_id", "url", or_empty("html").alias("html"), host_of(F.col("url")).alias("host")
     )
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    with_wrappers = _with_wrappers(hosted, wrappers).select("page_id", "url", "html", "wrapper")
-    return map_texts(with_wrappers, ["html", "wrapper"], start, "text string")
+    wrappers = infer_wrappers(pages) if wrappers is None else materialize(wrappers)
+    key = F.concat_ws("/", "host", "layout").alias("key")
+    keyed = _with_layouts(hosted, wrappers).select("page_id", "url", "html", key)
+    _, is_small = size_up(wrappers)
+    read = _texts_by_broadcast if is_small else _texts_by_shuffle
+    return read(keyed, wrappers.select(key, "wrapper"))

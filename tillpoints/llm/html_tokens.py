@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-# Deeper elements are still tracked and part their texts, but mere containers open no level.
-MAX_DEPTH = 64
-# Elements that tell where the article is go deeper, and furniture always has a level beyond them.
-_MAX_TELLING_DEPTH = MAX_DEPTH + 16
+# However deep a page is, its elements keep their levels this far from the top and from the bottom.
+# Only the spine between is cut out, which in practice is a long run of unclosed containers.
+_KEPT_LEVELS = 32
+# On the spine, this many elements that tell where the article is are kept too, and then furniture.
+_TELLING_LEVELS = 16
 
-# Ends the label of an element whose markup says that it is not part of an article.
-FURNITURE_MARK = "!"
+# These end the label of an element whose markup says, or only hints, that it is not article.
+FURNITURE_MARK, HINT_MARK = "!", "?"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TELLING_TAGS = HEADINGS.union(["article", "main", "p"])
@@ -44,10 +45,18 @@ _IMPLIED_ENDS = {
 # Words that sites commonly use to name adverts, and whatever else surrounds an article.
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts".split())
 _FURNITURE_WORDS = _ADVERT_WORDS.union(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "breadcrumb breadcrumbs comment comments contentinfo disqus footer header masthead nav navbar "
+    "newsletter pagination popup sidebar".split()
+)
+# Everyday words that name furniture too. Beside any but a filler they are only a hint, so that
+# related-posts is furniture and related-work may be a section of the article.
+_HINT_WORDS = frozenset(
+    "alert banner complementary consent cookie cookies menu modal navigation notice promo related "
+    "replies reply share social sponsor sponsored subscribe widget".split()
+)
+_FILLERS = frozenset(
+    "area articles bar block bottom box buttons container content item items left links list main "
+    "page panel post posts right section site stories top wrap wrapper".split()
 )
 # After one of these, a name tells of layout or topic: has-sidebar, tag-cookies.
 _QUALIFIERS = frozenset("category has no tag topic with without".split())
@@ -87,36 +96,41 @@ class Text(NamedTuple):
     link_chars: int
 
 
-def _name_words(names: str) -> Iterator[str]:
-    for name in names.split():
-        words = map(str.lower, _NAME_WORD.findall(name))
-        yield from takewhile(lambda word: word not in _QUALIFIERS, words)
+Token = Open | Close | Text
+
 
+def _name_words(name: str) -> set[str]:
+    words = map(str.lower, _NAME_WORD.findall(name))
+    return set(takewhile(lambda word: word not in _QUALIFIERS, words))
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether an element is hidden, or its tag or names say that it is no part of an article."""
+
+def _mark(tag: str, attributes: dict[str, str]) -> str:
+    """The mark of an element that is hidden, or whose tag or names set it apart from an article."""
     if tag in ("html", "body"):
-        return False
+        return ""
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     is_advert = attributes.get("aria-label", "").lower() in _ADVERT_WORDS
     if is_hidden or is_advert or tag in _FURNITURE_TAGS:
-        return True
+        return FURNITURE_MARK
     # A heading's id is made from its text, and a custom element is named by its tag.
     naming, is_custom = ("class",) if tag in HEADINGS else ("class", "id", "role"), "-" in tag
-    names = [attributes[name] for name in naming if name in attributes] + [tag] * is_custom
-    words = set(_name_words(" ".join(names)))
-    if tag in _HEADER_TAGS:
-        words.discard("header")
-    # Inside a line the other words mean other things, such as a comment in quoted code.
-    telling = _FURNITURE_WORDS if tag in _BLOCK_TAGS or is_custom else _ADVERT_WORDS
-    return not words.isdisjoint(telling)
+    given = [attributes[name] for name in naming if name in attributes] + [tag] * is_custom
+    names = list(map(_name_words, " ".join(given).split()))
+    words = set().union(*names) - ({"header"} if tag in _HEADER_TAGS else set())
+    if tag not in _BLOCK_TAGS and not is_custom:
+        # Inside a line the other words mean other things, such as a comment in quoted code.
+        return FURNITURE_MARK if words & _ADVERT_WORDS else ""
+    hinting = [name for name in names if name & _HINT_WORDS]
+    if words & _FURNITURE_WORDS or any(name - _HINT_WORDS <= _FILLERS for name in hinting):
+        return FURNITURE_MARK
+    return HINT_MARK if hinting else ""
 
 
 def _label(tag: str, attribute_text: str) -> str | None:
     """The label of an element that makes a block; None for inline markup."""
     pairs = _ATTRIBUTE.findall(attribute_text)
     attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
-    mark = FURNITURE_MARK if _is_furniture(tag, attributes) else ""
+    mark = _mark(tag, attributes)
     if tag not in _BLOCK_TAGS:
         return tag + mark if mark else None
     return ".".join([tag, *_PLAIN_CLASS.findall(attributes.get("class", ""))[:1]]) + mark
@@ -131,33 +145,26 @@ class _OpenTags:
     """The open elements, of which the innermost of any tag is found without a search."""
 
     def __init__(self) -> None:
-        self.stack: list[tuple[str, bool]] = []
+        self.stack: list[str] = []
         self.places: dict[str, list[int]] = {}
-        self.levels = 0
+        self.deepest = 0
 
     def innermost(self, tags: Iterable[str]) -> int:
         """How many elements lie around the innermost with one of these tags; -1 if none is open."""
         return max((self.places[tag][-1] for tag in tags if tag in self.places), default=-1)
 
-    def push(self, tag: str, label: str) -> bool:
-        """Open an element, and say whether it has a level of its own."""
-        if label.endswith(FURNITURE_MARK):
-            has_level = self.levels <= _MAX_TELLING_DEPTH
-        else:
-            has_level = self.levels < (_MAX_TELLING_DEPTH if tag in _TELLING_TAGS else MAX_DEPTH)
+    def push(self, tag: str) -> None:
+        """Open an element."""
         self.places.setdefault(tag, []).append(len(self.stack))
-        self.stack.append((tag, has_level))
-        self.levels += has_level
-        return has_level
+        self.stack.append(tag)
+        self.deepest = max(self.deepest, len(self.stack))
 
-    def pop(self) -> bool:
-        """End the innermost element, and say whether it had a level of its own."""
-        tag, had_level = self.stack.pop()
+    def pop(self) -> None:
+        """End the innermost element."""
+        tag = self.stack.pop()
         self.places[tag].pop()
         if not self.places[tag]:
             del self.places[tag]
-        self.levels -= had_level
-        return had_level
 
 
 def _depth_before(tag: str, open_tags: _OpenTags) -> int:
@@ -168,7 +175,7 @@ def _depth_before(tag: str, open_tags: _OpenTags) -> int:
         if ended > shield:
             return ended
     ends_paragraph = tag in _BLOCK_TAGS and tag not in _PHRASING_TAGS
-    return depth - 1 if ends_paragraph and depth and open_tags.stack[-1][0] == "p" else depth
+    return depth - 1 if ends_paragraph and depth and open_tags.stack[-1] == "p" else depth
 
 
 def _depth_after(tag: str, open_tags: _OpenTags) -> int:
@@ -176,9 +183,7 @@ def _depth_after(tag: str, open_tags: _OpenTags) -> int:
     return open_tags.places[tag][-1] if tag in open_tags.places else len(open_tags.stack)
 
 
-def tokens(page: str) -> Iterator[Open | Close | Text]:
-    """The blocks of a page in order. Comments, scripts, styles and inline tags are left out."""
-    open_tags = _OpenTags()
+def _all_tokens(page: str, open_tags: _OpenTags) -> Iterator[Token]:
     labels: dict[tuple[str, str], str | None] = {}
     pieces, link_chars, in_link = [], 0, False
     # The text before each piece of markup comes with the markup's groups, the last with none.
@@ -214,7 +219,56 @@ def tokens(page: str) -> Iterator[Open | Close | Text]:
             pieces, link_chars = [], 0
         while len(open_tags.stack) > depth:
             in_link = False
-            if open_tags.pop():
-                yield Close()
-        if label and open_tags.push(tag, label):
+            open_tags.pop()
+            yield Close()
+        if label:
+            open_tags.push(tag)
             yield Open(label)
+
+
+def _extents(stream: Sequence[Token]) -> dict[int, tuple[int, int]]:
+    """By the position of each start tag, that of its end and the levels that the element spans."""
+    extents, starts, heights = {}, [], [0]
+    for at, token in enumerate(stream):
+        if isinstance(token, Open):
+            starts.append(at)
+            heights.append(1)
+        elif isinstance(token, Close):
+            height = heights.pop()
+            extents[starts.pop()] = at, height
+            heights[-1] = max(heights[-1], height + 1)
+    return extents
+
+
+def _without_spine(stream: Sequence[Token]) -> Iterator[Token]:
+    """The stream at a depth that recursion can follow. What hangs on the spine stays as it is.
+
+    A container that fills a spine's element, or one of its own label, goes too. So the same parts
+    of two pages end up at the same depth, however deep their own content is.
+    """
+    extents, has_level, levels = _extents(stream), [], 0
+    for at, token in enumerate(stream):
+        if isinstance(token, Open):
+            end, height = extents[at]
+            if token.label.endswith(FURNITURE_MARK):
+                is_kept = height <= _KEPT_LEVELS or levels <= _KEPT_LEVELS + _TELLING_LEVELS
+            elif token.label.partition(".")[0] in _TELLING_TAGS or token.label.endswith(HINT_MARK):
+                is_kept = height <= _KEPT_LEVELS or levels < _KEPT_LEVELS + _TELLING_LEVELS
+            else:
+                fills_parent = at - 1 in extents and extents[at - 1][0] == end + 1
+                is_link = fills_parent and (not has_level[-1] or stream[at - 1] == token)
+                is_kept = levels < _KEPT_LEVELS or (height <= _KEPT_LEVELS and not is_link)
+            has_level.append(is_kept)
+            levels += is_kept
+        elif isinstance(token, Close):
+            is_kept = has_level.pop()
+            levels -= is_kept
+        if isinstance(token, Text) or is_kept:
+            yield token
+
+
+def tokens(page: str) -> list[Token]:
+    """The blocks of a page in order. Comments, scripts, styles and inline tags are left out."""
+    open_tags = _OpenTags()
+    stream = list(_all_tokens(page, open_tags))
+    return stream if open_tags.deepest <= _KEPT_LEVELS else list(_without_spine(stream))

@@ -6,6 +6,8 @@ opens a slot. Where their tags differ it looks for one more turn of what came ju
 just after, and makes that a repeated group; failing that, the unmatched part becomes optional.
 
 Token streams are balanced, so an expression is held as a tree with a node for each element.
+A repetition merges its turns, so a wrapper also keeps the *constants*: the texts that are on every
+page under the same path of labels. By these a notice is known among any number of paragraphs.
 """
 
 from __future__ import annotations
@@ -16,18 +18,23 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import xxhash
 
-from tillpoints.llm.html_tokens import FURNITURE_MARK, HEADINGS, Close, Open, Text
+from tillpoints.llm.html_tokens import FURNITURE_MARK, HEADINGS, HINT_MARK, Close, Open, Token
 
 TEXT, GROUP, PAGE = "#text", "#group", "#page"
 
-# Siblings are aligned one by one up to this many; more become one repeated group.
+# Siblings are aligned one by one up to this many. More become one repeated group, which is how the
+# wrapper of freely mixed blocks stops growing. Their fixed texts live on among the constants.
 MAX_SIBLINGS = 64
 _MAX_TURN = 4
 
+# Fixed prose on fewer pages than this is more likely a copied article than a template.
+TEMPLATE_PAGES = 4
+
 # Neighbours of these kinds are turns of a repetition without waiting for a mismatch.
 _LIST_ITEMS = frozenset([TEXT, "p", "li"])
 
@@ -39,11 +46,15 @@ _CONTENT = HEADINGS.union(
 )
 
 
+Constants = Mapping[int, tuple[int, frozenset[int]]]
+
+
 class Node(NamedTuple):
     """An element, a group or a text, with what the pages seen so far have had in it.
 
     A text's ``checksum`` is None once two pages have differed in it, which makes it a slot.
     ``blocks`` are the positions of the texts that the page being extracted has here.
+    The root's ``constants`` give each path's pages, and the checksums that all have there.
     """
 
     label: str
@@ -55,11 +66,12 @@ class Node(NamedTuple):
     link_chars: int = 0
     checksum: int | None = 0
     blocks: tuple[int, ...] = ()
+    constants: Constants | None = None
 
     @property
     def tag(self) -> str:
         """The label without its class and mark."""
-        return self.label.partition(".")[0].removesuffix(FURNITURE_MARK)
+        return self.label.partition(".")[0].rstrip(FURNITURE_MARK + HINT_MARK)
 
     @property
     def outline(self) -> tuple[str, frozenset[str]]:
@@ -81,20 +93,46 @@ def expression(node: Node) -> str:
 
 def to_json(wrapper: Node) -> str:
     """A wrapper in a form that a table can hold."""
-    return json.dumps(wrapper, separators=(",", ":"))
+    known = sorted((at, pages, sorted(texts)) for at, (pages, texts) in wrapper.constants.items())
+    return json.dumps([wrapper._replace(constants=None), known], separators=(",", ":"))
 
 
 def from_json(stored: str) -> Node:
     """The wrapper that `to_json` was given."""
 
     def restore(fields: list) -> Node:
-        label, children, *counts, blocks = fields
-        return Node(label, tuple(map(restore, children)), *counts, tuple(blocks))
+        label, children, *counts, _, _ = fields
+        return Node(label, tuple(map(restore, children)), *counts)
+
+    root, known = json.loads(stored)
+    constants = {path: (pages, frozenset(texts)) for path, pages, texts in known}
+    return restore(root)._replace(constants=constants)
+
 
-    return restore(json.loads(stored))
+def _checksum(text: str) -> int:
+    return zlib.crc32(text.encode())
 
 
-def page_wrapper(stream: Iterable[Open | Close | Text], probe: bool = False) -> Node:
+def _placed_texts(stream: Iterable[Token]) -> Iterator[tuple[int, int]]:
+    """The path and the checksum of each text of a page."""
+    paths = [_path(0, PAGE)]
+    for token in stream:
+        if isinstance(token, Open):
+            paths.append(_path(paths[-1], token.label))
+        elif isinstance(token, Close):
+            paths.pop()
+        else:
+            yield paths[-1], _checksum(token.text)
+
+
+def constant_pages(wrapper: Node, stream: Iterable[Token]) -> Iterator[int]:
+    """For each text of a page, on how many pages it is one of the wrapper's constants, or 0."""
+    for path, checksum in _placed_texts(stream):
+        pages, texts = wrapper.constants.get(path, (0, ()))
+        yield pages if checksum in texts else 0
+
+
+def page_wrapper(stream: Sequence[Token], probe: bool = False) -> Node:
     """The wrapper of one page.
 
     A ``probe`` counts as no page, and numbers its texts, so that aligning it with its site's
@@ -115,10 +153,12 @@ def page_wrapper(stream: Iterable[Open | Close | Text], probe: bool = False) ->
             if element.children:
                 levels[-1][1].append(element)
         else:
-            counts = pages, len(token.text), token.link_chars, zlib.crc32(token.text.encode())
+            counts = pages, len(token.text), token.link_chars, _checksum(token.text)
             levels[-1][1].append(Node(TEXT, (), False, False, *counts, (position,) * probe))
             position += 1
-    return close()
+    by_path = groupby(sorted(() if probe else _placed_texts(stream)), itemgetter(0))
+    constants = {path: (1, frozenset(text for _, text in texts)) for path, texts in by_path}
+    return close()._replace(constants=constants)
 
 
 def _folded(siblings: list[Node]) -> tuple[Node, ...]:
@@ -189,9 +229,18 @@ def align(first: Node, second: Node, same_pages: bool = False) -> Node:
         first.link_chars + second.link_chars,
         checksum,
         first.blocks + second.blocks,
+        _shared(first.constants, second.constants) if second.constants else first.constants,
     )
 
 
+def _shared(ours: Constants, theirs: Constants) -> Constants:
+    merged = dict(ours)
+    for path, (pages, texts) in theirs.items():
+        our_pages, our_texts = ours.get(path, (0, texts))
+        merged[path] = our_pages + pages, our_texts & texts
+    return merged
+
+
 def _align_children(first: Node, second: Node, same_pages: bool) -> tuple[Node, ...]:
     ours, theirs = first.children, second.children
     if [node.label for node in ours] == [node.label for node in theirs]:
@@ -300,18 +349,16 @@ def node_count(wrapper: Node) -> int:
     return sum(1 for _ in _walk(wrapper))
 
 
-def _path(parent: int, node: Node) -> int:
-    """A hash of the labels from the page down to a node. Groups add nothing to it."""
-    if node.label == GROUP:
-        return parent
-    return xxhash.xxh64_intdigest(node.label.encode(), parent) >> 1
+def _path(parent: int, label: str) -> int:
+    """A hash of the labels from the page down to an element. Groups and texts add nothing to it."""
+    return parent if label in (GROUP, TEXT) else xxhash.xxh64_intdigest(label.encode(), parent) >> 1
 
 
 def _paths(wrapper: Node) -> Iterator[tuple[int, Node]]:
-    pending = [(_path(0, wrapper), wrapper)]
+    pending = [(_path(0, wrapper.label), wrapper)]
     while pending:
         path, node = pending.pop()
-        pending += ((_path(path, child), child) for child in node.children)
+        pending += ((_path(path, child.label), child) for child in node.children)
         yield path, node
 
 
@@ -323,18 +370,23 @@ def layout_of(page: Node) -> int:
 
 def text_evidence(wrapper: Node) -> list[tuple[int, int | None, int]]:
     """Path, checksum and pages of each fixed text; without a checksum, of any text at the path."""
-    pages: Counter[tuple[int, int | None]] = Counter()
-    for path, node in _paths(wrapper):
-        if node.label == TEXT:
-            for key in (path, None), (path, node.checksum):
-                pages[key] = max(pages[key], node.pages)
-    return [(*key, count) for key, count in pages.items()]
+    constants = wrapper.constants.items()
+    return [(path, text, pages) for path, (pages, texts) in constants for text in (None, *texts)]
 
 
-def with_evidence(node: Node, fixed: Mapping[tuple[int, int], int], parent: int = 0) -> Node:
+def with_evidence(wrapper: Node, fixed: Mapping[tuple[int, int], int]) -> Node:
     """The wrapper, told on how many pages in all its fixed texts stand, by path and checksum."""
-    path = _path(parent, node)
-    children = tuple(with_evidence(child, fixed, path) for child in node.children)
+    constants = dict(wrapper.constants)
+    for path, (pages, texts) in wrapper.constants.items():
+        # Beside a constant of the whole host, those of a layout's few pages prove nothing.
+        if pages < TEMPLATE_PAGES and (proven := [text for text in texts if (path, text) in fixed]):
+            constants[path] = fixed[path, proven[0]], frozenset(proven)
+    return _informed(wrapper, fixed, 0)._replace(constants=constants)
+
+
+def _informed(node: Node, fixed: Mapping[tuple[int, int], int], parent: int) -> Node:
+    path = _path(parent, node.label)
+    children = tuple(_informed(child, fixed, path) for child in node.children)
     known = min((child.pages for child in children), default=fixed.get((path, node.checksum), 0))
     pages = max(node.pages, known)
     chars, link_chars = (count * pages // node.pages for count in (node.chars, node.link_chars))
@@ -353,4 +405,5 @@ def trimmed(wrapper: Node, max_nodes: int) -> Node:
         common = (common_part(child) for child in node.children if child.pages >= least_pages)
         return node._replace(children=tuple(c for c in common if c.children or c.label == TEXT))
 
-    return common_part(wrapper) if least_pages else wrapper
+    constants = {at: known for at, known in wrapper.constants.items() if known[0] >= least_pages}
+    return common_part(wrapper)._replace(constants=constants) if least_pages else wrapper
