@@ -33,9 +33,10 @@ class Stage:
 
 @dataclass
 class Work:
-    """The stages that ran, by their ids."""
+    """The stages that ran, by their ids, and all the bytes that they wrote to shuffles."""
 
     stages: dict[int, Stage] = field(default_factory=dict)
+    bytes_shuffled: int = 0
 
     def scans(self, row_count: int) -> list[Stage]:
         """The stages that read just a table of so many rows."""
@@ -62,3 +63,4 @@ def recorded(spark: SparkSession) -> Iterator[Work]:
                 stage = work.stages.setdefault(task["Stage ID"], Stage())
                 stage.rows_read += metrics["Input Metrics"]["Records Read"]
                 stage.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
