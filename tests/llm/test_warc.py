@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.building import tuples
 from tests.comparing import assert_matches_sql
+from tests.event_log import recorded
 from tests.llm.corpus import pages, prose, with_clashes, write_tables
 from tillpoints.check_sql import statement
 from tillpoints.llm import gzip_member, queries, warc
@@ -116,8 +117,8 @@ def test_any_damage_spares_the_other_records_and_skips_no_byte(zipped, at, lost,
     assert not any(isinstance(a, Gap) and isinstance(b, Gap) for a, b in pairwise(items))
 
 
-@pytest.mark.parametrize("whole_file_limit", [warc.WHOLE_FILE_LIMIT, 0])
-def test_a_damaged_archive_gives_its_other_pages_and_a_gap(spark, tmp_path, whole_file_limit):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_damaged_archive_gives_its_other_pages_and_a_gap(spark, tmp_path, streamed):
     folder = tmp_path / "a folder"
     rows = [(n, f"https://a.example/{n}", prose(n)) for n in range(20)]
     warc.write_archives(pages(spark, rows, partitions=1), str(folder))
@@ -127,7 +128,7 @@ def test_a_damaged_archive_gives_its_other_pages_and_a_gap(spark, tmp_path, whol
     content = bytearray(archive.read_bytes())
     content[lost.start + 60] ^= 0xFF
     (tmp_path / "a copy.warc.gz").write_bytes(content)
-    entries = warc.read_archives(spark, str(tmp_path / "a copy.warc.gz"), whole_file_limit)
+    entries = warc.read_archives(spark, str(tmp_path / "a copy.warc.gz"), streamed)
     gaps = entries.where("gap_reason IS NOT NULL")
     assert tuples(gaps, "start", "end") == [(lost.start, lost.end)]
     sound = tuples(entries.where("gap_reason IS NULL"), "page_id", "url", "payload")
@@ -142,6 +143,29 @@ def test_any_gzip_reader_can_read_the_archives_even_with_a_huge_page(spark, tmp_
     assert kinds == ["response"] * 6 + ["revisit"] * 3
 
 
+def test_archives_roll_by_size_and_read_alike_in_a_store_that_only_spark_reaches(
+    spark, tmp_path, configure
+):
+    configure({"fs.viewfs.mounttable.crawl.link./archives": tmp_path.as_uri()})
+    rows = [(n, f"https://a.example/{n}", prose(n)) for n in range(1000)]
+    for file_bytes in (100_000, 10**9):
+        folder = f"viewfs://crawl/archives/{file_bytes}"
+        warc.write_archives(pages(spark, rows, partitions=1), folder, file_bytes=file_bytes)
+        found = tuples(warc.read_archives(spark, folder), "page_id", "url", "payload")
+        assert found == [(n, url, html.encode()) for n, url, html in rows]
+        *sizes, largest = sorted(path.stat().st_size for path in tmp_path.glob(f"{file_bytes}/p*"))
+        assert largest < 1.25 * file_bytes and all(size >= file_bytes for size in sizes[1:])
+
+
+def test_no_payload_is_shuffled_even_without_broadcasts(spark, tmp_path, configure):
+    rows = [(n, None, prose(n % 100, 2000)) for n in range(200)]
+    stored = spark.read.parquet(write_tables(tmp_path, pages=pages(spark, rows)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with recorded(spark) as work:
+        warc.write_archives(stored, str(tmp_path / "out"))
+    assert 0 < work.bytes_shuffled < sum(len(html) for *_, html in rows) / 20
+
+
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
     rows = [(n, None, html) for n, html in enumerate(["é", "é", "éa", "éa"])]
     warc.write_archives(pages(spark, rows), str(tmp_path / "out"), min_revisit_bytes=3)

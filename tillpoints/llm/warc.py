@@ -1,8 +1,8 @@
 """Writing web pages to WARC archives, and salvaging what can be read from archives.
 
-Archives are written by Spark's own file writer, so they can go to any store that Spark reaches,
-and a task that is lost or repeated leaves no half-written file. They are read one to a task, with
-the checks of `tillpoints.llm.warc_salvage`.
+Archives are written and read by Spark's own file sources, so they can be in any store that Spark
+reaches, and a task that is lost or repeated leaves no half-written file. They are read one to a
+task, with the checks of `tillpoints.llm.warc_salvage`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import io
 import logging
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -21,9 +21,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoints.llm.anchoring import Anchored
 from tillpoints.llm.rows import BATCH_BYTES, arrow_schema, map_batches, or_empty
 from tillpoints.llm.warc_salvage import BLANK_LINE, Gap, Record, record_bytes, salvage, sha1_base32
-from tillpoints.operators.joins import lookup, measured
+from tillpoints.operators.joins import lookup
 from tillpoints.session import materialize
 from tillpoints.sources.files import change_suffix
 
@@ -31,8 +32,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _GZIP_LEVEL = 4
 
-# Archives up to this size come through Spark's reader in one piece; larger ones are streamed.
-WHOLE_FILE_LIMIT = 64 * 1024 * 1024
+# A new archive is begun at about this size. Spark counts lines, so members are bundled into those.
+FILE_BYTES = 32 * 1024 * 1024
+_LINES_PER_FILE = 32
 _BUFFER_BYTES = 4 * 1024 * 1024
 
 _ENTRIES = """
@@ -65,50 +67,70 @@ def _page_record(page: dict, date: str) -> bytes:
     return record_bytes(headers, head if is_revisit else head + payload)
 
 
-def _as_line(record: bytes) -> bytes:
-    """A record's gzip member without its last byte, which the text writer adds as the line's end.
+def _member(record: bytes) -> bytes:
+    """A record gzipped, ending in a zero byte.
 
     That byte is the highest of the record's length, and so zero below 16 MB. A longer record is
     followed by an empty member, which every gzip reader skips.
     """
     member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
+def _as_lines(members: Iterable[bytes], line_bytes: int) -> Iterator[bytes]:
+    """Runs of members without their last byte, which the text writer adds as the line's end."""
+    line = bytearray()
+    for member in members:
+        line += member
+        if len(line) >= line_bytes:
+            yield bytes(line[:-1])
+            line.clear()
+    if line:
+        yield bytes(line[:-1])
+
+
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add the ``first_id`` of each page's payload. It is sent to the page, which stays in place."""
+    if pages.isEmpty():
+        return pages
+    anchored = Anchored(pages, F.sha2("payload", 256))
+    hashes = materialize(
+        anchored.rows.select("row.page_id", F.length("row.payload").alias("size"), "key", "home")
+    )
+    by_payload = hashes.where(F.col("size") >= min_revisit_bytes).groupBy("key")
+    verdicts = lookup(hashes, by_payload.agg(F.min("page_id").alias("first_id")), ["key"])
+    paired = anchored.beside(anchored.sent_home(verdicts, "key"), "first_id")
+    return paired.select("row.*", F.col("key").alias("content_key"), "first_id")
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z"
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    date: str = "1970-01-01T00:00:00Z",
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Store ``pages`` (``page_id``, ``url``, ``html``) in a new folder of gzipped WARC files.
 
     Each page is one record in a gzip member of its own, with its id in the header ``Page-ID``. Of
     pages with equal payloads of ``min_revisit_bytes`` or more, that with the smallest id is a
-    response, and the others revisit it. Only hashes are shuffled to find them, as long as the
-    repeated ones fit a broadcast.
+    response, and the others revisit it. Only hashes are shuffled to find them.
 
     Null html is an empty payload, and a null url ``about:blank``; spaces, control and non-ASCII
     characters in a url are percent-encoded. A null id ranks last. Repeated rows give repeated
-    records. Other columns are ignored.
+    records, and an empty table none. Other columns are ignored. A page of any length is stored
+    whole, and takes about five times its size in its task.
     """
-    payload = or_empty("html").cast("binary")
-    keyed = pages.select(
-        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content_key")
-    )
-    repeated = (
-        keyed.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content_key")
-        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
-        .where("pages > 1")
-        .drop("pages")
-    )
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = [_as_line(_page_record(page, date)) for page in batch.to_pylist()]
-            yield pa.record_batch({"line": pa.array(lines, pa.binary())})
-
-    with_originals = lookup(keyed, measured(repeated), ["content_key"])
-    members = map_batches(with_originals, compress, "line binary")
-    members.select(F.col("line").cast("string")).write.text(folder, "none", lineSep="\0")
+        records = (_page_record(page, date) for batch in batches for page in batch.to_pylist())
+        for line in _as_lines(map(_member, records), file_bytes // _LINES_PER_FILE):
+            yield pa.record_batch({"line": pa.array([line], pa.binary())})
+
+    payloads = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
+    lines = map_batches(_with_originals(payloads, min_revisit_bytes), compress, "line binary")
+    writer = lines.select(F.col("line").cast("string")).write
+    writer.option("maxRecordsPerFile", _LINES_PER_FILE).text(folder, "none", lineSep="\0")
     change_suffix(pages.sparkSession, folder, ".warc.gz")
 
 
@@ -148,9 +170,7 @@ def _entries(path: str, content: bytes | None) -> Iterator[dict]:
                 yield place | _describe(item)
 
 
-def read_archives(
-    spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT
-) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
     """A row for every sound record of the archives under a path, and one for every damaged range.
 
     All rows have the ``path``, ``start`` and ``end`` of their bytes. A quarantined range has only
@@ -159,8 +179,9 @@ def read_archives(
 
     Records that start inside a quarantined range were rescued from a damaged gzip member.
 
-    Empty files and folders give no rows. Files over ``whole_file_limit`` bytes are streamed through
-    PyArrow, which must then be able to reach their store.
+    Empty files and folders give no rows. Spark hands each file to its task in one piece, which
+    takes about four times its size and fails beyond 2 GB. Other writers' archives that are too
+    large for that can be ``streamed`` in bounded memory; PyArrow must then reach their store.
     """
     schema = arrow_schema(_ENTRIES)
 
@@ -177,9 +198,8 @@ def read_archives(
         yield pa.RecordBatch.from_pylist(held, schema)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    whole = files.where(F.col("length") <= whole_file_limit).select("path", "content")
-    streamed = files.where(F.col("length") > whole_file_limit).select("path", F.lit(None))
-    entries = map_batches(whole.union(streamed), read, _ENTRIES)
+    content = F.lit(None).cast("binary").alias("content") if streamed else "content"
+    entries = map_batches(files.select("path", content), read, _ENTRIES)
     return entries.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
