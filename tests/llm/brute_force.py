@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from hashlib import sha256
-from itertools import combinations, cycle
+from itertools import combinations, cycle, pairwise
 from os.path import commonprefix
 
 import xxhash
@@ -59,6 +59,31 @@ def quality_counts(text: str | None) -> dict:
     }
 
 
+def murmur3(data: bytes, state: int = 42) -> int:
+    """Spark's 32-bit MurmurHash3, unsigned, which mixes each trailing byte like a whole word."""
+
+    def rotated(value: int, bits: int) -> int:
+        value %= 2**32
+        return value << bits | value >> 32 - bits
+
+    whole = len(data) - len(data) % 4
+    parts = [data[at : at + 4] for at in range(0, whole, 4)] + [bytes([b]) for b in data[whole:]]
+    for part in parts:
+        mixed = rotated(int.from_bytes(part, "little", signed=True) * 0xCC9E2D51, 15) * 0x1B873593
+        state = (rotated(state ^ mixed, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= len(data)
+    for shift, factor in (16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def ngram_hashes(text: str) -> list[int]:
+    unigrams = [murmur3(token.encode()) for token in re.findall(r"\w+|[^\s\w]+", text)]
+    as_bytes = [unigram.to_bytes(4, "little") for unigram in unigrams]
+    bigrams = [murmur3(second, murmur3(first)) for first, second in pairwise(as_bytes)]
+    return unigrams + bigrams + list(map(murmur3, as_bytes[-1:]))
+
+
 def simhash(text: str | None) -> int:
     lowered = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [lowered[at : at + 4] for at in range(max(len(lowered) - 3, bool(lowered)))]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,21 @@ def prose(seed: int, words: int = 60, language: str = "en") -> str:
     return " ".join(map("".join, drawn))
 
 
+def gibberish_variants(count: int) -> list[str]:
+    """Spam from one template of 200 random words, with three of them drawn anew in each text."""
+    random = Random(0)
+
+    def word() -> str:
+        return "".join(random.choices(ascii_lowercase, k=7))
+
+    template = [word() for _ in range(200)]
+    redrawn = (random.sample(range(200), 3) for _ in range(count))
+    return [
+        " ".join(word() if at in places else own for at, own in enumerate(template))
+        for places in redrawn
+    ]
+
+
 ODD_ROWS = [
     (1, None, None, None),
     (2, "", "en", ""),

@@ -8,7 +8,14 @@ import pytest
 
 import corpus_pipeline
 from tests.building import tuples
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, write_tables
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    gibberish_variants,
+    prose,
+    with_clashes,
+    write_tables,
+)
 from tillpoints.llm import pieces
 from tillpoints.session import literal_rows
 
@@ -44,6 +51,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples(decoded) == tuples(docs, "doc_id", "text")
 
 
+def test_a_mass_of_templated_spam_goes_at_the_first_stage(spark, tmp_path):
+    clean = [(n, prose(n, 200)) for n in range(300)]
+    docs = documents(spark, [*clean, *enumerate(gibberish_variants(3000), 1000)])
+    folder = write_tables(tmp_path, labels=labels(spark, range(100)))
+    assert tuples(corpus_pipeline.filter_quality(spark, docs, folder), "doc_id", "text") == clean
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_tables_go_all_the_way(spark, tmp_path, rows):
     docs = with_clashes(documents(spark, rows))

@@ -5,19 +5,21 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import chain
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import tuples
+from tests.event_log import recorded
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, prose, supplied, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, gibberish_variants, prose, supplied, with_clashes
 from tillpoints.llm import quality, queries
 from tillpoints.llm.rows import read_table
 from tillpoints.session import literal_rows
 
-NO_OPINION = [0] * 16
+NO_OPINION = quality.Weights([0] * 16)
 
 
 def numbered_words(count: int, prefix: str = "w") -> str:
@@ -38,26 +40,33 @@ def test_counts_match_plain_counting(spark):
 
 
 def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
-    raw = documents(spark, [(n, prose(n, language="en" if n % 2 else "de")) for n in range(20)])
-    weights = quality.fit_weights(raw, raw.where("doc_id % 2 = 1"), buckets=512, pseudo_count=2)
-    hashed = raw.select("doc_id", quality.ngram_hashes(F.col("text"))).collect()
-    ngrams = {doc_id: [one % 512 for one in hashes] for doc_id, hashes in hashed}
-    assert {len(found) for found in ngrams.values()} == {2 * 60}
-
-    in_raw = Counter(bucket for found in ngrams.values() for bucket in found)
-    in_trusted = Counter(bucket for n, found in ngrams.items() if n % 2 for bucket in found)
+    # Twenty different texts, half of them trusted, and a large family of made-up near copies.
+    texts = [prose(n, language="en" if n % 2 else "de") for n in range(20)]
+    texts += [f"{prose(99, 59)} v{n}" for n in range(3000)]
+    raw = documents(spark, enumerate(texts))
+    trusted = raw.where("doc_id % 2 = 1 AND doc_id < 20")
+    weights = quality.fit_weights(raw, trusted, buckets=512, pseudo_count=2)
+    ngrams = [[one % 512 for one in brute_force.ngram_hashes(text)] for text in texts]
+    assert set(map(len, ngrams)) == {2 * 60}
+
+    in_raw, in_trusted = (Counter(chain(*some)) for some in (ngrams, ngrams[1:20:2]))
+    assert quality.bucket_counts(raw, 512) == [in_raw[bucket] for bucket in range(512)]
+    raw_prior = 2 * in_raw.total() / in_trusted.total()
+    log_ratios = [
+        math.log((in_trusted[bucket] + 2) / (in_trusted.total() + 2 * 512))
+        - math.log((in_raw[bucket] + raw_prior) / (in_raw.total() + raw_prior * 512))
+        for bucket in range(512)
+    ]
     for row in quality.assess(raw, weights).collect():
-        logs = [
-            math.log((in_trusted[bucket] + 2) / (in_trusted.total() + 2 * 512))
-            - math.log((in_raw[bucket] + 4) / (in_raw.total() + 4 * 512))
-            for bucket in ngrams[row.doc_id]
-        ]
+        logs = [log_ratios[bucket] for bucket in ngrams[row.doc_id]]
         assert row.log_ratio == pytest.approx(sum(logs) / len(logs), abs=5e-4)
 
 
 def test_a_score_on_the_threshold_is_kept(spark):
     docs = documents(spark, [(1, prose(1))])
-    assert [quality.assess(docs, [weight]).first().kept for weight in (-500, -501)] == [True, False]
+    cases = {(-500, 0): True, (-501, 0): False, (-501, 666): False, (-501, 667): True}
+    for (ratio, familiarity), kept in cases.items():
+        assert quality.assess(docs, quality.Weights([ratio], [familiarity])).first().kept == kept
 
 
 def test_held_out_labels_are_reproduced(spark, sample):
@@ -124,6 +133,20 @@ def test_junk_is_rejected_whatever_ending_it_shares(spark, sample, clean_words,
     assert not kept_among(spark, sample, [f"{body}\n{ending}" for body in bodies])
 
 
+def test_a_mass_of_near_copies_of_gibberish_is_rejected(spark, sample):
+    assert not kept_among(spark, sample, gibberish_variants(3000))
+
+
+def test_without_broadcasts_few_untrusted_texts_are_shuffled(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, labels = (spark.read.parquet(f"{sample}/{n}.parquet") for n in ("documents", "labels"))
+    trusted = quality.labelled_good(docs, labels)
+    with recorded(spark) as work:
+        trusted_count = len(trusted.collect())
+    (scan,) = work.scans(docs.count())
+    assert trusted_count <= scan.rows_shuffled < trusted_count + 0.02 * docs.count()
+
+
 def test_the_query_assesses_every_document_without_python(spark, sample):
     verdicts, docs = queries.quality_verdicts(spark, sample), supplied(sample, "documents")
     assert not re.search("Python|Pandas|Arrow", verdicts._jdf.queryExecution().toString())

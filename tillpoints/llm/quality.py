@@ -5,27 +5,27 @@ from the raw corpus. A document's score is its log-likelihood ratio per n-gram (
 weight of Xie et al., "Data Selection for Language Models via Importance Resampling", 2023, divided
 by its length). A fixed threshold decides, after two plain rules on length and repetition.
 
-A text with very many copies would make its own n-grams look typical of the raw corpus, and be
-rejected for being popular. So what a large *family* of copies repeats has a limited weight. Texts
-are a family only if they agree on most of a sketch of their word pairs, and all that they do not
-repeat counts in full.
+Every document counts in full, so a text with very many copies makes its own n-grams typical of the
+raw corpus and gets a low ratio, be it spam or a popular good text. The trusted multinomial tells
+these apart: the threshold spares a text that is nearly as likely under it as trusted text is.
 
-Counting shuffles a sketch per document, a row per bucket and task, and the distinct word pairs of
-large families. Scoring is a projection.
+Counting shuffles a row per bucket and task. Scoring is a projection.
 """
 
 from __future__ import annotations
 
 import math
+import statistics
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.llm.rows import WORD, or_empty
-from tillpoints.operators.joins import lookup, measured, stack
-from tillpoints.session import materialize
+from tillpoints.operators.key_sets import KeySet
+from tillpoints.session import run_together
 
 BUCKETS = 2**16
 PSEUDO_COUNT = 2.0
@@ -38,21 +38,23 @@ MAX_REPEAT_PERCENT = 30
 # is for small trusted corpora, which lack the rarer n-grams of good text too.
 THRESHOLD = -0.5
 
-# What a family repeats weighs at most one in this many documents. That bounds the broadcast of the
-# larger families at FAMILY_SHARE * (_FAMILIES_PER_TEXT + 1) rows.
-FAMILY_SHARE = 2048
-_FAMILIES_PER_TEXT = 12
-_WHOLE_DOCUMENT = 8192
-
-# A text's sketch is this many of the smallest hashes of its word pairs.
-_SKETCH_SIZE = 32
+# A text's familiarity is its trusted log-likelihood per n-gram, on a scale from 0 for n-grams drawn
+# at random to 1 for held-out trusted text. From this on, a low ratio is put down to popularity.
+FAMILIAR = 2 / 3
 
 # Runs of punctuation are tokens of their own, since they say more than the words they stick to.
 _TOKEN = r"\p{javaLetterOrDigit}+|[^\s\p{javaLetterOrDigit}]+"
 _SYMBOL = r"[#*$%&|<>]"
 
-# Weights are whole thousandths of a nat, so that their sums are exact.
-_UNITS_PER_NAT = 1000
+# Weights are whole thousandths, so that their sums are exact.
+_UNITS = 1000
+
+
+class Weights(NamedTuple):
+    """What an n-gram in each bucket adds to a text's two scores, in thousandths."""
+
+    log_ratio: Sequence[int]
+    familiarity: Sequence[int] = (0,)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -81,195 +83,72 @@ def _bucket(hashed: Column, buckets: int) -> Column:
     return hashed.bitwiseAND(buckets - 1)
 
 
-def _with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
-    good = measured(labels.where("quality = 1").select(doc_id, "quality").distinct())
-    labelled = lookup(docs.select("doc_id", "text"), good, ["doc_id"])
-    return labelled.select("doc_id", "text", F.isnotnull("quality").alias("is_trusted"))
-
-
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose id has a row with ``quality`` 1 in ``labels``, each once."""
-    return _with_trust(docs, labels).where("is_trusted").drop("is_trusted")
-
-
-def _sketch(text: Column) -> Column:
-    """The smallest hashes of all a text's word pairs. A changed word removes at most two."""
-    pairs = _let(_token_hashes(text), _paired)
-    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, _SKETCH_SIZE)
-
-
-def _families(sketch: Column) -> Column:
-    """Hashes of neighbours in a sketch, since a single word pair is common in unrelated texts."""
-    return F.slice(_paired(sketch), 1, _FAMILIES_PER_TEXT).cast("array<long>")
-
-
-def _agreeing(sketches: DataFrame, allowed: int) -> DataFrame:
-    """Each sketch with every much-named ``family`` whose core holds most of it.
-
-    A family's core is the hashes that most of the raw texts which name it have.
-    """
-    names = F.array_distinct(F.array_append(_families(F.col("sketch")), F.col("fingerprint")))
-    named = sketches.withColumn("family", F.explode_outer(names))
-    sizes = named.groupBy("family").agg(F.sum("copies").alias("size"))
-    candidates = named.join(F.broadcast(materialize(sizes.where(sizes.size > allowed))), "family")
-    cores = (
-        candidates.withColumn("pair", F.explode("sketch"))
-        .groupBy("family", "size", "pair")
-        .agg(F.sum("copies").alias("holders"))
-        .where("2 * holders > size")
-        .groupBy("family")
-        .agg(F.collect_list("pair").alias("core"))
-    )
-    agrees = 2 * F.size(F.array_intersect("sketch", "core")) > F.size("sketch")
-    compared = candidates.join(F.broadcast(materialize(cores)), "family")
-    return compared.where(agrees).select("fingerprint", "copies", "family")
-
-
-def _family_members(texts: DataFrame, allowed: int) -> DataFrame:
-    """The largest ``family`` of each text that is in one of more than ``allowed`` raw texts.
-
-    Texts go by their ``fingerprint``. Families overlap, so each has an ``allowance`` of documents
-    in proportion to those of its members that have no larger one.
-    """
-    sketches = materialize(
-        texts.dropna(subset="text")
-        .withColumns({"fingerprint": F.xxhash64("text"), "sketch": _sketch(F.col("text"))})
-        .groupBy("fingerprint", "sketch")
-        .agg(F.count_if("is_raw").alias("copies"))
-    )
-    agreeing = materialize(_agreeing(sketches, allowed))
-    sizes = agreeing.groupBy("family").agg(F.sum("copies").alias("size"))
-    members = materialize(
-        agreeing.join(F.broadcast(materialize(sizes.where(sizes.size > allowed))), "family")
-        .groupBy("fingerprint")
-        .agg(F.max("copies").alias("copies"), F.max(F.struct("size", "family")).alias("largest"))
-        .select("fingerprint", "copies", "largest.*")
-    )
-    shares = members.groupBy("family").agg(
-        F.sum("copies").alias("members"),
-        (allowed * (F.sum("copies") / F.max("size"))).alias("allowance"),
-    )
-    return members.select("fingerprint", "family").join(F.broadcast(shares), "family")
-
-
-def _whole_ngrams(texts: DataFrame) -> DataFrame:
-    """Each ``hashed`` n-gram, counted once on the sides that its text is on."""
-    return (
-        texts.select("in_trusted", "in_raw", ngram_hashes(F.col("text")).alias("hashes"))
-        # A plain explode would compute the hashes twice more, to test them for null and empty.
-        .select("in_trusted", "in_raw", F.explode_outer("hashes").alias("hashed"))
-        .dropna(subset="hashed")
-    )
-
+    """The documents whose id has a row with ``quality`` 1 in ``labels``, each once.
 
-def _family_ngrams(texts: DataFrame, allowed: int) -> DataFrame:
-    """Each family's ``hashed`` n-grams and their counts, scaled down where it repeats them.
-
-    A word goes with the pair that it starts. But one of the family's common text is repeated even
-    where an edit has given it a new neighbour.
+    Where those ids are too many to broadcast, a Bloom filter keeps other texts out of the shuffle.
     """
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    good = KeySet(labels.where("quality = 1").select(doc_id), ["doc_id"])
+    return good.matching(docs.select("doc_id", "text"))
 
-    def packed(word: Column, pair: Column) -> Column:
-        return F.shiftleft(word.cast("long"), 32) + pair.bitwiseAND(2**32 - 1)
-
-    steps = _let(_token_hashes(F.col("text")), lambda own: F.zip_with(own, _paired(own), packed))
-    all_and_distinct = _let(steps, lambda own: F.array(own, F.array_distinct(own)))
-    once, holders, sides = F.col("once"), F.col("holders"), ["in_trusted", "in_raw"]
-    counted = (
-        texts.select("*", F.posexplode_outer(all_and_distinct).alias("once", "steps"))
-        .withColumn("step", F.explode("steps"))
-        .groupBy("family", "members", "allowance", "step")
-        .agg(
-            *(F.sum((1 - once) * F.col(side)).alias(side) for side in sides),
-            F.sum(once * F.col("in_raw")).alias("holders"),
-        )
-    )
-    is_common = 2 * holders > F.col("members")
-    reduced = F.least(F.col("allowance") / F.greatest(holders, F.lit(1)), F.lit(1))
-    share = F.when(is_common | (holders > allowed), reduced).otherwise(1)
-
-    def scaled(side: str) -> Column:
-        as_common = F.sum(side) * F.min(F.when(is_common, reduced))
-        return F.coalesce(as_common, F.sum(F.col(side) * share)).alias(side)
-
-    ngrams = counted.withColumn("hashed", F.explode(F.array(F.shiftright("step", 32), "step")))
-    return ngrams.groupBy("family", "hashed").agg(*map(scaled, sides))
-
-
-def _bucket_counts(texts: DataFrame, known: DataFrame, buckets: int) -> DataFrame:
-    """Per ``bucket``, the parts of the n-grams whose text ``is_trusted``, and ``is_raw``.
 
-    Families are sought in ``known``, which has the same texts but need not say which are trusted.
-    """
-    sides = {"in_trusted": "is_trusted", "in_raw": "is_raw"}
-    allowed = math.ceil(known.where("is_raw").count() / FAMILY_SHARE)
-    flags = {side: F.when(F.col(flag), 1).otherwise(0) for side, flag in sides.items()}
-    marked = texts.withColumns({"fingerprint": F.xxhash64("text"), **flags})
-    placed = lookup(marked, measured(_family_members(known, allowed)), ["fingerprint"])
-
-    def per_bucket(ngrams: DataFrame) -> DataFrame:
-        parts = (F.sum((F.col(side) * _WHOLE_DOCUMENT).cast("long")).alias(side) for side in sides)
-        return ngrams.groupBy(_bucket(F.col("hashed"), buckets).alias("bucket")).agg(*parts)
-
-    counts = stack(
-        per_bucket(_whole_ngrams(placed.where("family IS NULL"))),
-        per_bucket(_family_ngrams(placed.where("family IS NOT NULL"), allowed)),
-    )
-    return counts.groupBy("bucket").sum(*sides)
+def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """How many n-grams of all the texts fall in each bucket."""
+    # A plain explode would compute the hashes twice more, to test them for null and empty.
+    ngrams = docs.select(F.explode_outer(ngram_hashes(F.col("text"))).alias("hashed"))
+    counts = dict(ngrams.groupBy(_bucket(F.col("hashed"), buckets)).count().collect())
+    return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _log_ratios(texts: DataFrame, known: DataFrame, buckets: int, pseudo_count: float) -> list[int]:
-    counts, weights = _bucket_counts(texts, known, buckets).collect(), [0] * buckets
-    all_trusted = sum(in_trusted for _, in_trusted, _ in counts)
-    all_raw = sum(in_raw for _, _, in_raw in counts)
-    if all_trusted and all_raw:
-        prior = pseudo_count * _WHOLE_DOCUMENT
-        for bucket, in_trusted, in_raw in counts:
-            ratio = (in_trusted + prior) / (in_raw * all_trusted / all_raw + prior)
-            weights[bucket] = round(math.log(ratio) * _UNITS_PER_NAT)
-    return weights
+def _familiarities(counts: Sequence[int], pseudo_count: float) -> list[float]:
+    likelihoods = [math.log(count + pseudo_count) for count in counts]
+    by_chance = statistics.fmean(likelihoods)
+    # Each trusted n-gram is scored as if it had not been counted itself.
+    left_out = [math.log(max(count - 1, 0) + pseudo_count) for count in counts]
+    lead = statistics.fmean(left_out, counts) - by_chance
+    return [(likelihood - by_chance) / lead if lead > 0 else 0 for likelihood in likelihoods]
 
 
 def fit_weights(
     raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, pseudo_count: float = PSEUDO_COUNT
-) -> list[int]:
-    """Per bucket, log(trusted probability / raw probability) in thousandths of a nat.
+) -> Weights:
+    """Per bucket, log(trusted probability / raw probability) and the familiarity.
 
-    Every ``text`` of both tables is counted; what a large family repeats counts the same fraction
-    in either. The trusted counts gain ``pseudo_count`` per bucket and the raw ones gain in
-    proportion, so a bucket that neither has seen weighs 0. If either table has no token at all
-    there is nothing to compare, and every weight is 0.
+    Every ``text`` of both tables is counted in full. The trusted counts gain ``pseudo_count`` per
+    bucket and the raw ones gain in proportion, so a bucket that neither has seen has a ratio of 0.
+    If either table has no token at all there is nothing to compare, and every weight is 0.
     """
-    texts = stack(
-        raw.select("text", F.lit(True).alias("is_raw")),
-        trusted.select("text", F.lit(True).alias("is_trusted")),
-    )
-    return _log_ratios(texts, texts, buckets, pseudo_count)
+    countings = (partial(bucket_counts, docs, buckets) for docs in (raw, trusted))
+    in_raw, in_trusted = run_together(raw.sparkSession, *countings)
+    if not (any(in_raw) and any(in_trusted)):
+        return Weights([0])
+    scale = sum(in_trusted) / sum(in_raw)
+    ratios = [
+        math.log((trusted_count + pseudo_count) / (raw_count * scale + pseudo_count))
+        for trusted_count, raw_count in zip(in_trusted, in_raw)
+    ]
+    tables = ratios, _familiarities(in_trusted, pseudo_count)
+    return Weights(*([round(weight * _UNITS) for weight in table] for table in tables))
 
 
 def fit_to_labels(
     docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, pseudo_count: float = PSEUDO_COUNT
-) -> list[int]:
-    """`fit_weights` against the `labelled_good` among ``docs``, without reading those twice."""
-    texts = _with_trust(docs, labels).withColumn("is_raw", F.lit(True))
-    known = docs.select("text", F.lit(True).alias("is_raw"))
-    return _log_ratios(texts, known, buckets, pseudo_count)
+) -> Weights:
+    """`fit_weights` of ``docs`` against the `labelled_good` among them."""
+    return fit_weights(docs, labelled_good(docs, labels), buckets, pseudo_count)
 
 
-def likelihood_ratio(text: Column, weights: Sequence[int]) -> Column:
-    """A text's mean weight per n-gram, in nats; 0 if it has no token."""
+def _mean_weight(hashes: Column, weights: Sequence[int]) -> Column:
+    """The mean over a text's n-grams; 0 if it has no token."""
     # Spark folds this into one array constant, where a list would become an expression per weight.
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<long>")
 
     def add_weight(so_far: Column, hashed: Column) -> Column:
         return so_far + table[_bucket(hashed, len(weights))]
 
-    def mean_weight(hashes: Column) -> Column:
-        total = F.aggregate(hashes, F.lit(0).cast("long"), add_weight)
-        return total / F.greatest(F.size(hashes), F.lit(1)) / _UNITS_PER_NAT
-
-    return _let(ngram_hashes(text), mean_weight)
+    total = F.aggregate(hashes, F.lit(0).cast("long"), add_weight)
+    return total / F.greatest(F.size(hashes), F.lit(1)) / _UNITS
 
 
 def _surplus(items: Column) -> Column:
@@ -317,7 +196,7 @@ def _repeated_words(words: Column) -> Column:
     return F.when(_let(_window_hashes(words), _surplus) > 0, count).otherwise(0)
 
 
-def _measures(text: Column, weights: Sequence[int]) -> Column:
+def _measures(text: Column, weights: Weights, hashes: Column) -> Column:
     def of_words(blanks: Column, words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         counts = {
@@ -329,7 +208,7 @@ def _measures(text: Column, weights: Sequence[int]) -> Column:
         }
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            likelihood_ratio(text, weights).alias("log_ratio"),
+            *(_mean_weight(hashes, table).alias(name) for name, table in weights._asdict().items()),
         )
 
     def of_pieces(pieces: Column) -> Column:
@@ -339,33 +218,36 @@ def _measures(text: Column, weights: Sequence[int]) -> Column:
     return _let(F.split(text, r"\s"), of_pieces)
 
 
-def _assessed(docs: DataFrame, weights: Sequence[int], threshold: float) -> DataFrame:
+def _assessed(docs: DataFrame, weights: Weights, threshold: float) -> DataFrame:
+    text = or_empty("text")
     # A generator keeps a later filter from computing the measures once for each that it names.
-    measures = F.inline_outer(F.array(_measures(or_empty("text"), weights)))
+    measures = F.inline_outer(F.array(_let(ngram_hashes(text), partial(_measures, text, weights))))
+    passes = (F.col("log_ratio") >= threshold) | (F.col("familiarity") >= FAMILIAR)
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
         docs.select(F.struct("*").alias("row"), measures)
         .withColumn("base_failed", too_short | repetitive)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
+        .withColumn("kept", ~F.col("base_failed") & passes)
     )
 
 
-def assess(docs: DataFrame, weights: Sequence[int], threshold: float = THRESHOLD) -> DataFrame:
+def assess(docs: DataFrame, weights: Weights, threshold: float = THRESHOLD) -> DataFrame:
     """One verdict per row of ``docs`` (``doc_id``, ``text``), under weights from `fit_weights`.
 
     Beside ``doc_id`` come ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
-    word that equal an earlier line), ``n_repeat_words``, ``log_ratio``, ``base_failed`` (too short
-    or too repetitive) and ``kept``. A ratio equal to the threshold is kept.
+    word that equal an earlier line), ``n_repeat_words``, ``base_failed`` (too short or too
+    repetitive), ``kept``, ``log_ratio`` and ``familiarity``. A ratio on the threshold is kept.
 
     A null or empty text counts 0 throughout and fails as too short. Rows are assessed one by one,
-    so null ids and repeated rows pass through. Other columns are ignored.
+    so null ids and repeated rows pass through, and an empty table gives none. Other columns are
+    ignored. A text of any length is taken whole, in up to about fifty times its size.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assessed = _assessed(docs, weights, threshold)
-    return assessed.select("row.doc_id", *counts, "base_failed", "kept", "log_ratio")
+    return assessed.select("row.doc_id", *counts, "base_failed", "kept", *Weights._fields)
 
 
-def keep_good(docs: DataFrame, weights: Sequence[int], threshold: float = THRESHOLD) -> DataFrame:
+def keep_good(docs: DataFrame, weights: Weights, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `assess` keeps, with all their columns as they were."""
     return _assessed(docs, weights, threshold).where("kept").select("row.*")
