@@ -54,7 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and reread."""
+    """Apply the stages to ``documents``. Each result is stored in the shared folder and reread.
+
+    A missing tokenizer model is reported before the first stage, and not after the fourth.
+    """
+    pieces.model_file()
     docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)

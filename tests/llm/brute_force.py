@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from decimal import Decimal
 from fractions import Fraction
 from hashlib import sha256
-from itertools import combinations, cycle, pairwise
+from itertools import accumulate, combinations, cycle, pairwise
 from os.path import commonprefix
+from statistics import fmean
 
 import xxhash
 
@@ -163,3 +166,42 @@ def infilled(doc_id: int | None, text: str | None) -> tuple:
     parts = {"p": "<P>" + text[:start], "m": "<M>" + text[start:end], "s": "<S>" + text[end:]}
     form = "spm" if draws[3] % 100 < 20 else "psm"
     return doc_id, len(text), form, start, end - start, "".join(parts[letter] for letter in form)
+
+
+def bootstrapped(edges: set[tuple[int, int]], seeds: dict[int, int]) -> dict[int, tuple]:
+    """Each known instance's confidence and kind, from edges of pattern and instance."""
+    known = {instance: (Decimal(1), kind) for instance, kind in seeds.items()}
+    while True:
+        found = {}
+        for pattern in {pattern for pattern, _ in edges}:
+            instances = [instance for other, instance in edges if other == pattern]
+            beliefs = [known[instance] for instance in instances if instance in known]
+            weight = sum((confidence for confidence, _ in beliefs), Decimal(0))
+            for kind in {kind for _, kind in beliefs}:
+                own = [confidence for confidence, other in beliefs if other == kind]
+                confidence = round(sum(own) / (weight + (len(instances) - weight) / 4 + 1), 6)
+                if len(own) >= 3 and confidence >= Decimal("0.7"):
+                    for instance in set(instances) - set(known):
+                        found[instance] = max(found.get(instance, ()), (confidence, kind))
+        if not found:
+            return known
+        known |= found
+
+
+def best_mixture(likelihoods: list[list[float]], cost: float) -> dict[int, float]:
+    """Of all sets of columns, the proportions of that with the best penalised likelihood."""
+    columns, scored = range(len(likelihoods[0])), []
+    for chosen in (some for size in columns for some in combinations(columns, size + 1)):
+        shares = dict.fromkeys(chosen, 1 / len(chosen))
+        for _ in range(60):
+            mixed = [sum(shares[at] * row[at] for at in chosen) for row in likelihoods]
+            rows = list(zip(likelihoods, mixed))
+            shares = {at: fmean(shares[at] * row[at] / both for row, both in rows) for at in chosen}
+        scored.append((sum(map(math.log, mixed)) - cost * len(chosen), shares))
+    return max(scored, key=lambda candidate: candidate[0])[1]
+
+
+def systematic_copies(expected: list[Fraction], offset: Fraction) -> list[int]:
+    """How many whole numbers each step of the running sum crosses."""
+    reached = map(math.floor, accumulate(expected, initial=offset))
+    return [after - before for before, after in pairwise(reached)]

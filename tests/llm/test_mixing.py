@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
+from functools import reduce
 
 import pytest
+import xxhash
 
 from tests.building import tuples
 from tests.llm import brute_force
@@ -83,3 +86,22 @@ def test_the_sample_corpus(spark, sample):
     sizes = {doc_id: len(brute_force.words(doc["text"])) for doc_id, doc in docs.items()}
     assert sorted((row.doc_id, row.size) for row in plan) == sorted(sizes.items())
     assert_is_a_sound_mix(plan)
+
+
+def test_the_draw_is_that_of_a_plain_running_sum(spark):
+    def hashed(*values: bytes) -> int:
+        state = reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+        return state - 2**64 * (state >= 2**63)
+
+    by_source, expected = defaultdict(list), {}
+    for doc_id, text, _, source in UNEVEN:
+        named = [source.encode()] if source else []
+        tie_break = hashed(doc_id.to_bytes(8, "little"), *named, text.encode())
+        by_source[source].append((len(text.split()), tie_break, doc_id))
+    sizes = {source: sum(size for size, *_ in docs) for source, docs in by_source.items()}
+    for source, target in brute_force.mix_targets(sizes).items():
+        offset = Fraction(hashed(bytes(4), *([source.encode()] if source else [])), 10**12) % 1
+        ids = [doc_id for *_, doc_id in sorted(by_source[source])]
+        each = [Fraction(target, sizes[source])] * len(ids)
+        expected |= dict(zip(ids, brute_force.systematic_copies(each, offset)))
+    assert dict(tuples(plan_mix(documents(spark, UNEVEN)), "doc_id", "copies")) == expected

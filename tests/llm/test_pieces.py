@@ -28,12 +28,13 @@ def field(number: int, value: bytes | int) -> bytes:
     return bytes([number << 3 | 2, len(value)]) + value
 
 
-def unigram_file(squeezes_spaces: bool = False) -> bytes:
+def unigram_file(squeezes_spaces: bool = False, all_tied: bool = False) -> bytes:
     """A made-up unigram model, with scores that add up exactly and hardly ever tie."""
     random = Random(0)
     texts = ["".join(letters) for size in (1, 2, 3, 5) for letters in product("ab", repeat=size)]
     entries = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
     entries += [(text, -random.randint(4096, 40_000) / 4096, 1) for text in [*texts, "▁", "▁a"]]
+    entries = [(text, -len(text) if all_tied else score, kind) for text, score, kind in entries]
     listed = (
         field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + field(3, kind))
         for text, score, kind in entries
@@ -121,3 +122,8 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     # A deliberately broken text.
     broken = spark.sql("SELECT 1 AS doc_id, string(X'C328') AS text")
     assert tuples(pieces.decode(pieces.encode(broken))) == [(1, "\ufffd(")]
+
+
+def test_of_tied_paths_that_with_the_longer_last_piece_wins():
+    encoder = Encoder(PieceModel(unigram_file(all_tied=True)))
+    assert list(encoder.segment("abbabbaaabab")) == ["ab", "babba", "aabab"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import time
+from decimal import Decimal
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from tests.building import tuples
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, prose, supplied, with_clashes
-from tillpoints.llm import identifiers, queries
+from tillpoints.llm import identifiers, pii, queries
 from tillpoints.llm.pii import Bootstrap, find_personal_data, redact
+from tillpoints.session import literal_rows
 
 FRAGMENTS = [*"@.+- ()_aé\n", "1", "25", "256", "007", "x.y", "1.2.3.4", "4111 1111 1111 1111"]
 
@@ -124,3 +127,25 @@ def test_the_sample_corpus_gets_its_seeds_and_nothing_else(spark, sample):
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == row.spans.count(kind) for kind in identifiers.KINDS)
+
+
+def known_instances(spark, edges: set[tuple[int, int]], seeds: dict[int, int]) -> dict:
+    rows = [(*edge, seeds.get(edge[1]), Decimal(1) if edge[1] in seeds else None) for edge in edges]
+    ddl = "pattern long, instance long, kind int, confidence decimal(7, 6)"
+    known = pii._known_instances(literal_rows(spark, rows, ddl), Bootstrap())
+    return {instance: tuple(belief) for instance, belief in known.collect()}
+
+
+def test_the_graph_is_scored_as_plain_python_scores_it(spark):
+    random, starts = Random(0), range(0, 120, 2)
+    edges = {(at, instance) for at in starts for instance in random.sample(range(at, at + 16), 12)}
+    seeds = {instance: instance // 60 for _, instance in edges if instance % 60 < 14}
+    expected = brute_force.bootstrapped(edges, seeds)
+    assert known_instances(spark, edges, seeds) == expected
+    assert len(seeds) + 20 < len(expected) < len({instance for _, instance in edges})
+
+
+def test_between_equally_sure_patterns_the_later_kind_wins(spark):
+    seeds = {instance: instance // 4 for instance in range(12)}
+    edges = {(kind, instance) for seed, kind in seeds.items() for instance in (seed, 99)}
+    assert known_instances(spark, edges, seeds)[99] == (Decimal("0.761905"), 2)

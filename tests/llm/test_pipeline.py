@@ -65,3 +65,9 @@ def test_odd_tables_go_all_the_way(spark, tmp_path, rows):
     encoded = corpus_pipeline.run(spark, folder).collect()
     assert all(row.round_trip and row.n_tokens for row in encoded)
     assert {row.doc_id for row in encoded} == ({-11, 6, 7, None} if rows else set())
+
+
+def test_a_missing_tokenizer_is_named_before_any_stage_runs(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "/no/such/corpus")

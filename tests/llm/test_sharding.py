@@ -45,11 +45,11 @@ def test_placing_does_not_shuffle(spark):
 def test_odd_rows_are_all_stored(spark, tmp_path, rows):
     docs = with_clashes(documents(spark, rows))
     stored = sharding.write_shards(docs, str(tmp_path / "out"), ["01", "02", "03"], slots=101)
-    own_columns = docs.drop("shard", "slot")
-    assert tuples(stored.drop("shard", "slot")) == tuples(own_columns)
-    places = set(tuples(stored, "doc_id", "shard"))
+    assert stored.columns == [*docs.columns, "slot_", "shard_"]
+    assert tuples(stored.drop("shard_", "slot_")) == tuples(docs)
+    places = set(tuples(stored, "doc_id", "shard_"))
     assert len(places) == len({row[0] for row in rows})
-    assert {path.name for path in tmp_path.glob("out/shard=*")} == {f"shard={s}" for _, s in places}
+    assert {path.name for path in tmp_path.glob("out/*=*")} == {f"shard_={s}" for _, s in places}
 
 
 def test_every_sample_document_lies_where_the_table_says(spark, sample):

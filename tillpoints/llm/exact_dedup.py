@@ -100,7 +100,8 @@ def copy_groups(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
 
     Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``, ``kept`` and
     ``text_sha256``. A null text equals the empty one, and a null id ranks below all others.
-    Repeated rows each count and get the same answer. Other columns are ignored.
+    Repeated rows each count and get the same answer, and an empty table gives none. Other columns
+    are ignored. A text of any length is compared whole, in a few times its size.
     """
     marked = mark_suspects(docs.select("doc_id", or_empty("text").alias("text")), spare_bits)
     digested = materialize(

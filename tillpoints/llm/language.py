@@ -162,8 +162,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) ->
     ``mixture`` lists the chosen languages with their proportions, largest first; ties go to the
     first name. ``score`` is the main language's proportion, times its probability against the
     languages left out. A text that is null or has no letter is `UNDETERMINED` with score 0, as is
-    every text under a model of no language. Null ids and repeated rows pass through, and other
-    columns are ignored.
+    every text under a model of no language. Null ids and repeated rows pass through, an empty
+    table gives none, and other columns are ignored. A text of any length is taken whole, in about
+    twenty times its size plus once more for each language of the model.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

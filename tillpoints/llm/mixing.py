@@ -120,7 +120,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     A null text has size 0, and a source without words gives nothing. Null is a source like any
     other. Equal sizes are ordered by a hash of id and text; rows with a null or repeated id each
-    hold a place of their own. Other columns are ignored.
+    hold a place of their own. An empty table gives no rows, and other columns are ignored. A text
+    of any length is counted whole, in about twenty times its size.
     """
     taken = (F.col("size") * F.col("copies")).alias("taken")
     keyed = docs.select(*_IDENTITY, "text", content_key(*_IDENTITY))

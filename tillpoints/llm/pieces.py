@@ -23,11 +23,18 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 * 1024 * 1024
 
 
-def _broadcast_model(spark: SparkSession, model_path: str | None) -> Broadcast:
+def model_file(model_path: str | None = None) -> Path:
+    """The given model, or else `DEFAULT_MODEL` in the folder that ``TOKENIZER_DIR`` names."""
+    if not (model_path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"name a model, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is too large to be a SentencePiece model")
-    return spark.sparkContext.broadcast({"model_file": path.read_bytes()})
+    return path
+
+
+def _broadcast_model(spark: SparkSession, model_path: str | None) -> Broadcast:
+    return spark.sparkContext.broadcast({"model_file": model_file(model_path).read_bytes()})
 
 
 def _encoder_of(shared: Broadcast) -> Encoder:
@@ -40,12 +47,14 @@ def _encoder_of(shared: Broadcast) -> Encoder:
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` for each row of ``docs``.
 
-    The model file is read where the job is started; it defaults to `DEFAULT_MODEL` in the folder
-    that ``TOKENIZER_DIR`` names. All ids are decoded again, and ``round_trip`` tells whether that
-    gave the text back. It does unless the text holds U+2581, which the format reads as a space.
+    The `model_file` is read where the job is started. All ids are decoded again, and ``round_trip``
+    tells whether that gave the text back. It does unless the text holds U+2581, which the format
+    reads as a space. Of unigram paths that score the same, that with the longer last piece wins, and
+    of equal BPE merges the leftmost.
 
     A null or empty text has no ids. No start or end id is added, and ``<s>`` in a text is ordinary
-    text. Null ids and repeated rows pass through; columns other than ``text`` are ignored.
+    text. Null ids and repeated rows pass through, an empty table gives none, and columns other than
+    ``text`` are ignored. A text of any length is taken whole, in about thirty times its size.
     """
     shared = _broadcast_model(docs.sparkSession, model_path)
 

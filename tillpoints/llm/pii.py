@@ -208,7 +208,8 @@ def find_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataF
     patterns of equal confidence, the later kind wins.
 
     A null or empty text has no spans. Rows with null or repeated ids each get their own answer,
-    and copies of a text add no support to a pattern. Other columns are ignored.
+    and copies of a text add no support to a pattern. An empty table gives no rows, and other
+    columns are ignored. A text of any length is taken whole, in about twenty times its size.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     scanned = materialize(

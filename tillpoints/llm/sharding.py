@@ -54,28 +54,40 @@ def fill_table(shards: Iterable[str], slots: int = SLOTS) -> list[str]:
     return [owners[slot] for slot in range(slots)]
 
 
+def _unused(name: str, columns: Iterable[str]) -> str:
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def place(
-    docs: DataFrame, shards: Iterable[str], key: str = "doc_id", slots: int = SLOTS
+    docs: DataFrame,
+    shards: Iterable[str],
+    key: str = "doc_id",
+    slots: int = SLOTS,
+    names: tuple[str, str] = ("slot", "shard"),
 ) -> DataFrame:
-    """Add each row's ``slot`` and ``shard``, from a hash of its ``key``, without a shuffle.
+    """Add each row's slot and shard, from a hash of its ``key``, without a shuffle.
 
-    Rows with equal keys share a shard, and so do all with a null key. Texts are not looked at.
-    Columns that are already named ``slot`` or ``shard`` are replaced; the others stay.
+    They are the last two columns, and have the given ``names``. A name that the table already has
+    gets underscores added, so no column is lost. Rows with equal keys share a shard, and so do all
+    with a null key. Texts of any length are not looked at, and an empty table stays empty.
     """
+    slot_name, shard_name = (_unused(name, docs.columns) for name in names)
     owners = enumerate(fill_table(shards, slots))
-    table = literal_rows(docs.sparkSession, owners, "slot int, shard string")
-    slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
-    return docs.withColumn("slot", slot).drop("shard").join(F.broadcast(table), "slot")
+    table = literal_rows(docs.sparkSession, owners, f"`{slot_name}` int, `{shard_name}` string")
+    slot = F.pmod(F.xxhash64(docs[key]), F.lit(slots))
+    return docs.join(F.broadcast(table), slot == table[0])
 
 
-def write_shards(
-    docs: DataFrame, folder: str, shards: Iterable[str], key: str = "doc_id", slots: int = SLOTS
-) -> DataFrame:
+def write_shards(docs: DataFrame, folder: str, shards: Iterable[str], **placing) -> DataFrame:
     """Store the rows of `place` as Parquet in a new folder, one subfolder per shard; return them.
 
     Adaptive execution spreads a large shard over many tasks and files. A shard without rows gets
     no subfolder, and an existing ``folder`` is an error.
     """
-    placed = place(docs, shards, key, slots)
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder, compression="zstd")
+    placed = place(docs, shards, **placing)
+    shard = placed.columns[-1]
+    placed.hint("rebalance", shard).write.partitionBy(shard).parquet(folder, compression="zstd")
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)

@@ -155,7 +155,8 @@ def near_copy_groups(
     shingle is a single shingle; a null or wordless one has fingerprint 0, which links like any
     other. A tied bit is 0. Fingerprints link if at most ``radius`` bits differ, and a component is
     named by its smallest id, or null if it has only null ids. Repeated rows each get their answer.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    Columns other than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows. A text
+    of any length is taken whole, in about fifteen times its size.
     """
     rows = _with_components(docs.select("doc_id", "text"), shingle_words, radius, crowded)
     names = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
