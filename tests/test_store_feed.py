@@ -74,7 +74,7 @@ def test_daily_folders_are_pruned_by_day_and_by_store(spark, inputs, tmp_path):
 
     code = F.rtrim("legacy_store_code")
     needed = feed.where("day = 20240229").where(code.isin(ALPHA_CODES) | code.isNull()).count()
-    assert max(stage.rows_read for stage in work.stages.values()) == needed < feed.count() / 5
+    assert len(work.scans(needed)) == 1 and needed < feed.count() / 5
 
 
 def test_a_feed_that_its_sender_partitioned_is_pruned_too(spark, inputs, tmp_path):
@@ -85,4 +85,4 @@ def test_a_feed_that_its_sender_partitioned_is_pruned_too(spark, inputs, tmp_pat
         found = tuples(scans)
     assert found == tuples(ClosePlan(inputs, scope).scans)
     needed = feed.where("rtrim(legacy_store_code) IN ('I01', 'L04')").count()
-    assert max(stage.rows_read for stage in work.stages.values()) == needed
+    assert len(work.scans(needed)) == 1
