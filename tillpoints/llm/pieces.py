@@ -49,8 +49,8 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     The `model_file` is read where the job is started. All ids are decoded again, and ``round_trip``
     tells whether that gave the text back. It does unless the text holds U+2581, which the format
-    reads as a space. Of unigram paths that score the same, that with the longer last piece wins, and
-    of equal BPE merges the leftmost.
+    reads as a space. Of unigram paths that score the same, that with the longer last piece wins,
+    and of equal BPE merges the leftmost.
 
     A null or empty text has no ids. No start or end id is added, and ``<s>`` in a text is ordinary
     text. Null ids and repeated rows pass through, an empty table gives none, and columns other than
