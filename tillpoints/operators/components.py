@@ -7,11 +7,16 @@ Each step is a minimum per node and a join, so a node with millions of neighbour
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.operators.joins import lookup
-from tillpoints.session import materialize
+from tillpoints.session import as_table, materialize
+
+# The digits of Spark's size estimate quadruple with each pass, until a written table resets it.
+_RESIZE_EVERY = 5
 
 
 def _link(node: str, other: str) -> Column:
@@ -53,6 +58,8 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     """
     ends = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF("node", "other")
     links = materialize(ends.where(F.col("node") != F.col("other")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("other", "root")
+    for passes in count(1):
+        if _are_stars(links):
+            return links.withColumnRenamed("other", "root")
+        contracted = _small_star(_large_star(links))
+        links = materialize(contracted) if passes % _RESIZE_EVERY else as_table(contracted, "links")

@@ -96,6 +96,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` as Parquet, whose size Spark knows and whose columns it can skip.
+
+    A checkpoint keeps the estimate of the plan behind it, which each further join multiplies.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions. What is lost there is computed again."""
