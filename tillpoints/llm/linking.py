@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillpoints.llm.rows import map_rows
 from tillpoints.operators.components import component_roots
 from tillpoints.operators.joins import lookup, measured, stack
-from tillpoints.session import materialize, shuffle_partitions
+from tillpoints.session import as_table, materialize, shuffle_partitions
 
 
 class Judge(Protocol):
@@ -78,6 +78,10 @@ def _links(seats: DataFrame, payloads: DataFrame, judge_of: JudgeOf) -> DataFram
     return map_rows(tiles.sortWithinPartitions("tile"), link, "node long, other long")
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    return as_table(component_roots(links), "roots")
+
+
 def _whole_groups(members: DataFrame) -> DataFrame:
     """A tile for each distinct list of two or more members."""
     lists = members.repartition("group").groupBy("group").agg(F.collect_list("node").alias("nodes"))
@@ -90,18 +94,16 @@ def _block(blocks: Column, *salts: str) -> Column:
     return F.pmod(F.xxhash64("node", *salts), blocks)
 
 
-def _two_deals(members: DataFrame) -> DataFrame:
-    """Two seats for each member, however many crowded groups it is in."""
-    group = F.struct("group", "blocks")
-    chosen = members.groupBy("node").agg(F.array(F.min(group), F.max(group)).alias("chosen"))
-    dealt = chosen.select("node", F.posexplode("chosen").alias("deal", "of")).select("*", "of.*")
+def _two_deals(chosen: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A seat for each node in its ``first`` and its ``last`` crowded group, which may be one."""
+    dealt = chosen.select("node", F.posexplode(F.array("first", "last")).alias("deal", "group"))
     tile = F.xxhash64("group", "deal", _block(F.col("blocks"), "deal"))
-    return dealt.select(tile.alias("tile"), "node")
+    return lookup(dealt, crowded, ["group"], "inner").select(tile.alias("tile"), "node")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The groups of several components, with their ``core`` and the blocks in and outside it."""
-    parts = members.groupBy("group", "blocks", "root").count()
+    """The crowds of several components, with their ``core`` and the blocks in and outside it."""
+    parts = members.groupBy(F.col("crowd").alias("group"), "blocks", "root").count().dropna()
     cores = parts.groupBy("group", "blocks").agg(
         F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("size")
     )
@@ -125,25 +127,38 @@ def _outsiders_with_all(members: DataFrame) -> DataFrame:
 
 
 def link_groups(
-    members: DataFrame, crowded: DataFrame, payloads: DataFrame, judge_of: JudgeOf
+    nodes: DataFrame,
+    in_groups: Callable[[DataFrame], DataFrame],
+    crowded: DataFrame,
+    payloads: DataFrame,
+    judge_of: JudgeOf,
 ) -> DataFrame:
     """Each linked ``node`` but the smallest of its component, with that smallest as its ``root``.
 
     Args:
-        members: Each ``group`` with each of its ``node``s, as longs. It is read twice.
+        nodes: A stored table of each ``node``, a long, with whatever tells its groups.
+        in_groups: Repeats the rows of some nodes for each ``group`` that they are in. A node may be
+            in hundreds, so this is done anew wherever needed, and only nodes are stored or joined.
         crowded: The ``group``s too large for one tile, with their numbers of ``blocks``. What it
             lists changes the plan and never the result.
         payloads: Each ``node`` with the ``payload`` bytes by which it is judged.
         judge_of: Makes the `Judge` of a tile.
     """
-    placed = lookup(members, measured(crowded), ["group"])
-    in_crowds = materialize(placed.where("blocks IS NOT NULL"))
-    seats = stack(_whole_groups(placed.where("blocks IS NULL")), _two_deals(in_crowds))
-    roots = component_roots(_links(seats.withColumn("root", F.col("node")), payloads, judge_of))
+    crowded = measured(crowded)
+
+    def members(some: DataFrame) -> DataFrame:
+        placed = lookup(in_groups(some), crowded, ["group"])
+        return placed.withColumn("crowd", F.when(F.isnotnull("blocks"), F.col("group")))
+
+    ends = F.min("crowd").alias("first"), F.max("crowd").alias("last")
+    chosen = materialize(members(nodes).groupBy("node").agg(*ends).dropna())
+    small = members(nodes).where("blocks IS NULL")
+    seats = stack(_whole_groups(small), _two_deals(chosen, crowded))
+    roots = _roots(_links(seats.withColumn("root", F.col("node")), payloads, judge_of))
 
-    rooted = with_roots(in_crowds, roots)
-    unsettled = measured(_unsettled(rooted))
+    rooted = materialize(with_roots(lookup(nodes, chosen, ["node"], "semi"), roots))
+    unsettled = measured(_unsettled(members(rooted)))
     if unsettled.isEmpty():
         return roots
-    seats = _outsiders_with_all(lookup(rooted, unsettled, ["group"], "inner"))
-    return component_roots(_links(seats, payloads, judge_of).union(roots))
+    seats = _outsiders_with_all(lookup(in_groups(rooted), unsettled, ["group"], "inner"))
+    return _roots(_links(seats, payloads, judge_of).union(roots))

@@ -30,7 +30,7 @@ from tillpoints.llm.linking import link_groups, with_roots
 from tillpoints.llm.rows import map_texts, or_empty
 from tillpoints.operators.joins import lookup, measured
 from tillpoints.operators.key_sets import KeySet
-from tillpoints.session import materialize, shuffle_partitions
+from tillpoints.session import as_table, materialize, shuffle_partitions
 
 SYMBOL_BITS = 8
 
@@ -124,7 +124,7 @@ class Scheme:
 
 
 def index_entries(signatures: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each ``node`` with a key (``group``) per chunk of its ``payload`` and choice of errors."""
+    """Each row with a key (``group``) for every chunk of its ``payload`` and choice of errors."""
     width, symbol = scheme.chunk_symbols, 2**SYMBOL_BITS - 1
     blanked = combinations(range(width), scheme.chunk_errors)
     masks = [~sum(symbol << SYMBOL_BITS * at for at in errors) for errors in blanked]
@@ -133,9 +133,9 @@ def index_entries(signatures: DataFrame, scheme: Scheme) -> DataFrame:
     key = F.xxhash64("start", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
     return (
         signatures.withColumn("start", start)
-        .select("node", "start", chunk.alias("chunk"))
+        .withColumn("chunk", chunk)
         .withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-        .select(key.alias("group"), "node")
+        .select(key.alias("group"), *signatures.drop("payload").columns)
     )
 
 
@@ -190,7 +190,8 @@ def signature_clusters(signatures: DataFrame, scheme: Scheme) -> DataFrame:
     crowded = index_entries(probes, scheme).groupBy("group").count().where(size >= scheme.crowded)
     crowded = crowded.select("group", F.ceil(size / scheme.block_signatures).alias("blocks"))
     judge_of = partial(_CloseSignatures, scheme.reach)
-    return link_groups(index_entries(signatures, scheme), crowded, signatures, judge_of)
+    in_groups = partial(index_entries, scheme=scheme)
+    return link_groups(signatures, in_groups, crowded, signatures, judge_of)
 
 
 def _digest() -> Column:
@@ -227,11 +228,11 @@ def _confirmed_roots(docs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataF
     suspects = KeySet(_suspects(texts, scheme), ["digest"])
     payload = F.col("text").cast("binary").alias("payload")
     wanted = suspects.matching(docs.select(_digest(), payload))
-    nodes = suspects.table.select("digest", "node")
-    payloads = materialize(lookup(wanted.distinct(), nodes, ["digest"], "inner").drop("digest"))
+    loaded = lookup(wanted.distinct(), suspects.table, ["digest"], "inner")
+    payloads = as_table(loaded.select("node", "payload"), "suspects")
     crowded = suspects.table.where("blocks > 1").select("group", "blocks").distinct()
-    members = suspects.table.select("group", "node")
-    return link_groups(members, crowded, payloads, partial(_SimilarSets, scheme))
+    nodes, judge_of = suspects.table.select("node", "group"), partial(_SimilarSets, scheme)
+    return link_groups(nodes, lambda grouped: grouped, crowded, payloads, judge_of)
 
 
 def _with_components(docs: DataFrame, scheme: Scheme) -> DataFrame:
