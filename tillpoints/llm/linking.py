@@ -84,9 +84,13 @@ def _roots(links: DataFrame) -> DataFrame:
 
 def _whole_groups(members: DataFrame) -> DataFrame:
     """A tile for each distinct list of two or more members."""
-    lists = members.repartition("group").groupBy("group").agg(F.collect_list("node").alias("nodes"))
-    shared = lists.where(F.size("nodes") > 1)
-    distinct = shared.select(F.sort_array("nodes").alias("nodes")).distinct()
+    dealt = members.select("group", "node").repartition("group")
+    # Nearly all groups have one member, and counting is many times cheaper than making lists. Both
+    # sides of the join use the node, so that they share one shuffle.
+    sizes = dealt.groupBy("group").agg((F.min("node") < F.max("node")).alias("is_shared"))
+    shared = dealt.join(sizes.where("is_shared").hint("shuffle_hash"), "group")
+    lists = shared.groupBy("group").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    distinct = lists.select("nodes").distinct()
     return distinct.select(F.xxhash64("nodes").alias("tile"), F.explode("nodes").alias("node"))
 
 
@@ -150,11 +154,15 @@ def link_groups(
         placed = lookup(in_groups(some), crowded, ["group"])
         return placed.withColumn("crowd", F.when(F.isnotnull("blocks"), F.col("group")))
 
+    def first_pass(seats: DataFrame) -> DataFrame:
+        return _roots(_links(seats.withColumn("root", F.col("node")), payloads, judge_of))
+
+    if crowded.isEmpty():
+        return first_pass(_whole_groups(in_groups(nodes)))
     ends = F.min("crowd").alias("first"), F.max("crowd").alias("last")
     chosen = materialize(members(nodes).groupBy("node").agg(*ends).dropna())
     small = members(nodes).where("blocks IS NULL")
-    seats = stack(_whole_groups(small), _two_deals(chosen, crowded))
-    roots = _roots(_links(seats.withColumn("root", F.col("node")), payloads, judge_of))
+    roots = first_pass(stack(_whole_groups(small), _two_deals(chosen, crowded)))
 
     rooted = materialize(with_roots(lookup(nodes, chosen, ["node"], "semi"), roots))
     unsettled = measured(_unsettled(members(rooted)))

@@ -100,10 +100,10 @@ class Scheme:
         return sum(math.comb(symbols, k) * odds**k * (1 - odds) ** (symbols - k) for k in counts)
 
     @cached_property
-    def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        drawn = [xxhash.xxh32_intdigest(b"minhash", seed) for seed in range(2 * self.symbols)]
-        factors, offsets = np.array(drawn, np.uint32).reshape(2, -1)
-        return factors | 1, offsets
+    def _factors(self) -> np.ndarray:
+        """A column of odd numbers. Multiplying by one of them permutes the 32-bit hashes."""
+        drawn = [xxhash.xxh32_intdigest(b"minhash", seed) | 1 for seed in range(self.symbols)]
+        return np.array(drawn, np.uint32)[:, None]
 
     def shingles(self, text: bytes) -> set[bytes]:
         """A UTF-8 text's distinct shingles. One with fewer words than a shingle is a single one."""
@@ -113,13 +113,11 @@ class Scheme:
 
     def signature(self, shingles: set[bytes]) -> bytes:
         """The lowest byte of the least hash of the shingles, under each permutation of hashes."""
-        factors, offsets = self._permutations
         hashes = np.fromiter(map(xxhash.xxh32_intdigest, shingles), np.uint32, len(shingles))
         least = np.full(self.symbols, 2**32 - 1, np.uint32)
         for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-            permuted = hashes[start : start + _SHINGLES_PER_STEP, None] * factors
-            permuted += offsets
-            np.minimum(least, permuted.min(axis=0), out=least)
+            permuted = self._factors * hashes[start : start + _SHINGLES_PER_STEP]
+            np.minimum(least, permuted.min(axis=1), out=least)
         return least.astype(np.uint8).tobytes()
 
 
