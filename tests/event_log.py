@@ -1,4 +1,4 @@
-"""What the tasks of some Spark jobs read and shuffled, taken from the session's event log."""
+"""What the tasks of some Spark jobs read and shuffled, taken from an event log of just those."""
 
 from __future__ import annotations
 
@@ -7,21 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.eventLog.enabled": "true",
-    "spark.eventLog.compress": "false",
-    "spark.eventLog.rolling.enabled": "false",
-    "spark.eventLog.includeTaskMetricsAccumulators": "false",
-    # Plans would make up nearly all of the log.
-    "spark.eventLog.excludedPatterns": ",".join(
-        f"org.apache.spark.sql.execution.ui.SparkListener{name}"
-        for name in ("SQLExecutionStart", "SQLAdaptiveExecutionUpdate")
-    ),
-}
-
 
 @dataclass
 class Stage:
@@ -42,25 +31,43 @@ class Work:
         """The stages that read just a table of so many rows."""
         return [stage for stage in self.stages.values() if stage.rows_read == row_count]
 
+    def add(self, task: dict) -> None:
+        """Count the event that ends a task."""
+        read, written = (task["Task Metrics"][f"{of} Metrics"] for of in ("Input", "Shuffle Write"))
+        stage = self.stages.setdefault(task["Stage ID"], Stage())
+        stage.rows_read += read["Records Read"]
+        stage.rows_shuffled += written["Shuffle Records Written"]
+        self.bytes_shuffled += written["Shuffle Bytes Written"]
+
 
-def _written_log(spark: SparkSession) -> Path:
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
-    return path
+@contextmanager
+def _logging_to(spark: SparkSession, file: Path) -> Iterator[None]:
+    """Spark's own event logger, which its settings could only turn on for the whole session."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        file.name, jvm.scala.Option.empty(), jvm.java.net.URI(file.parent.as_uri()), settings
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
 
 
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Work]:
     """The work done inside the block, which can be looked at after it."""
-    work, start = Work(), _written_log(spark).stat().st_size
-    yield work
-    with _written_log(spark).open("rb") as log:
-        log.seek(start)
-        for line in log:
+    work = Work()
+    with TemporaryDirectory() as folder:
+        with _logging_to(spark, Path(folder, "events")):
+            yield work
+        for line in Path(folder, "events").read_bytes().splitlines():
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-                task = json.loads(line)
-                metrics = task["Task Metrics"]
-                stage = work.stages.setdefault(task["Stage ID"], Stage())
-                stage.rows_read += metrics["Input Metrics"]["Records Read"]
-                stage.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-                work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work.add(json.loads(line))
