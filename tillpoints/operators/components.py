@@ -7,16 +7,11 @@ Each step is a minimum per node and a join, so a node with millions of neighbour
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.operators.joins import lookup
-from tillpoints.session import as_table, materialize
-
-# The digits of Spark's size estimate quadruple with each pass, until a written table resets it.
-_RESIZE_EVERY = 5
+from tillpoints.session import Keep, materialize
 
 
 def _link(node: str, other: str) -> Column:
@@ -51,15 +46,14 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def component_roots(pairs: DataFrame) -> DataFrame:
+def component_roots(pairs: DataFrame, keep: Keep = materialize) -> DataFrame:
     """From two columns of linked nodes, each ``node`` with its component's smallest, ``root``.
 
     Roots themselves get no row, and neither do nodes that are linked only to themselves.
+    ``keep`` stores the links between passes.
     """
     ends = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF("node", "other")
-    links = materialize(ends.where(F.col("node") != F.col("other")).distinct())
-    for passes in count(1):
-        if _are_stars(links):
-            return links.withColumnRenamed("other", "root")
-        contracted = _small_star(_large_star(links))
-        links = materialize(contracted) if passes % _RESIZE_EVERY else as_table(contracted, "links")
+    links = keep(ends.where(F.col("node") != F.col("other")).distinct())
+    while not _are_stars(links):
+        links = keep(_small_star(_large_star(links)))
+    return links.withColumnRenamed("other", "root")

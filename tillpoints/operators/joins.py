@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillpoints.functions.collation import CASELESS_TEXT, folded
 from tillpoints.functions.money import or_zero, total
-from tillpoints.session import materialize
+from tillpoints.session import Keep, materialize
 
 DIMENSION_SALTS = 16
 
@@ -59,13 +59,13 @@ def size_up(table: DataFrame) -> tuple[int, bool]:
     return row_count, size <= BROADCAST_LIMIT and _broadcast_threshold(table) >= 0
 
 
-def measured(table: DataFrame) -> DataFrame:
+def measured(table: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Materialize a lookup table, and mark it for broadcast only if its real size allows.
 
     Spark takes a table drawn from a large feed to be large, and would shuffle the feed to join
     it, although it may hold a day's few exceptions. One that is large is still joined that way.
     """
-    table = materialize(table)
+    table = keep(table)
     _, is_small = size_up(table)
     return F.broadcast(table) if is_small else table
 

@@ -18,7 +18,7 @@ from tillpoints.operators.key_sets import KeySet
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET_LINE
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
-from tillpoints.session import materialize
+from tillpoints.session import Keep, materialize
 from tillpoints.sources.inputs import Inputs
 from tillpoints.sources.tables import Table, Warehouse
 
@@ -256,9 +256,7 @@ class SharingPlan(ClosePlan):
     The second pass sums the lines that both are booked from, and ``keep`` holds on to them.
     """
 
-    def __init__(
-        self, plan: ClosePlan, keep: Callable[[DataFrame], DataFrame] = materialize
-    ) -> None:
+    def __init__(self, plan: ClosePlan, keep: Keep = materialize) -> None:
         super().__init__(plan.inputs, plan.scope, plan.programme)
         self._keep = keep
 
@@ -283,9 +281,7 @@ class PublishingPlan(SharingPlan):
     Each stored table stands in for its sources from there on, so both feeds are read only twice.
     """
 
-    def __init__(
-        self, plan: ClosePlan, keep: Callable[[DataFrame], DataFrame], warehouse: Warehouse
-    ) -> None:
+    def __init__(self, plan: ClosePlan, keep: Keep, warehouse: Warehouse) -> None:
         super().__init__(plan, keep)
         self._warehouse = warehouse
         self.audit = Audit(warehouse.spark, plan.scope.chain_codes)

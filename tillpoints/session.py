@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# A way to hold on to rows that are read more than once: `materialize`, `as_table` or `caching`.
+Keep = Callable[[DataFrame], DataFrame]
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -96,12 +99,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame, label: str) -> DataFrame:
+def as_table(rows: DataFrame) -> DataFrame:
     """`materialize` as Parquet, whose size Spark knows and whose columns it can skip.
 
     A checkpoint keeps the estimate of the plan behind it, which each further join multiplies.
     """
-    folder = new_folder(rows.sparkSession, label)
+    folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
