@@ -10,6 +10,8 @@ most one link for each of its members. A small group is one tile. Crowded groups
 
 So two members of a group are either compared or already connected, and no link is lost. The work
 grows with the square of a group only as far as its members are not linked to each other.
+
+Steps are stored as tables, so that Spark knows how small most are and plans few tasks for them.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tillpoints.llm.rows import map_rows
 from tillpoints.operators.components import component_roots
 from tillpoints.operators.joins import lookup, measured, stack
-from tillpoints.session import as_table, materialize, shuffle_partitions
+from tillpoints.session import as_table, shuffle_partitions
 
 
 class Judge(Protocol):
@@ -61,8 +63,8 @@ def spanning_links(judge: Judge, roots: Sequence[int]) -> Iterator[tuple[int, in
 
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add the ``root`` of each row's ``node``, which is the node itself if it has no link."""
-    return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    """Add the ``root`` to one row per ``node``. That of a node without links is itself."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _links(seats: DataFrame, payloads: DataFrame, judge_of: JudgeOf) -> DataFrame:
@@ -78,10 +80,6 @@ def _links(seats: DataFrame, payloads: DataFrame, judge_of: JudgeOf) -> DataFram
     return map_rows(tiles.sortWithinPartitions("tile"), link, "node long, other long")
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    return as_table(component_roots(links), "roots")
-
-
 def _whole_groups(members: DataFrame) -> DataFrame:
     """A tile for each distinct list of two or more members."""
     dealt = members.select("group", "node").repartition("group")
@@ -148,25 +146,29 @@ def link_groups(
         payloads: Each ``node`` with the ``payload`` bytes by which it is judged.
         judge_of: Makes the `Judge` of a tile.
     """
-    crowded = measured(crowded)
+    crowded = measured(crowded, as_table)
 
     def members(some: DataFrame) -> DataFrame:
         placed = lookup(in_groups(some), crowded, ["group"])
         return placed.withColumn("crowd", F.when(F.isnotnull("blocks"), F.col("group")))
 
     def first_pass(seats: DataFrame) -> DataFrame:
-        return _roots(_links(seats.withColumn("root", F.col("node")), payloads, judge_of))
+        links = _links(seats.withColumn("root", F.col("node")), payloads, judge_of)
+        return component_roots(links, as_table)
 
     if crowded.isEmpty():
         return first_pass(_whole_groups(in_groups(nodes)))
     ends = F.min("crowd").alias("first"), F.max("crowd").alias("last")
-    chosen = materialize(members(nodes).groupBy("node").agg(*ends).dropna())
+    chosen = as_table(members(nodes).groupBy("node").agg(*ends).dropna())
     small = members(nodes).where("blocks IS NULL")
     roots = first_pass(stack(_whole_groups(small), _two_deals(chosen, crowded)))
 
-    rooted = materialize(with_roots(lookup(nodes, chosen, ["node"], "semi"), roots))
-    unsettled = measured(_unsettled(members(rooted)))
+    rooted = as_table(with_roots(nodes.join(chosen, "node", "semi"), roots))
+    unsettled = measured(_unsettled(members(rooted)), as_table)
     if unsettled.isEmpty():
         return roots
     seats = _outsiders_with_all(lookup(in_groups(rooted), unsettled, ["group"], "inner"))
-    return _roots(_links(seats, payloads, judge_of).union(roots))
+    # These links are between roots, so only those need joining, and their nodes then follow them.
+    joined = component_roots(_links(seats, payloads, judge_of), as_table)
+    followed = lookup(roots, joined.toDF("root", "above"), ["root"])
+    return followed.select("node", F.coalesce("above", "root").alias("root")).union(joined)

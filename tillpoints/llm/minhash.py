@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillpoints.llm.anchoring import emit_copies
 from tillpoints.llm.linking import link_groups, with_roots
 from tillpoints.llm.rows import map_texts, or_empty
-from tillpoints.operators.joins import lookup, measured
+from tillpoints.operators.joins import lookup
 from tillpoints.operators.key_sets import KeySet
 from tillpoints.session import as_table, materialize, shuffle_partitions
 
@@ -177,13 +177,13 @@ class _SimilarSets:
 
 
 def signature_clusters(signatures: DataFrame, scheme: Scheme) -> DataFrame:
-    """The Hamming join of distinct signatures (``node``, ``payload``), as `link_groups` returns it.
+    """The Hamming join of signatures (``node``, ``payload``), as `link_groups` returns it.
 
     Any two within the scheme's radius are in one component.
     """
     # Crowded keys show among a hashed share of the signatures, before the large shuffle.
     one_in = max(scheme.crowded // _PROBES_PER_CROWDED_KEY, 1)
-    probes = signatures.where(F.pmod(F.xxhash64("payload"), F.lit(one_in)) == 0)
+    probes = signatures.where(F.pmod(F.xxhash64("payload", "node"), F.lit(one_in)) == 0)
     size = F.col("count") * one_in
     crowded = index_entries(probes, scheme).groupBy("group").count().where(size >= scheme.crowded)
     crowded = crowded.select("group", F.ceil(size / scheme.block_signatures).alias("blocks"))
@@ -209,39 +209,37 @@ def _sketched(docs: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """The distinct texts that are not alone in their cluster, its ``group``, of some ``blocks``."""
-    named = texts.withColumn("name", F.xxhash64("signature", F.lit("name")))
-    distinct = named.select("name", "signature").distinct().toDF("node", "payload")
-    tasks = shuffle_partitions(texts.sparkSession)
-    clusters = signature_clusters(materialize(distinct.repartition(tasks, "node")), scheme)
-    group = F.coalesce("root", "name").alias("group")
-    placed = lookup(named.drop("signature"), measured(clusters.toDF("name", "root")), ["name"])
-    grouped = placed.select(group, "node", "digest", "n_shingles")
-    blocks = F.ceil(F.sum("n_shingles") / scheme.block_shingles).alias("blocks")
-    sizes = grouped.groupBy("group").agg(blocks, F.count("*").alias("texts")).where("texts > 1")
-    return lookup(grouped, sizes, ["group"], "inner").select("group", "node", "digest", "blocks")
+    """The distinct texts that are not alone in their cluster, which is their ``group``."""
+    clusters = signature_clusters(texts.select("node", F.col("signature").alias("payload")), scheme)
+    both_ends = F.explode(F.array("node", "root")).alias("node")
+    grouped = clusters.select(both_ends, "root").groupBy("node").agg(F.min("root").alias("group"))
+    return texts.drop("signature").join(grouped, "node")
 
 
 def _confirmed_roots(docs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     suspects = KeySet(_suspects(texts, scheme), ["digest"])
     payload = F.col("text").cast("binary").alias("payload")
     wanted = suspects.matching(docs.select(_digest(), payload))
-    loaded = lookup(wanted.distinct(), suspects.table, ["digest"], "inner")
-    payloads = as_table(loaded.select("node", "payload"), "suspects")
-    crowded = suspects.table.where("blocks > 1").select("group", "blocks").distinct()
-    nodes, judge_of = suspects.table.select("node", "group"), partial(_SimilarSets, scheme)
-    return link_groups(nodes, lambda grouped: grouped, crowded, payloads, judge_of)
+    loaded = as_table(wanted.dropDuplicates(["digest"]).join(suspects.table, "digest"))
+    blocks = F.ceil(F.sum("n_shingles") / scheme.block_shingles).alias("blocks")
+    return link_groups(
+        loaded.select("node", "group"),
+        lambda grouped: grouped,
+        loaded.groupBy("group").agg(blocks).where("blocks > 1"),
+        loaded.select("node", "payload"),
+        partial(_SimilarSets, scheme),
+    )
 
 
 def _with_components(docs: DataFrame, scheme: Scheme) -> DataFrame:
     """The `_sketched` rows with a ``root`` that just those of one component share."""
-    rows = _sketched(docs, scheme)
+    rows, tasks = _sketched(docs, scheme), shuffle_partitions(docs.sparkSession)
     copies = rows.dropna(subset="signature").groupBy("digest", "signature", "n_shingles")
-    texts = materialize(copies.agg(F.min("serial").alias("node")))
-    roots = measured(_confirmed_roots(docs, texts, scheme))
-    rooted = with_roots(texts.select("digest", "node"), roots).drop("node")
-    placed = lookup(rows.drop("signature"), rooted, ["digest"]).drop("digest")
-    return materialize(placed.withColumn("root", F.coalesce("root", "serial")))
+    # A checkpoint keeps its partitions, and each of these rows will become hundreds.
+    texts = materialize(copies.agg(F.min("serial").alias("node")).repartition(tasks, "node"))
+    rooted = with_roots(texts.select("digest", "node"), _confirmed_roots(docs, texts, scheme))
+    placed = lookup(rows.drop("signature"), rooted.drop("node"), ["digest"]).drop("digest")
+    return as_table(placed.withColumn("root", F.coalesce("root", "serial")))
 
 
 def similar_groups(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
