@@ -84,6 +84,7 @@ def test_steps_and_checks_give_what_alike_spellings_would(spark, plans):
     names = """
         enriched_lines reconciliation_flags campaign_discounts ticket_trace fact_rows fact_key_gaps
         chain_till_traffic sales_feed_validation pos_feed_validation feed_gaps discount_outcomes
+        basket_pairs
         """.split()
     run_together(spark, *(partial(compare, name) for name in names))
 

@@ -10,6 +10,7 @@ from tillpoints.analytics import members, oversight, points, sketches, trading
 from tillpoints.analytics.baskets import Baskets
 from tillpoints.analytics.breakage import breakage_curve
 from tillpoints.functions import rules
+from tillpoints.functions.collation import in_one_spelling
 from tillpoints.operators.joins import on_calendar
 from tillpoints.plans.close_plan import ClosePlan, Data
 from tillpoints.session import new_folder
@@ -23,7 +24,7 @@ def _ledger(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _all_sales(spark: SparkSession, data: Data) -> DataFrame:
-    return ClosePlan.of(spark, data).inputs.clean("sales_lines")
+    return in_one_spelling(ClosePlan.of(spark, data).inputs.clean("sales_lines"))
 
 
 def _on_calendar(spark: SparkSession, data: Data, feed: str) -> DataFrame:

@@ -52,6 +52,12 @@ def folded(text: Column) -> Column:
     return F.replace(F.lower(text.cast("string")), F.lit("ς"), F.lit("σ"))
 
 
+def in_one_spelling(rows: DataFrame) -> DataFrame:
+    """The rows with their case-blind texts `folded`, for sketches and others that go by bytes."""
+    names = [name for name, kind in rows.dtypes if kind == CASELESS_TEXT]
+    return rows.withColumns({name: folded(F.col(name)) for name in names}) if names else rows
+
+
 def may_be_any(column: str, codes: Iterable[str], programme: Programme) -> Column:
     """True where a stored, padded column may hold one of the codes. Parquet can skip rows by this.
 

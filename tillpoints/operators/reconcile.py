@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillpoints.functions import rules
 from tillpoints.functions.codes import flag, is_set
 from tillpoints.functions.money import MONEY, or_zero
-from tillpoints.operators.joins import lookup, stack
+from tillpoints.operators.joins import key_hash, lookup, stack
 from tillpoints.operators.keys import LINE_KEY
 from tillpoints.operators.sales import mark_active
 from tillpoints.programme import Programme
@@ -77,7 +77,7 @@ def line_facts(promoted: DataFrame, scans: DataFrame, programme: Programme) -> D
     # Picking the largest figures makes Spark sort, and a leading hash is far quicker to sort by.
     facts = (
         stack(promoted, _till_marks(scans, programme))
-        .groupBy(F.xxhash64(*LINE_KEY), *LINE_KEY)
+        .groupBy(key_hash(promoted, LINE_KEY), *LINE_KEY)
         .agg(
             *_summed_promotions(),
             *_any_of("in_pos", "has_evidence"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoints.functions.codes import is_set
-from tillpoints.functions.collation import may_be_any
+from tillpoints.functions.collation import collated, may_be_any
 from tillpoints.operators import ledger, reconcile, redemption, sales, till
 from tillpoints.operators.audit import Audit
 from tillpoints.operators.joins import for_lookup, on_calendar, stack
@@ -309,4 +309,4 @@ class PublishingPlan(SharingPlan):
 
     @_table
     def loyalty_scans(self) -> DataFrame:
-        return self.loyalty_keys.matching(self.snapshot)
+        return self.loyalty_keys.matching(collated(self.snapshot, self.programme))
