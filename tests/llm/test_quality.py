@@ -63,8 +63,9 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
 
 
 def test_a_score_on_the_threshold_is_kept(spark):
-    docs = documents(spark, [(1, prose(1))])
-    cases = {(-500, 0): True, (-501, 0): False, (-501, 666): False, (-501, 667): True}
+    # A hundred n-grams may fall a tenth short of being familiar.
+    docs = documents(spark, [(1, prose(1, 50))])
+    cases = {(-500, 0): True, (-501, 0): False, (-501, 566): False, (-501, 567): True}
     for (ratio, familiarity), kept in cases.items():
         assert quality.assess(docs, quality.Weights([ratio], [familiarity])).first().kept == kept
 
@@ -163,12 +164,12 @@ def test_odd_rows_and_labels(spark):
     trusted = quality.labelled_good(docs, labels)
     assert tuples(trusted, "doc_id") == [(7,)] * 3
     weights = quality.fit_to_labels(docs, labels)
-    assert weights == quality.fit_weights(docs, trusted) and any(weights)
+    assert weights == quality.fit_weights(docs, trusted) and any(weights.log_ratio)
     kept = quality.keep_good(docs, weights)
     assert tuples(kept) == tuples(docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 1 AND 5"))
 
 
 def test_without_trusted_text_only_the_plain_rules_decide(spark):
     nothing = documents(spark, [])
-    assert not any(quality.fit_weights(documents(spark, [(1, prose(1))]), nothing))
+    assert not any(quality.fit_weights(documents(spark, [(1, prose(1))]), nothing).log_ratio)
     assert quality.assess(nothing, quality.fit_weights(nothing, nothing)).count() == 0

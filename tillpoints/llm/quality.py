@@ -40,6 +40,7 @@ THRESHOLD = -0.5
 
 # A text's familiarity is its trusted log-likelihood per n-gram, on a scale from 0 for n-grams drawn
 # at random to 1 for held-out trusted text. From this on, a low ratio is put down to popularity.
+# Single n-grams scatter by about 1, so a text of n may fall short by its standard error, n ** -0.5.
 FAMILIAR = 2 / 3
 
 # Runs of punctuation are tokens of their own, since they say more than the words they stick to.
@@ -222,7 +223,8 @@ def _assessed(docs: DataFrame, weights: Weights, threshold: float) -> DataFrame:
     text = or_empty("text")
     # A generator keeps a later filter from computing the measures once for each that it names.
     measures = F.inline_outer(F.array(_let(ngram_hashes(text), partial(_measures, text, weights))))
-    passes = (F.col("log_ratio") >= threshold) | (F.col("familiarity") >= FAMILIAR)
+    is_familiar = F.col("familiarity") >= FAMILIAR - F.pow(2 * F.col("n_words"), -0.5)
+    passes = (F.col("log_ratio") >= threshold) | is_familiar
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
