@@ -192,7 +192,7 @@ def month_end_close(spark: SparkSession, data: Data) -> DataFrame:
     """Store and repair the history, close the days after it, and report each chain's account."""
     plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
     warehouse.ledger.append(plan.inputs.raw("ledger_history"))
-    return close_month_end(plan, warehouse)
+    return close_month_end(plan, warehouse, close_gaps=False)
 
 
 def member_erasure(spark: SparkSession, data: Data) -> DataFrame:
