@@ -34,6 +34,7 @@ def test_a_repair_keeps_rows_that_are_rightly_equal(spark, tmp_path):
     assert tuples(repair_double_loads(ledger), *figures) == [(1, 5, 5), (3, 57, 19)]
     assert tuples(repair_double_loads(ledger), *figures) == [(1, 5, 5), (1, 19, 19)]
     assert sound <= data_files(ledger.path)
+    assert spark.read.parquet(f"{ledger.path}_rewrites/number=1/rows").count() == 0
 
 
 def test_new_products_are_keyed_once(spark, tmp_path):
@@ -157,4 +158,3 @@ def test_a_stop_after_the_old_files_are_gone_loses_no_row(
     job(ledger)
     expected = [*((20230901, customer) for customer in customers), (20240131, "B")]
     assert tuples(ledger.read(), "day", "customer_id") == expected
-    assert spark.read.parquet(f"{ledger.path}_rewrites/*/rows").count() == 0

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import logging
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +17,8 @@ from tillpoints.session import literal_rows
 from tillpoints.sources import files, schemas
 from tillpoints.sources.inputs import Source
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -126,17 +130,24 @@ class DailyTable(Table):
         """
         staged = self._staged(self._last_rewrite() + 1)
         staged.replace(rows)
-        self.finish_rewrite()
+        self._publish(staged)
+        # The staged copy would otherwise keep ids that a later erasure removes.
+        staged.replace(staged.read_folders([]))
 
     def finish_rewrite(self) -> None:
-        """Publish the rewrite that has been staged in full but not published, if there is one."""
+        """Publish the rows that a stopped run staged in full, if any. Its files are left there."""
         staged = self._staged(self._last_rewrite())
-        published = staged.path.removesuffix("rows") + "_PUBLISHED"
-        if files.is_complete(self.spark, staged.path) and not files.exists(self.spark, published):
+        if files.is_complete(self.spark, staged.path) and self._publish(staged):
+            log.warning("finished a stopped rewrite; %s names members and can go", staged.path)
+
+    def _publish(self, staged: Table) -> bool:
+        """Overwrite days with staged rows unless that has been done, and say whether it was due."""
+        marker = f"{posixpath.dirname(staged.path)}/_PUBLISHED"
+        is_due = not files.exists(self.spark, marker)
+        if is_due:
             self.overwrite_days(staged.read())
-            files.mark(self.spark, published)
-            # The staged copy would otherwise keep ids that a later erasure removes.
-            staged.replace(staged.read_folders([]))
+            files.mark(self.spark, marker)
+        return is_due
 
     def _last_rewrite(self) -> int:
         numbers = files.partition_values(self.spark, f"{self.path}_rewrites", "number")
