@@ -35,7 +35,7 @@ class Judge(Protocol):
     """Decides on the pairs of one tile. It is made from the members' payloads, in their order."""
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of the ``others`` that a quick test cannot rule out, the likeliest first."""
+        """Those of the ``others`` that a quick test cannot rule out."""
 
     def confirms(self, one: int, other: int) -> bool:
         """Whether a shortlisted pair is linked."""
