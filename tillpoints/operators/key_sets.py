@@ -14,7 +14,7 @@ from tillpoints.session import materialize
 
 log = logging.getLogger(__name__)
 
-# The most bytes that one Bloom filter may take on the driver and on each executor.
+# The most bytes that one Bloom filter may take in each process that holds it.
 FILTER_BYTES_SETTING = "spark.tillpoints.bloomFilter.maxBytes"
 
 # A filter that would let more than this share of other rows through is not worth its broadcast.
