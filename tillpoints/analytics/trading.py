@@ -13,8 +13,8 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import unpadded
 from tillpoints.functions.days import day_number, month_of
 from tillpoints.functions.money import MILLI, MONEY, share, total, whole_quotient
+from tillpoints.operators.daily_keys import DailyKeySet
 from tillpoints.operators.joins import lookup_dimension, lookup_stores
-from tillpoints.operators.key_sets import KeySet
 from tillpoints.operators.keys import CHAIN_DAY, TICKET
 from tillpoints.operators.ranking import with_running_totals
 from tillpoints.programme import Programme
@@ -171,7 +171,8 @@ def redemption_baskets(sales: DataFrame, programme: Programme) -> DataFrame:
     broadcast, so a Bloom filter keeps the lines of all others from being shuffled.
     """
     is_loyalty = rules.is_loyalty_promo(programme)
-    tickets = KeySet(sales.where(is_loyalty).select(TICKET).distinct(), TICKET, may_broadcast=False)
+    ticket_keys = sales.where(is_loyalty).select(TICKET).distinct()
+    tickets = DailyKeySet(ticket_keys, TICKET, may_broadcast=False)
 
     def sums(kind: str, counts: Column) -> list[Column]:
         amounts = {f"{kind}_{name}": F.when(counts, F.col(name)) for name in ("net", "margin")}

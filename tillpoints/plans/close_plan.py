@@ -13,8 +13,8 @@ from tillpoints.functions.codes import is_set
 from tillpoints.functions.collation import collated, may_be_any
 from tillpoints.operators import ledger, reconcile, redemption, sales, till
 from tillpoints.operators.audit import Audit
+from tillpoints.operators.daily_keys import DailyKeySet
 from tillpoints.operators.joins import for_lookup, on_calendar, stack
-from tillpoints.operators.key_sets import KeySet
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET_LINE
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
@@ -23,11 +23,11 @@ from tillpoints.sources.inputs import Inputs
 from tillpoints.sources.tables import Table, Warehouse
 
 
-def _table(build: Callable[[ClosePlan], DataFrame | KeySet]) -> property:
+def _table(build: Callable[[ClosePlan], DataFrame | DailyKeySet]) -> property:
     """A property that is built once, even if the threads of a close ask for it together."""
 
     @wraps(build)
-    def get(plan: ClosePlan) -> DataFrame | KeySet:
+    def get(plan: ClosePlan) -> DataFrame | DailyKeySet:
         with plan._locks.setdefault(build.__qualname__, Lock()):
             if build.__qualname__ not in plan._tables:
                 plan._tables[build.__qualname__] = build(plan)
@@ -51,7 +51,7 @@ class ClosePlan:
         self.inputs = inputs.under(programme)
         self.scope = scope or programme.scope()
         self.programme = programme
-        self._tables: dict[str, DataFrame | KeySet] = {}
+        self._tables: dict[str, DataFrame | DailyKeySet] = {}
         self._locks: dict[str, Lock] = {}
 
     @classmethod
@@ -169,7 +169,7 @@ class ClosePlan:
     @_table
     def line_facts(self) -> DataFrame:
         """Promotions and till figures of the line keys that have any."""
-        keys = KeySet(stack(self.promoted_keys, till.evidence_keys(self.scans)), LINE_KEY)
+        keys = DailyKeySet(stack(self.promoted_keys, till.evidence_keys(self.scans)), LINE_KEY)
         return reconcile.line_facts(keys.table, keys.matching(self.scans), self.programme)
 
     @_table
@@ -178,9 +178,9 @@ class ClosePlan:
         return reconcile.enrich(self.ticket_lines, self.line_facts)
 
     @_table
-    def loyalty_keys(self) -> KeySet:
+    def loyalty_keys(self) -> DailyKeySet:
         """The loyalty promotion's line keys: the few percent of both feeds that can redeem."""
-        return KeySet(self.promoted_keys.where(is_set("is_loyalty_promo")), LINE_KEY)
+        return DailyKeySet(self.promoted_keys.where(is_set("is_loyalty_promo")), LINE_KEY)
 
     @_table
     def loyalty_scans(self) -> DataFrame:
