@@ -57,6 +57,7 @@ def folder(tmp_path_factory):
     "name, shuffles",
     [
         ("collation_impact", 10),
+        ("late_rows_reload", 5),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):
