@@ -60,6 +60,7 @@ def folder(tmp_path_factory):
         ("late_rows_reload", 5),
         ("month_end_close", 9),
         ("loyalty_day_close", 5),
+        ("close_restart", 5),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):
