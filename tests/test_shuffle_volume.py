@@ -61,6 +61,7 @@ def folder(tmp_path_factory):
         ("month_end_close", 9),
         ("loyalty_day_close", 5),
         ("close_restart", 5),
+        ("close_catch_up", 8),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):
