@@ -62,6 +62,7 @@ def folder(tmp_path_factory):
         ("loyalty_day_close", 5),
         ("close_restart", 5),
         ("close_catch_up", 8),
+        ("ticket_trace", 2),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):

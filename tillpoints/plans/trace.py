@@ -13,6 +13,7 @@ from tillpoints.operators.joins import stack
 from tillpoints.operators.keys import TICKET
 from tillpoints.plans.close_plan import ClosePlan, SharingPlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
+from tillpoints.session import caching, materialize
 from tillpoints.sources.inputs import Inputs
 
 _STEPS = ("sales", "scan", "line", "valid", "accrual", "redemption")
@@ -30,8 +31,13 @@ def trace_tickets(
     The step at which a count falls is where lines were lost. Null ticket ids share one row per
     chain and day.
     """
-    plan = SharingPlan(ClosePlan(inputs, programme.scope(chain, first_day, last_day), programme))
+    plan = ClosePlan(inputs, programme.scope(chain, first_day, last_day), programme)
+    # Unlike a checkpoint, a cache still knows that the lines lie by ticket.
+    with caching() as keep:
+        return materialize(_steps_by_ticket(SharingPlan(plan, keep)))
 
+
+def _steps_by_ticket(plan: SharingPlan) -> DataFrame:
     def counted(step: str, rows: DataFrame, *amounts: str) -> DataFrame:
         return rows.select(*TICKET, F.lit(1).alias(f"{step}_rows"), *amounts)
 
