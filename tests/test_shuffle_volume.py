@@ -64,6 +64,7 @@ def folder(tmp_path_factory):
         ("close_catch_up", 8),
         ("ticket_trace", 2),
         ("audit_totals", 2),
+        ("late_scan_updates", 2),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):

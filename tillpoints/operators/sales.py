@@ -12,7 +12,7 @@ from tillpoints.functions.money import MILLI, MONEY, or_zero, share, sum_of_rati
 from tillpoints.operators.joins import lookup
 from tillpoints.operators.key_sets import KeySubset
 from tillpoints.operators.keys import ENTRY, LINE_KEY, PRODUCT_DAY, TICKET_LINE
-from tillpoints.operators.partitions import by_store_ticket
+from tillpoints.operators.partitions import Place, by_store_ticket
 from tillpoints.programme import ACCRUAL_ENTRY, Programme
 from tillpoints.sources import schemas
 
@@ -42,16 +42,16 @@ def mark_active(rows: DataFrame, inactive: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, is_active.alias("is_active"))
 
 
-def line_sums(sales: DataFrame, programme: Programme) -> DataFrame:
+def line_sums(sales: DataFrame, programme: Programme, place: Place = by_store_ticket) -> DataFrame:
     """The amounts and the number of ``sales_rows`` per ticket and product, active or not.
 
     ``loyalty_discount`` is the discount paid for with points, and ``ticket_points`` what the whole
-    ticket earns. The sums stay `by_store_ticket`, so booking them needs no further shuffle.
+    ticket earns. The sums stay where ``place`` puts the sales, so later steps need no shuffle.
     """
     discount = F.col("discount")
     loyalty = F.when(rules.is_loyalty_promo(programme), discount).when(discount.isNotNull(), 0)
     points = flag(rules.is_member(programme)) * rules.whole_points(F.col("ticket_total"), programme)
-    return by_store_ticket(sales).groupBy(TICKET_LINE).agg(
+    return place(sales).groupBy(TICKET_LINE).agg(
         *(F.sum(name).cast(MONEY).alias(name) for name in ("gross", "net", "margin", "discount")),
         F.sum("quantity").cast(MILLI).alias("quantity"),
         F.sum(loyalty).cast(MONEY).alias("loyalty_discount"),
@@ -60,13 +60,15 @@ def line_sums(sales: DataFrame, programme: Programme) -> DataFrame:
     )
 
 
-def ticket_lines(sales: DataFrame, inactive: KeySubset, programme: Programme) -> DataFrame:
+def ticket_lines(
+    sales: DataFrame, inactive: KeySubset, programme: Programme, place: Place = by_store_ticket
+) -> DataFrame:
     """The `line_sums` of active products, with the ticket's points prorated over them.
 
     ``points_earned`` is this line's unrounded part of ``ticket_points``, by ``gross_share``.
     """
     gross_share = share(F.col("gross"), F.col("ticket_total"))
-    return line_sums(only_active(sales, inactive), programme).select(
+    return line_sums(only_active(sales, inactive), programme, place).select(
         *TICKET_LINE,
         month_of("day").alias("month"),
         "gross",

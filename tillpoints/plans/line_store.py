@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillpoints.operators import reconcile
-from tillpoints.operators.joins import estimated_bytes
+from tillpoints.operators import reconcile, sales
 from tillpoints.operators.keys import LINE_KEY, TICKET_LINE
+from tillpoints.operators.partitions import tasks_for
 from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.session import run_together, shuffle_partitions
@@ -18,10 +16,6 @@ from tillpoints.sources import files, schemas
 from tillpoints.sources.buckets import BucketedTable
 from tillpoints.sources.inputs import MissingSourceError
 
-# A bucket is one task's work. This many bytes of the stored sales feed go to each.
-BUCKET_BYTES = 128 * 1024 * 1024
-_MOST_BUCKETS = 100_000
-
 _SCANS = StructType([*schemas.SNAPSHOT, StructField("batch", schemas.INT)])
 _COMPLETE = "_COMPLETE"
 _TILL_FACTS = [*reconcile.TILL_FIGURES, "is_valid"]
@@ -55,13 +49,13 @@ class LineStore:
         if files.partition_values(spark, folder, "buckets"):
             raise ValueError(f"{folder} already holds lines")
         if buckets is None:
-            needed = math.ceil(estimated_bytes(plan.sales) / BUCKET_BYTES)
-            # Spark gives a feed of unknown size as immense.
-            buckets = max(needed if needed <= _MOST_BUCKETS else 0, shuffle_partitions(spark))
+            buckets = max(tasks_for(plan.sales), shuffle_partitions(spark))
         store = cls(spark, folder, buckets, plan.programme)
         run_together(
             spark,
-            lambda: store.lines.append(plan.ticket_lines),
+            lambda: store.lines.append(
+                sales.ticket_lines(plan.sales, plan.inactive, plan.programme, store.lines.by_bucket)
+            ),
             lambda: store.promotions.append(plan.promoted_keys),
             lambda: store.add_scans(plan.scans, batch=0),
         )
@@ -81,7 +75,8 @@ class LineStore:
 
     def add_scans(self, scans: DataFrame, batch: int) -> None:
         """Add a plan's ``scans`` under a batch number. Scans that come again change no result."""
-        self.scans.append(scans.drop("loaded_at").distinct().withColumn("batch", F.lit(batch)))
+        distinct = self.scans.by_bucket(scans.drop("loaded_at")).distinct()
+        self.scans.append(distinct.withColumn("batch", F.lit(batch)))
 
     def enriched_lines(self) -> DataFrame:
         """Every ticket line with its promotions and the figures of all scans so far."""

@@ -31,10 +31,14 @@ class BucketedTable:
         self.spark.catalog.refreshTable(name)
         return self.spark.read.table(name)
 
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """The rows in a task per bucket. Grouped by the keys then, they need no second shuffle."""
+        return rows.repartition(self.buckets, *self.keys)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as at most one new file per bucket. Only they are shuffled."""
         checked = schemas.require_exactly(rows, self.schema, self.path)
-        checked.repartition(self.buckets, *self.keys).write.insertInto(self._registered())
+        self.by_bucket(checked).write.insertInto(self._registered())
 
     def _registered(self) -> str:
         name = f"buckets_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
