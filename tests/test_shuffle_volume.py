@@ -65,6 +65,7 @@ def folder(tmp_path_factory):
         ("ticket_trace", 2),
         ("audit_totals", 2),
         ("late_scan_updates", 2),
+        ("ticket_points", 1),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):
