@@ -66,6 +66,7 @@ def folder(tmp_path_factory):
         ("audit_totals", 2),
         ("late_scan_updates", 2),
         ("ticket_points", 1),
+        ("ticket_rollup", 2),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):

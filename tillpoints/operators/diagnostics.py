@@ -11,6 +11,7 @@ from tillpoints.functions.days import month_of, ticket_day
 from tillpoints.functions.money import MILLI, MONEY, or_zero, rounded_ratio, total
 from tillpoints.operators.joins import flag_matches, lookup, on_calendar
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET, TICKET_LINE
+from tillpoints.operators.partitions import stray_store
 from tillpoints.operators.redemption import is_redeemed
 from tillpoints.operators.sales import summed_points
 from tillpoints.programme import Programme
@@ -87,7 +88,7 @@ def _ticket_measures(programme: Programme) -> list[Column]:
 
 def ticket_rollup(enriched: DataFrame, programme: Programme) -> DataFrame:
     """Computed and printed points side by side; like the accrual, it keeps unequal nets apart."""
-    return enriched.groupBy(
+    rolled_up = enriched.groupBy(
         "day",
         "month",
         "chain_code",
@@ -99,7 +100,9 @@ def ticket_rollup(enriched: DataFrame, programme: Programme) -> DataFrame:
         "ticket_points",
         "points_ticket",
         F.col("net").alias("line_net"),
+        stray_store().alias("_placed"),
     ).agg(*_ticket_measures(programme))
+    return rolled_up.drop("_placed")
 
 
 def ticket_summary(enriched: DataFrame, programme: Programme) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.functions import rules
-from tillpoints.functions.codes import flag, is_set
+from tillpoints.functions.codes import flag, has_all, is_set
 from tillpoints.functions.money import MONEY, or_zero
-from tillpoints.operators.joins import key_hash, lookup, stack
+from tillpoints.operators.joins import key_hash, stack
 from tillpoints.operators.keys import LINE_KEY
+from tillpoints.operators.partitions import by_ticket, same_line
 from tillpoints.operators.sales import mark_active
 from tillpoints.programme import Programme
 
@@ -102,10 +103,16 @@ def _zero_unless(condition: Column, column: str) -> Column:
 
 
 def enrich(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add `line_facts` to each ticket line: 0 without a match, while a matched null stays."""
-    matched = F.col("is_valid").isNotNull()
-    added = [_zero_unless(matched, name) for name in facts.columns if name not in LINE_KEY]
-    return lookup(lines, facts, LINE_KEY).select(*lines.columns, *added)
+    """Add `line_facts` to each ticket line: 0 without a match, while a matched null stays.
+
+    The two meet `by_ticket` and the lines stay so, where a join would scatter each ticket.
+    """
+    names = [name for name in facts.columns if name not in LINE_KEY]
+    packed = facts.where(has_all(LINE_KEY)).select(*LINE_KEY, F.struct(*names).alias("_own"))
+    found = F.first("_own", ignorenulls=True).over(same_line())
+    met = by_ticket(stack(lines, packed)).withColumn("_found", found).where(F.isnull("_own"))
+    added = [_zero_unless(F.isnotnull("_found"), f"_found.{name}") for name in names]
+    return met.select(*lines.columns, *added)
 
 
 def enrich_in_place(
