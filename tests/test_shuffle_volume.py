@@ -67,6 +67,7 @@ def folder(tmp_path_factory):
         ("late_scan_updates", 2),
         ("ticket_points", 1),
         ("ticket_rollup", 2),
+        ("stream_accrual_refresh", 3),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):
