@@ -68,6 +68,7 @@ def folder(tmp_path_factory):
         ("ticket_points", 1),
         ("ticket_rollup", 2),
         ("stream_accrual_refresh", 3),
+        ("ticket_summary", 2),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):

@@ -107,7 +107,7 @@ def ticket_rollup(enriched: DataFrame, programme: Programme) -> DataFrame:
 
 def ticket_summary(enriched: DataFrame, programme: Programme) -> DataFrame:
     """One row per ticket, unless its lines disagree on store, customer, card or points."""
-    return enriched.groupBy(
+    tickets = enriched.groupBy(
         "day",
         "chain_code",
         "store_code",
@@ -116,7 +116,9 @@ def ticket_summary(enriched: DataFrame, programme: Programme) -> DataFrame:
         "customer_type",
         "card_number",
         "ticket_points",
+        stray_store().alias("_placed"),
     ).agg(F.max("points_ticket").alias("points_ticket"), *_ticket_measures(programme))
+    return tickets.drop("_placed")
 
 
 def keys_by_ticket_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
