@@ -69,6 +69,7 @@ def folder(tmp_path_factory):
         ("ticket_rollup", 2),
         ("stream_accrual_refresh", 3),
         ("ticket_summary", 2),
+        ("ledger_append", 3),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):
