@@ -70,6 +70,7 @@ def folder(tmp_path_factory):
         ("stream_accrual_refresh", 3),
         ("ticket_summary", 2),
         ("ledger_append", 3),
+        ("redeemed_product_flag", 1),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):

@@ -9,7 +9,8 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import is_set, line_key_text
 from tillpoints.functions.days import month_of, ticket_day
 from tillpoints.functions.money import MILLI, MONEY, or_zero, rounded_ratio, total
-from tillpoints.operators.joins import flag_matches, lookup, on_calendar
+from tillpoints.operators.joins import lookup, on_calendar, stack
+from tillpoints.operators.key_sets import KeySubset
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET, TICKET_LINE
 from tillpoints.operators.partitions import stray_store
 from tillpoints.operators.redemption import is_redeemed
@@ -49,10 +50,15 @@ def points_value(enriched: DataFrame, programme: Programme) -> DataFrame:
     return enriched.select(*TICKET_LINE, "points_spent", value.alias("points_value"))
 
 
-def redeemed_product_flag(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """'1' on each ticket line whose product anyone redeemed in that chain and day, else '0'."""
+def redeemed_product_flag(lines: DataFrame, facts: DataFrame, sold: DataFrame) -> DataFrame:
+    """'1' on each ticket line whose product anyone redeemed in that chain and day, else '0'.
+
+    ``sold`` lists the products of each chain and day, by which lines are marked where they lie.
+    """
     name = "redeemed_product_flag"
-    flagged = flag_matches(lines.select(TICKET_LINE), facts.where(is_redeemed()), PRODUCT_DAY, name)
+    marks = facts.where(is_redeemed()).select(*PRODUCT_DAY, F.lit(1).alias(name))
+    known = stack(sold.select(PRODUCT_DAY), marks).groupBy(PRODUCT_DAY).agg(F.max(name).alias(name))
+    flagged = KeySubset(known, PRODUCT_DAY, is_set(name)).mark(lines.select(TICKET_LINE), name)
     return flagged.withColumn(name, F.col(name).cast("string"))
 
 

@@ -350,7 +350,8 @@ def points_value(spark: SparkSession, data: Data) -> DataFrame:
 def redeemed_product_flag(spark: SparkSession, data: Data) -> DataFrame:
     """Every ticket line, marked if anyone redeemed its product in that chain and day."""
     plan = ClosePlan.of(spark, data)
-    return diagnostics.redeemed_product_flag(plan.ticket_lines, plan.loyalty_facts)
+    lines, facts = plan.ticket_lines, plan.loyalty_facts
+    return diagnostics.redeemed_product_flag(lines, facts, plan.sales_digest)
 
 
 def key_day_filter(spark: SparkSession, data: Data) -> DataFrame:
