@@ -71,6 +71,7 @@ def folder(tmp_path_factory):
         ("ticket_summary", 2),
         ("ledger_append", 3),
         ("redeemed_product_flag", 1),
+        ("ticket_lines", 1),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):
@@ -85,3 +86,17 @@ def test_a_filter_that_errs_often_changes_no_entry(spark, odd_folder, configure)
     configure(NO_BROADCAST | {FILTER_BYTES_SETTING: "64"})
     ledger = QUERIES["loyalty_day_close"](spark, odd_folder)
     assert_matches_sql(ledger, statement("loyalty_day_close"), odd_folder)
+
+
+def assert_grouped_in_small_tasks(rows, file: Path) -> None:
+    """The table is shuffled before it is grouped, into a task per `TASK_BYTES`."""
+    tasks = math.ceil(file.stat().st_size / TASK_BYTES)
+    _, shuffle, below = physical_plan(rows).partition(f", {tasks}), REPARTITION_BY_NUM")
+    assert shuffle and not re.search("Aggregate", below.partition("FileScan")[0])
+
+
+def test_sales_are_summed_in_tasks_of_a_fixed_size(spark, folder, configure):
+    configure(SMALL_TASKS)
+    lines = QUERIES["ticket_lines"](spark, folder)
+    assert_grouped_in_small_tasks(lines, Path(folder, "sales_lines.parquet"))
+    assert_matches_sql(lines, statement("ticket_lines"), folder)
