@@ -100,3 +100,10 @@ def test_sales_are_summed_in_tasks_of_a_fixed_size(spark, folder, configure):
     lines = QUERIES["ticket_lines"](spark, folder)
     assert_grouped_in_small_tasks(lines, Path(folder, "sales_lines.parquet"))
     assert_matches_sql(lines, statement("ticket_lines"), folder)
+
+
+def test_loads_are_counted_in_tasks_of_a_fixed_size(spark, folder, configure):
+    configure(SMALL_TASKS)
+    counts = load_counts(Inputs.from_folder(spark, folder).raw("ledger_history"))
+    assert_grouped_in_small_tasks(counts, Path(folder, "ledger_history.parquet"))
+    assert counts.select("load_count", "rows_before").collect() == [(1, len(LINES))]

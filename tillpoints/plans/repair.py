@@ -10,6 +10,7 @@ from tillpoints.operators.copies import count_copies, expand_copies
 from tillpoints.operators.joins import on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
 from tillpoints.operators.ledger import fact_rows
+from tillpoints.operators.partitions import by_store_ticket
 from tillpoints.plans.close import load_fact
 from tillpoints.session import materialize
 from tillpoints.sources.inputs import Inputs
@@ -36,7 +37,7 @@ def load_counts(entries: DataFrame) -> DataFrame:
     """
     no_divisor_yet = F.lit(0).cast("bigint")
     return (
-        count_copies(entries)
+        count_copies(by_store_ticket(entries))
         .groupBy(CHAIN_DAY)
         .agg(
             F.aggregate(F.collect_set("copies"), no_divisor_yet, _gcd).alias("load_count"),
@@ -60,7 +61,7 @@ def repair_double_loads(ledger: DailyTable) -> DataFrame:
     scope = ledger.days_of(repeated)
     if scope.chain_days:
         one_load = (
-            count_copies(ledger.read_days(scope))
+            count_copies(by_store_ticket(ledger.read_days(scope)))
             .join(F.broadcast(repeated), CHAIN_DAY)
             .withColumn("copies", whole_quotient(F.col("copies"), F.col("load_count")))
             .drop("load_count")
