@@ -107,3 +107,10 @@ def test_loads_are_counted_in_tasks_of_a_fixed_size(spark, folder, configure):
     counts = load_counts(Inputs.from_folder(spark, folder).raw("ledger_history"))
     assert_grouped_in_small_tasks(counts, Path(folder, "ledger_history.parquet"))
     assert counts.select("load_count", "rows_before").collect() == [(1, len(LINES))]
+
+
+def test_conflicts_are_sought_in_tasks_of_a_fixed_size(spark, odd_folder, configure):
+    configure(SMALL_TASKS)
+    conflicts = QUERIES["pos_point_conflicts"](spark, odd_folder)
+    assert_grouped_in_small_tasks(conflicts, Path(odd_folder, "pos_lines.parquet"))
+    assert_matches_sql(conflicts, statement("pos_point_conflicts"), odd_folder)

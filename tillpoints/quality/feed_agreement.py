@@ -13,6 +13,7 @@ from tillpoints.functions.days import ticket_minute
 from tillpoints.functions.money import or_zero, total
 from tillpoints.operators.joins import stack
 from tillpoints.operators.keys import CHAIN_DAY, LINE_KEY, TICKET
+from tillpoints.operators.partitions import partitioned
 from tillpoints.operators.reconcile import TILL_FIGURES
 from tillpoints.operators.sales import points_due
 from tillpoints.programme import Programme
@@ -79,8 +80,10 @@ def point_conflicts(scans: DataFrame) -> DataFrame:
     """The redeemed line keys whose scans disagree, and the points lost by picking one of them."""
     evidence = F.max("has_evidence").alias("has_evidence")
     picked = F.max("points_spent")
+    # A scan without a ticket id is never evidence.
+    ticketed = partitioned(scans.where(F.isnotnull("ticket_id")), *TICKET)
     return (
-        scans.groupBy(*LINE_KEY, *TILL_FIGURES)
+        ticketed.groupBy(*LINE_KEY, *TILL_FIGURES)
         .agg(evidence)
         .groupBy(LINE_KEY)
         .agg(
