@@ -72,6 +72,7 @@ def folder(tmp_path_factory):
         ("ledger_append", 3),
         ("redeemed_product_flag", 1),
         ("ticket_lines", 1),
+        ("backfill_signoff", 10),
     ],
 )
 def test_lines_are_shuffled_no_more_often_than_needed(spark, folder, configure, name, shuffles):
