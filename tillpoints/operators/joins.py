@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Which one to use depends on how the other side grows: `on_calendar` and `lookup_stores` for tables
-that do not, `lookup_dimension` for masters that grow slowly, and `lookup` for tables drawn from
-the feeds themselves. To keep only a small part of a feed, use `key_sets.KeySet`.
+that do not, `lookup_dimension` or `lookup_stored` for masters that grow slowly, and `lookup` for
+tables drawn from the feeds themselves. To keep only a small part of a feed, use `key_sets.KeySet`.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ DIMENSION_SALTS = 16
 BROADCAST_LIMIT = 64 * 1024 * 1024
 _HASH_ENTRY_BYTES = 64
 
+# The most that `lookup_stored` broadcasts of a large dimension, if not `BROADCAST_LIMIT`.
+COMMON_BYTES_SETTING = "spark.tillpoints.commonCodes.maxBytes"
+_RANKS_PER_DOUBLING = 8
+
 # The most that `lookup_stores` expects of a list of stores, in bytes as Spark estimates them.
 STORE_LIST_LIMIT = 1024 * 1024
 
@@ -50,12 +54,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _broadcast_threshold(table)
 
 
-def rows_and_bytes(table: DataFrame) -> tuple[int, int]:
-    """A table's number of rows, and the bytes that they would take in a hash table."""
+def _entry_bytes(table: DataFrame) -> Column:
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary"))]
     texts = (or_zero(F.octet_length(name)) for name in varying)
-    fixed_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns))
-    return table.agg(F.count("*"), total(sum(texts, fixed_bytes))).first()
+    return sum(texts, F.lit(_HASH_ENTRY_BYTES + 8 * len(table.columns)))
+
+
+def rows_and_bytes(table: DataFrame) -> tuple[int, int]:
+    """A table's number of rows, and the bytes that they would take in a hash table."""
+    return table.agg(F.count("*"), total(_entry_bytes(table))).first()
 
 
 def size_up(table: DataFrame) -> tuple[int, bool]:
@@ -120,9 +127,51 @@ def lookup_dimension(
     return salted.join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
 
 
+def _highest_rare_rank(used: DataFrame) -> int | None:
+    """The highest ``_rank`` whose codes overfill a broadcast together with all higher ones."""
+    room = int(used.sparkSession.conf.get(COMMON_BYTES_SETTING, str(BROADCAST_LIMIT)))
+    sizes = used.groupBy("_rank").agg(total(_entry_bytes(used.drop("_rank"))))
+    for rank, size in sorted(sizes.collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return rank
+    return None
+
+
+def lookup_stored(
+    rows: DataFrame, dimension: DataFrame, key: str, folders: Sequence[str] = ()
+) -> DataFrame:
+    """Left-join stored rows to a dimension, so that most stay in the tasks that read them.
+
+    Of a dimension that is too large, the codes that the rows use most are broadcast, known or not.
+    Only the other rows are shuffled, and none of their codes is hot. They are then regrouped by
+    ``folders``, for a writer that needs them so. The rows are read up to three times.
+    """
+    if fits_broadcast(dimension):
+        return lookup_dimension(rows, dimension, key)
+    rank = F.floor(_RANKS_PER_DOUBLING * F.log2(F.count("*"))).alias("_rank")
+    used = materialize(rows.dropna(subset=key).groupBy(key).agg(rank).join(dimension, key, "left"))
+    highest_rare = _highest_rare_rank(used)
+    if highest_rare is None:
+        return rows.join(F.broadcast(used.drop("_rank")), key, "left")
+
+    is_rare = F.col("_rank") <= highest_rare
+    marked = rows.join(F.broadcast(used.where(~is_rare)), key, "left")
+    is_settled = F.isnotnull("_rank") | F.isnull(key)
+    others = marked.where(~is_settled).select(rows.columns)
+    others = others.join(used.where(is_rare).drop("_rank"), key, "left")
+    regrouped = others.hint("rebalance", *folders) if folders else others
+    return stack(marked.where(is_settled).drop("_rank"), regrouped)
+
+
+def is_short_list(stores: DataFrame) -> bool:
+    """Whether `lookup_stores` broadcasts these stores."""
+    return estimated_bytes(stores) <= STORE_LIST_LIMIT or fits_broadcast(stores)
+
+
 def lookup_stores(rows: DataFrame, stores: DataFrame, key: str, how: str = "left") -> DataFrame:
     """`lookup_dimension` for a list of stores: a short one is broadcast under any settings."""
-    if estimated_bytes(stores) <= STORE_LIST_LIMIT:
+    if is_short_list(stores):
         return rows.join(F.broadcast(stores), key, how)
     return lookup_dimension(rows, stores, key, how)
 

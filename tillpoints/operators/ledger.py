@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoints.operators.joins import lookup_dimension, lookup_stores
 from tillpoints.sources import schemas
 
+# A way to left-join rows to a dimension by a column, such as `lookup_dimension`.
+Find = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def _as_entries(rows: DataFrame) -> DataFrame:
     absent = [field for field in schemas.LEDGER if field.name not in rows.columns]
@@ -27,23 +32,27 @@ def _surrogate_keys(dimension: DataFrame, code: str, key: str) -> DataFrame:
     return dimension.groupBy(F.rtrim(code).alias(code)).agg(F.max(key).alias(key))
 
 
-def with_surrogate_keys(rows: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+def with_surrogate_keys(
+    rows: DataFrame, dim_store: DataFrame, dim_product: DataFrame, find: Find = lookup_dimension
+) -> DataFrame:
     """Add ``store_key`` and ``product_key`` without losing or repeating a row.
 
     An unknown code gives a null key, and a code with several keys takes the largest. Codes are
-    compared under the dimensions' collation.
+    compared under the dimensions' collation, and ``find`` joins the products.
     """
     stores = _surrogate_keys(dim_store, "store_code", "store_key")
     products = _surrogate_keys(dim_product, "product_code", "product_key")
     kinds = dict([stores.dtypes[0], products.dtypes[0]])
     rows = rows.withColumns({code: F.rtrim(code).cast(kind) for code, kind in kinds.items()})
-    return lookup_stores(lookup_dimension(rows, products, "product_code"), stores, "store_code")
+    return lookup_stores(find(rows, products, "product_code"), stores, "store_code")
 
 
-def fact_rows(entries: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+def fact_rows(
+    entries: DataFrame, dim_store: DataFrame, dim_product: DataFrame, find: Find = lookup_dimension
+) -> DataFrame:
     """One fact row per ledger entry, with keys for codes and without ticket or customer."""
     return (
-        with_surrogate_keys(entries, dim_store, dim_product)
+        with_surrogate_keys(entries, dim_store, dim_product, find)
         .withColumnsRenamed({"day": "day_key", "month": "month_key"})
         .select(schemas.FACT.names)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillpoints.operators import ledger, till
 from tillpoints.operators.audit import Audit
-from tillpoints.operators.joins import fits_broadcast, on_calendar, stack
+from tillpoints.operators.joins import is_short_list, lookup_stored, on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
 from tillpoints.plans.close_plan import ClosePlan, PublishingPlan, SharingPlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
@@ -141,13 +141,15 @@ def load_fact(
     Give the inputs `Inputs.under` the programme if that ignores case.
     """
     log.info("loading the fact for %s", scope)
-    fact, dimensions = warehouse.fact, (inputs.clean("dim_store"), inputs.clean("dim_product"))
+    fact, stores, calendar = warehouse.fact, inputs.clean("dim_store"), inputs.raw("calendar")
     if entries is None:
         entries = warehouse.ledger.read_days(scope)
-        # With broadcast dimensions the rows keep the ledger's layout, and need no shuffle at all.
-        fact = replace(fact, rebalance=not all(map(fits_broadcast, dimensions)))
-    due = on_calendar(entries.where(scope.row_filter()), inputs.raw("calendar"))
-    fact.replace_days(ledger.fact_rows(due, *dimensions), scope, inputs.raw("calendar"))
+        # Rows whose codes are broadcast keep the ledger's layout, and need no shuffle at all.
+        fact = replace(fact, rebalance=not is_short_list(stores))
+    due = on_calendar(entries.where(scope.row_filter()), calendar)
+    find = partial(lookup_stored, folders=() if fact.rebalance else CHAIN_DAY)
+    rows = ledger.fact_rows(due, stores, inputs.clean("dim_product"), find)
+    fact.replace_days(rows, scope, calendar)
 
 
 def check_fact_counts(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> None:
