@@ -22,10 +22,17 @@ class Stage:
 
 @dataclass
 class Work:
-    """The stages that ran, by their ids, and all the bytes that they wrote to shuffles."""
+    """The stages that ran, by their ids, and all the bytes that they wrote to shuffles.
+
+    Attributes:
+        most_shuffled: The most rows that one task passed from files to a shuffle.
+        most_written: The most rows that one task passed from files to other files.
+    """
 
     stages: dict[int, Stage] = field(default_factory=dict)
     bytes_shuffled: int = 0
+    most_shuffled: int = 0
+    most_written: int = 0
 
     def scans(self, row_count: int) -> list[Stage]:
         """The stages that read just a table of so many rows."""
@@ -38,6 +45,10 @@ class Work:
         stage.rows_read += read["Records Read"]
         stage.rows_shuffled += written["Shuffle Records Written"]
         self.bytes_shuffled += written["Shuffle Bytes Written"]
+        shuffled = min(read["Records Read"], written["Shuffle Records Written"])
+        stored = task["Task Metrics"]["Output Metrics"]["Records Written"]
+        self.most_shuffled = max(self.most_shuffled, shuffled)
+        self.most_written = max(self.most_written, min(read["Records Read"], stored))
 
 
 @contextmanager

@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillpoints.operators.keys import LINE_KEY, TICKET
-from tillpoints.session import shuffle_partitions
+from tillpoints.session import setting, shuffle_partitions
 
 # The bytes of stored feed that go to one task. In a hash table they take about 20 times as much.
 TASK_BYTES_SETTING = "spark.tillpoints.feedBytesPerTask"
 _TASK_BYTES = 4 * 1024 * 1024
 
+# A scan that only sorts or shuffles its rows has room for this many tasks' bytes.
+_TASKS_PER_SCAN = 8
+
 # A run may keep little of the files it reads, so only the session can ask for more tasks.
 _MOST_TASKS = 20_000
 
@@ -28,6 +32,21 @@ _MOST_TASKS = 20_000
 Place = Callable[[DataFrame], DataFrame]
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs read files in parts that a task can hold in memory.
+
+    A task holds all that it reads if it writes folders, or shuffles to more than 200 partitions.
+    Spark's 128 MB of Parquet unpack to about 2 GB, which would all go to disk and back.
+    """
+    allowed = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = min(allowed, _TASKS_PER_SCAN * _task_bytes(spark))
+    return setting(spark, "spark.sql.files.maxPartitionBytes", str(size))
+
+
 def file_scans(rows: DataFrame) -> list:
     """The scans of files in the physical plan of ``rows``."""
     leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
@@ -39,7 +58,7 @@ def tasks_for(rows: DataFrame) -> int:
     """The tasks that the largest table behind ``rows`` needs, without the folders it skips."""
     spark = rows.sparkSession
     size = max((scan.selectedPartitions().totalFileSize() for scan in file_scans(rows)), default=0)
-    needed = math.ceil(size / int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES))))
+    needed = math.ceil(size / _task_bytes(spark))
     return min(needed, max(_MOST_TASKS, shuffle_partitions(spark)))
 
 

@@ -14,6 +14,7 @@ from tillpoints.operators import ledger, till
 from tillpoints.operators.audit import Audit
 from tillpoints.operators.joins import is_short_list, lookup_stored, on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
+from tillpoints.operators.partitions import short_scans
 from tillpoints.plans.close_plan import ClosePlan, PublishingPlan, SharingPlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
@@ -149,7 +150,8 @@ def load_fact(
     due = on_calendar(entries.where(scope.row_filter()), calendar)
     find = partial(lookup_stored, folders=() if fact.rebalance else CHAIN_DAY)
     rows = ledger.fact_rows(due, stores, inputs.clean("dim_product"), find)
-    fact.replace_days(rows, scope, calendar)
+    with short_scans(warehouse.spark):
+        fact.replace_days(rows, scope, calendar)
 
 
 def check_fact_counts(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> None:

@@ -10,7 +10,7 @@ from tillpoints.operators.copies import count_copies, expand_copies
 from tillpoints.operators.joins import on_calendar, stack
 from tillpoints.operators.keys import CHAIN_DAY
 from tillpoints.operators.ledger import fact_rows
-from tillpoints.operators.partitions import by_store_ticket
+from tillpoints.operators.partitions import by_store_ticket, short_scans
 from tillpoints.plans.close import load_fact
 from tillpoints.session import materialize
 from tillpoints.sources.inputs import Inputs
@@ -56,7 +56,8 @@ def repair_double_loads(ledger: DailyTable) -> DataFrame:
         Per chain and day, its loads, its stored rows before and after, and the points removed.
     """
     ledger.finish_rewrite()
-    before = materialize(load_counts(ledger.read()))
+    with short_scans(ledger.spark):
+        before = materialize(load_counts(ledger.read()))
     repeated = before.where(F.col("load_count") > 1).select(*CHAIN_DAY, "load_count")
     scope = ledger.days_of(repeated)
     if scope.chain_days:
@@ -66,7 +67,8 @@ def repair_double_loads(ledger: DailyTable) -> DataFrame:
             .withColumn("copies", whole_quotient(F.col("copies"), F.col("load_count")))
             .drop("load_count")
         )
-        ledger.rewrite_days(expand_copies(materialize(one_load)))
+        with short_scans(ledger.spark):
+            ledger.rewrite_days(expand_copies(materialize(one_load)))
     after = ledger.read().groupBy(CHAIN_DAY).agg(
         F.count("*").alias("rows_after"), F.sum("points_accrued").alias("points_after")
     )

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +23,10 @@ _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # A way to hold on to rows that are read more than once: `materialize`, `as_table` or `caching`.
 Keep = Callable[[DataFrame], DataFrame]
 
+# For each session and key that `setting` has changed: the open blocks, and the value before them.
+_changed: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_changing = Lock()
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -69,6 +74,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until this block, and any that overlap it, have ended."""
+    with _changing:
+        blocks, before = _changed.get((spark, key)) or (0, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+        _changed[spark, key] = blocks + 1, before
+    try:
+        yield
+    finally:
+        with _changing:
+            blocks, before = _changed.pop((spark, key))
+            if blocks > 1:
+                _changed[spark, key] = blocks - 1, before
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
