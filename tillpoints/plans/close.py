@@ -81,7 +81,7 @@ def post_ledger(plan: ClosePlan, warehouse: Warehouse, *, append: bool = False)
     warehouse.ledger.finish_rewrite()
 
     log.info("storing the snapshot, accrual and redemption of %s", plan.scope)
-    with caching() as keep:
+    with short_scans(spark), caching() as keep:
         plan = PublishingPlan(plan, keep, warehouse)
         run_together(
             spark,
@@ -96,7 +96,8 @@ def post_ledger(plan: ClosePlan, warehouse: Warehouse, *, append: bool = False)
         post = partial(warehouse.ledger.append, plan.ledger)
     else:
         post = partial(warehouse.ledger.replace_days, plan.ledger, plan.scope, plan.days)
-    run_together(spark, post, partial(warehouse.audit.replace, plan.audit.totals()))
+    with short_scans(spark):
+        run_together(spark, post, partial(warehouse.audit.replace, plan.audit.totals()))
 
 
 def rehearse(plan: ClosePlan) -> DataFrame:
