@@ -164,12 +164,8 @@ def close_catch_up(
 ) -> DataFrame:
     """Store the history and some uneven closes, then find, close and report what is missing."""
     plan, warehouse = ClosePlan.of(spark, data), _new_warehouse(spark)
-    history = plan.inputs.raw("ledger_history")
-    run_together(
-        spark,
-        partial(warehouse.ledger.append, history),
-        partial(close.load_fact, plan.inputs, warehouse, plan.scope, history),
-    )
+    warehouse.ledger.append(plan.inputs.raw("ledger_history"))
+    close.load_fact(plan.inputs, warehouse, plan.scope)
     closes = (calendar_days(plan.over(plan.programme.scope(*days))) for days in earlier)
     if closed := set().union(*closes):
         close.run_close(plan.over(Scope.of(closed)), warehouse)
