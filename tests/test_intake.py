@@ -9,9 +9,10 @@ import json
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.building import tuples
+from tests.building import data_files, tuples
 from tests.event_log import recorded
 from tests.test_sources import AWKWARD
 from tillpoints import Inputs, Intake, Source
@@ -162,3 +163,13 @@ def test_the_command_reports_each_file(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main([*command.split(), "--delivery", "tuesday", "--max-bad-share", "0.1"])
     assert "1 of the 2 records" in capsys.readouterr().err
+
+
+def test_a_delivery_is_sorted_a_few_files_at_a_time_and_stored_small(intake, deliver, configure):
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.tillpoints.feedBytesPerTask": "64"})
+    records = deliver("csv", *(f"{HEADER}\n{key},S{key},1\n" for key in range(6)))
+    with recorded(intake.spark) as work:
+        assert intake.take_in(records, "first") == (6, 0)
+    assert work.most_written == 1
+    columns = (pq.read_metadata(file).row_group(0).column(0) for file in data_files(intake.path))
+    assert {column.compression for column in columns} == {"ZSTD"}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillpoints.operators.partitions import short_scans
 from tillpoints.session import literal_rows
 from tillpoints.sources import files, schemas
 from tillpoints.sources.schemas import INT, TEXT
@@ -57,7 +58,9 @@ class Intake:
         is_sound, counts = F.isnull("reason"), Observation()
         rows = records.withColumn("status", F.when(is_sound, ACCEPTED).otherwise(QUARANTINED))
         counted = F.count_if(is_sound).alias(ACCEPTED), F.count_if(~is_sound).alias(QUARANTINED)
-        rows.observe(counts, *counted).write.partitionBy("status").parquet(attempt)
+        writer = rows.observe(counts, *counted).write.partitionBy("status")
+        with short_scans(self.spark):
+            writer.parquet(attempt, compression="zstd")
 
         receipt = Receipt(**counts.get)
         if receipt.quarantined > max_bad_share * sum(receipt):
