@@ -9,7 +9,7 @@ from tillpoints.functions import rules
 from tillpoints.functions.codes import flag, has_all, is_set
 from tillpoints.functions.money import MONEY, or_zero
 from tillpoints.operators.joins import key_hash, stack
-from tillpoints.operators.keys import LINE_KEY
+from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY
 from tillpoints.operators.partitions import by_ticket, same_line
 from tillpoints.operators.sales import mark_active
 from tillpoints.programme import Programme
@@ -47,15 +47,21 @@ def _summed_promotions() -> list[Column]:
 def sales_digest(sales: DataFrame, programme: Programme) -> DataFrame:
     """What a close must know before it can book any line, from one pass over the sales feed.
 
-    The rows with a ticket id are the `promoted_keys`. All other sales shrink to one row per product
-    and day. ``customer_type`` is that of members if one of them bought, and null otherwise.
+    The rows with a ticket id are the `promoted_keys`, and the others the `product_days`. A promoted
+    sale counts in both. ``customer_type`` is that of members if one bought, and null otherwise.
     """
-    promoted_ticket = F.when(is_set("is_loyalty_promo") | is_set("is_campaign"), F.col("ticket_id"))
+    is_promoted = (is_set("is_loyalty_promo") | is_set("is_campaign")) & F.isnotnull("ticket_id")
+    counted_under = F.explode_outer(F.when(is_promoted, F.array("ticket_id", F.lit(None))))
     member_type = F.max(F.when(rules.is_member(programme), F.col("customer_type")))
-    marks = _promotion_marks(sales, programme).withColumn("ticket_id", promoted_ticket)
+    marks = _promotion_marks(sales, programme).withColumn("ticket_id", counted_under)
     return marks.groupBy(LINE_KEY).agg(*_summed_promotions(), member_type.alias("customer_type"))
 
 
+def product_days(digest: DataFrame) -> DataFrame:
+    """All sales, shrunk to one row per chain, day and product."""
+    return digest.where(F.col("ticket_id").isNull()).select(*PRODUCT_DAY, "customer_type")
+
+
 def promoted_keys(digest: DataFrame) -> DataFrame:
     """The line keys sold under the loyalty promotion or the campaign, and under which."""
     return digest.where(F.col("ticket_id").isNotNull()).drop("customer_type")

@@ -17,13 +17,17 @@ from tillpoints.programme import ACCRUAL_ENTRY, Programme
 from tillpoints.sources import schemas
 
 
-def sold_products(sales: DataFrame, products: DataFrame, programme: Programme) -> DataFrame:
+def sold_products(
+    sales: DataFrame, products: DataFrame, programme: Programme, is_grouped: bool = False
+) -> DataFrame:
     """The products sold in each chain and day, and whether each ``is_active`` there.
 
     An active product is in the master and was bought by a member. No other earns or redeems.
+    ``is_grouped`` says that the sales have one row per product and day, which spares a shuffle.
     """
-    has_member = F.max(flag(rules.is_member(programme)))
-    sold = sales.groupBy(PRODUCT_DAY).agg(has_member.alias("has_member"))
+    sold = sales.select(*PRODUCT_DAY, flag(rules.is_member(programme)).alias("has_member"))
+    if not is_grouped:
+        sold = sold.groupBy(PRODUCT_DAY).agg(F.max("has_member").alias("has_member"))
     mastered = products.select("product_code").distinct().withColumn("is_mastered", F.lit(1))
     is_active = flag(is_set("has_member") & is_set("is_mastered")).alias("is_active")
     return sold.join(mastered, "product_code", "left").select(*PRODUCT_DAY, is_active)

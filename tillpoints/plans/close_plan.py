@@ -125,7 +125,8 @@ class ClosePlan:
     @_table
     def sold_products(self) -> DataFrame:
         """The products sold in each chain and day, active or not."""
-        return sales.sold_products(self.sales_digest, self.inputs.clean("products"), self.programme)
+        sold, products = reconcile.product_days(self.sales_digest), self.inputs.clean("products")
+        return sales.sold_products(sold, products, self.programme, is_grouped=True)
 
     @_table
     def active_products(self) -> DataFrame:
