@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillpoints.operators.joins import stack
+from tillpoints.operators.partitions import short_scans
 from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.session import new_folder
@@ -66,7 +67,8 @@ class StreamJob(ABC):
 
     def catch_up(self, landing: str, max_files: int | None = None) -> None:
         """Process what has arrived and stop."""
-        self.start(landing, max_files, availableNow=True).awaitTermination()
+        with short_scans(self.spark):
+            self.start(landing, max_files, availableNow=True).awaitTermination()
 
 
 def _arrival(feed: DataFrame) -> Column:
@@ -90,6 +92,7 @@ def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
                 feed = feed.where(_arrival(feed) >= start)
             if end is not None:
                 feed = feed.where(_arrival(feed).isNull() | (_arrival(feed) < end))
-            feed.write.parquet(f"{landing}/{name}", mode="append")
+            with short_scans(job.spark):
+                feed.write.parquet(f"{landing}/{name}", mode="append", compression="zstd")
         job.catch_up(landing)
     return job.result()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillpoints.operators.partitions import short_scans
 from tillpoints.scope import Scope
 from tillpoints.session import cached
 from tillpoints.sources import files
@@ -41,10 +42,11 @@ class Restatement:
     derive: Callable[[DataFrame, Scope], DataFrame]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.journal(batch, batch_id)
-            touched = self.table.days_of(batch)
-        self.table.overwrite_days(self.derive(self.journal.table.read_days(touched), touched))
+        # The batch is read twice, because a cached copy would take the memory that its sort needs.
+        self.journal(batch, batch_id)
+        touched = self.table.days_of(batch)
+        with short_scans(self.table.spark):
+            self.table.overwrite_days(self.derive(self.journal.table.read_days(touched), touched))
 
 
 @dataclass(frozen=True)
