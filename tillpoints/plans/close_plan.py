@@ -17,6 +17,7 @@ from tillpoints.operators.daily_keys import DailyKeySet
 from tillpoints.operators.joins import on_calendar, stack
 from tillpoints.operators.key_sets import KeySubset
 from tillpoints.operators.keys import LINE_KEY, PRODUCT_DAY, TICKET_LINE
+from tillpoints.operators.partitions import short_scans
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
 from tillpoints.session import Keep, materialize
@@ -214,7 +215,8 @@ class ClosePlan:
         They are materialized, because both the basis and the allocation read them.
         """
         enriched = reconcile.enrich(self.loyalty_lines, self.loyalty_facts)
-        return materialize(enriched.where(is_set("is_valid")))
+        with short_scans(self.inputs.spark):
+            return materialize(enriched.where(is_set("is_valid")))
 
     @_table
     def control_amounts(self) -> DataFrame:
