@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from itertools import groupby
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tillpoints.plans.close_plan import ClosePlan
 from tillpoints.plans.late_rows import FEEDS
 from tillpoints.programme import DEFAULT_PROGRAMME, Programme
 from tillpoints.scope import Scope
-from tillpoints.session import literal_rows
+from tillpoints.session import literal_rows, run_together
 from tillpoints.sources.inputs import Inputs
 from tillpoints.sources.schemas import AUDIT, INT, TEXT, schema_of
 from tillpoints.sources.tables import DailyTable, Table, Warehouse
@@ -32,13 +34,25 @@ TARGETS = ("ledger", "fact")
 Step = tuple[str, int, int, str]
 
 
+def _side_by_side(steps: list[Step]) -> list[list[Step]]:
+    """The steps in order, with each fact write paired with the ledger write that follows it."""
+    groups: list[list[Step]] = []
+    for step in steps:
+        if groups and (groups[-1][-1][-1], step[-1]) == ("fact", "ledger"):
+            groups[-1].append(step)
+        else:
+            groups.append([step])
+    return groups
+
+
 class Backfill:
     """A close of many days, one chain and at most ``days_per_piece`` calendar days at a time.
 
     Each piece is two steps, its ledger write and its fact write. A step is recorded after it
     ends, and replaces its own days when repeated, so a stop at any point neither loses nor
     doubles rows. Progress and each piece's audit totals are kept under ``name``; a new name closes
-    the same days afresh.
+    the same days afresh. A piece's fact is loaded while the next piece's ledger is worked out,
+    since they write to different tables and share no chain-day.
     """
 
     def __init__(
@@ -81,11 +95,16 @@ class Backfill:
 
     def run(self, max_steps: int | None = None) -> list[Step]:
         """Run the pending steps, or only the first few to fit a time slot; return those run."""
-        steps = self.pending()[:max_steps]
-        for step in steps:
+        spark, steps, recording = self.inputs.spark, self.pending()[:max_steps], Lock()
+
+        def finish(step: Step) -> None:
             self._take(*step)
-            self.progress.append(literal_rows(self.inputs.spark, [step], PROGRESS.simpleString()))
+            with recording:
+                self.progress.append(literal_rows(spark, [step], PROGRESS.simpleString()))
             log.info("backfill step %s is done", step)
+
+        for group in _side_by_side(steps):
+            run_together(spark, *(partial(finish, step) for step in group))
         return steps
 
     def redo(self, chain_code: str, day: int) -> None:
